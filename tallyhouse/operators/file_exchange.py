@@ -1,0 +1,206 @@
+"""Loading folders of CSV files and workbooks into typed tables, and exporting tables as such files."""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyhouse.errors import MissingTableError, SchemaMismatchError, UnsupportedFileTypeError
+from tallyhouse.functions.casts import Numbers, strict_cast
+from tallyhouse.functions.columns import column, data_type, quoted
+from tallyhouse.operators.conform import Target, conform
+from tallyhouse.sources import csv_files, workbooks
+from tallyhouse.sources.folders import Location, VersionLog
+from tallyhouse.sources.objects import Listing
+from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.xlsx import MAX_DATA_ROWS
+from tallyhouse.workspace import pin, pin_and_measure
+
+FILE_TYPES = ("csv", "xlsx")
+MAX_INFERRED_COLUMNS = 16_384
+
+_UNSUPPORTED = "unsupported file type"
+
+
+class FolderLoad(NamedTuple):
+    loaded_rows: int
+    bad_records: int
+    unsupported_files: int
+
+
+def _typed_records(records: DataFrame, schema: T.StructType, numbers: Numbers) -> DataFrame:
+    """Records with their typed fields as ``row``; values that do not convert become a ``problem``."""
+    mapping = [Target(f"_{n}", F.get("cells", n), field.dataType) for n, field in enumerate(schema)]
+    typed = conform(records, mapping, keep=records.columns, numbers=numbers)
+    bad_names = (F.when(F.array_contains("bad_columns", f"_{n}"), name) for n, name in enumerate(schema.names))
+    has_bad_value = F.size("bad_columns") > 0
+    return typed.select(
+        "object_key",
+        "sheet_row",
+        F.struct(*(F.col(f"_{n}").alias(name) for n, name in enumerate(schema.names))).alias("row"),
+        F.when(has_bad_value, F.concat(F.lit("bad value in "), F.concat_ws(", ", *bad_names)))
+        .otherwise(F.col("problem"))
+        .alias("problem"),
+        F.when(has_bad_value, F.to_json("cells")).otherwise(F.col("raw_text")).alias("raw_text"),
+    )
+
+
+def _store(
+    typed: DataFrame, listing: Listing, origin: Sequence[str], target: StoredTable, quarantine: StoredTable
+) -> FolderLoad:
+    typed, bad_records = pin_and_measure(typed, F.count("problem"))
+    bad = typed.where(F.col("problem").isNotNull()).drop("row")
+    is_supported = F.col("object_key").rlike(rf"\.({'|'.join(FILE_TYPES)})\z")
+    unsupported = listing.files.where(~is_supported).select("object_key", F.lit(_UNSUPPORTED).alias("problem"))
+    set_aside = quarantine.recreate(bad.unionByName(unsupported, allowMissingColumns=True))
+    loaded = target.recreate(typed.where(F.col("problem").isNull()).select(*origin, "row.*"))
+    return FolderLoad(loaded, bad_records, set_aside - bad_records)
+
+
+def load_csv_folder(
+    folder: str, prefix: str, schema: T.StructType | str | None, target: StoredTable, quarantine: StoredTable
+) -> FolderLoad:
+    """Load the CSV files under a key prefix, each by its own header, with ``object_key`` on every row.
+
+    Every record is either loaded or quarantined with its file and the reason; files of an unsupported type
+    are listed there too. Both tables mirror the folder, so a rerun replaces them and doubles nothing.
+    Without a ``schema``, columns and types are inferred from all headers and all values.
+    """
+    listing = Listing(target.spark, folder, prefix)
+    if schema is None:
+        records, schema = _records_with_inferred_schema(listing)
+    else:
+        schema = data_type(schema)
+        records = csv_files.csv_records(listing, schema.names)
+    return _store(_typed_records(records, schema, Numbers.EXACT), listing, ["object_key"], target, quarantine)
+
+
+def load_workbook_folder(
+    folder: str, prefix: str, schema: T.StructType | str, target: StoredTable, quarantine: StoredTable
+) -> FolderLoad:
+    """Like :func:`load_csv_folder` for the first sheet of each workbook; rows also carry ``sheet_row``.
+
+    Spreadsheets store binary fractions, so decimals are rounded half up instead of being refused.
+    """
+    listing, schema = Listing(target.spark, folder, prefix), data_type(schema)
+    typed = _typed_records(workbooks.sheet_records(listing, schema), schema, Numbers.ROUNDED)
+    return _store(typed, listing, ["object_key", "sheet_row"], target, quarantine)
+
+
+def _records_with_inferred_schema(listing: Listing) -> tuple[DataFrame, T.StructType]:
+    headings = csv_files.csv_headers(listing).select(F.posexplode("header").alias("position", "name"))
+    in_usual_order = headings.groupBy("name").agg(F.avg("position").alias("position")).orderBy("position", "name")
+    names = [row.name for row in in_usual_order.take(MAX_INFERRED_COLUMNS + 1)]
+    if len(names) > MAX_INFERRED_COLUMNS:
+        raise SchemaMismatchError(f"more than {MAX_INFERRED_COLUMNS} column names: do the files have headers?")
+    records = pin(csv_files.csv_records(listing, names))
+    kinds = infer_types(records, len(names))
+    return records, T.StructType(list(map(T.StructField, _distinct_names(names, ["object_key"]), kinds)))
+
+
+def _distinct_names(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """Column names that Spark can tell apart: it ignores case, and a header may be blank."""
+    taken, result = {name.lower() for name in reserved}, []
+    for name in names:
+        while not name or name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        result.append(name)
+    return result
+
+
+def _kind_of(cell: Column) -> Column:
+    """The narrowest kind of value that a text is. Leading zeros mark a code, which must stay text."""
+    kind = F.when(cell.rlike(r"^[+-]?(0|[1-9]\d*)(\.\d+)?\z"), "decimal").when(cell.rlike(r"^[+-]?0\d"), "string")
+    for candidate in ("date", "timestamp", "double", "boolean"):
+        kind = kind.when(strict_cast(cell, candidate).isNotNull(), candidate)
+    return kind.otherwise("string")
+
+
+def infer_types(records: DataFrame, width: int) -> list[T.DataType]:
+    """For each position of ``cells``, the narrowest type that holds every value without loss."""
+    cells = records.select(F.posexplode("cells").alias("position", "cell")).where(F.col("cell").isNotNull())
+    profiles = cells.groupBy("position").agg(
+        F.collect_set(_kind_of(F.col("cell"))).alias("kinds"),
+        F.max(F.length(F.regexp_extract("cell", r"^[+-]?(\d+)", 1))).alias("digits"),
+        F.max(F.length(F.regexp_extract("cell", r"^[+-]?\d+\.(\d+)", 1))).alias("scale"),
+    )
+    types = ["string"] * width
+    for position, kinds, digits, scale in profiles.collect():
+        if kinds == ["decimal"] and not scale and digits <= 18:
+            types[position] = "int" if digits <= 9 else "bigint"
+        elif kinds == ["decimal"]:
+            types[position] = f"decimal({digits + scale},{scale})" if digits + scale <= 38 else "string"
+        elif set(kinds) == {"decimal", "double"}:
+            types[position] = "double"
+        elif len(kinds) == 1:
+            types[position] = kinds[0]
+    return list(map(data_type, types))
+
+
+def _as_cells(rows: DataFrame) -> DataFrame:
+    """Binary values as ``0x`` and hex, and nested ones as JSON, since files hold only flat text."""
+    flat = {}
+    for field in rows.schema:
+        if isinstance(field.dataType, T.BinaryType):
+            flat[field.name] = F.concat(F.lit("0x"), F.hex(column(field.name)))
+        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            flat[field.name] = F.to_json(column(field.name), {"timeZone": "UTC"})
+    return rows.withColumns(flat)
+
+
+def export_table(
+    rows: DataFrame, folder: str, file_type: str, group_by: Sequence[str] = (), max_rows: int = MAX_DATA_ROWS
+) -> str:
+    """Export a table as ``csv`` files, or as ``xlsx`` workbooks of which each holds one group.
+
+    Each run writes a subfolder of its own and then records it as the current export, so consumers never
+    see half an export or a mix of two. The subfolder is returned.
+    """
+    if file_type not in FILE_TYPES:
+        raise UnsupportedFileTypeError(f"tables are exported as one of {FILE_TYPES}, not as {file_type!r}")
+    if group_by and file_type == "csv":
+        raise ValueError("only workbooks are written per group")
+    location, cells = Location(rows.sparkSession, folder), _as_cells(rows)
+    log = VersionLog(location)
+    number = log.latest() + 1
+    edition = f"export-{number}-{uuid.uuid4().hex[:12]}"
+    uri = f"{location.uri}/{edition}"
+    if file_type == "csv":
+        csv_files.write_csv(cells, uri)
+    else:
+        workbooks.write_workbooks(cells, uri, group_by, max_rows).write.parquet(f"{uri}/index")
+    schema = cells.schema.toNullable().jsonValue()
+    log.write(number, {"edition": edition, "file_type": file_type, "group_by": list(group_by), "schema": schema})
+    return uri
+
+
+def _current_record(spark: SparkSession, folder: str) -> tuple[str, dict]:
+    location = Location(spark, folder)
+    log = VersionLog(location)
+    if not (number := log.latest()):
+        raise MissingTableError(f"nothing has been exported to {location.uri}")
+    record = log.read(number)
+    return f"{location.uri}/{record['edition']}", record
+
+
+def current_export(spark: SparkSession, folder: str) -> str:
+    """The subfolder that holds the files of the latest complete export."""
+    return _current_record(spark, folder)[0]
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the latest export, read from its files. Empty text comes back as null."""
+    uri, record = _current_record(spark, folder)
+    schema, group_by = T.StructType.fromJson(record["schema"]), record["group_by"]
+    if record["file_type"] == "csv":
+        return csv_files.read_written_csv(spark, uri, schema)
+    sheet = T.StructType([field for field in schema if field.name not in group_by])
+    index = T.StructType([schema[name] for name in group_by]).add("object_key", "string")
+    groups = spark.read.schema(index).parquet(f"{uri}/index")
+    records = workbooks.sheet_records(Listing(spark, uri), sheet, keep_blank_rows=True)
+    rows = _typed_records(records, sheet, Numbers.ROUNDED).select("object_key", "row").join(groups, "object_key")
+    return rows.select(*map(quoted, group_by), "row.*").select(*map(quoted, schema.names))
