@@ -1,6 +1,6 @@
 """Small helpers for naming, comparing and building columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -53,6 +53,11 @@ def without_match(rows: DataFrame, other: DataFrame, names: Sequence[str]) -> Da
     return rows.alias("rows").join(known.alias("known"), same_values("rows", "known", names), "left_anti")
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda evaluated: use(evaluated))[0]
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

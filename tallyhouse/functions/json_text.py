@@ -4,18 +4,17 @@ Spark's JSON functions ignore whatever follows the first value, turn numbers int
 respell fractions. The helpers here close those gaps without leaving the JVM.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import column, evaluate_once, quoted
 
 # A Unicode noncharacter. These are reserved for use inside a program, so data does not contain them.
 _MARK = "\ufdd0"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
@@ -55,43 +54,53 @@ def integer_at(document: Column | str, path: str) -> Column:
     return _scalar_at(document, path, "BIGINT")
 
 
-def _map_strings(value: Column, shape: T.DataType, change: Callable[[Column], Column]) -> Column:
+def _with_text_leaves(shape: T.DataType) -> T.DataType:
     match shape:
-        case T.StringType():
-            return change(value)
+        case T.FractionalType():
+            return T.StringType()
         case T.ArrayType():
-            return F.transform(value, lambda item: _map_strings(item, shape.elementType, change))
+            return T.ArrayType(_with_text_leaves(shape.elementType))
         case T.MapType():
-            return F.transform_values(value, lambda _, item: _map_strings(item, shape.valueType, change))
+            return T.MapType(shape.keyType, _with_text_leaves(shape.valueType))
         case T.StructType():
-            fields = [_map_strings(value[f.name], f.dataType, change).alias(f.name) for f in shape]
+            return T.StructType([T.StructField(field.name, _with_text_leaves(field.dataType)) for field in shape])
+        case _:
+            return shape
+
+
+def _unwrapped(value: Column, shape: T.DataType) -> Column:
+    match shape:
+        case T.StringType() | T.FractionalType():
+            return F.regexp_replace(value, rf'"?{_MARK}([-+.\deE]+)"?', "$1").try_cast(shape)
+        case T.ArrayType():
+            return F.transform(value, lambda item: _unwrapped(item, shape.elementType))
+        case T.MapType():
+            return F.transform_values(value, lambda _, item: _unwrapped(item, shape.valueType))
+        case T.StructType():
+            fields = [_unwrapped(value[field.name], field.dataType).alias(field.name) for field in shape]
             return F.when(value.isNotNull(), F.struct(*fields))
         case _:
             return value
 
 
-def _read_keeping_numbers(text: Column, shape: T.StructType, options: dict[str, str]) -> Column:
-    """``from_json`` under which a number read as text keeps its spelling: ``12.50`` stays ``12.50``.
+def _with_numbers_as_written(parsed: Column, text: Column, shape: T.StructType) -> Column:
+    """Correct a ``from_json`` result so that a number read as text keeps its spelling: ``12.50``, not ``12.5``.
 
-    The rare documents with fractions have them wrapped in marked strings for the parse.
+    The rare documents with fractions are parsed once more, with those wrapped in marked strings.
     """
-
-    def unwrap(leaf: Column) -> Column:
-        return F.regexp_replace(leaf, rf'"?{_MARK}([-+.\deE]+)"?', "$1")
-
-    wrapped = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_MARK}$2"'), shape, options)
-    restored = F.transform(F.array(wrapped), lambda parsed: _map_strings(parsed, shape, unwrap))[0]
-    return F.when(text.rlike(_MAY_HAVE_FRACTION), restored).otherwise(F.from_json(text, shape, options))
+    wrapped = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_MARK}$2"'), _with_text_leaves(shape))
+    exact = evaluate_once(wrapped, lambda value: _unwrapped(value, shape))
+    return F.when(text.rlike(_MAY_HAVE_FRACTION), exact).otherwise(parsed)
 
 
 def member_maps(text: Column | str, names: Sequence[str]) -> Column:
-    """A struct with one ``map<string,string>`` for each named member of a JSON object.
+    """A struct with one ``map<string,string>`` for each named member of a valid JSON object.
 
     Entries are in document order; strings are decoded, null stays null and other values keep their JSON
     text. A member that is not an object gives null.
     """
     shape = T.StructType([T.StructField(name, T.MapType(T.StringType(), T.StringType())) for name in names])
-    return _read_keeping_numbers(column(text), shape, _STRICT)
+    return _with_numbers_as_written(F.from_json(column(text), shape), column(text), shape)
 
 
 def parse_shaped(text: Column | str, shape: T.StructType) -> Column:
@@ -99,21 +108,17 @@ def parse_shaped(text: Column | str, shape: T.StructType) -> Column:
 
     Absent members are null, undeclared ones are ignored, and text leaves accept any value.
     """
-    enclosure = T.StructType(
-        [
-            T.StructField("documents", T.ArrayType(shape)),
-            T.StructField(_MARK, T.BooleanType()),
-            T.StructField("misfit", T.StringType()),
-        ]
-    )
-    enclosed = F.concat(F.lit('{"documents":['), column(text), F.lit(f'],"{_MARK}":true}}'))
-    parsed = _read_keeping_numbers(enclosed, enclosure, {**_STRICT, "columnNameOfCorruptRecord": "misfit"})
-
-    def only_document(result: Column) -> Column:
-        fits = result[_MARK] & result["misfit"].isNull() & (F.size(result["documents"]) == 1)
-        return F.when(fits, result["documents"][0])
-
-    return F.transform(F.array(parsed), only_document)[0]
+    element = T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
+    enclosure = T.StructType().add("documents", T.ArrayType(element)).add("misfit", "string")
+    enclosed = F.concat(F.lit('{"documents":['), column(text), F.lit(f',{{"{_MARK}":true}}]}}'))
+
+    def first_document(parsed: Column) -> Column:
+        fits = F.get(parsed["documents"], 1)[_MARK] & parsed["misfit"].isNull()
+        document = F.get(parsed["documents"], 0).dropFields(quoted(_MARK))
+        return F.when(fits, _with_numbers_as_written(document, column(text), shape))
+
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+    return evaluate_once(F.from_json(enclosed, enclosure, options), first_document)
 
 
 def sorted_entries(members: Column | str) -> Column:

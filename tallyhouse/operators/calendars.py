@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from tallyhouse.functions.columns import column, quoted
+from tallyhouse.functions.columns import column, evaluate_once, quoted
 from tallyhouse.functions.times import (
     from_wall_clock,
     local_date,
@@ -100,20 +100,18 @@ def count_covering_ranges(
 
 
 def _monthly_grid(start: Column, count: Column, months: int) -> Column:
-    """Steps of whole months. The day of the month can only shrink, to the shortest month met so far."""
+    """Steps of whole months: jumps from the start, with the day cut to the shortest month met so far."""
     jumps = F.transform(F.sequence(F.lit(0), count), lambda n: start + F.make_ym_interval(months=n * months))
+    days, short_months = F.transform(jumps, lambda jump: F.dayofmonth(jump)), (28, 29, 30)
 
-    def accumulate(jumps: Column, firsts: Column) -> Column:
-        def shortened(jump: Column, n: Column) -> Column:
-            limits = (F.when(firsts[i].between(1, n + 1), length) for i, length in enumerate((28, 29, 30)))
-            return jump - F.make_dt_interval(F.dayofmonth(jump) - F.least(F.dayofmonth(jump), *limits))
+    def shortened(jump: Column, n: Column, first_met: Column) -> Column:
+        limits = (F.when(first_met[i].between(1, n + 1), length) for i, length in enumerate(short_months))
+        return jump - F.make_dt_interval(F.dayofmonth(jump) - F.least(F.dayofmonth(jump), *limits))
 
-        return F.transform(jumps, shortened)
-
-    def first_short_months(jumps: Column) -> Column:
-        return F.array(*(F.array_position(F.transform(jumps, lambda j: F.dayofmonth(j)), n) for n in (28, 29, 30)))
-
-    drifting = F.transform(F.array(first_short_months(jumps)), lambda firsts: accumulate(jumps, firsts))[0]
+    drifting = evaluate_once(
+        F.array(*(F.array_position(days, length) for length in short_months)),
+        lambda first_met: F.transform(jumps, lambda jump, n: shortened(jump, n, first_met)),
+    )
     return F.when(F.dayofmonth(start) <= 28, jumps).otherwise(drifting)
 
 

@@ -4,3 +4,23 @@ They bind the operators and jobs to one retailer's tables and to the dates in :m
 to new tables in the cluster's shared folder and return what they stored. The ``*_SQL`` constant beside a
 query states the same result independently, in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its function's name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__) if module.name != "settings")
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -11,7 +11,6 @@ from tallyhouse.operators.catalog import (
     data_dictionary,
     definition_text,
     describe_views,
-    latest_export,
     newest_view_texts,
     of_kinds,
     rank_table_sizes,
@@ -19,7 +18,7 @@ from tallyhouse.operators.catalog import (
     total_database_sizes,
 )
 from tallyhouse.operators.history import freshness
-from tallyhouse.plans.settings import new_table
+from tallyhouse.plans.settings import new_table, read_latest_export
 from tallyhouse.sources.raw_tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -46,10 +45,6 @@ definitions AS (
 _OWN_SCHEMA = "schema_name NOT IN ('pg_catalog', 'information_schema', 'pg_toast')"
 
 
-def read_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_export(read_table(spark, data_dir, "catalog_relations"))
-
-
 def all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views and materialized views outside the system schemas, which are those that a backup covers."""
     return describe_views(select_views(read_latest_export(spark, data_dir)))

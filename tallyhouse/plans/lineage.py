@@ -11,8 +11,8 @@ from tallyhouse.operators.lineage import (
     views_reading_tables,
     write_rebuild_plan,
 )
-from tallyhouse.plans.catalog import DEFINITIONS_CTE, LATEST_EXPORT_CTE, read_latest_export
-from tallyhouse.plans.settings import new_table
+from tallyhouse.plans.catalog import DEFINITIONS_CTE, LATEST_EXPORT_CTE
+from tallyhouse.plans.settings import new_table, read_latest_export
 from tallyhouse.sources.raw_tables import read_table
 
 logger = logging.getLogger(__name__)

@@ -9,7 +9,8 @@ from tallyhouse.operators.locks import (
     summarise_activity,
     wait_chains,
 )
-from tallyhouse.plans.catalog import LATEST_EXPORT_CTE, read_latest_export
+from tallyhouse.plans.catalog import LATEST_EXPORT_CTE
+from tallyhouse.plans.settings import read_latest_export
 from tallyhouse.sources.raw_tables import read_table
 
 _SAME_RESOURCE = """

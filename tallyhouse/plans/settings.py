@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.catalog import latest_export
 from tallyhouse.sources.raw_tables import read_table, table_path
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.sources.topics import FileTopics
@@ -33,3 +34,7 @@ def price_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """The old and the new extract of the price list."""
     prices, day = read_table(spark, data_dir, "price_snapshots"), F.col("snapshot_date")
     return prices.where(day == OLD_SNAPSHOT), prices.where(day == NEW_SNAPSHOT)
+
+
+def read_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_export(read_table(spark, data_dir, "catalog_relations"))

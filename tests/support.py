@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -97,3 +98,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(result: DataFrame) -> str:
     execution = result._jdf.queryExecution()
     return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same frame, except that computing it raises an error inside a task."""
+    return rows.repartition(2).where("assert_true(rand() > rand() + 1) IS NULL")
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    return sorted(unquote(urlparse(uri).path) for uri in rows.inputFiles())
