@@ -148,6 +148,11 @@ def expire(
     return retention.expire_rows(StoredTable(spark, table), since, as_of or datetime.now(UTC), months, days)
 
 
+def compact(spark: SparkSession, table: str, min_loads: int = 8):
+    """Merge the many small files that frequent appends leave in a stored table."""
+    return loading.compact(StoredTable(spark, table), min_loads)
+
+
 def retired_folders(spark: SparkSession, table: str, keep_versions: int = 2):
     """List the folders of a stored table that the storage clean-up may take."""
     return "\n".join(StoredTable(spark, table).retired_folders(keep_versions))

@@ -1,8 +1,6 @@
-"""Small helpers for naming, comparing and building columns."""
+"""Small helpers for naming and building columns."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,33 +24,11 @@ def data_type(declared: DataType | str) -> DataType:
     return DataType.fromDDL(declared) if isinstance(declared, str) else declared
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
-
-
 def or_empty(array: Column | str) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(array, F.array())
 
 
-def same_values(left_alias: str, right_alias: str, names: Sequence[str]) -> Column:
-    """An equi-join condition between two aliased frames under which null equals null."""
-    return all_of(
-        F.col(f"{left_alias}.{quoted(name)}").eqNullSafe(F.col(f"{right_alias}.{quoted(name)}"))
-        for name in names
-    )
-
-
-def without_match(rows: DataFrame, other: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``other`` in the named columns, null being equal to null.
-
-    ``other`` is reduced to distinct values first, because adaptive execution can split only the left
-    side of a skewed anti join.
-    """
-    known = other.select(*map(quoted, names)).distinct()
-    return rows.alias("rows").join(known.alias("known"), same_values("rows", "known", names), "left_anti")
-
-
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` evaluated once however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda evaluated: use(evaluated))[0]

@@ -4,6 +4,7 @@ Spark's JSON functions ignore whatever follows the first value, turn numbers int
 respell fractions. The helpers here close those gaps without leaving the JVM.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,10 +29,14 @@ def utf8_text(value: Column | str) -> Column:
 
 def parse_document(text: Column | str) -> Column:
     """A whole text as one variant value; null if it is not strict JSON or repeats a member name."""
+
+    def first_element(elements: Column) -> Column:
+        is_complete = F.try_variant_get(elements, "$[1]", "string") == _MARK
+        return F.when(is_complete, F.try_variant_get(elements, "$[0]", "variant"))
+
     # Parsed as the first of two array elements, the text cannot hide anything after its value.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_MARK}"]')))
-    complete = F.try_variant_get(enclosed, "$[1]", "string") == _MARK
-    return F.when(complete, F.try_variant_get(enclosed, "$[0]", "variant"))
+    enclosed = F.concat(F.lit("["), column(text), F.lit(f",{json.dumps(_MARK)}]"))
+    return evaluate_once(F.try_parse_json(enclosed), first_element)
 
 
 def is_object(document: Column | str, path: str = "$") -> Column:
@@ -110,7 +115,7 @@ def parse_shaped(text: Column | str, shape: T.StructType) -> Column:
     """
     element = T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
     enclosure = T.StructType().add("documents", T.ArrayType(element)).add("misfit", "string")
-    enclosed = F.concat(F.lit('{"documents":['), column(text), F.lit(f',{{"{_MARK}":true}}]}}'))
+    enclosed = F.concat(F.lit('{"documents":['), column(text), F.lit("," + json.dumps({_MARK: True}) + "]}"))
 
     def first_document(parsed: Column) -> Column:
         fits = F.get(parsed["documents"], 1)[_MARK] & parsed["misfit"].isNull()

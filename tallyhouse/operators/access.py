@@ -14,6 +14,7 @@ from tallyhouse.functions.columns import or_empty
 from tallyhouse.functions.times import instant, midnight
 from tallyhouse.operators import graphs
 from tallyhouse.operators.directory import logins
+from tallyhouse.operators.joins import look_up, with_match
 from tallyhouse.operators.query_log import HORIZONS, count_recent_queries, in_last_days, submissions
 from tallyhouse.workspace import pin
 
@@ -91,7 +92,7 @@ def _with_grants(principals: DataFrame, entries: DataFrame) -> DataFrame:
     lists = collect_grants(entries)
     for kind in ("user", "role"):
         own = lists.where(F.col("grantee_kind") == kind).selectExpr(f"grantee AS {kind}_name", "grants")
-        joined = principals.join(own, f"{kind}_name", "left")
+        joined = look_up(principals, own, [f"{kind}_name"])
         principals = joined.withColumn(f"{kind}_grants", or_empty("grants")).drop("grants")
     return principals.fillna("", _NAMES)
 
@@ -111,7 +112,7 @@ def with_group_totals(rows: DataFrame, groups: Mapping[str, str], measures: Sequ
     result = rows
     for prefix, name in groups.items():
         sums = (F.sum(measure).alias(f"{prefix}_{measure}") for measure in measures)
-        result = result.join(rows.where(F.col(name) != "").groupBy(name).agg(*sums), name, "left")
+        result = look_up(result, rows.where(F.col(name) != "").groupBy(name).agg(*sums), [name])
     return result.fillna(0, [f"{prefix}_{measure}" for prefix in groups for measure in measures])
 
 
@@ -124,7 +125,7 @@ def usage_by_principal(
     """
     measures = {f"queries_{days}_days": f"queries_per_{days}_days" for days in horizons}
     counts = count_recent_queries(log.where("user_name <> ''"), as_of, zone, horizons).withColumnsRenamed(measures)
-    counted = users_with_roles(entries).join(counts, "user_name", "left").fillna(0, list(measures.values()))
+    counted = look_up(users_with_roles(entries), counts, ["user_name"]).fillna(0, list(measures.values()))
     # Four branches read these narrow rows; pinning them keeps that to one scan of the log.
     rows = pin(_with_profiles(counted, entries))
     groups = {"role": "role_name", "user_profile": "user_profile", "role_profile": "role_profile"}
@@ -149,15 +150,16 @@ def resolve_grants(entries: DataFrame) -> DataFrame:
         .groupBy("role_name", "grant_text")
         .agg(F.min("hops").alias("depth"))
     )
-    own = grants.selectExpr("user_name", "grant_text", "0 AS depth").join(_users(entries), "user_name", "left_semi")
-    inherited = held.join(_users(entries), "user_name", "left_semi").join(by_role, "role_name").drop("role_name")
-    return own.unionByName(inherited).groupBy("user_name", "grant_text").agg(F.min("depth").alias("depth"))
+    own = grants.selectExpr("user_name", "grant_text", "0 AS depth")
+    inherited = held.join(by_role, "role_name").drop("role_name")
+    resolved = own.unionByName(inherited).groupBy("user_name", "grant_text").agg(F.min("depth").alias("depth"))
+    return with_match(resolved, _users(entries), ["user_name"])
 
 
 def review_accounts(
     entries: DataFrame, directory: DataFrame, log: DataFrame, as_of: date, zone: str, idle_days: int = IDLE_DAYS
 ) -> DataFrame:
-    """Judge each user ``orphan`` (no such person in the directory), ``dormant`` or ``active``."""
+    """Mark each user ``orphan`` (no such person in the directory), ``dormant`` or ``active``."""
     owners = logins(directory).groupBy("login").agg(F.count("*").alias("persons"), F.min("dn").alias("dn"))
     earlier = submissions(log).where(F.col("event_time") <= instant(midnight(as_of, zone)))
     last_seen = earlier.groupBy("user_name").agg(F.max("event_time").alias("last_query_time"))
@@ -176,11 +178,9 @@ def _scopes_used(log: DataFrame) -> DataFrame:
     """Each ``scope`` that a user touched: ``db.table``, and with ``is_database`` each prefix up to a dot."""
     tables = log.select("user_name", F.explode("table_names").alias("name")).dropna().distinct()
     # Database names may contain dots themselves, so every dot could be the end of one.
-    scopes = """transform(
-        sequence(0, size(split(name, '[.]')) - 1),
-        dots -> named_struct('is_database', dots > 0, 'scope', if(dots > 0, substring_index(name, '.', dots) || '.', name))
-    )"""
-    return tables.selectExpr("user_name", f"inline({scopes})")
+    cuts = tables.selectExpr("*", "explode(sequence(0, size(split(name, '[.]')) - 1)) AS dots")
+    scope = "if(dots > 0, substring_index(name, '.', dots) || '.', name) AS scope"
+    return cuts.selectExpr("user_name", "dots > 0 AS is_database", scope)
 
 
 def idle_read_grants(
@@ -199,9 +199,10 @@ def idle_read_grants(
             "coalesce(user_name, role_name) AS grantee",
             "database_name",
             "table_name",
+            "table_name IS NULL AS is_database",
+            "database_name || '.' || coalesce(table_name, '') AS scope",
         )
         .distinct()
-        .selectExpr("*", "table_name IS NULL AS is_database", "database_name || '.' || coalesce(table_name, '') AS scope")
     )
     held, used = _direct_roles(entries), _scopes_used(log.where(in_last_days(idle_days, as_of, zone)))
     credited = used.join(held, "user_name", "left").selectExpr(_GRANTEES, "is_database", "scope").distinct()

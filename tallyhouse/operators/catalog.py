@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sizes import pretty_size
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.operators.history import append_versions, freshness
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import latest_per_key, with_row_number
 from tallyhouse.sources.tables import StoredTable
 
@@ -118,10 +119,9 @@ def newest_view_texts(relations: DataFrame) -> DataFrame:
         {"rel_name": "view_name", "exported_at": "last_backup_date"}
     )
     texts = versions.select(*VIEW_KEY, "rel_oid", "view_text", "last_backup_date")
+    newest = latest_per_key(texts, VIEW_KEY, ["last_backup_date", "rel_oid"])
     databases = freshness(versions, "last_backup_date", by=["database_name"])
-    return latest_per_key(texts, VIEW_KEY, ["last_backup_date", "rel_oid"]).join(
-        databases.withColumnRenamed("latest_time", "database_backup_date"), "database_name"
-    )
+    return look_up(newest, databases.withColumnRenamed("latest_time", "database_backup_date"), ["database_name"])
 
 
 def data_dictionary(export: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def audit_status(export: DataFrame) -> DataFrame:
             "is_audited": has_trigger(AUDIT_TRIGGER),
         }
     )
-    return tables.join(histories.distinct(), ["database_name", "history_name"], "left").select(
+    return look_up(tables, histories.distinct(), ["database_name", "history_name"]).select(
         "rel_oid",
         "database_name",
         "schema_name",
@@ -184,5 +184,6 @@ def rank_table_sizes(export: DataFrame) -> DataFrame:
 
 def total_database_sizes(relations: DataFrame) -> DataFrame:
     """The size of each database at every export."""
-    totals = _with_bytes(relations).groupBy("database_name", "exported_at").agg(F.sum("total_bytes").alias("total_bytes"))
-    return totals.withColumn("total_size", pretty_size("total_bytes"))
+    total = F.sum("total_bytes")
+    databases = _with_bytes(relations).groupBy("database_name", "exported_at")
+    return databases.agg(total.alias("total_bytes"), pretty_size(total).alias("total_size"))

@@ -13,6 +13,7 @@ from tallyhouse.functions.columns import or_empty, with_column_once
 from tallyhouse.functions.json_text import integer_at, is_object, member_maps, sorted_entries, string_at
 from tallyhouse.functions.times import EPOCH, from_epoch_millis, instant
 from tallyhouse.operators.conform import Target, conform
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.messages import with_document
 from tallyhouse.operators.ordering import in_group_order, latest_per_key
 from tallyhouse.sources.topics import POSITION
@@ -21,12 +22,17 @@ ROW_KEY = ("source_table", "row_id")
 EVENT_ORDER = ("ts_ms", "partition_id", "msg_offset")
 
 
-def parse_changes(messages: DataFrame, id_member: str = "id") -> DataFrame:
-    """Add the parts of the envelope to every message; what is absent or of the wrong kind is null.
+def parse_changes(messages: DataFrame, source_table: str | None = None, id_member: str = "id") -> DataFrame:
+    """Add the parts of the envelope to every message, or to those of one table.
 
     They are ``is_object``, ``source_table``, ``source_user``, ``ts_ms``, the maps ``before`` and ``after``,
-    and ``row_id``, the string ``id_member`` of the newest image.
+    and ``row_id``, the string ``id_member`` of the newest image. What is absent or of another kind is null.
     """
+    if source_table is not None:
+        # The name stands in the text as it is, unless it is escaped, so most other messages need no parsing.
+        text = F.col("msg_value").cast("string")
+        candidates = messages.where(text.contains(f'"{source_table}"') | text.contains("\\"))
+        return parse_changes(candidates, id_member=id_member).where(F.col("source_table") == source_table)
     images = F.when(is_object("document"), member_maps(F.col("msg_value").cast("string"), ["before", "after"]))
     new_id, old_id = (string_at("document", f"$.{image}['{id_member}']") for image in ("after", "before"))
     return with_column_once(with_document(messages), "images", images).select(
@@ -136,9 +142,9 @@ def column_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def typed_images(changes: DataFrame, source_table: str, mapping: Sequence[Target]) -> DataFrame:
+def typed_images(changes: DataFrame, mapping: Sequence[Target]) -> DataFrame:
     """One table's new images as typed columns, once per position; each ``source`` names an image member."""
-    images = changes.where((F.col("source_table") == source_table) & F.col("after").isNotNull())
+    images = changes.where(F.col("after").isNotNull())
     members = [target._replace(source=F.col("after")[target.source]) for target in mapping]
     return conform(images, members, keep=POSITION).dropDuplicates(POSITION)
 
@@ -156,5 +162,5 @@ def match_with_feed(rows: DataFrame, guid: str, events: DataFrame, members: Mapp
         F.when(F.col("image").isNull(), "deleted").otherwise("matched").alias("match_status"),
         wanted.alias("_members"),
     )
-    matched = rows.join(latest_per_key(narrow, [guid], EVENT_ORDER), guid, "left")
-    return matched.select(*rows.columns, F.coalesce("match_status", F.lit("unknown")).alias("match_status"), "_members.*")
+    matched = look_up(rows, latest_per_key(narrow, [guid], EVENT_ORDER), [guid])
+    return matched.fillna("unknown", ["match_status"]).select(*rows.columns, "match_status", "_members.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_empty
 from tallyhouse.operators import graphs
+from tallyhouse.operators.joins import with_match
 from tallyhouse.workspace import pin
 
 # The columns of a profile and the directory attributes that they come from.
@@ -70,10 +71,9 @@ def nested_memberships(entries: DataFrame) -> DataFrame:
     Chains are followed once per group, not once per person, and the people are joined on at the end.
     """
     direct, memberships = _memberships(people(entries)), _memberships(entries)
-    named = memberships.selectExpr("group_dn AS src").distinct()
-    edges = pin(memberships.selectExpr("lower(dn) AS src", "group_dn AS dst").join(named, "src", "left_semi").distinct())
-    entered = edges.join(direct.selectExpr("group_dn AS src").distinct(), "src", "left_semi")
-    chains = graphs.shortest_walks(pin(entered.selectExpr("src AS group_dn", "dst AS node")), graphs.along(edges))
+    edges = memberships.selectExpr("lower(dn) AS group_dn", "group_dn AS node")
+    edges = pin(with_match(edges, memberships, ["group_dn"]).distinct())
+    chains = graphs.shortest_walks(pin(with_match(edges, direct, ["group_dn"])), graphs.along(edges.toDF("src", "dst")))
     inherited = direct.join(chains, "group_dn").selectExpr("dn", "node AS group_dn", "hops + 1 AS depth")
     return (
         direct.withColumn("depth", F.lit(1))

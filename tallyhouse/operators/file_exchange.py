@@ -12,6 +12,7 @@ from tallyhouse.errors import MissingTableError, SchemaMismatchError, Unsupporte
 from tallyhouse.functions.casts import Numbers, strict_cast
 from tallyhouse.functions.columns import column, data_type, quoted
 from tallyhouse.operators.conform import Target, conform
+from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources import csv_files, workbooks
 from tallyhouse.sources.folders import Location, VersionLog
 from tallyhouse.sources.objects import Listing
@@ -152,6 +153,19 @@ def _as_cells(rows: DataFrame) -> DataFrame:
     return rows.withColumns(flat)
 
 
+def _in_parts(rows: DataFrame, group_by: Sequence[str], max_rows: int) -> DataFrame:
+    """Divide each group into parts of ``max_rows`` rows. Rows are numbered only if some group needs it."""
+    keys = list(map(quoted, group_by))
+    total, largest = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.sum("_rows"), F.max("_rows")).first()
+    if largest and largest > max_rows:
+        numbered = with_row_number(rows, group_by, [], workbooks.PART, spread_ties=True)
+        parts = numbered.withColumn(workbooks.PART, F.floor((F.col(workbooks.PART) - 1) / max_rows))
+    else:
+        parts = rows.withColumn(workbooks.PART, F.lit(0))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, (total or 0) // MAX_DATA_ROWS)
+    return parts.repartition(tasks, *keys, workbooks.PART)
+
+
 def export_table(
     rows: DataFrame, folder: str, file_type: str, group_by: Sequence[str] = (), max_rows: int = MAX_DATA_ROWS
 ) -> str:
@@ -172,7 +186,7 @@ def export_table(
     if file_type == "csv":
         csv_files.write_csv(cells, uri)
     else:
-        workbooks.write_workbooks(cells, uri, group_by, max_rows).write.parquet(f"{uri}/index")
+        workbooks.write_workbooks(_in_parts(cells, group_by, max_rows), uri, group_by).write.parquet(f"{uri}/index")
     schema = cells.schema.toNullable().jsonValue()
     log.write(number, {"edition": edition, "file_type": file_type, "group_by": list(group_by), "schema": schema})
     return uri

@@ -68,10 +68,11 @@ def flatten_documents(
     present = documents.where(column(value).isNotNull())
     parsed = with_column_once(present, "_document", parse_shaped(utf8_text(value), data_type(shape)))
     fits = F.col("_document").isNotNull()
-    problem = F.when(is_object(parse_document(utf8_text(value))), "does not fit the shape")
+    is_readable = is_object(parse_document(utf8_text(value)))
+    problem = F.when(is_readable, "does not fit the shape").otherwise("not a JSON object")
     return Flattened(
         flatten_columns(parsed.where(fits).select(*map(quoted, keep), "_document.*"), separator),
-        parsed.where(~fits).select(*map(quoted, [*keep, value]), problem.otherwise("not a JSON object").alias("problem")),
+        parsed.where(~fits).select(*map(quoted, [*keep, value]), problem.alias("problem")),
     )
 
 

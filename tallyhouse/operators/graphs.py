@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import look_up, splittable_join, with_match
 from tallyhouse.workspace import pin, pin_and_measure
 
 HOPS_PER_PASS = 4
@@ -26,7 +27,12 @@ Hop = Callable[[DataFrame], DataFrame]
 def along(edges: DataFrame, node: str = "node") -> Hop:
     """The hop that replaces ``node`` by each of its successors."""
     successors = edges.select(F.col("src").alias(node), F.col("dst").alias("_next"))
-    return lambda frontier: frontier.join(successors, node).withColumn(node, F.col("_next")).select(*frontier.columns)
+
+    def hop(frontier: DataFrame) -> DataFrame:
+        moved = splittable_join(frontier, successors, [node], "inner")
+        return moved.select(*("_next" if name == node else name for name in frontier.columns)).toDF(*frontier.columns)
+
+    return hop
 
 
 def _union(pieces: list[DataFrame]) -> DataFrame:
@@ -73,7 +79,7 @@ def edges_reaching_cycles(edges: DataFrame) -> DataFrame:
     while True:
         remaining = edges
         for _ in range(HOPS_PER_PASS):
-            remaining = edges.join(remaining.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+            remaining = with_match(edges, remaining.selectExpr("src AS dst"), ["dst"])
         before = count
         edges, count = pin_and_measure(remaining, F.count("*"))
         if count in (0, before):
@@ -84,11 +90,11 @@ def longest_walks(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge leads to, the most ``hops`` of any walk there; null behind a cycle."""
     pieces, hops = [], 0
     while True:
-        alive, levels = edges.select(F.col("dst").alias("src")).distinct(), []
+        alive, levels = edges.selectExpr("dst AS src").distinct(), []
         for _ in range(HOPS_PER_PASS):
             hops += 1
             levels.append(alive.withColumn("hops", F.lit(hops)))
-            alive = edges.join(alive, "src", "left_semi").select(F.col("dst").alias("src")).distinct()
+            alive = with_match(edges, alive, ["src"]).selectExpr("dst AS src").distinct()
         is_open = F.col("hops") == hops
         deepest = _union(levels).groupBy(F.col("src").alias("node")).agg(F.max("hops").alias("hops"))
         deepest, open_ends, settled = pin_and_measure(deepest, F.count_if(is_open), F.count_if(~is_open))
@@ -111,7 +117,7 @@ def _edges_between_cycles(edges: DataFrame) -> tuple[DataFrame, int]:
         for _ in range(2):
             ends = _both_ways(remaining).groupBy("src").agg((F.min("forward") < F.max("forward")).alias("through"))
             through = ends.where("through").select("src")
-            remaining = edges.join(through, "src", "left_semi").join(through.toDF("dst"), "dst", "left_semi")
+            remaining = with_match(with_match(edges, through, ["src"]), through.toDF("dst"), ["dst"])
         before = count
         edges, count = pin_and_measure(remaining, F.count("*"))
         if count in (0, before):
@@ -128,7 +134,7 @@ def _least_connected(edges: DataFrame) -> DataFrame:
         for _ in range(HOPS_PER_PASS):
             own_label = F.min(F.when(F.col("node") == F.col("dst"), F.col("label")))
             labels = (
-                labels.join(arcs, ["forward", "node"])
+                look_up(arcs, labels, ["forward", "node"], "inner")
                 .groupBy("forward", "dst")
                 .agg(F.min("label").alias("label"), (F.min("label") < own_label).alias("changed"))
                 .withColumnRenamed("dst", "node")

@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, quoted, same_values
+from tallyhouse.functions.columns import column, quoted
 from tallyhouse.functions.times import from_epoch_millis, instant, micros
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.snapshots import changed_rows, deleted_rows
 from tallyhouse.sources.tables import Mark, StoredTable, Version
@@ -27,9 +28,7 @@ def _without_author(audit_rows: DataFrame, skipped_author: str | None) -> DataFr
     return audit_rows if skipped_author is None else audit_rows.where(~F.col("author_op").eqNullSafe(skipped_author))
 
 
-def audit_rows_from_changes(
-    changes: DataFrame, source_table: str, columns: Sequence[str], skipped_author: str | None = None
-) -> DataFrame:
+def audit_rows_from_changes(changes: DataFrame, columns: Sequence[str], skipped_author: str | None = None) -> DataFrame:
     """One audit row, with its message's position, per parsed change of one table; values stay text.
 
     An update that changed nothing is recorded too. The changes of ``skipped_author``, usually the account
@@ -38,7 +37,7 @@ def audit_rows_from_changes(
     before, after = F.col("before"), F.col("after")
     operation = F.when(before.isNull(), "INSERT").when(after.isNull(), "DELETE").otherwise("UPDATE")
     image = F.coalesce(after, before)
-    audit_rows = changes.where((F.col("source_table") == source_table) & image.isNotNull()).select(
+    audit_rows = changes.where(image.isNotNull()).select(
         "partition_id",
         "msg_offset",
         *_audit_columns(operation, from_epoch_millis("ts_ms"), F.col("source_user")),
@@ -64,10 +63,8 @@ def audit_rows_from_snapshots(
     old_keys = old.select(*map(quoted, key), F.lit(True).alias("_known")).distinct()
     changed = changed_rows(old, new.withColumn("_author", column(author)), audited)
     operation = F.when(F.col("_known"), "UPDATE").otherwise("INSERT")
-    written = (
-        changed.alias("new")
-        .join(old_keys.alias("old"), same_values("new", "old", key), "left")
-        .select(*_audit_columns(operation, moment, F.col("_author")), *(f"new.{quoted(name)}" for name in audited))
+    written = look_up(changed, old_keys, key).select(
+        *_audit_columns(operation, moment, F.col("_author")), *map(quoted, audited)
     )
     deleted = deleted_rows(old, new, key).select(
         *_audit_columns(F.lit("DELETE"), moment, F.lit(None)), *map(quoted, audited)
@@ -101,8 +98,8 @@ def audit_snapshot(
 def new_versions(stored: DataFrame, candidates: DataFrame, key: Sequence[str], time: str, text: str) -> DataFrame:
     """The candidates that start a version: their key is new, or their text differs from the one before.
 
-    Candidates of several times are judged in order within one pass, so the texts A, A, B, A give three
-    versions. Those no later than their key's newest stored version have been judged before and give none.
+    Candidates of several times are compared in order within one pass, so the texts A, A, B, A give three
+    versions. Those no later than their key's newest stored version have been seen before and give none.
     Each key may have one candidate per time.
     """
     newest = latest_per_key(stored, key, [time]).withColumn("_stored", F.lit(True))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs
 from tallyhouse.operators.catalog import TABLE_KINDS, VIEW_KINDS, definition_text, of_kinds
+from tallyhouse.operators.joins import look_up, with_match, without_match
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.workspace import pin
@@ -59,7 +60,7 @@ def downstream_views(export: DataFrame, depends: DataFrame) -> DataFrame:
     """
     links = view_links(export, depends)
     cyclic = graphs.edges_reaching_cycles(links).select("src").distinct()
-    finite = pin(links.join(cyclic, "src", "left_anti"))
+    finite = pin(without_match(links, cyclic, ["src"]))
     walks = graphs.all_walks(finite.selectExpr("src AS root_oid", "dst AS view_oid"), graphs.along(finite, "view_oid"))
     described = walks.join(_view_names(export, "view_oid"), "view_oid").selectExpr(
         "root_oid",
@@ -79,7 +80,7 @@ def views_in_cycles(export: DataFrame, depends: DataFrame) -> DataFrame:
     members = graphs.cycle_groups(view_links(export, depends)).withColumnRenamed("node", "rel_oid")
     sizes = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_size"))
     return (
-        members.join(sizes, "cycle_id")
+        look_up(members, sizes, ["cycle_id"])
         .join(_view_names(export, "rel_oid"), "rel_oid")
         .select("rel_oid", "schema_name", "view_name", "cycle_id", "cycle_size")
     )
@@ -96,7 +97,7 @@ def rebuild_order(export: DataFrame, depends: DataFrame, root: RelationName) ->
     from_root = pin(links.where(F.col("src") == named.select(F.max("rel_oid")).scalar()))
     reached = graphs.shortest_walks(from_root.selectExpr("dst AS node"), graphs.along(links))
     others = reached.join(from_root.selectExpr("src AS node").distinct(), "node", "left_anti")
-    downstream = links.join(others.selectExpr("node AS src"), "src", "left_semi").unionByName(from_root)
+    downstream = with_match(links, others.selectExpr("node AS src"), ["src"]).unionByName(from_root)
     levels = others.withColumnRenamed("hops", "min_level").join(
         graphs.longest_walks(pin(downstream)).withColumnRenamed("hops", "max_level"), "node"
     )

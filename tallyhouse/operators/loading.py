@@ -1,5 +1,6 @@
 """Jobs that load, reload, publish, copy and transfer tables."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from enum import StrEnum
@@ -83,14 +84,14 @@ def stage_and_swap(
     """Write a new version aside, check what was written and only then make it the live one.
 
     An empty candidate, or one that fails any of the named ``checks``, raises
-    :class:`RejectedVersionError`. The former content stays available as ``live.read(back=1)``, and
+    :class:`RejectedVersionError`. The former content stays available as ``live.version(back=1)``, and
     ``live.swap_back()`` reinstates it.
     """
     load = live.stage(candidate, None if live.exists() else Version(candidate.schema))
     if not load.row_count:
         raise RejectedVersionError(f"the candidate for {live.name} has no rows")
     for name, passes in (checks or {}).items():
-        if not passes(live.read_folders(load.base, load.folders)):
+        if not passes(live.read(load.content)):
             raise RejectedVersionError(f"the candidate for {live.name} failed the check {name!r}")
     return live.publish(load)
 
@@ -109,6 +110,17 @@ def copy_partitions(source: StoredTable, target: StoredTable, truncate: bool = T
     return target.replace(source.read()) if truncate else target.append(source.read())
 
 
+def compact(table: StoredTable, min_loads: int = 8) -> int:
+    """Rewrite the partitions that have been appended to at least ``min_loads`` times into few large files."""
+    base = table.version()
+    loads = Counter(map(base.partition_of, base.folders))
+    crowded = base.only({partition for partition, count in loads.items() if count >= min_loads})
+    if not crowded.folders:
+        return 0
+    rows = table.read(crowded)
+    return table.rewrite(crowded, base.clustered(rows) if base.partition_by else rows.hint("rebalance"))
+
+
 def trailing_months(rows: DataFrame, depth: Depth, as_of: date) -> DataFrame:
     """The rows strictly later than the start, in UTC, of the day ``depth.months`` before ``as_of``."""
     first_day, kind = months_before(as_of, depth.months), rows.schema[depth.column].dataType
@@ -121,7 +133,7 @@ def transfer_table(
 ) -> Transfer:
     """Recreate a table elsewhere with all its rows, or with those of the last months.
 
-    A missing or empty source is refused, and emptiness is judged before the date filter. The old target
+    A missing or empty source is refused, and emptiness is tested before the date filter. The old target
     stays readable until the copy is complete.
     """
     status = table_status(source)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import data_type
 from tallyhouse.functions.times import millis_between
 from tallyhouse.operators import graphs
+from tallyhouse.operators.joins import look_up, without_match
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.workspace import pin
 
@@ -99,21 +100,19 @@ def wait_chains(locks: DataFrame) -> DataFrame:
     """
     claims = _claims(locks).select(*_RESOURCE, "pid", "is_granted")
     holder = F.when(F.col("is_granted"), F.col("pid"))
-    contested = (
-        claims.groupBy(*_RESOURCE)
-        .agg(F.min(holder).alias("first_holder"), F.max(holder).alias("last_holder"), F.min("is_granted").alias("calm"))
-        .where("NOT calm")
+    resources = claims.groupBy(*_RESOURCE).agg(
+        F.min(holder).alias("first_holder"), F.max(holder).alias("last_holder"), F.min("is_granted").alias("calm")
     )
-    relevant = claims.join(contested, _RESOURCE).where("is_granted OR pid <> first_holder OR pid <> last_holder")
+    contested = look_up(claims, resources.where("NOT calm"), _RESOURCE, "inner")
+    relevant = contested.where("is_granted OR pid <> first_holder OR pid <> last_holder")
     claims = pin(relevant.select(*claims.columns).distinct())
     held, awaited = claims.where("is_granted").drop("is_granted"), claims.where("NOT is_granted").drop("is_granted")
-    waiting = awaited.select(*SESSION).distinct()
 
     def waiters_for(holdings: DataFrame) -> DataFrame:
         return holdings.select(*_RESOURCE, "root_pid").distinct().join(awaited, _RESOURCE).select(*SESSION, "root_pid")
 
-    heads = held.join(waiting, SESSION, "left_anti").withColumnRenamed("pid", "root_pid")
+    heads = pin(without_match(held, awaited, SESSION).withColumnRenamed("pid", "root_pid"))
     chains = graphs.shortest_walks(waiters_for(heads), lambda blocked: waiters_for(blocked.join(held, SESSION)))
-    return waiting.join(chains, SESSION, "left").selectExpr(
-        "snapshot_id", "pid AS blocked_pid", "root_pid", "hops AS distance"
-    )
+    deadlocked = without_match(awaited.select(*SESSION).distinct(), chains, SESSION)
+    waiting = chains.unionByName(deadlocked, allowMissingColumns=True)
+    return waiting.selectExpr("snapshot_id", "pid AS blocked_pid", "root_pid", "hops AS distance")

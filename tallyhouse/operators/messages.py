@@ -18,6 +18,7 @@ from tallyhouse.functions.json_text import integer_at, is_object, parse_document
 from tallyhouse.functions.times import instant, local_time_text, parse_instant, wall_clock
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.sources.topics import POSITION, TopicSink
+from tallyhouse.workspace import spread_if_small
 
 # How a message key is put together from several columns.
 KEY_SEPARATOR = ";"
@@ -111,7 +112,7 @@ def publish(
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the value parsed as strict UTF-8 JSON, or null."""
-    return with_column_once(messages, "document", parse_document(utf8_text("msg_value")))
+    return with_column_once(spread_if_small(messages), "document", parse_document(utf8_text("msg_value")))
 
 
 def _member_value(member: Member) -> Column:

@@ -78,32 +78,39 @@ def memory_periods(memory: DataFrame, length: timedelta, slide: timedelta) -> Da
     )
 
 
-def _latest_on_grid(samples: DataFrame, grid: Grid) -> DataFrame:
-    """Per series and grid instant, its latest sample and the one before it, with times in microseconds.
+def _last_per_step(samples: DataFrame, grid: Grid, with_previous: bool) -> DataFrame:
+    """Each series' last sample, or last two, in every step of the grid, as ``time`` and ``value``.
+
+    No instant can see the others, so this bounds the rows of a series however densely it was sampled.
+    """
+    usable = samples.where(_is_finite("sample_value") & (F.col("sample_time") <= instant(grid.end)))
+    if grid.start:
+        usable = usable.where(F.col("sample_time") > instant(grid.start - grid.lookback))
+    time = F.unix_micros("sample_time")
+    steps = usable.groupBy(*SERIES, (time + F.pmod(micros(grid.origin) - time, micros(grid.step))).alias("step_end"))
+    if not with_previous:
+        return steps.agg(F.max(time).alias("time"), F.max_by("sample_value", time).alias("value"))
+    distinct = F.collect_set(F.struct(time.alias("time"), F.col("sample_value").alias("value")))
+    return steps.agg(F.slice(F.sort_array(distinct, asc=False), 1, 2).alias("last")).select(*SERIES, F.inline("last"))
+
+
+def _latest_on_grid(samples: DataFrame, grid: Grid, with_previous: bool = False) -> DataFrame:
+    """Per series and grid instant, its latest sample and on request the one before it; times in microseconds.
 
     This is an as-of join without a join: a sample holds until the next one or the end of the lookback, and
     emits the instants in between. Samples near the end of a block are also copied into the next one.
     """
     step, lookback = micros(grid.step), micros(grid.lookback)
     block = max(micros(_BLOCK), 4 * lookback)
-    usable = samples.where(_is_finite("sample_value") & (F.col("sample_time") <= instant(grid.end)))
-    if grid.start:
-        usable = usable.where(F.col("sample_time") > instant(grid.start - grid.lookback))
     time, block_start = F.col("time"), F.col("block_start")
     in_block = Window.partitionBy(*SERIES, "block_start").orderBy("time")
     first = F.greatest(time, block_start, F.lit(micros(grid.start) if grid.start else None))
     expiry = F.least(F.lead(time).over(in_block), time + lookback, block_start + block, F.lit(micros(grid.end) + 1))
+    previous = {f"previous_{name}": F.lag(name).over(in_block) for name in ("time", "value") if with_previous}
     return (
-        usable.groupBy(*SERIES, F.unix_micros("sample_time").alias("time"))
-        .agg(F.max("sample_value").alias("value"))
+        _last_per_step(samples, grid, with_previous)
         .withColumn("block_start", F.explode(_multiples(time - (block - 1), time + (lookback - 1), block)))
-        .withColumns(
-            {
-                "previous_time": F.lag(time).over(in_block),
-                "previous_value": F.lag("value").over(in_block),
-                "expiry": expiry,
-            }
-        )
+        .withColumns({"expiry": expiry, **previous})
         .withColumn("instant", F.explode(_multiples(first, F.col("expiry") - 1, step, micros(grid.origin))))
     )
 
@@ -129,7 +136,7 @@ def cpu_use(samples: DataFrame, grid: Grid, by: Sequence[str] = ("host",)) -> Da
     increase = F.when(value < previous, value).otherwise(value - previous)
     rate = increase / ((F.col("time") - F.col("previous_time")) / 1e6)
     return (
-        _latest_on_grid(idle, grid)
+        _latest_on_grid(idle, grid, with_previous=True)
         .where(F.col("previous_time") > F.col("instant") - micros(grid.lookback))
         .groupBy(*by, F.timestamp_micros("instant").alias("grid_time"))
         .agg(F.count("*").cast("int").alias("cores"), (100 - 100 * F.avg(rate)).alias("cpu_percent"))
@@ -176,7 +183,8 @@ def least_loaded_nodes(
     loads = node_loads(enabled, Grid(as_of, start=as_of - LOAD_PERIOD, origin=as_of))
     measured = loads.where(F.col("decision_time") == instant(as_of)).dropna(subset=["memory_bucket", "cpu_bucket"])
     hosts = by_node(measured.unionByName(samples.select("host").distinct(), allowMissingColumns=True))
-    ranking = F.struct("memory_bucket", "cpu_bucket", F.array_position(F.lit(list(enabled_nodes)), F.col("node")), "node")
+    place_in_list = F.array_position(F.lit(list(enabled_nodes)), F.col("node"))
+    ranking = F.struct("memory_bucket", "cpu_bucket", place_in_list, "node")
     best = F.min(F.when(F.col("memory_bucket").isNotNull(), ranking))
     all_measured = F.count("memory_bucket") == len(set(enabled_nodes))
     return (

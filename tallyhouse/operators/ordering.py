@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, quoted, same_values
+from tallyhouse.functions.columns import column, quoted
+from tallyhouse.operators.joins import same_values
 from tallyhouse.workspace import pin
 
 
@@ -88,6 +89,7 @@ def with_row_number(
     Set ``spread_ties`` where ``order`` is not unique, so that a mass of equal rows is split as well.
     """
     if spread_ties:
-        tagged = rows.withColumn("_tie", F.monotonically_increasing_id())
+        # Pinned, because a task that is run again could give the same rows other numbers.
+        tagged = pin(rows.withColumn("_tie", F.monotonically_increasing_id()))
         return with_row_number(tagged, group, [*order, "_tie"], name).drop("_tie")
     return in_group_order(rows, group, order, {name: F.lit(True)})

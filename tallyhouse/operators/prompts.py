@@ -57,7 +57,7 @@ def refusal(limits: Limits) -> Column:
     return F.when(F.col("prompt").isNull(), "missing").when(F.length("prompt") > limits.max_characters, "too_long")
 
 
-def judge_requests(texts: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def check_requests(texts: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Check each request's texts against the size limits, before any call is paid for."""
     length = F.length("prompt")
     verdict = (
@@ -117,8 +117,8 @@ def _waves(pending: DataFrame, limits: Limits) -> Iterator[DataFrame]:
     elif waves:
         spark, numbered = pending.sparkSession, pending.withColumn("wave", F.pmod(F.xxhash64("text_id"), waves))
         queue = StoredTable(spark, scratch_path(spark, "pending-texts")).create(numbered.schema, "wave")
-        queue.append(numbered.hint("rebalance", "wave"))
-        yield from (queue.read([wave]).drop("wave") for wave in queue.partitions())
+        queue.append(queue.version().clustered(numbered))
+        yield from (queue.read(queue.version().only([wave])).drop("wave") for wave in queue.partitions())
 
 
 def complete_texts(
@@ -142,8 +142,8 @@ def complete_texts(
     outputs = ["model_name", "response", "input_tokens", "output_tokens"]
     answers = logged().where("error IS NULL").select("text_id", *outputs)
     status = F.coalesce("refusal", F.when(F.col("response").isNull(), "failed").otherwise("ok"))
-    judged = texts.select("text_id", "caller_id", refusal(limits).alias("refusal"))
-    return judged.join(answers, "text_id", "left").select("text_id", "caller_id", status.alias("status"), *outputs)
+    checked = texts.select("text_id", "caller_id", refusal(limits).alias("refusal"))
+    return checked.join(answers, "text_id", "left").select("text_id", "caller_id", status.alias("status"), *outputs)
 
 
 def monthly_usage(requests: DataFrame) -> DataFrame:

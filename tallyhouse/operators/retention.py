@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DeleteRefusedError
 from tallyhouse.functions.columns import column, literal_rows
 from tallyhouse.functions.times import instant, wall_clock
-from tallyhouse.sources.tables import Partition, StoredTable
+from tallyhouse.sources.tables import Partition, StoredTable, Version
 
 
 class Tally(NamedTuple):
@@ -25,21 +25,16 @@ class Deletion(NamedTuple):
     remaining_rows: int
 
 
-def _tally(table: StoredTable, doomed: Column) -> list[Tally]:
-    partition_by = table.version().partition_by
-    partition = column(partition_by) if partition_by else F.lit(None)
-    counts = table.read().groupBy(partition.cast("string")).agg(F.count_if(~doomed), F.count_if(doomed))
+def _tally(table: StoredTable, base: Version, doomed: Column) -> list[Tally]:
+    counts = table.read(base).groupBy(base.partition_text()).agg(F.count_if(~doomed), F.count_if(doomed))
     return [Tally(*row) for row in counts.collect()]
 
 
-def _remove(table: StoredTable, doomed: Column, tallies: list[Tally]) -> None:
+def _remove(table: StoredTable, base: Version, doomed: Column, tallies: list[Tally]) -> None:
     """Drop the partitions that go whole, rewrite those that go in part, and leave the others' files."""
-    touched = {tally.partition for tally in tallies if tally.removed_rows}
-    mixed = {tally.partition for tally in tallies if tally.removed_rows and tally.kept_rows}
-    if touched and table.version().partition_by:
-        table.replace_partitions(touched, table.read(mixed).where(~doomed) if mixed else None)
-    elif touched:
-        table.replace(table.read().where(~doomed))
+    touched = base.only({tally.partition for tally in tallies if tally.removed_rows})
+    mixed = touched.only({tally.partition for tally in tallies if tally.kept_rows})
+    table.rewrite(touched, table.read(mixed).where(~doomed) if mixed.folders else None)
 
 
 def guarded_delete(table: StoredTable, condition: Column) -> Deletion:
@@ -48,12 +43,12 @@ def guarded_delete(table: StoredTable, condition: Column) -> Deletion:
     A delete that would leave no rows, also on an empty table, raises :class:`DeleteRefusedError` and changes
     nothing. It is the safeguard against a forgotten or mistaken ``WHERE``.
     """
-    doomed = condition.eqNullSafe(True)
-    tallies = _tally(table, doomed)
+    base, doomed = table.version(), condition.eqNullSafe(True)
+    tallies = _tally(table, base, doomed)
     outcome = Deletion(sum(t.removed_rows for t in tallies), sum(t.kept_rows for t in tallies))
     if not outcome.remaining_rows:
         raise DeleteRefusedError(table.name, outcome.deleted_rows)
-    _remove(table, doomed, tallies)
+    _remove(table, base, doomed, tallies)
     return outcome
 
 
@@ -65,15 +60,15 @@ def expire_rows(table: StoredTable, since: str, as_of: datetime, months: int = 0
     """
     if min(months, days) < 0 or not months + days:
         raise ValueError("the time to live must be positive")
-    layout = table.version()
-    is_instant = layout.schema[since].dataType.typeName() == "timestamp"
+    base = table.version()
+    is_instant = base.schema[since].dataType.typeName() == "timestamp"
     start = wall_clock(since) if is_instant else column(since).cast("timestamp_ntz")
     expiry = start + F.make_interval(months=F.lit(months), days=F.lit(days))
     doomed = (expiry <= wall_clock(instant(as_of))).eqNullSafe(True)
-    tallies = _tally(table, doomed)
-    _remove(table, doomed, tallies)
+    tallies = _tally(table, base, doomed)
+    _remove(table, base, doomed, tallies)
 
     report = literal_rows(table.spark, tallies, "partition string, kept_rows bigint, expired_rows bigint")
-    partitioning = [layout.schema[layout.partition_by]] if layout.partition_by else []
+    partitioning = [base.schema[base.partition_by]] if base.partition_by else []
     typed = [F.col("partition").cast(field.dataType).alias(field.name) for field in partitioning]
     return report.select(*typed, "kept_rows", "expired_rows")

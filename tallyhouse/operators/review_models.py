@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column
 from tallyhouse.operators.reviews import Taxonomy, with_answer
 from tallyhouse.sources.tables import StoredTable
-from tallyhouse.workspace import pin_and_measure
+from tallyhouse.workspace import pin_and_measure, spread_if_small
 
 # The model has at most this many rows and one more, whatever the number of reviews.
 FEATURES = 2**18
@@ -56,10 +56,11 @@ def _with_features(texts: DataFrame) -> DataFrame:
 def train(examples: DataFrame, labels: Sequence[str], model: StoredTable) -> None:
     """Learn from each example's ``prompt`` and its array ``labels``, and store the model."""
     is_word = F.col("feature") != _BIAS
+    per_label = (F.count_if(F.array_contains("labels", name)).alias(name) for name in labels)
     counts = (
         _with_features(examples)
         .groupBy("feature")
-        .agg(F.count("*").alias("_texts"), *(F.count_if(F.array_contains("labels", name)).alias(name) for name in labels))
+        .agg(F.count("*").alias("_texts"), *per_label)
         .where(~is_word | (F.col("_texts") >= MIN_REVIEWS_PER_FEATURE))
     )
     sums = (F.sum(F.when(is_word, column(name)).otherwise(0)) for name in ("_texts", *labels))
@@ -82,16 +83,16 @@ def score(texts: DataFrame, model: StoredTable) -> DataFrame:
     weights = model.read()
     kept, labels = [name for name in texts.columns if name != "prompt"], weights.columns[1:]
     scores = F.struct(*(F.sum(weights[name]).alias(name) for name in labels))
-    return _with_features(texts).join(F.broadcast(weights), "feature", "left").groupBy(*kept).agg(scores.alias("scores"))
+    weighted = _with_features(texts).join(F.broadcast(weights), "feature", "left")
+    return weighted.groupBy(*kept).agg(scores.alias("scores"))
 
 
 def predict_tonality(texts: DataFrame, model: StoredTable, untrained: str = "neutral") -> DataFrame:
     """Replace each text's ``prompt`` by the ``predicted`` label with the highest score."""
-    candidates = (
-        F.when(F.col("scores")[name].isNotNull(), F.struct(F.col("scores")[name].alias("score"), F.lit(name).alias("name")))
-        for name in model.schema.names[1:]
-    )
-    best = F.coalesce(F.array_max(F.array(*candidates))["name"], F.lit(untrained))
+    names = model.schema.names[1:]
+    scores = F.array(*(F.col("scores")[name] for name in names))
+    winner = F.array_position(scores, F.array_max(scores)).cast("int")
+    best = F.coalesce(F.element_at(F.lit(names), winner), F.lit(untrained))
     return score(texts, model).withColumn("predicted", best).drop("scores")
 
 
@@ -103,7 +104,7 @@ def predict_aspects(texts: DataFrame, model: StoredTable) -> DataFrame:
 
 def _with_split(reviews: DataFrame, name: str, label: Column) -> DataFrame:
     split = F.when(F.col(name).isNull(), "unlabelled").when(F.col("text_id") % HOLD_OUT_EVERY == 0, "test")
-    labelled = with_answer(reviews.where("prompt IS NOT NULL")).withColumn(name, label)
+    labelled = with_answer(spread_if_small(reviews.where("prompt IS NOT NULL"))).withColumn(name, label)
     return labelled.select("text_id", split.otherwise("train").alias("split"), name, "prompt")
 
 
@@ -112,7 +113,8 @@ def learn_tonality(
 ) -> TonalityRun:
     """Train on the logged tonalities, label all reviews with the stored model, and test on held-out ones."""
     labelled = _with_split(reviews, "label", F.when(F.col("classify").isin(*taxonomy.tonalities), F.col("classify")))
-    train(labelled.where("split = 'train'").select("prompt", F.array("label").alias("labels")), taxonomy.tonalities, model)
+    examples = labelled.where("split = 'train'").select("prompt", F.array("label").alias("labels"))
+    train(examples, taxonomy.tonalities, model)
     predictions.recreate(predict_tonality(labelled, model))
     (accuracy,) = predictions.read().where("split = 'test'").selectExpr("avg(int(label = predicted))").first()
     return TonalityRun(predictions.read(), accuracy)

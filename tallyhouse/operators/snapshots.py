@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyhouse.functions.columns import quoted, same_values, without_match
+from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.conform import cast_columns
+from tallyhouse.operators.joins import same_values, without_match
 from tallyhouse.operators.messages import Delivery, MessageLayout, publish, to_messages
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.sources.topics import TopicSink
@@ -76,44 +77,40 @@ def publish_diff(
     return PublishedDiff(deletes, upserts, publish(to_messages(changes, layout), sink, undelivered))
 
 
-def merge_changes(
-    target: StoredTable, changes: DataFrame, key: Sequence[str], action_column: str | None = None
-) -> Merge:
-    """Apply a change set to a stored table in one atomic step. Both must have one row per key.
-
-    Deletes of absent keys and upserts that are stored already do nothing, so a repeated merge is harmless.
-    ``action_column`` names a column of the target that records ``inserted`` or ``updated``. Of a
-    partitioned target only the partitions that lose a row are rewritten.
-    """
-    layout, stored = target.version(), target.read()
-    values = [name for name in layout.schema.names if name != action_column]
-    is_stored = F.col("stored._present").isNotNull()
+def _effective_changes(changes: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The changes that alter something, with their ``_action`` and the ``_partition`` of the row they replace."""
+    is_stored = F.col("stored._partition").isNotNull()
     action = (
         F.when(F.col("change.operation") == DELETE, F.when(is_stored, "deleted"))
         .when(~is_stored, "inserted")
         .when(~same_values("change", "stored", values), "updated")
     )
-    old_partition = F.col(f"stored.{quoted(layout.partition_by)}") if layout.partition_by else F.lit(None)
-    effective = (
+    return (
         changes.alias("change")
-        .join(stored.withColumn("_present", F.lit(True)).alias("stored"), same_values("change", "stored", key), "left")
-        .select(
-            *(f"change.{quoted(name)}" for name in values),
-            action.alias("_action"),
-            F.when(is_stored, F.array(old_partition.cast("string"))).alias("_partition"),
-        )
+        .join(stored.alias("stored"), same_values("change", "stored", key), "left")
+        .select(*(f"change.{quoted(name)}" for name in values), action.alias("_action"), "stored._partition")
         .where(F.col("_action").isNotNull())
     )
-    effective, *counts = pin_and_measure(effective, *(F.count_if(F.col("_action") == a) for a in Merge._fields))
-    if not any(counts):
-        return Merge(*counts)
-
-    upserts = effective.where(F.col("_action") != "deleted")
-    upserts = upserts.select(*map(quoted, values), *([F.col("_action").alias(action_column)] if action_column else []))
-    if layout.partition_by:
-        touched = {value for (value,) in effective.select(F.explode("_partition")).distinct().collect()}
-        survivors = without_match(target.read(touched), effective, key)
-        target.replace_partitions(touched, survivors.unionByName(upserts).hint("rebalance", layout.partition_by))
-    else:
-        target.replace(without_match(stored, effective, key).unionByName(upserts))
+
+
+def merge_changes(
+    target: StoredTable, changes: DataFrame, key: Sequence[str], action_column: str | None = None
+) -> Merge:
+    """Apply a change set to a stored table in one atomic step. Both must have one row per key.
+
+    Deletes of absent keys and upserts that are stored already do nothing, so a repeated merge is harmless.
+    ``action_column`` names a column of the target that records ``inserted`` or ``updated``. Only the
+    partitions that lose a row are rewritten.
+    """
+    base = target.version()
+    values = [name for name in base.schema.names if name != action_column]
+    stored = target.read(base).withColumn("_partition", F.array(base.partition_text()))
+    tallies = (F.count_if(F.col("_action") == action) for action in Merge._fields)
+    effective, *counts = pin_and_measure(_effective_changes(changes, stored, key, values), *tallies)
+    if any(counts):
+        touched = base.only({value for (value,) in effective.select(F.explode("_partition")).distinct().collect()})
+        action = [F.col("_action").alias(action_column)] if action_column else []
+        upserts = effective.where(F.col("_action") != "deleted").select(*map(quoted, values), *action)
+        merged = without_match(target.read(touched), effective, key).unionByName(upserts)
+        target.rewrite(touched, base.clustered(merged))
     return Merge(*counts)

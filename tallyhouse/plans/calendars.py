@@ -16,7 +16,7 @@ from tallyhouse.operators.calendars import (
     unusable_ranges,
     with_local_periods,
 )
-from tallyhouse.plans.settings import BUSINESS_ZONE, NEW_SNAPSHOT, REPORT_DAY, price_snapshots
+from tallyhouse.plans.settings import BUSINESS_ZONE, NEW_SNAPSHOT, REPORT_DAY, new_table, price_snapshots
 from tallyhouse.sources.raw_tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -69,17 +69,13 @@ FROM (SELECT store_code, day, count(*) AS ranges FROM days GROUP BY ALL)
 """
 
 
-def _validity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = read_table(spark, data_dir, "price_snapshots")
-    return prices.select("product_id", "store_code", "valid_from", "valid_to").distinct()
-
-
 def stepped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validity range cut into monthly batch boundaries, with both of its ends."""
-    ranges = _validity_ranges(spark, data_dir)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%d ranges cannot be cut", unusable_ranges(ranges, "valid_from", "valid_to").count())
-    return stepped_boundaries(ranges, "valid_from", "valid_to", Step(months=1), with_end=True)
+    """Each validity range cut into monthly batch boundaries. Open and reversed ranges go to a report table."""
+    ranges = read_table(spark, data_dir, "price_snapshots").select("product_id", "store_code", "valid_from", "valid_to")
+    report = new_table(spark, "unusable-ranges")
+    skipped = report.recreate(unusable_ranges(ranges, "valid_from", "valid_to").distinct())
+    logger.info("%d ranges cannot be cut; see %s", skipped, report.name)
+    return stepped_boundaries(ranges.distinct(), "valid_from", "valid_to", Step(months=1), with_end=True)
 
 
 STEPPED_DATES_SQL = """

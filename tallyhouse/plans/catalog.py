@@ -59,6 +59,15 @@ FROM latest WHERE relkind IN ('v', 'm') AND {_OWN_SCHEMA}
 """
 
 
+def reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views of the schema that the reports read from, in name order."""
+    views = select_views(read_latest_export(spark, data_dir), keep_schemas=["reporting"])
+    return describe_views(views).orderBy("database_name", "full_name")
+
+
+REPORTING_VIEWS_SQL = f"SELECT * FROM ({ALL_VIEWS_SQL}) WHERE schema_name = 'reporting'"
+
+
 def assemble_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that would recreate each view, with its comments and indexes."""
     views = of_kinds(read_latest_export(spark, data_dir), *VIEW_KINDS)
@@ -75,7 +84,8 @@ FROM definitions WHERE exported_at = (SELECT max(exported_at) FROM catalog_relat
 def view_definition_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the view definitions of all exports in order, and return the stored versions."""
     backups = new_table(spark, "view-backups")
-    logger.info("view backup: %s", back_up_views(read_table(spark, data_dir, "catalog_relations"), backups))
+    report = back_up_views(read_table(spark, data_dir, "catalog_relations"), backups)
+    logger.info("view backup: %s", report)
     return backups.read()
 
 
@@ -154,7 +164,8 @@ sizes AS (
 
 
 def _size_sql(size: str) -> str:
-    amounts = {unit: f"({size} + {1024**n // 2}) // {1024**n}" for n, unit in enumerate(("bytes", "kB", "MB", "GB", "TB"))}
+    units = {"bytes": 1, "kB": 2**10, "MB": 2**20, "GB": 2**30, "TB": 2**40}
+    amounts = {unit: f"({size} + {factor // 2}) // {factor}" for unit, factor in units.items()}
     choices = " ".join(f"WHEN {amount} < 10240 THEN {amount} || ' {unit}'" for unit, amount in amounts.items())
     return f"CASE {choices} ELSE {amounts['TB']} || ' TB' END"
 

@@ -53,8 +53,8 @@ row_events AS (
 """
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_changes(topics(spark, data_dir).read(CHANGE_TOPIC))
+def _changes(spark: SparkSession, data_dir: str, source_table: str | None = None) -> DataFrame:
+    return parse_changes(topics(spark, data_dir).read(CHANGE_TOPIC), source_table)
 
 
 def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ FROM members GROUP BY ALL
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table's new images under the warehouse's names and types, with bad values flagged."""
-    return typed_images(_changes(spark, data_dir), "stock", STOCK_MAPPING).drop("topic")
+    return typed_images(_changes(spark, data_dir, "stock"), STOCK_MAPPING).drop("topic")
 
 
 CONFORM_COLUMNS_SQL = rf"""{_CHANGES},
@@ -172,7 +172,7 @@ def cross_system_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     products = prices.groupBy("product_id", "product_ref").agg(
         binary_to_guid("product_ref").alias("product_guid"), F.count("*").alias("price_rows")
     )
-    events = row_events(_changes(spark, data_dir).where(F.col("source_table") == "products"))
+    events = row_events(_changes(spark, data_dir, "products"))
     return match_with_feed(products, "product_guid", events, {"name": "product_name", "category": "category"})
 
 

@@ -82,7 +82,8 @@ GROUP BY ALL
 def view_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the order in which to recreate the views downstream of the receipt facts."""
     plan = new_table(spark, "rebuild-plan")
-    logger.info("rebuild plan: %s", write_rebuild_plan(*_catalog(spark, data_dir), RECEIPT_FACTS, plan))
+    report = write_rebuild_plan(*_catalog(spark, data_dir), RECEIPT_FACTS, plan)
+    logger.info("rebuild plan: %s", report)
     return plan.read()
 
 

@@ -152,10 +152,10 @@ WITH answers AS (
 
 
 def metric_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timed values in the monitoring server's stored range answers."""
-    answers = _stored_answers(spark, data_dir)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("unusable answers: %s", dict(answer_problems(answers).groupBy("problem").count().collect()))
+    """The timed values in the monitoring server's stored answers. Unusable answers go to a report table."""
+    answers, report = _stored_answers(spark, data_dir), new_table(spark, "unusable-answers")
+    unusable = report.recreate(answer_problems(answers))
+    logger.info("%d answers are unreadable, failed or empty; see %s", unusable, report.name)
     return answer_points(answers).selectExpr(
         "object_key",
         "series_no",

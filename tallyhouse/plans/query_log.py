@@ -82,7 +82,7 @@ FROM (SELECT watched.user_name, count(query_id) AS row_count, coalesce(sum(read_
 
 def external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and kind of query, how many finished and how many overran the caller's own time limits."""
-    limits = literal_rows(spark, DURATION_LIMITS_MS.items(), "query_kind string, limit_ms bigint")
+    limits = F.broadcast(literal_rows(spark, DURATION_LIMITS_MS.items(), "query_kind string, limit_ms bigint"))
     statement = """
         SELECT user_name, query_kind, limit_ms, count(*) AS finished,
                count_if(query_duration_ms > limit_ms) AS over_limit
@@ -160,11 +160,11 @@ STREAM_QUERY_OUTCOMES_SQL = """
 WITH started AS (
     SELECT *, max(event_time) FILTER (event_type = 1) OVER (PARTITION BY hostname, query_id) AS started_at
     FROM query_log WHERE event_type BETWEEN 1 AND 4),
-judged AS (SELECT *, event_type > 1 AND coalesce(event_time >= started_at, true) AS is_end FROM started)
+marked AS (SELECT *, event_type > 1 AND coalesce(event_time >= started_at, true) AS is_end FROM started)
 SELECT hostname, query_id, started_at, max(event_time) FILTER (is_end) AS ended_at,
        CASE last(event_type ORDER BY event_time, event_type) FILTER (is_end)
             WHEN 2 THEN 'finished' WHEN 3 THEN 'rejected' WHEN 4 THEN 'failed' ELSE 'open' END AS outcome
-FROM judged GROUP BY hostname, query_id, started_at
+FROM marked GROUP BY hostname, query_id, started_at
 """
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.prompts import complete_texts, judge_requests, monthly_usage
+from tallyhouse.operators.prompts import complete_texts, check_requests, monthly_usage
 from tallyhouse.operators.review_models import learn_aspects, learn_tonality
 from tallyhouse.operators.reviews import answer_tags, label_reviews, monthly_aspect_counts
 from tallyhouse.plans.messages import string_sql
@@ -15,6 +15,8 @@ from tallyhouse.sources.raw_tables import read_table
 
 logger = logging.getLogger(__name__)
 
+SYSTEM_PROMPT = "Answer briefly."
+
 _TONALITIES = "['positive', 'negative', 'neutral']"
 _ASPECTS = """['assortment', 'warranty', 'delivery', 'advice', 'staffing', 'attitude', 'speed', 'premises',
     'prices']"""
@@ -44,7 +46,7 @@ def _texts(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
 
 def prompt_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict under the service's limits of 20 texts and 4,000 characters."""
-    return judge_requests(read_table(spark, data_dir, "model_requests"))
+    return check_requests(read_table(spark, data_dir, "model_requests"))
 
 
 PROMPT_GATE_SQL = """
@@ -58,7 +60,7 @@ FROM model_requests GROUP BY request_id
 
 def prompt_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One logged completion per free prompt, with its token counts, from the stand-in model."""
-    return complete_texts(_texts(spark, data_dir, "prompt"), new_table(spark, "calls"), ECHO_MODEL, "Answer briefly.")
+    return complete_texts(_texts(spark, data_dir, "prompt"), new_table(spark, "calls"), ECHO_MODEL, SYSTEM_PROMPT)
 
 
 PROMPT_BATCH_SQL = r"""
@@ -73,6 +75,20 @@ FROM (SELECT text_id, caller_id, prompt,
 """
 
 
+def model_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that answering the free prompts leaves behind, one row per call and without the call times."""
+    calls = new_table(spark, "calls")
+    complete_texts(_texts(spark, data_dir, "prompt"), calls, ECHO_MODEL, SYSTEM_PROMPT)
+    return calls.read().drop("called_at")
+
+
+MODEL_USAGE_LOG_SQL = f"""
+SELECT text_id, caller_id, prompt, 'Answer briefly.' AS system_prompt, model_name, response, input_tokens,
+       output_tokens, NULL::VARCHAR AS error
+FROM ({PROMPT_BATCH_SQL}) JOIN (SELECT text_id, prompt FROM model_requests) USING (text_id) WHERE status = 'ok'
+"""
+
+
 def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's tonality and aspects according to the stand-in model, with each call logged."""
     calls, labels = new_table(spark, "calls"), new_table(spark, "review-labels")
@@ -80,7 +96,7 @@ def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFY_REVIEWS_SQL = f"""
-WITH judged AS (
+WITH labelled AS (
     SELECT text_id, lower(prompt) AS body,
            CASE WHEN prompt IS NULL THEN 'missing' WHEN length(prompt) > 4000 THEN 'too_long'
                 WHEN contains(body, 'toaster') THEN 'bad_response' ELSE 'ok' END AS status,
@@ -90,7 +106,7 @@ WITH judged AS (
 SELECT text_id, status, classify,
        [{{'attribute': a, 'tonality': classify}} FOR a IN {_ASPECTS}
         IF status = 'ok' AND contains(body, a)] AS attributes
-FROM judged
+FROM labelled
 """
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import midnight
 from tallyhouse.operators.history import audit_snapshot, seed_history
-from tallyhouse.operators.messages import MessageLayout
+from tallyhouse.operators.messages import MessageLayout, to_messages
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.snapshots import changed_rows, deleted_rows, diff_snapshots, merge_changes, publish_diff
 from tallyhouse.plans.settings import (
@@ -79,6 +79,20 @@ def changed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANGED_PRICES_SQL = _DIFFERENCES + "SELECT * FROM changed"
 
 
+def price_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that :func:`snapshot_diff_publish` would send, byte for byte, without sending them."""
+    return to_messages(snapshot_diff(spark, data_dir), PRICE_MESSAGE)
+
+
+PRICE_CHANGE_MESSAGES_SQL = f"""{_DIFFERENCES}
+SELECT 'prices.changes' AS topic, encode(product_id || ';' || coalesce(store_code, 'None')) AS msg_key,
+       encode(json_object('product', product_id, 'store', store_code, 'price', price::VARCHAR,
+                          'active', is_active, 'note', note)::VARCHAR) AS msg_value,
+       [{{'key': 'operation', 'value': encode(operation)}}] AS headers
+FROM changes
+"""
+
+
 def snapshot_diff_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the price changes as keyed JSON messages, and return them as a consumer would decode them."""
     outbox = new_table(spark, "outbox")
@@ -134,7 +148,8 @@ def change_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target, change_set = new_table(spark, "prices"), new_table(spark, "change-set")
     target.recreate(old.withColumn("last_action", F.lit("kept")))
     change_set.recreate(diff_snapshots(target.read().drop("last_action"), new, KEY, compared))
-    logger.info("price merge: %s", merge_changes(target, change_set.read(), KEY, "last_action"))
+    report = merge_changes(target, change_set.read(), KEY, "last_action")
+    logger.info("price merge: %s", report)
     return target.read()
 
 
@@ -144,7 +159,7 @@ WITH reduced AS (
     QUALIFY row_number() OVER (
         PARTITION BY snapshot_date, product_id, store_code
         ORDER BY changed_at DESC NULLS LAST, price DESC NULLS LAST, is_active DESC NULLS LAST) = 1),
-judged AS (
+compared AS (
     SELECT new.*, old.changed_at AS old_changed_at,
            CASE WHEN old.product_id IS NULL THEN 'inserted'
                 WHEN new.price IS DISTINCT FROM old.price OR new.is_active IS DISTINCT FROM old.is_active
@@ -154,5 +169,5 @@ judged AS (
       ON new.product_id = old.product_id AND new.store_code IS NOT DISTINCT FROM old.store_code)
 SELECT product_id, store_code, price, is_active,
        if(last_action = 'kept', old_changed_at, changed_at) AS changed_at, last_action
-FROM judged
+FROM compared
 """

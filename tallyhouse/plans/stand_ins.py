@@ -18,7 +18,7 @@ async def repeat_last_words(system_prompt: str, prompt: str) -> str:
 
 
 async def label_by_keywords(system_prompt: str, prompt: str) -> str:
-    """Judge by the words good and bad. Toasters get a cut-off answer, as real models give at times."""
+    """Label by the words good and bad. Toasters get a cut-off answer, as real models give at times."""
     text = prompt.lower()
     if "toaster" in text:
         return '{"classify": '

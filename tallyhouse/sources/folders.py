@@ -47,7 +47,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._filesystem.rename(draft, self._child(name))
+        is_created = self._filesystem.rename(draft, self._child(name))
+        if not is_created and not self.exists(name):
+            raise OSError(f"cannot create {self.uri}/{name}")
+        return is_created
 
 
 class VersionLog:

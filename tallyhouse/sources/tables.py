@@ -9,21 +9,23 @@ that lists the live folders::
 
 Readers therefore see a whole version or none of it, and a job that stops early has changed nothing.
 Written files are never changed or removed; :meth:`StoredTable.retired_folders` lists those that the
-platform's storage clean-up may take. A table has one writer at a time.
+platform's storage clean-up may take. Jobs that touch different folders, such as a stream and its retention,
+may run side by side on a file system that renames atomically.
 """
 
 import dataclasses
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import MissingTableError, SchemaMismatchError
+from tallyhouse.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
 from tallyhouse.functions.columns import column, data_type, quoted
 from tallyhouse.sources.folders import Location, VersionLog
 
@@ -96,18 +98,31 @@ class Version:
     def has(self, mark: Mark | None) -> bool:
         return mark is not None and mark.writer in self.marks and mark.position <= self.marks[mark.writer]
 
+    def partition_of(self, folder: str) -> Partition:
+        value = unquote(folder.rpartition("=")[2])
+        return value if self.partition_by and value != _NULL_PARTITION else None
 
-class Load(NamedTuple):
-    """Rows that are written but not yet published, and the version that they were prepared against."""
+    def partition_text(self) -> Column:
+        """The partition that a row belongs to. An unpartitioned table is one null partition."""
+        return F.nullif((column(self.partition_by) if self.partition_by else F.lit(None)).cast("string"), F.lit(""))
 
-    base: Version
-    folders: Sequence[str]
-    row_count: int
+    def with_folders(self, folders: Iterable[str]) -> "Version":
+        return dataclasses.replace(self, folders=list(folders))
+
+    def only(self, partitions: Collection[Partition]) -> "Version":
+        """The part of this version that lies in some partitions."""
+        return self.with_folders(folder for folder in self.folders if self.partition_of(folder) in partitions)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather scattered rows by partition, to be written in few files. A hot partition is split again."""
+        return rows.hint("rebalance", quoted(self.partition_by)) if self.partition_by else rows
 
 
-def _partition_of(folder: str) -> Partition:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+class Load(NamedTuple):
+    """Rows that are written but not yet published. ``table.read(load.content)`` gives them."""
+
+    content: Version
+    row_count: int
 
 
 def _in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -147,27 +162,16 @@ class StoredTable:
 
     def partitions(self) -> set[Partition]:
         version = self.version()
-        return set(map(_partition_of, version.folders)) if version.partition_by else set()
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` would go to."""
-        values = rows.select(column(self.version().partition_by).cast("string")).distinct()
-        return {value or None for (value,) in values.collect()}
-
-    def read(self, partitions: Collection[Partition] | None = None, back: int = 0) -> DataFrame:
-        """The rows of one version, which later changes to the table do not affect."""
-        version = self.version(back)
-        folders = [f for f in version.folders if partitions is None or _partition_of(f) in partitions]
-        return self.read_folders(version, folders)
-
-    def read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, published or only staged."""
-        schema = version.schema
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.name}/data")
-        rows = reader.parquet(*(f"{self.name}/data/{folder}" for folder in folders))
-        return rows.select(*map(quoted, schema.names))
+        return set(map(version.partition_of, version.folders)) if version.partition_by else set()
+
+    def read(self, part: Version | None = None) -> DataFrame:
+        """The live rows, or those of a given version or part of one. Later changes do not affect them."""
+        part = part or self.version()
+        if not part.folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in part.schema))
+        reader = self.spark.read.schema(part.schema).option("basePath", f"{self.name}/data")
+        rows = reader.parquet(*(f"{self.name}/data/{folder}" for folder in part.folders))
+        return rows.select(*map(quoted, part.schema.names))
 
     def create(
         self, schema: StructType | str, partition_by: str | None = None, sort_by: Sequence[str] = ()
@@ -177,15 +181,11 @@ class StoredTable:
             schema = data_type(schema)
             if unknown := {partition_by, *sort_by} - {None, *schema.names}:
                 raise SchemaMismatchError(f"{self.name} cannot be laid out by {sorted(unknown)}")
-            self._publish(Version(schema, partition_by, list(sort_by)), [])
+            self._record(Version(schema, partition_by, list(sort_by)))
         return self
 
     def stage(self, rows: DataFrame, base: Version | None = None) -> Load:
-        """Write rows in the table's layout where no reader sees them.
-
-        The rows are not shuffled. Where every task holds rows of many partitions, give them a
-        ``rebalance`` hint on the partition column first, which also splits a hot partition.
-        """
+        """Write rows in the table's layout, without a shuffle, where no reader sees them."""
         base = base or self.version()
         if sorted(rows.columns) != sorted(base.schema.names):
             raise SchemaMismatchError(f"{self.name} has the columns {base.schema.names}, not {rows.columns}")
@@ -201,33 +201,36 @@ class StoredTable:
             folders = [f"{load}/{name}" for name in self._location.subfolders(f"data/{load}") if "=" in name]
         else:
             folders = [load] if row_count else []
-        return Load(base, folders, row_count)
+        return Load(base.with_folders(folders), row_count)
 
     def publish(self, load: Load, mark: Mark | None = None) -> int:
-        """Make a staged load the table's whole content."""
-        self._publish(load.base, load.folders, mark)
+        """Make a staged load the whole content, unless the table has changed since it was staged."""
+        self._record(load.content, mark)
         return load.row_count
 
+    def rewrite(self, part: Version, rows: DataFrame | None = None, mark: Mark | None = None) -> int:
+        """Replace a part of the table by ``rows`` in one step, leaving all other files alone."""
+        if part.has(mark):
+            return 0
+        added, row_count = (part.with_folders([]), 0) if rows is None else self.stage(rows, part)
+        retired = set(part.folders)
+        while retired or added.folders or mark:
+            live = self.version()
+            is_alike = (live.schema, live.partition_by) == (part.schema, part.partition_by)
+            if live.has(mark) or not is_alike or not retired <= set(live.folders):
+                raise ConcurrentWriteError(f"another job has changed the same part of {self.name}")
+            kept = (folder for folder in live.folders if folder not in retired)
+            with suppress(ConcurrentWriteError):
+                self._record(live.with_folders([*kept, *added.folders]), mark)
+                break
+        return row_count
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        return self.replace_partitions((), rows, mark)
+        return self.rewrite(self.version().with_folders([]), rows, mark)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Replace all rows, also by none."""
-        base = self.version()
-        return 0 if base.has(mark) else self.publish(self.stage(rows, base), mark)
-
-    def replace_partitions(
-        self, partitions: Collection[Partition], rows: DataFrame | None = None, mark: Mark | None = None
-    ) -> int:
-        """Drop some partitions and add ``rows`` in one step, leaving the files of all others alone."""
-        base = self.version()
-        if base.has(mark):
-            return 0
-        load = Load(base, [], 0) if rows is None else self.stage(rows, base)
-        folders = [f for f in base.folders if _partition_of(f) not in partitions] + list(load.folders)
-        if folders != base.folders or mark:
-            self._publish(base, folders, mark)
-        return load.row_count
+        return self.publish(self.stage(rows))
 
     def reload(self, rows: DataFrame) -> int:
         load = self.stage(rows)
@@ -237,27 +240,28 @@ class StoredTable:
         return self.publish(self.stage(rows, Version(rows.schema, number=self._log.latest())))
 
     def truncate(self) -> None:
-        self._publish(self.version(), [])
+        self._record(self.version().with_folders([]))
 
     def swap_back(self) -> None:
         """Exchange the live version with the one before it."""
         previous = self.version(back=1)
-        self._publish(dataclasses.replace(previous, number=previous.number + 1), previous.folders)
+        self._record(dataclasses.replace(previous, number=previous.number + 1))
 
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
         """Published folders that none of the newest ``keep_versions`` versions needs any more."""
         if keep_versions < 1:
             raise ValueError("the live version is always kept")
-        listed = [set(self._log.read(number)["folders"]) for number in range(self._log.latest(), 0, -1)]
-        retired = set().union(*listed[keep_versions:]).difference(*listed[:keep_versions])
-        return [f"{self.name}/data/{folder}" for folder in sorted(retired)]
+        needed, seen = set(), set()
+        for age, number in enumerate(range(self._log.latest(), 0, -1)):
+            (needed if age < keep_versions else seen).update(self._log.read(number)["folders"])
+        return [f"{self.name}/data/{folder}" for folder in sorted(seen - needed)]
 
-    def _publish(self, base: Version, folders: Sequence[str], mark: Mark | None = None) -> None:
+    def _record(self, content: Version, mark: Mark | None = None) -> None:
+        """Publish ``content`` as the successor of the version that it was derived from."""
         record = {
-            **vars(base),
-            "schema": base.schema.toNullable().jsonValue(),
-            "folders": list(folders),
-            "marks": {**base.marks, **dict([mark] if mark else [])},
-            "number": base.number + 1,
+            **vars(content),
+            "schema": content.schema.toNullable().jsonValue(),
+            "marks": {**content.marks, **dict([mark] if mark else [])},
+            "number": content.number + 1,
         }
         self._log.write(record["number"], record)

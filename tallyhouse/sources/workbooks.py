@@ -11,16 +11,15 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources.objects import Bucket, Listing
 from tallyhouse.sources.records import RECORD_SCHEMA, record_batch
-from tallyhouse.sources.xlsx import MAX_DATA_ROWS, read_first_sheet, write_sheet
+from tallyhouse.sources.xlsx import read_first_sheet, write_sheet
 
 SUFFIX = ".xlsx"
+PART = "_part"
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
@@ -70,22 +69,18 @@ def _file_name(group: Sequence[object], part: int) -> str:
     return f"{label}-{hashlib.sha256(repr(group).encode()).hexdigest()[:32]}-{part + 1}{SUFFIX}"
 
 
-def write_workbooks(
-    rows: DataFrame, uri: str, group_by: Sequence[str] = (), max_rows: int = MAX_DATA_ROWS
-) -> DataFrame:
-    """Write one workbook per group, continued in further ones after every ``max_rows`` rows.
+def write_workbooks(parts: DataFrame, uri: str, group_by: Sequence[str]) -> DataFrame:
+    """Write one workbook for each group and ``PART``, which must fit on a sheet, with all other columns.
 
-    The sheets hold all columns but the grouping ones. The files are written when the returned index (the
-    grouping columns, ``object_key`` and ``row_count``) is computed; a repeated task rewrites the same file.
+    The files are written when the returned index (the grouping columns, ``object_key`` and ``row_count``)
+    is computed. A repeated task writes the same file again.
     """
-    header = [name for name in rows.columns if name not in group_by]
-    numbered = with_row_number(rows, group_by, header, "_position", spread_ties=True)
-    parts = numbered.withColumn("_part", F.floor((F.col("_position") - 1) / max_rows))
+    header = [name for name in parts.columns if name not in (*group_by, PART)]
 
     def write_part(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         *group, part = (value.as_py() for value in key)
         name = _file_name(group, part)
-        batches = table.sort_by("_position").select(header).to_batches(max_chunksize=10_000)
+        batches = table.select(header).sort_by([(0, "ascending")]).to_batches(max_chunksize=10_000)
         sheet_rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         content = io.BytesIO()
         write_sheet(content, header, sheet_rows)
@@ -94,5 +89,5 @@ def write_workbooks(
         entry = {column: table[column].slice(0, 1) for column in group_by}
         return pa.table({**entry, "object_key": [name], "row_count": [len(table)]})
 
-    index = StructType([rows.schema[name] for name in group_by]).add("object_key", "string").add("row_count", "long")
-    return parts.groupBy(*map(quoted, group_by), "_part").applyInArrow(write_part, index.toNullable())
+    index = StructType([parts.schema[name] for name in group_by]).add("object_key", "string").add("row_count", "long")
+    return parts.groupBy(*map(quoted, group_by), PART).applyInArrow(write_part, index.toNullable())

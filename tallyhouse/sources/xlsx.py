@@ -22,7 +22,7 @@ _ORIGIN_1900, _ORIGIN_1904, _PHANTOM_DAY = datetime(1899, 12, 30), datetime(1904
 
 # Characters that XML cannot carry are written as _xHHHH_, and so is the underscore that starts such text.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"

@@ -1,11 +1,13 @@
 """Running a stream into a stored table, and the ways in which a micro-batch can change that table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import without_match
+from tallyhouse.operators.joins import without_match
 from tallyhouse.sources.tables import Mark, Partition, StoredTable
 
 Reduction = Callable[[DataFrame], DataFrame]
@@ -13,7 +15,11 @@ Reduction = Callable[[DataFrame], DataFrame]
 
 
 def run_stream(
-    stream: DataFrame, table: StoredTable, name: str, apply: Callable[[DataFrame, Mark], object], every: str | None = None
+    stream: DataFrame,
+    table: StoredTable,
+    name: str,
+    apply: Callable[[DataFrame, Mark], object],
+    every: str | None = None,
 ) -> None:
     """Feed a stream's micro-batches to ``apply`` until the source is idle, or for ever at an interval.
 
@@ -29,46 +35,62 @@ def run_stream(
         query.stop()
 
 
-def append_unseen(table: StoredTable, batch: DataFrame, identity: Sequence[str], mark: Mark) -> set[Partition]:
-    """Append the rows whose ``identity`` is not stored yet, and return the partitions of the batch.
-
-    Copies of a row must share their partition. Then only the identity columns of the partitions that the
-    batch touches are read, however large the table and however late the copy.
-    """
-    batch.persist()
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is used more than once. A lost executor's share is recomputed from the source."""
     try:
-        touched = table.partitions_of(batch)
-        unseen = without_match(batch.dropDuplicates(list(identity)), table.read(touched), identity)
-        table.append(unseen.hint("rebalance", table.version().partition_by), mark)
+        yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced ``OR``, which stays shallow however many conditions there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
+def append_unseen(
+    table: StoredTable, batch: DataFrame, identity: Sequence[str], time: str, mark: Mark
+) -> set[Partition]:
+    """Append the rows whose ``identity`` is not stored yet, and return the partitions of the batch.
+
+    Copies of a row must share their ``time``, by which the table is partitioned. Then only the stored rows
+    within the batch's own spans of time are read, however large the table and however late the copy.
+    """
+    base, moment = table.version(), F.col(time)
+    with cached(batch):
+        bounds = (F.unix_micros(bound(moment)) for bound in (F.min, F.max))
+        spans = batch.groupBy(base.partition_text()).agg(*bounds).collect()
+        touched = {partition for partition, _, _ in spans}
+        in_spans = [
+            moment.isNull() if first is None else moment.between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
+            for _, first, last in spans
+        ]
+        stored = table.read(base.only(touched)).where(_any_of(in_spans))
+        table.append(base.clustered(without_match(batch.dropDuplicates(list(identity)), stored, identity)), mark)
     return touched
 
 
 def merge_into_partitions(table: StoredTable, batch: DataFrame, reduction: Reduction, mark: Mark) -> None:
     """Merge a batch by rewriting the partitions that it touches. This suits keys that include a time."""
-    reduced = reduction(batch).persist()
-    try:
-        touched = table.partitions_of(reduced)
-        table.replace_partitions(touched, reduction(table.read(touched).unionByName(reduced)), mark)
-    finally:
-        reduced.unpersist()
+    base = table.version()
+    with cached(reduction(batch)) as reduced:
+        touched = base.only({partition for (partition,) in reduced.select(base.partition_text()).distinct().collect()})
+        merged = reduction(table.read(touched).unionByName(reduced)) if touched.folders else reduced
+        table.rewrite(touched, base.clustered(merged), mark)
 
 
-def merge_by_key(table: StoredTable, batch: DataFrame, reduction: Reduction, mark: Mark, max_loads: int = 64) -> None:
-    """Merge a batch whose keys are spread over the whole table; read the result with :func:`read_merged`.
+def merge_by_key(table: StoredTable, batch: DataFrame, reduction: Reduction, mark: Mark, fan_in: int = 16) -> None:
+    """Merge a batch whose keys are spread over the whole table. Readers apply ``reduction`` once more.
 
-    Rewriting the table for every batch would cost its size each time. The reduced batch is appended
-    instead, and the table is folded into one row per key once ``max_loads`` loads have piled up.
+    Rewriting the table for every batch would cost its whole size each time. The reduced batch is appended
+    instead, and every ``fan_in`` loads of similar size are folded into one, like digits that carry. A row
+    is thus rewritten only a logarithmic number of times.
     """
-    if len(table.version().folders) < max_loads:
-        table.append(reduction(batch), mark)
-    else:
-        table.replace(reduction(table.read().unionByName(batch)), mark)
-
-
-def read_merged(table: StoredTable, reduction: Reduction) -> DataFrame:
-    """One row per key of a table kept by :func:`merge_by_key`. A freshly folded table needs no shuffle."""
-    version = table.version()
-    rows = table.read_folders(version, version.folders)
-    return reduction(rows) if len(version.folders) > 1 else rows
+    base, batches, carries = table.version(), mark.position + 1, 0
+    while batches % fan_in == 0:
+        batches, carries = batches // fan_in, carries + 1
+    newest = base.with_folders(base.folders[::-1][: carries * (fan_in - 1)])
+    table.rewrite(newest, reduction(table.read(newest).unionByName(batch)), mark)

@@ -18,7 +18,7 @@ from tallyhouse.operators.changes import (
 from tallyhouse.operators.history import audit_rows_from_changes
 from tallyhouse.sources.tables import Mark, StoredTable
 from tallyhouse.sources.topics import POSITION, TopicSource
-from tallyhouse.streaming.batches import append_unseen, merge_by_key, read_merged, run_stream
+from tallyhouse.streaming.batches import append_unseen, cached, merge_by_key, run_stream
 
 
 def land_changes(source: TopicSource, topic: str, target: StoredTable, every: str | None = None) -> None:
@@ -27,12 +27,14 @@ def land_changes(source: TopicSource, topic: str, target: StoredTable, every: st
     The table is partitioned by ``load_day``, so a late message never touches an old partition, and ordered
     by ``source_day`` and ``object_id``, which is how it is searched.
     """
-    rows = (
-        landing_rows(source.stream(topic))
-        .withColumn("load_time", F.current_timestamp())
-        .withColumns({"load_day": day_key(local_date("load_time")), "source_day": day_key(local_date("source_time"))})
-    )
-    run_stream(rows, target.create(rows.schema, "load_day", ["source_day", "object_id"]), topic, target.append, every)
+
+    def landed(messages: DataFrame) -> DataFrame:
+        days = {f"{kind}_day": day_key(local_date(f"{kind}_time")) for kind in ("load", "source")}
+        return landing_rows(messages).withColumn("load_time", F.current_timestamp()).withColumns(days)
+
+    stream = source.stream(topic)
+    target.create(landed(stream).schema, "load_day", ["source_day", "object_id"])
+    run_stream(stream, target, topic, lambda batch, mark: target.append(landed(batch), mark), every)
 
 
 def keep_audit_trail(
@@ -45,14 +47,17 @@ def keep_audit_trail(
     every: str | None = None,
 ) -> None:
     """Append one audit row per change of a table. A redelivered change is recorded once."""
-    audit_rows = audit_rows_from_changes(parse_changes(source.stream(topic)), audited_table, columns, skipped_author)
-    audit_rows = audit_rows.withColumn("history_day", local_date("history_timestamp"))
     position = ["partition_id", "msg_offset"]
 
+    def audit_rows(messages: DataFrame) -> DataFrame:
+        rows = audit_rows_from_changes(parse_changes(messages, audited_table), columns, skipped_author)
+        return rows.withColumn("history_day", local_date("history_timestamp"))
+
     def store(batch: DataFrame, mark: Mark) -> None:
-        append_unseen(history, batch, position, mark)
+        append_unseen(history, audit_rows(batch), position, "history_timestamp", mark)
 
-    run_stream(audit_rows, history.create(audit_rows.schema, "history_day", position), topic, store, every)
+    stream = source.stream(topic)
+    run_stream(stream, history.create(audit_rows(stream).schema, "history_day", position), topic, store, every)
 
 
 def keep_replica(
@@ -63,25 +68,26 @@ def keep_replica(
     The newest event of a row wins, in whatever order they arrive. Messages that are no events go to
     ``quarantine`` with the reason, except for null values, which are the broker's own tombstones.
     """
-    changes = with_event_problem(parse_changes(source.stream(topic).where("msg_value IS NOT NULL")))
-    unusable_value = F.when(F.col("problem").isNotNull(), F.col("msg_value")).alias("msg_value")
-    changes = changes.select(*POSITION, *ROW_KEY, "ts_ms", "after", "problem", unusable_value)
 
-    def rejects(batch: DataFrame) -> DataFrame:
-        return batch.where("problem IS NOT NULL").select(*POSITION, "msg_value", "problem")
+    def checked(messages: DataFrame) -> DataFrame:
+        changes = with_event_problem(parse_changes(messages.where("msg_value IS NOT NULL")))
+        unusable_value = F.when(F.col("problem").isNotNull(), F.col("msg_value")).alias("msg_value")
+        return changes.select(*POSITION, *ROW_KEY, "ts_ms", "after", "problem", unusable_value)
+
+    def rejects(changes: DataFrame) -> DataFrame:
+        return changes.where("problem IS NOT NULL").select(*POSITION, "msg_value", "problem")
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        batch.persist()
-        try:
-            quarantine.append(rejects(batch), mark)
-            merge_by_key(replica, row_events(batch), latest_events, mark)
-        finally:
-            batch.unpersist()
+        with cached(checked(batch)) as changes:
+            quarantine.append(rejects(changes), mark)
+            merge_by_key(replica, row_events(changes), latest_events, mark)
 
-    quarantine.create(rejects(changes).schema)
-    run_stream(changes, replica.create(row_events(changes).schema, sort_by=ROW_KEY), topic, apply, every)
+    stream = source.stream(topic)
+    layout = checked(stream)
+    quarantine.create(rejects(layout).schema)
+    run_stream(stream, replica.create(row_events(layout).schema, sort_by=ROW_KEY), topic, apply, every)
 
 
 def read_replica(replica: StoredTable) -> DataFrame:
     """The rows that exist now: ``source_table``, ``row_id``, ``changed_at`` and ``image``."""
-    return live_rows(read_merged(replica, latest_events))
+    return live_rows(latest_events(replica.read()))

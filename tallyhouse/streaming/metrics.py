@@ -35,11 +35,12 @@ def keep_memory_periods(
         return memory_periods(rows, length, slide).withColumn("epoch_hour", _epoch_hour("period_start"))
 
     def update(batch: DataFrame, mark: Mark) -> None:
-        sample_hours = append_unseen(seen, batch, batch.columns, mark)
+        sample_hours = append_unseen(seen, batch, batch.columns, "sample_time", mark)
         stale = {int(hour) - back for hour in sample_hours for back in range(reach + 1)}
         needed = {str(hour + ahead) for hour in stale for ahead in range(reach + 1)}
-        fresh = summarise(seen.read(needed)).where(F.col("epoch_hour").isin(stale))
-        periods.replace_partitions(set(map(str, stale)), fresh, mark)
+        fresh = summarise(seen.read(seen.version().only(needed))).where(F.col("epoch_hour").isin(stale))
+        outdated = periods.version().only(set(map(str, stale)))
+        periods.rewrite(outdated, outdated.clustered(fresh), mark)
 
     usable = memory_samples(samples).withColumn("epoch_hour", _epoch_hour("sample_time"))
     seen.create(usable.schema, "epoch_hour", ["host", "sample_time"])

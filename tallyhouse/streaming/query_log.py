@@ -17,7 +17,7 @@ from tallyhouse.operators.query_log import (
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import Mark, StoredTable
 from tallyhouse.sources.topics import stream_parquet
-from tallyhouse.streaming.batches import merge_by_key, merge_into_partitions, read_merged, run_stream
+from tallyhouse.streaming.batches import merge_by_key, merge_into_partitions, run_stream
 
 
 def stream_node_logs(spark: SparkSession, sources: str) -> DataFrame:
@@ -88,4 +88,4 @@ def keep_query_outcomes(log: DataFrame, queries: StoredTable, every: str | None
 
 def read_query_outcomes(queries: StoredTable) -> DataFrame:
     """Each query with its start, its end and its ``outcome``: finished, rejected, failed or still open."""
-    return outcomes(read_merged(queries, latest_sightings))
+    return outcomes(latest_sightings(queries.read()))

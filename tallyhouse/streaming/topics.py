@@ -25,6 +25,6 @@ def archive_messages(source: TopicSource, archive: StoredTable, every: str | Non
     messages = source.stream().withColumn("broker_day", local_date("broker_time"))
 
     def store(batch: DataFrame, mark: Mark) -> None:
-        append_unseen(archive, batch, POSITION, mark)
+        append_unseen(archive, batch, POSITION, "broker_time", mark)
 
     run_stream(messages, archive.create(messages.schema, "broker_day", POSITION), "archive", store, every)

@@ -29,6 +29,7 @@ def test_table_maintenance(run, table):
     assert run("status --table {tmp}/b") == "missing"
     assert run("create-and-load --source {tmp}/a --target {tmp}/b --sort-by id --partition-by day") == "4"
     assert run("append --source {tmp}/a --target {tmp}/b --by position") == "4"
+    assert run("compact --table {tmp}/b --min-loads 2") == "8"
     assert run("copy-partitions --source {tmp}/b --target {tmp}/c --no-truncate") == "8"
     assert "8 rows" in run("delete --table {tmp}/c --where 'id >= 0'", status=1)
     assert "expired_rows" in run("expire --table {tmp}/c --since day --days 7 --as-of 2024-05-09T00:00Z")

@@ -119,6 +119,11 @@ def test_landing_keeps_every_message_and_defaults_what_is_unusable(spark):
     assert [row[4:] for row in rows_of(landed)] == [expected for _, expected in cases]
 
 
+def test_one_tables_messages_are_found_however_its_name_is_written(spark):
+    values = [event(), rb'{"source":{"table":"\u0073tock"}}', {"source": {"table": "other"}, "note": "stock"}]
+    assert values_of(changes.parse_changes(feed(spark, *values), "stock").select("msg_offset")) == [0, 1]
+
+
 def test_filters_do_not_multiply_the_parsing(spark, tmp_path):
     feed(spark, event()).write.parquet(str(tmp_path / "feed"))
     events = changes.row_events(changes.parse_changes(spark.read.parquet(str(tmp_path / "feed"))))
@@ -155,4 +160,4 @@ def test_values_that_do_not_convert_are_named(spark):
     parsed = changes.parse_changes(feed(spark, *(b'{"source":{"table":"stock"},"after":%s}' % i for i in images)))
     mapping, both = [Target("quantity", "qty", "int"), Target("cost", "cost", "decimal(5,2)")], ["cost", "quantity"]
     expected = [(0, 3, Decimal("12.50"), []), (1, None, None, both), (2, None, None, []), (3, None, None, both)]
-    assert_rows(changes.typed_images(parsed, "stock", mapping).drop("topic", "partition_id"), expected)
+    assert_rows(changes.typed_images(parsed, mapping).drop("topic", "partition_id"), expected)

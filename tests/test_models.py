@@ -29,7 +29,7 @@ def texts(spark, *values, column="prompt"):
     ],
 )
 def test_the_first_broken_limit_decides(spark, request_texts, verdict):
-    assert values_of(prompts.judge_requests(texts(spark, *request_texts)).select("verdict")) == [verdict]
+    assert values_of(prompts.check_requests(texts(spark, *request_texts)).select("verdict")) == [verdict]
 
 
 def test_a_failed_call_spoils_only_its_row_and_only_it_is_asked_again(spark, table):

@@ -43,12 +43,12 @@ def test_merging_a_diff_gives_the_new_snapshot_and_can_be_repeated(spark, table,
     old, new = [(1, "a"), (2, "b"), (None, "b"), (5, "calm")], [(2, "c"), (None, None), (4, "a"), (5, "calm")]
     target = table().create(SCHEMA, partition_by)
     target.append(literal_rows(spark, old, SCHEMA))
-    calm_files = files_of(target.read(["calm"]))
+    calm_files = files_of(target.read(target.version().only(["calm"])))
     changes = diff_snapshots(target.read(), literal_rows(spark, new, SCHEMA), ["id"], ["id", "text"])
     assert merge_changes(target, changes, ["id"]) == (1, 1, 2)
     assert merge_changes(target, changes, ["id"]) == (0, 0, 0)
     assert_rows(target.read(), new)
-    assert files_of(target.read(["calm"])) == calm_files
+    assert files_of(target.read(target.version().only(["calm"]))) == calm_files
 
 
 def test_a_history_is_seeded_once_and_takes_each_snapshot_once(spark, table):

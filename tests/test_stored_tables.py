@@ -35,9 +35,8 @@ def rows(spark):
 def test_partitions_with_odd_values_can_be_replaced(table, rows):
     stored = table().create(SCHEMA, "part")
     stored.append(rows((1, "a/b=c %*"), (2, None), (3, "007"), (4, "склад")))
-    untouched = files_of(stored.read(["007", "склад"]))
-    batch = rows((5, "a/b=c %*"), (6, None))
-    stored.replace_partitions(stored.partitions_of(batch), batch)
+    untouched = files_of(stored.read(stored.version().only(["007", "склад"])))
+    stored.rewrite(stored.version().only(["a/b=c %*", None]), rows((5, "a/b=c %*"), (6, None)))
     assert_rows(table().read(), [(3, "007"), (4, "склад"), (5, "a/b=c %*"), (6, None)])
     assert set(untouched) < set(files_of(stored.read()))
     assert "PartitionFilters: [isnotnull(part" in plan_of(stored.read().where("part = '007'"))
@@ -61,6 +60,26 @@ def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(table, rows):
     assert_rows(stored.read(), [(3, "fast")])
 
 
+def test_writers_conflict_only_over_the_same_folders(table, rows):
+    stored = table().create(SCHEMA, "part")
+    stored.append(rows((1, "old"), (2, "kept")))
+    expired = stored.version().only(["old"])
+    table().append(rows((3, "old"), (4, "new")))
+    stored.rewrite(expired)
+    with pytest.raises(ConcurrentWriteError):
+        stored.rewrite(expired, stored.read(expired))
+    assert_rows(stored.read(), [(2, "kept"), (3, "old"), (4, "new")])
+
+
+def test_compaction_merges_only_crowded_partitions(table, rows):
+    stored = table().create(SCHEMA, "part")
+    for batch in (rows((0, "calm"), (1, "busy")), rows((2, "busy")), rows((3, "busy"))):
+        stored.append(batch)
+    assert [loading.compact(stored, min_loads=3) for _ in range(2)] == [3, 0]
+    assert_rows(stored.read(), [(0, "calm"), (1, "busy"), (2, "busy"), (3, "busy")])
+    assert len(files_of(stored.read())) == 2
+
+
 def test_retired_folders_are_listed_but_left_in_place(table, rows):
     stored, folders = table().create(SCHEMA), []
     for number in range(3):
@@ -125,7 +144,7 @@ def test_only_checked_candidates_go_live_and_a_swap_can_be_undone(table, rows):
     assert_rows(live.read(), [(2, "second")])
     live.swap_back()
     assert_rows(live.read(), [(1, "first")])
-    assert_rows(live.read(back=1), [(2, "second")])
+    assert_rows(live.read(live.version(back=1)), [(2, "second")])
 
 
 @pytest.mark.parametrize(("truncate", "kept"), [(True, []), (False, [(1, "feb"), (2, "mar")])])
@@ -142,7 +161,7 @@ def test_partition_copy_empties_the_whole_target_or_nothing(table, rows, truncat
     assert source.read().count() == 2
 
 
-def test_transfer_judges_emptiness_before_the_date_filter(spark, table, rows, tmp_path):
+def test_transfer_tests_emptiness_before_the_date_filter(spark, table, rows, tmp_path):
     source, target, depth = table("source"), table("target"), loading.Depth("at", 3)
     target.recreate(rows((1, "old")))
     with pytest.raises(MissingTableError):
@@ -177,10 +196,10 @@ def test_retention_rewrites_only_partly_expired_partitions(spark, table):
     log = log.withColumn("month", month_key(local_date("at")))
     stored = table().create(log.schema, "month")
     stored.append(log)
-    december, as_of = files_of(stored.read(["202312"])), utc("2024-02-29 06:00")
+    december, as_of = files_of(stored.read(stored.version().only(["202312"]))), utc("2024-02-29 06:00")
     assert_rows(expire_rows(stored, "at", as_of, months=3), [(202310, 0, 1), (202311, 1, 2), (202312, 1, 0)])
     assert_rows(stored.read().drop("month"), [(utc(moment),) for moment in moments[3:]])
-    assert files_of(stored.read(["202312"])) == december
+    assert files_of(stored.read(stored.version().only(["202312"]))) == december
     version = stored.version()
     assert_rows(expire_rows(stored, "at", as_of, months=3), [(202311, 1, 0), (202312, 1, 0)])
     assert stored.version() == version

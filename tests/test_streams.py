@@ -153,8 +153,8 @@ def test_piled_up_loads_are_folded(spark, table):
         return latest_per_key(rows, ["id"], ["at"])
 
     stored, loads = table().create("id int, at int"), []
-    for number, batch in enumerate([[(1, 5), (1, 6)], [(1, 2), (2, 1)], [(2, 3)], [(3, 1)]]):
-        batches.merge_by_key(stored, literal_rows(spark, batch, stored.schema), newest, Mark("s", number), max_loads=2)
-        loads.append(len(stored.version().folders))
-    assert loads == [1, 2, 1, 2]
-    assert_rows(batches.read_merged(stored, newest), [(1, 6), (2, 3), (3, 1)])
+    for number, batch in enumerate([[(1, 5), (1, 6)], [(1, 2), (2, 1)], [(2, 3)], [(3, 1)], [(3, 0)], [(4, 1)]]):
+        batches.merge_by_key(stored, literal_rows(spark, batch, stored.schema), newest, Mark("s", number), fan_in=2)
+        loads.append((len(stored.version().folders), stored.read().count()))
+    assert loads == [(1, 1), (1, 2), (2, 3), (1, 3), (2, 4), (2, 5)]
+    assert_rows(newest(stored.read()), [(1, 6), (2, 3), (3, 1), (4, 1)])
