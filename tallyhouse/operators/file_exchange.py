@@ -4,14 +4,15 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.errors import MissingTableError, SchemaMismatchError, UnsupportedFileTypeError
-from tallyhouse.functions.casts import Numbers, strict_cast
+from tallyhouse.errors import MissingTableError, UnsupportedFileTypeError
+from tallyhouse.functions.casts import Numbers
 from tallyhouse.functions.columns import column, data_type, quoted
 from tallyhouse.operators.conform import Target, conform
+from tallyhouse.operators.inference import column_names, infer_schema
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources import csv_files, workbooks
 from tallyhouse.sources.folders import Location, VersionLog
@@ -21,7 +22,6 @@ from tallyhouse.sources.xlsx import MAX_DATA_ROWS
 from tallyhouse.workspace import pin, pin_and_measure
 
 FILE_TYPES = ("csv", "xlsx")
-MAX_INFERRED_COLUMNS = 16_384
 
 _UNSUPPORTED = "unsupported file type"
 
@@ -33,31 +33,36 @@ class FolderLoad(NamedTuple):
 
 
 def _typed_records(records: DataFrame, schema: T.StructType, numbers: Numbers) -> DataFrame:
-    """Records with their typed fields as ``row``; values that do not convert become a ``problem``."""
+    """Add the typed fields as ``row``, and as ``unconverted`` a JSON object of the values that did not convert."""
     mapping = [Target(f"_{n}", F.get("cells", n), field.dataType) for n, field in enumerate(schema)]
+    named = list(zip(mapping, schema.names, strict=True))
+    row = F.struct(*(F.col(target.name).alias(name) for target, name in named))
+    leftovers = (F.when(F.col(target.name).isNull(), target.source).alias(name) for target, name in named)
+    unconverted = F.when(F.size("bad_columns") > 0, F.to_json(F.struct(*leftovers), {"ignoreNullFields": "true"}))
     typed = conform(records, mapping, keep=records.columns, numbers=numbers)
-    bad_names = (F.when(F.array_contains("bad_columns", f"_{n}"), name) for n, name in enumerate(schema.names))
-    has_bad_value = F.size("bad_columns") > 0
-    return typed.select(
+    return typed.select(*records.columns, row.alias("row"), unconverted.alias("unconverted"))
+
+
+def _validated(records: DataFrame, schema: T.StructType, numbers: Numbers) -> DataFrame:
+    """Typed records in which a value that does not convert is a ``problem`` of its whole record."""
+    return _typed_records(records, schema, numbers).selectExpr(
         "object_key",
         "sheet_row",
-        F.struct(*(F.col(f"_{n}").alias(name) for n, name in enumerate(schema.names))).alias("row"),
-        F.when(has_bad_value, F.concat(F.lit("bad value in "), F.concat_ws(", ", *bad_names)))
-        .otherwise(F.col("problem"))
-        .alias("problem"),
-        F.when(has_bad_value, F.to_json("cells")).otherwise(F.col("raw_text")).alias("raw_text"),
+        "row",
+        "coalesce(problem, 'bad values: ' || unconverted) AS problem",
+        "if(unconverted IS NULL, raw_text, to_json(cells)) AS raw_text",
     )
 
 
 def _store(
-    typed: DataFrame, listing: Listing, origin: Sequence[str], target: StoredTable, quarantine: StoredTable
+    typed: DataFrame, listing: Listing, columns: Sequence[str], target: StoredTable, quarantine: StoredTable
 ) -> FolderLoad:
     typed, bad_records = pin_and_measure(typed, F.count("problem"))
-    bad = typed.where(F.col("problem").isNotNull()).drop("row")
+    bad = typed.where(F.col("problem").isNotNull()).select("object_key", "sheet_row", "problem", "raw_text")
     is_supported = F.col("object_key").rlike(rf"\.({'|'.join(FILE_TYPES)})\z")
     unsupported = listing.files.where(~is_supported).select("object_key", F.lit(_UNSUPPORTED).alias("problem"))
-    set_aside = quarantine.recreate(bad.unionByName(unsupported, allowMissingColumns=True))
-    loaded = target.recreate(typed.where(F.col("problem").isNull()).select(*origin, "row.*"))
+    set_aside = quarantine.recreate(bad.unionByName(unsupported, allowMissingColumns=True).hint("rebalance"))
+    loaded = target.recreate(typed.where(F.col("problem").isNull()).select(*columns))
     return FolderLoad(loaded, bad_records, set_aside - bad_records)
 
 
@@ -68,15 +73,20 @@ def load_csv_folder(
 
     Every record is either loaded or quarantined with its file and the reason; files of an unsupported type
     are listed there too. Both tables mirror the folder, so a rerun replaces them and doubles nothing.
-    Without a ``schema``, columns and types are inferred from all headers and all values.
+
+    Without a ``schema``, columns and types are inferred. A guessed type is no reason to refuse a record, so
+    a value that does not fit is null in its column and keeps its text in the JSON column ``unconverted``.
     """
     listing = Listing(target.spark, folder, prefix)
-    if schema is None:
-        records, schema = _records_with_inferred_schema(listing)
-    else:
+    if schema is not None:
         schema = data_type(schema)
-        records = csv_files.csv_records(listing, schema.names)
-    return _store(_typed_records(records, schema, Numbers.EXACT), listing, ["object_key"], target, quarantine)
+        typed = _validated(csv_files.csv_records(listing, schema.names), schema, Numbers.EXACT)
+        return _store(typed, listing, ["object_key", "row.*"], target, quarantine)
+    names = column_names(csv_files.csv_headers(listing))
+    records = pin(csv_files.csv_records(listing, names))
+    schema = infer_schema(records, names, reserved=["object_key", "unconverted"])
+    typed = _typed_records(records, schema, Numbers.EXACT).drop("cells")
+    return _store(typed, listing, ["object_key", "row.*", "unconverted"], target, quarantine)
 
 
 def load_workbook_folder(
@@ -87,59 +97,8 @@ def load_workbook_folder(
     Spreadsheets store binary fractions, so decimals are rounded half up instead of being refused.
     """
     listing, schema = Listing(target.spark, folder, prefix), data_type(schema)
-    typed = _typed_records(workbooks.sheet_records(listing, schema), schema, Numbers.ROUNDED)
-    return _store(typed, listing, ["object_key", "sheet_row"], target, quarantine)
-
-
-def _records_with_inferred_schema(listing: Listing) -> tuple[DataFrame, T.StructType]:
-    headings = csv_files.csv_headers(listing).select(F.posexplode("header").alias("position", "name"))
-    in_usual_order = headings.groupBy("name").agg(F.avg("position").alias("position")).orderBy("position", "name")
-    names = [row.name for row in in_usual_order.take(MAX_INFERRED_COLUMNS + 1)]
-    if len(names) > MAX_INFERRED_COLUMNS:
-        raise SchemaMismatchError(f"more than {MAX_INFERRED_COLUMNS} column names: do the files have headers?")
-    records = pin(csv_files.csv_records(listing, names))
-    kinds = infer_types(records, len(names))
-    return records, T.StructType(list(map(T.StructField, _distinct_names(names, ["object_key"]), kinds)))
-
-
-def _distinct_names(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
-    """Column names that Spark can tell apart: it ignores case, and a header may be blank."""
-    taken, result = {name.lower() for name in reserved}, []
-    for name in names:
-        while not name or name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        result.append(name)
-    return result
-
-
-def _kind_of(cell: Column) -> Column:
-    """The narrowest kind of value that a text is. Leading zeros mark a code, which must stay text."""
-    kind = F.when(cell.rlike(r"^[+-]?(0|[1-9]\d*)(\.\d+)?\z"), "decimal").when(cell.rlike(r"^[+-]?0\d"), "string")
-    for candidate in ("date", "timestamp", "double", "boolean"):
-        kind = kind.when(strict_cast(cell, candidate).isNotNull(), candidate)
-    return kind.otherwise("string")
-
-
-def infer_types(records: DataFrame, width: int) -> list[T.DataType]:
-    """For each position of ``cells``, the narrowest type that holds every value without loss."""
-    cells = records.select(F.posexplode("cells").alias("position", "cell")).where(F.col("cell").isNotNull())
-    profiles = cells.groupBy("position").agg(
-        F.collect_set(_kind_of(F.col("cell"))).alias("kinds"),
-        F.max(F.length(F.regexp_extract("cell", r"^[+-]?(\d+)", 1))).alias("digits"),
-        F.max(F.length(F.regexp_extract("cell", r"^[+-]?\d+\.(\d+)", 1))).alias("scale"),
-    )
-    types = ["string"] * width
-    for position, kinds, digits, scale in profiles.collect():
-        if kinds == ["decimal"] and not scale and digits <= 18:
-            types[position] = "int" if digits <= 9 else "bigint"
-        elif kinds == ["decimal"]:
-            types[position] = f"decimal({digits + scale},{scale})" if digits + scale <= 38 else "string"
-        elif set(kinds) == {"decimal", "double"}:
-            types[position] = "double"
-        elif len(kinds) == 1:
-            types[position] = kinds[0]
-    return list(map(data_type, types))
+    typed = _validated(workbooks.sheet_records(listing, schema), schema, Numbers.ROUNDED)
+    return _store(typed, listing, ["object_key", "sheet_row", "row.*"], target, quarantine)
 
 
 def _as_cells(rows: DataFrame) -> DataFrame:
@@ -207,7 +166,7 @@ def current_export(spark: SparkSession, folder: str) -> str:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the latest export, read from its files. Empty text comes back as null."""
+    """The rows of the latest export, read from its files. Empty text comes back as null; damage is an error."""
     uri, record = _current_record(spark, folder)
     schema, group_by = T.StructType.fromJson(record["schema"]), record["group_by"]
     if record["file_type"] == "csv":
@@ -216,5 +175,6 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     index = T.StructType([schema[name] for name in group_by]).add("object_key", "string")
     groups = spark.read.schema(index).parquet(f"{uri}/index")
     records = workbooks.sheet_records(Listing(spark, uri), sheet, keep_blank_rows=True)
-    rows = _typed_records(records, sheet, Numbers.ROUNDED).select("object_key", "row").join(groups, "object_key")
+    intact = F.when(F.col("problem").isNull(), F.col("row")).otherwise(F.raise_error(F.col("problem"))).alias("row")
+    rows = _validated(records, sheet, Numbers.ROUNDED).select("object_key", intact).join(groups, "object_key")
     return rows.select(*map(quoted, group_by), "row.*").select(*map(quoted, schema.names))

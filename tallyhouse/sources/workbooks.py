@@ -21,6 +21,9 @@ from tallyhouse.sources.xlsx import read_first_sheet, write_sheet
 SUFFIX = ".xlsx"
 PART = "_part"
 
+# Upper bounds for the size of a sheet: bytes of XML per byte of data, and around each cell.
+_MAX_ESCAPE_GROWTH, _MAX_CELL_MARKUP = 7, 100
+
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
 
@@ -83,7 +86,8 @@ def write_workbooks(parts: DataFrame, uri: str, group_by: Sequence[str]) -> Data
         batches = table.select(header).sort_by([(0, "ascending")]).to_batches(max_chunksize=10_000)
         sheet_rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         content = io.BytesIO()
-        write_sheet(content, header, sheet_rows)
+        xml_bytes = _MAX_ESCAPE_GROWTH * table.nbytes + _MAX_CELL_MARKUP * len(header) * len(table)
+        write_sheet(content, header, sheet_rows, zip64=xml_bytes > zipfile.ZIP64_LIMIT)
         with Bucket(uri).create(name) as file:
             file.write(content.getbuffer())
         entry = {column: table[column].slice(0, 1) for column in group_by}

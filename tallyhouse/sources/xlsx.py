@@ -81,8 +81,11 @@ def _column_position(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(letters[::-1])) - 1
 
 
-def write_sheet(file: BinaryIO, header: Sequence[str], rows: Iterable[Sequence]) -> None:
-    """Write a workbook whose only sheet holds a header and rows. Text is never taken for a formula."""
+def write_sheet(file: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], zip64: bool = False) -> None:
+    """Write a workbook whose only sheet holds a header and rows. Text is never taken for a formula.
+
+    A sheet above 2 GiB needs ``zip64``, which older spreadsheet programs cannot open.
+    """
     letters = [_column_letters(position) for position in range(len(header))]
 
     def row_xml(number: int, row: Sequence) -> bytes:
@@ -93,7 +96,7 @@ def write_sheet(file: BinaryIO, header: Sequence[str], rows: Iterable[Sequence])
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as package:
         for name, text in _FIXED_PARTS.items():
             package.writestr(name, text)
-        with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode() + row_xml(1, header))
             sheet.writelines(row_xml(number, row) for number, row in enumerate(rows, 2))
             sheet.write(b"</sheetData></worksheet>")

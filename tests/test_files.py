@@ -127,7 +127,7 @@ def test_every_csv_record_is_loaded_or_quarantined(table, tmp_path):
         ("in/c.csv", None, 2, None, '5" nail'),
     ]
     bad = [
-        ("in/b.csv", "bad value in qty, cost", '[null,"many","1.501",null]'),
+        ("in/b.csv", 'bad values: {"qty":"many","cost":"1.501"}', '[null,"many","1.501",null]'),
         ("in/b.csv", "1 fields instead of 2", "3"),
         ("in/b.csv", "3 fields instead of 2", "1,2,3"),
         ("in/c.csv", "not UTF-8", "1,\\xff\n"),
@@ -165,12 +165,19 @@ def test_inferred_types_hold_every_value_of_every_file(table, tmp_path):
     }
     assert load_csv_folder(lay_out(tmp_path / "bucket", files), "", None, table("good"), table("bad")) == (4, 0, 0)
     assert dict(table("good").read().dtypes) == {
-        **dict.fromkeys(["object_key", "zip", "blank", "N_", "mixed"], "string"),
+        **dict.fromkeys(["object_key", "zip", "blank", "N_", "mixed", "unconverted"], "string"),
         **{"n": "int", "big": "bigint", "cost": "decimal(4,2)", "ratio": "double"},
         **{"day": "date", "at": "timestamp", "flag": "boolean"},
     }
 
 
+def test_a_rare_slip_neither_untypes_its_column_nor_is_lost(table, tmp_path):
+    folder = lay_out(tmp_path / "bucket", {"a.csv": b"qty,zip\n" + b"7,10115\n" * 99 + b"many,00965\n"})
+    load_csv_folder(folder, "", None, table("good"), table("bad"))
+    expected = [("a.csv", 7, "10115", None)] * 99 + [("a.csv", None, "00965", '{"qty":"many"}')]
+    assert_rows(table("good").read(), expected)
+
+
 def test_csv_exports_read_back_unchanged_also_with_the_standard_reader(spark, tmp_path):
     moment = utc("2024-03-10 02:30:00.000123")
     rows = [(text, Decimal("1.10"), moment) for text in [*AWKWARD_TEXTS, "x" * 50_000]] + [(None, None, None)] * 2
@@ -201,6 +208,9 @@ def test_workbooks_hold_one_group_each_and_continue_when_full(spark, tmp_path, m
     cells = [cell for sheet in sheets for cell in sheet.iterfind(".//{*}c") if cell.get("r")[1:] != "1"]
     kinds = {(cell.get("r")[0], cell.get("t"), cell.get("s")) for cell in cells if cell.get("r") < "D"}
     assert kinds == {("A", "inlineStr", None), ("B", None, None), ("C", None, "1")}
+    files[0].write_bytes(b"damaged")
+    with pytest.raises(Exception, match="unreadable workbook"):
+        read_export(spark, tmp_path).collect()
 
 
 def workbook(rows: str, properties: str = "") -> bytes:
