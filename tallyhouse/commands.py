@@ -178,8 +178,10 @@ def load_csv(
     return file_exchange.load_csv_folder(folder, prefix, schema, *tables)
 
 
-def load_workbooks(spark: SparkSession, folder: str, schema: str, target: str, quarantine: str, prefix: str = ""):
-    """Load the first sheets of a folder's workbooks into a typed table."""
+def load_workbooks(
+    spark: SparkSession, folder: str, target: str, quarantine: str, prefix: str = "", schema: str | None = None
+):
+    """Load the first sheets of a folder's workbooks into a typed table, inferring the schema if none is given."""
     tables = StoredTable(spark, target), StoredTable(spark, quarantine)
     return file_exchange.load_workbook_folder(folder, prefix, schema, *tables)
 

@@ -5,7 +5,6 @@ respell fractions. The helpers here close those gaps without leaving the JVM.
 """
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,35 +94,37 @@ def _with_numbers_as_written(parsed: Column, text: Column, shape: T.StructType)
     """
     wrapped = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_MARK}$2"'), _with_text_leaves(shape))
     exact = evaluate_once(wrapped, lambda value: _unwrapped(value, shape))
-    return F.when(text.rlike(_MAY_HAVE_FRACTION), exact).otherwise(parsed)
+    return F.when(parsed.isNotNull() & text.rlike(_MAY_HAVE_FRACTION), exact).otherwise(parsed)
 
 
-def member_maps(text: Column | str, names: Sequence[str]) -> Column:
-    """A struct with one ``map<string,string>`` for each named member of a valid JSON object.
-
-    Entries are in document order; strings are decoded, null stays null and other values keep their JSON
-    text. A member that is not an object gives null.
-    """
-    shape = T.StructType([T.StructField(name, T.MapType(T.StringType(), T.StringType())) for name in names])
-    return _with_numbers_as_written(F.from_json(column(text), shape), column(text), shape)
-
-
-def parse_shaped(text: Column | str, shape: T.StructType) -> Column:
+def parse_shaped(text: Column | str, shape: T.StructType, lenient: bool = False) -> Column:
     """A whole text as a struct of ``shape``; null if it is not a JSON object that fits.
 
-    Absent members are null, undeclared ones are ignored, and text leaves accept any value.
+    Absent members are null and undeclared ones are ignored. Text leaves accept any value: strings are
+    decoded and other values keep their JSON text. Maps keep the document's order. With ``lenient``, a member
+    of the wrong kind is null instead of spoiling its document.
     """
-    element = T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
+    text, element = column(text), T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
     enclosure = T.StructType().add("documents", T.ArrayType(element)).add("misfit", "string")
-    enclosed = F.concat(F.lit('{"documents":['), column(text), F.lit("," + json.dumps({_MARK: True}) + "]}"))
+    enclosed = F.concat(F.lit('{"documents":['), text, F.lit("," + json.dumps({_MARK: True}) + "]}"))
 
     def first_document(parsed: Column) -> Column:
         fits = F.get(parsed["documents"], 1)[_MARK] & parsed["misfit"].isNull()
-        document = F.get(parsed["documents"], 0).dropFields(quoted(_MARK))
-        return F.when(fits, _with_numbers_as_written(document, column(text), shape))
+        document = F.when(fits, F.get(parsed["documents"], 0).dropFields(quoted(_MARK)))
+        return document.when(is_object(parse_document(text)), F.from_json(text, shape)) if lenient else document
 
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-    return evaluate_once(F.from_json(enclosed, enclosure, options), first_document)
+    document = evaluate_once(F.from_json(enclosed, enclosure, options), first_document)
+    return evaluate_once(document, lambda parsed: _with_numbers_as_written(parsed, text, shape))
+
+
+def if_string(leaf: Column, text: Column | str, path: str) -> Column:
+    """A text leaf of :func:`parse_shaped`, but null unless ``text`` has a string at its ``path``.
+
+    Only a leaf that also reads as another kind of value costs a second parse.
+    """
+    is_ambiguous = leaf.rlike(r"^([{\[]|(true|false|-?\d[-+.\deE]*+)\z)")
+    return F.when(is_ambiguous, string_at(parse_document(text), path)).otherwise(leaf)
 
 
 def sorted_entries(members: Column | str) -> Column:

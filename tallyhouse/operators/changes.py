@@ -6,21 +6,24 @@ untyped maps of text, since the source tables change their columns over time.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import or_empty, with_column_once
-from tallyhouse.functions.json_text import integer_at, is_object, member_maps, sorted_entries, string_at
+from tallyhouse.functions.columns import data_type, or_empty, with_column_once
+from tallyhouse.functions.json_text import if_string, parse_shaped, sorted_entries, utf8_text
 from tallyhouse.functions.times import EPOCH, from_epoch_millis, instant
 from tallyhouse.operators.conform import Target, conform
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.messages import with_document
 from tallyhouse.operators.ordering import in_group_order, latest_per_key
 from tallyhouse.sources.topics import POSITION
+from tallyhouse.workspace import spread_if_small
 
 ROW_KEY = ("source_table", "row_id")
 EVENT_ORDER = ("ts_ms", "partition_id", "msg_offset")
 
+_ENVELOPE = """
+    before map<string,string>, after map<string,string>, source struct<table: string, user: string>, ts_ms bigint"""
+
 
 def parse_changes(messages: DataFrame, source_table: str | None = None, id_member: str = "id") -> DataFrame:
     """Add the parts of the envelope to every message, or to those of one table.
@@ -28,22 +31,30 @@ def parse_changes(messages: DataFrame, source_table: str | None = None, id_membe
     They are ``is_object``, ``source_table``, ``source_user``, ``ts_ms``, the maps ``before`` and ``after``,
     and ``row_id``, the string ``id_member`` of the newest image. What is absent or of another kind is null.
     """
+    text = F.col("msg_value").cast("string")
     if source_table is not None:
         # The name stands in the text as it is, unless it is escaped, so most other messages need no parsing.
-        text = F.col("msg_value").cast("string")
-        candidates = messages.where(text.contains(f'"{source_table}"') | text.contains("\\"))
-        return parse_changes(candidates, id_member=id_member).where(F.col("source_table") == source_table)
-    images = F.when(is_object("document"), member_maps(F.col("msg_value").cast("string"), ["before", "after"]))
-    new_id, old_id = (string_at("document", f"$.{image}['{id_member}']") for image in ("after", "before"))
-    return with_column_once(with_document(messages), "images", images).select(
+        messages = messages.where(text.contains(f'"{source_table}"') | text.contains("\\"))
+    envelope = parse_shaped(utf8_text("msg_value"), data_type(_ENVELOPE), lenient=True)
+
+    def id_in(image: str) -> Column:
+        return if_string(F.col(f"envelope.{image}")[id_member], text, f"$.{image}['{id_member}']")
+
+    names = F.struct(
+        if_string(F.col("envelope.source.table"), text, "$.source.table").alias("source_table"),
+        F.when(F.col("envelope.after").isNotNull(), id_in("after")).otherwise(id_in("before")).alias("row_id"),
+    )
+    parsed = with_column_once(spread_if_small(messages), "envelope", envelope)
+    changes = with_column_once(parsed, "names", names).select(
         *messages.columns,
-        is_object("document").alias("is_object"),
-        string_at("document", "$.source.table").alias("source_table"),
-        F.try_variant_get("document", "$.source.user", "string").alias("source_user"),
-        integer_at("document", "$.ts_ms").alias("ts_ms"),
-        F.when(is_object("document", "$.after"), new_id).otherwise(old_id).alias("row_id"),
-        "images.*",
+        F.col("envelope").isNotNull().alias("is_object"),
+        "names.*",
+        F.col("envelope.source.user").alias("source_user"),
+        "envelope.ts_ms",
+        "envelope.before",
+        "envelope.after",
     )
+    return changes if source_table is None else changes.where(F.col("source_table") == source_table)
 
 
 def landing_rows(messages: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def column_changes(changes: DataFrame) -> DataFrame:
     """Per source table and column: in how many updates it occurs, appears, vanishes and changes value."""
     before, after = F.col("before"), F.col("after")
 
-    def outcome(name):
+    def outcome(name: Column) -> Column:
         kind = (
             F.when(~F.map_contains_key(before, name), "added")
             .when(~F.map_contains_key(after, name), "dropped")

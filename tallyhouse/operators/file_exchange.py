@@ -66,6 +66,15 @@ def _store(
     return FolderLoad(loaded, bad_records, set_aside - bad_records)
 
 
+def _store_inferred(
+    records: DataFrame, names: Sequence[str], listing: Listing, target: StoredTable, quarantine: StoredTable
+) -> FolderLoad:
+    records = pin(records)
+    schema = infer_schema(records, names, reserved=["object_key", "unconverted"])
+    typed = _typed_records(records, schema, Numbers.EXACT).drop("cells")
+    return _store(typed, listing, ["object_key", "row.*", "unconverted"], target, quarantine)
+
+
 def load_csv_folder(
     folder: str, prefix: str, schema: T.StructType | str | None, target: StoredTable, quarantine: StoredTable
 ) -> FolderLoad:
@@ -78,25 +87,28 @@ def load_csv_folder(
     a value that does not fit is null in its column and keeps its text in the JSON column ``unconverted``.
     """
     listing = Listing(target.spark, folder, prefix)
-    if schema is not None:
-        schema = data_type(schema)
-        typed = _validated(csv_files.csv_records(listing, schema.names), schema, Numbers.EXACT)
-        return _store(typed, listing, ["object_key", "row.*"], target, quarantine)
-    names = column_names(csv_files.csv_headers(listing))
-    records = pin(csv_files.csv_records(listing, names))
-    schema = infer_schema(records, names, reserved=["object_key", "unconverted"])
-    typed = _typed_records(records, schema, Numbers.EXACT).drop("cells")
-    return _store(typed, listing, ["object_key", "row.*", "unconverted"], target, quarantine)
+    if schema is None:
+        names = column_names(listing.headers(csv_files.SUFFIX, csv_files.header_of))
+        return _store_inferred(csv_files.csv_records(listing, names), names, listing, target, quarantine)
+    schema = data_type(schema)
+    typed = _validated(csv_files.csv_records(listing, schema.names), schema, Numbers.EXACT)
+    return _store(typed, listing, ["object_key", "row.*"], target, quarantine)
 
 
 def load_workbook_folder(
-    folder: str, prefix: str, schema: T.StructType | str, target: StoredTable, quarantine: StoredTable
+    folder: str, prefix: str, schema: T.StructType | str | None, target: StoredTable, quarantine: StoredTable
 ) -> FolderLoad:
-    """Like :func:`load_csv_folder` for the first sheet of each workbook; rows also carry ``sheet_row``.
+    """Like :func:`load_csv_folder` for the first sheet of each workbook.
 
-    Spreadsheets store binary fractions, so decimals are rounded half up instead of being refused.
+    With a ``schema``, rows also carry their ``sheet_row``. Spreadsheets store binary fractions, so decimals
+    are then rounded half up instead of being refused.
     """
-    listing, schema = Listing(target.spark, folder, prefix), data_type(schema)
+    listing = Listing(target.spark, folder, prefix)
+    if schema is None:
+        names = column_names(listing.headers(workbooks.SUFFIX, workbooks.header_of))
+        as_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        return _store_inferred(workbooks.sheet_records(listing, as_text), names, listing, target, quarantine)
+    schema = data_type(schema)
     typed = _validated(workbooks.sheet_records(listing, schema), schema, Numbers.ROUNDED)
     return _store(typed, listing, ["object_key", "sheet_row", "row.*"], target, quarantine)
 

@@ -87,7 +87,11 @@ def edges_reaching_cycles(edges: DataFrame) -> DataFrame:
 
 
 def longest_walks(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that an edge leads to, the most ``hops`` of any walk there; null behind a cycle."""
+    """For each ``node`` that an edge leads to, the most ``hops`` of any walk there; null behind a cycle.
+
+    The nodes at the end of a walk of at least n hops can only become fewer as n grows. A node's last n is its
+    answer, and those that are left when a whole pass loses none are on or behind a cycle.
+    """
     pieces, hops = [], 0
     while True:
         alive, levels = edges.selectExpr("dst AS src").distinct(), []
@@ -129,6 +133,7 @@ def _least_connected(edges: DataFrame) -> DataFrame:
     arcs = _both_ways(edges).withColumnRenamed("src", "node")
     labels = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     labels = labels.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
+    # An arc from each node to itself keeps its label in the running and shows whether it has changed.
     arcs = pin(arcs.unionByName(labels.withColumnRenamed("label", "dst")))
     while True:
         for _ in range(HOPS_PER_PASS):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.errors import SchemaMismatchError
+from tallyhouse.errors import EmptyDataError, SchemaMismatchError
 from tallyhouse.functions.casts import strict_cast
 from tallyhouse.functions.columns import data_type
 
@@ -27,6 +27,8 @@ def column_names(headers: DataFrame) -> list[str]:
     headings = headers.select(F.posexplode("header").alias("position", "name"))
     ordered = headings.groupBy("name").agg(F.avg("position").alias("position")).orderBy("position", "name")
     names = [row.name for row in ordered.take(MAX_COLUMNS + 1)]
+    if not names:
+        raise EmptyDataError("there is no file with a header to infer columns from")
     if len(names) > MAX_COLUMNS:
         raise SchemaMismatchError(f"more than {MAX_COLUMNS} column names: do the files have headers?")
     return names

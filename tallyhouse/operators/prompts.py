@@ -77,33 +77,37 @@ def check_requests(texts: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def _call_model(texts: DataFrame, model: Model, system_prompt: str, limits: Limits) -> DataFrame:
     layout = to_arrow_schema(data_type(CALL_SCHEMA))
 
-    async def ask(complete: Completion, slots: asyncio.Semaphore, text: dict) -> dict:
-        async with slots:
-            call = {**text, "called_at": datetime.now(UTC), "system_prompt": system_prompt, "model_name": model.name}
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        complete, slots = model.connect(), asyncio.Semaphore(limits.concurrent_calls)
+        system_tokens = model.count_tokens(system_prompt)
+
+        async def outcome(prompt: str) -> dict:
             try:
                 async with asyncio.timeout(limits.timeout_seconds):
-                    response = await complete(system_prompt, text["prompt"])
-                return call | {
+                    response = await complete(system_prompt, prompt)
+                return {
                     "response": response.encode(errors="replace"),
-                    "input_tokens": model.count_tokens(text["prompt"]) + model.count_tokens(system_prompt),
+                    "input_tokens": model.count_tokens(prompt) + system_tokens,
                     "output_tokens": model.count_tokens(response),
                 }
             except Exception as error:
                 # A client's message may quote its key, so only the kind of error is kept.
-                return call | {"error": type(error).__name__}
+                return {"error": type(error).__name__}
 
-    async def ask_in_chunks(complete: Completion, texts: list[dict]) -> list[dict]:
-        slots, calls = asyncio.Semaphore(limits.concurrent_calls), []
-        for first in range(0, len(texts), limits.texts_per_chunk):
-            chunk = texts[first : first + limits.texts_per_chunk]
-            calls += await asyncio.gather(*(ask(complete, slots, text) for text in chunk))
-        return calls
+        async def ask(text: dict) -> dict:
+            async with slots:
+                call = {"called_at": datetime.now(UTC), "system_prompt": system_prompt, "model_name": model.name}
+                return text | call | await outcome(text["prompt"])
+
+        async def ask_in_chunks(texts: list[dict]) -> list[dict]:
+            calls = []
+            for first in range(0, len(texts), limits.texts_per_chunk):
+                calls += await asyncio.gather(*map(ask, texts[first : first + limits.texts_per_chunk]))
+            return calls
 
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with asyncio.Runner() as runner:
-            complete = model.connect()
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(runner.run(ask_in_chunks(complete, batch.to_pylist())), layout)
+                yield pa.RecordBatch.from_pylist(runner.run(ask_in_chunks(batch.to_pylist())), layout)
 
     tasks = limits.tasks or texts.sparkSession.sparkContext.defaultParallelism
     return texts.repartition(tasks, "text_id").mapInArrow(ask_all, CALL_SCHEMA)

@@ -78,7 +78,7 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
     uri = listing.uri
 
     def scan(key: str, size: int, block: int, bucket: Bucket) -> tuple:
-        with io.BufferedReader(bucket.open(key)) as file:
+        with bucket.open(key) as file:
             end = _line_start(file, min((block + 1) * piece_bytes, size))
             start = file.seek(_line_start(file, block * piece_bytes) if block else 0)
             text = file.read(end - start)
@@ -149,26 +149,31 @@ def _is_utf8(text: bytes) -> bool:
     return True
 
 
+def _without_damaged_records(key: str, text: bytes) -> tuple[bytes, pa.RecordBatch]:
+    sound, problems, damaged = [], [], []
+    for record in _RECORD_OR_OPEN_END.finditer(text):
+        if record[1] or not _is_utf8(record[0]):
+            problems.append("quoted field is not closed" if record[1] else "not UTF-8")
+            damaged.append(record[0].decode(errors="backslashreplace"))
+        else:
+            sound.append(record[0])
+    return b"".join(sound), record_batch(key, problem=problems, raw_text=damaged)
+
+
 def _read_piece(bucket: Bucket, key: str, start: int, end: int, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    with io.BufferedReader(bucket.open(key)) as file:
+    with bucket.open(key) as file:
         try:
             header = _read_header(file)
         except csv.Error as error:
             if not start:
                 yield record_batch(key, problem=[f"unreadable header: {error}"])
             return
-        text = file.read(max(end - file.seek(max(start, file.tell())), 0))
+        start = file.seek(max(start, file.tell()))
+        text = file.read(max(end - start, 0))
         is_last = not file.read(1)
     if not _is_utf8(text) or (is_last and not _ALL_QUOTES_CLOSED.fullmatch(text)):
-        sound, problems, damaged = [], [], []
-        for record in _RECORD_OR_OPEN_END.finditer(text):
-            if record[1] or not _is_utf8(record[0]):
-                problems.append("quoted field is not closed" if record[1] else "not UTF-8")
-                damaged.append(record[0].decode(errors="backslashreplace"))
-            else:
-                sound.append(record[0])
-        yield record_batch(key, problem=problems, raw_text=damaged)
-        text = b"".join(sound)
+        text, damaged = _without_damaged_records(key, text)
+        yield damaged
     if text.strip(b"\r\n"):
         yield from _split_fields(key, text, header, names)
 
@@ -194,21 +199,9 @@ def csv_records(listing: Listing, names: Sequence[str], piece_bytes: int = PIECE
     return pieces.repartition(listing.tasks, "object_key", "start").mapInArrow(read_pieces, RECORD_SCHEMA)
 
 
-def csv_headers(listing: Listing) -> DataFrame:
-    """``object_key`` and ``header`` of each listed CSV file. Only the start of each file is read."""
-    uri = listing.uri
-
-    def header_of(bucket: Bucket, key: str) -> list[str]:
-        with io.BufferedReader(bucket.open(key)) as file:
-            try:
-                return _read_header(file)
-            except csv.Error:
-                return []
-
-    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = Bucket(uri)
-        for batch in batches:
-            headers = [header_of(bucket, key) for key in batch["object_key"].to_pylist()]
-            yield batch.select(["object_key"]).append_column("header", pa.array(headers, pa.list_(pa.string())))
-
-    return listing.ending_in(SUFFIX).mapInArrow(read_headers, "object_key string, header array<string>")
+def header_of(file: io.BufferedReader) -> list[str]:
+    """A file's column names; none if its header is unreadable."""
+    try:
+        return _read_header(file)
+    except csv.Error:
+        return []

@@ -4,11 +4,12 @@ Spark's ``binaryFile`` source silently skips empty files and names that start wi
 keeps the whole listing in one process. Here tasks list, fetch and write the files themselves.
 """
 
+import io
 import math
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -51,8 +52,8 @@ class Bucket:
         for entry in self._filesystem.get_file_info(selector):
             yield posixpath.relpath(entry.path, self._root), entry.size if entry.is_file else None
 
-    def open(self, key: str) -> pa.NativeFile:
-        return self._filesystem.open_input_file(self._path(key))
+    def open(self, key: str) -> io.BufferedReader:
+        return io.BufferedReader(self._filesystem.open_input_file(self._path(key)))
 
     def read(self, key: str) -> bytes:
         with self.open(key) as file:
@@ -111,6 +112,21 @@ class Listing:
         """``object_key`` and ``size_bytes`` of the matching files, spread over enough tasks to read them."""
         return self.files.where(F.col("object_key").endswith(suffix)).repartition(self.tasks, "object_key")
 
+    def headers(self, suffix: str, header_of: Callable[[io.BufferedReader], list[str]]) -> DataFrame:
+        """The column names of each matching file, as the array ``header``."""
+        uri = self.uri
+
+        def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bucket = Bucket(uri)
+            for batch in batches:
+                headers = []
+                for key in batch["object_key"].to_pylist():
+                    with bucket.open(key) as file:
+                        headers.append(header_of(file))
+                yield pa.record_batch({"header": pa.array(headers, pa.list_(pa.string()))})
+
+        return self.ending_in(suffix).mapInArrow(read_headers, "header array<string>")
+
 
 def read_objects(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> DataFrame:
     """``object_key``, ``size_bytes`` and ``content`` of the matching files. No other file is opened."""

@@ -34,12 +34,21 @@ def _cell_text(value: str | datetime | None, wanted: object) -> str | None:
     return (value if with_time and not isinstance(wanted, DateType) else value.date()).isoformat()
 
 
+def header_of(file: io.BufferedReader) -> list[str]:
+    """The column names on a workbook's first sheet; none if the workbook is damaged."""
+    try:
+        _, header = next(read_first_sheet(file), (0, {}))
+    except _DAMAGE:
+        return []
+    return list(map(str, header.values()))
+
+
 def _sheet_batch(key: str, content: bytes, schema: StructType, keep_blank_rows: bool) -> pa.RecordBatch:
     numbers, records = [], []
     try:
         rows = read_first_sheet(io.BytesIO(content))
         _, header = next(rows, (0, {}))
-        positions = {name: position for position, name in reversed(header.items())}
+        positions = {str(name): position for position, name in reversed(header.items())}
         wanted = [(positions.get(field.name), field.dataType) for field in schema]
         for number, cells in rows:
             if cells or keep_blank_rows:

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
+from string import ascii_uppercase
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
@@ -73,12 +74,14 @@ def _cell_body(value: object) -> str:
 
 
 def _column_letters(position: int) -> str:
-    return (_column_letters(position // 26 - 1) if position >= 26 else "") + chr(ord("A") + position % 26)
+    return (_column_letters(position // 26 - 1) if position >= 26 else "") + ascii_uppercase[position % 26]
 
 
 def _column_position(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(letters[::-1])) - 1
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ascii_uppercase.index(letter) + 1
+    return number - 1
 
 
 def write_sheet(file: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], zip64: bool = False) -> None:

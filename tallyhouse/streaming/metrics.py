@@ -1,5 +1,6 @@
 """Following node memory over sliding periods as samples arrive."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ def keep_memory_periods(
     Repeated samples must count once however late they come, so the distinct ones are kept in ``seen``. Both
     tables are partitioned by hour, and a batch recomputes only the hours whose periods it can reach.
     """
-    reach = -(-length // _HOUR)
+    reach = math.ceil(length / _HOUR)
 
     def summarise(rows: DataFrame) -> DataFrame:
         return memory_periods(rows, length, slide).withColumn("epoch_hour", _epoch_hour("period_start"))

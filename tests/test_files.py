@@ -12,7 +12,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tallyhouse.errors import UnsupportedFileTypeError
+from tallyhouse.errors import EmptyDataError, UnsupportedFileTypeError
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.operators.file_exchange import (
     current_export,
@@ -256,6 +256,15 @@ def test_bad_rows_and_damaged_workbooks_are_set_aside(table, tmp_path):
     assert_rows(table("bad").read().select("object_key", "sheet_row"), bad)
 
 
+def test_a_workbooks_types_can_be_inferred_too(spark, table, tmp_path):
+    rows = [(date(2024, 5, 1), 3, Decimal("1234.50"), "a"), (None, -4, Decimal("0.25"), None)]
+    folder = export_table(literal_rows(spark, rows, COUNTS), tmp_path / "out", "xlsx")
+    load_workbook_folder(folder, "", None, table("good"), table("bad"))
+    assert_rows(table("good").read().drop("object_key", "unconverted"), rows)
+    with pytest.raises(EmptyDataError):
+        load_csv_folder(folder, "", None, table("good"), table("bad"))
+
+
 def test_the_1904_date_system_is_honoured():
     content = workbook('<row><c s="1"><v>1</v></c></row>', '<workbookPr date1904="1"/>')
     assert list(read_first_sheet(io.BytesIO(content)))[1] == (2, {0: datetime(1904, 1, 2)})

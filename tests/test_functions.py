@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_text, keys, times
 from tallyhouse.functions.casts import Numbers, strict_cast
-from tallyhouse.functions.columns import literal_rows
+from tallyhouse.functions.columns import data_type, literal_rows
 from tallyhouse.functions.sizes import pretty_size
 from tests.support import utc, values_of
 
@@ -131,9 +131,10 @@ def test_members_keep_their_kind(spark):
     assert integers == [None, 7, None, None, None, None]
 
 
-def test_member_maps_keep_order_and_the_spelling_of_numbers(spark):
+def test_maps_keep_order_and_the_spelling_of_numbers(spark):
     note = 'ratio: 1.50, "x": 2.0\\' * 2000
     document = f'{{"row": {{"z": 12.50, "n": null, "note": {json.dumps(note)}, "e": -1E3, "in": [1.0,{{"b":true}}]}}}}'
     expected = (("z", "12.50"), ("n", None), ("note", note), ("e", "-1E3"), ("in", '[1.0,{"b":true}]'))
     cases = {document: expected, '{"row": 5}': None, '{"row": {}}': ()}
-    check(spark, "string", lambda x: F.map_entries(json_text.member_maps(x, ["row"])["row"]), cases)
+    shape = data_type("row map<string,string>")
+    check(spark, "string", lambda x: F.map_entries(json_text.parse_shaped(x, shape, lenient=True)["row"]), cases)

@@ -124,6 +124,12 @@ def test_one_tables_messages_are_found_however_its_name_is_written(spark):
     assert values_of(changes.parse_changes(feed(spark, *values), "stock").select("msg_offset")) == [0, 1]
 
 
+def test_only_string_ids_identify_a_row(spark):
+    ids = ["7", 7, "true", True, "[1]", [1], "1.5", 1.5, "7a", None]
+    parsed = changes.parse_changes(feed(spark, *(event(before={"id": "old"}, after={"id": value}) for value in ids)))
+    assert_rows(parsed.select("row_id"), [(value if isinstance(value, str) else None,) for value in ids])
+
+
 def test_filters_do_not_multiply_the_parsing(spark, tmp_path):
     feed(spark, event()).write.parquet(str(tmp_path / "feed"))
     events = changes.row_events(changes.parse_changes(spark.read.parquet(str(tmp_path / "feed"))))
