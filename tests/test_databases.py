@@ -73,6 +73,19 @@ def test_rows_that_a_retried_task_sent_twice_are_loaded_once(spark, database, mo
     assert sorted(values_of(target.read())) == list(range(30))
 
 
+def test_rows_that_arrive_after_the_count_undo_the_load(spark, database, monkeypatch):
+    stage = DatabaseTable._stage
+
+    def stage_with_a_straggler(self, rows, expected, staging):
+        stage(self, rows, expected, staging)
+        self._send(rows, staging)
+
+    monkeypatch.setattr(DatabaseTable, "_stage", stage_with_a_straggler)
+    with pytest.raises(DeliveryError, match="stray task"):
+        write_back(database.table("prices"), literal_rows(spark, ROWS[:1], SCHEMA), "reload")
+    assert_rows(database.table("prices").read(), ROWS)
+
+
 def test_transfer_between_databases_replaces_the_definition(spark, database):
     target = embedded_database(spark).table("prices")
     assert table_status(target) == "missing"
