@@ -21,7 +21,8 @@ from tallyhouse.operators import (
     calendars,
     catalog,
     directory,
-    file_exchange,
+    exports,
+    folder_loads,
     history,
     lineage,
     loading,
@@ -170,25 +171,24 @@ def write_back(spark: SparkSession, source: str, url: str, table: str, mode: Lit
     return loading.write_back(database(spark, url).table(table), _read(spark, source), mode)
 
 
-def load_csv(
-    spark: SparkSession, folder: str, target: str, quarantine: str, prefix: str = "", schema: str | None = None
-):
-    """Load a folder's CSV files into a typed table, inferring the schema if none is given."""
-    tables = StoredTable(spark, target), StoredTable(spark, quarantine)
-    return file_exchange.load_csv_folder(folder, prefix, schema, *tables)
-
-
-def load_workbooks(
-    spark: SparkSession, folder: str, target: str, quarantine: str, prefix: str = "", schema: str | None = None
+def load_files(
+    spark: SparkSession,
+    folder: str,
+    file_type: Literal["csv", "xlsx"],
+    target: str,
+    quarantine: str,
+    prefix: str = "",
+    schema: str | None = None,
+    only_new: bool = False,
 ):
-    """Load the first sheets of a folder's workbooks into a typed table, inferring the schema if none is given."""
-    tables = StoredTable(spark, target), StoredTable(spark, quarantine)
-    return file_exchange.load_workbook_folder(folder, prefix, schema, *tables)
+    """Load a folder's CSV files or workbooks into a typed table, inferring the schema if none is given."""
+    load = folder_loads.load_csv_folder if file_type == "csv" else folder_loads.load_workbook_folder
+    return load(folder, prefix, schema, StoredTable(spark, target), StoredTable(spark, quarantine), only_new)
 
 
 def export(spark: SparkSession, table: str, folder: str, file_type: str, group_by: Sequence[str] = ()):
     """Export a table as csv files, or as one xlsx workbook per group."""
-    return file_exchange.export_table(_read(spark, table), folder, file_type, group_by)
+    return exports.export_table(_read(spark, table), folder, file_type, group_by)
 
 
 def flatten(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import look_up, splittable_join, with_match
 from tallyhouse.workspace import pin, pin_and_measure
 
-HOPS_PER_PASS = 4
+HOPS_PER_PASS = 6
 
 # How many stored pieces of a result may pile up in one plan before they are merged.
 _MAX_PIECES = 16
@@ -39,25 +39,32 @@ def _union(pieces: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, pieces)
 
 
-def _walk(first_hop: DataFrame, hop: Hop, shortest_only: bool) -> DataFrame:
-    columns, pieces, frontier, hops = first_hop.columns, [], first_hop, 0
+def _add_piece(pieces: list[DataFrame], piece: DataFrame) -> list[DataFrame]:
+    return [pin(_union(pieces)), piece] if len(pieces) == _MAX_PIECES else [*pieces, piece]
+
+
+def _one_pass(first_level: DataFrame, hop: Hop, hops_so_far: int) -> DataFrame:
+    """The distinct rows of ``first_level`` and of the next few levels, each with its number of ``hops``."""
+    levels = [first_level.distinct()]
+    while len(levels) < HOPS_PER_PASS:
+        levels.append(hop(levels[-1]).distinct())
+    return _union([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, hops_so_far + 1)])
+
+
+def _walk(frontier: DataFrame, hop: Hop, shortest_only: bool) -> DataFrame:
+    columns, pieces, hops = frontier.columns, [], 0
     while True:
-        levels = []
-        for _ in range(HOPS_PER_PASS):
-            hops += 1
-            frontier = (hop(frontier) if hops > 1 else frontier).distinct()
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-        reached = _union(levels)
+        reached, hops = _one_pass(frontier, hop, hops), hops + HOPS_PER_PASS
         if shortest_only:
             reached = reached.groupBy(*columns).agg(F.min("hops").alias("hops"))
             if pieces:
                 reached = reached.join(_union(pieces), columns, "left_anti")
         is_open = F.col("hops") == hops
         reached, open_ends = pin_and_measure(reached, F.count_if(is_open))
-        pieces = [pin(_union(pieces)), reached] if len(pieces) == _MAX_PIECES else [*pieces, reached]
+        pieces = _add_piece(pieces, reached)
         if not open_ends:
             return _union(pieces)
-        frontier = reached.where(is_open).drop("hops")
+        frontier = hop(reached.where(is_open).drop("hops"))
 
 
 def shortest_walks(first_hop: DataFrame, hop: Hop) -> DataFrame:
@@ -73,64 +80,45 @@ def all_walks(first_hop: DataFrame, hop: Hop) -> DataFrame:
     return _walk(first_hop, hop, shortest_only=False)
 
 
-def edges_reaching_cycles(edges: DataFrame) -> DataFrame:
-    """The edges from which a walk can go on for ever, found by peeling off dead ends."""
-    count = None
+def _nodes_behind_cycles(edges: DataFrame) -> DataFrame:
+    """Each ``node`` at the end of walks of every length: what is left when hopping on loses no more nodes."""
+    hop, alive, count = along(edges), edges.selectExpr("dst AS node").distinct(), None
     while True:
-        remaining = edges
         for _ in range(HOPS_PER_PASS):
-            remaining = with_match(edges, remaining.selectExpr("src AS dst"), ["dst"])
+            alive = hop(alive).distinct()
         before = count
-        edges, count = pin_and_measure(remaining, F.count("*"))
+        alive, count = pin_and_measure(alive, F.count("*"))
         if count in (0, before):
-            return edges
+            return alive
+
+
+def edges_reaching_cycles(edges: DataFrame) -> DataFrame:
+    """The edges from which a walk can go on for ever."""
+    return with_match(edges, _nodes_behind_cycles(edges.selectExpr("dst AS src", "src AS dst")).toDF("dst"), ["dst"])
 
 
 def longest_walks(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge leads to, the most ``hops`` of any walk there; null behind a cycle.
 
-    The nodes at the end of a walk of at least n hops can only become fewer as n grows. A node's last n is its
-    answer, and those that are left when a whole pass loses none are on or behind a cycle.
+    The nodes at the end of a walk of n hops can only become fewer as n grows. A node's last n is its answer,
+    and those that are left when a whole pass loses none are on or behind a cycle.
     """
-    pieces, hops = [], 0
+    hop, alive, pieces, hops = along(edges), edges.selectExpr("dst AS node"), [], 0
     while True:
-        alive, levels = edges.selectExpr("dst AS src").distinct(), []
-        for _ in range(HOPS_PER_PASS):
-            hops += 1
-            levels.append(alive.withColumn("hops", F.lit(hops)))
-            alive = with_match(edges, alive, ["src"]).selectExpr("dst AS src").distinct()
+        levels, hops = _one_pass(alive, hop, hops), hops + HOPS_PER_PASS
         is_open = F.col("hops") == hops
-        deepest = _union(levels).groupBy(F.col("src").alias("node")).agg(F.max("hops").alias("hops"))
+        deepest = levels.groupBy("node").agg(F.max("hops").alias("hops"))
         deepest, open_ends, settled = pin_and_measure(deepest, F.count_if(is_open), F.count_if(~is_open))
-        pieces.append(deepest)
+        pieces = _add_piece(pieces, deepest)
         if not open_ends or not settled:
             longest = _union(pieces).groupBy("node").agg(F.max("hops").alias("hops"))
             return longest.withColumn("hops", F.when(~is_open, F.col("hops")))
-        edges = pin(edges.join(deepest.where(is_open).select(F.col("node").alias("src")), "src", "left_semi"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
-
-
-def _edges_between_cycles(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Peel off the nodes that lack a way in or a way out, until none is left."""
-    count = None
-    while True:
-        remaining = edges
-        for _ in range(2):
-            ends = _both_ways(remaining).groupBy("src").agg((F.min("forward") < F.max("forward")).alias("through"))
-            through = ends.where("through").select("src")
-            remaining = with_match(with_match(edges, through, ["src"]), through.toDF("dst"), ["dst"])
-        before = count
-        edges, count = pin_and_measure(remaining, F.count("*"))
-        if count in (0, before):
-            return edges, count
+        alive = hop(deepest.where(is_open).drop("hops"))
 
 
 def _least_connected(edges: DataFrame) -> DataFrame:
     """Per ``node``, the least node that reaches it (``above``) and the least that it reaches (``below``)."""
-    arcs = _both_ways(edges).withColumnRenamed("src", "node")
+    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, dst)")
     labels = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     labels = labels.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
     # An arc from each node to itself keeps its label in the running and shows whether it has changed.
@@ -153,12 +141,15 @@ def _least_connected(edges: DataFrame) -> DataFrame:
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """The strongly connected components of two or more nodes: ``node`` and its group's least node.
 
-    A node whose least ancestor is also its least descendant lies on a cycle with that node. An edge between
-    nodes that differ in either cannot lie on any cycle, so each pass leaves a smaller graph for the next.
+    Only edges that come from a cycle and lead to one are looked at. Among those, a node whose least ancestor is
+    also its least descendant lies on a cycle with that node. An edge between nodes that differ in either cannot
+    lie on any cycle, so each pass leaves a smaller graph for the next.
     """
     found = [edges.selectExpr("src AS node", "dst AS cycle_id").limit(0)]
+    edges = edges.where("src <> dst")
     while True:
-        edges, count = _edges_between_cycles(edges.where("src <> dst"))
+        behind = pin(with_match(edges, _nodes_behind_cycles(edges).toDF("src"), ["src"]))
+        edges, count = pin_and_measure(edges_reaching_cycles(behind), F.count("*"))
         if not count:
             return _union(found)
         labels = _least_connected(edges)

@@ -79,10 +79,11 @@ class Listing:
     """The files under a key prefix at one moment, so that every pass over them sees the same ones.
 
     The prefix is plain text, not a folder: ``inbox`` also matches ``inbox_old/a.csv``. One task opens the
-    top of the tree until there are enough subfolders to share out, and all tasks list the rest.
+    top of the tree until there are enough subfolders to share out, and all tasks list the rest. Files whose
+    ``object_key`` occurs in ``skip`` are left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", skip: DataFrame | None = None):
         self.uri = uri = Location(spark, folder).uri
         cores = spark.sparkContext.defaultParallelism
 
@@ -103,6 +104,8 @@ class Listing:
 
         top = spark.range(1, numPartitions=1).mapInArrow(open_top, _LISTING)
         files = top.repartition(cores, "object_key").mapInArrow(open_rest, _LISTING)
+        if skip is not None:
+            files = files.join(skip.select("object_key").distinct(), "object_key", "left_anti")
         size = F.col("size_bytes")
         self.files, largest, cost = pin_and_measure(files, F.max(size), F.sum(size + _OPEN_COST))
         self.largest_bytes = largest or 0

@@ -48,7 +48,8 @@ def test_databases_and_files(spark, run):
     count = run(f"write-back --source {{customer}} --url {url} --table customer")
     assert run(f"extract --url {url} --query 'SELECT * FROM customer' --target {{tmp}}/a") == count
     assert f"copied_rows={count}" in run(f"transfer --source {url}#customer#c_custkey --target {{tmp}}/b")
-    for file_type, load in (("csv", "load-csv"), ("xlsx", "load-workbooks --schema 'c_custkey bigint'")):
+    for file_type, schema in (("csv", ""), ("xlsx", "--schema 'c_custkey bigint'")):
+        load = f"load-files --file-type {file_type} {schema}"
         folder = run(f"export --table {{tmp}}/b --folder {{tmp}}/files --file-type {file_type}")
         assert f"loaded_rows={count}" in run(f"{load} --folder {folder} --target {{tmp}}/c --quarantine {{tmp}}/d")
 

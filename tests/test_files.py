@@ -14,13 +14,8 @@ import pytest
 
 from tallyhouse.errors import EmptyDataError, UnsupportedFileTypeError
 from tallyhouse.functions.columns import literal_rows
-from tallyhouse.operators.file_exchange import (
-    current_export,
-    export_table,
-    load_csv_folder,
-    load_workbook_folder,
-    read_export,
-)
+from tallyhouse.operators.exports import current_export, export_table, read_export
+from tallyhouse.operators.folder_loads import load_csv_folder, load_workbook_folder
 from tallyhouse.sources.csv_files import csv_records
 from tallyhouse.sources.objects import Listing, read_objects, write_objects
 from tallyhouse.sources.xlsx import read_first_sheet
@@ -138,6 +133,17 @@ def test_every_csv_record_is_loaded_or_quarantined(table, tmp_path):
     assert_rows(table("bad").read().drop("sheet_row"), bad)
 
 
+def test_only_new_files_are_appended_and_no_reject_is_doubled(table, tmp_path):
+    arrivals = [{"a.csv": b"n\n1\nx\n", "all bad.csv": b"n\nx\n", "note.txt": b""}, {"b.csv": b"n\n2\n3\ny\n"}, {}]
+    reports = [
+        load_csv_folder(lay_out(tmp_path / "in", files), "", "n int", table("good"), table("bad"), only_new=True)
+        for files in arrivals
+    ]
+    assert reports == [(1, 2, 1), (2, 1, 0), (0, 0, 0)]
+    assert_rows(table("good").read(), [("a.csv", 1), ("b.csv", 2), ("b.csv", 3)])
+    assert table("bad").read().count() == 4
+
+
 @pytest.mark.parametrize("piece_bytes", [5, 64, 1000])
 def test_large_csv_files_are_cut_only_between_records(spark, tmp_path, piece_bytes):
     chance = random.Random(piece_bytes)
@@ -260,7 +266,7 @@ def test_a_workbooks_types_can_be_inferred_too(spark, table, tmp_path):
     rows = [(date(2024, 5, 1), 3, Decimal("1234.50"), "a"), (None, -4, Decimal("0.25"), None)]
     folder = export_table(literal_rows(spark, rows, COUNTS), tmp_path / "out", "xlsx")
     load_workbook_folder(folder, "", None, table("good"), table("bad"))
-    assert_rows(table("good").read().drop("object_key", "unconverted"), rows)
+    assert_rows(table("good").read().drop("object_key"), [(number, *row, None) for number, row in enumerate(rows, 2)])
     with pytest.raises(EmptyDataError):
         load_csv_folder(folder, "", None, table("good"), table("bad"))
 

@@ -1,11 +1,12 @@
-"""Every ready-made query that SQL can state is compared with that SQL on the sample tables."""
+"""Every ready-made query that SQL can state is compared with it, on the sample tables plus odd rows."""
 
 import sys
 
 import pytest
 
 from tallyhouse.plans import changes, ready_made_queries
-from tests.support import assert_matches_sql, data_dir, plan_of
+from tests.odd_rows import write_odd_copy
+from tests.support import assert_matches_sql, data_dir, duck, plan_of
 
 QUERIES = ready_made_queries()
 
@@ -25,12 +26,18 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return write_odd_copy(data_dir(), tmp_path_factory.mktemp("tables"))
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
-def test_query_matches_its_sql_with_a_scalable_plan(spark, name):
+def test_query_matches_its_sql_with_a_scalable_plan(spark, folder, name):
     query = QUERIES[name]
     sql = SHARED_SQL.get(name) or getattr(sys.modules[query.__module__], f"{name.upper()}_SQL")
-    result = query(spark, data_dir())
-    assert_matches_sql(result, sql, data_dir())
+    result = query(spark, folder)
+    assert_matches_sql(result, sql, folder)
+    assert duck(folder).sql(sql).limit(1).fetchall(), "the comparison had no rows to compare"
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan_of(result)]
 
 
