@@ -37,9 +37,9 @@ from tallyhouse.operators.flatten import flatten_documents, flatten_open_documen
 from tallyhouse.operators.statements import run_statement
 from tallyhouse.plans import ready_made_queries
 from tallyhouse.sources.addresses import database, readable_table, topic_sink, topic_source, writable_table
+from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
-from tallyhouse.sources.topics import stream_parquet
 from tallyhouse.streaming import changes as change_streams
 from tallyhouse.streaming import metrics as metric_streams
 from tallyhouse.streaming import query_log as log_streams

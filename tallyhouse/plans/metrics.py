@@ -17,8 +17,8 @@ from tallyhouse.operators.metrics import (
     select_samples,
 )
 from tallyhouse.plans.settings import AS_OF, new_table
+from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS, read_table, table_path
-from tallyhouse.sources.topics import stream_parquet
 from tallyhouse.streaming.metrics import keep_memory_periods
 
 logger = logging.getLogger(__name__)

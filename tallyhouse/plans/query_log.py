@@ -17,8 +17,8 @@ from tallyhouse.operators.query_log import (
 )
 from tallyhouse.operators.statements import run_statement
 from tallyhouse.plans.settings import BUSINESS_ZONE, LOADER_ACCOUNT, REPORT_DAY, new_table
+from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS, read_table, table_path
-from tallyhouse.sources.topics import stream_parquet
 from tallyhouse.streaming.query_log import keep_daily_usage, keep_query_outcomes, read_query_outcomes
 
 REPORT_TIME = "TIMESTAMPTZ '2024-05-31 14:00:00+00'"

@@ -213,19 +213,12 @@ class StoredTable:
         if part.has(mark):
             return 0
         added, row_count = (part.with_folders([]), 0) if rows is None else self.stage(rows, part)
-        retired = set(part.folders)
-        while retired or added.folders or mark:
-            live = self.version()
-            is_alike = (live.schema, live.partition_by) == (part.schema, part.partition_by)
-            if live.has(mark) or not is_alike or not retired <= set(live.folders):
-                raise ConcurrentWriteError(f"another job has changed the same part of {self.name}")
-            kept = (folder for folder in live.folders if folder not in retired)
-            with suppress(ConcurrentWriteError):
-                self._record(live.with_folders([*kept, *added.folders]), mark)
-                break
+        if part.folders or added.folders or mark:
+            self._exchange(part, added.folders, mark)
         return row_count
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Add rows, unless the table has reached ``mark`` already."""
         return self.rewrite(self.version().with_folders([]), rows, mark)
 
     def replace(self, rows: DataFrame) -> int:
@@ -256,6 +249,19 @@ class StoredTable:
             (needed if age < keep_versions else seen).update(self._log.read(number)["folders"])
         return [f"{self.name}/data/{folder}" for folder in sorted(seen - needed)]
 
+    def _exchange(self, part: Version, added: Sequence[str], mark: Mark | None) -> None:
+        """Swap folders in whatever version is live by now, as long as that still has the ones to go."""
+        retired = set(part.folders)
+        while True:
+            live = self.version()
+            is_alike = (live.schema, live.partition_by) == (part.schema, part.partition_by)
+            if live.has(mark) or not is_alike or not retired <= set(live.folders):
+                raise ConcurrentWriteError(f"another job has changed the same part of {self.name}")
+            kept = (folder for folder in live.folders if folder not in retired)
+            with suppress(ConcurrentWriteError):
+                self._record(live.with_folders([*kept, *added]), mark)
+                return
+
     def _record(self, content: Version, mark: Mark | None = None) -> None:
         """Publish ``content`` as the successor of the version that it was derived from."""
         record = {

@@ -11,18 +11,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import Location
+from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
 
 POSITION = ("topic", "partition_id", "msg_offset")
 OUTGOING_SCHEMA = "topic string, msg_key binary, msg_value binary, headers array<struct<key:string,value:binary>>"
 
-# A micro-batch of files gives every core about two full scan tasks.
-_CHUNK_BYTES_PER_CORE = 256 * 2**20
-
 
 class TopicSource(Protocol):
     def read(self, topic: str | None = None) -> DataFrame:
@@ -37,20 +33,6 @@ class TopicSink(Protocol):
         """Deliver each message to its own topic at least once and return their number."""
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, chunk_bytes: int | None = None
-) -> DataFrame:
-    """A Parquet file, or a folder that files keep arriving in, as a stream of bounded chunks."""
-    location = Location(spark, path)
-    folder, _, name = location.uri.rpartition("/")
-    chunk_bytes = chunk_bytes or _CHUNK_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", chunk_bytes)
-    # By default a file is ignored if it is a week older than the newest, as a late copy may well be.
-    reader = reader.option("maxFileAge", "36500d")
-    # The file source takes only folders and patterns, so a single file is named by a pattern.
-    return reader.parquet(f"{folder}/{{{name}}}" if location.is_file() else location.uri)
-
-
 def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     return messages if topic is None else messages.where(F.col("topic") == topic)
 

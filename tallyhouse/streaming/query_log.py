@@ -14,9 +14,9 @@ from tallyhouse.operators.query_log import (
     query_sightings,
     usage_increments,
 )
+from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import Mark, StoredTable
-from tallyhouse.sources.topics import stream_parquet
 from tallyhouse.streaming.batches import merge_by_key, merge_into_partitions, run_stream
 
 

@@ -1,6 +1,8 @@
 """Streams must give the batch result whatever the order of arrival, the batch boundaries and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pyarrow.parquet as pq
@@ -9,18 +11,20 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.operators.retention import expire_rows
 from tallyhouse.operators.runs import RUN_MEMBERS
 from tallyhouse.plans import changes as change_plans
 from tallyhouse.plans import messages as message_plans
 from tallyhouse.plans import metrics as metric_plans
 from tallyhouse.plans import query_log as log_plans
 from tallyhouse.plans.settings import BUSINESS_ZONE, CHANGE_TOPIC, LOADER_ACCOUNT, RUN_TOPIC
+from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.folders import VersionLog
 from tallyhouse.sources.raw_tables import SCHEMAS, read_table, table_path
 from tallyhouse.sources.tables import Mark
-from tallyhouse.sources.topics import FileTopics, stream_parquet
+from tallyhouse.sources.topics import FileTopics
 from tallyhouse.streaming import batches, changes, metrics, query_log, topics
-from tests.support import assert_matches_sql, assert_rows, data_dir, files_of, rows_of, utc, values_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, data_dir, files_of, rows_of, utc, values_of
 
 ONE_FILE = 1
 
@@ -73,7 +77,7 @@ def test_landing(spark, table, inbox, deliver):
     deliver("topic_messages", lambda: changes.land_changes(FileTopics(spark, inbox, ONE_FILE), CHANGE_TOPIC, table()))
     landed = table().read()
     assert_matches_sql(landed.drop("load_time", "load_day", "source_day"), change_plans.LANDED_CHANGES_SQL, data_dir())
-    assert table().partitions() == {f"{time:%Y%m%d}" for time in values_of(landed.select("load_time"))}
+    assert table().partitions() == {f"{stamp:%Y%m%d}" for stamp in values_of(landed.select("load_time"))}
     for path in files_of(landed):
         order = rows_of(pq.ParquetFile(path).read(["source_day", "object_id"]))
         assert order == sorted(order)
@@ -90,6 +94,29 @@ def test_draining_keeps_one_position_per_group(spark, table, inbox, deliver):
     assert table().read().count() == 2 * once.count()
 
 
+def test_a_stream_with_an_interval_runs_on_while_its_table_is_trimmed(spark, table, inbox):
+    def arrive_and_land(number):
+        pq.write_table(arrow_table("topic_messages", [{"msg_offset": number}], topic="t"), inbox.parent / "draft")
+        (inbox.parent / "draft").rename(inbox / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while not (table().exists() and table().version().has(Mark("t", number))):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as background:
+        job = background.submit(changes.land_changes, FileTopics(spark, inbox), "t", table(), "100 milliseconds")
+        try:
+            arrive_and_land(0)
+            expire_rows(table(), "load_time", utc("9000-01-01"), days=7)
+            arrive_and_land(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    job.result()
+    assert values_of(table().read().select("msg_offset")) == [1]
+
+
 def test_archiving(spark, table, inbox, deliver):
     deliver("topic_messages", lambda: topics.archive_messages(FileTopics(spark, inbox, ONE_FILE), table()))
     assert_rows(table().read().drop("broker_day"), set(rows_of(read_table(spark, data_dir(), "topic_messages"))))
