@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from io import BufferedReader
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,7 +26,7 @@ from tallyhouse.operators.joins import without_match
 from tallyhouse.sources import csv_files, workbooks
 from tallyhouse.sources.objects import Listing
 from tallyhouse.sources.tables import StoredTable
-from tallyhouse.workspace import pin, pin_and_measure
+from tallyhouse.workspace import pin
 
 _UNSUPPORTED = "unsupported file type"
 
@@ -117,11 +117,11 @@ def _load(
     rejects = _rejects(records, listing)
     if appending:
         rejects = without_match(rejects, quarantine.read(), ["object_key"])
-    is_file = F.col("problem") == _UNSUPPORTED
-    rejects, *reject_counts = pin_and_measure(rejects.hint("rebalance"), F.count_if(~is_file), F.count_if(is_file))
+    is_file, set_aside = F.col("problem") == _UNSUPPORTED, Observation()
+    counts = F.count_if(~is_file).alias("bad_records"), F.count_if(is_file).alias("unsupported_files")
     store = StoredTable.append if appending else StoredTable.recreate
-    store(quarantine, rejects)
-    return FolderLoad(store(target, records.where("problem IS NULL").select(*columns)), *reject_counts)
+    store(quarantine, rejects.hint("rebalance").observe(set_aside, *counts))
+    return FolderLoad(store(target, records.where("problem IS NULL").select(*columns)), **set_aside.get)
 
 
 def load_csv_folder(

@@ -1,5 +1,6 @@
 """Change sets between two full snapshots of a table, and merging them into a stored copy."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -104,11 +105,13 @@ def merge_changes(
     """
     base = target.version()
     values = [name for name in base.schema.names if name != action_column]
+    # In an array, the null partition stays distinguishable from "no stored row".
     stored = target.read(base).withColumn("_partition", F.array(base.partition_text()))
     tallies = (F.count_if(F.col("_action") == action) for action in Merge._fields)
-    effective, *counts = pin_and_measure(_effective_changes(changes, stored, key, values), *tallies)
+    effective = _effective_changes(changes, stored, key, values)
+    effective, partitions, *counts = pin_and_measure(effective, F.to_json(F.collect_set("_partition")), *tallies)
     if any(counts):
-        touched = base.only({value for (value,) in effective.select(F.explode("_partition")).distinct().collect()})
+        touched = base.only({value for (value,) in json.loads(partitions)})
         action = [F.col("_action").alias(action_column)] if action_column else []
         upserts = effective.where(F.col("_action") != "deleted").select(*map(quoted, values), *action)
         merged = without_match(target.read(touched), effective, key).unionByName(upserts)
