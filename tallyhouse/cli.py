@@ -47,6 +47,7 @@ def _add_command(subparsers, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job."""
     parser = argparse.ArgumentParser(
         "tallyhouse", description=commands.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )

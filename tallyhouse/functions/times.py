@@ -29,6 +29,7 @@ def midnight(day: date, zone: str = "UTC") -> datetime:
 
 
 def today(zone: str = "UTC") -> date:
+    """The current date in ``zone``."""
     return datetime.now(ZoneInfo(zone)).date()
 
 
@@ -77,6 +78,7 @@ def from_wall_clock(clock: Column | str, zone: str = "UTC") -> Column:
 
 
 def local_date(moment: Column | str, zone: str = "UTC") -> Column:
+    """The date in ``zone`` at an instant."""
     return wall_clock(moment, zone).cast("date")
 
 
@@ -91,6 +93,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of a date's month."""
     return F.trunc(column(day), "month")
 
 

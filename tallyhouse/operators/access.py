@@ -207,8 +207,6 @@ def idle_read_grants(
     held, used = _direct_roles(entries), _scopes_used(log.where(in_last_days(idle_days, as_of, zone)))
     credited = used.join(held, "user_name", "left").selectExpr(_GRANTEES, "is_database", "scope").distinct()
     holders = held.groupBy(F.lit("role").alias("grantee_kind"), F.col("role_name").alias("grantee")).count()
-    return (
-        grants.join(credited, credited.columns, "left_anti")
-        .join(holders, ["grantee_kind", "grantee"], "left")
-        .selectExpr(*grants.columns[:4], "if(grantee_kind = 'user', 1L, coalesce(count, 0)) AS holders")
-    )
+    idle = look_up(grants.join(credited, credited.columns, "left_anti"), holders, ["grantee_kind", "grantee"])
+    holder_count = "if(grantee_kind = 'user', 1L, coalesce(count, 0)) AS holders"
+    return idle.selectExpr("grantee_kind", "grantee", "database_name", "table_name", holder_count)

@@ -44,6 +44,8 @@ class Step:
 
 
 class Backfill(NamedTuple):
+    """The missing days that a backfill filled, and those for which the source has nothing."""
+
     filled: list[date]
     still_missing: list[date]
 

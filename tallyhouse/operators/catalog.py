@@ -28,6 +28,8 @@ PROTECTION_TRIGGER, AUDIT_TRIGGER = "%_lock_delete%", "%_write_history%"
 
 
 class Backup(NamedTuple):
+    """How many versions a run stored, and the time of the newest one in the table."""
+
     new_versions: int
     latest_backup: datetime | None
 
@@ -38,6 +40,7 @@ def latest_export(relations: DataFrame) -> DataFrame:
 
 
 def of_kinds(relations: DataFrame, *kinds: str) -> DataFrame:
+    """The relations whose ``relkind`` is one of ``kinds``."""
     return relations.where(F.col("relkind").isin(*kinds))
 
 

@@ -23,6 +23,8 @@ _RECORDS_PER_BATCH = 5_000
 
 
 class Flattened(NamedTuple):
+    """The flat rows, and the documents that did not fit the shape."""
+
     rows: DataFrame
     misfits: DataFrame
 

@@ -32,6 +32,8 @@ _UNSUPPORTED = "unsupported file type"
 
 
 class FolderLoad(NamedTuple):
+    """What a run loaded, and what it put into the quarantine."""
+
     loaded_rows: int
     bad_records: int
     unsupported_files: int

@@ -153,9 +153,8 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         if not count:
             return _union(found)
         labels = _least_connected(edges)
-        alike = edges.join(labels.withColumnRenamed("node", "src"), "src").join(
-            labels.withColumnRenamed("node", "dst"), ["dst", "above", "below"], "left_semi"
-        )
+        labelled = look_up(edges, labels.withColumnRenamed("node", "src"), ["src"])
+        alike = with_match(labelled, labels.withColumnRenamed("node", "dst"), ["dst", "above", "below"])
         is_settled = F.col("above") == F.col("below")
         alike, unsettled = pin_and_measure(alike, F.count_if(~is_settled))
         found.append(alike.where(is_settled).selectExpr("src AS node", "above AS cycle_id").distinct())

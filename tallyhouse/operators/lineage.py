@@ -14,12 +14,16 @@ from tallyhouse.workspace import pin
 
 
 class RelationName(NamedTuple):
+    """A relation's full name, in the columns of a catalog export."""
+
     database_name: str
     schema_name: str
     rel_name: str
 
 
 class RebuildPlan(NamedTuple):
+    """How many views a plan puts in order, and how many a cycle keeps it from ordering."""
+
     ordered_views: int
     views_behind_cycles: int
 

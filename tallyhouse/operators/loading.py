@@ -19,6 +19,8 @@ from tallyhouse.sources.tables import ReadableTable, StoredTable, Version, Writa
 
 
 class TableStatus(StrEnum):
+    """The three states in which a job can find a table."""
+
     FILLED = "filled"
     EMPTY = "empty"
     MISSING = "missing"
@@ -32,6 +34,8 @@ class Depth(NamedTuple):
 
 
 class Transfer(NamedTuple):
+    """The states in which a transfer found and left its tables, and the rows that it copied."""
+
     source: TableStatus
     target_before: TableStatus
     target_after: TableStatus

@@ -53,6 +53,8 @@ class Member(NamedTuple):
 
 
 class Delivery(NamedTuple):
+    """How many messages were sent, and how many were set aside as undeliverable."""
+
     sent: int
     failed: int
 

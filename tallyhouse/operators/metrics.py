@@ -65,6 +65,7 @@ def select_samples(
 
 
 def memory_samples(samples: DataFrame) -> DataFrame:
+    """The finite samples of the memory gauge."""
     return samples.where((F.col("metric_name") == MEMORY) & _is_finite("sample_value"))
 
 

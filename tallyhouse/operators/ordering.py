@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, quoted
-from tallyhouse.operators.joins import same_values
+from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import pin
 
 
@@ -26,59 +26,63 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*map(quoted, key), "_winner.*").select(*map(quoted, rows.columns))
 
 
-def in_group_order(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    running_counts: Mapping[str, Column],
-    next_values: Mapping[str, Column] | None = None,
+def _slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``_slice`` and a ``_row`` number that rises with the order."""
+    sorting = [column(value) for value in (*group, *order)]
+    ranged = rows.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
+    # Range bounds come from a sample, so the slices must be fixed before they are read twice.
+    return pin(ranged.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+
+
+def _carries(
+    sliced: DataFrame, group: Sequence[str], running_counts: Mapping[str, Column], next_values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add order-dependent columns without giving any task a whole group.
+    """For each piece of a group that spans slices: the counts before it, and the first values after it.
 
-    Each of ``running_counts`` counts the rows of the group, up to and including this one, that meet a
-    condition. Each of ``next_values`` is an expression's value in the group's next row, null in its last.
+    Only a slice's first and last group can reach into another slice, so there are at most two rows per slice.
     """
-    keys, order, next_values = [quoted(name) for name in group], list(map(column, order)), next_values or {}
-    sliced = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # Range bounds come from a sample, so the slices must be fixed before they are read twice.
-    sliced = pin(sliced.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
-
-    summaries = sliced.groupBy("_slice", *keys).agg(
+    keys = list(map(quoted, group))
+    pieces = sliced.groupBy("_slice", *keys).agg(
         *(F.count_if(condition).alias(name) for name, condition in running_counts.items()),
         *(F.min_by(value, "_row").alias(name) for name, value in next_values.items()),
     )
     across = Window.partitionBy(*keys, F.lit(0)).orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carries = summaries.select(
+    return pieces.select(
         "_slice",
         *keys,
         F.coalesce(F.lag("_slice").over(across), F.lead("_slice").over(across)).alias("_neighbour"),
-        *(F.sum(name).over(earlier).alias(name) for name in running_counts),
-        *(F.lead(name).over(across).alias(name) for name in next_values),
-    )
-    # Only a slice's first and last group can reach into another slice: at most two rows per slice remain.
-    carries = F.broadcast(carries.where(F.col("_neighbour").isNotNull()))
+        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in running_counts),
+        *(F.lead(name).over(across).alias(f"_carried_{name}") for name in next_values),
+    ).where(F.col("_neighbour").isNotNull())
 
-    within = Window.partitionBy("rows._slice", *(f"rows.{key}" for key in keys)).orderBy("_row")
+
+def in_group_order(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    running_counts: Mapping[str, Column],
+    next_values: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add order-dependent columns without giving any task a whole group.
+
+    Each of ``running_counts`` counts the rows of the group, up to and including this one, that meet a
+    condition. Each of ``next_values`` is an expression's value in the group's next row, null in its last.
+    """
+    sliced, piece, next_values = _slices(rows, group, order), ["_slice", *group], next_values or {}
+    carries = F.broadcast(_carries(sliced, group, running_counts, next_values))
+    within = Window.partitionBy(*map(quoted, piece)).orderBy("_row")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_last = F.lead("_row").over(within).isNull()
-    inputs = sliced.withColumns({f"_{name}": value for name, value in {**running_counts, **next_values}.items()})
-    same_piece = same_values("rows", "carry", ["_slice", *group])
-    return (
-        inputs.alias("rows")
-        .join(carries.alias("carry"), same_piece, "left")
-        .select(
-            *(f"rows.{quoted(name)}" for name in rows.columns),
-            *(
-                (F.count_if(f"_{name}").over(so_far) + F.coalesce(f"carry.{name}", F.lit(0))).alias(name)
-                for name in running_counts
-            ),
-            *(
-                F.when(is_last, F.col(f"carry.{name}")).otherwise(F.lead(f"_{name}").over(within)).alias(name)
-                for name in next_values
-            ),
-        )
+    counts = (
+        (F.count_if(condition).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
+        for name, condition in running_counts.items()
+    )
+    successors = (
+        F.when(is_last, F.col(f"_carried_{name}")).otherwise(F.lead(value).over(within)).alias(name)
+        for name, value in next_values.items()
     )
+    return look_up(sliced, carries, piece).select(*map(quoted, rows.columns), *counts, *successors)
 
 
 def with_row_number(

@@ -23,6 +23,7 @@ _SKETCH_BITS = 13
 
 
 def is_event(*event_types: int) -> Column:
+    """Whether a log row is of one of the given types."""
     return F.col("event_type").isin(*event_types)
 
 

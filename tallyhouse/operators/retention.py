@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, TimestampType
 
 from tallyhouse.errors import DeleteRefusedError
 from tallyhouse.functions.columns import column, literal_rows
@@ -21,6 +22,8 @@ class Tally(NamedTuple):
 
 
 class Deletion(NamedTuple):
+    """The outcome of a delete that was carried out."""
+
     deleted_rows: int
     remaining_rows: int
 
@@ -52,18 +55,24 @@ def guarded_delete(table: StoredTable, condition: Column) -> Deletion:
     return outcome
 
 
+def _utc_clock(field: StructField) -> Column:
+    value = column(field.name)
+    if isinstance(field.dataType, IntegralType):
+        return F.to_timestamp_ntz(value.cast("string"), F.lit("yyyyMMdd"))
+    return wall_clock(value) if isinstance(field.dataType, TimestampType) else value.cast("timestamp_ntz")
+
+
 def expire_rows(table: StoredTable, since: str, as_of: datetime, months: int = 0, days: int = 0) -> DataFrame:
     """Remove the rows whose time to live has run out at ``as_of``.
 
-    It runs from the date or timestamp column ``since``, in UTC calendar months and days; rows without such
-    a time stay. The report has ``kept_rows`` and ``expired_rows`` for every partition that had rows.
+    It runs in UTC calendar months and days from the column ``since``: a date, a timestamp or a yyyyMMdd
+    number. Rows without such a time stay. The report has ``kept_rows`` and ``expired_rows`` for every
+    partition that had rows.
     """
     if min(months, days) < 0 or not months + days:
         raise ValueError("the time to live must be positive")
     base = table.version()
-    is_instant = base.schema[since].dataType.typeName() == "timestamp"
-    start = wall_clock(since) if is_instant else column(since).cast("timestamp_ntz")
-    expiry = start + F.make_interval(months=F.lit(months), days=F.lit(days))
+    expiry = _utc_clock(base.schema[since]) + F.make_interval(months=F.lit(months), days=F.lit(days))
     doomed = (expiry <= wall_clock(instant(as_of))).eqNullSafe(True)
     tallies = _tally(table, base, doomed)
     _remove(table, base, doomed, tallies)

@@ -33,11 +33,15 @@ _WEIGHT_SCALE = 1_000_000
 
 
 class TonalityRun(NamedTuple):
+    """All predictions and their accuracy on the held-out reviews; None if there are none."""
+
     predictions: DataFrame
     accuracy: float | None
 
 
 class AspectRun(NamedTuple):
+    """All predictions, with precision and recall over the held-out pairs of review and aspect."""
+
     predictions: DataFrame
     precision: float | None
     recall: float | None

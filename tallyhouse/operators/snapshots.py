@@ -20,12 +20,16 @@ DELETE, UPSERT = "del", "upd"
 
 
 class PublishedDiff(NamedTuple):
+    """The size of a change set, and what became of its messages."""
+
     deletes: int
     upserts: int
     delivery: Delivery
 
 
 class Merge(NamedTuple):
+    """How many stored rows a merge changed in each way."""
+
     deleted: int
     inserted: int
     updated: int

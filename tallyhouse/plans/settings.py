@@ -27,6 +27,7 @@ def new_table(spark: SparkSession, name: str) -> StoredTable:
 
 
 def topics(spark: SparkSession, data_dir: str) -> FileTopics:
+    """The broker's topics, as kept in the raw table of messages."""
     return FileTopics(spark, table_path(data_dir, "topic_messages"))
 
 
@@ -37,4 +38,5 @@ def price_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def read_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relations of the newest catalog export."""
     return latest_export(read_table(spark, data_dir, "catalog_relations"))

@@ -10,6 +10,7 @@ _WORD = re.compile(r"[^ \t\r\n]+")
 
 
 def count_words(text: str) -> int:
+    """A tokenizer for which every word is one token."""
     return len(_WORD.findall(text))
 
 

@@ -29,6 +29,8 @@ PIECE_BYTES = 32 * 2**20
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -107,7 +109,7 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
     last_block = F.ceil(F.col("size_bytes") / piece_bytes) - 1
     return (
         files.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-        .repartition(listing.tasks, "object_key", "block")
+        .repartition(listing.tasks)
         .mapInPandas(scan_blocks, summary)
         .groupBy("object_key")
         .applyInPandas(choose_cuts, "object_key string, start bigint, end bigint")
@@ -196,7 +198,7 @@ def csv_records(listing: Listing, names: Sequence[str], piece_bytes: int = PIECE
             for piece in batch.to_pylist():
                 yield from _read_piece(bucket, piece["object_key"], piece["start"], piece["end"], names)
 
-    return pieces.repartition(listing.tasks, "object_key", "start").mapInArrow(read_pieces, RECORD_SCHEMA)
+    return pieces.repartition(listing.tasks).mapInArrow(read_pieces, RECORD_SCHEMA)
 
 
 def header_of(file: io.BufferedReader) -> list[str]:

@@ -113,7 +113,7 @@ class Listing:
 
     def ending_in(self, suffix: str) -> DataFrame:
         """``object_key`` and ``size_bytes`` of the matching files, spread over enough tasks to read them."""
-        return self.files.where(F.col("object_key").endswith(suffix)).repartition(self.tasks, "object_key")
+        return self.files.where(F.col("object_key").endswith(suffix)).repartition(self.tasks)
 
     def headers(self, suffix: str, header_of: Callable[[io.BufferedReader], list[str]]) -> DataFrame:
         """The column names of each matching file, as the array ``header``."""

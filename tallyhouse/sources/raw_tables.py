@@ -52,6 +52,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a raw table lies; it may be one file or a folder of files."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 

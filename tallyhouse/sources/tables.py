@@ -32,10 +32,12 @@ from tallyhouse.sources.folders import Location, VersionLog
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = str | None
-"""A partition's value, cast to text."""
+"""A partition's value, cast to text. Spark's folder names do not tell empty text from null."""
 
 
 class ReadableTable(Protocol):
+    """What the load jobs need from a source."""
+
     name: str
 
     def exists(self) -> bool: ...

@@ -21,6 +21,8 @@ OUTGOING_SCHEMA = "topic string, msg_key binary, msg_value binary, headers array
 
 
 class TopicSource(Protocol):
+    """Where messages are read from."""
+
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages that one topic, or every topic, holds now."""
 
@@ -29,6 +31,8 @@ class TopicSource(Protocol):
 
 
 class TopicSink(Protocol):
+    """Where messages are sent to."""
+
     def send(self, messages: DataFrame) -> int:
         """Deliver each message to its own topic at least once and return their number."""
 
@@ -63,6 +67,7 @@ class TableSink:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The Kafka connector's rows under this package's column names."""
     return records.selectExpr(
         "topic",
         "bigint(partition) AS partition_id",
@@ -75,6 +80,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Outgoing messages under the column names that the Kafka connector expects."""
     return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", "headers")
 
 

@@ -111,6 +111,7 @@ def test_values_become_literals_only_outside_quotes_and_casts(spark):
         """SELECT ':name', ":name", a::text, 'x'' OR ''1''=''1', decode('01', 'hex') WHERE id IN (1, (-2))"""
     )
     assert clickhouse.bind("?, ?", ["\\' --", utc("2024-05-01")]) == r"'\\'' --', {ts '2024-05-01 00:00:00'}"
+    assert postgres.bind("tags ? :tag", {"tag": "a"}) == "tags ? 'a'"
     for statement, given in ((":a, :b", {"a": 1}), ("?, ?", [1])):
         with pytest.raises(MissingParameterError):
             postgres.bind(statement, given)

@@ -7,6 +7,7 @@ import re
 import zipfile
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -200,6 +201,15 @@ def test_csv_exports_read_back_unchanged_also_with_the_standard_reader(spark, tm
     assert sorted(notes) == sorted(note or "" for note, *_ in rows)
 
 
+@pytest.mark.parametrize("file_type", ["csv", "xlsx"])
+def test_any_text_survives_an_export(spark, tmp_path, file_type):
+    pieces = [*'a ,"\\\'#\t\r\n\0\x1f\x85\u2028\ufeff\uffff<&_📦', "_x0041_", "]]>"]
+    texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)]
+    rows = [(text, text) for text in texts]
+    export_table(literal_rows(spark, rows, "first string, last string"), tmp_path, file_type)
+    assert_rows(read_export(spark, tmp_path), rows)
+
+
 def test_workbooks_hold_one_group_each_and_continue_when_full(spark, tmp_path, many_tasks):
     texts, moment = [*AWKWARD_TEXTS, "<&>", "_x000D_", "_x0041\x01", "\x00\x1b"], utc("2024-03-10 02:30:01.5")
     rows = [("WEB", text, Decimal("1234567890123.45"), date(2024, 2, 29), None, None, 2**62) for text in texts]

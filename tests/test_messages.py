@@ -119,6 +119,24 @@ def test_landing_keeps_every_message_and_defaults_what_is_unusable(spark):
     assert [row[4:] for row in rows_of(landed)] == [expected for _, expected in cases]
 
 
+def test_randomly_damaged_values_are_malformed_exactly_when_a_strict_parser_says_so(spark):
+    def is_malformed(text):
+        try:
+            return not isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return True
+
+    intact = '{"before":null,"after":{"id":"a\\n","n":-10,"x":[1.50e1,{}]},"source":{"table":"t"},"ts_ms":1}'
+    chance, texts = random.Random(6), []
+    for _ in range(4000):
+        cut = chance.randrange(len(intact) + 1)
+        patch = "".join(chance.choices([*'{}[]",:.-+e0 \t\n\\/', "NaN", "true", '"k":'], k=chance.randrange(3)))
+        texts.append(intact[:cut] + patch + intact[cut + chance.randrange(3) :])
+    landed = changes.landing_rows(feed(spark, *(text.encode() for text in texts)))
+    flags = rows_of(landed.select("msg_offset", "malformed"))
+    assert not [texts[offset] for offset, malformed in flags if malformed != is_malformed(texts[offset])]
+
+
 def test_one_tables_messages_are_found_however_its_name_is_written(spark):
     values = [event(), rb'{"source":{"table":"\u0073tock"}}', {"source": {"table": "other"}, "note": "stock"}]
     assert values_of(changes.parse_changes(feed(spark, *values), "stock").select("msg_offset")) == [0, 1]

@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,6 +82,11 @@ def test_landing(spark, table, inbox, deliver):
     for path in files_of(landed):
         order = rows_of(pq.ParquetFile(path).read(["source_day", "object_id"]))
         assert order == sorted(order)
+    load_days = sorted(map(utc, table().partitions()))
+    expire_rows(table(), "load_day", load_days[0] + timedelta(days=7, seconds=-1), days=7)
+    assert files_of(table().read()) == files_of(landed)
+    expire_rows(table(), "load_day", load_days[-1] + timedelta(days=7), days=7)
+    assert table().read().isEmpty()
 
 
 def test_draining_keeps_one_position_per_group(spark, table, inbox, deliver):
