@@ -33,7 +33,8 @@ def run_statement(
     """Run a statement whose ``:name`` or ``?`` parameters are bound to ``values``, never pasted in.
 
     ``tables`` are visible under their names inside this query only. They become common table expressions,
-    so they hide tables and views of the same name without replacing them.
+    so they hide tables and views of the same name without replacing them. Join hints for them belong in the
+    statement: one on the frame does not reach through.
     """
     if isinstance(values, Mapping):
         arguments = {name: _in_utc(value) for name, value in values.items()}

@@ -82,9 +82,9 @@ FROM (SELECT watched.user_name, count(query_id) AS row_count, coalesce(sum(read_
 
 def external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and kind of query, how many finished and how many overran the caller's own time limits."""
-    limits = F.broadcast(literal_rows(spark, DURATION_LIMITS_MS.items(), "query_kind string, limit_ms bigint"))
+    limits = literal_rows(spark, DURATION_LIMITS_MS.items(), "query_kind string, limit_ms bigint")
     statement = """
-        SELECT user_name, query_kind, limit_ms, count(*) AS finished,
+        SELECT /*+ BROADCAST(limits) */ user_name, query_kind, limit_ms, count(*) AS finished,
                count_if(query_duration_ms > limit_ms) AS over_limit
         FROM query_log JOIN limits USING (query_kind)
         WHERE event_type = 2

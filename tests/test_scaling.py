@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators import joins
+from tallyhouse.plans.query_log import external_table_query
 from tallyhouse.workspace import pin, scratch_path, shared_folder, spread_if_small
-from tests.support import plan_of
+from tests.support import data_dir, plan_of
 
 # Under these settings a few thousand rows behave as billions would under the usual ones.
 MINIATURE_CLUSTER = {
@@ -51,3 +52,9 @@ def test_a_cluster_must_name_its_shared_folder():
     session.conf = {"spark.checkpoint.dir": "hdfs:///scratch"}
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
+def test_a_callers_small_table_is_broadcast_whatever_the_threshold(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" in plan_of(external_table_query(session, data_dir()))
