@@ -77,7 +77,7 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
     Whether a line starts inside a quoted field depends on everything before it. So tasks scan all blocks
     in parallel under both assumptions, and a pass over each file's few block summaries picks the true one.
     """
-    uri = listing.uri
+    bucket = listing.bucket
 
     def scan(key: str, size: int, block: int, bucket: Bucket) -> tuple:
         with bucket.open(key) as file:
@@ -92,7 +92,6 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
         return key, size, block, start, opens, start + rest.end() if rest else size, stays_open
 
     def scan_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bucket = Bucket(uri)
         for frame in frames:
             yield pd.DataFrame([scan(*block, bucket) for block in frame.itertuples(index=False)])
 
@@ -185,7 +184,7 @@ def csv_records(listing: Listing, names: Sequence[str], piece_bytes: int = PIECE
 
     Empty fields and columns that a file lacks are null. Blank lines and empty files give nothing.
     """
-    uri, names = listing.uri, list(names)
+    bucket, names = listing.bucket, list(names)
     files = listing.files.where(F.col("object_key").endswith(SUFFIX))
     is_large = F.col("size_bytes") > piece_bytes
     pieces = files.where(~is_large).selectExpr("object_key", "0L AS start", "size_bytes AS end")
@@ -193,7 +192,6 @@ def csv_records(listing: Listing, names: Sequence[str], piece_bytes: int = PIECE
         pieces = pieces.unionByName(_record_boundaries(files.where(is_large), listing, piece_bytes))
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = Bucket(uri)
         for batch in batches:
             for piece in batch.to_pylist():
                 yield from _read_piece(bucket, piece["object_key"], piece["start"], piece["end"], names)

@@ -6,11 +6,14 @@ keeps the whole listing in one process. Here tasks list, fetch and write the fil
 
 import io
 import math
+import os
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,36 +27,88 @@ from tallyhouse.workspace import pin_and_measure
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_BATCH = 16 * 2**20
 
+FOLDERS_PER_WALK, ENTRIES_PER_BATCH = 64, 10_000
+
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 64 * 2**10
 
 _LISTING = "object_key string, size_bytes bigint"
 
+# Hadoop's S3A settings, without their prefix, and the options of Arrow's S3 client that they stand for.
+_S3A_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
+_Entries = Iterator[tuple[str, int | None]]
+"""Keys with their sizes; a folder has no size."""
+
+
+def _s3_options(spark: SparkSession, bucket_name: str) -> dict[str, str]:
+    """The endpoint and keys that Spark itself uses for a bucket. A bucket's own settings win over general ones."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def setting(name: str) -> str:
+        values = (configuration.getPassword(f"fs.s3a.{scope}{name}") for scope in (f"bucket.{bucket_name}.", ""))
+        return "".join(next(filter(None, values), ""))
+
+    options = {option: value for name, option in _S3A_SETTINGS.items() if (value := setting(name))}
+    return options | {"scheme": "http" if setting("connection.ssl.enabled").lower() == "false" else "https"}
+
 
 class Bucket:
-    """Access to the files under one folder from inside a task."""
+    """The files under one folder. It travels to tasks, each of which connects when it first needs to."""
+
+    def __init__(self, uri: str, options: Mapping[str, str] | None = None):
+        self.uri, self._options, self._connection = uri, options or {}, None
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Bucket":
+        """The bucket at a path as Spark would read it, with the session's ``fs.s3a.*`` endpoint and keys."""
+        scheme, _, rest = str(folder).rstrip("/").partition("://")
+        if scheme in ("s3", "s3a") and rest:
+            return cls(f"{scheme}://{rest}", _s3_options(spark, rest.partition("/")[0]))
+        return cls(Location(spark, folder).uri)
 
-    def __init__(self, uri: str):
-        scheme, _, rest = uri.partition(":")
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_connection": None}
+
+    def _connect(self) -> tuple[arrow_fs.FileSystem, str]:
+        scheme, _, rest = self.uri.partition(":")
         if scheme == "file":
-            self._filesystem, self._root = arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
-        else:
-            arrow_uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-            self._filesystem, self._root = arrow_fs.FileSystem.from_uri(arrow_uri)
+            return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        if scheme in ("s3", "s3a"):
+            return arrow_fs.S3FileSystem(**self._options), rest.lstrip("/")
+        return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
-    def _path(self, key: str) -> str:
+    def _locate(self, key: str) -> tuple[arrow_fs.FileSystem, str]:
         if key.startswith("/") or ".." in key.split("/"):
             raise ValueError(f"the key {key!r} leads outside its bucket")
-        return posixpath.join(self._root, key)
-
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The key and size of everything in a folder; a subfolder has no size."""
-        selector = arrow_fs.FileSelector(self._path(folder), allow_not_found=True, recursive=recursive)
-        for entry in self._filesystem.get_file_info(selector):
-            yield posixpath.relpath(entry.path, self._root), entry.size if entry.is_file else None
+        filesystem, root = self._connection = self._connection or self._connect()
+        return filesystem, posixpath.join(root, key)
+
+    def entries(self, folder: str) -> _Entries:
+        """Everything that lies directly in a folder. A mounted folder is streamed, however large it is."""
+        filesystem, path = self._locate(folder)
+        if not isinstance(filesystem, arrow_fs.LocalFileSystem):
+            for info in filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)):
+                yield posixpath.join(folder, info.base_name), info.size if info.is_file else None
+        elif os.path.isdir(path):
+            for entry in os.scandir(path):
+                yield posixpath.join(folder, entry.name), entry.stat().st_size if entry.is_file() else None
+
+    def random_access(self, key: str) -> pa.NativeFile:
+        """A file for reads of byte ranges; mapped into memory where it lies on a mounted disk."""
+        filesystem, path = self._locate(key)
+        is_mounted = isinstance(filesystem, arrow_fs.LocalFileSystem)
+        return pa.memory_map(path) if is_mounted else filesystem.open_input_file(path)
 
     def open(self, key: str) -> io.BufferedReader:
-        return io.BufferedReader(self._filesystem.open_input_file(self._path(key)))
+        filesystem, path = self._locate(key)
+        return io.BufferedReader(filesystem.open_input_file(path))
 
     def read(self, key: str) -> bytes:
         with self.open(key) as file:
@@ -62,54 +117,63 @@ class Bucket:
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
         """Write a file under a draft name first, so that a lost task leaves no half file under ``key``."""
-        path = self._path(key)
+        filesystem, path = self._locate(key)
         draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-        self._filesystem.create_dir(posixpath.dirname(path))
-        with self._filesystem.open_output_stream(draft, compression=None) as file:
+        filesystem.create_dir(posixpath.dirname(path))
+        with filesystem.open_output_stream(draft, compression=None) as file:
             yield file
-        self._filesystem.move(draft, path)
+        filesystem.move(draft, path)
 
 
-def _listing_batch(entries: Iterable[tuple[str, int | None]]) -> pa.RecordBatch:
-    layout = pa.struct([("object_key", pa.string()), ("size_bytes", pa.int64())])
-    return pa.RecordBatch.from_struct_array(pa.array(entries, layout))
+def _walk(bucket: Bucket, top: str, prefix: str) -> _Entries:
+    """The files in the first few folders under ``top``, and then the folders that are left for other tasks."""
+    pending = deque([top])
+    for _ in range(FOLDERS_PER_WALK):
+        for key, size in bucket.entries(pending.popleft()):
+            if not key.startswith(prefix):
+                continue
+            if size is None and len(pending) < FOLDERS_PER_WALK:
+                pending.append(key)
+            else:
+                yield key, size
+        if not pending:
+            return
+    yield from ((key, None) for key in pending)
 
 
 class Listing:
     """The files under a key prefix at one moment, so that every pass over them sees the same ones.
 
-    The prefix is plain text, not a folder: ``inbox`` also matches ``inbox_old/a.csv``. One task opens the
-    top of the tree until there are enough subfolders to share out, and all tasks list the rest. Files whose
-    ``object_key`` occurs in ``skip`` are left out.
+    The prefix is plain text, not a folder: ``inbox`` also matches ``inbox_old/a.csv``. The tree is listed in
+    passes. A task opens only a few folders below each one that it is given, and those that it has not reached
+    are shared out again for the next pass. Files whose ``object_key`` occurs in ``skip`` are left out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = "", skip: DataFrame | None = None):
-        self.uri = uri = Location(spark, folder).uri
-        cores = spark.sparkContext.defaultParallelism
-
-        def open_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bucket, pending = Bucket(uri), deque([posixpath.dirname(prefix)])
-            while 0 < len(pending) < 2 * cores:
-                entries = [e for e in bucket.entries(pending.popleft(), False) if e[0].startswith(prefix)]
-                pending.extend(key for key, size in entries if size is None)
-                yield _listing_batch([(key, size) for key, size in entries if size is not None])
-            yield _listing_batch([(key, None) for key in pending])
-
-        def open_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bucket = Bucket(uri)
-            for batch in batches:
-                yield batch.drop_null()
-                for key in batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist():
-                    yield _listing_batch(list(bucket.entries(key, True))).drop_null()
-
-        top = spark.range(1, numPartitions=1).mapInArrow(open_top, _LISTING)
-        files = top.repartition(cores, "object_key").mapInArrow(open_rest, _LISTING)
-        if skip is not None:
-            files = files.join(skip.select("object_key").distinct(), "object_key", "left_anti")
-        size = F.col("size_bytes")
-        self.files, largest, cost = pin_and_measure(files, F.max(size), F.sum(size + _OPEN_COST))
-        self.largest_bytes = largest or 0
-        self.tasks = max(cores, math.ceil((cost or 0) / BYTES_PER_TASK))
+        self.bucket = bucket = Bucket.at(spark, folder)
+        cores, size = spark.sparkContext.defaultParallelism, F.col("size_bytes")
+
+        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            layout = pa.struct([("object_key", pa.string()), ("size_bytes", pa.int64())])
+            tops = (top for batch in batches for top in batch["object_key"].to_pylist())
+            entries = (entry for top in tops for entry in _walk(bucket, top, prefix))
+            while some := list(islice(entries, ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
+
+        folders = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(prefix)).alias("object_key"))
+        passes, self.largest_bytes, total_cost, unopened = [], 0, 0, 1
+        while unopened:
+            found = folders.mapInArrow(open_folders, _LISTING)
+            if skip is not None:
+                known = skip.select(F.col("object_key").alias("known")).distinct()
+                found = found.join(known, (F.col("object_key") == F.col("known")) & size.isNotNull(), "left_anti")
+            measures = F.count_if(size.isNull()), F.max(size), F.sum(size + _OPEN_COST)
+            found, unopened, largest, cost = pin_and_measure(found, *measures)
+            self.largest_bytes, total_cost = max(self.largest_bytes, largest or 0), total_cost + (cost or 0)
+            passes.append(found.where(size.isNotNull()))
+            folders = found.where(size.isNull()).repartition(cores)
+        self.files = reduce(DataFrame.union, passes)
+        self.tasks = max(cores, math.ceil(total_cost / BYTES_PER_TASK))
 
     def ending_in(self, suffix: str) -> DataFrame:
         """``object_key`` and ``size_bytes`` of the matching files, spread over enough tasks to read them."""
@@ -117,10 +181,9 @@ class Listing:
 
     def headers(self, suffix: str, header_of: Callable[[io.BufferedReader], list[str]]) -> DataFrame:
         """The column names of each matching file, as the array ``header``."""
-        uri = self.uri
+        bucket = self.bucket
 
         def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bucket = Bucket(uri)
             for batch in batches:
                 headers = []
                 for key in batch["object_key"].to_pylist():
@@ -134,11 +197,11 @@ class Listing:
 def read_objects(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> DataFrame:
     """``object_key``, ``size_bytes`` and ``content`` of the matching files. No other file is opened."""
     listing = Listing(spark, folder, prefix)
-    uri = listing.uri
+    bucket = listing.bucket
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = pa.struct([("object_key", pa.string()), ("size_bytes", pa.int64()), ("content", pa.binary())])
-        bucket, fetched, held = Bucket(uri), [], 0
+        fetched, held = [], 0
         for batch in batches:
             for key in batch["object_key"].to_pylist():
                 content = bucket.read(key)
@@ -154,10 +217,9 @@ def read_objects(spark: SparkSession, folder: str, prefix: str = "", suffix: str
 
 def write_objects(objects: DataFrame, folder: str) -> int:
     """Store each row's ``content`` as the file ``object_key`` under ``folder``; return their number."""
-    uri = Location(objects.sparkSession, folder).uri
+    bucket = Bucket.at(objects.sparkSession, folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = Bucket(uri)
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["content"], strict=True):
                 with bucket.create(key) as file:

@@ -64,10 +64,9 @@ def sheet_records(listing: Listing, schema: StructType, keep_blank_rows: bool =
 
     The sheet's first row names its columns. A damaged workbook gives one problem record and no rows.
     """
-    uri = listing.uri
+    bucket = listing.bucket
 
     def read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = Bucket(uri)
         for batch in batches:
             for key in batch["object_key"].to_pylist():
                 yield _sheet_batch(key, bucket.read(key), schema, keep_blank_rows)
@@ -87,6 +86,7 @@ def write_workbooks(parts: DataFrame, uri: str, group_by: Sequence[str]) -> Data
     The files are written when the returned index (the grouping columns, ``object_key`` and ``row_count``)
     is computed. A repeated task writes the same file again.
     """
+    bucket = Bucket.at(parts.sparkSession, uri)
     header = [name for name in parts.columns if name not in (*group_by, PART)]
 
     def write_part(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -97,7 +97,7 @@ def write_workbooks(parts: DataFrame, uri: str, group_by: Sequence[str]) -> Data
         content = io.BytesIO()
         xml_bytes = _MAX_ESCAPE_GROWTH * table.nbytes + _MAX_CELL_MARKUP * len(header) * len(table)
         write_sheet(content, header, sheet_rows, zip64=xml_bytes > zipfile.ZIP64_LIMIT)
-        with Bucket(uri).create(name) as file:
+        with bucket.create(name) as file:
             file.write(content.getbuffer())
         entry = {column: table[column].slice(0, 1) for column in group_by}
         return pa.table({**entry, "object_key": [name], "row_count": [len(table)]})
