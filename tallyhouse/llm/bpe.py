@@ -36,6 +36,14 @@ _Merged = Iterator[tuple[np.ndarray, np.ndarray]]
 """Ids, each with the number of its piece. All ids of one piece come together and in order."""
 
 
+def _split(strings: pa.StringArray) -> pa.ListArray:
+    """The matches of the split pattern in each string. A plain word is one match, which needs no search."""
+    is_word = pc.match_substring_regex(strings, r"^ ?\p{L}+$").to_numpy(zero_copy_only=False)
+    others = map(regex.compile(SPLIT_PATTERN).findall, strings.filter(~is_word).to_pylist())
+    split = pa.concat_arrays([pa.array(others, pa.list_(pa.string())), list_array(strings, np.arange(len(strings) + 1))])
+    return split.take(np.where(is_word, np.arange(len(split) - len(strings), len(split)), np.cumsum(~is_word) - 1))
+
+
 class _PairTable:
     """Maps two adjacent ids to the id of their joined bytes, by linear probing in a table at most 1/4 full."""
 
@@ -61,13 +69,13 @@ class _PairTable:
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id, which is also the rank, of each joined pair; ``_NO_MERGE`` where that is no token."""
         keys, slots = self._address(left, right)
-        found = self._keys[slots]
+        found = self._keys.take(slots)
         probing = np.flatnonzero((found != keys) & (found >= 0))
         while len(probing):
             slots[probing] = (slots[probing] + 1) % len(self._keys)
             found = self._keys[slots[probing]]
             probing = probing[(found != keys[probing]) & (found >= 0)]
-        return self._merged[slots].reshape(left.shape)
+        return self._merged.take(slots).reshape(left.shape)
 
 
 class BytePairCodec:
@@ -89,7 +97,7 @@ class BytePairCodec:
 
     def encode(self, strings: pa.StringArray) -> pa.ListArray:
         """The ids of each string."""
-        split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, strings.to_pylist()), pa.list_(pa.string()))
+        split = _split(strings)
         pieces = split.flatten().cast(pa.binary())
         piece_numbers, ids = map(np.concatenate, zip(*self._merge(pieces), strict=True))
         piece_offsets = offsets_of(np.bincount(piece_numbers, minlength=len(pieces)))
@@ -110,8 +118,9 @@ class BytePairCodec:
         while narrower < min(lengths.max(initial=0), WIDEST_MATRIX):
             width = min(max(narrower + 4, narrower * 3 // 2), WIDEST_MATRIX)
             numbers = np.flatnonzero((lengths > narrower) & (lengths <= width))
-            ids = self._byte_ids[data.take(offsets[numbers, None] + np.arange(width), mode="clip")]
-            yield from self._merge_rows(numbers, np.where(np.arange(width) < lengths[numbers, None], ids, self._padding))
+            places = np.arange(width)[:, None]
+            ids = self._byte_ids.take(data.take(offsets[numbers] + places, mode="clip"))
+            yield from self._merge_matrix(numbers, np.where(places < lengths[numbers], ids, self._padding))
             narrower = width
 
         if len(too_wide := np.flatnonzero(lengths > WIDEST_MATRIX)):
@@ -120,24 +129,26 @@ class BytePairCodec:
                 ids = _merge_from_heap(pieces[number].as_py(), ranks)
                 yield np.full(len(ids), number), np.array(ids, np.int32)
 
-    def _merge_rows(self, numbers: np.ndarray, ids: np.ndarray) -> _Merged:
-        # A column of padding on either side gives every pair two neighbours.
-        ids = np.pad(ids, ((0, 0), (1, 1)), constant_values=self._padding)
-        ranks = self._pairs.merged(ids[:, :-1], ids[:, 1:])
-        while len(ids):
-            at = ranks.argmin(axis=1)
-            merged = ranks[np.arange(len(ids)), at]
-            done = merged == _NO_MERGE
-            if done.any():
-                is_token = ids[done] != self._padding
-                yield np.repeat(numbers[done], is_token.sum(axis=1)), ids[done][is_token]
-                numbers, ids, ranks, at, merged = (values[~done] for values in (numbers, ids, ranks, at, merged))
-            rows, stays = np.arange(len(ids)), np.arange(ranks.shape[1]) <= at[:, None]
-            ids = np.where(stays, ids[:, :-1], ids[:, 1:])
-            ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
-            ids[rows, at] = merged
-            ranks[rows, at - 1] = self._pairs.merged(ids[rows, at - 1], merged)
-            ranks[rows, at] = self._pairs.merged(merged, ids[rows, at + 1])
+    def _merge_matrix(self, numbers: np.ndarray, ids: np.ndarray) -> _Merged:
+        """Merge the rows of a matrix that is held transposed, so that NumPy's inner loops run along its long side."""
+        # Padding at both ends of a piece gives every pair two neighbours.
+        ids = np.pad(ids, ((1, 1), (0, 0)), constant_values=self._padding)
+        ranks = self._pairs.merged(ids[:-1], ids[1:])
+        while len(numbers):
+            merged = ranks.min(axis=0)
+            if (done := merged == _NO_MERGE).any():
+                finished = ids.compress(done, axis=1).T
+                is_token = finished != self._padding
+                yield np.repeat(numbers[done], is_token.sum(axis=1)), finished[is_token]
+                numbers, ids, ranks, merged = (kept.compress(~done, axis=-1) for kept in (numbers, ids, ranks, merged))
+            places, pieces = np.arange(len(ranks), dtype=np.int16)[:, None], np.arange(len(numbers))
+            at = len(ranks) - ((ranks == merged) * (len(ranks) - places)).max(axis=0)
+            stays = places <= at
+            ids = ids[1:] + stays * (ids[:-1] - ids[1:])
+            ranks = ranks[1:] + stays[:-1] * (ranks[:-1] - ranks[1:])
+            ids[at, pieces] = merged
+            ranks[at - 1, pieces] = self._pairs.merged(ids[at - 1, pieces], merged)
+            ranks[at, pieces] = self._pairs.merged(merged, ids[at + 1, pieces])
 
 
 def _merge_from_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -65,7 +65,7 @@ def independent_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     follows anything else, and before ASCII punctuation that follows an ASCII letter or digit.
     """
     data, offsets = flat_bytes(texts)
-    alphanumeric, cut = _IS_ALPHANUMERIC[data], np.zeros(len(data) + 1, bool)
+    alphanumeric, cut = _IS_ALPHANUMERIC.take(data), np.zeros(len(data) + 1, bool)
     cut[1:-1] = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
     blanks = np.flatnonzero(is_blank(data[1:]) & (data[:-1] > SPACE) & ~alphanumeric[:-1]) + 1
     may_follow_blank = np.isin(data.take(blanks - 2, mode="clip"), _TWO_BYTE_BLANKS)
@@ -89,11 +89,8 @@ class EncodingMemo:
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
         chunks, offsets = independent_chunks(texts)
-        return self.encode_runs(chunks.dictionary_encode(), offsets)
-
-    def encode_runs(self, chunks: pa.DictionaryArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all runs of chunks, and each run's offset among them."""
-        ids, chunk_offsets = flat_lists(self._look_up(chunks.dictionary).take(chunks.indices))
+        distinct = chunks.dictionary_encode()
+        ids, chunk_offsets = flat_lists(self._look_up(distinct.dictionary).take(distinct.indices))
         return ids, chunk_offsets[offsets]
 
     def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
