@@ -70,7 +70,7 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
 
 
-def spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+def spaced_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The words of all texts, and each text's offset among them.
 
     Words are what lies between ASCII white space. Each comes with A-Z in lower case and with one space in front,
@@ -81,4 +81,4 @@ def spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     opens_word = blank & ~np.append(blank[1:], True)
     joined = np.where(blank, np.uint8(SPACE), data)[opens_word | ~blank]
     words = binary_array(joined, np.append(np.flatnonzero(joined == SPACE), len(joined)))
-    return words, np.searchsorted(np.flatnonzero(opens_word), offsets)
+    return words.view(pa.string()), np.searchsorted(np.flatnonzero(opens_word), offsets)

@@ -1,7 +1,8 @@
 """A small causal self-attention model over subword ids, with its gradients, in NumPy.
 
 It is one attention-only layer with one head. The query and key projections are folded into one matrix, and the
-value projection into the output layer. A learned bias for each distance stands for positions.
+value projection into the output layer. A learned bias for each distance stands for positions. The last feature of
+every embedding is the constant 1, which gives all layers a bias and makes attention add up its own weights.
 
 A softmax over the whole vocabulary would cost a thousand times the rest, so the output is factored: the network
 predicts the next token's class, and the token's share of that class comes from corpus counts. The product is a
@@ -12,6 +13,7 @@ so every token is scored exactly once, and sees at least ``STRIDE`` tokens befor
 """
 
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +23,15 @@ from tallyhouse.llm.arrays import offsets_of, sums
 
 WIDTH, STRIDE, CLASSES = 16, 16, 32
 
-WINDOWS_PER_STEP = 256
+WINDOWS_PER_STEP = 200
 
 # How far back each position of a window lies from each position of its second half; negative is the future.
-_DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
+_DISTANCE = STRIDE + np.arange(STRIDE) - np.arange(2 * STRIDE)[:, None]
 _IS_VISIBLE = _DISTANCE >= 0
 
+# The first row of each of the parameters.
+_SECTIONS = list(accumulate([0, WIDTH, 2 * CLASSES, 2 * STRIDE // WIDTH]))
+
 # Logits are clipped to this, which keeps the exponentials finite without a search for each row's maximum.
 _LOGIT_LIMIT = np.float32(30)
 
@@ -35,19 +40,14 @@ class Parameters(NamedTuple):
     """Named views of one matrix with ``WIDTH`` columns, so that a change to the model is a set of its rows."""
 
     query: np.ndarray
-    own_output: np.ndarray
-    context_output: np.ndarray
-    class_bias: np.ndarray
+    output: np.ndarray
     distance_bias: np.ndarray
     embedding: np.ndarray
 
     @classmethod
     def of(cls, weights: np.ndarray) -> "Parameters":
-        query, own, context, class_bias, distance_bias, embedding = np.split(weights, _SECTION_ENDS)
-        return cls(query, own, context, class_bias.ravel(), distance_bias.ravel(), embedding)
-
-
-_SECTION_ENDS = np.cumsum([WIDTH, CLASSES, CLASSES, CLASSES // WIDTH, 2 * STRIDE // WIDTH])
+        query, output, distance_bias, embedding = (weights[start:end] for start, end in pairwise([*_SECTIONS, None]))
+        return cls(query, output.reshape(CLASSES, 2 * WIDTH), distance_bias.ravel(), embedding)
 
 
 class Windows(NamedTuple):
@@ -79,18 +79,19 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """All but ``keys`` and ``attention`` have a column for each token, which keeps NumPy's inner loops long."""
+
     keys: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    attention_scale: np.ndarray
+    features: np.ndarray
     class_odds: np.ndarray
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product computes much faster than ``sum`` does."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
+def _by_window(columns: np.ndarray) -> np.ndarray:
+    """A view of a matrix with a column for each token as one matrix for each window."""
+    return columns.reshape(len(columns), -1, STRIDE).swapaxes(0, 1)
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
@@ -111,34 +112,38 @@ class AttentionModel(NamedTuple):
         ordered, token_class = probability[spelling_order], np.empty(len(probability), np.int8)
         token_class[spelling_order] = np.minimum((np.cumsum(ordered) - ordered / 2) * CLASSES, CLASSES - 1)
         class_mass = np.bincount(token_class, probability, CLASSES)
-        shape = _SECTION_ENDS[-1] + len(probability), WIDTH
+        shape = _SECTIONS[-1] + len(probability), WIDTH
         weights = np.random.default_rng(0).normal(0, 0.1, shape).astype(np.float32)
-        Parameters.of(weights).class_bias[:] = np.log(class_mass + 1e-9)
-        Parameters.of(weights).distance_bias[:] = -np.log1p(np.arange(2 * STRIDE))
+        p = Parameters.of(weights)
+        p.embedding[:, -1] = 1
+        p.output[:, WIDTH - 1] = np.log(class_mass + 1e-9)
+        p.distance_bias[:] = -np.log1p(np.arange(2 * STRIDE))
         return cls(weights, token_class, np.log(probability / class_mass[token_class]).astype(np.float32))
 
     def _forward(self, windows: Windows) -> _Activations:
         p = Parameters.of(self.weights)
         embedded = p.embedding.take(windows.inputs.ravel(), axis=0)
-        keys, own = sliding_window_view(embedded, (2 * STRIDE, WIDTH))[::STRIDE, 0], embedded[STRIDE:]
-        queries = (own @ p.query).reshape(-1, STRIDE, WIDTH)
-        attention = _exponentials(queries @ keys.mT)
+        keys = sliding_window_view(embedded, (2 * STRIDE, WIDTH))[::STRIDE, 0]
+        features = np.empty((2 * WIDTH, windows.targets.size), embedded.dtype)
+        own, context = features[:WIDTH], features[WIDTH:]
+        own[:] = embedded[STRIDE:].T
+        queries = p.query @ own
+        attention = _exponentials(keys @ _by_window(queries))
         attention *= np.exp(p.distance_bias)[_DISTANCE] * _IS_VISIBLE
-        attention[windows.opens_text, :, :STRIDE] = 0
-        attention *= 1 / _row_sums(attention)
-        context = (attention @ keys).reshape(-1, WIDTH)
-        logits = own @ p.own_output.T
-        logits += context @ p.context_output.T
-        logits += p.class_bias
-        return _Activations(keys, own, queries, attention, context, _exponentials(logits))
+        attention[windows.opens_text, :STRIDE] = 0
+        np.matmul(keys.mT, attention, out=_by_window(context))
+        scale = 1 / context[-1]
+        context *= scale
+        return _Activations(keys, queries, attention, scale, features, _exponentials(p.output @ features))
 
     def _target_cells(self, windows: Windows) -> np.ndarray:
-        return np.arange(windows.targets.size) * CLASSES + self.token_class.take(windows.targets.ravel())
+        classes = self.token_class.take(windows.targets.ravel()).astype(np.intp)
+        return classes * len(classes) + np.arange(len(classes))
 
     def token_log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability; zero for padding."""
         odds = self._forward(windows).class_odds
-        of_class = np.log(odds.ravel().take(self._target_cells(windows)) / _row_sums(odds).ravel())
+        of_class = np.log(odds.take(self._target_cells(windows)) / odds.sum(axis=0))
         return (of_class + self.log_share.take(windows.targets.ravel())) * windows.is_token.ravel()
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, end_id: int) -> np.ndarray:
@@ -151,35 +156,37 @@ class AttentionModel(NamedTuple):
         """The rows of ``weights`` that the windows' negative log probability depends on, and its gradient there."""
         p, a = Parameters.of(self.weights), self._forward(windows)
         d_logits = a.class_odds
-        d_logits *= windows.is_token.reshape(-1, 1) / _row_sums(d_logits)
+        d_logits *= windows.is_token.ravel() / d_logits.sum(axis=0)
         d_logits.ravel()[self._target_cells(windows)] -= windows.is_token.ravel()
-        d_context = (d_logits @ p.context_output).reshape(-1, STRIDE, WIDTH)
-        d_scores = d_context @ a.keys.mT
-        d_scores -= _row_sums(d_context * a.context.reshape(d_context.shape))
+        d_own, d_context = (p.output.T @ d_logits).reshape(2, WIDTH, -1)
+        # The context was divided by its own last feature.
+        d_context[-1] -= np.einsum("ij,ij->j", d_context, a.features[WIDTH:])
+        d_context *= a.attention_scale
+        d_scores = a.keys @ _by_window(d_context)
         d_scores *= a.attention
-        d_queries = (d_scores @ a.keys).reshape(-1, WIDTH)
-        d_keys = a.attention.mT @ d_context
-        d_keys += d_scores.mT @ a.queries
-
-        d_embedded = np.zeros((*windows.inputs.shape, WIDTH), self.weights.dtype)
-        d_embedded[1:] = (d_logits @ p.own_output + d_queries @ p.query.T).reshape(-1, STRIDE, WIDTH)
+        d_queries = np.empty_like(a.queries)
+        np.matmul(a.keys.mT, d_scores, out=_by_window(d_queries))
+        d_own += p.query.T @ d_queries
+        d_keys = a.attention @ _by_window(d_context).mT.copy()
+        d_keys += d_scores @ _by_window(a.queries).mT.copy()
+        d_embedded = np.zeros((*windows.inputs.shape, WIDTH), d_keys.dtype)
+        d_embedded[1:] = _by_window(d_own).mT
         d_embedded[1:] += d_keys[:, STRIDE:]
         d_embedded[:-1] += d_keys[:, :STRIDE]
+
         is_used = np.zeros(len(p.embedding), bool)
         is_used[windows.inputs] = True
         tokens, slot = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
         slot[tokens] = np.arange(len(tokens))
         slots = slot.take(windows.inputs.ravel())
-
-        gradient = np.empty((_SECTION_ENDS[-1] + len(tokens), WIDTH), self.weights.dtype)
+        gradient = np.zeros((_SECTIONS[-1] + len(tokens), WIDTH), self.weights.dtype)
         d = Parameters.of(gradient)
-        d.query[:] = a.own.T @ d_queries
-        d.own_output[:] = d_logits.T @ a.own
-        d.context_output[:] = d_logits.T @ a.context
-        d.class_bias[:] = np.ones(len(d_logits), d_logits.dtype) @ d_logits
+        d.query[:] = d_queries @ a.features[:WIDTH].T
+        d.output[:] = d_logits @ a.features.T
         d.distance_bias[:] = np.bincount(_DISTANCE[_IS_VISIBLE], d_scores.sum(axis=0)[_IS_VISIBLE])
-        d.embedding.T[:] = [np.bincount(slots, column) for column in d_embedded.reshape(-1, WIDTH).T]
-        return np.append(np.arange(_SECTION_ENDS[-1]), _SECTION_ENDS[-1] + tokens), gradient
+        for feature in range(WIDTH - 1):
+            np.add.at(d.embedding[:, feature], slots, d_embedded.reshape(-1, WIDTH)[:, feature])
+        return np.append(np.arange(_SECTIONS[-1]), _SECTIONS[-1] + tokens), gradient
 
 
 class Trainer:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_array, flat_bytes, in_slices, list_array, offsets_of, spaced_words, sums
+from tallyhouse.llm.arrays import flat_lists, in_slices, list_array, offsets_of, spaced_words, sums
 from tallyhouse.llm.attention import WIDTH, AttentionModel, Trainer
 from tallyhouse.llm.bpe import BytePairCodec
 from tallyhouse.llm.documents import texts
@@ -31,9 +31,9 @@ FREQUENT_WORDS, _LONGEST_FREQUENT_WORD = 500_000, 64
 SMOOTHING = 0.5
 
 # Every word starts with a space, which leaves the empty string to stand for the end of a text.
-_END = b""
+_END = ""
 
-_COUNTED_BYTES_AT_ONCE = 8 * 2**20
+_COUNTED_BYTES_AT_ONCE = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,11 @@ class WordCounts:
     def of(cls, docs: DataFrame) -> "WordCounts":
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, limit=_COUNTED_BYTES_AT_ONCE):
-                yield pa.record_batch(spaced_words(batch["text"])[0].value_counts().flatten(), ["word", "count"])
+                words = pa.chunked_array(spaced_words(piece["text"])[0] for piece in in_slices([batch]))
+                yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
                 yield pa.record_batch({"word": [_END], "count": [len(batch)]})
 
-        counts = texts(docs).mapInArrow(count, "word binary, count bigint").groupBy("word")
+        counts = texts(docs).mapInArrow(count, "word string, count bigint").groupBy("word")
         table, total, distinct = pin_and_measure(counts.agg(F.sum("count").alias("count")), F.sum("count"), F.count("*"))
         return cls(table, total or 0, distinct)
 
@@ -75,10 +76,10 @@ class LanguageModel:
     network: AttentionModel
 
 
-def _subwords(words: pa.BinaryArray, offsets: np.ndarray, memo: EncodingMemo) -> tuple[np.ndarray, np.ndarray]:
+def _subwords(words: pa.DictionaryArray, offsets: np.ndarray, memo: EncodingMemo) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all runs of words, and each run's offset among them."""
-    data, word_starts = flat_bytes(words)
-    return memo.encode_texts(binary_array(data, word_starts[offsets]))
+    ids, word_offsets = flat_lists(list_array(*memo.encode_texts(words.dictionary)).take(words.indices))
+    return ids, word_offsets[offsets]
 
 
 def _subword_counts(words: WordCounts, codec: BytePairCodec) -> np.ndarray:
@@ -104,7 +105,8 @@ def _trained_on(docs: DataFrame, network: AttentionModel, codec: BytePairCodec,
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, memo, tokens = Trainer(network, learning_rate), EncodingMemo(codec.encode), 0
         for batch in in_slices(batches):
-            ids, offsets = _subwords(*spaced_words(batch["text"]), memo)
+            words, offsets = spaced_words(batch["text"])
+            ids, offsets = _subwords(words.dictionary_encode(), offsets, memo)
             trainer.learn(ids, offsets, len(codec.tokens))
             tokens += len(ids) + len(batch)
         change = trainer.model.weights - network.weights
@@ -159,7 +161,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int =
             counts[found_at.drop_null().to_numpy()] = frequent["count"].filter(found_at.is_valid()).to_numpy()
             gains = np.log10(1 + counts / SMOOTHING).take(distinct.indices.to_numpy())
             n_rare = sums(gains == 0, offsets)
-            log_probabilities = network.log_probabilities(*_subwords(words, offsets, memo), len(codec.tokens))
+            log_probabilities = network.log_probabilities(*_subwords(distinct, offsets, memo), len(codec.tokens))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -172,7 +174,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int =
             )
 
     # A token's gain is what its count adds to the log probability of a token that was never seen.
-    schema = "doc_id bigint, n_tokens bigint, n_frequent bigint, gain double, score double, rare array<binary>"
+    schema = "doc_id bigint, n_tokens bigint, n_frequent bigint, gain double, score double, rare array<string>"
     scored = pin(texts(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).join(model.words.table, "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_gain"))

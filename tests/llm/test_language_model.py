@@ -18,10 +18,16 @@ from tests.support import assert_rows, data_dir, rows_of, sample_rows
 END = 99
 
 
+def free_of_constants(change):
+    Parameters.of(change).embedding[:, -1] = 0
+    return change
+
+
 def random_model(dtype=np.float32):
     pick = np.random.default_rng(3)
     model = AttentionModel.untrained(pick.integers(0, 50, END + 1), np.arange(END + 1))
-    return model._replace(weights=(model.weights + pick.normal(0, 0.4, model.weights.shape)).astype(dtype))
+    noise = free_of_constants(pick.normal(0, 0.4, model.weights.shape))
+    return model._replace(weights=(model.weights + noise).astype(dtype))
 
 
 def flat(texts):
@@ -37,8 +43,8 @@ def plain_log_probability(model, text):
     for at, target in enumerate([*text, END]):
         visible = np.arange(max(0, at // STRIDE - 1) * STRIDE, at + 1)
         keys = p.embedding[[inputs[place] for place in visible]]
-        context = softmax(keys @ (keys[-1] @ p.query) + p.distance_bias[at - visible]) @ keys
-        classes = softmax(p.own_output @ keys[-1] + p.context_output @ context + p.class_bias)
+        context = softmax(keys @ (p.query @ keys[-1]) + p.distance_bias[at - visible]) @ keys
+        classes = softmax(p.output @ np.append(keys[-1], context))
         total += math.log(classes[model.token_class[target]]) + float(model.log_share[target])
     return total
 
@@ -76,6 +82,7 @@ def test_the_gradient_matches_finite_differences():
     for row in range(len(gradient)):
         nudge = np.zeros_like(gradient)
         nudge[row] = pick.normal(0, 1e-6, nudge.shape[1])
+        nudge = free_of_constants(nudge)
         below, above = (model._replace(weights=model.weights + sign * nudge) for sign in (-1, 1))
         change = (below.token_log_probabilities(windows) - above.token_log_probabilities(windows)).sum() / 2
         assert (gradient * nudge).sum() == pytest.approx(change, rel=1e-4, abs=1e-11)
