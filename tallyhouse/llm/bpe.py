@@ -40,7 +40,8 @@ def _split(strings: pa.StringArray) -> pa.ListArray:
     """The matches of the split pattern in each string. A plain word is one match, which needs no search."""
     is_word = pc.match_substring_regex(strings, r"^ ?\p{L}+$").to_numpy(zero_copy_only=False)
     others = map(regex.compile(SPLIT_PATTERN).findall, strings.filter(~is_word).to_pylist())
-    split = pa.concat_arrays([pa.array(others, pa.list_(pa.string())), list_array(strings, np.arange(len(strings) + 1))])
+    unsplit = list_array(strings, np.arange(len(strings) + 1))
+    split = pa.concat_arrays([pa.array(others, unsplit.type), unsplit])
     return split.take(np.where(is_word, np.arange(len(split) - len(strings), len(split)), np.cumsum(~is_word) - 1))
 
 

@@ -26,7 +26,7 @@ LINES_PER_BLOCK = 256
 
 LOCATION = "filename string, offset bigint, length bigint"
 
-_SHARD = "part int, file string, first_key string"
+_SHARD = "part bigint, file string, first_key string"
 
 
 def of_url(url: Column | str) -> Column:
@@ -80,7 +80,7 @@ class CaptureIndex:
                     block = list(islice(lines, lines_per_block))
             with bucket.create(f"{name}.json") as file:
                 file.write(json.dumps(directory).encode())
-            yield pa.record_batch({"part": pa.array([part], pa.int32()), "file": [name], "first_key": [directory[0][0]]})
+            yield pa.record_batch({"part": [part], "file": [name], "first_key": [directory[0][0]]})
 
         details = F.to_json(F.struct("url", "filename", "offset", "length"))
         lines = captures.select(F.concat_ws(" ", url_key("url"), "timestamp", details).alias("line")).orderBy("line")
@@ -98,12 +98,12 @@ class CaptureIndex:
                 directory = json.loads(bucket.read(f"{files[shard]}.json"))
                 block_keys = [key for key, _, _ in directory]
                 found = (
-                    {"file": files[shard], "offset": directory[block][1], "length": directory[block][2], "prefix": prefix}
+                    (files[shard], *directory[block][1:], prefix)
                     for _, prefix in group
                     for block in _parts_holding(prefix, block_keys)
                 )
                 while some := list(islice(found, 10_000)):
-                    yield pa.RecordBatch.from_pylist(some)
+                    yield pa.record_batch(list(zip(*some, strict=True)), ["file", "offset", "length", "prefix"])
 
         ordered = prefixes.select("prefix").dropna().distinct().orderBy("prefix")
         return ordered.mapInArrow(search, "file string, offset bigint, length bigint, prefix string")

@@ -70,8 +70,10 @@ def _seeds(rows: DataFrame, key: Sequence[str], token_hashes: Column, rule: Over
 
         return F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - offsets[-1], F.lit(0))), seed)
 
-    by_mask = evaluate_once(token_hashes, lambda tokens: F.array([of_mask(tokens, *m) for m in enumerate(rule.offsets)]))
-    seeds = rows.select(*key, F.explode(by_mask).alias("seeds"))
+    def by_mask(tokens: Column) -> Column:
+        return F.array([of_mask(tokens, number, offsets) for number, offsets in enumerate(rule.offsets)])
+
+    seeds = rows.select(*key, F.explode(evaluate_once(token_hashes, by_mask)).alias("seeds"))
     return seeds.select(*key, F.posexplode("seeds").alias("at", "seed"))
 
 
@@ -99,7 +101,10 @@ def _verified_overlap(rule: OverlapRule) -> Column:
     needed = F.least(F.size("item_tokens"), F.lit(rule.window - rule.substitutions))
 
     def extent(agreeing: Column) -> Column:
-        opens_window = F.transform(agreeing, lambda at, k: F.when(F.get(agreeing, k + needed - 1) - at < rule.window, k))
+        def if_window_passes(at: Column, rank: Column) -> Column:
+            return F.when(F.get(agreeing, rank + needed - 1) - at < rule.window, rank)
+
+        opens_window = F.transform(agreeing, if_window_passes)
         first, last = F.array_min(opens_window), F.array_max(opens_window) + needed - 1
         return F.struct(
             (F.col("start") + F.get(agreeing, first)).alias("first_token"),

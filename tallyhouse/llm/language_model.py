@@ -53,7 +53,8 @@ class WordCounts:
                 yield pa.record_batch({"word": [_END], "count": [len(batch)]})
 
         counts = texts(docs).mapInArrow(count, "word string, count bigint").groupBy("word")
-        table, total, distinct = pin_and_measure(counts.agg(F.sum("count").alias("count")), F.sum("count"), F.count("*"))
+        counts = counts.agg(F.sum("count").alias("count"))
+        table, total, distinct = pin_and_measure(counts, F.sum("count"), F.count("*"))
         return cls(table, total or 0, distinct)
 
     def frequent(self, limit: int) -> pa.RecordBatch:

@@ -57,12 +57,9 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -
     Repeated rows count as often as they occur. If either side has no n-grams, every ratio is zero, which leaves
     the decision to the counting rules.
     """
-    sides = (
-        docs.select(F.lit(is_trusted).alias("is_trusted"), F.explode(_ngram_buckets(text_of(), buckets)).alias("bucket"))
-        for docs, is_trusted in ((trusted, True), (raw, False))
-    )
-    is_trusted = F.col("is_trusted")
-    counts = DataFrame.union(*sides).groupBy("bucket").agg(F.count_if(is_trusted), F.count_if(~is_trusted)).collect()
+    each_bucket, is_trusted = F.explode(_ngram_buckets(text_of(), buckets)).alias("bucket"), F.col("is_trusted")
+    ngrams = trusted.select(each_bucket, F.lit(True).alias("is_trusted")).union(raw.select(each_bucket, F.lit(False)))
+    counts = ngrams.groupBy("bucket").agg(F.count_if(is_trusted), F.count_if(~is_trusted)).collect()
     trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios = [0.0] * buckets
     if common_total := min(trusted_total, raw_total):

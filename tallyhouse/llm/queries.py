@@ -91,7 +91,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
-    return extract_main_text(read_corpus(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

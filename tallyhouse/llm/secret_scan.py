@@ -50,8 +50,13 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 20),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=6,
+        group=2,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
@@ -131,9 +136,8 @@ class SecretLedger:
         ``key`` names what tells versions apart, such as a path and a commit. One version stands for all that have
         its content, so a mass of copies never meets in one task. Keys may be null, and rows may repeat.
         """
-        rows = versions.select(
-            _blob_id(text_of()).alias("blob_id"), F.xxhash64(*map(quoted, key)).alias("version"), text_of().alias("text")
-        )
+        text, version = text_of(), F.xxhash64(*map(quoted, key))
+        rows = versions.select(_blob_id(text).alias("blob_id"), version.alias("version"), text.alias("text"))
         seen = F.array_intersect(self._versions, F.flatten(F.collect_set("rule_versions"))).alias("seen")
         pending = (
             rows.groupBy("blob_id")
@@ -190,6 +194,7 @@ class SecretLedger:
             old = F.col(f"rows.{quoted(name)}")
             if name not in changes:
                 return old
-            return F.when(findings.isNull(), old).otherwise(changes[name].cast(versions.schema[name].dataType)).alias(name)
+            new = changes[name].cast(versions.schema[name].dataType)
+            return F.when(findings.isNull(), old).otherwise(new).alias(name)
 
         return self._join_findings(versions, _blob_id(text)).select(*map(cleaned, versions.columns))

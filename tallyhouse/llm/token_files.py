@@ -96,7 +96,9 @@ def _sequence_batch(ids: np.ndarray, doc_ids: pa.Array, doc_ends: np.ndarray, la
     )
 
 
-def _sequence_batches(docs: Iterable[pa.RecordBatch], encoder: _TextEncoder, layout: Layout) -> Iterator[pa.RecordBatch]:
+def _sequence_batches(
+    docs: Iterable[pa.RecordBatch], encoder: _TextEncoder, layout: Layout
+) -> Iterator[pa.RecordBatch]:
     """Batches that all have the same number of sequences, except for the last."""
     id_type = np.uint16 if max(encoder.greatest_id, layout.end_id) < 2**16 else np.uint32
     capacity = layout.sequence_length * layout.sequences_per_batch

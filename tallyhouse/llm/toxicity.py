@@ -101,16 +101,15 @@ class Lexicon:
 
 
 # Some plain English insults to start from, and harmless phrases that contain them.
+_INSULTS = "asshole*, bastard*, cretin*, dimwit*, idiot*, imbecil*, jackass*, moron*, scumbag*"
+_THREATS = "drop dead, go to hell, kill yourself"
+_MILD_INSULTS = "dumb, fool, jerk, loser*, scum, shut up, stupid*, trash"
+_HARMLESS = """april fool, drop dead gorgeous, dumb luck, fool proof, idiot proof, jerk chicken, knee jerk, pond scum,
+    soap scum, take out the trash, trash bag*, trash can*"""
+
 STARTER_LEXICON = Lexicon(
-    weights={
-        **dict.fromkeys(["asshole*", "bastard*", "cretin*", "dimwit*", "idiot*", "imbecil*", "jackass*", "moron*"], 1.0),
-        **dict.fromkeys(["scumbag*", "drop dead", "go to hell", "kill yourself"], 1.0),
-        **dict.fromkeys(["dumb", "fool", "jerk", "loser*", "scum", "stupid*", "trash", "shut up"], 0.5),
-    },
-    exceptions=(
-        *("april fool", "drop dead gorgeous", "dumb luck", "fool proof", "idiot proof", "jerk chicken"),
-        *("knee jerk", "pond scum", "soap scum", "trash bag*", "trash can*", "take out the trash"),
-    ),
+    weights=dict.fromkeys(f"{_INSULTS}, {_THREATS}".split(", "), 1.0) | dict.fromkeys(_MILD_INSULTS.split(", "), 0.5),
+    exceptions=re.split(r",\s+", _HARMLESS),
 )
 
 
@@ -206,7 +205,8 @@ def _term_votes(examples: DataFrame) -> DataFrame:
                 cast = voters.append_column("term", terms).filter(is_valid)
                 cast = cast.group_by(["term", "toxic", "text"], use_threads=False).aggregate([([], "count_all")])
                 cast = cast.append_column("votes", pc.min_element_wise(cast["count_all"], _VOTES_PER_DOCUMENT))
-                yield from cast.group_by(["term", "toxic"], use_threads=False).aggregate([("votes", "sum")]).to_batches()
+                totals = cast.group_by(["term", "toxic"], use_threads=False).aggregate([("votes", "sum")])
+                yield from totals.to_batches()
 
     votes = examples.mapInArrow(vote, "term string, toxic boolean, votes_sum bigint").groupBy("term")
     return votes.agg(F.expr("sum(if(toxic, votes_sum, 0)) AS toxic"), F.expr("sum(if(toxic, 0, votes_sum)) AS clean"))

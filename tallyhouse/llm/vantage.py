@@ -60,7 +60,9 @@ class VantageTree:
             is_inside = _distance(points, vantage) <= limit
             pending += [(inner, points[is_inside]), (inner + 1, points[~is_inside])]
 
-    def route(self, home: np.ndarray, visitors: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def route(
+        self, home: np.ndarray, visitors: np.ndarray, radius: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each leaf that is reached, the ``home`` points that belong there, and the points that must visit it."""
         pending = [(0, home, visitors)]
         while pending:

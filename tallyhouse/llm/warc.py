@@ -174,7 +174,7 @@ class WebArchive:
         return self
 
     def read(self, captures: DataFrame) -> DataFrame:
-        """The ``RECORD`` at each ``LOCATION``. A revisit has no ``payload``, but the size and digest of the full one."""
+        """The ``RECORD`` at each ``LOCATION``. A revisit has the size and digest of its payload, but no bytes."""
         bucket, layout = self._bucket, to_arrow_schema(data_type(RECORD))
 
         def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

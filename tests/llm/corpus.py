@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "It's 3 o'clock,  isn't it?\n\n\nWe'll see...   \n",
-    "ÉCOLE Straße İstanbul ΣΟΦΟΣ 日本語のテキスト 👩‍👩‍👧 \x00nul\x1c",
-    "no break    wide　 \u0085 next  line",
+    "ÉCOLE Straße İstanbul ΣΟΦΟΣ 日本語のテキスト 👩\u200d👩\u200d👧 \x00nul\x1c",
+    "no\u00a0break\u00a0 \u2003 wide\u3000 \u0085 next\u2028 line",
     "<|endoftext|> # is ordinary text",
 ]
 

@@ -38,7 +38,7 @@ def encode(codec, texts, memo=None):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0 　'stlreAé1٣.,!日😀", max_size=30), max_size=5))
+@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000'stlreAé1٣.,!日😀", max_size=30), max_size=5))
 def test_awkward_mixtures_encode_as_in_tiktoken(codec, plain, texts):
     assert encode(codec, texts) == list(map(plain, texts))
 

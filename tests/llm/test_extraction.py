@@ -16,6 +16,8 @@ from tallyhouse.llm.html_blocks import page_blocks
 from tests.llm.corpus import pages, prose
 from tests.support import assert_rows, data_dir, rows_of, sample_rows
 
+SOUP = [*"<>/!-[]&#;=\"' x", "<p>", "</p>", "<h1>", "<article>", "<script>", "<![", "<a href"]
+
 
 def texts_of(*documents):
     return main_texts([tuple(page_blocks(document)) for document in documents])
@@ -28,7 +30,8 @@ def line(seed, n_words=30):
 def unmarked_page(number, host=0):
     """A page whose markup says nothing, with a fixed frame, a rotating advert and a reader's comment."""
     blocks = [line(number + 0.1, 5), line(number + 0.2), line(number + 0.3)]
-    page = f"""<div class=a>Welcome to site {host}, {line(-1 - host, 8)}</div><div class=b>{line(-50 - number % 4, 9)}</div>
+    page = f"""<div class=a>Welcome to site {host}, {line(-1 - host, 8)}</div>
+        <div class=b>{line(-50 - number % 4, 9)}</div>
         <div class=c><h1>{blocks[0]}</h1><div><p>{blocks[1]}<p>{blocks[2]}</div></div>
         <div class=d><p>{line(number + 0.4, 12)}</div><div class=e>Page {number} of {line(-99 - host, 20)}</div>"""
     return page, " ".join(blocks)
@@ -62,14 +65,14 @@ def test_the_suffix_array_counts_the_pages_of_every_repeat(streams, length):
         ("<title>t</title><p>un<b>bro</b>ken\n\t line<br>two<p>caf&eacute;&nbsp;&#x41;", "unbroken line two café A"),
         ('<p>a <script>x("</p>")</script>b<style>p{}</style><!-- <p>c --><![if x]><noscript>d</noscript>', "a b"),
         ("<header><h1>Site</h1></header><nav>m</nav><p>text<aside>s</aside><form>f</form><footer>f", "text"),
-        ("<p>out<article><header><h1>Title</h1><p>By me</header><p>in <a href=x>a link</a></article>", "Title in a link"),
+        ("<p>out<article><header><h1>Title</h1><p>By me</header><p>in <a href=x>link</a></article>", "Title in link"),
         ("<article><p>text<article>a reply</article><div id=userComments><p>more</div>end</article>", "text end"),
-        ("<article><h2>Teaser</h2></article><article><h1>Story</h1>text</article><article>Other</article>", "Story text"),
+        ("<article><h2>Also</h2></article><article><h1>Story</h1>text</article><article>Other</article>", "Story text"),
         ("<form><p>top<main><p>text<ul><li><a href=a>Next</a></ul></main></form>", "text"),
         ('<body class="sidebar"><div class="has-sidebar loading"><p>text<p class="top-ad">buy<p hidden>x', "text"),
         ('<div role="banner">b</div><p style="display: none">x</p><table><tr><td>1<td>2</table>', "1 2"),
         ("</div></p><article>" + "<div>" * 5_000 + "deep", "deep"),
-        ("&#" + "9" * 5_000 + "; &#0000000065;", "� A"),
+        ("&#" + "9" * 5_000 + "; &#0000000065;", "\ufffd A"),
     ],
     ids=lambda value: value[:20],
 )
@@ -78,7 +81,7 @@ def test_markup_of_a_single_page(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x", "<p>", "</p>", "<h1>", "<article>", "<script>", "<![", "<a href"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_text(pieces):
     (text,) = texts_of("".join(pieces))
     assert text == " ".join(text.split())
@@ -107,7 +110,8 @@ def test_repeats_give_away_unmarked_templates_however_hosts_are_sharded(spark, s
 
 def test_odd_rows_each_get_a_text(spark):
     long_text = line(1, 200_000)
-    made = [(1, None, None, ""), (2, "", "", ""), (None, "::", "<p>a", "a"), (4, "http://h/", f"<p>{long_text}", long_text)]
+    made = [(1, None, None, ""), (2, "", "", ""), (None, "::", "<p>a", "a")]
+    made += [(4, "http://h/", f"<p>{long_text}", long_text)]
     made += [(5, "http://h/x", f"<p>{line(2)}", line(2))] * 2
     assert_rows(extract_main_text(pages(spark, [row[:3] for row in made])), [(*row[:2], row[3]) for row in made])
     assert_rows(extract_main_text(pages(spark, [])), [])

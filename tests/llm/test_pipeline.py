@@ -28,7 +28,8 @@ def write_tables(spark, folder, rows):
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, codec):
     original = prose(901, 3_000)
     kept = [*CLEAN, (1, original)]
-    dropped = [None, "too short", prose(902, 200).replace(" ", "### "), original, f"{original} more", ITEM + prose(903, 90)]
+    junk = prose(902, 200).replace(" ", "### ")
+    dropped = [None, "too short", junk, original, f"{original} more", ITEM + prose(903, 90)]
     secret = (2, f"{prose(904, 200)} password=opensesame")
     folder = write_tables(spark, tmp_path, [*kept, secret, *enumerate(dropped, 10)])
     tokens = codec.tokens.to_pylist()

@@ -15,7 +15,7 @@ LEXICON = Lexicon({"idiot*": 1.0, "loser": 0.5, "ass": 0.5, "trash": 0.25, "tras
 WEIGHTS = {
     "You IDIOT!!": [1.0],
     "idiots, idiotic\nidiot": [1.0, 1.0, 1.0],
-    "1d10t id!ot іdіоt ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id​iot i̶d̶iot": [1.0] * 7,
+    "1d10t id!ot іdіоt ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id\u200biot i\u0336d\u0336iot": [1.0] * 7,
     "l0$er 1oser loser$$$ @ss": [0.5] * 4,
     "closer class assets losers": [],
     "trash cans and a trash can": [],
