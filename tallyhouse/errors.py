@@ -13,6 +13,14 @@ class MissingTableError(TallyhouseError):
     """A table or export does not exist."""
 
 
+class UnreadableTableError(TallyhouseError):
+    """A table is damaged, or access to it is denied."""
+
+
+class ReadOnlyTableError(TallyhouseError):
+    """A table is derived from a log that only its own stream may change."""
+
+
 class SchemaMismatchError(TallyhouseError):
     """A batch's columns or partitioning do not fit the target."""
 

@@ -1,19 +1,26 @@
 """Jobs that load, reload, publish, copy and transfer tables."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from enum import StrEnum
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
-
-from tallyhouse.errors import EmptyDataError, MissingTableError, RejectedVersionError, SchemaMismatchError
-from tallyhouse.functions.columns import column
+from pyspark.sql.types import StructField, TimestampType
+
+from tallyhouse.errors import (
+    EmptyDataError,
+    MissingTableError,
+    RejectedVersionError,
+    SchemaMismatchError,
+    UnreadableTableError,
+)
+from tallyhouse.functions.columns import column, literal_rows
 from tallyhouse.functions.times import instant, midnight, months_before, today
-from tallyhouse.operators.conform import align_columns, fill_defaults, normalize_binary_columns
+from tallyhouse.operators.conform import align_columns, cast_columns, fill_defaults, normalize_binary_columns
 from tallyhouse.sources.database import Database, DatabaseTable, Values
 from tallyhouse.sources.tables import ReadableTable, StoredTable, Version, WritableTable
 
@@ -44,9 +51,20 @@ class Transfer(NamedTuple):
 
 def table_status(table: ReadableTable) -> TableStatus:
     """Whether a table has rows, has none or does not exist. The probe stops at the first row."""
-    if not table.exists():
-        return TableStatus.MISSING
-    return TableStatus.EMPTY if table.read().isEmpty() else TableStatus.FILLED
+    try:
+        if not table.exists():
+            return TableStatus.MISSING
+        return TableStatus.EMPTY if table.read().isEmpty() else TableStatus.FILLED
+    except (Py4JJavaError, PySparkException, ValueError) as error:
+        raise UnreadableTableError(f"{table.name} cannot be read") from error
+
+
+def status_report(spark: SparkSession, tables: Mapping[str, ReadableTable]) -> DataFrame:
+    """The ``table_name`` and ``status`` of each table, and whether it ``has_rows``, which is null if it is missing."""
+    has_rows = {TableStatus.FILLED: True, TableStatus.EMPTY: False, TableStatus.MISSING: None}
+    statuses = {name: table_status(table) for name, table in tables.items()}
+    rows = [(name, str(status), has_rows[status]) for name, status in statuses.items()]
+    return literal_rows(spark, rows, "table_name string, status string, has_rows boolean")
 
 
 def append_batch(
@@ -57,10 +75,13 @@ def append_batch(
 ) -> int:
     """Append a batch to an existing table and return its number of rows. An empty batch changes nothing.
 
-    Omitted columns take their defaults, and so do null values unless ``null_as_default`` is off.
+    In a stored table, omitted columns take their defaults, and so do null values unless ``null_as_default`` is
+    off. A database gets only the batch's columns, nulls included, and fills the others itself.
     """
     schema = target.schema
     aligned = align_columns(batch, schema.names, by)
+    if isinstance(target, DatabaseTable):
+        return target.append(cast_columns(aligned, {name: schema[name].dataType for name in aligned.columns}))
     return 0 if aligned.isEmpty() else target.append(fill_defaults(aligned, schema, null_as_default))
 
 
@@ -87,15 +108,16 @@ def stage_and_swap(
 ) -> int:
     """Write a new version aside, check what was written and only then make it the live one.
 
-    An empty candidate, or one that fails any of the named ``checks``, raises
-    :class:`RejectedVersionError`. The former content stays available as ``live.version(back=1)``, and
-    ``live.swap_back()`` reinstates it.
+    An empty candidate, or one that fails any of the named ``checks``, raises :class:`RejectedVersionError`, and
+    its files are listed for clean-up. The former content stays available as ``live.previous_version()`` until
+    the next swap, and ``live.swap_back()`` reinstates it.
     """
     load = live.stage(candidate, None if live.exists() else Version(candidate.schema))
     if not load.row_count:
         raise RejectedVersionError(f"the candidate for {live.name} has no rows")
     for name, passes in (checks or {}).items():
         if not passes(live.read(load.content)):
+            live.discard(load)
             raise RejectedVersionError(f"the candidate for {live.name} failed the check {name!r}")
     return live.publish(load)
 
@@ -114,17 +136,6 @@ def copy_partitions(source: StoredTable, target: StoredTable, truncate: bool = T
     return target.replace(source.read()) if truncate else target.append(source.read())
 
 
-def compact(table: StoredTable, min_loads: int = 8) -> int:
-    """Rewrite the partitions that have been appended to at least ``min_loads`` times into few large files."""
-    base = table.version()
-    loads = Counter(map(base.partition_of, base.folders))
-    crowded = base.only({partition for partition, count in loads.items() if count >= min_loads})
-    if not crowded.folders:
-        return 0
-    rows = table.read(crowded)
-    return table.rewrite(crowded, base.clustered(rows) if base.partition_by else rows.hint("rebalance"))
-
-
 def trailing_months(rows: DataFrame, depth: Depth, as_of: date) -> DataFrame:
     """The rows strictly later than the start, in UTC, of the day ``depth.months`` before ``as_of``."""
     first_day, kind = months_before(as_of, depth.months), rows.schema[depth.column].dataType
@@ -138,7 +149,8 @@ def transfer_table(
     """Recreate a table elsewhere with all its rows, or with those of the last months.
 
     A missing or empty source is refused, and emptiness is tested before the date filter. The old target
-    stays readable until the copy is complete.
+    stays readable until the copy is complete. Between stored tables, the whole definition is copied too: types,
+    partitioning, sort key, defaults and comments.
     """
     status = table_status(source)
     if status is TableStatus.MISSING:
@@ -146,10 +158,47 @@ def transfer_table(
     if status is TableStatus.EMPTY:
         raise EmptyDataError(f"the source {source.name} has no rows")
     before = table_status(target)
-    copied = target.recreate(trailing_months(source.read(), depth, as_of or today()) if depth else source.read())
+    rows = trailing_months(source.read(), depth, as_of or today()) if depth else source.read()
+    is_stored = isinstance(source, StoredTable) and isinstance(target, StoredTable)
+    copied = target.recreate(rows, like=source.version()) if is_stored else target.recreate(rows)
     return Transfer(status, before, TableStatus.FILLED if copied else TableStatus.EMPTY, copied)
 
 
+def migrate_tables(spark: SparkSession, source: str, destination: str, names: Sequence[str]) -> DataFrame:
+    """Transfer the named stored tables from one folder to another; a missing or empty one stops no other.
+
+    The report has each ``table_name`` with its ``copied_rows``, or with the ``refusal`` that left its target alone.
+    """
+    outcomes = []
+    for name in dict.fromkeys(names):
+        try:
+            transfer = transfer_table(*(StoredTable(spark, f"{folder}/{name}") for folder in (source, destination)))
+            outcomes.append((name, transfer.copied_rows, None))
+        except (MissingTableError, EmptyDataError) as refusal:
+            outcomes.append((name, None, str(refusal)))
+    return literal_rows(spark, outcomes, "table_name string, copied_rows bigint, refusal string")
+
+
+def describe_table(table: StoredTable) -> DataFrame:
+    """Each column's places in the definition, its default and comment, and its numbers of rows and nulls."""
+    version = table.version()
+
+    def described(field: StructField) -> Column:
+        lists = {"column_no": version.schema.names, "partition_no": [version.partition_by], "sort_no": version.sort_by}
+        places = {name: own.index(field.name) + 1 if field.name in own else None for name, own in lists.items()}
+        default, comment = (F.lit(field.metadata.get(key)).cast("string") for key in ("default", "comment"))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            *(F.lit(place).cast("int").alias(name) for name, place in places.items()),
+            F.regexp_replace(default, "^'([^']*)'$", "$1").alias("default_text"),
+            comment.alias("column_comment"),
+            F.count("*").alias("row_count"),
+            F.count_if(column(field.name).isNull()).alias("null_count"),
+        )
+
+    return table.read(version).agg(F.array(*map(described, version.schema)).alias("all")).select(F.inline("all"))
+
+
 def extract_and_load(
     database: Database, query: str, values: Values, target: StoredTable, split_by: str | None = None
 ) -> int:

@@ -1,6 +1,6 @@
 """Removing rows from stored tables: by age, or by a condition that must not empty the table."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StructField, TimestampType
 
 from tallyhouse.errors import DeleteRefusedError
 from tallyhouse.functions.columns import column, literal_rows
-from tallyhouse.functions.times import instant, wall_clock
+from tallyhouse.functions.times import aware, instant, midnight, months_before, wall_clock
 from tallyhouse.sources.tables import Partition, StoredTable, Version
 
 
@@ -62,22 +62,42 @@ def _utc_clock(field: StructField) -> Column:
     return wall_clock(value) if isinstance(field.dataType, TimestampType) else value.cast("timestamp_ntz")
 
 
+def _day_as(field: StructField, day: date) -> Column:
+    """The start of a day as a literal of a column's own type, with which a scan can skip files and row groups."""
+    if isinstance(field.dataType, IntegralType):
+        return F.lit(int(f"{day:%Y%m%d}"))
+    return instant(midnight(day)) if isinstance(field.dataType, TimestampType) else F.lit(day).cast(field.dataType)
+
+
 def expire_rows(table: StoredTable, since: str, as_of: datetime, months: int = 0, days: int = 0) -> DataFrame:
     """Remove the rows whose time to live has run out at ``as_of``.
 
     It runs in UTC calendar months and days from the column ``since``: a date, a timestamp or a yyyyMMdd
-    number. Rows without such a time stay. The report has ``kept_rows`` and ``expired_rows`` for every
-    partition that had rows.
+    number. Rows without such a time stay. Plain bounds on that column reach the scan, so young data is not read.
+
+    The report has ``kept_rows`` and ``expired_rows`` for every partition that had rows. It is lazy: the rows of
+    untouched partitions are counted only if it is used.
     """
     if min(months, days) < 0 or not months + days:
         raise ValueError("the time to live must be positive")
     base = table.version()
-    expiry = _utc_clock(base.schema[since]) + F.make_interval(months=F.lit(months), days=F.lit(days))
+    field, rows = base.schema[since], table.read(base)
+    expiry = _utc_clock(field) + F.make_interval(months=F.lit(months), days=F.lit(days))
     doomed = (expiry <= wall_clock(instant(as_of))).eqNullSafe(True)
-    tallies = _tally(table, base, doomed)
+
+    # Adding months moves the last days of a long month to the end of a short one, so the boundary is not sharp.
+    boundary = months_before(aware(as_of).date() - timedelta(days=days), months)
+    may_go = column(since) < _day_as(field, boundary + timedelta(days=4 if months else 1))
+    may_stay = (column(since) >= _day_as(field, boundary)) | column(since).isNull()
+    expired = dict(rows.where(may_go & doomed).groupBy(base.partition_text()).count().collect())
+    survivors = table.read(base.only(expired)).where(may_stay & ~doomed)
+    kept = dict(survivors.groupBy(base.partition_text()).count().collect())
+    tallies = [Tally(partition, kept.get(partition, 0), count) for partition, count in expired.items()]
     _remove(table, base, doomed, tallies)
 
+    untouched = table.read(base.only(set(map(base.partition_of, base.folders)) - set(expired)))
     report = literal_rows(table.spark, tallies, "partition string, kept_rows bigint, expired_rows bigint")
+    report = report.union(untouched.groupBy(base.partition_text()).agg(F.count("*"), F.lit(0)))
     partitioning = [base.schema[base.partition_by]] if base.partition_by else []
-    typed = [F.col("partition").cast(field.dataType).alias(field.name) for field in partitioning]
+    typed = [F.col("partition").cast(own.dataType).alias(own.name) for own in partitioning]
     return report.select(*typed, "kept_rows", "expired_rows")

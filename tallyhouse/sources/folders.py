@@ -30,6 +30,11 @@ class Location:
         entries = self._filesystem.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def file_sizes(self, name: str) -> list[int]:
+        """The bytes of each data file in a folder."""
+        entries = self._filesystem.listStatus(self._child(name))
+        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
     def read_text(self, name: str) -> str:
         stream = self._filesystem.open(self._child(name))
         try:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from tallyhouse.errors import ConcurrentWriteError, MissingTableError, ReadOnlyTableError, SchemaMismatchError
 from tallyhouse.functions.columns import column, data_type, quoted
 from tallyhouse.sources.folders import Location, VersionLog
 
@@ -88,7 +88,11 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """A table's definition and content at one time."""
+    """A table's definition and content at one time.
+
+    ``previous`` is the number of the version that was live when all content was last exchanged. A table with a
+    ``merge`` statement has no folders of its own; see :meth:`StoredTable.create_merged`.
+    """
 
     schema: StructType
     partition_by: str | None = None
@@ -96,6 +100,8 @@ class Version:
     folders: Sequence[str] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
     number: int = 0
+    previous: int = 0
+    merge: str | None = None
 
     def has(self, mark: Mark | None) -> bool:
         return mark is not None and mark.writer in self.marks and mark.position <= self.marks[mark.writer]
@@ -150,11 +156,17 @@ class StoredTable:
     def exists(self) -> bool:
         return self._log.latest() > 0
 
-    def version(self, back: int = 0) -> Version:
-        """The live version, or the one ``back`` changes before it."""
-        number = self._log.latest() - back
-        if number < 1:
-            raise MissingTableError(f"{self.name} has no {'earlier version' if back else 'table'}")
+    def version(self) -> Version:
+        """The live version."""
+        return self._version(self._log.latest(), "does not exist")
+
+    def previous_version(self) -> Version:
+        """What the last swap, reload or truncation replaced. Appends and deletes since then do not matter."""
+        return self._version(self.version().previous, "has no previous version")
+
+    def _version(self, number: int, otherwise: str) -> Version:
+        if not number:
+            raise MissingTableError(f"{self.name} {otherwise}")
         record = self._log.read(number)
         return Version(**{**record, "schema": StructType.fromJson(record["schema"])})
 
@@ -169,6 +181,8 @@ class StoredTable:
     def read(self, part: Version | None = None) -> DataFrame:
         """The live rows, or those of a given version or part of one. Later changes do not affect them."""
         part = part or self.version()
+        if part.merge:
+            return self.spark.sql(part.merge, log=self._merged_log().read())
         if not part.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in part.schema))
         reader = self.spark.read.schema(part.schema).option("basePath", f"{self.name}/data")
@@ -186,9 +200,33 @@ class StoredTable:
             self._record(Version(schema, partition_by, list(sort_by)))
         return self
 
+    def create_merged(self, log_schema: StructType, sort_by: Sequence[str], merge: str) -> "StoredTable":
+        """Define the table as a SQL statement over a ``{log}`` of changes, unless it exists, and return that log.
+
+        A stream can then append cheaply to the log, while every reader of the table gets the merged state.
+        """
+        if self.exists() and not self.version().merge:
+            raise SchemaMismatchError(f"{self.name} exists and is not merged from a log")
+        log = self._merged_log().create(log_schema, sort_by=sort_by)
+        if not self.exists():
+            self._record(Version(self.spark.sql(merge, log=log.read()).schema, merge=merge))
+        return log
+
+    def _merged_log(self) -> "StoredTable":
+        return StoredTable(self.spark, f"{self.name}/log")
+
+    def _writable(self, version: Version) -> Version:
+        if version.merge:
+            raise ReadOnlyTableError(f"{self.name} is kept by a stream; copy it to change it")
+        return version
+
+    def file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file in one of a version's folders."""
+        return self._location.file_sizes(f"data/{folder}")
+
     def stage(self, rows: DataFrame, base: Version | None = None) -> Load:
         """Write rows in the table's layout, without a shuffle, where no reader sees them."""
-        base = base or self.version()
+        base = self._writable(base or self.version())
         if sorted(rows.columns) != sorted(base.schema.names):
             raise SchemaMismatchError(f"{self.name} has the columns {base.schema.names}, not {rows.columns}")
         typed = _in_shape(rows, base.schema.toNullable())
@@ -207,12 +245,20 @@ class StoredTable:
 
     def publish(self, load: Load, mark: Mark | None = None) -> int:
         """Make a staged load the whole content, unless the table has changed since it was staged."""
-        self._record(load.content, mark)
+        self._record(dataclasses.replace(load.content, previous=load.content.number), mark)
         return load.row_count
 
+    def discard(self, load: Load) -> None:
+        """Give up a staged load, so that it is listed among the :meth:`retired_folders`."""
+        rejected = self._rejected_log()
+        rejected.write(rejected.latest() + 1, {"folders": list(load.content.folders)})
+
+    def _rejected_log(self) -> VersionLog:
+        return VersionLog(Location(self.spark, f"{self.name}/_rejected"))
+
     def rewrite(self, part: Version, rows: DataFrame | None = None, mark: Mark | None = None) -> int:
         """Replace a part of the table by ``rows`` in one step, leaving all other files alone."""
-        if part.has(mark):
+        if self._writable(part).has(mark):
             return 0
         added, row_count = (part.with_folders([]), 0) if rows is None else self.stage(rows, part)
         if part.folders or added.folders or mark:
@@ -231,25 +277,35 @@ class StoredTable:
         load = self.stage(rows)
         return self.publish(load) if load.row_count else 0
 
-    def recreate(self, rows: DataFrame) -> int:
-        return self.publish(self.stage(rows, Version(rows.schema, number=self._log.latest())))
+    def recreate(self, rows: DataFrame, like: Version | None = None) -> int:
+        """Replace rows and definition. That is the one of ``like``, or else just the schema of ``rows``."""
+        like = like or Version(rows.schema)
+        definition = Version(like.schema, like.partition_by, like.sort_by, number=self._log.latest())
+        return self.publish(self.stage(rows, definition))
 
     def truncate(self) -> None:
-        self._record(self.version().with_folders([]))
+        self.publish(Load(self._writable(self.version()).with_folders([]), 0))
 
     def swap_back(self) -> None:
-        """Exchange the live version with the one before it."""
-        previous = self.version(back=1)
-        self._record(dataclasses.replace(previous, number=previous.number + 1))
+        """Exchange the live version with the previous one. Doing so again undoes it, so no row is lost."""
+        live = self.version()
+        previous = self._version(live.previous, "has no previous version")
+        self._record(dataclasses.replace(previous, number=live.number, previous=live.number))
 
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
-        """Published folders that none of the newest ``keep_versions`` versions needs any more."""
+        """Rejected loads, and the folders that neither the newest ``keep_versions`` nor the previous version needs."""
         if keep_versions < 1:
             raise ValueError("the live version is always kept")
-        needed, seen = set(), set()
+        rejected, needed, seen, previous = self._rejected_log(), set(), set(), 0
+        for number in range(rejected.latest(), 0, -1):
+            seen.update(rejected.read(number)["folders"])
         for age, number in enumerate(range(self._log.latest(), 0, -1)):
-            (needed if age < keep_versions else seen).update(self._log.read(number)["folders"])
-        return [f"{self.name}/data/{folder}" for folder in sorted(seen - needed)]
+            record = self._log.read(number)
+            previous = previous if age else record.get("previous")
+            (needed if age < keep_versions or number == previous else seen).update(record["folders"])
+        log = self._merged_log()
+        of_log = log.retired_folders(keep_versions) if log.exists() else []
+        return [*(f"{self.name}/data/{folder}" for folder in sorted(seen - needed)), *of_log]
 
     def _exchange(self, part: Version, added: Sequence[str], mark: Mark | None) -> None:
         """Swap folders in whatever version is live by now, as long as that still has the ones to go."""

@@ -5,7 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.errors import DeliveryError, EmptyDataError, MissingParameterError
+from tallyhouse.errors import (
+    DeliveryError,
+    EmptyDataError,
+    MissingParameterError,
+    SchemaMismatchError,
+    UnreadableTableError,
+)
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.operators.loading import append_batch, extract_and_load, table_status, transfer_table, write_back
 from tallyhouse.operators.statements import run_statement
@@ -53,7 +59,7 @@ def test_an_empty_or_failed_reload_keeps_the_rows(spark, database):
     assert_rows(target.read(), ROWS)
     write_back(target, batch, "reload")
     append_batch(target, batch.select("day", "id"))
-    assert_rows(target.read(), [ROWS[0], (1, b"", Decimal(0), date(2024, 5, 31))])
+    assert_rows(target.read(), [ROWS[0], (1, None, None, date(2024, 5, 31))])
     assert table_names(database) == ["PRICES"]
 
 
@@ -133,3 +139,19 @@ def test_a_callers_table_exists_for_one_query_only(spark):
     own = {"attrs": literal_rows(spark, rows, "id int, attr string")}
     assert_rows(run_statement(spark, "WITH kept AS (SELECT * FROM attrs) SELECT * FROM kept", tables=own), rows)
     assert spark.table("attrs").count() == 3 and spark.catalog.listTables() == before
+
+
+def test_the_database_fills_omitted_columns_and_a_supplied_null_stays(spark, database):
+    database.execute("""CREATE TABLE log ("id" INT GENERATED ALWAYS AS IDENTITY, "origin" VARCHAR(9) DEFAULT 'service',
+        "model" VARCHAR(9) DEFAULT 'unknown', "n" BIGINT)""")
+    target, batch = database.table("log"), literal_rows(spark, [(7, None)], "n int, model string")
+    assert [append_batch(target, rows) for rows in (batch, batch.select("n"), batch.limit(0))] == [1, 1, 0]
+    with pytest.raises(SchemaMismatchError):
+        append_batch(target, batch.toDF("n", "other"))
+    assert_rows(target.read(), [(1, "service", None, 7), (2, "service", "unknown", 7)])
+
+
+def test_only_a_missing_table_is_called_missing(database):
+    assert [table_status(database.table(name)) for name in ("absent", "nowhere.absent")] == ["missing"] * 2
+    with pytest.raises(UnreadableTableError, match="not a name"):
+        table_status(database.table("not a name"))

@@ -15,10 +15,12 @@ from tallyhouse.errors import (
     MissingTableError,
     RejectedVersionError,
     SchemaMismatchError,
+    UnreadableTableError,
 )
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.functions.times import local_date, month_key
 from tallyhouse.operators import loading
+from tallyhouse.operators.compaction import FAN_IN, compact
 from tallyhouse.operators.conform import with_defaults
 from tallyhouse.operators.retention import expire_rows, guarded_delete
 from tallyhouse.sources.tables import Mark, ParquetTable
@@ -75,7 +77,7 @@ def test_compaction_merges_only_crowded_partitions(table, rows):
     stored = table().create(SCHEMA, "part")
     for batch in (rows((0, "calm"), (1, "busy")), rows((2, "busy")), rows((3, "busy"))):
         stored.append(batch)
-    assert [loading.compact(stored, min_loads=3) for _ in range(2)] == [3, 0]
+    assert [compact(stored, min_loads=3) for _ in range(2)] == [3, 0]
     assert_rows(stored.read(), [(0, "calm"), (1, "busy"), (2, "busy"), (3, "busy")])
     assert len(files_of(stored.read())) == 2
 
@@ -144,7 +146,7 @@ def test_only_checked_candidates_go_live_and_a_swap_can_be_undone(table, rows):
     assert_rows(live.read(), [(2, "second")])
     live.swap_back()
     assert_rows(live.read(), [(1, "first")])
-    assert_rows(live.read(live.version(back=1)), [(2, "second")])
+    assert_rows(live.read(live.previous_version()), [(2, "second")])
 
 
 @pytest.mark.parametrize(("truncate", "kept"), [(True, []), (False, [(1, "feb"), (2, "mar")])])
@@ -203,3 +205,69 @@ def test_retention_rewrites_only_partly_expired_partitions(spark, table):
     version = stored.version()
     assert_rows(expire_rows(stored, "at", as_of, months=3), [(202311, 1, 0), (202312, 1, 0)])
     assert stored.version() == version
+
+
+def test_retention_pushes_its_bounds_to_the_scan_and_never_opens_young_partitions(spark, table, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    monkeypatch.setattr(frame, "collect", lambda rows, run=frame.collect: plans.append(plan_of(rows)) or run(rows))
+    days = [(date(2024, 5, day), utc(f"2024-05-{day}")) for day in (10, 20, 30)]
+    stored = table().create("day date, at timestamp", "day")
+    stored.append(literal_rows(spark, days, stored.schema))
+    expire_rows(stored, "at", utc("2024-05-18"), days=7)
+    assert "LessThan(at," in plans[0] and "GreaterThanOrEqual(at," in plans[1]
+    Path(files_of(stored.read())[-1]).write_bytes(b"made unreadable for the test")
+    expire_rows(stored, "day", utc("2024-05-28"), days=7)
+    assert stored.partitions() == {"2024-05-30"}
+
+
+def test_the_previous_version_outlasts_later_commits_and_rejected_loads_are_listed(table, rows):
+    live = table()
+    for number in (1, 2):
+        loading.stage_and_swap(live, rows((number, "swapped")))
+    for number in (3, 4):
+        live.append(rows((number, "appended")))
+    assert live.retired_folders() == []
+    with pytest.raises(RejectedVersionError):
+        loading.stage_and_swap(live, rows((5, "rejected")), {"never": lambda _: False})
+    (rejected,) = live.retired_folders()
+    assert_rows(live.spark.read.parquet(rejected), [(5, "rejected")])
+    live.swap_back()
+    assert_rows(live.read(), [(1, "swapped")])
+    live.swap_back()
+    assert_rows(live.read(), [(2, "swapped"), (3, "appended"), (4, "appended")])
+
+
+def test_a_migration_keeps_whole_definitions_and_passes_over_refused_sources(spark, table, rows, tmp_path):
+    schema = with_defaults("id int COMMENT 'the key', part string", {"part": "'ALL'"})
+    table("old/full").create(schema, "part", ["id"]).append(rows((2, "a"), (1, None)))
+    table("old/empty").create(SCHEMA)
+    for name in ("full", "empty"):
+        table(f"new/{name}").recreate(rows((9, "before")))
+    report = loading.migrate_tables(spark, tmp_path / "old", tmp_path / "new", ["absent", "empty", "full"])
+    assert_rows(report.select("table_name", "copied_rows"), [("absent", None), ("empty", None), ("full", 2)])
+    described = [("id", 1, None, 1, None, "the key", 2, 0), ("part", 2, 1, None, "ALL", None, 2, 1)]
+    assert_rows(loading.describe_table(table("new/full")), described)
+    assert_rows(table("new/empty").read(), [(9, "before")])
+
+
+def test_a_status_report_tells_empty_from_missing_and_names_a_damaged_table(spark, table, rows):
+    tables = {name: table(name) for name in ("nulls", "emptied", "absent")}
+    for name in ("nulls", "emptied"):
+        tables[name].recreate(rows((None, None)))
+    tables["emptied"].truncate()
+    expected = [("nulls", "filled", True), ("emptied", "empty", False), ("absent", "missing", None)]
+    assert_rows(loading.status_report(spark, tables), expected)
+    Path(files_of(tables["nulls"].read())[0]).write_bytes(b"made unreadable for the test")
+    with pytest.raises(UnreadableTableError, match="nulls"):
+        loading.status_report(spark, tables)
+
+
+def test_compaction_aims_at_its_file_size_and_merges_large_loads_only_when_they_are_many(spark, table):
+    stored, batch = table().create("n bigint"), spark.range(8_000, numPartitions=16).selectExpr("xxhash64(id) AS n")
+    stored.append(batch)
+    assert [compact(stored, target_bytes=30_000) for _ in range(2)] == [8_000, 0]
+    assert len(files_of(stored.read())) == 2
+    for loads in range(2, FAN_IN + 1):
+        stored.append(batch.selectExpr(f"xxhash64(n, {loads}) AS n").coalesce(1))
+        assert compact(stored, target_bytes=30_000) == (8_000 * FAN_IN if loads == FAN_IN else 0)
+    assert len(stored.version().folders) == 1
