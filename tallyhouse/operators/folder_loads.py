@@ -6,8 +6,8 @@ Files of an unsupported type are listed in the quarantine too.
 By default both tables mirror the folder, so a rerun replaces them and doubles nothing. Where files never
 change once they have arrived, ``only_new`` appends just those that have not been loaded yet.
 
-Without a schema, columns and types are inferred. A guessed type is no reason to refuse a record, so a value
-that does not fit is then null in its column and keeps its text in the JSON column ``unconverted``.
+Without a schema, columns are inferred, with types that hold all of their values. With a ``min_share`` below 1,
+a type need hold only that share; any other value is then null and keeps its text in the JSON column ``unconverted``.
 """
 
 from collections.abc import Callable, Sequence
@@ -81,10 +81,10 @@ def validate_records(records: DataFrame, schema: StructType, numbers: Numbers) -
     )
 
 
-def _with_inferred_types(listing: Listing, kind: _Format) -> DataFrame:
+def _with_inferred_types(listing: Listing, kind: _Format, min_share: float) -> DataFrame:
     names = column_names(listing.headers(kind.suffix, kind.header_of))
     records = pin(kind.records(listing, StructType([StructField(name, StringType()) for name in names])))
-    schema = infer_schema(records, names, reserved=[*kind.origin, "unconverted"])
+    schema = infer_schema(records, names, [*kind.origin, "unconverted"], min_share)
     return _typed(records, schema, Numbers.EXACT).drop("cells")
 
 
@@ -103,13 +103,14 @@ def _load(
     target: StoredTable,
     quarantine: StoredTable,
     only_new: bool,
+    min_share: float,
 ) -> FolderLoad:
     if only_new and schema is None:
         raise ValueError("loading only new files needs a declared schema")
     appending = only_new and target.exists() and quarantine.exists()
     listing = Listing(target.spark, folder, prefix, skip=target.read() if appending else None)
     if schema is None:
-        records, columns = _with_inferred_types(listing, kind), [*kind.origin, "row.*", "unconverted"]
+        records, columns = _with_inferred_types(listing, kind, min_share), [*kind.origin, "row.*", "unconverted"]
     else:
         schema, columns = data_type(schema), [*kind.origin, "row.*"]
         records = validate_records(kind.records(listing, schema), schema, kind.numbers)
@@ -133,9 +134,10 @@ def load_csv_folder(
     target: StoredTable,
     quarantine: StoredTable,
     only_new: bool = False,
+    min_share: float = 1.0,
 ) -> FolderLoad:
     """Load the CSV files under a key prefix, each by its own header. A number must fit its type exactly."""
-    return _load(_CSV, folder, prefix, schema, target, quarantine, only_new)
+    return _load(_CSV, folder, prefix, schema, target, quarantine, only_new, min_share)
 
 
 def load_workbook_folder(
@@ -145,9 +147,10 @@ def load_workbook_folder(
     target: StoredTable,
     quarantine: StoredTable,
     only_new: bool = False,
+    min_share: float = 1.0,
 ) -> FolderLoad:
     """Load the first sheet of each workbook under a key prefix; rows also carry their ``sheet_row``.
 
     Spreadsheets store binary fractions, so decimals are rounded half up instead of being refused.
     """
-    return _load(_WORKBOOK, folder, prefix, schema, target, quarantine, only_new)
+    return _load(_WORKBOOK, folder, prefix, schema, target, quarantine, only_new, min_share)

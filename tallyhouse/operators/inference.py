@@ -16,9 +16,6 @@ from tallyhouse.functions.columns import data_type
 
 MAX_COLUMNS = 16_384
 
-# A column is typed if this share of its values is of one kind; a few slips should not turn it into text.
-MIN_SHARE_OF_KIND = 0.95
-
 _PLAIN_NUMBER = r"^[+-]?(0|[1-9]\d*)(?:\.(\d+))?\z"
 
 
@@ -53,12 +50,12 @@ def _kind_of(cell: Column) -> Column:
     return kind.otherwise("string")
 
 
-def _choose_type(profiles: Sequence[Row]) -> str:
+def _choose_type(profiles: Sequence[Row], min_share: float) -> str:
     counts = Counter({profile.kind: profile.cells for profile in profiles})
     if "double" in counts:
         counts["double"] += counts.pop("decimal", 0)
     kind = max(counts, key=counts.get, default="string")
-    if "code" in counts or counts[kind] < MIN_SHARE_OF_KIND * counts.total():
+    if "code" in counts or counts[kind] < min_share * counts.total():
         return "string"
     if kind != "decimal":
         return kind
@@ -68,13 +65,18 @@ def _choose_type(profiles: Sequence[Row]) -> str:
     return f"decimal({digits + scale},{scale})" if digits + scale <= 38 else "string"
 
 
-def infer_schema(records: DataFrame, names: Sequence[str], reserved: Sequence[str] = ()) -> StructType:
-    """One field per position of the text arrays ``cells``, with the narrowest type that suits its values."""
+def infer_schema(
+    records: DataFrame, names: Sequence[str], reserved: Sequence[str] = (), min_share: float = 1.0
+) -> StructType:
+    """One field per position of the text arrays ``cells``, with the narrowest type that holds all its values.
+
+    A ``min_share`` below 1 settles for a type that holds that share of them, so a few slips do not make it text.
+    """
     cells = records.select(F.posexplode("cells").alias("position", "cell")).where(F.col("cell").isNotNull())
     digits, scale = (F.max(F.length(F.regexp_extract("cell", _PLAIN_NUMBER, part))) for part in (1, 2))
     kinds = cells.groupBy("position", _kind_of(F.col("cell")).alias("kind"))
     profiles = defaultdict(list)
     for profile in kinds.agg(F.count("*").alias("cells"), digits.alias("digits"), scale.alias("scale")).collect():
         profiles[profile.position].append(profile)
-    fields = enumerate(_distinguishable(names, reserved))
-    return StructType([StructField(name, data_type(_choose_type(profiles[position]))) for position, name in fields])
+    types = (data_type(_choose_type(profiles[position], min_share)) for position in range(len(names)))
+    return StructType(list(map(StructField, _distinguishable(names, reserved), types)))

@@ -9,22 +9,29 @@ import codecs
 import csv
 import io
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.objects import Bucket, Listing
-from tallyhouse.sources.records import RECORD_SCHEMA, record_batch
+from tallyhouse.sources.records import RECORD_SCHEMA, numbered_repeats, record_batch
 
 SUFFIX = ".csv"
 PIECE_BYTES = 32 * 2**20
 
+_PIECE = "object_key string, start bigint, end bigint, starts_open boolean, may_end_open boolean"
+
+_UNCLOSED = "quoted field is not closed"
+
 # RFC 4180 quoting, nothing trimmed, and instants in UTC with all their digits.
 _DIALECT = {
     "header": "true",
@@ -42,7 +49,7 @@ _DIALECT = {
 
 # A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary character.
 _REST_OF_QUOTED = rb'(?:[^"]++|"")*+"'
-_QUOTE = rb'(?<![^,\r\n])"' + _REST_OF_QUOTED + rb'|(?<=[^,\r\n])"'
+_QUOTE = rb'(?<![^,\n])"' + _REST_OF_QUOTED + rb'|(?<=[^,\n])"'
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|' + _QUOTE + rb")*+")
 _REST_OF_OPEN_RECORD = re.compile(_REST_OF_QUOTED + rb'(?:[^"\n]++|' + _QUOTE + rb")*+\n")
 _RECORD_OR_OPEN_END = re.compile(rb'(?:[^"\n]++|' + _QUOTE + rb")*+(?:\n|\Z)|(.+)", re.DOTALL)
@@ -50,7 +57,8 @@ _RECORD_OR_OPEN_END = re.compile(rb'(?:[^"\n]++|' + _QUOTE + rb")*+(?:\n|\Z)|(.+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV files, each with a header, to a folder that does not exist yet."""
-    rows.write.options(**_DIALECT).csv(folder)
+    # Unquoted, an empty record of one field would be a blank line, which readers skip.
+    rows.write.options(**_DIALECT, quoteAll=len(rows.columns) == 1).csv(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -63,7 +71,7 @@ def _read_header(file: io.BufferedReader) -> list[str]:
     if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
         file.seek(0)
     lines = (line.decode(errors="replace") for line in iter(file.readline, b""))
-    return next(filter(None, csv.reader(lines)), [])
+    return numbered_repeats(next(filter(None, csv.reader(lines)), []))
 
 
 def _line_start(file: io.BufferedReader, position: int) -> int:
@@ -76,6 +84,7 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
 
     Whether a line starts inside a quoted field depends on everything before it. So tasks scan all blocks
     in parallel under both assumptions, and a pass over each file's few block summaries picks the true one.
+    If a quote is never closed, the blocks after it stay pieces of their own that are marked ``starts_open``.
     """
     bucket = listing.bucket
 
@@ -96,12 +105,17 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
             yield pd.DataFrame([scan(*block, bucket) for block in frame.itertuples(index=False)])
 
     def choose_cuts(blocks: pd.DataFrame) -> pd.DataFrame:
-        cuts, inside = {blocks.size_bytes.iloc[0]}, False
+        size, cuts, stranded, inside = blocks.size_bytes.iloc[0], set(), set(), False
         for block in blocks.sort_values("block").itertuples():
-            cuts.add(block.next_record if inside else block.first_line)
+            cuts.add(cut := block.next_record if inside else block.first_line)
+            if inside and cut == size:
+                stranded.add(block.first_line)
+            else:
+                stranded.clear()
             inside = block.stays_open if inside else block.opens
-        cuts = sorted(cuts)
-        return pd.DataFrame({"object_key": blocks.object_key.iloc[0], "start": cuts[:-1], "end": cuts[1:]})
+        open_cuts = {size, *stranded} if inside else {size}
+        key, ranges = blocks.object_key.iloc[0], pairwise(sorted(cuts | open_cuts))
+        return pd.DataFrame((key, start, end, start in open_cuts, end in open_cuts) for start, end in ranges)
 
     summary = """object_key string, size_bytes bigint, block bigint, first_line bigint, opens boolean,
         next_record bigint, stays_open boolean"""
@@ -111,7 +125,7 @@ def _record_boundaries(files: DataFrame, listing: Listing, piece_bytes: int) ->
         .repartition(listing.tasks)
         .mapInPandas(scan_blocks, summary)
         .groupBy("object_key")
-        .applyInPandas(choose_cuts, "object_key string, start bigint, end bigint")
+        .applyInPandas(choose_cuts, _PIECE)
     )
 
 
@@ -122,6 +136,9 @@ def _split_fields(key: str, text: bytes, header: list[str], names: Sequence[str]
         uneven.append(record)
         return "skip"
 
+    # Arrow ends a record at a lone carriage return, so those pass through it as a placeholder.
+    placeholder = uuid.uuid4().hex
+    text, lone_returns = re.subn(rb"\r(?!\n)", placeholder.encode(), text)
     positions = [str(position) for position in range(len(header))]
     table = arrow_csv.read_csv(
         # The leading blank line keeps Arrow from taking a field's first character for a byte-order mark.
@@ -135,11 +152,14 @@ def _split_fields(key: str, text: bytes, header: list[str], names: Sequence[str]
     for batch in table.to_batches(max_chunksize=20_000):
         absent = pa.nulls(len(batch), pa.string())
         by_column = pa.concat_arrays([batch[header.index(n)] if n in header else absent for n in names])
+        if lone_returns:
+            by_column = pc.replace_substring(by_column, placeholder, "\r")
         by_record = by_column.take(np.arange(len(by_column)).reshape(len(names), len(batch)).T.ravel())
         yield record_batch(key, cells=pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(names), by_record))
     if uneven:
         problems = [f"{record.actual_columns} fields instead of {len(header)}" for record in uneven]
-        yield record_batch(key, problem=problems, raw_text=[record.text for record in uneven])
+        raw_texts = [record.text.replace(placeholder, "\r") for record in uneven]
+        yield record_batch(key, problem=problems, raw_text=raw_texts)
 
 
 def _is_utf8(text: bytes) -> bool:
@@ -154,14 +174,15 @@ def _without_damaged_records(key: str, text: bytes) -> tuple[bytes, pa.RecordBat
     sound, problems, damaged = [], [], []
     for record in _RECORD_OR_OPEN_END.finditer(text):
         if record[1] or not _is_utf8(record[0]):
-            problems.append("quoted field is not closed" if record[1] else "not UTF-8")
+            problems.append(_UNCLOSED if record[1] else "not UTF-8")
             damaged.append(record[0].decode(errors="backslashreplace"))
         else:
             sound.append(record[0])
     return b"".join(sound), record_batch(key, problem=problems, raw_text=damaged)
 
 
-def _read_piece(bucket: Bucket, key: str, start: int, end: int, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _read_piece(bucket: Bucket, piece: Mapping, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    key, start, end = piece["object_key"], piece["start"], piece["end"]
     with bucket.open(key) as file:
         try:
             header = _read_header(file)
@@ -171,8 +192,10 @@ def _read_piece(bucket: Bucket, key: str, start: int, end: int, names: Sequence[
             return
         start = file.seek(max(start, file.tell()))
         text = file.read(max(end - start, 0))
-        is_last = not file.read(1)
-    if not _is_utf8(text) or (is_last and not _ALL_QUOTES_CLOSED.fullmatch(text)):
+    if piece["starts_open"]:
+        yield record_batch(key, problem=[_UNCLOSED], raw_text=[text.decode(errors="backslashreplace")])
+        return
+    if not _is_utf8(text) or (piece["may_end_open"] and not _ALL_QUOTES_CLOSED.fullmatch(text)):
         text, damaged = _without_damaged_records(key, text)
         yield damaged
     if text.strip(b"\r\n"):
@@ -187,14 +210,15 @@ def csv_records(listing: Listing, names: Sequence[str], piece_bytes: int = PIECE
     bucket, names = listing.bucket, list(names)
     files = listing.files.where(F.col("object_key").endswith(SUFFIX))
     is_large = F.col("size_bytes") > piece_bytes
-    pieces = files.where(~is_large).selectExpr("object_key", "0L AS start", "size_bytes AS end")
+    whole = "0L AS start", "size_bytes AS end", "false AS starts_open", "true AS may_end_open"
+    pieces = files.where(~is_large).selectExpr("object_key", *whole)
     if listing.largest_bytes > piece_bytes:
         pieces = pieces.unionByName(_record_boundaries(files.where(is_large), listing, piece_bytes))
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batch.to_pylist():
-                yield from _read_piece(bucket, piece["object_key"], piece["start"], piece["end"], names)
+                yield from _read_piece(bucket, piece, names)
 
     return pieces.repartition(listing.tasks).mapInArrow(read_pieces, RECORD_SCHEMA)
 

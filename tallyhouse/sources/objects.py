@@ -8,6 +8,7 @@ import io
 import math
 import os
 import posixpath
+import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
@@ -34,6 +35,9 @@ _OPEN_COST = 64 * 2**10
 
 _LISTING = "object_key string, size_bytes bigint"
 
+# What a task that was lost while writing leaves behind. Listings pass over it.
+_DRAFT = re.compile(r"(^|/)\.[0-9a-f]{32}\.draft$")
+
 # Hadoop's S3A settings, without their prefix, and the options of Arrow's S3 client that they stand for.
 _S3A_SETTINGS = {
     "access.key": "access_key",
@@ -60,14 +64,19 @@ def _s3_options(spark: SparkSession, bucket_name: str) -> dict[str, str]:
 
 
 class Bucket:
-    """The files under one folder. It travels to tasks, each of which connects when it first needs to."""
+    """The files under one folder. It travels to tasks, each of which connects when it first needs to.
+
+    ``options`` are those of Arrow's S3 client, such as ``endpoint_override``, ``access_key`` and ``secret_key``.
+    """
 
     def __init__(self, uri: str, options: Mapping[str, str] | None = None):
         self.uri, self._options, self._connection = uri, options or {}, None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "Bucket":
+    def at(cls, spark: SparkSession, folder: "str | Bucket") -> "Bucket":
         """The bucket at a path as Spark would read it, with the session's ``fs.s3a.*`` endpoint and keys."""
+        if isinstance(folder, Bucket):
+            return folder
         scheme, _, rest = str(folder).rstrip("/").partition("://")
         if scheme in ("s3", "s3a") and rest:
             return cls(f"{scheme}://{rest}", _s3_options(spark, rest.partition("/")[0]))
@@ -130,7 +139,7 @@ def _walk(bucket: Bucket, top: str, prefix: str) -> _Entries:
     pending = deque([top])
     for _ in range(FOLDERS_PER_WALK):
         for key, size in bucket.entries(pending.popleft()):
-            if not key.startswith(prefix):
+            if not key.startswith(prefix) or _DRAFT.search(key):
                 continue
             if size is None and len(pending) < FOLDERS_PER_WALK:
                 pending.append(key)
@@ -149,7 +158,7 @@ class Listing:
     are shared out again for the next pass. Files whose ``object_key`` occurs in ``skip`` are left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", skip: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str | Bucket, prefix: str = "", skip: DataFrame | None = None):
         self.bucket = bucket = Bucket.at(spark, folder)
         cores, size = spark.sparkContext.defaultParallelism, F.col("size_bytes")
 

@@ -5,6 +5,7 @@ not be read, and ``raw_text`` then keeps what there was. Only workbooks have a `
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 import pyarrow as pa
 
@@ -18,6 +19,17 @@ _FIELDS = {
 }
 
 
+def numbered_repeats(header: Sequence[str]) -> list[str]:
+    """A file's column names, all different: a second ``amount`` is ``amount_2``, unless that is taken too."""
+    names, taken = {}, set(header)
+    for name in header:
+        if name in names:
+            name = next(new for number in count(2) if (new := f"{name}_{number}") not in taken)
+            taken.add(name)
+        names[name] = None
+    return list(names)
+
+
 def record_batch(object_key: str, **given: Sequence | pa.Array) -> pa.RecordBatch:
     """Records of one file; the fields that are not given are null."""
     size = len(next(iter(given.values())))

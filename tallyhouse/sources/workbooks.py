@@ -4,18 +4,19 @@ import hashlib
 import io
 import re
 import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, time
-from xml.etree import ElementTree
+from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import column, quoted
 from tallyhouse.sources.objects import Bucket, Listing
-from tallyhouse.sources.records import RECORD_SCHEMA, record_batch
+from tallyhouse.sources.records import RECORD_SCHEMA, numbered_repeats, record_batch
 from tallyhouse.sources.xlsx import read_first_sheet, write_sheet
 
 SUFFIX = ".xlsx"
@@ -24,7 +25,7 @@ PART = "_part"
 # Upper bounds for the size of a sheet: bytes of XML per byte of data, and around each cell.
 _MAX_ESCAPE_GROWTH, _MAX_CELL_MARKUP = 7, 100
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_ROWS_AT_ONCE = 5_000
 
 
 def _cell_text(value: str | datetime | None, wanted: object) -> str | None:
@@ -34,29 +35,37 @@ def _cell_text(value: str | datetime | None, wanted: object) -> str | None:
     return (value if with_time and not isinstance(wanted, DateType) else value.date()).isoformat()
 
 
+def _positions(header: Mapping[int, object]) -> dict[str, int]:
+    return dict(zip(numbered_repeats(list(map(str, header.values()))), header, strict=True))
+
+
 def header_of(file: io.BufferedReader) -> list[str]:
-    """The column names on a workbook's first sheet; none if the workbook is damaged."""
+    """The column names on a workbook's first sheet; none if the workbook is damaged. Storage errors are raised."""
+    content = io.BytesIO(file.read())
     try:
-        _, header = next(read_first_sheet(file), (0, {}))
-    except _DAMAGE:
+        return list(_positions(next(read_first_sheet(content), (0, {}))[1]))
+    except MemoryError:
+        raise
+    except Exception:
         return []
-    return list(map(str, header.values()))
 
 
-def _sheet_batch(key: str, content: bytes, schema: StructType, keep_blank_rows: bool) -> pa.RecordBatch:
-    numbers, records = [], []
+def _sheet_batches(key: str, content: bytes, schema: StructType, keep_blank_rows: bool) -> list[pa.RecordBatch]:
+    """All rows or none, as damage may show only at the end. Meanwhile they wait in Arrow's compact form."""
     try:
-        rows = read_first_sheet(io.BytesIO(content))
-        _, header = next(rows, (0, {}))
-        positions = {str(name): position for position, name in reversed(header.items())}
+        rows, batches = read_first_sheet(io.BytesIO(content)), []
+        positions = _positions(next(rows, (0, {}))[1])
         wanted = [(positions.get(field.name), field.dataType) for field in schema]
-        for number, cells in rows:
-            if cells or keep_blank_rows:
-                numbers.append(number)
-                records.append([_cell_text(cells.get(position), kind) for position, kind in wanted])
-    except _DAMAGE as error:
-        return record_batch(key, problem=[f"unreadable workbook: {error}"])
-    return record_batch(key, sheet_row=numbers, cells=records)
+        rows = (row for row in rows if row[1] or keep_blank_rows)
+        while some := list(islice(rows, _ROWS_AT_ONCE)):
+            records = [[_cell_text(cells.get(position), kind) for position, kind in wanted] for _, cells in some]
+            batches.append(record_batch(key, sheet_row=[number for number, _ in some], cells=records))
+        return batches
+    except MemoryError:
+        raise
+    except Exception as error:
+        # The bytes are in memory, so whatever the zip, compression or XML code raises is about them.
+        return [record_batch(key, problem=[f"unreadable workbook: {error!a}"])]
 
 
 def sheet_records(listing: Listing, schema: StructType, keep_blank_rows: bool = False) -> DataFrame:
@@ -69,7 +78,7 @@ def sheet_records(listing: Listing, schema: StructType, keep_blank_rows: bool =
     def read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key in batch["object_key"].to_pylist():
-                yield _sheet_batch(key, bucket.read(key), schema, keep_blank_rows)
+                yield from _sheet_batches(key, bucket.read(key), schema, keep_blank_rows)
 
     return listing.ending_in(SUFFIX).mapInArrow(read_workbooks, RECORD_SCHEMA)
 
@@ -84,23 +93,28 @@ def write_workbooks(parts: DataFrame, uri: str, group_by: Sequence[str]) -> Data
     """Write one workbook for each group and ``PART``, which must fit on a sheet, with all other columns.
 
     The files are written when the returned index (the grouping columns, ``object_key`` and ``row_count``)
-    is computed. A repeated task writes the same file again.
+    is computed. Spark sorts the rows, which are then streamed into the file. A repeated task writes the same
+    file again.
     """
     bucket = Bucket.at(parts.sparkSession, uri)
     header = [name for name in parts.columns if name not in (*group_by, PART)]
-
-    def write_part(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        *group, part = (value.as_py() for value in key)
-        name = _file_name(group, part)
-        batches = table.select(header).sort_by([(0, "ascending")]).to_batches(max_chunksize=10_000)
-        sheet_rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        content = io.BytesIO()
-        xml_bytes = _MAX_ESCAPE_GROWTH * table.nbytes + _MAX_CELL_MARKUP * len(header) * len(table)
-        write_sheet(content, header, sheet_rows, zip64=xml_bytes > zipfile.ZIP64_LIMIT)
-        with bucket.create(name) as file:
-            file.write(content.getbuffer())
-        entry = {column: table[column].slice(0, 1) for column in group_by}
-        return pa.table({**entry, "object_key": [name], "row_count": [len(table)]})
-
     index = StructType([parts.schema[name] for name in group_by]).add("object_key", "string").add("row_count", "long")
-    return parts.groupBy(*map(quoted, group_by), PART).applyInArrow(write_part, index.toNullable())
+    layout = to_arrow_schema(index.toNullable())
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = chain.from_iterable(zip(*some.to_pydict().values(), strict=True) for some in slices)
+        for first in rows:
+            *group, part, row_count, data_bytes = first[len(header) :]
+            name, cells = _file_name(group, part), chain([first], islice(rows, row_count - 1))
+            xml_bytes = _MAX_ESCAPE_GROWTH * data_bytes + _MAX_CELL_MARKUP * len(header) * row_count
+            with bucket.create(name) as file:
+                write_sheet(file, header, (row[: len(header)] for row in cells), zip64=xml_bytes > zipfile.ZIP64_LIMIT)
+            yield pa.record_batch([[value] for value in (*group, name, row_count)], schema=layout)
+
+    keys = [*map(quoted, group_by), PART]
+    in_order = Window.partitionBy(*keys).orderBy(column(header[0]).asc_nulls_last())
+    sheet = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row_bytes = F.octet_length(F.concat_ws("", *(column(name).cast("string") for name in header)))
+    sizes = F.count("*").over(sheet).alias("_rows"), F.sum(row_bytes).over(sheet).alias("_bytes")
+    return parts.select(*map(quoted, header), *keys, *sizes).mapInArrow(write_parts, index.toNullable())

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import pickle
 import random
 import re
 import zipfile
@@ -9,18 +10,21 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 from xml.etree import ElementTree
 
 import pytest
 
 from tallyhouse.errors import EmptyDataError, UnsupportedFileTypeError
 from tallyhouse.functions.columns import literal_rows
+from tallyhouse.operators.buckets import sync_bucket
 from tallyhouse.operators.exports import current_export, export_table, read_export
 from tallyhouse.operators.folder_loads import load_csv_folder, load_workbook_folder
 from tallyhouse.sources.csv_files import csv_records
-from tallyhouse.sources.objects import Listing, read_objects, write_objects
+from tallyhouse.sources.objects import Bucket, Listing, read_objects, write_objects
+from tallyhouse.sources.workbooks import PART, header_of, write_workbooks
 from tallyhouse.sources.xlsx import read_first_sheet
-from tests.support import assert_rows, data_dir, failing, sample_rows, utc
+from tests.support import assert_rows, data_dir, failing, plan_of, sample_rows, utc
 
 COUNTS = "day date, qty int, cost decimal(6,2), remark string"
 STOCK_COUNT = """store_code string, product_guid string, counted_on date, quantity int, unit_cost decimal(15,2),
@@ -56,7 +60,7 @@ def stock_count(cells: dict[str, str]) -> tuple | None:
 
 
 def plain_csv_records(files: dict[str, bytes]):
-    """Each record by the standard library's reader: its key and typed values, or None if it is bad."""
+    """Each record by Python's own CSV reader: its key and typed values, or None if it is bad."""
     for key, content in files.items():
         header, *rows = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))) or [[]]
         for row in rows:
@@ -178,9 +182,11 @@ def test_inferred_types_hold_every_value_of_every_file(table, tmp_path):
     }
 
 
-def test_a_rare_slip_neither_untypes_its_column_nor_is_lost(table, tmp_path):
+def test_a_rare_slip_is_never_lost_and_untypes_its_column_unless_that_is_declined(table, tmp_path):
     folder = lay_out(tmp_path / "bucket", {"a.csv": b"qty,zip\n" + b"7,10115\n" * 99 + b"many,00965\n"})
     load_csv_folder(folder, "", None, table("good"), table("bad"))
+    assert_rows(table("good").read(), [("a.csv", "7", "10115", None)] * 99 + [("a.csv", "many", "00965", None)])
+    load_csv_folder(folder, "", None, table("good"), table("bad"), min_share=0.95)
     expected = [("a.csv", 7, "10115", None)] * 99 + [("a.csv", None, "00965", '{"qty":"many"}')]
     assert_rows(table("good").read(), expected)
 
@@ -291,3 +297,78 @@ def test_sample_workbooks_load_as_a_plain_reading_of_their_xml(table, tmp_path):
     report = load_workbook_folder(lay_out(tmp_path / "in", files), "inbox/", STOCK_COUNT, table("good"), table("bad"))
     assert report.loaded_rows
     assert_rows(table("good").read(), plain_workbook_rows(files))
+
+
+def test_a_lone_carriage_return_is_text_and_a_repeated_heading_is_a_column(table, tmp_path):
+    files = {"a.csv": b'id,amount,amount,amount_2\r\n1,10,20,hello\rworld\r\n2,11,21,a\r"b\n3\r4\n'}
+    assert load_csv_folder(lay_out(tmp_path / "in", files), "", None, table("good"), table("bad")) == (2, 1, 0)
+    loaded = table("good").read().select("id", "amount", "amount_3", "amount_2")
+    assert_rows(loaded, [(1, 10, 20, "hello\rworld"), (2, 11, 21, 'a\r"b')])
+    assert_rows(table("bad").read().select("raw_text"), [("3\r4",)])
+
+
+def test_what_follows_an_unclosed_quote_is_set_aside_in_pieces(spark, tmp_path):
+    rest = b'2,"open\n' + b"3,c\n" * 200
+    records = csv_records(Listing(spark, lay_out(tmp_path, {"a.csv": b"n,t\n1,a\n" + rest})), ["n"], piece_bytes=64)
+    assert_rows(records.where("problem IS NULL").select("cells"), [(["1"],)])
+    pieces = [row.raw_text for row in records.where("problem = 'quoted field is not closed'").collect()]
+    assert sum(map(len, pieces)) == len(rest) and max(map(len, pieces)) <= 2 * 64
+
+
+@pytest.mark.parametrize(("kind", "values"), [("string", ["a", None, "", " ", "b"]), ("int", [1, None, None])])
+def test_a_one_column_export_keeps_its_empty_rows(spark, tmp_path, kind, values):
+    export_table(literal_rows(spark, zip(values), f"only {kind}").coalesce(1), tmp_path, "csv")
+    assert_rows(read_export(spark, tmp_path), [(value or None,) for value in values])
+    (file,) = exported_files(spark, tmp_path, "*.csv")
+    assert list(csv.reader(io.StringIO(file.read_text()))) == [["only"], *([str(value or "")] for value in values)]
+
+
+def test_no_flipped_byte_in_a_workbook_stops_a_load(table, tmp_path):
+    sound, chance = workbook('<row r="2"><c><v>1</v></c></row>'), random.Random(0)
+    files = {"sound.xlsx": sound, "bzip2.xlsx": re.sub(rb"(?s)(?<=PK\x01\x02.{6})\x00", b"\x0c", sound)}
+    for at in range(len(sound)):
+        files[f"{at}.xlsx"] = sound[:at] + bytes([sound[at] ^ 1 << chance.randrange(8)]) + sound[at + 1 :]
+    load_workbook_folder(lay_out(tmp_path / "in", files), "", None, table("good"), table("bad"))
+    assert table("good").read().where("object_key = 'sound.xlsx'").count() == 1
+    assert table("bad").read().where("object_key = 'bzip2.xlsx'").count() == 1
+    with pytest.raises(OSError, match="unreachable"):
+        header_of(Mock(**{"read.side_effect": OSError("the store is unreachable")}))
+
+
+def test_workbooks_are_streamed_from_rows_that_spark_has_sorted(spark, tmp_path):
+    plan = plan_of(write_workbooks(spark.range(5).selectExpr("id", f"id % 2 AS {PART}"), str(tmp_path), []))
+    assert "Sort" in plan and "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+def test_a_deep_tree_under_one_subfolder_is_listed_by_many_tasks(spark, tmp_path):
+    keys = ["few/file", *(f"one/sub/{a}/{b}/file" for a in range(30) for b in range(10))]
+    files = Listing(spark, lay_out(tmp_path, dict.fromkeys(keys, b"x"))).files
+    assert_rows(files, [(key, 1) for key in keys])
+    assert sum(map(bool, files.rdd.glom().collect())) > 2
+
+
+def test_a_stores_endpoint_and_keys_travel_from_the_session_to_the_tasks(spark):
+    # The stores and their keys are made up for the test, and nothing connects to them.
+    session = spark.newSession()
+    settings = {"endpoint": "general.invalid:9000", "access.key": "made", "secret.key": "up", "endpoint.region": "here"}
+    settings |= {"bucket.own.endpoint": "own.invalid", "bucket.own.connection.ssl.enabled": "false"}
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    for bucket, endpoint, scheme in (("any", "general.invalid:9000", "https"), ("own", "own.invalid", "http")):
+        client, path = pickle.loads(pickle.dumps(Bucket.at(session, f"s3a://{bucket}/in/")))._locate("a.csv")
+        (options,) = client.__reduce__()[1]
+        used = [options[name] for name in ("endpoint_override", "scheme", "access_key", "secret_key")]
+        assert (path, used) == (f"{bucket}/in/a.csv", [endpoint, scheme, "made", "up"])
+
+
+def test_a_sync_writes_only_new_and_changed_objects(spark, tmp_path):
+    ours = {"d/new ё": b"", "d/same": b"1", "d/e/edited": b"ab", "d/grown": b"abc", "elsewhere": b"x"}
+    theirs = {"d/same": b"1", "d/e/edited": b"aa", "d/grown": b"ab", "d/old": b"o", f"d/.{'0' * 32}.draft": b"half"}
+    source, target = lay_out(tmp_path / "source", ours), lay_out(tmp_path / "target", theirs)
+    untouched = (target / "d/same").stat().st_ino
+    actions = {"d/new ё": "added", "d/same": "unchanged", "d/e/edited": "replaced", "d/grown": "replaced"}
+    assert_rows(sync_bucket(spark, source, target, "d/"), [*actions.items(), ("d/old", "target_only")])
+    assert all((target / key).read_bytes() == ours[key] for key in actions) and not (target / "elsewhere").exists()
+    assert (target / "d/same").stat().st_ino == untouched
+    again = sync_bucket(spark, Bucket(f"file:{source}"), target, "d/")
+    assert_rows(again, [*((key, "unchanged") for key in actions), ("d/old", "target_only")])
