@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.functions.columns import data_type
+from tallyhouse.functions.columns import data_type, quoted
 from tallyhouse.functions.times import today
 from tallyhouse.operators import (
     access,
+    buckets,
     calendars,
     catalog,
+    compaction,
     directory,
     exports,
     folder_loads,
@@ -80,6 +82,22 @@ def status(spark: SparkSession, table: str):
     return loading.table_status(readable_table(spark, table))
 
 
+def statuses(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+    """Report each of some tables as filled, empty or missing."""
+    opened = (readable_table(spark, address) for address in tables)
+    return loading.status_report(spark, {table.name: table for table in opened})
+
+
+def describe(spark: SparkSession, table: str) -> DataFrame:
+    """Show a stored table's columns with their layout, defaults, comments and numbers of nulls."""
+    return loading.describe_table(StoredTable(spark, table))
+
+
+def migrate(spark: SparkSession, source: str, destination: str, tables: Sequence[str]) -> DataFrame:
+    """Recreate stored tables in another folder, each with its rows and its whole definition."""
+    return loading.migrate_tables(spark, source, destination, tables)
+
+
 def transfer(
     spark: SparkSession,
     source: str,
@@ -106,9 +124,11 @@ def append(
     target: str,
     by: Literal["name", "position"] = "name",
     null_as_default: bool = True,
+    columns: Sequence[str] = (),
 ):
-    """Append a batch to an existing table, filling in its defaults."""
-    return loading.append_batch(writable_table(spark, target), _read(spark, source), by, null_as_default)
+    """Append a batch, or some of its columns, to an existing table, which fills the others with its defaults."""
+    batch = _read(spark, source).select(list(map(quoted, columns)) or "*")
+    return loading.append_batch(writable_table(spark, target), batch, by, null_as_default)
 
 
 def reload(spark: SparkSession, source: str, target: str, by: Literal["name", "position"] = "name"):
@@ -128,7 +148,7 @@ def swap(spark: SparkSession, candidate: str, live: str, checks: Sequence[str] =
 
 
 def swap_back(spark: SparkSession, table: str):
-    """Exchange a stored table's live version with the one before it."""
+    """Exchange a stored table's live version with the one that its last swap, reload or truncation replaced."""
     StoredTable(spark, table).swap_back()
 
 
@@ -149,9 +169,9 @@ def expire(
     return retention.expire_rows(StoredTable(spark, table), since, as_of or datetime.now(UTC), months, days)
 
 
-def compact(spark: SparkSession, table: str, min_loads: int = 8):
+def compact(spark: SparkSession, table: str, min_loads: int = 1, target_bytes: int = compaction.TARGET_BYTES):
     """Merge the many small files that frequent appends leave in a stored table."""
-    return loading.compact(StoredTable(spark, table), min_loads)
+    return compaction.compact(StoredTable(spark, table), min_loads, target_bytes)
 
 
 def retired_folders(spark: SparkSession, table: str, keep_versions: int = 2):
@@ -180,10 +200,12 @@ def load_files(
     prefix: str = "",
     schema: str | None = None,
     only_new: bool = False,
+    min_share: float = 1.0,
 ):
     """Load a folder's CSV files or workbooks into a typed table, inferring the schema if none is given."""
     load = folder_loads.load_csv_folder if file_type == "csv" else folder_loads.load_workbook_folder
-    return load(folder, prefix, schema, StoredTable(spark, target), StoredTable(spark, quarantine), only_new)
+    tables = StoredTable(spark, target), StoredTable(spark, quarantine)
+    return load(folder, prefix, schema, *tables, only_new, min_share)
 
 
 def export(spark: SparkSession, table: str, folder: str, file_type: str, group_by: Sequence[str] = ()):
@@ -191,6 +213,11 @@ def export(spark: SparkSession, table: str, folder: str, file_type: str, group_b
     return exports.export_table(_read(spark, table), folder, file_type, group_by)
 
 
+def sync_bucket(spark: SparkSession, source: str, target: str, prefix: str = "") -> DataFrame:
+    """Copy the new and changed objects of one bucket into another."""
+    return buckets.sync_bucket(spark, source, target, prefix)
+
+
 def flatten(
     spark: SparkSession,
     table: str,
@@ -202,8 +229,9 @@ def flatten(
 ) -> DataFrame:
     """Flatten a column of JSON documents: into columns by a declared shape, else into paths and values."""
     if shape is None:
-        return flatten_open_documents(_read(spark, table), column, keep, separator)
-    flattened = flatten_documents(_read(spark, table), column, shape, keep, separator)
+        flattened = flatten_open_documents(_read(spark, table), column, keep, separator)
+    else:
+        flattened = flatten_documents(_read(spark, table), column, shape, keep, separator)
     if quarantine:
         StoredTable(spark, quarantine).recreate(flattened.misfits)
     return flattened.rows
@@ -250,6 +278,22 @@ def publish(
     return messages.publish(messages.to_messages(_read(spark, table), layout), topic_sink(spark, sink))
 
 
+def publish_new(
+    spark: SparkSession,
+    table: str,
+    time: str,
+    sink: str,
+    topic: str,
+    members: Sequence[str],
+    key: Sequence[str] = (),
+    as_of: datetime | None = None,
+    since: datetime | None = None,
+):
+    """Publish the rows whose time column is after the topic's last message; members are column=name pairs."""
+    layout, rows = messages.MessageLayout(topic, _pairs(members), key), _read(spark, table)
+    return messages.publish_new_rows(rows, time, layout, topic_sink(spark, sink), as_of or datetime.now(UTC), since)
+
+
 def audit_snapshots(
     spark: SparkSession,
     old: str,
@@ -305,7 +349,7 @@ def replicate(
     """Keep a replica of a change topic's source tables, and give its current rows."""
     replica = StoredTable(spark, target)
     change_streams.keep_replica(topic_source(spark, source), topic, replica, StoredTable(spark, quarantine), every)
-    return change_streams.read_replica(replica)
+    return replica.read()
 
 
 def consolidate_logs(spark: SparkSession, sources: str, cutoff: datetime, target: str, every: str | None = None):
@@ -322,7 +366,7 @@ def query_outcomes(spark: SparkSession, sources: str, target: str, every: str |
     """Match query starts with their ends from the nodes' logs, and give every query's outcome."""
     queries = StoredTable(spark, target)
     log_streams.keep_query_outcomes(log_streams.stream_node_logs(spark, sources), queries, every)
-    return log_streams.read_query_outcomes(queries)
+    return queries.read()
 
 
 def host_memory(spark: SparkSession, source: str, seen: str, target: str, every: str | None = None):

@@ -2,23 +2,41 @@
 
 Spark's JSON functions ignore whatever follows the first value, turn numbers into strings on request and
 respell fractions. The helpers here close those gaps without leaving the JVM.
+
+Where an object repeats a member name, the last value counts. A well-formed object that is beyond the limits of
+Spark's parser fails the job with ``BEYOND_LIMITS``, since calling it malformed would lose it unnoticed.
 """
 
 import json
+import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import column, evaluate_once, quoted
+from tallyhouse.functions.columns import column, evaluate_once
+
+# Spark's parser allows 1,000 levels, of which the enclosures below use up to two.
+MAX_DEPTH = 998
+
+BEYOND_LIMITS = (
+    f"a JSON object is beyond the parser's limits: {MAX_DEPTH} levels of nesting, 20,000,000 characters in a string, "
+    "50,000 in a name, 1,000 digits in a number, or 128 MiB in all"
+)
 
 # A Unicode noncharacter. These are reserved for use inside a program, so data does not contain them.
 _MARK = "\ufdd0"
 
+# Names the parts of an enclosure. A text that cannot guess it cannot break out and forge them.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
-_UP_TO_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_FRACTION})'
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+
+# The numbers that Spark would respell: those with a fraction or an exponent, and minus zero.
+_FRACTION = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE]))(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)({_FRACTION})'
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -26,16 +44,40 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(column(value).cast("string"))
 
 
-def parse_document(text: Column | str) -> Column:
-    """A whole text as one variant value; null if it is not strict JSON or repeats a member name."""
-
+def _parse_whole(text: Column) -> Column:
     def first_element(elements: Column) -> Column:
-        is_complete = F.try_variant_get(elements, "$[1]", "string") == _MARK
+        is_complete = F.try_variant_get(elements, "$[1]", "string") == _SEAL
         return F.when(is_complete, F.try_variant_get(elements, "$[0]", "variant"))
 
     # Parsed as the first of two array elements, the text cannot hide anything after its value.
-    enclosed = F.concat(F.lit("["), column(text), F.lit(f",{json.dumps(_MARK)}]"))
-    return evaluate_once(F.try_parse_json(enclosed), first_element)
+    return evaluate_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), first_element)
+
+
+def _is_beyond_limits(text: Column) -> Column:
+    """Whether a text that did not parse does so with short strings and numbers, or is balanced but too deep."""
+
+    def deeper(so_far: Column, bracket: Column) -> Column:
+        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, so_far[1]))
+
+    def judge(outline: Column) -> Column:
+        brackets = F.regexp_extract_all(outline, F.lit(r"[\[\]{}]"), 0)
+        is_too_deep = F.aggregate(brackets, F.lit([0, 0]), deeper, lambda end: (end[0] == 0) & (end[1] > MAX_DEPTH))
+        return _parse_whole(outline).isNotNull() | is_too_deep
+
+    without_strings = F.regexp_replace(text, rf'\G([^"]*+){_STRICT_STRING}', '$1""')
+    outline = F.regexp_replace(without_strings, r"(\d\d)\d++", "$1")
+    return text.rlike(r"^\s*+\{") & evaluate_once(outline, judge)
+
+
+def parse_document(text: Column | str) -> Column:
+    """A whole text as one variant value; null if it is not strict JSON.
+
+    Spark takes repeated member names only by a setting, which this turns on in the active session.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    refusal = F.when(_is_beyond_limits(column(text)), F.raise_error(BEYOND_LIMITS).cast("string"))
+    return F.coalesce(_parse_whole(column(text)), F.parse_json(refusal))
 
 
 def is_object(document: Column | str, path: str = "$") -> Column:
@@ -60,7 +102,7 @@ def integer_at(document: Column | str, path: str) -> Column:
 
 def _with_text_leaves(shape: T.DataType) -> T.DataType:
     match shape:
-        case T.FractionalType():
+        case T.NumericType():
             return T.StringType()
         case T.ArrayType():
             return T.ArrayType(_with_text_leaves(shape.elementType))
@@ -72,19 +114,20 @@ def _with_text_leaves(shape: T.DataType) -> T.DataType:
             return shape
 
 
-def _unwrapped(value: Column, shape: T.DataType) -> Column:
+def _respelled(parsed: Column, wrapped: Column, shape: T.DataType) -> Column:
+    """``parsed`` with the text leaves of ``wrapped``, taken out of their marked strings."""
     match shape:
-        case T.StringType() | T.FractionalType():
-            return F.regexp_replace(value, rf'"?{_MARK}([-+.\deE]+)"?', "$1").try_cast(shape)
+        case T.StringType():
+            return F.regexp_replace(wrapped, rf'"?{_MARK}([-+.\deE]+)"?', "$1")
         case T.ArrayType():
-            return F.transform(value, lambda item: _unwrapped(item, shape.elementType))
+            return F.zip_with(parsed, wrapped, lambda item, twin: _respelled(item, twin, shape.elementType))
         case T.MapType():
-            return F.transform_values(value, lambda _, item: _unwrapped(item, shape.valueType))
+            return F.transform_values(wrapped, lambda key, twin: _respelled(parsed[key], twin, shape.valueType))
         case T.StructType():
-            fields = [_unwrapped(value[field.name], field.dataType).alias(field.name) for field in shape]
-            return F.when(value.isNotNull(), F.struct(*fields))
+            fields = [_respelled(parsed[f.name], wrapped[f.name], f.dataType).alias(f.name) for f in shape]
+            return F.when(parsed.isNotNull(), F.struct(*fields))
         case _:
-            return value
+            return parsed
 
 
 def _with_numbers_as_written(parsed: Column, text: Column, shape: T.StructType) -> Column:
@@ -93,7 +136,7 @@ def _with_numbers_as_written(parsed: Column, text: Column, shape: T.StructType)
     The rare documents with fractions are parsed once more, with those wrapped in marked strings.
     """
     wrapped = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_MARK}$2"'), _with_text_leaves(shape))
-    exact = evaluate_once(wrapped, lambda value: _unwrapped(value, shape))
+    exact = evaluate_once(wrapped, lambda twin: _respelled(parsed, twin, shape))
     return F.when(parsed.isNotNull() & text.rlike(_MAY_HAVE_FRACTION), exact).otherwise(parsed)
 
 
@@ -104,14 +147,15 @@ def parse_shaped(text: Column | str, shape: T.StructType, lenient: bool = False)
     decoded and other values keep their JSON text. Maps keep the document's order. With ``lenient``, a member
     of the wrong kind is null instead of spoiling its document.
     """
-    text, element = column(text), T.StructType([*shape, T.StructField(_MARK, T.BooleanType())])
-    enclosure = T.StructType().add("documents", T.ArrayType(element)).add("misfit", "string")
-    enclosed = F.concat(F.lit('{"documents":['), text, F.lit("," + json.dumps({_MARK: True}) + "]}"))
+    text, element = column(text), T.StructType([*shape, T.StructField(_SEAL, T.BooleanType())])
+    enclosure = T.StructType().add(_SEAL, T.ArrayType(element)).add("misfit", "string")
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps({_SEAL: True})}]}}"))
 
     def first_document(parsed: Column) -> Column:
-        fits = F.get(parsed["documents"], 1)[_MARK] & parsed["misfit"].isNull()
-        document = F.when(fits, F.get(parsed["documents"], 0).dropFields(quoted(_MARK)))
-        return document.when(is_object(parse_document(text)), F.from_json(text, shape)) if lenient else document
+        fits = F.get(parsed[_SEAL], 1)[_SEAL] & parsed["misfit"].isNull()
+        # Any other text is parsed again, which also tells a misfit from an object beyond the limits.
+        misfit = F.when(is_object(parse_document(text)), text if lenient else F.lit(""))
+        return F.when(fits, F.get(parsed[_SEAL], 0).dropFields(_SEAL)).otherwise(F.from_json(misfit, shape))
 
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
     document = evaluate_once(F.from_json(enclosed, enclosure, options), first_document)
@@ -127,6 +171,17 @@ def if_string(leaf: Column, text: Column | str, path: str) -> Column:
     return F.when(is_ambiguous, string_at(parse_document(text), path)).otherwise(leaf)
 
 
+def last_values(members: Column) -> Column:
+    """A parsed map with each key once, in its first place and with its last value."""
+    keys, distinct = F.map_keys(members), F.array_distinct(F.map_keys(members))
+
+    def last(key: Column) -> Column:
+        return F.element_at(F.map_values(members), -F.array_position(F.reverse(keys), key).cast("int"))
+
+    once = F.map_from_arrays(distinct, F.transform(distinct, last))
+    return F.when(F.size(distinct) < F.size(keys), once).otherwise(members)
+
+
 def sorted_entries(members: Column | str) -> Column:
     """A map as ``(key, value)`` structs in ascending key order."""
     return F.sort_array(F.map_entries(column(members)))

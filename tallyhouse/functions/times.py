@@ -11,9 +11,8 @@ from tallyhouse.functions.columns import column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# The first and last millisecond of the years 1 to 9999.
-_FIRST_MILLISECOND = -62_135_596_800_000
-_LAST_MILLISECOND = 253_402_300_799_999
+# An instant is 64 bits of microseconds, which reach the year 294247. Two days are left for time zones.
+FURTHEST_MILLISECOND = 2**63 // 1000 - 2 * 86_400_000
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -51,9 +50,9 @@ def instant(moment: datetime) -> Column:
 
 
 def from_epoch_millis(milliseconds: Column | str) -> Column:
-    """Epoch milliseconds as an instant; null outside the years 1 to 9999, where the cast would fail."""
-    value = column(milliseconds)
-    return F.when(value.between(_FIRST_MILLISECOND, _LAST_MILLISECOND), F.timestamp_millis(value))
+    """Epoch milliseconds as an instant. Beyond the furthest one there is they stay at that, and so in order."""
+    value, furthest = column(milliseconds), F.lit(FURTHEST_MILLISECOND)
+    return F.when(value.isNotNull(), F.timestamp_millis(F.greatest(-furthest, F.least(value, furthest))))
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -87,6 +86,13 @@ def local_time_text(moment: Column | str, zone: str = "UTC") -> Column:
     return F.substring_index(wall_clock(moment, zone).cast("string"), ".", 1)
 
 
+def utc_time_text(moment: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss``, six decimals unless they are all zero, and ``+00:00``."""
+    fraction = F.pmod(F.unix_micros(column(moment)), F.lit(1_000_000))
+    decimals = F.when(fraction == 0, "").otherwise(F.format_string(".%06d", fraction))
+    return F.concat(local_time_text(moment), decimals, F.lit("+00:00"))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(column(day), "week")
@@ -103,8 +109,8 @@ def month_key(day: Column | str) -> Column:
 
 
 def day_key(day: Column | str) -> Column:
-    """A date as the number yyyyMMdd."""
-    return month_key(day) * 100 + F.dayofmonth(column(day))
+    """A date as the number yyyyMMdd; null for a year so remote that it does not fit in 32 bits."""
+    return F.try_multiply(month_key(day), F.lit(100)) + F.dayofmonth(column(day))
 
 
 def millis_between(earlier: Column | str, later: Column | str) -> Column:

@@ -9,14 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import data_type, or_empty, with_column_once
-from tallyhouse.functions.json_text import if_string, parse_shaped, sorted_entries, utf8_text
-from tallyhouse.functions.times import EPOCH, from_epoch_millis, instant
+from tallyhouse.functions.columns import data_type, evaluate_once, or_empty, with_column_once
+from tallyhouse.functions.json_text import if_string, last_values, parse_shaped, sorted_entries, utf8_text
+from tallyhouse.functions.times import EPOCH, FURTHEST_MILLISECOND, from_epoch_millis, instant
 from tallyhouse.operators.conform import Target, conform
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import in_group_order, latest_per_key
 from tallyhouse.sources.topics import POSITION
-from tallyhouse.workspace import spread_if_small
 
 ROW_KEY = ("source_table", "row_id")
 EVENT_ORDER = ("ts_ms", "partition_id", "msg_offset")
@@ -35,7 +34,10 @@ def parse_changes(messages: DataFrame, source_table: str | None = None, id_membe
     if source_table is not None:
         # The name stands in the text as it is, unless it is escaped, so most other messages need no parsing.
         messages = messages.where(text.contains(f'"{source_table}"') | text.contains("\\"))
-    envelope = parse_shaped(utf8_text("msg_value"), data_type(_ENVELOPE), lenient=True)
+    envelope = evaluate_once(
+        parse_shaped(utf8_text("msg_value"), data_type(_ENVELOPE), lenient=True),
+        lambda found: found.withField("before", last_values(found.before)).withField("after", last_values(found.after)),
+    )
 
     def id_in(image: str) -> Column:
         return if_string(F.col(f"envelope.{image}")[id_member], text, f"$.{image}['{id_member}']")
@@ -44,7 +46,7 @@ def parse_changes(messages: DataFrame, source_table: str | None = None, id_membe
         if_string(F.col("envelope.source.table"), text, "$.source.table").alias("source_table"),
         F.when(F.col("envelope.after").isNotNull(), id_in("after")).otherwise(id_in("before")).alias("row_id"),
     )
-    parsed = with_column_once(spread_if_small(messages), "envelope", envelope)
+    parsed = with_column_once(messages, "envelope", envelope)
     changes = with_column_once(parsed, "names", names).select(
         *messages.columns,
         F.col("envelope").isNotNull().alias("is_object"),
@@ -97,11 +99,15 @@ def latest_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ROW_KEY, EVENT_ORDER)
 
 
-def live_rows(latest: DataFrame) -> DataFrame:
-    """The rows that exist after their :func:`latest_events`, with the time of their last change."""
-    return latest.where(F.col("image").isNotNull()).select(
-        *ROW_KEY, from_epoch_millis("ts_ms").alias("changed_at"), sorted_entries("image").alias("image")
-    )
+# The rows that exist after the events of a log, with the time of their last change.
+LIVE_ROWS = f"""
+    SELECT source_table, row_id,
+        timestamp_millis(greatest(-{FURTHEST_MILLISECOND}, least(ts_ms, {FURTHEST_MILLISECOND}))) AS changed_at,
+        sort_array(map_entries(image)) AS image
+    FROM (
+        SELECT source_table, row_id, max(ts_ms) AS ts_ms, max_by(image, struct({", ".join(EVENT_ORDER)})) AS image
+        FROM {{log}} GROUP BY source_table, row_id)
+    WHERE image IS NOT NULL"""
 
 
 def row_versions(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Sibling arrays multiply, and an empty array keeps its row.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -21,6 +22,8 @@ from tallyhouse.functions.json_text import is_object, parse_document, parse_shap
 
 _RECORDS_PER_BATCH = 5_000
 
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+
 
 class Flattened(NamedTuple):
     """The flat rows, and the documents that did not fit the shape."""
@@ -100,28 +103,52 @@ def _records(document: dict, separator: str) -> Iterator[list[tuple[str, str | N
         yield sorted(fields, key=itemgetter(0))
 
 
+def _read_object(text: str | None) -> dict | None:
+    """A JSON object with its numbers as text; None for anything else, which includes NaN and Infinity."""
+    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int).decode
+    try:
+        document = decode(text or "")
+        if re.search(r"\\u[dD][89a-fA-F]", text):
+            document = decode(_LONE_SURROGATE.sub("\ufffd", json.dumps(document, ensure_ascii=False)))
+    except ValueError:
+        return None
+    except RecursionError:
+        if text.rstrip().endswith("}") and text.lstrip().startswith("{"):
+            raise RecursionError("a JSON object is nested deeper than Python's recursion limit allows") from None
+        return None
+    return document if isinstance(document, dict) else None
+
+
 def flatten_open_documents(
-    documents: DataFrame, value: Column | str, keep: Sequence[str] = (), separator: str = "."
-) -> DataFrame:
+    documents: DataFrame, value: str, keep: Sequence[str] = (), separator: str = "."
+) -> Flattened:
     """Flatten JSON objects of unknown and varying shape into records of ``fields``: paths and text values.
 
-    Numbers keep their spelling. Values that are not JSON objects give nothing. Spark expressions cannot
-    recurse to an unknown depth, so the walk over each document runs in Python.
+    Numbers keep their spelling, the last of repeated members counts, and half a surrogate pair becomes U+FFFD.
+    A value that is no JSON object gives no rows and is listed among the misfits. Spark expressions cannot recurse
+    to an unknown depth, so each document is read and walked in Python.
     """
-    keep = list(keep)
-    objects = documents.select(*map(quoted, keep), utf8_text(value).alias("_text"))
-    objects = objects.where(is_object(parse_document("_text")))
+    keep, present = list(keep), documents.where(column(value).isNotNull())
+    text = utf8_text(value).alias("_text")
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=str, parse_float=str).decode
         layout = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
         for batch in batches:
-            texts = enumerate(batch["_text"].to_pylist())
-            records = ((row, record) for row, text in texts for record in _records(decode(text), separator))
+            objects = enumerate(map(_read_object, batch["_text"].to_pylist()))
+            records = ((row, record) for row, own in objects if own is not None for record in _records(own, separator))
             while chunk := list(islice(records, _RECORDS_PER_BATCH)):
                 origins, fields = zip(*chunk, strict=True)
                 kept = {name: batch[name].take(pa.array(origins)) for name in keep}
                 yield pa.record_batch({**kept, "fields": pa.array(fields, layout)})
 
-    schema = T.StructType([objects.schema[name] for name in keep])
-    return objects.mapInArrow(flatten, schema.add("fields", data_type("array<struct<key:string,value:string>>")))
+    @F.arrow_udf("boolean")
+    def is_misfit(texts: pa.Array) -> pa.Array:
+        return pa.array([_read_object(own) is None for own in texts.to_pylist()], pa.bool_())
+
+    schema = T.StructType([present.schema[name] for name in keep])
+    schema.add("fields", data_type("array<struct<key:string,value:string>>"))
+    problem = F.lit("not a JSON object").alias("problem")
+    return Flattened(
+        present.select(*map(quoted, keep), text).mapInArrow(flatten, schema),
+        present.where(is_misfit(text)).select(*map(quoted, [*keep, value]), problem),
+    )

@@ -1,5 +1,6 @@
 """Turning rows into topic messages, publishing them, and auditing what was consumed."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -15,10 +16,9 @@ from tallyhouse.errors import DeliveryError
 from tallyhouse.functions.casts import strict_cast
 from tallyhouse.functions.columns import column, data_type, literal_rows, with_column_once
 from tallyhouse.functions.json_text import integer_at, is_object, parse_document, string_at, utf8_text
-from tallyhouse.functions.times import instant, local_time_text, parse_instant, wall_clock
+from tallyhouse.functions.times import instant, local_time_text, parse_instant, utc_time_text, wall_clock
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.sources.topics import POSITION, TopicSink
-from tallyhouse.workspace import spread_if_small
 
 # How a message key is put together from several columns.
 KEY_SEPARATOR = ";"
@@ -36,12 +36,14 @@ class MessageLayout:
 
     ``value`` and ``headers`` map column names to member and header names. Without ``key`` columns every
     message gets a random UUID. ``topic`` is a fixed name or an expression that routes each row.
+    ``whole_seconds`` is for consumers that want the instants in a value without decimals and offset.
     """
 
     topic: str | Column
     value: Mapping[str, str]
     key: Sequence[str] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
+    whole_seconds: bool = False
 
 
 class Member(NamedTuple):
@@ -63,7 +65,7 @@ def to_messages(rows: DataFrame, layout: MessageLayout) -> DataFrame:
     """One message per row, with a UTF-8 JSON object as its value.
 
     Nulls are written out, decimals become strings so that no consumer reads them as floats, and instants
-    become UTC text in whole seconds.
+    become UTC text. JSON has no NaN or infinity, so those are null.
     """
     kinds = {field.name: field.dataType for field in rows.schema}
 
@@ -74,7 +76,9 @@ def to_messages(rows: DataFrame, layout: MessageLayout) -> DataFrame:
 
     def as_member(name: str) -> Column:
         if isinstance(kinds[name], T.TimestampType):
-            return local_time_text(name)
+            return local_time_text(name) if layout.whole_seconds else utc_time_text(name)
+        if isinstance(kinds[name], T.DoubleType | T.FloatType):
+            return F.when(F.abs(column(name)) < math.inf, column(name))
         is_text = isinstance(kinds[name], T.DecimalType | T.BinaryType | T.TimestampNTZType)
         return as_text(name) if is_text else column(name)
 
@@ -112,9 +116,35 @@ def publish(
         raise DeliveryError("the sink failed; publish again to deliver the remaining messages") from error
 
 
+def publish_new_rows(
+    rows: DataFrame,
+    time: str,
+    layout: MessageLayout,
+    sink: TopicSink,
+    as_of: datetime,
+    since: datetime | None = None,
+    fallback: timedelta = timedelta(days=2),
+    undelivered: StoredTable | None = None,
+) -> Delivery:
+    """Publish the rows whose ``time`` is after the topic's last message and not after ``as_of``.
+
+    The messages bear ``as_of`` as their broker time, so the topic itself tells the next run where to start. An
+    empty topic starts ``fallback`` earlier. A broker keeps what it got before a run failed, so repeat such a run
+    with its start as ``since``.
+    """
+    if not isinstance(layout.topic, str):
+        raise ValueError("new rows are published to one fixed topic")
+    start = since or sink.last_time(layout.topic) or as_of - fallback
+    new_rows = rows.where((column(time) > instant(start)) & (column(time) <= instant(as_of)))
+    try:
+        return publish(to_messages(new_rows, layout).withColumn("broker_time", instant(as_of)), sink, undelivered)
+    except DeliveryError as error:
+        raise DeliveryError(f"{error} (the run started from {start.isoformat()})") from error
+
+
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``, the value parsed as strict UTF-8 JSON, or null."""
-    return with_column_once(spread_if_small(messages), "document", parse_document(utf8_text("msg_value")))
+    return with_column_once(messages, "document", parse_document(utf8_text("msg_value")))
 
 
 def _member_value(member: Member) -> Column:

@@ -21,6 +21,9 @@ QUERY = ("hostname", "query_id")
 # 2**13 registers give a standard error of about 1.2 percent in at most 4 kB per sketch.
 _SKETCH_BITS = 13
 
+# How many tasks merge the sketches of all others before a last one merges theirs.
+_SKETCH_MERGERS = 512
+
 
 def is_event(*event_types: int) -> Column:
     """Whether a log row is of one of the given types."""
@@ -80,14 +83,16 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*QUERY).agg(F.max("started_at").alias("started_at"), F.max("end").alias("end"))
 
 
-def outcomes(latest: DataFrame) -> DataFrame:
-    """How each query ended. An end before the latest start belongs to an earlier use of the same id."""
-    end = F.when(F.coalesce(F.col("end.event_time") >= F.col("started_at"), F.lit(True)), F.col("end"))
-    kind = end["event_type"]
-    outcome = F.when(kind == FINISHED, "finished").when(kind == REJECTED, "rejected").when(kind == FAILED, "failed")
-    return latest.select(
-        *QUERY, "started_at", end["event_time"].alias("ended_at"), outcome.otherwise("open").alias("outcome")
-    )
+# How each query of a log of sightings ended. An end before the latest start belongs to an earlier use of its id.
+OUTCOMES = f"""
+    SELECT hostname, query_id, started_at, ending.event_time AS ended_at,
+        CASE ending.event_type
+            WHEN {FINISHED} THEN 'finished' WHEN {REJECTED} THEN 'rejected' WHEN {FAILED} THEN 'failed' ELSE 'open'
+        END AS outcome
+    FROM (
+        SELECT hostname, query_id, max(started_at) AS started_at,
+            if(max(`end`).event_time < max(started_at), NULL, max(`end`)) AS ending
+        FROM {{log}} GROUP BY hostname, query_id)"""
 
 
 def costliest_shapes(log: DataFrame, top: int = 3) -> DataFrame:
@@ -141,11 +146,15 @@ def estimate_latency(log: DataFrame, percents: Sequence[int] = (50, 95, 99), ran
 def estimate_heavy_shapes(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Every query shape with at least ``share`` of all submissions, and none with less than half of that.
 
-    Each task fills one frequent-items sketch of a fixed size and only the sketches are merged, so nothing
-    is shuffled per shape. A sketch of ``m`` counters is off by less than ``3.5 / m`` of all rows.
+    Each task fills one frequent-items sketch of a fixed size and only the sketches are merged, in two levels, so
+    nothing is shuffled per shape. A sketch of ``m`` counters is off by less than ``3.5 / m`` of all rows.
     """
-    sketch = F.expr(f"approx_top_k(normalized_query_hash, {int(2 / share)}, {int(40 / share)})")
-    summary = submissions(log).agg(F.count("*").alias("total"), sketch.alias("top"))
+    counters, team = int(40 / share), F.spark_partition_id() % _SKETCH_MERGERS
+    sketch = F.expr(f"approx_top_k_accumulate(normalized_query_hash, {counters}) AS sketch")
+    merged = submissions(log).withColumn("team", team).groupBy("team").agg(F.count("*").alias("rows"), sketch)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(2 / share)}) AS top")
+    # Grouped by a constant, an empty log has no row; Spark cannot combine no sketches at all.
+    summary = merged.groupBy(F.lit(True)).agg(F.sum("rows").alias("total"), top)
     return (
         summary.select("total", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("total"))

@@ -1,6 +1,7 @@
 """Reading, publishing, archiving and auditing the broker's topics."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.operators.messages import (
     latest_message_times,
     partition_health,
     publish,
+    publish_new_rows,
     to_messages,
 )
 from tallyhouse.operators.query_log import FAILED, REJECTED, is_event
@@ -79,6 +81,7 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             "query_text": "statement",
         },
         headers={"hostname": "node"},
+        whole_seconds=True,
     )
     failures = read_table(spark, data_dir, "query_log").where(is_event(REJECTED, FAILED))
     outbox = new_table(spark, "outbox")
@@ -101,6 +104,37 @@ FROM query_log WHERE event_type IN (3, 4)
 """
 
 
+def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the metric samples in three runs and a repeat of the last, and return the messages as decoded."""
+    members, series = {"sample_time": "sampled", "sample_value": "reading"}, ["host", "metric_name", "cpu", "cpu_mode"]
+    layout, outbox = MessageLayout("metrics.samples", members, series), new_table(spark, "outbox")
+    samples = read_table(spark, data_dir, "metric_samples")
+    for minutes in (4, 2, 0, 0):
+        as_of = AS_OF - timedelta(minutes=minutes)
+        delivery = publish_new_rows(samples, "sample_time", layout, TableSink(outbox), as_of)
+        logger.info("samples up to %s: %s", as_of, delivery)
+    return outbox.read().selectExpr(
+        "topic",
+        "string(msg_key) AS msg_key",
+        "broker_time",
+        "inline(array(from_json(string(msg_value), 'sampled string, reading double')))",
+    )
+
+
+INCREMENTAL_PUBLISH_SQL = """
+WITH runs(broker_time) AS (VALUES
+    (TIMESTAMPTZ '2024-05-31 23:56:00+00'), (TIMESTAMPTZ '2024-05-31 23:58:00+00'),
+    (TIMESTAMPTZ '2024-06-01 00:00:00+00'))
+SELECT 'metrics.samples' AS topic,
+       array_to_string([coalesce(part, 'None') FOR part IN [host, metric_name, cpu, cpu_mode]], ';') AS msg_key,
+       broker_time,
+       replace(strftime(timezone('UTC', sample_time), '%Y-%m-%d %H:%M:%S.%f+00:00'), '.000000', '') AS sampled,
+       if(isfinite(sample_value), sample_value, NULL) AS reading
+FROM metric_samples ASOF JOIN runs ON sample_time <= broker_time
+WHERE sample_time > TIMESTAMPTZ '2024-05-29 23:56:00+00'
+"""
+
+
 def topic_latest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from which the next incremental load of each topic should start."""
     return latest_message_times(topics(spark, data_dir).read(), AS_OF, [PRICE_TOPIC])

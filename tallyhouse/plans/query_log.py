@@ -19,7 +19,7 @@ from tallyhouse.operators.statements import run_statement
 from tallyhouse.plans.settings import BUSINESS_ZONE, LOADER_ACCOUNT, REPORT_DAY, new_table
 from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS, read_table, table_path
-from tallyhouse.streaming.query_log import keep_daily_usage, keep_query_outcomes, read_query_outcomes
+from tallyhouse.streaming.query_log import keep_daily_usage, keep_query_outcomes
 
 REPORT_TIME = "TIMESTAMPTZ '2024-05-31 14:00:00+00'"
 
@@ -138,7 +138,7 @@ def stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log as a stream, and return each user's queries, failures and bytes per business day."""
     usage = new_table(spark, "daily-usage")
     keep_daily_usage(_log_stream(spark, data_dir), BUSINESS_ZONE, usage)
-    return usage.read().drop("month_key")
+    return usage.read()
 
 
 STREAM_DAILY_USAGE_SQL = """
@@ -153,7 +153,7 @@ def stream_query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log as a stream, and return whether each query finished, failed or never ended."""
     queries = new_table(spark, "query-outcomes")
     keep_query_outcomes(_log_stream(spark, data_dir), queries)
-    return read_query_outcomes(queries)
+    return queries.read()
 
 
 STREAM_QUERY_OUTCOMES_SQL = """

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-Results do not depend on any of them, so the library also works in a session built elsewhere.
+Results do not depend on any of them, so the jobs also work in a session built elsewhere.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Checkpoints go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even when that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.

@@ -2,22 +2,25 @@
 
 Both are read with the columns ``topic``, ``partition_id``, ``msg_offset``, ``broker_time``, ``msg_key``,
 ``msg_value`` and ``headers``; the first three are a message's position. Sinks take ``topic``, ``msg_key``,
-``msg_value`` and ``headers``.
+``msg_value`` and ``headers``, and a ``broker_time`` if that is not to be the present.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import EPOCH
 from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
 
 POSITION = ("topic", "partition_id", "msg_offset")
-OUTGOING_SCHEMA = "topic string, msg_key binary, msg_value binary, headers array<struct<key:string,value:binary>>"
+OUTGOING_SCHEMA = """topic string, msg_key binary, msg_value binary, headers array<struct<key:string,value:binary>>,
+    broker_time timestamp"""
 
 
 class TopicSource(Protocol):
@@ -36,6 +39,14 @@ class TopicSink(Protocol):
     def send(self, messages: DataFrame) -> int:
         """Deliver each message to its own topic at least once and return their number."""
 
+    def last_time(self, topic: str) -> datetime | None:
+        """The broker time of a topic's last message, if it has any."""
+
+
+def _newest(messages: DataFrame) -> datetime | None:
+    (micros,) = messages.agg(F.unix_micros(F.max("broker_time"))).first()
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
 
 def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     return messages if topic is None else messages.where(F.col("topic") == topic)
@@ -63,8 +74,13 @@ class TableSink:
     table: StoredTable
 
     def send(self, messages: DataFrame) -> int:
+        if "broker_time" not in messages.columns:
+            messages = messages.withColumn("broker_time", F.current_timestamp())
         return self.table.create(OUTGOING_SCHEMA, partition_by="topic").append(messages)
 
+    def last_time(self, topic: str) -> datetime | None:
+        return _newest(self.table.read(self.table.version().only([topic]))) if self.table.exists() else None
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows under this package's column names."""
@@ -81,7 +97,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Outgoing messages under the column names that the Kafka connector expects."""
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", "headers")
+    time = ["broker_time AS timestamp"] if "broker_time" in messages.columns else []
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", "headers", *time)
 
 
 @dataclass(frozen=True)
@@ -106,6 +123,10 @@ class KafkaTopics:
         writer.options(**self._connection({"kafka.enable.idempotence": "true", "kafka.acks": "all"})).save()
         return sent.get["messages"]
 
+    def last_time(self, topic: str) -> datetime | None:
+        last = F.max_by("broker_time", "msg_offset").alias("broker_time")
+        return _newest(self.read(topic).groupBy("partition_id").agg(last))
+
     def _reading(self, topic: str | None) -> dict[str, str]:
         subscription = {"subscribePattern": ".*"} if topic is None else {"subscribe": topic}
         return self._connection({**subscription, "startingOffsets": "earliest", "includeHeaders": "true"})

@@ -1,18 +1,25 @@
 """Running a stream into a stored table, and the ways in which a micro-batch can change that table."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ConcurrentWriteError
+from tallyhouse.operators.compaction import FAN_IN, compact
 from tallyhouse.operators.joins import without_match
 from tallyhouse.sources.tables import Mark, Partition, StoredTable
 
 Reduction = Callable[[DataFrame], DataFrame]
 """Reduces rows to one per key, with the same result whether it gets them at once or in steps."""
 
+_MAX_SPANS = 32
+
 
 def run_stream(
     stream: DataFrame,
@@ -20,14 +27,24 @@ def run_stream(
     name: str,
     apply: Callable[[DataFrame, Mark], object],
     every: str | None = None,
+    appended: Sequence[StoredTable] | None = None,
 ) -> None:
     """Feed a stream's micro-batches to ``apply`` until the source is idle, or for ever at an interval.
 
     The position is kept under ``name`` in the table's own folder, so that the two are never separated.
-    After a stop Spark repeats the last batch with the same mark, which the table then recognises.
+    After a stop Spark repeats the last batch with the same mark, which the table then recognises. Loads that
+    have piled up in the tables that are ``appended`` to, by default just that one, are merged between batches.
     """
+
+    def apply_and_compact(batch: DataFrame, number: int) -> None:
+        apply(batch, Mark(name, number))
+        for written in [table] if appended is None else appended:
+            # Retention or another stream may have taken the same loads; the next batch looks again.
+            with suppress(ConcurrentWriteError):
+                compact(written, min_loads=FAN_IN)
+
     writer = stream.writeStream.option("checkpointLocation", f"{table.name}/_streams/{quote(name, safe='')}")
-    writer = writer.foreachBatch(lambda batch, number: apply(batch, Mark(name, number)))
+    writer = writer.foreachBatch(apply_and_compact)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
@@ -44,11 +61,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """A balanced ``OR``, which stays shallow however many conditions there are."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+def _joined(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few spans that cover all given ones, which are sorted and disjoint, and leave out the widest gaps."""
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *by_gap[: _MAX_SPANS - 1], len(spans)})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
 
 
 def append_unseen(
@@ -62,13 +79,12 @@ def append_unseen(
     base, moment = table.version(), F.col(time)
     with cached(batch):
         bounds = (F.unix_micros(bound(moment)) for bound in (F.min, F.max))
-        spans = batch.groupBy(base.partition_text()).agg(*bounds).collect()
-        touched = {partition for partition, _, _ in spans}
-        in_spans = [
-            moment.isNull() if first is None else moment.between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
-            for _, first, last in spans
-        ]
-        stored = table.read(base.only(touched)).where(_any_of(in_spans))
+        per_minute = batch.groupBy(F.floor(F.unix_seconds(moment) / 60))
+        minutes = per_minute.agg(*bounds, F.collect_set(F.array(base.partition_text()))).collect()
+        touched = {partition for *_, partitions in minutes for (partition,) in partitions}
+        spans = _joined(sorted((first, last) for minute, first, last, _ in minutes if minute is not None))
+        in_spans = [moment.between(*(F.timestamp_micros(F.lit(bound)) for bound in span)) for span in spans]
+        stored = table.read(base.only(touched)).where(reduce(or_, in_spans, moment.isNull()))
         table.append(base.clustered(without_match(batch.dropDuplicates(list(identity)), stored, identity)), mark)
     return touched
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_key, local_date
 from tallyhouse.operators.changes import (
+    LIVE_ROWS,
     ROW_KEY,
     landing_rows,
     latest_events,
-    live_rows,
     parse_changes,
     row_events,
     with_event_problem,
@@ -63,8 +63,9 @@ def keep_audit_trail(
 def keep_replica(
     source: TopicSource, topic: str, replica: StoredTable, quarantine: StoredTable, every: str | None = None
 ) -> None:
-    """Apply a topic's changes to a replica of its source tables; see :func:`read_replica`.
+    """Apply a topic's changes to a replica of its source tables.
 
+    Its readers get the rows that exist now: ``source_table``, ``row_id``, ``changed_at`` and ``image``.
     The newest event of a row wins, in whatever order they arrive. Messages that are no events go to
     ``quarantine`` with the reason, except for null values, which are the broker's own tombstones.
     """
@@ -80,14 +81,10 @@ def keep_replica(
     def apply(batch: DataFrame, mark: Mark) -> None:
         with cached(checked(batch)) as changes:
             quarantine.append(rejects(changes), mark)
-            merge_by_key(replica, row_events(changes), latest_events, mark)
+            merge_by_key(events, row_events(changes), latest_events, mark)
 
     stream = source.stream(topic)
     layout = checked(stream)
     quarantine.create(rejects(layout).schema)
-    run_stream(stream, replica.create(row_events(layout).schema, sort_by=ROW_KEY), topic, apply, every)
-
-
-def read_replica(replica: StoredTable) -> DataFrame:
-    """The rows that exist now: ``source_table``, ``row_id``, ``changed_at`` and ``image``."""
-    return live_rows(latest_events(replica.read()))
+    events = replica.create_merged(row_events(layout).schema, ROW_KEY, LIVE_ROWS)
+    run_stream(stream, events, topic, apply, every, appended=[quarantine])

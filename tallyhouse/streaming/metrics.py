@@ -46,4 +46,4 @@ def keep_memory_periods(
     usable = memory_samples(samples).withColumn("epoch_hour", _epoch_hour("sample_time"))
     seen.create(usable.schema, "epoch_hour", ["host", "sample_time"])
     periods.create(summarise(usable).schema, "epoch_hour", ["host", "period_start"])
-    run_stream(usable, periods, "memory-periods", update, every)
+    run_stream(usable, periods, "memory-periods", update, every, appended=[seen])

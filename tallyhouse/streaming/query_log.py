@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant, month_key
 from tallyhouse.operators.query_log import (
+    OUTCOMES,
     QUERY,
     add_up_usage,
     latest_sightings,
-    outcomes,
     query_sightings,
     usage_increments,
 )
@@ -63,29 +63,25 @@ def consolidation_summary(consolidated: DataFrame, cutoff: datetime) -> DataFram
 
 
 def keep_daily_usage(log: DataFrame, zone: str, usage: StoredTable, every: str | None = None) -> None:
-    """Keep each user's queries, failures and bytes per local day current. A batch rewrites only its months."""
-
-    def with_month(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month_key", month_key("local_date"))
+    """Keep each user's queries, failures and bytes per local day current. A batch rewrites only its days."""
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        merge_into_partitions(usage, batch, lambda rows: with_month(add_up_usage(rows)), mark)
+        merge_into_partitions(usage, batch, add_up_usage, mark)
 
     increments = usage_increments(log, zone)
-    usage.create(with_month(increments).schema, "month_key", ["local_date", "user_name"])
-    run_stream(increments, usage, "daily-usage", merge, every)
+    run_stream(increments, usage.create(increments.schema, "local_date", ["user_name"]), "daily-usage", merge, every)
 
 
 def keep_query_outcomes(log: DataFrame, queries: StoredTable, every: str | None = None) -> None:
-    """Match query starts with their ends, whichever comes first; see :func:`read_query_outcomes`."""
-
-    def merge(batch: DataFrame, mark: Mark) -> None:
-        merge_by_key(queries, batch, latest_sightings, mark)
+    """Match query starts with their ends, whichever comes first.
 
+    Readers of the table get each query with its start, its end and its ``outcome``: finished, rejected, failed or
+    still open.
+    """
     sightings = query_sightings(log)
-    run_stream(sightings, queries.create(sightings.schema, sort_by=QUERY), "outcomes", merge, every)
+    stored = queries.create_merged(sightings.schema, QUERY, OUTCOMES)
 
+    def merge(batch: DataFrame, mark: Mark) -> None:
+        merge_by_key(stored, batch, latest_sightings, mark)
 
-def read_query_outcomes(queries: StoredTable) -> DataFrame:
-    """Each query with its start, its end and its ``outcome``: finished, rejected, failed or still open."""
-    return outcomes(latest_sightings(queries.read()))
+    run_stream(sightings, stored, "outcomes", merge, every, appended=[])

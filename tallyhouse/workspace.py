@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 
-_TINY_BYTES, _SMALL_BYTES_PER_CORE = 2**18, 2**21
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -47,16 +45,3 @@ def pin_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tup
     pinned = pin(rows.observe(observation, *(m.alias(name) for m, name in zip(measures, names, strict=True))))
     values = observation.get
     return pinned, *(values[name] for name in names)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores before costly work on each row.
-
-    A scan makes a task only for every few megabytes, however many rows those hold once decompressed. Large
-    inputs have enough tasks already and tiny ones gain nothing, so both are left as they are.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if _TINY_BYTES < size < cores * _SMALL_BYTES_PER_CORE else rows

@@ -8,10 +8,11 @@ from tallyhouse.sources.tables import StoredTable
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, far from UTC, exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Thousands of small jobs would otherwise fill the default heap with their plans.
+        # Thousands of small jobs would otherwise fill the heap with their plans.
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("tests", "local[*]", settings)

@@ -104,3 +104,14 @@ def test_job_fills_its_table(run, table, tmp_path, line):
 def test_ready_made_queries_run_by_name(run):
     assert "is_fallback" in run(f"query --name topic_latest_time --data-dir {data_dir('sf0.001')}")
     assert "snapshot_diff" in run("query --name unknown --data-dir {tmp}", status=1)
+
+
+def test_migrating_syncing_and_publishing_new_rows(run):
+    run("create-and-load --source {metric_samples} --target {tmp}/old/samples --sort-by host")
+    assert "the source" in run("migrate --source {tmp}/old --destination {tmp}/new --tables samples absent")
+    assert "sample_value" in run("describe --table {tmp}/new/samples")
+    assert "missing" in run("statuses --tables {tmp}/new/samples {tmp}/new/absent")
+    assert "added" in run("sync-bucket --source {tmp}/new --target {tmp}/copy")
+    assert run("append --source {metric_samples} --target {tmp}/new/samples --columns host") != "0"
+    publish = "publish-new --table {metric_samples} --time sample_time --sink {tmp}/out --topic t --members host"
+    assert ["sent=0" in run(f"{publish} --as-of 2024-06-01T00:00Z") for _ in range(2)] == [False, True]

@@ -111,7 +111,22 @@ def test_open_documents_of_any_depth(spark):
         {"a": [[1, [2, []]], {"b": [{"c": "ё"}, {}]}, None]},
         {},
     ]
-    deep = '{"a":' * 400 + "1.50" + "}" * 400
+    deep = '{"a":' * 1_100 + "1.50" + "}" * 1_100
     expected = [(n, sorted(record)) for n, document in enumerate(documents) for record in open_records(document)]
     flattened = flatten_open_documents(texts(spark, *map(json.dumps, documents), deep, "[1]", "{", None), "body", ["n"])
-    assert_rows(flattened, [*expected, (len(documents), [(".".join("a" * 400), "1.50")])])
+    assert_rows(flattened.rows, [*expected, (len(documents), [(".".join("a" * 1_100), "1.50")])])
+    assert_rows(flattened.misfits.drop("n"), [("[1]", "not a JSON object"), ("{", "not a JSON object")])
+
+
+def test_no_valid_open_document_is_lost(spark):
+    huge = "x" * 21_000_000
+    documents = [r'{"a\udc00":"x\ud83d","b":"😀"}', '{"x":1,"x":-0}', f'{{"a":"{huge}"}}']
+    flattened = flatten_open_documents(texts(spark, *documents, '{"a":NaN}', '{"a":' + "[" * 50_000), "body", ["n"])
+    assert_rows(flattened.rows, [(0, [("a\ufffd", "x\ufffd"), ("b", "😀")]), (1, [("x", "-0")]), (2, [("a", huge)])])
+    assert_rows(flattened.misfits.select("n"), [(3,), (4,)])
+
+
+def test_a_shaped_document_beyond_the_parsers_limits_is_not_called_a_misfit(spark):
+    deep = '{"other":' + "[" * 1_100 + "]" * 1_100 + "}"
+    with pytest.raises(Exception, match="beyond the parser's limits"):
+        flatten_documents(texts(spark, deep), "body", "a string").rows.collect()

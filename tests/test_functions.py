@@ -107,8 +107,9 @@ def test_local_times_ignore_the_gap_in_the_sessions_own_zone(spark):
     assert there_and_back == [moment]
 
 
-def test_epoch_milliseconds_beyond_the_calendar_are_null(spark):
-    check(spark, "bigint", times.from_epoch_millis, {1500: utc("1970-01-01 00:00:01.5"), 2**63 - 1: None})
+def test_epoch_milliseconds_are_kept_as_far_as_an_instant_can_hold_them(spark):
+    cases = {1500: 1500, 1716 * 10**12: 1716 * 10**12, 2**63 - 1: times.FURTHEST_MILLISECOND, None: None}
+    check(spark, "bigint", lambda x: F.unix_millis(times.from_epoch_millis(x)), cases)
 
 
 def test_months_before_stops_at_the_last_day():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DeliveryError
 from tallyhouse.functions.columns import literal_rows
-from tallyhouse.functions.times import EPOCH
+from tallyhouse.functions.times import EPOCH, FURTHEST_MILLISECOND
 from tallyhouse.operators import changes, messages, runs
 from tallyhouse.operators.conform import Target
 from tallyhouse.plans.messages import FAILURE_NOTICES_WITHOUT_KEYS_SQL, topic_publish
@@ -46,7 +46,8 @@ def test_rows_become_keyed_json_messages(spark):
     rows = literal_rows(spark, [row], "id int, store string, price decimal(5,2), at timestamp, day date, note string")
     members = {"store": "shop", "price": "price", "at": "at", "day": "day", "note": "note"}
     message = messages.to_messages(rows, messages.MessageLayout("t", members, ["id", "store"], {"id": "origin"}))
-    value = '{"shop":null,"price":"1.50","at":"2024-03-10 02:30:00","day":"2024-01-02","note":"ё \\"📦\\""}'
+    value = '{"shop":null,"price":"1.50","at":"2024-03-10 02:30:00.900000+00:00","day":"2024-01-02",'
+    value += '"note":"ё \\"📦\\""}'
     assert_rows(message, [("t", b"7;None", value.encode(), [("origin", b"7")])])
     delivered = to_kafka_records(message).selectExpr("*", "3 AS partition", "9L AS offset", "now() AS timestamp")
     assert from_kafka_records(delivered).dtypes == feed(spark).dtypes
@@ -185,3 +186,49 @@ def test_values_that_do_not_convert_are_named(spark):
     mapping, both = [Target("quantity", "qty", "int"), Target("cost", "cost", "decimal(5,2)")], ["cost", "quantity"]
     expected = [(0, 3, Decimal("12.50"), []), (1, None, None, both), (2, None, None, []), (3, None, None, both)]
     assert_rows(changes.typed_images(parsed, mapping).drop("topic", "partition_id"), expected)
+
+
+def test_the_last_of_repeated_members_counts_in_both_parsers(spark):
+    value = b'{"job":"a","x":1,"x":1,"job":"j","after":{"id":"old","n":-0,"id":"new"},"ts_ms":-0}'
+    parsed = messages.parse_values(feed(spark, value), [messages.Member("job", "$.job")])
+    assert_rows(parsed.select("status", "job"), [("ok", "j")])
+    changed = changes.parse_changes(feed(spark, value)).select("row_id", "ts_ms", F.map_entries("after"))
+    assert_rows(changed, [("new", 0, [("id", "new"), ("n", "-0")])])
+
+
+def test_a_text_cannot_break_out_of_the_parsers_enclosure(spark):
+    forged = b'{"a":1}],"documents":[{"after":{"id":"z"}}', b'{"a":1},"\\ufdd0"', b'{"a":1},{"\\ufdd0":true}'
+    assert_rows(changes.landing_rows(feed(spark, *forged)).select("malformed", "data_update"), [(True, [])] * 3)
+
+
+@pytest.mark.parametrize("member", [f'"{"x" * 21_000_000}"', "1" * 1_001, "[" * 1_100 + "]" * 1_100], ids=len)
+def test_an_object_beyond_the_parsers_limits_fails_by_name_but_a_damaged_one_does_not(spark, member):
+    valid = f'{{"after":{{"a":{member}}}}}'.encode()
+    for parse in (changes.landing_rows, lambda rows: messages.parse_values(rows, [])):
+        with pytest.raises(Exception, match="beyond the parser's limits"):
+            parse(feed(spark, valid)).collect()
+    assert values_of(changes.landing_rows(feed(spark, valid[:-1])).select("malformed")) == [True]
+
+
+def test_periods_do_not_overlap_when_times_are_sent_in_smaller_units(spark):
+    times = [1716 * 10**9, 1716 * 10**12, 1716 * 10**15]
+    sent = feed(spark, *(event(time, after={"id": "a"}) for time in times))
+    versions = changes.row_versions(changes.row_events(changes.parse_changes(sent)))
+    held = [*times[:2], FURTHEST_MILLISECOND]
+    assert_rows(versions.select(F.unix_millis("valid_from"), F.unix_millis("valid_to")), pairwise([*held, None]))
+    assert_rows(changes.landing_rows(sent).select(F.unix_millis("source_time")), zip(held))
+
+
+def test_each_run_publishes_what_is_newer_than_the_topic(spark, table):
+    moments = ["2024-05-08", "2024-05-08 00:00:00.000001", "2024-05-10", "2024-05-10 00:00:00.5", "2024-05-12"]
+    readings = [1.0, float("nan"), float("-inf"), 2.5, 3.0]
+    rows = literal_rows(spark, zip(map(utc, moments), readings, strict=True), "at timestamp, v double")
+    layout, sink = messages.MessageLayout("t", {"at": "at", "v": "v"}), TableSink(table())
+    sent = [messages.publish_new_rows(rows, "at", layout, sink, utc(f"2024-05-{day}")).sent for day in (10, 11, 11)]
+    assert sent == [2, 1, 0]
+    expected = [
+        (utc("2024-05-10"), b'{"at":"2024-05-08 00:00:00.000001+00:00","v":null}'),
+        (utc("2024-05-10"), b'{"at":"2024-05-10 00:00:00+00:00","v":null}'),
+        (utc("2024-05-11"), b'{"at":"2024-05-10 00:00:00.500000+00:00","v":2.5}'),
+    ]
+    assert_rows(table().read().select("broker_time", "msg_value"), expected)

@@ -1,5 +1,6 @@
 """Streams must give the batch result whatever the order of arrival, the batch boundaries and the stops."""
 
+import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import commands
+from tallyhouse.errors import ReadOnlyTableError
 from tallyhouse.functions.columns import literal_rows
+from tallyhouse.operators.compaction import FAN_IN
+from tallyhouse.operators.exports import read_export
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.retention import expire_rows
 from tallyhouse.operators.runs import RUN_MEMBERS
@@ -138,7 +143,7 @@ def test_audit_trail(spark, table, inbox, deliver):
 def test_replica(spark, table, inbox, deliver):
     source = FileTopics(spark, inbox, ONE_FILE)
     deliver("topic_messages", lambda: changes.keep_replica(source, CHANGE_TOPIC, table(), table("bad")))
-    assert_matches_sql(changes.read_replica(table()), change_plans.STREAM_CDC_UPSERT_SQL, data_dir())
+    assert_matches_sql(table().read(), change_plans.STREAM_CDC_UPSERT_SQL, data_dir())
     changes.keep_replica(FileTopics(spark, inbox), CHANGE_TOPIC, table("at once"), table("bad at once"))
     assert_rows(table("bad").read(), rows_of(table("bad at once").read()))
     assert {"not a JSON object", "no source table"} <= set(values_of(table("bad").read().select("problem")))
@@ -147,13 +152,13 @@ def test_replica(spark, table, inbox, deliver):
 def test_daily_usage(spark, table, inbox, deliver):
     log = stream_parquet(spark, inbox, SCHEMAS["query_log"], ONE_FILE)
     deliver("query_log", lambda: query_log.keep_daily_usage(log, BUSINESS_ZONE, table()))
-    assert_matches_sql(table().read().drop("month_key"), log_plans.STREAM_DAILY_USAGE_SQL, data_dir())
+    assert_matches_sql(table().read(), log_plans.STREAM_DAILY_USAGE_SQL, data_dir())
 
 
 def test_query_outcomes(spark, table, inbox, deliver):
     log = stream_parquet(spark, inbox, SCHEMAS["query_log"], ONE_FILE)
     deliver("query_log", lambda: query_log.keep_query_outcomes(log, table()))
-    assert_matches_sql(query_log.read_query_outcomes(table()), log_plans.STREAM_QUERY_OUTCOMES_SQL, data_dir())
+    assert_matches_sql(table().read(), log_plans.STREAM_QUERY_OUTCOMES_SQL, data_dir())
 
 
 def test_memory_periods(spark, table, inbox, deliver):
@@ -191,3 +196,45 @@ def test_piled_up_loads_are_folded(spark, table):
         loads.append((len(stored.version().folders), stored.read().count()))
     assert loads == [(1, 1), (1, 2), (2, 3), (1, 3), (2, 4), (2, 5)]
     assert_rows(newest(stored.read()), [(1, 6), (2, 3), (3, 1), (4, 1)])
+
+
+def test_dozens_of_batches_leave_a_bounded_number_of_folders(spark, table, inbox, tmp_path):
+    for number in range(36):
+        pq.write_table(arrow_table("topic_messages", [{"msg_offset": number}], topic="t"), inbox / f"{number}.parquet")
+    topics.drain_topic(FileTopics(spark, inbox, ONE_FILE), "t", "group", [], table())
+    versions = [json.loads(path.read_text()) for path in (tmp_path / "table" / "_versions").glob("*.json")]
+    assert max(len(version["folders"]) for version in versions) <= FAN_IN
+    assert table().version().marks == {"group@t": 35}
+    assert sorted(values_of(table().read().select("msg_offset"))) == list(range(36))
+
+
+def test_a_time_beyond_the_calendar_does_not_stop_the_landing(spark, table, inbox):
+    message = {"msg_offset": 0, "msg_value": b'{"ts_ms":9000000000000000000}'}
+    pq.write_table(arrow_table("topic_messages", [message], topic="t"), inbox / "0.parquet")
+    changes.land_changes(FileTopics(spark, inbox), "t", table())
+    assert_rows(table().read().selectExpr("year(source_time)", "source_day"), [(294_247, None)])
+
+
+def test_every_reader_of_a_replica_gets_the_merged_state(spark, table, inbox, tmp_path):
+    for number, (image, row_id) in enumerate([("after", "kept"), ("after", "deleted"), ("before", "deleted")]):
+        value = json.dumps({"source": {"table": "stock"}, "ts_ms": number, image: {"id": row_id}}).encode()
+        message = {"topic": "t", "partition_id": 0, "msg_offset": number, "msg_value": value}
+        pq.write_table(arrow_table("topic_messages", [message]), inbox / f"{number}.parquet")
+    changes.keep_replica(FileTopics(spark, inbox, ONE_FILE), "t", table(), table("bad"))
+    assert values_of(commands.sql(spark, "SELECT row_id FROM replica", [f"replica={table().name}"])) == ["kept"]
+    commands.export(spark, table().name, tmp_path / "out", "csv")
+    assert values_of(read_export(spark, tmp_path / "out").select("row_id")) == ["kept"]
+    with pytest.raises(ReadOnlyTableError):
+        table().truncate()
+
+
+def test_daily_usage_rewrites_only_the_days_of_a_batch(spark, table, inbox):
+    def arrive(name, *days):
+        rows = [{"event_time": utc(f"2024-05-{day}")} for day in days]
+        pq.write_table(arrow_table("query_log", rows, user_name="u", event_type=1, read_bytes=1), inbox / name)
+        query_log.keep_daily_usage(stream_parquet(spark, inbox, SCHEMAS["query_log"]), "UTC", table())
+        return files_of(table().read())
+
+    before, after = arrive("a.parquet", 10, 11), arrive("b.parquet", 11)
+    assert before[0] == after[0] and before[1] != after[1]
+    assert values_of(table().read().orderBy("local_date").select("queries")) == [1, 2]
