@@ -7,7 +7,7 @@ everything else is derived from that table.
 import asyncio
 import math
 from collections.abc import Awaitable, Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.columns import data_type
 from tallyhouse.functions.times import local_date, month_start
+from tallyhouse.operators.compaction import FAN_IN, compact
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.workspace import pin_and_measure, scratch_path
 
@@ -41,7 +42,8 @@ class Model:
 class Limits:
     """The service's limits. At most ``tasks * concurrent_calls`` calls are under way in the cluster.
 
-    Answers are stored after about every ``texts_per_wave`` texts; a stop loses no more than that.
+    Texts are asked in waves, in which each task gets about ``texts_per_task``. Answers are stored after every
+    wave, so a lost task repeats that many calls, whose first attempts are not logged, and a stop repeats one wave.
     """
 
     max_characters: int = 4000
@@ -49,7 +51,7 @@ class Limits:
     concurrent_calls: int = 4
     timeout_seconds: float = 10
     tasks: int | None = None
-    texts_per_wave: int = 1_000_000
+    texts_per_task: int = 250
 
 
 def refusal(limits: Limits) -> Column:
@@ -109,13 +111,12 @@ def _call_model(texts: DataFrame, model: Model, system_prompt: str, limits: Limi
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(runner.run(ask_in_chunks(batch.to_pylist())), layout)
 
-    tasks = limits.tasks or texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(tasks, "text_id").mapInArrow(ask_all, CALL_SCHEMA)
+    return texts.repartition(limits.tasks, "text_id").mapInArrow(ask_all, CALL_SCHEMA)
 
 
 def _waves(pending: DataFrame, limits: Limits) -> Iterator[DataFrame]:
     pending, count = pin_and_measure(pending, F.count("*"))
-    waves = math.ceil(count / limits.texts_per_wave)
+    waves = math.ceil(count / (limits.tasks * limits.texts_per_task))
     if waves == 1:
         yield pending
     elif waves:
@@ -130,24 +131,27 @@ def complete_texts(
 ) -> DataFrame:
     """Get one independent answer per text (``text_id``, ``caller_id``, ``prompt``) and log it in ``calls``.
 
-    Only texts without a stored answer of this model to this system prompt are asked, so a repeated run
-    resumes a stopped one and retries failed calls. Every text comes back with a ``status``: ``ok``,
-    ``missing``, ``too_long``, or ``failed`` where its own call raised or timed out.
+    Only texts without a stored answer of this model to these very prompts are asked, so a repeated run resumes a
+    stopped one, retries failed calls and asks again about edited texts. Every text comes back with a ``status``:
+    ``ok``, ``missing``, ``too_long``, or ``failed`` where its own call raised or timed out.
     """
+    outputs, question = ["model_name", "response", "input_tokens", "output_tokens"], ["text_id", "prompt_digest"]
+    digest = F.unhex(F.sha2("prompt", 256)).alias("prompt_digest")
 
-    def logged() -> DataFrame:
-        return calls.read().where((F.col("model_name") == model.name) & (F.col("system_prompt") == system_prompt))
+    def answers() -> DataFrame:
+        logged = calls.read().where((F.col("model_name") == model.name) & (F.col("system_prompt") == system_prompt))
+        return logged.where("error IS NULL").select("text_id", digest, *outputs)
 
     calls.create(CALL_SCHEMA, sort_by=["text_id"])
-    admitted = texts.where(refusal(limits).isNull()).select("text_id", "caller_id", "prompt")
-    for wave in _waves(admitted.join(logged().where("error IS NULL"), "text_id", "left_anti"), limits):
+    limits = replace(limits, tasks=limits.tasks or texts.sparkSession.sparkContext.defaultParallelism)
+    admitted = texts.where(refusal(limits).isNull()).select("text_id", "caller_id", "prompt", digest)
+    for wave in _waves(admitted.join(answers(), question, "left_anti").drop("prompt_digest"), limits):
         calls.append(_call_model(wave, model, system_prompt, limits))
+        compact(calls, min_loads=FAN_IN)
 
-    outputs = ["model_name", "response", "input_tokens", "output_tokens"]
-    answers = logged().where("error IS NULL").select("text_id", *outputs)
     status = F.coalesce("refusal", F.when(F.col("response").isNull(), "failed").otherwise("ok"))
-    checked = texts.select("text_id", "caller_id", refusal(limits).alias("refusal"))
-    return checked.join(answers, "text_id", "left").select("text_id", "caller_id", status.alias("status"), *outputs)
+    checked = texts.select("text_id", "caller_id", digest, refusal(limits).alias("refusal"))
+    return checked.join(answers(), question, "left").select("text_id", "caller_id", status.alias("status"), *outputs)
 
 
 def monthly_usage(requests: DataFrame) -> DataFrame:

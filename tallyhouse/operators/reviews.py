@@ -45,22 +45,26 @@ class Taxonomy:
         )
 
 
-def with_answer(rows: DataFrame) -> DataFrame:
-    """Add what each ``response`` says.
-
-    ``classify`` is its string member of that name. ``attributes`` is set only if the whole answer is well
-    formed, whether or not its labels are known.
-    """
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """Add each ``response`` as the ``_document``, and as an ``_answer`` with whatever parts can be read."""
 
     def tag(element: Column) -> Column:
         return F.struct(*(string_at(element, f"$.{name}").alias(name) for name in ("attribute", "tonality")))
 
     tags = F.transform(F.try_variant_get("_document", "$.attributes", "array<variant>"), tag)
     answer = F.struct(string_at("_document", "$.classify").alias("classify"), tags.alias("tags"))
-    parsed = with_column_once(with_column_once(rows, "_document", parse_document("response")), "_answer", answer)
+    return with_column_once(with_column_once(rows, "_document", parse_document("response")), "_answer", answer)
+
+
+def with_answer(rows: DataFrame) -> DataFrame:
+    """Add what each ``response`` says.
+
+    ``classify`` is its string member of that name. ``attributes`` is set only if the whole answer is well
+    formed, whether or not its labels are known.
+    """
     complete = F.forall("_answer.tags", lambda tag: tag["attribute"].isNotNull() & tag["tonality"].isNotNull())
     attributes = F.when(F.col("_answer.classify").isNotNull() & complete, F.col("_answer.tags"))
-    return parsed.select(*rows.columns, "_answer.classify", attributes.alias("attributes"))
+    return _with_parts(rows).select(*rows.columns, "_answer.classify", attributes.alias("attributes"))
 
 
 def label_reviews(
@@ -73,19 +77,13 @@ def label_reviews(
 ) -> DataFrame:
     """Have the model label each review; store the raw answers in ``calls`` and the result in ``labels``.
 
-    ``status`` is as for :func:`complete_texts`, or ``bad_response``. Only ``ok`` rows have labels.
+    ``status`` is as for :func:`complete_texts`, or ``bad_response`` for an answer that is not JSON. Any other
+    answer is ``ok`` and keeps the labels that it has; what it lacks is null or empty.
     """
-    answers = with_answer(complete_texts(reviews, calls, model, taxonomy.system_prompt(), limits))
-    is_readable = F.col("attributes").isNotNull()
-    status = F.when((F.col("status") == "ok") & ~is_readable, "bad_response").otherwise(F.col("status"))
-    labels.recreate(
-        answers.select(
-            "text_id",
-            status.alias("status"),
-            F.when(is_readable, F.col("classify")).alias("classify"),
-            or_empty("attributes").alias("attributes"),
-        )
-    )
+    answers = _with_parts(complete_texts(reviews, calls, model, taxonomy.system_prompt(), limits))
+    status = F.when((F.col("status") == "ok") & F.col("_document").isNull(), "bad_response").otherwise(F.col("status"))
+    attributes = or_empty("_answer.tags").alias("attributes")
+    labels.recreate(answers.select("text_id", status.alias("status"), "_answer.classify", attributes))
     return labels.read()
 
 

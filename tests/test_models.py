@@ -69,7 +69,7 @@ def test_no_more_calls_than_allowed_are_under_way(spark, table):
 
 
 def test_a_stop_keeps_the_waves_that_were_paid_for(spark, table, monkeypatch):
-    append, batch, limits = StoredTable.append, texts(spark, *["a"] * 30), Limits(texts_per_wave=10)
+    append, batch, limits = StoredTable.append, texts(spark, *["a"] * 30), Limits(tasks=2, texts_per_task=5)
 
     def append_one_wave(stored, rows):
         if stored.name == table().name and stored.version().folders:
@@ -96,6 +96,38 @@ def test_the_callers_taxonomy_reaches_the_model(spark, table):
     assert_rows(labels, expected)
 
 
+def test_any_json_answer_is_ok_and_keeps_the_labels_that_it_has(spark, table):
+    async def echo(system_prompt, prompt):
+        return prompt
+
+    answers = texts(spark, '{"classify":"positive"}', '{"attributes":[{"attribute":"speed"}]}', "[]", "null", "{")
+    labels = reviews.label_reviews(answers, table("calls"), table("labels"), Model("m", lambda: echo, len))
+    expected = [("ok", "positive", []), ("ok", None, [("speed", None)]), ("ok", None, []), ("ok", None, [])]
+    assert_rows(labels.drop("text_id"), [*expected, ("bad_response", None, [])])
+
+
+def test_an_edited_text_is_asked_again(spark, table):
+    prompts.complete_texts(texts(spark, "same", "old"), table(), ECHO_MODEL, "")
+    answers = prompts.complete_texts(texts(spark, "same", "new"), table(), ECHO_MODEL, "")
+    assert_rows(answers.select("text_id", "response"), [(0, "same"), (1, "new")])
+    assert table().read().count() == 3
+
+
+def test_a_task_makes_only_about_its_share_of_calls(spark, table):
+    def connect():
+        calls = []
+
+        async def count_calls(system_prompt, prompt):
+            calls.append(prompt)
+            return str(len(calls))
+
+        return count_calls
+
+    limits = Limits(tasks=2, texts_per_task=50)
+    answers = prompts.complete_texts(texts(spark, *["a"] * 400), table(), Model("counter", connect, len), "", limits)
+    assert max(map(int, values_of(answers.select("response")))) <= 75
+
+
 def test_misshapen_answers_are_not_repaired(spark):
     tags = '[{"attribute":"speed","tonality":"neutral","why":1},{"attribute":"Speed","tonality":"neutral"}]'
     good, untagged = f'{{"classify":"neutral","attributes":{tags}}}', '{"classify":"mixed","attributes":[]}'
