@@ -11,6 +11,9 @@ from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.workspace import pin
 
 SESSION = ["snapshot_id", "pid"]
+
+WAITERS_PER_TASK = 64
+
 _RESOURCE = ["snapshot_id", "is_transaction", "resource_id", "resource_type"]
 
 
@@ -45,29 +48,29 @@ def _claims(locks: DataFrame) -> DataFrame:
 def lock_waits(locks: DataFrame, sessions: DataFrame, export: DataFrame, database: str) -> DataFrame:
     """Each ungranted lock in one database, paired with every other session's lock on the same resource.
 
-    The other lock need not be granted or conflicting: a session also queues behind earlier waiters.
+    The other lock need not be granted or conflicting: a session also queues behind earlier waiters. Pairing is the
+    last step, so its output is never shuffled, and the waiters for a busy resource are dealt out among tasks.
     """
-    in_database = sessions.where(F.col("datname") == database)
-    blocked = _claims(locks.where("NOT is_granted")).selectExpr(
-        *_RESOURCE, "pid AS blocked_pid", "lock_mode AS blocked_mode", "transactionid AS blocked_transaction"
-    )
-    pairs = (
-        _claims(locks)
-        .join(blocked, _RESOURCE)
-        .where("pid <> blocked_pid AND (is_transaction OR (transactionid = blocked_transaction) IS NOT TRUE)")
-    )
-    waiters = sessions.select(
-        "snapshot_id",
-        "datid",
-        F.col("pid").alias("blocked_pid"),
-        F.col("query_text").alias("blocked_query"),
-        millis_between("query_start", "snapshot_at").alias("waiting_ms"),
-    )
+    waiting_ms = millis_between("query_start", "snapshot_at").alias("waiting_ms")
+    in_database, resource = sessions.where(F.col("datname") == database), [*_RESOURCE, "datid"]
+    waiters = sessions.select(*SESSION, "datid", F.col("query_text").alias("blocked_query"), waiting_ms)
+    renamed = {"pid": "blocked_pid", "lock_mode": "blocked_mode", "transactionid": "blocked_transaction"}
+    blocked = _claims(locks.where("NOT is_granted")).join(waiters, SESSION).withColumnsRenamed(renamed)
+    blocked = pin(blocked.select(*resource, *renamed.values(), "blocked_query", "waiting_ms"))
+    shares = blocked.groupBy(*resource).agg(F.ceil(F.count("*") / WAITERS_PER_TASK).alias("shares"))
+    blocked = look_up(blocked, shares, resource).withColumn("share", F.pmod(F.xxhash64("blocked_pid"), "shares"))
+
     names = export.selectExpr("rel_oid AS relation_oid", "concat(schema_name, '.', rel_name) AS relation_name")
+    blocking = _claims(locks).join(in_database.select(*SESSION, "datid", "query_text"), SESSION)
+    blocking = look_up(look_up(blocking, shares, resource, "inner"), names, ["relation_oid"])
+    blocking = blocking.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+
+    # Adaptive execution sizes tasks by their input, and would put the shares of a busy resource together again.
+    key, tasks = [*resource, "share"], int(locks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.join(names, "relation_oid", "left")
-        .join(in_database.select(*SESSION, "datid", "query_text"), SESSION)
-        .join(waiters, ["snapshot_id", "blocked_pid", "datid"])
+        blocking.repartition(tasks, *key)
+        .join(blocked.repartition(tasks, *key), key)
+        .where("pid <> blocked_pid AND (is_transaction OR (transactionid = blocked_transaction) IS NOT TRUE)")
         .selectExpr(
             "snapshot_id",
             "coalesce(relation_name, string(relation_oid), locktype) AS locked_item",

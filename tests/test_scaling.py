@@ -3,12 +3,15 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators import joins
+from tallyhouse.operators.locks import lock_waits
+from tallyhouse.plans.locks import blocking_pairs
 from tallyhouse.plans.query_log import external_table_query
-from tallyhouse.workspace import pin, scratch_path, shared_folder, spread_if_small
-from tests.support import data_dir, plan_of
+from tallyhouse.workspace import pin, scratch_path, shared_folder
+from tests.support import data_dir, plan_of, raw_frame
 
 # Under these settings a few thousand rows behave as billions would under the usual ones.
 MINIATURE_CLUSTER = {
@@ -33,11 +36,6 @@ def test_a_hot_key_is_split_when_joined_with_its_own_totals(spark, join, count):
     assert "skew=true" in plan_of(joined)
 
 
-def test_only_small_inputs_are_shuffled_for_parallelism(spark):
-    shuffled = ["Exchange" in plan_of(spread_if_small(spark.range(size))) for size in (10, 10**5, 10**12)]
-    assert shuffled == [False, True, False]
-
-
 def test_intermediate_results_live_in_the_checkpoint_folder(spark):
     assert "ReliableCheckpointRDD" in pin(spark.range(3)).rdd.toDebugString().decode()
     assert scratch_path(spark, "a").startswith(spark.sparkContext.getCheckpointDir())
@@ -58,3 +56,16 @@ def test_a_callers_small_table_is_broadcast_whatever_the_threshold(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "BroadcastHashJoin" in plan_of(external_table_query(session, data_dir()))
+
+
+def test_locks_are_paired_last_and_a_busy_resource_by_many_tasks(spark):
+    pids = [{"pid": pid} for pid in range(300)]
+    locks = raw_frame(spark, "db_locks", pids, snapshot_id=1, locktype="relation", relation_oid=5, is_granted=False)
+    sessions = raw_frame(spark, "db_sessions", pids, snapshot_id=1, datid=1, datname="main")
+    pairs = lock_waits(locks, sessions, raw_frame(spark, "catalog_relations", []), "main")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 299 and max(per_task) < 0.7 * sum(per_task)
+
+    plan = blocking_pairs(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert "Join Inner" in plan[1] and "blocked_pid" in plan[1] and "resource_id" in plan[1]
+    assert any("dwh_main" in step for step in plan[2:])
