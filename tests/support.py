@@ -19,6 +19,8 @@ from tallyhouse.sources.raw_tables import SCHEMAS, table_path
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
