@@ -7,7 +7,7 @@ multinomial finds the bucket than the raw one does. Only bucket counts are ever
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,21 +84,32 @@ def _duplicate_lines(text: Column) -> Column:
     return evaluate_once(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. They must sort by that key first."""
+
+    def next_to_twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
+
+    return evaluate_once(F.sort_array(items), next_to_twins)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs again. Sorting brings equal windows together."""
+    """How many words lie in a three-word window that occurs again.
 
-    def window(first: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", first, F.get(words, at + 1), F.get(words, at + 2))
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    Numbers sort much faster than text. So each window is first one number, its hash above its position, and only
+    those that share a hash are compared as text.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(this: Column, rank: Column) -> Column:
-            return (this.phrase == F.get(ordered, rank - 1).phrase) | (this.phrase == F.get(ordered, rank + 1).phrase)
+    def as_number(first: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, F.get(words, at + 1), F.get(words, at + 2)), 32) + at
 
-        return F.filter(ordered, has_twin)["at"]
+    def as_text(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *(F.get(words, at + step) for step in range(3))).alias("text"), at.alias("at"))
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    starts = evaluate_once(F.sort_array(windows), repeated)
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), as_number)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), as_text)
+    starts = _with_twins(suspects, lambda window: window.text)["at"]
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
