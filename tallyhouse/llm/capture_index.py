@@ -53,6 +53,15 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
 
 
+def in_reading_order(ranges: DataFrame, file: str, extent_bytes: int) -> DataFrame:
+    """Deal byte ranges out by the extent of the file that their ``offset`` lies in, sorted for sequential reads.
+
+    The number of tasks is explicit. Adaptive execution would go by the size of these rows, not of what they fetch.
+    """
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, file, F.floor(F.col("offset") / extent_bytes)).sortWithinPartitions(file, "offset")
+
+
 class CaptureIndex:
     """The index in a folder. Its table ``shards`` is written last, and names only files of finished attempts."""
 
@@ -124,7 +133,7 @@ class CaptureIndex:
                         if found:
                             yield pa.record_batch(list(zip(*found, strict=True)), ["prefix", "line"])
 
-        blocks = self.blocks(prefixes).repartition("file", "offset").sortWithinPartitions("file", "offset")
+        blocks = in_reading_order(self.blocks(prefixes), "file", extent_bytes=2**16)
         fields = F.split("line", " ", 3)
         return blocks.mapInArrow(read_blocks, "prefix string, line string").select(
             "prefix", fields[1].alias("timestamp"), F.inline(F.array(F.from_json(fields[2], f"url string, {LOCATION}")))

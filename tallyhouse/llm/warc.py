@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.columns import data_type
 from tallyhouse.llm.arrays import BYTES_PER_BATCH, in_slices
-from tallyhouse.llm.capture_index import LINES_PER_BLOCK, LOCATION, CaptureIndex, of_url
+from tallyhouse.llm.capture_index import LINES_PER_BLOCK, LOCATION, CaptureIndex, in_reading_order, of_url
 from tallyhouse.llm.documents import lookup_side, text_of
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.objects import Bucket
@@ -188,9 +188,8 @@ class WebArchive:
                             records, held = [], 0
             yield pa.RecordBatch.from_pylist(records, layout)
 
-        # Neighbouring records go to one task, and a large file to many.
-        places = captures.select("filename", "offset", "length").repartition("filename", F.shiftright("offset", 20))
-        return places.sortWithinPartitions("filename", "offset").mapInArrow(read_ranges, RECORD)
+        places = in_reading_order(captures.select("filename", "offset", "length"), "filename", extent_bytes=2**20)
+        return places.mapInArrow(read_ranges, RECORD)
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """The ``RECORD`` of every capture of each ``url``, once however often the URL is asked for."""
