@@ -37,6 +37,9 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
 
 
 def lookup_side(rows: DataFrame, bytes_per_row: Column | int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Store and measure the lesser side of a join: it is broadcast if it fits in ``limit`` bytes, else shuffled."""
+    """Store and measure the lesser side of a join: it is broadcast if it fits in ``limit`` bytes, else shuffled.
+
+    Either way it is the side that is hashed, so the texts on the other side are never sorted.
+    """
     stored, size = pin_and_measure(rows, F.sum(F.lit(_ROW_OVERHEAD).cast("bigint") + bytes_per_row))
-    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("shuffle_hash")
