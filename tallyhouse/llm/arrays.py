@@ -21,6 +21,8 @@ def in_slices(
         starts = np.flatnonzero(np.diff(bytes_before // limit, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and an idle one should not sit on the memory of its last.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

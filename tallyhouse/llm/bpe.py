@@ -170,21 +170,26 @@ def _merge_from_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the packed ``ids`` of every row, without a shuffle.
 
     A null or empty text has no ids. Special tokens are ordinary text. Repeated rows and null ids stay as they are.
+    ``round_trip`` adds what :func:`decode_documents` would, without a second Python process for each task.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = EncodingMemo(codec.encode)
         for batch in in_slices(batches):
             ids, offsets = memo.encode_texts(batch["text"])
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": pack_ids(ids, offsets)}
-            )
+            encoded = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": pack_ids(ids, offsets)}
+            yield _with_decoded(pa.record_batch(encoded), codec) if round_trip else pa.record_batch(encoded)
 
-    return texts(docs).mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, n_tokens bigint, ids binary"
+    return texts(docs).mapInArrow(encode, f"{schema}, decoded binary" if round_trip else schema)
+
+
+def _with_decoded(batch: pa.RecordBatch, codec: BytePairCodec) -> pa.RecordBatch:
+    return batch.append_column("decoded", codec.decode(*unpack_ids(batch["ids"])))
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -196,7 +201,6 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.lit(b"")))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "ids"):
-            yield batch.append_column("decoded", codec.decode(*unpack_ids(batch["ids"])))
+        return (_with_decoded(batch, codec) for batch in in_slices(batches, "ids"))
 
     return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from tallyhouse.llm.bpe import BytePairCodec, encode_documents
 from tallyhouse.llm.decontamination import find_overlaps, flag_contaminated
 from tallyhouse.llm.documents import lookup_side
 from tallyhouse.llm.extraction import extract_main_text
@@ -60,7 +60,7 @@ def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """Each row's packed ``ids``, with their number and digest and the digest of what they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(RANK_FILE))
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
-    return decode_documents(encode_documents(docs, codec), codec).select("doc_id", "n_tokens", *digests, "ids")
+    return encode_documents(docs, codec, round_trip=True).select("doc_id", "n_tokens", *digests, "ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def near_duplicate_groups(
     """
     rows = pin(fingerprint_documents(docs, shingle_words))
     classes = pin(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(close_pairs(classes, max_distance)).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(pin(close_pairs(classes, max_distance))).withColumnRenamed("node", "fingerprint")
     classes = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
     return look_up(rows, look_up(classes.drop("least_id"), groups, ["root"]), ["fingerprint"])
