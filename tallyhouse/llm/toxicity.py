@@ -10,7 +10,6 @@ A lexicon may be written by hand, or be extended and calibrated from labelled do
 import math
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
