@@ -32,9 +32,8 @@ def sample_rows(folder: str, table: str) -> list[dict]:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        if Path(path := table_path(folder, name)).exists():
-            connection.read_parquet(path).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
