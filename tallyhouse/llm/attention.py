@@ -5,8 +5,8 @@ value projection into the output layer. A learned bias for each distance stands
 every embedding is the constant 1, which gives all layers a bias and makes attention add up its own weights.
 
 A softmax over the whole vocabulary would cost a thousand times the rest, so the output is factored: the network
-predicts the next token's class, and the token's share of that class comes from corpus counts. The product is a
-proper distribution over the vocabulary.
+predicts the next token's class, and the token's share of that class comes from the corpus's counts of token pairs.
+The product is a proper distribution over the vocabulary.
 
 Texts are cut into windows of ``2 * STRIDE`` tokens that overlap by half. A window predicts only its second half,
 so every token is scored exactly once, and sees at least ``STRIDE`` tokens before it if its text has that many.
@@ -20,8 +20,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm.arrays import offsets_of, sums
+from tallyhouse.llm.token_classes import CLASSES, GROUPS, TokenClasses
 
-WIDTH, STRIDE, CLASSES = 16, 16, 32
+WIDTH, STRIDE = 16, 16
 
 WINDOWS_PER_STEP = 200
 
@@ -99,26 +100,23 @@ def _exponentials(logits: np.ndarray) -> np.ndarray:
 
 
 class AttentionModel(NamedTuple):
-    """The network's ``weights``, and for each token its class and the logarithm of its share in that class."""
+    """The network's ``weights``, and the ``classes`` of tokens that it predicts."""
 
     weights: np.ndarray
-    token_class: np.ndarray
-    log_share: np.ndarray
+    classes: TokenClasses
 
     @classmethod
     def untrained(cls, token_counts: np.ndarray, spelling_order: np.ndarray) -> "AttentionModel":
-        """About the unigram model. Classes are runs of similarly spelled tokens with equal probability mass."""
-        probability = (token_counts + 0.5) / (token_counts + 0.5).sum()
-        ordered, token_class = probability[spelling_order], np.empty(len(probability), np.int8)
-        token_class[spelling_order] = np.minimum((np.cumsum(ordered) - ordered / 2) * CLASSES, CLASSES - 1)
-        class_mass = np.bincount(token_class, probability, CLASSES)
-        shape = _SECTIONS[-1] + len(probability), WIDTH
+        """About the unigram model."""
+        classes = TokenClasses.of(token_counts, spelling_order)
+        class_mass = np.bincount(classes.token_class, classes.probability, CLASSES)
+        shape = _SECTIONS[-1] + len(token_counts), WIDTH
         weights = np.random.default_rng(0).normal(0, 0.1, shape).astype(np.float32)
         p = Parameters.of(weights)
         p.embedding[:, -1] = 1
         p.output[:, WIDTH - 1] = np.log(class_mass + 1e-9)
         p.distance_bias[:] = -np.log1p(np.arange(2 * STRIDE))
-        return cls(weights, token_class, np.log(probability / class_mass[token_class]).astype(np.float32))
+        return cls(weights, classes)
 
     def _forward(self, windows: Windows) -> _Activations:
         p = Parameters.of(self.weights)
@@ -137,14 +135,15 @@ class AttentionModel(NamedTuple):
         return _Activations(keys, queries, attention, scale, features, _exponentials(p.output @ features))
 
     def _target_cells(self, windows: Windows) -> np.ndarray:
-        classes = self.token_class.take(windows.targets.ravel()).astype(np.intp)
+        classes = self.classes.token_class.take(windows.targets.ravel()).astype(np.intp)
         return classes * len(classes) + np.arange(len(classes))
 
     def token_log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability; zero for padding."""
         odds = self._forward(windows).class_odds
         of_class = np.log(odds.take(self._target_cells(windows)) / odds.sum(axis=0))
-        return (of_class + self.log_share.take(windows.targets.ravel())) * windows.is_token.ravel()
+        in_class = self.classes.log_share(windows.inputs[1:].ravel(), windows.targets.ravel())
+        return (of_class + in_class) * windows.is_token.ravel()
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, end_id: int) -> np.ndarray:
         """The natural logarithm of the probability of each run of ids and its end."""
@@ -190,15 +189,17 @@ class AttentionModel(NamedTuple):
 
 
 class Trainer:
-    """AdaGrad on a private copy of a model."""
+    """AdaGrad on a private copy of a model. It also counts the ``pairs`` of tokens that it learns from."""
 
     def __init__(self, model: AttentionModel, learning_rate: float):
         self.model = model._replace(weights=model.weights.copy())
+        self.pairs = np.zeros((GROUPS, GROUPS), np.int64)
         self._learning_rate, self._squares = learning_rate, np.ones_like(model.weights)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, end_id: int) -> None:
         """Take one step for each batch of windows of some texts."""
         for step in Windows.of(ids, offsets, end_id)[0].steps():
+            self.model.classes.count_pairs(self.pairs, step.inputs[1:][step.is_token], step.targets[step.is_token])
             rows, gradient = self.model.gradient(step)
             squares = self._squares[rows] = self._squares.take(rows, axis=0) + gradient * gradient
             self.model.weights[rows] -= self._learning_rate * gradient / np.sqrt(squares)

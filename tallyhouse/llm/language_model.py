@@ -20,6 +20,7 @@ from tallyhouse.llm.arrays import flat_lists, in_slices, list_array, offsets_of,
 from tallyhouse.llm.attention import WIDTH, AttentionModel, Trainer
 from tallyhouse.llm.bpe import BytePairCodec
 from tallyhouse.llm.documents import texts
+from tallyhouse.llm.token_classes import GROUPS
 from tallyhouse.llm.token_ids import EncodingMemo
 from tallyhouse.workspace import pin, pin_and_measure
 
@@ -100,8 +101,14 @@ def _subword_counts(words: WordCounts, codec: BytePairCodec) -> np.ndarray:
     return np.bincount(found[0].to_numpy(), found[1].to_numpy(), end_id + 1)
 
 
-def _trained_on(docs: DataFrame, network: AttentionModel, codec: BytePairCodec, learning_rate: float) -> AttentionModel:
-    """Move each row of the weights by the mean of its changes in all tasks, weighted by their numbers of tokens."""
+def _trained_on(
+    docs: DataFrame, network: AttentionModel, codec: BytePairCodec, learning_rate: float
+) -> tuple[AttentionModel, np.ndarray]:
+    """The network after one pass over ``docs``, and their counts of token pairs.
+
+    Each row of the weights moves by the mean of its changes in all tasks, weighted by their numbers of tokens. The
+    counts travel as further rows below the weights, so one sum gathers both.
+    """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, memo, tokens = Trainer(network, learning_rate), EncodingMemo(codec.encode), 0
@@ -110,17 +117,19 @@ def _trained_on(docs: DataFrame, network: AttentionModel, codec: BytePairCodec,
             ids, offsets = _subwords(words.dictionary_encode(), offsets, memo)
             trainer.learn(ids, offsets, len(codec.tokens))
             tokens += len(ids) + len(batch)
-        change = trainer.model.weights - network.weights
-        rows = np.flatnonzero(change.any(axis=1))
-        changes = list_array(change[rows].ravel(), np.arange(len(rows) + 1) * WIDTH)
-        yield pa.record_batch({"row": rows, "tokens": np.full(len(rows), float(tokens)), "change": changes})
+        learned = np.vstack([(trainer.model.weights - network.weights) * tokens, trainer.pairs.reshape(-1, WIDTH)])
+        rows = np.flatnonzero(learned.any(axis=1))
+        cells = list_array(learned[rows].ravel(), np.arange(len(rows) + 1) * WIDTH)
+        yield pa.record_batch({"row": rows, "tokens": np.full(len(rows), float(tokens)), "cells": cells})
 
-    changes = docs.select("text").mapInArrow(train, "row bigint, tokens double, change array<float>")
-    means = (F.sum(F.col("change")[at] * F.col("tokens")) / F.sum("tokens") for at in range(WIDTH))
-    rows, *columns = (column.to_numpy() for column in changes.groupBy("row").agg(*means).toArrow().columns)
-    weights = network.weights.copy()
-    weights[rows] += np.column_stack(columns)
-    return network._replace(weights=weights)
+    by_row = docs.select("text").mapInArrow(train, "row bigint, tokens double, cells array<double>").groupBy("row")
+    summed = by_row.agg(F.sum("tokens"), *(F.sum(F.col("cells")[at]) for at in range(WIDTH))).toArrow()
+    rows, tokens, *columns = (column.to_numpy() for column in summed.columns)
+    weights, pairs, cells = network.weights.copy(), np.zeros((GROUPS, GROUPS)), np.column_stack(columns)
+    is_weight = rows < len(weights)
+    weights[rows[is_weight]] += cells[is_weight] / tokens[is_weight, None]
+    pairs.reshape(-1, WIDTH)[rows[~is_weight] - len(weights)] = cells[~is_weight]
+    return network._replace(weights=weights), pairs
 
 
 def train_language_model(
@@ -134,10 +143,11 @@ def train_language_model(
     words = WordCounts.of(docs)
     spelling_order = np.append(pc.sort_indices(codec.tokens).to_numpy().astype(np.intp), len(codec.tokens))
     network = AttentionModel.untrained(_subword_counts(words, codec), spelling_order)
-    lot = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(portions)))
+    lot, all_pairs = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(portions))), 0
     for number, (first, end) in enumerate(pairwise(accumulate(portions, initial=0)), 1):
-        network = _trained_on(docs.where(lot.between(first, end - 1)), network, codec, learning_rate / number)
-    return LanguageModel(codec, words, network)
+        network, pairs = _trained_on(docs.where(lot.between(first, end - 1)), network, codec, learning_rate / number)
+        all_pairs += pairs
+    return LanguageModel(codec, words, network._replace(classes=network.classes.with_pairs(all_pairs)))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.attention import STRIDE, WINDOWS_PER_STEP, AttentionModel, Parameters, Trainer, Windows
 from tallyhouse.llm.language_model import score_documents, train_language_model
+from tallyhouse.llm.token_classes import CLASSES, GROUPS, TokenClasses
 from tests.llm.corpus import documents, odd_rows, plain_words, prose
 from tests.support import assert_rows, data_dir, rows_of, sample_rows
 
@@ -27,7 +28,9 @@ def random_model(dtype=np.float32):
     pick = np.random.default_rng(3)
     model = AttentionModel.untrained(pick.integers(0, 50, END + 1), np.arange(END + 1))
     noise = free_of_constants(pick.normal(0, 0.4, model.weights.shape))
-    return model._replace(weights=(model.weights + noise).astype(dtype))
+    pairs = np.zeros((GROUPS, GROUPS), np.int64)
+    model.classes.count_pairs(pairs, *pick.integers(0, END + 1, (2, 40_000)))
+    return AttentionModel((model.weights + noise).astype(dtype), model.classes.with_pairs(pairs))
 
 
 def flat(texts):
@@ -45,7 +48,8 @@ def plain_log_probability(model, text):
         keys = p.embedding[[inputs[place] for place in visible]]
         context = softmax(keys @ (p.query @ keys[-1]) + p.distance_bias[at - visible]) @ keys
         classes = softmax(p.output @ np.append(keys[-1], context))
-        total += math.log(classes[model.token_class[target]]) + float(model.log_share[target])
+        total += math.log(classes[model.classes.token_class[target]])
+        total += float(model.classes.log_share(inputs[at], target))
     return total
 
 
@@ -74,6 +78,27 @@ def test_the_probabilities_of_all_next_tokens_sum_to_one():
     assert sum(np.exp(model.token_log_probabilities(w)[len(past)]) for w in continued) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("n_tokens", [1, 5, 3 * GROUPS])
+def test_the_shares_of_a_class_sum_to_one_after_frequent_and_rare_tokens(n_tokens):
+    pick, tokens, pairs = np.random.default_rng(4), np.arange(n_tokens), np.zeros((GROUPS, GROUPS), np.int64)
+    text = pick.zipf(1.2, 50_000) % n_tokens
+    classes = TokenClasses.of(np.bincount(text, minlength=n_tokens), pick.permutation(n_tokens))
+    classes.count_pairs(pairs, text[:-1], text[1:])
+    is_used = np.bincount(classes.token_class, minlength=CLASSES) > 0
+    for before in (classes.probability.argmax(), classes.probability.argmin()):
+        shares = np.exp(classes.with_pairs(pairs).log_share(before, tokens))
+        assert np.bincount(classes.token_class, shares, CLASSES) == pytest.approx(is_used.astype(float), abs=1e-5)
+
+
+def test_training_counts_each_pair_once_and_no_padding():
+    pick, trainer = np.random.default_rng(5), Trainer(random_model(), learning_rate=0.1)
+    texts = [pick.integers(0, END, length) for length in (0, 1, STRIDE - 1, STRIDE, STRIDE * WINDOWS_PER_STEP + 7)]
+    trainer.learn(*flat(texts), END)
+    group = trainer.model.classes.token_group
+    expected = Counter(pair for text in texts for pair in zip(group[[END, *text]], group[[*text, END]], strict=True))
+    assert {cell: trainer.pairs[cell] for cell in zip(*trainer.pairs.nonzero(), strict=True)} == expected
+
+
 def test_the_gradient_matches_finite_differences():
     model, pick = random_model(np.float64), np.random.default_rng(1)
     windows, _ = Windows.of(*flat([pick.integers(0, 30, length) for length in (40, 3, 20)]), END)
@@ -131,6 +156,12 @@ def test_held_out_text_is_likelier_than_its_shuffled_words(spark, codec):
     assert all(scores[at] > scores[at + 1] / 1.5 for at in range(0, 40, 2))
 
 
+def test_held_out_sample_documents_are_likelier_than_by_word_counts(spark):
+    held_out = queries.language_model_scores(spark, data_dir("sf0.1")).where("held_out")
+    score, base_score = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > base_score
+
+
 def test_report_on_the_sample_documents(spark):
     docs = [(doc["doc_id"], doc["text"]) for doc in sample_rows(data_dir("sf0.001"), "documents")]
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in docs}
