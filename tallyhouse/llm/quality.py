@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluate_once
-from tallyhouse.llm.documents import text_of, texts
+from tallyhouse.llm.documents import lookup_side, text_of, texts
 
 BUCKETS = 10_000
 
@@ -38,28 +38,26 @@ class QualityRules:
     min_log_ratio: float = -0.25
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token, and of each token together with the next one or the text's end."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
 
-    def ngrams(tokens: Column) -> Column:
-        bigrams = F.transform(tokens, lambda token, at: bucket(token, F.coalesce(F.get(tokens, at + 1), F.lit(""))))
-        return F.concat(F.transform(tokens, lambda token: bucket(token)), bigrams)
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The bucket of a token, and that of the token together with the next one, which is null at the text's end."""
+    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([token], [token, F.coalesce(following, F.lit(""))])]
 
-    return evaluate_once(F.regexp_extract_all(text, F.lit(_TOKEN), 0), ngrams)
 
-
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """For each bucket, the logarithm of its probability in all ``trusted`` texts over that in all ``raw`` ones.
-
-    Repeated rows count as often as they occur. If either side has no n-grams, every ratio is zero, which leaves
-    the decision to the counting rules.
-    """
-    each_bucket, is_trusted = F.explode(_ngram_buckets(text_of(), buckets)).alias("bucket"), F.col("is_trusted")
-    ngrams = trusted.select(each_bucket, F.lit(True).alias("is_trusted")).union(raw.select(each_bucket, F.lit(False)))
-    counts = ngrams.groupBy("bucket").agg(F.count_if(is_trusted), F.count_if(~is_trusted)).collect()
+def _fit(marked: DataFrame, buckets: int) -> list[float]:
+    """The log ratios of rows whose ``text`` ``is_trusted``, ``is_raw`` or both. Each text is tokenized once."""
+    sides, tokens = ["is_trusted", "is_raw"], F.col("tokens")
+    # Rows of neighbours stay within generated code, which a function over the array would leave.
+    neighbours = F.arrays_zip(tokens.alias("token"), F.slice(tokens, 2, F.size(tokens)).alias("following"))
+    ngrams = (
+        marked.select(*sides, _tokens(text_of()).alias("tokens"))
+        .select(*sides, F.inline(neighbours))
+        .select(*sides, F.explode(F.array(_ngram_buckets(F.col("token"), F.col("following"), buckets))).alias("bucket"))
+    )
+    counts = ngrams.groupBy("bucket").agg(*map(F.count_if, sides)).collect()
     trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios = [0.0] * buckets
     if common_total := min(trusted_total, raw_total):
@@ -69,14 +67,39 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -
     return ratios
 
 
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[float]:
+    """For each bucket, the logarithm of its probability in all ``trusted`` texts over that in all ``raw`` ones.
+
+    Repeated rows count as often as they occur. If either side has no n-grams, every ratio is zero, which leaves
+    the decision to the counting rules.
+    """
+    marked = trusted.selectExpr("text", "true AS is_trusted", "false AS is_raw")
+    return _fit(marked.union(raw.selectExpr("text", "false", "true")), buckets)
+
+
+def fit_log_ratios_by_id(trusted_ids: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[float]:
+    """Like :func:`fit_log_ratios`, in one pass, where the trusted texts are those of ``raw`` with a given ``doc_id``.
+
+    An id that is given twice counts once, and a null id names no text.
+    """
+    trusted = lookup_side(trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)), 8)
+    marked = raw.select("doc_id", "text").join(trusted, "doc_id", "left")
+    return _fit(marked.withColumn("is_raw", F.lit(True)), buckets)
+
+
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # The optimizer folds this into one constant; an array of literals would cost a JVM call for each.
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
-    return evaluate_once(
-        _ngram_buckets(text, len(log_ratios)),
-        lambda buckets: F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
-        / F.greatest(F.size(buckets), F.lit(1)),
-    )
+
+    def mean(tokens: Column) -> Column:
+        def of_token(token: Column, at: Column) -> Column:
+            unigram, bigram = _ngram_buckets(token, F.get(tokens, at + 1), len(log_ratios))
+            return F.get(table, unigram) + F.get(table, bigram)
+
+        total = F.aggregate(F.transform(tokens, of_token), F.lit(0.0), lambda so_far, ratios: so_far + ratios)
+        return total / 2 / F.greatest(F.size(tokens), F.lit(1))
+
+    return evaluate_once(_tokens(text), mean)
 
 
 def _duplicate_lines(text: Column) -> Column:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import BytePairCodec, encode_documents
 from tallyhouse.llm.decontamination import find_overlaps, flag_contaminated
-from tallyhouse.llm.documents import lookup_side
 from tallyhouse.llm.extraction import extract_main_text
 from tallyhouse.llm.language_model import score_documents, train_language_model
-from tallyhouse.llm.quality import assess_quality, fit_log_ratios
+from tallyhouse.llm.quality import assess_quality, fit_log_ratios_by_id
 from tallyhouse.llm.secret_scan import BASE_RULES, SecretLedger
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.token_files import Layout, TokenDataset
@@ -47,8 +46,7 @@ def _in_fold(fold: int) -> Column:
 
 def quality_model(docs: DataFrame, data_dir: str) -> list[float]:
     """The log ratios that set those of ``docs`` that are labelled as good against all of them."""
-    good = read_corpus(docs.sparkSession, data_dir, "labels").where("quality = 1").select("doc_id")
-    return fit_log_ratios(docs.select("doc_id", "text").join(lookup_side(good, 8), "doc_id", "left_semi"), docs)
+    return fit_log_ratios_by_id(read_corpus(docs.sparkSession, data_dir, "labels").where("quality = 1"), docs)
 
 
 def new_ledger(spark: SparkSession) -> SecretLedger:

@@ -6,7 +6,14 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.quality import SMOOTHING, QualityRules, assess_quality, fit_log_ratios, keep_quality
+from tallyhouse.llm.quality import (
+    SMOOTHING,
+    QualityRules,
+    assess_quality,
+    fit_log_ratios,
+    fit_log_ratios_by_id,
+    keep_quality,
+)
 from tests.llm.corpus import documents, odd_rows, plain_words, prose, runs_python, sql_rows
 from tests.support import assert_rows, data_dir, plan_of, rows_of, values_of
 
@@ -60,6 +67,13 @@ def test_without_trusted_or_raw_text_only_the_rules_decide(spark):
     assert values_of(assess_quality(some, NEUTRAL, QualityRules(min_words=2, min_log_ratio=0)).select("kept")) == [True]
 
 
+def test_naming_the_trusted_texts_by_id_gives_the_same_ratios(spark):
+    docs, ids = documents(spark, odd_rows()), documents(spark, [(10, ""), (10, ""), (1, ""), (None, ""), (999, "")])
+    ratios = fit_log_ratios_by_id(ids, docs)
+    assert any(ratios) and ratios == fit_log_ratios(docs.where("doc_id IN (1, 10)"), docs)
+    assert fit_log_ratios_by_id(documents(spark, []), docs, 7) == NEUTRAL
+
+
 def test_verdicts_agree_with_held_out_labels(spark):
     docs, labels = (queries.read_corpus(spark, data_dir(), name) for name in ("documents", "labels"))
     trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
