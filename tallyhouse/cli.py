@@ -1,6 +1,7 @@
 """The command line: ``python -m tallyhouse <command> --option value ...``.
 
-Each public function of :mod:`tallyhouse.commands` is a command, and its parameters are the options.
+Each public function of a module of jobs, such as :mod:`tallyhouse.commands`, is a command, and its parameters are
+the options.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType
+from types import ModuleType, NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,21 +47,21 @@ def _add_command(subparsers, job: Callable) -> None:
     parser.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: ModuleType = commands) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
     parser = argparse.ArgumentParser(
-        "tallyhouse", description=commands.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        jobs.__package__, description=jobs.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, job in vars(commands).items():
-        if inspect.isfunction(job) and job.__module__ == commands.__name__ and not name.startswith("_"):
+    for name, job in vars(jobs).items():
+        if inspect.isfunction(job) and job.__module__ == jobs.__name__ and not name.startswith("_"):
             _add_command(subparsers, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = commands) -> int:
     """Run one command. The exit status is 1 if the job refused to go on."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
