@@ -231,7 +231,7 @@ def flatten(
     if shape is None:
         flattened = flatten_open_documents(_read(spark, table), column, keep, separator)
     else:
-        flattened = flatten_documents(_read(spark, table), column, shape, keep, separator)
+        flattened = flatten_documents(_read(spark, table), column, shape, keep, separator, parse_once=bool(quarantine))
     if quarantine:
         StoredTable(spark, quarantine).recreate(flattened.misfits)
     return flattened.rows

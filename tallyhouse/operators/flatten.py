@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.functions.columns import column, data_type, quoted, with_column_once
 from tallyhouse.functions.json_text import is_object, parse_document, parse_shaped, utf8_text
+from tallyhouse.workspace import pin
 
 _RECORDS_PER_BATCH = 5_000
 
@@ -63,21 +64,32 @@ def flatten_columns(rows: DataFrame, separator: str = ".") -> DataFrame:
 
 
 def flatten_documents(
-    documents: DataFrame, value: str, shape: T.StructType | str, keep: Sequence[str] = (), separator: str = "."
+    documents: DataFrame,
+    value: str,
+    shape: T.StructType | str,
+    keep: Sequence[str] = (),
+    separator: str = ".",
+    parse_once: bool = False,
 ) -> Flattened:
     """Flatten a text or binary column of JSON documents that have a declared shape.
 
     Undeclared members are ignored. A value that is no JSON object, or has something else where an array,
     an object or a number is declared, gives no rows and is listed with its ``problem`` among the misfits.
+
+    Set ``parse_once`` where both results are used: the documents are then read and parsed right away, and both
+    results come from a copy in the shared folder.
     """
     present = documents.where(column(value).isNotNull())
     parsed = with_column_once(present, "_document", parse_shaped(utf8_text(value), data_type(shape)))
-    fits = F.col("_document").isNotNull()
-    is_readable = is_object(parse_document(utf8_text(value)))
+    fits, kept = F.col("_document").isNotNull(), list(map(quoted, keep))
+    parsed = parsed.select(*kept, "_document", F.when(~fits, column(value)).alias("_misfit"))
+    if parse_once:
+        parsed = pin(parsed)
+    is_readable = is_object(parse_document(utf8_text("_misfit")))
     problem = F.when(is_readable, "does not fit the shape").otherwise("not a JSON object")
     return Flattened(
-        flatten_columns(parsed.where(fits).select(*map(quoted, keep), "_document.*"), separator),
-        parsed.where(~fits).select(*map(quoted, [*keep, value]), problem.alias("problem")),
+        flatten_columns(parsed.where(fits).select(*kept, "_document.*"), separator),
+        parsed.where(~fits).select(*kept, F.col("_misfit").alias(value), problem.alias("problem")),
     )
 
 

@@ -63,6 +63,22 @@ def texts(spark, *documents):
     return literal_rows(spark, enumerate(documents), "n int, body string")
 
 
+def test_rows_and_misfits_can_share_one_reading_of_the_documents(spark):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            readings.add(len(batch))
+            yield batch
+
+    documents = texts(spark, '{"a":[1,2]}', '{"a":"x"}', "[", None)
+    counting = documents.mapInArrow(counted, documents.schema)
+    rows, misfits = flatten_documents(counting, "body", "a array<bigint>", ["n"], parse_once=True)
+    assert_rows(rows, [(0, 1), (0, 2)])
+    assert_rows(misfits, [(1, '{"a":"x"}', "does not fit the shape"), (2, "[", "not a JSON object")])
+    assert readings.value == 4
+
+
 def test_sample_orders_by_their_declared_shape(spark, sample_orders):
     rows, misfits = [], []
     for position, document in sample_orders.items():
