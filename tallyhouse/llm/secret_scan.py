@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.functions.columns import data_type, or_empty, quoted
+from tallyhouse.functions.columns import data_type, evaluate_once, or_empty, quoted
 from tallyhouse.llm.documents import BROADCAST_BYTES, lookup_side, text_of
 from tallyhouse.sources.tables import StoredTable
 
 _LEDGER = """blob_id binary, rule_versions array<string>,
     findings array<struct<rule_version:string,start:bigint,end:bigint>>"""
 
+# A UTF-32 decoder swallows one leading mark, which must not be a character of the text.
+_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -101,20 +104,33 @@ def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return blobs.select("blob_id", "text", "seen").mapInArrow(scan, _LEDGER)
 
 
+def _gaps(findings: Column, length: Column) -> Column:
+    """The ``start`` and ``length`` of what lies before, between and after the runs of findings, sorted by their start.
+
+    With the ends sorted on their own, text is uncovered exactly where an end comes before the next start.
+    """
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), (end - start).alias("length"))
+
+    starts, ends = F.array_prepend(F.sort_array(findings.end), 0), F.concat(findings.start, F.array(length))
+    return F.filter(F.zip_with(starts, ends, gap), lambda own, at: (own.length > 0) | at.isin(0, F.size(findings)))
+
+
 def _redacted(text: Column, findings: Column, marker: str) -> Column:
-    """The text with one marker in place of each run of overlapping or touching findings, sorted by their start."""
+    """The text with one marker in place of each run of overlapping or touching findings.
+
+    It is cut as UTF-32. In UTF-8, every cut would count its way from the start, which takes quadratic time.
+    """
 
-    def skip(kept: Column, finding: Column) -> Column:
-        gap = F.substring(text, (kept.end + 1).cast("int"), (finding.start - kept.end).cast("int"))
-        is_apart = (finding.start > kept.end) | (F.size(kept.pieces) == 0)
-        pieces = F.when(is_apart, F.array_append(kept.pieces, gap)).otherwise(kept.pieces)
-        return F.struct(pieces.alias("pieces"), F.greatest(kept.end, finding.end).alias("end"))
+    def kept_pieces(encoded: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            cut = F.substring(encoded, (4 * gap.start + 1).cast("int"), (4 * gap.length).cast("int"))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32")
 
-    def joined(kept: Column) -> Column:
-        return F.array_join(F.array_append(kept.pieces, F.substr(text, (kept.end + 1).cast("int"))), marker)
+        return F.transform(_gaps(findings, F.length(text)), piece)
 
-    nothing = F.struct(F.array(), F.lit(0)).cast("struct<pieces:array<string>,end:bigint>")
-    return F.aggregate(findings, nothing, skip, joined)
+    return F.array_join(evaluate_once(F.encode(text, "UTF-32"), kept_pieces), marker)
 
 
 class SecretLedger:

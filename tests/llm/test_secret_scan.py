@@ -1,6 +1,8 @@
 """The secret ledger. Every password, key and token here is made up for the tests."""
 
 import hashlib
+import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -74,6 +76,23 @@ def test_redaction_replaces_runs_of_findings_and_nothing_else(spark, table):
     assert_rows(redacted.select("doc_id", "text", "n_chars"), [*((*row, -1) for row in clean), *changed])
 
 
+def test_redaction_equals_masking_character_by_character(spark, table):
+    chance, rules = random.Random(4), [Rule("outer", "a[^a]{0,6}a"), Rule("inner", "b+"), Rule("pair", "c.")]
+    originals = ["".join(chance.choices("abc é😀\ufeff\x00", k=chance.randint(0, 40))) for _ in range(300)]
+
+    def masked(text):
+        covered = {at for rule in rules for span in rule.spans(text) for at in range(*span)}
+        return re.sub(r"\*+", "*", "".join("*" if at in covered else letter for at, letter in enumerate(text)))
+
+    redacted = SecretLedger(table(), rules).redact(documents(spark, list(enumerate(originals))), marker="*")
+    assert_rows(redacted.select("doc_id", "text"), enumerate(map(masked, originals)))
+
+
+def test_a_long_list_of_checksums_is_redacted_whole(spark, table):
+    docs = documents(spark, [(1, f"é {HEX}\n" * 100_000)])
+    assert_rows(SecretLedger(table()).redact(docs, marker="*").select("text"), [("é *\n" * 100_000,)])
+
+
 def test_an_empty_table_needs_no_scan(spark, table):
     ledger, docs = SecretLedger(table()), documents(spark, [])
     assert ledger.scan(docs) == Scan(0, 0)
