@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from collections.abc import Set
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ _FURNITURE = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Some frameworks put a whole page into one form.
+_NEVER_WRAPPERS = _FURNITURE - {"form"}
+
 # Elements whose end tag may be left out before the next one of their kind.
 _SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
 
@@ -35,6 +39,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 
+_Position = tuple[int, int]
+"""The line and column of a start tag."""
+
 
 class Block(NamedTuple):
     """A run of text between two line breaks of the layout.
@@ -61,6 +68,7 @@ class _Element(NamedTuple):
     in_header: bool = False
     in_link: bool = False
     heading: str = ""
+    position: _Position = (0, 0)
 
 
 def _is_declared_furniture(tag: str, attributes: dict[str, str]) -> bool:
@@ -76,12 +84,21 @@ def _is_declared_furniture(tag: str, attributes: dict[str, str]) -> bool:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self):
+    """Gathers the ``blocks``, and the elements ``around_hidden_story``: the first hidden article with a headline.
+
+    The elements at ``wrappers`` are not taken for furniture on their own account.
+    """
+
+    def __init__(self, wrappers: Set[_Position]):
         super().__init__()
         self.blocks: list[tuple[Block, _Element]] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self.around_hidden_story: Set[_Position] = frozenset()
+        self._wrappers, self._open, self._open_tags = wrappers, [_Element()], Counter()
         self._pieces, self._linked, self._holder, self._shallowest = [], 0, None, 0
 
+    def _opens_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        return _is_declared_furniture(tag, attributes) and self.getpos() not in self._wrappers
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.end_block()
@@ -95,7 +112,9 @@ class _BlockParser(HTMLParser):
         is_main = tag == "main" or attributes.get("role") == "main"
         # An article within an article is a comment on it. No wrapper, such as a form, can hide the main element.
         is_comment = tag == "article" and parent.zone == _ARTICLE
-        is_furniture = not is_main and (parent.is_furniture or is_comment or _is_declared_furniture(tag, attributes))
+        is_furniture = not is_main and (parent.is_furniture or is_comment or self._opens_furniture(tag, attributes))
+        if tag == "h1" and parent.is_furniture and parent.zone == _ARTICLE and not self.around_hidden_story:
+            self.around_hidden_story = {outer.position for outer in self._open if outer.tag not in _NEVER_WRAPPERS}
         step = "" if tag in _INLINE else re.sub(r"\d+", "", attributes.get("class", "")) + f"<{tag}>"
         self._open_tags[tag] += 1
         self._open.append(
@@ -109,6 +128,7 @@ class _BlockParser(HTMLParser):
                 parent.in_header or tag == "header",
                 parent.in_link or (tag == "a" and "href" in attributes),
                 tag if tag in _HEADINGS else parent.heading,
+                self.getpos(),
             )
         )
 
@@ -144,13 +164,8 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks that may be main text, with character references decoded and white space made single spaces.
-
-    If a page has text in ``article`` elements, these are its articles with a headline, or else all of them. If it
-    has text in a ``main`` element, they are that. Outside articles, blocks that are mostly links are menus.
-    """
-    parser = _BlockParser()
+def _read(html: str, wrappers: Set[_Position] = frozenset()) -> tuple[list[Block], Set[_Position]]:
+    parser = _BlockParser(wrappers)
     # Python refuses to read a number of thousands of digits; any reference beyond Unicode means U+FFFD anyway.
     parser.feed(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     parser.close()
@@ -158,4 +173,20 @@ def page_blocks(html: str) -> list[Block]:
     zone = max((element.zone for _, element in parser.blocks), default=_UNMARKED)
     found = [(block, element.article) for block, element in parser.blocks if element.zone == zone]
     with_headline = {article for block, article in found if block.is_headline}
-    return [block for block, article in found if article in with_headline or not with_headline]
+    blocks = [block for block, article in found if article in with_headline or not with_headline]
+    return blocks, parser.around_hidden_story
+
+
+def page_blocks(html: str) -> list[Block]:
+    """The blocks that may be main text, with character references decoded and white space made single spaces.
+
+    If a page has text in ``article`` elements, these are its articles with a headline, or else all of them. If it
+    has text in a ``main`` element, they are that. Outside articles, blocks that are mostly links are menus.
+
+    A form around the whole page, or a class such as ``content-sidebar-wrap``, only looks like furniture. It is
+    known by holding an article with the page's only headline and with more text than is found without it.
+    """
+    blocks, wrappers = _read(html)
+    if not wrappers or any(block.is_headline for block in blocks):
+        return blocks
+    return max(blocks, _read(html, wrappers)[0], key=lambda found: sum(len(block.text) for block in found))

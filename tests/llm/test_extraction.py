@@ -69,6 +69,11 @@ def test_the_suffix_array_counts_the_pages_of_every_repeat(streams, length):
         ("<article><p>text<article>a reply</article><div id=userComments><p>more</div>end</article>", "text end"),
         ("<article><h2>Also</h2></article><article><h1>Story</h1>text</article><article>Other</article>", "Story text"),
         ("<form><p>top<main><p>text<ul><li><a href=a>Next</a></ul></main></form>", "text"),
+        ("<form><nav>m</nav><article><h1>Story</h1>text<form>f</form></article><p>out</form>", "Story text"),
+        ("<p>top<div class=content-sidebar><article><h1>Story</h1>text<p class=ad>buy</article></div>", "Story text"),
+        ('<article class="post comments-open"><h1>Story</h1>text<div id=comments>hi</div></article>', "Story text"),
+        ("<h1>Story</h1><div id=comments><article><h1>Reply</h1>much longer than it</article></div>", "Story"),
+        ("<p>text<aside><article><h1>Teaser</h1>much longer than it</article></aside>", "text"),
         ('<body class="sidebar"><div class="has-sidebar loading"><p>text<p class="top-ad">buy<p hidden>x', "text"),
         ('<div role="banner">b</div><p style="display: none">x</p><table><tr><td>1<td>2</table>', "1 2"),
         ("</div></p><article>" + "<div>" * 5_000 + "deep", "deep"),
