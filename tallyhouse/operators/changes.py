@@ -16,6 +16,7 @@ from tallyhouse.operators.conform import Target, conform
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import in_group_order, latest_per_key
 from tallyhouse.sources.topics import POSITION
+from tallyhouse.workspace import pin
 
 ROW_KEY = ("source_table", "row_id")
 EVENT_ORDER = ("ts_ms", "partition_id", "msg_offset")
@@ -113,17 +114,19 @@ LIVE_ROWS = f"""
 def row_versions(events: DataFrame) -> DataFrame:
     """Every state that a row has had, numbered, and valid from its event until the row's next one.
 
-    A redelivered event counts once. A row with a large share of all events is spread over many tasks.
+    The events are those of one topic, and a redelivered one counts once. A row with a large share of all events is
+    spread over many tasks. Events are put in order without their images, so those are shuffled only once.
     """
-    is_version = F.col("image").isNotNull()
+    events, position, is_version = pin(events), ["partition_id", "msg_offset"], F.col("image").isNotNull()
     ordered = in_group_order(
-        events.dropDuplicates(["partition_id", "msg_offset"]),
+        events.select(*ROW_KEY, *EVENT_ORDER, is_version.alias("is_version")).distinct(),
         ROW_KEY,
         EVENT_ORDER,
-        running_counts={"version_no": is_version},
+        running_counts={"version_no": F.col("is_version")},
         next_values={"next_ms": F.col("ts_ms")},
     )
-    return ordered.where(is_version).select(
+    versions = events.where(is_version).dropDuplicates(position)
+    return versions.join(ordered.select(*position, "version_no", "next_ms"), position).select(
         *ROW_KEY,
         "version_no",
         from_epoch_millis("ts_ms").alias("valid_from"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators import joins
 from tallyhouse.operators.locks import lock_waits
+from tallyhouse.plans.changes import row_version_history
 from tallyhouse.plans.locks import blocking_pairs
 from tallyhouse.plans.query_log import external_table_query
 from tallyhouse.workspace import pin, scratch_path, shared_folder
@@ -58,6 +59,17 @@ def test_a_callers_small_table_is_broadcast_whatever_the_threshold(spark):
     assert "BroadcastHashJoin" in plan_of(external_table_query(session, data_dir()))
 
 
+def test_row_images_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    steps = plan_of(row_version_history(session, data_dir())).split("\n\n")
+    # While redeliveries are dropped, an image travels as the first of its position.
+    with_images = [step for step in steps if "image#" in step or "first#" in step]
+    (shuffle,) = [step for step in with_images if ") Exchange\n" in step]
+    assert "hashpartitioning(partition_id" in shuffle
+    assert not [step for step in with_images if ") Window\n" in step]
+
+
 def test_locks_are_paired_last_and_a_busy_resource_by_many_tasks(spark):
     pids = [{"pid": pid} for pid in range(300)]
     locks = raw_frame(spark, "db_locks", pids, snapshot_id=1, locktype="relation", relation_oid=5, is_granted=False)
