@@ -4,23 +4,26 @@ Pages are parsed where they are read, and only their candidate blocks are shuffl
 streams of the distinct pages are concatenated, and a suffix array brings equal passages together. That tells for
 every token on how many pages it is covered by a long repeat.
 
-A large host is dealt into shards by a hash of the page. All limits are shares of a shard's pages, so a template
-shows in each shard as it does in the whole host, and no task holds more than a shard.
+A large host is dealt into shards by a hash of the page, so that no task holds more than a shard. Each shard's suffix
+array counts its windows of tokens, and these counts are added up over the host by a 64-bit hash of the window. Blocks
+are judged by the totals, so the text does not depend on how a host is sharded.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, compress, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tallyhouse.functions.columns import data_type
-from tallyhouse.llm.arrays import in_slices, offsets_of, owners, sums
+from tallyhouse.llm.arrays import in_slices, list_array, offsets_of, owners, sums
 from tallyhouse.llm.documents import lookup_side, text_of
 from tallyhouse.llm.html_blocks import Block, page_blocks
 from tallyhouse.llm.urls import url_host
@@ -28,6 +31,13 @@ from tallyhouse.llm.urls import url_host
 SHARD_PAGES, SHARD_BYTES = 500, 32 * 2**20
 
 _BLOCKS = "array<struct<text:string,slot:bigint,depth:int,shared_depth:int,in_article:boolean,is_headline:boolean>>"
+_COUNTS = "windows array<bigint>, pages array<bigint>"
+_SHARD = ["host", "shard"]
+
+# Beyond this, counting all of a host's windows is cheaper than telling each of its shards which ones matter.
+_LISTED_WINDOWS = 100_000
+
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -64,42 +74,109 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[suffixes] = np.cumsum(opens_prefix) - 1
 
 
-def pages_repeating(tokens: np.ndarray, page_offsets: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most pages that share a passage of at least ``min_tokens`` tokens around it.
-
-    Any longer repeat is a chain of repeats of exactly that length, so the suffixes need no deeper order.
-    """
-    suffixes, opens_prefix = suffix_array(tokens, min_tokens)
+def _pages_of_windows(tokens: np.ndarray, page_offsets: np.ndarray, length: int, is_counted: np.ndarray) -> np.ndarray:
+    """For each token, how many of the counted pages have the ``length`` tokens that start there."""
+    suffixes, opens_prefix = suffix_array(tokens, length)
     prefix, page, n_pages = np.cumsum(opens_prefix) - 1, owners(page_offsets)[suffixes], len(page_offsets) - 1
-    fits_page = suffixes + min_tokens <= page_offsets[page + 1]
-    occurrences = np.sort((prefix * n_pages + page)[fits_page])
+    fits_page = suffixes + length <= page_offsets[page + 1]
+    occurrences = np.sort((prefix * n_pages + page)[fits_page & is_counted[page]])
     pages_of_prefix = np.bincount(occurrences[np.diff(occurrences, prepend=-1) > 0] // n_pages, minlength=len(tokens))
     starting = np.zeros(len(tokens), np.int64)
     starting[suffixes] = pages_of_prefix[prefix] * fits_page
+    return starting
+
+
+def _covering(starting: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count among the windows that it lies in."""
     covering = starting.copy()
-    for back in range(1, min_tokens):
+    for back in range(1, length):
         np.maximum(covering[back:], starting[:-back], out=covering[back:])
     return covering
 
 
-def _boilerplate(pages: Sequence[Sequence[Block]], rule: RepeatRule) -> np.ndarray:
-    """Which of the blocks of all these distinct pages are boilerplate."""
-    blocks, numbering = list(chain.from_iterable(pages)), defaultdict(count().__next__)
-    streams = [list(map(numbering.__getitem__, (block.slot, *block.text.split(), None))) for block in blocks]
-    lengths = np.fromiter(map(len, streams), np.int64)
-    offsets = offsets_of(lengths)
-    page_offsets = offsets[offsets_of(list(map(len, pages)))]
-    repeating = pages_repeating(np.fromiter(chain.from_iterable(streams), np.int64), page_offsets, rule.min_tokens)
-
-    def is_on(n_pages: float) -> np.ndarray:
-        return sums(repeating >= n_pages, offsets) >= rule.covered_share * lengths
+def pages_repeating(tokens: np.ndarray, page_offsets: np.ndarray, min_tokens: int) -> np.ndarray:
+    """For each token, the most pages that share a passage of at least ``min_tokens`` tokens around it.
 
-    slot = np.unique([block.slot for block in blocks], return_inverse=True)[1]
-    slot_tokens, slot_repeats = np.bincount(slot, lengths), np.bincount(slot, sums(repeating >= 2, offsets))
-    # The slot with the most text of its own holds the articles, even where these are near copies of each other.
-    is_article = np.array([block.in_article for block in blocks]) | (slot == (slot_tokens - slot_repeats).argmax())
-    in_template = (slot_repeats >= rule.covered_share * slot_tokens)[slot] | is_on(max(2, rule.page_share * len(pages)))
-    return np.where(is_article, is_on(max(rule.min_article_pages, rule.article_page_share * len(pages))), in_template)
+    Any longer repeat is a chain of repeats of exactly that length, so the suffixes need no deeper order.
+    """
+    every_page = np.ones(len(page_offsets) - 1, bool)
+    return _covering(_pages_of_windows(tokens, page_offsets, min_tokens, every_page), min_tokens)
+
+
+class _Shard:
+    """The distinct ones among some pages of a host, as one stream of tokens. Another shard counts the ``copies``."""
+
+    def __init__(self, pages: Sequence[tuple[Block, ...]], rule: RepeatRule, copies: Sequence[tuple[Block, ...]] = ()):
+        is_counted = dict.fromkeys(filter(None, pages), True) | dict.fromkeys(filter(None, copies), False)
+        self._pages, self._rule, self._distinct = pages, rule, list(is_counted)
+        self._blocks = list(chain.from_iterable(self._distinct))
+        self._lengths = np.array([len(block.text.split()) + 2 for block in self._blocks], np.int64)
+        self._offsets, self._first_blocks = offsets_of(self._lengths), offsets_of(list(map(len, self._distinct)))
+        self._page_offsets = self._offsets[self._first_blocks]
+        self.is_counted = np.array(list(is_counted.values()), bool)
+        self.in_article = np.array([block.in_article for block in self._blocks], bool)
+        slots = np.array([block.slot for block in self._blocks], np.int64)
+        self.slots, self._slot = np.unique(slots, return_inverse=True)
+
+    @cached_property
+    def _numbered(self) -> tuple[np.ndarray, list]:
+        """The number of each token, and the token of each number."""
+        numbering = defaultdict(count().__next__)
+        tokens = chain.from_iterable((block.slot, *block.text.split(), None) for block in self._blocks)
+        return np.fromiter(map(numbering.__getitem__, tokens), np.int64), list(numbering)
+
+    def _windows(self, is_wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows that fit their page start, and their hashes, which are the same in every shard."""
+        (tokens, vocabulary), length = self._numbered, self._rule.min_tokens
+        page_ends = np.repeat(self._page_offsets[1:], np.diff(self._page_offsets))
+        starts = np.flatnonzero((np.arange(len(tokens)) + length <= page_ends) & is_wanted)
+        hashes = np.array([xxhash.xxh3_64_intdigest(repr(token).encode()) for token in vocabulary], np.uint64)[tokens]
+        windows = np.zeros(len(starts), np.uint64)
+        for step in range(length):
+            windows = (windows ^ (windows >> np.uint64(29))) * _MIXER + hashes[starts + step]
+        return starts, windows.view(np.int64)
+
+    def own_counts(self) -> np.ndarray:
+        """For each token, how many pages that are counted here have the window that starts there."""
+        return _pages_of_windows(self._numbered[0], self._page_offsets, self._rule.min_tokens, self.is_counted)
+
+    def hashed_counts(self, min_pages: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the distinct windows that ``min_pages`` counted pages have, and their numbers of pages."""
+        counts = self.own_counts()
+        starts, windows = self._windows(counts >= min_pages)
+        windows, first = np.unique(windows, return_index=True)
+        return windows, counts[starts[first]]
+
+    def host_counts(self, repeats: pa.ListScalar) -> np.ndarray:
+        """Like :meth:`own_counts`, from lists of ``windows`` and their ``pages``; zero for a window not in them."""
+        counts = np.zeros(self._offsets[-1], np.int64)
+        if repeats.is_valid:
+            known, pages = (lists.flatten().to_numpy() for lists in repeats.values.flatten())
+            (starts, windows), order = self._windows(), np.argsort(known)
+            nearest = order[np.searchsorted(known[order], windows).clip(max=len(known) - 1)]
+            counts[starts] = pages[nearest] * (known[nearest] == windows)
+        return counts
+
+    def slot_totals(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the ``slots``, its tokens on the counted pages, and how many of them any two pages share."""
+        repeats = sums(_covering(counts, self._rule.min_tokens) >= 2, self._offsets)
+        is_counted = self.is_counted[owners(self._first_blocks)]
+        return tuple(np.bincount(self._slot, own * is_counted).astype(np.int64) for own in (self._lengths, repeats))
+
+    def texts(self, counts: np.ndarray, n_pages: int, template_slots: Sequence[int], article_slot: int) -> list[str]:
+        """The main text of every page, given what holds for the ``n_pages`` distinct pages of the whole host."""
+        rule, repeating, slot = self._rule, _covering(counts, self._rule.min_tokens), self.slots[self._slot]
+
+        def is_on(pages: float) -> np.ndarray:
+            return sums(repeating >= pages, self._offsets) >= rule.covered_share * self._lengths
+
+        in_template = np.isin(slot, template_slots) | is_on(max(2, rule.page_share * n_pages))
+        is_everywhere = is_on(max(rule.min_article_pages, rule.article_page_share * n_pages))
+        is_kept, text_of_page = ~np.where(self.in_article | (slot == article_slot), is_everywhere, in_template), {}
+        for blocks, (start, end) in zip(self._distinct, pairwise(self._first_blocks), strict=True):
+            kept = compress(blocks, _around_headline(blocks, is_kept[start:end]))
+            text_of_page[blocks] = " ".join(block.text for block in kept)
+        return [text_of_page[blocks] if blocks else "" for blocks in self._pages]
 
 
 def _around_headline(blocks: Sequence[Block], is_kept: np.ndarray) -> np.ndarray:
@@ -126,13 +203,165 @@ def _around_headline(blocks: Sequence[Block], is_kept: np.ndarray) -> np.ndarray
 
 def main_texts(pages: Sequence[tuple[Block, ...]], rule: RepeatRule = RepeatRule()) -> list[str]:
     """The main text of each of some pages of one host. Pages with the same blocks count as one."""
-    distinct, text_of_page = list(dict.fromkeys(filter(None, pages))), {(): ""}
-    if distinct:
-        is_kept = ~_boilerplate(distinct, rule)
-        for blocks, (start, end) in zip(distinct, pairwise(offsets_of(list(map(len, distinct)))), strict=True):
-            kept = compress(blocks, _around_headline(blocks, is_kept[start:end]))
-            text_of_page[blocks] = " ".join(block.text for block in kept)
-    return [text_of_page[blocks] for blocks in pages]
+    if not any(pages):
+        return [""] * len(pages)
+    shard = _Shard(pages, rule)
+    tokens, repeats = shard.slot_totals(counts := shard.own_counts())
+    # The slot with the most text of its own holds the articles, even where these are near copies of each other.
+    article_slot = shard.slots[(tokens - repeats).argmax()]
+    return shard.texts(counts, len(shard.is_counted), shard.slots[repeats >= rule.covered_share * tokens], article_slot)
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Put the ``blocks`` in the place of ``html``."""
+    blocks_type = to_arrow_type(data_type(_BLOCKS))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "html"):
+            blocks = pa.array([page_blocks(html) for html in batch["html"].to_pylist()], blocks_type)
+            yield batch.drop_columns("html").append_column("blocks", blocks)
+
+    return pages.mapInArrow(parse, pages.drop("html").schema.add("blocks", data_type(_BLOCKS)))
+
+
+def _pages_in(rows: pa.Table) -> list[tuple[Block, ...]]:
+    lists = rows["blocks"].combine_chunks()
+    blocks = list(map(Block, *(field.to_pylist() for field in lists.flatten().flatten())))
+    return [tuple(blocks[start:end]) for start, end in pairwise(offsets_of(lists.value_lengths().to_numpy()))]
+
+
+def _shard_in(rows: pa.Table, facts: pa.Table, rule: RepeatRule) -> _Shard:
+    pages, is_copy = _pages_in(rows), np.isin(rows["page_hash"].to_numpy(), facts["copies"][0].values.to_numpy())
+    return _Shard(pages, rule, list(compress(pages, is_copy)))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Declare the shard's key never null, as the null filters of joins would keep them from sharing a shuffle."""
+    return rows.withColumns({"host": F.coalesce("host", F.lit("")), "shard": F.coalesce("shard", F.lit(0))})
+
+
+def _per_shard(shards: DataFrame, facts: DataFrame, work: Callable[[pa.Table, pa.Table], list], ddl: str) -> DataFrame:
+    """The key of each shard, and the columns that ``work`` makes of its pages and of its one row of ``facts``."""
+    result = data_type(f"host string, shard bigint, {ddl}")
+    schema = to_arrow_schema(result)
+
+    def apply(rows: pa.Table, own_facts: pa.Table) -> pa.Table:
+        columns = work(rows, own_facts)
+        return pa.table([*(pa.repeat(rows[name][0], len(columns[0])) for name in _SHARD), *columns], schema=schema)
+
+    left, right = (side.toDF(*side.columns).groupBy(*_SHARD) for side in (shards, facts))
+    return _keyed(left.cogroup(right).applyInArrow(apply, result))
+
+
+def _copies(shards: DataFrame) -> DataFrame:
+    """For every shard, the hashes of its ``copies``: the pages that an earlier shard has too."""
+
+    def distinct(rows: pa.Table) -> pa.Table:
+        return rows.group_by([*_SHARD, "page_hash"], use_threads=False).aggregate([])
+
+    # A plain projection would be pushed below the shuffle of the shards, and the pages would be parsed once more.
+    pages = _keyed(shards.groupBy(*_SHARD).applyInArrow(distinct, "host string, shard bigint, page_hash bigint"))
+    is_copy = F.col("shard") > F.min("shard").over(Window.partitionBy("host", "page_hash"))
+    pages = pages.withColumn("copy", F.when(is_copy, F.col("page_hash")))
+    return pages.groupBy(*_SHARD).agg(F.collect_list("copy").alias("copies"))
+
+
+def _wanted_windows(shards: DataFrame, copies: DataFrame, rule: RepeatRule) -> DataFrame:
+    """For each host where repeats can matter, whether it ``wants_all`` windows counted, or else the ``wanted`` ones.
+
+    If all of a host's blocks are in articles, only windows on ``article_page_share`` of its pages can remove one.
+    Any such window reaches that share in at least one shard.
+    """
+
+    def propose(rows: pa.Table, facts: pa.Table) -> list:
+        shard = _shard_in(rows, facts, rule)
+        if not shard.in_article.all():
+            return [[None]]
+        return [shard.hashed_counts(max(1, int(rule.article_page_share * shard.is_counted.sum())))[0]]
+
+    proposed = _per_shard(shards, copies, propose, "window bigint").select("host", "window").distinct()
+    wants_all = F.bool_or(F.isnull("window")) | (F.count("*") > _LISTED_WINDOWS)
+    hosts = proposed.groupBy("host").agg(wants_all.alias("wants_all"))
+    wanted = F.collect_list(F.when(~F.col("wants_all"), F.col("window"))).alias("wanted")
+    return proposed.join(hosts, "host").groupBy("host", "wants_all").agg(wanted)
+
+
+def _host_repeats(shards: DataFrame, copies: DataFrame, rule: RepeatRule) -> DataFrame:
+    """For each shard that has any, the ``repeats``: its wanted windows that several of the host's pages have.
+
+    Windows are added up in as many buckets as their host has shards, and travel in one list per shard and bucket.
+    """
+
+    def dealt(places: np.ndarray, *columns: np.ndarray) -> list:
+        order, (distinct, sizes) = np.argsort(places), np.unique(places, return_counts=True)
+        return [distinct, *(list_array(column[order], offsets_of(sizes)) for column in columns)]
+
+    def deal(rows: pa.Table, facts: pa.Table) -> list:
+        if not facts["wanted"][0].is_valid:
+            return [[], [], []]
+        windows, pages = _shard_in(rows, facts, rule).hashed_counts()
+        is_wanted = facts["wants_all"][0].as_py() | np.isin(windows, facts["wanted"][0].values.to_numpy())
+        return dealt(windows[is_wanted] % rows["n_shards"][0].as_py(), windows[is_wanted], pages[is_wanted])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        windows, pages = (rows[name].combine_chunks() for name in ("windows", "pages"))
+        shard, windows = rows["shard"].take(windows.value_parent_indices()).to_numpy(), windows.flatten().to_numpy()
+        window = np.unique(windows, return_inverse=True)[1]
+        totals = np.bincount(window, pages.flatten().to_numpy()).astype(np.int64)[window]
+        columns = dealt(*(column[totals >= 2] for column in (shard, windows, totals)))
+        return pa.table([pa.repeat(rows["host"][0], len(columns[0])), *columns], [*_SHARD, "windows", "pages"])
+
+    facts = copies.join(_wanted_windows(shards, copies, rule), "host", "left")
+    buckets = _per_shard(shards, facts, deal, f"bucket bigint, {_COUNTS}").groupBy("host", "bucket")
+    totals = _keyed(buckets.applyInArrow(add_up, f"host string, shard bigint, {_COUNTS}"))
+    return totals.groupBy(*_SHARD).agg(F.collect_list(F.struct("windows", "pages")).alias("repeats"))
+
+
+def _host_slots(shards: DataFrame, repeats: DataFrame, rule: RepeatRule) -> DataFrame:
+    """For each shard with blocks, its host's ``n_pages`` and ``article_slot``, and its own ``template_slots``."""
+
+    def total(rows: pa.Table, facts: pa.Table) -> list:
+        shard = _shard_in(rows, facts, rule)
+        pages_once = shard.is_counted.sum() * (np.arange(len(shard.slots)) == 0)
+        return [shard.slots, *shard.slot_totals(shard.host_counts(facts["repeats"][0])), pages_once]
+
+    slots = _per_shard(shards, repeats, total, "slot bigint, tokens bigint, repeated bigint, pages bigint")
+    totals, host = (F.sum(name).alias(name) for name in ("tokens", "repeated", "pages")), Window.partitionBy("host")
+    slots = slots.groupBy("host", "slot").agg(*totals, F.collect_list("shard").alias("shards")).select(
+        "host",
+        "shards",
+        F.sum("pages").over(host).alias("n_pages"),
+        F.min_by("slot", F.struct(F.col("repeated") - F.col("tokens"), "slot")).over(host).alias("article_slot"),
+        F.when(F.col("repeated") >= rule.covered_share * F.col("tokens"), F.col("slot")).alias("template_slot"),
+    )
+    slots = slots.withColumn("shard", F.explode("shards")).groupBy(*_SHARD, "n_pages", "article_slot")
+    return slots.agg(F.collect_list("template_slot").alias("template_slots"))
+
+
+def _texts_of_large_hosts(pages: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The pages are parsed and shuffled once, and every pass over the shards reads that shuffle."""
+
+    def clean(rows: pa.Table, facts: pa.Table) -> list:
+        shard, texts = _shard_in(rows, facts, rule), [""] * len(rows)
+        if len(shard.slots):
+            of_host = (facts[name][0].as_py() for name in ("n_pages", "template_slots", "article_slot"))
+            texts = shard.texts(shard.host_counts(facts["repeats"][0]), *of_host)
+        return [rows["page_id"], rows["url"], texts]
+
+    pages = pages.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_shards")))
+    shards = _parsed(pages).withColumn("page_hash", F.xxhash64("blocks")).repartition(*_SHARD)
+    copies = _copies(shards)
+    repeats = copies.join(_host_repeats(shards, copies, rule).hint("merge"), _SHARD, "left")
+    facts = repeats.join(_host_slots(shards, repeats, rule).hint("merge"), _SHARD, "left")
+    return _per_shard(shards, facts, clean, "page_id bigint, url string, text string").drop(*_SHARD)
+
+
+def _texts_of_small_hosts(pages: DataFrame, rule: RepeatRule) -> DataFrame:
+    def clean(rows: pa.Table) -> pa.Table:
+        texts = pa.array(main_texts(_pages_in(rows), rule), pa.string())
+        return rows.select(["page_id", "url"]).append_column("text", texts)
+
+    return _parsed(pages).groupBy("host").applyInArrow(clean, "page_id bigint, url string, text string")
 
 
 def extract_main_text(
@@ -149,24 +378,6 @@ def extract_main_text(
     )
     n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
     large_hosts = pages.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1))).alias("shard")
-    pages = pages.join(lookup_side(large_hosts, 8 + F.octet_length("host")), "host", "left")
-    blocks_type = to_arrow_type(data_type(_BLOCKS))
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "html"):
-            blocks = pa.array([page_blocks(html) for html in batch["html"].to_pylist()], blocks_type)
-            yield batch.drop_columns("html").append_column("blocks", blocks)
-
-    def clean(rows: pa.Table) -> pa.Table:
-        lists = rows["blocks"].combine_chunks()
-        blocks = list(map(Block, *(field.to_pylist() for field in lists.flatten().flatten())))
-        parsed = [tuple(blocks[start:end]) for start, end in pairwise(offsets_of(lists.value_lengths().to_numpy()))]
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(main_texts(parsed, rule), pa.string()))
-
-    return (
-        pages.select("page_id", "url", "host", shard, "html")
-        .mapInArrow(parse, f"page_id bigint, url string, host string, shard bigint, blocks {_BLOCKS}")
-        .groupBy("host", "shard")
-        .applyInArrow(clean, "page_id bigint, url string, text string")
-    )
+    large_hosts = lookup_side(large_hosts, 8 + F.octet_length("host"))
+    small = _texts_of_small_hosts(pages.join(large_hosts, "host", "left_anti"), rule)
+    return small.unionByName(_texts_of_large_hosts(pages.join(large_hosts, "host"), rule))

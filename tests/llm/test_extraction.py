@@ -113,6 +113,29 @@ def test_repeats_give_away_unmarked_templates_however_hosts_are_sharded(spark, s
     assert_rows(found, [(number, url, text) for number, url, _, text in made])
 
 
+@pytest.mark.parametrize("shard_pages", [30, 1_000])
+def test_adverts_on_two_or_three_pages_go_however_the_host_is_sharded(spark, shard_pages):
+    documents = [f"<div class=a>{line(-1 - n % 120, 9)}</div><div class=b>{line(n + 0.5)}</div>" for n in range(300)]
+    made = pages(spark, [(n, f"http://h/{n}", page) for n, page in enumerate(documents)])
+    assert_rows(extract_main_text(made, shard_pages=shard_pages).drop("url"), [(n, line(n + 0.5)) for n in range(300)])
+
+
+@pytest.mark.parametrize("shard_pages", [2, 30])
+def test_shards_agree_with_the_whole_host_on_copies_and_at_the_share_limits(spark, shard_pages):
+    def body(n, limit):
+        return f"<p class=a>{line(n + 0.5)}<p class=a>{line(-1) * (n < limit)}<p class=a>{line(-2) * (n < limit - 1)}"
+
+    hosts = {
+        "marked": [f"<article>{body(n, 70)}</article>" for n in [*range(100), *[0, 99] * 20]],
+        "unmarked": [body(n, 30) for n in range(59)] + [f"<div>{line(7, 3_000)}</div>", ""],
+        "copies": [f"<p class=a>{line(1)}<p class=b>{line(2, 10)}"] * 70 + [f"<p class=a>{line(3)}"],
+        "sparse": [""] * 70 + ["<p>a"],
+    }
+    made = [(n, f"http://{host}/", page) for host, own in hosts.items() for n, page in enumerate(own)]
+    expected = [(n, f"http://{host}/", text) for host, own in hosts.items() for n, text in enumerate(texts_of(*own))]
+    assert_rows(extract_main_text(pages(spark, made), shard_pages=shard_pages), expected)
+
+
 def test_odd_rows_each_get_a_text(spark):
     long_text = line(1, 200_000)
     made = [(1, None, None, ""), (2, "", "", ""), (None, "::", "<p>a", "a")]
