@@ -7,7 +7,7 @@ stage accepts an empty table, nulls in any column, repeated rows and texts of an
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm.decontamination import drop_contaminated, find_overlaps
+from tallyhouse.llm.decontamination import without_benchmark
 from tallyhouse.llm.quality import keep_quality
 from tallyhouse.llm.queries import encoded_and_decoded, new_ledger, quality_model, read_corpus
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -25,8 +25,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has a passage of the benchmark. Null and empty texts have none."""
-    return drop_contaminated(docs, find_overlaps(docs, read_corpus(spark, sf_dir, "benchmark")))
+    """Drop every row that has a passage of the benchmark. Null and empty texts have none. Short items only warn."""
+    return without_benchmark(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

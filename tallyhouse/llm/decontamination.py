@@ -7,6 +7,7 @@ then verified token by token. The masks are lossless: no overlap that the rule a
 Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -29,7 +30,8 @@ class OverlapRule:
     """Two texts overlap if ``window`` aligned positions differ in at most ``substitutions`` tokens.
 
     Positions beyond either text count as different. An item too short for that must occur whole, and one of fewer
-    than ``min_item_tokens`` tokens is too common a phrase to mean anything. In a mask, 1 selects a position.
+    than ``min_item_tokens`` tokens may be a common phrase, so :func:`find_short_quotes` reports it apart. In a mask,
+    1 selects a position.
     """
 
     window: int = 14
@@ -77,9 +79,9 @@ def _seeds(rows: DataFrame, key: Sequence[str], token_hashes: Column, rule: Over
     return seeds.select(*key, F.posexplode("seeds").alias("at", "seed"))
 
 
-def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+def _distinct_items(benchmark: DataFrame, is_wanted: Column) -> DataFrame:
     items = with_column_once(benchmark.select("item_id", "text"), "item_tokens", _token_hashes(text_of()))
-    items = items.where(F.size("item_tokens") >= rule.min_item_tokens).groupBy("item_tokens")
+    items = items.where(is_wanted).groupBy("item_tokens")
     return pin(items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -130,7 +132,7 @@ def find_overlaps(
     While the benchmark's seeds fit in ``broadcast_bytes``, only documents with a hit are shuffled. Beyond that the
     seeds of all documents are, so give a large benchmark as much room as the executors have.
     """
-    docs, items = keyed_texts(docs), _distinct_items(benchmark, rule)
+    docs, items = keyed_texts(docs), _distinct_items(benchmark, F.size("item_tokens") >= rule.min_item_tokens)
     alignments = pin(_alignments(docs, items, rule, broadcast_bytes))
     suspects = join_verdicts(docs, lookup_side(alignments.select(*KEY).distinct(), 16, broadcast_bytes), "left_semi")
     suspects = suspects.dropDuplicates(KEY).select(*KEY, _token_hashes("text").alias("tokens"))
@@ -140,22 +142,67 @@ def find_overlaps(
     return verified.where(F.col("matched_tokens").isNotNull())
 
 
-def flag_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
+def find_short_quotes(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A document's ``KEY`` and the ``item_id`` for each item too short for :func:`find_overlaps` that it has whole.
+
+    Items are joined to the documents' runs of tokens of their own length; without such items no document is read.
+    Copies count as one, as they do for overlaps, and an item without tokens is quoted nowhere.
+    """
+    items = _distinct_items(benchmark, F.size("item_tokens").between(1, rule.min_item_tokens - 1))
+    lengths = sorted(items.agg(F.collect_set(F.size("item_tokens"))).first()[0])
+    docs, items = keyed_texts(docs), items.select("item_id", "item_tokens")
+    if not lengths:
+        return docs.limit(0).crossJoin(items).select(*KEY, "item_id")
+
+    def of_length(tokens: Column, length: int) -> Column:
+        starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - length + 1, F.lit(0)))
+        return F.transform(starts, lambda _, at: F.slice(tokens, at + 1, length))
+
+    by_length = evaluate_once(_token_hashes("text"), lambda tokens: F.array([of_length(tokens, n) for n in lengths]))
+    runs = docs.select(*KEY, F.explode(by_length).alias("runs")).select(*KEY, F.explode("runs").alias("item_tokens"))
+    items = lookup_side(items, 48 + 16 * F.size("item_tokens"), broadcast_bytes)
+    return runs.join(items, "item_tokens").select(*KEY, "item_id", "item_tokens").distinct().drop("item_tokens")
+
+
+def flag_contaminated(docs: DataFrame, overlaps: DataFrame, short_quotes: DataFrame | None = None) -> DataFrame:
     """Every row's ``doc_id``, whether it is ``contaminated``, and by how many of the :func:`find_overlaps`.
 
-    ``matched_tokens`` and ``item_id`` describe its longest overlap, the greatest id winning a tie.
+    ``matched_tokens`` and ``item_id`` describe its longest overlap, the greatest id winning a tie. Given the
+    result of :func:`find_short_quotes`, ``n_short_quotes`` tells how many short items it has besides.
     """
     longest = F.max(F.struct("matched_tokens", "item_id")).alias("longest")
     per_document = overlaps.groupBy(*KEY).agg(F.count("*").alias("n_overlaps"), longest)
-    return look_up(keyed_texts(docs).select(*KEY), per_document, KEY).select(
+    flagged, quoted = look_up(keyed_texts(docs).select(*KEY), per_document, KEY), []
+    if short_quotes is not None:
+        flagged = look_up(flagged, short_quotes.groupBy(*KEY).agg(F.count("*").alias("n_short_quotes")), KEY)
+        quoted = [F.coalesce("n_short_quotes", F.lit(0)).alias("n_short_quotes")]
+    return flagged.select(
         "doc_id",
         F.col("n_overlaps").isNotNull().alias("contaminated"),
         F.coalesce("n_overlaps", F.lit(0)).alias("n_overlaps"),
         F.coalesce("longest.matched_tokens", F.lit(0)).alias("matched_tokens"),
         "longest.item_id",
+        *quoted,
     )
 
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The rows, unchanged, that have none of the :func:`find_overlaps`."""
     return join_verdicts(docs, lookup_side(overlaps.select(*KEY).distinct(), 16), "left_anti")
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, drop_short_quotes: bool = False) -> DataFrame:
+    """The rows, unchanged, that overlap no item of ``benchmark``.
+
+    A short item such as "yes" can be in most of a corpus, so documents that only quote short items stay, and a
+    warning counts them, unless ``drop_short_quotes`` is set.
+    """
+    kept = drop_contaminated(docs, find_overlaps(docs, benchmark))
+    quotes = find_short_quotes(kept, benchmark)
+    if drop_short_quotes:
+        return drop_contaminated(kept, quotes)
+    if n_quoting := quotes.select(*KEY).distinct().count():
+        warnings.warn(f"documents kept although they quote a short benchmark item: {n_quoting}", stacklevel=2)
+    return kept

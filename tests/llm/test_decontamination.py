@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tallyhouse.functions.columns import literal_rows
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 from tests.llm.corpus import documents, odd_rows, prose, runs_python, with_clashing_columns
 from tests.support import assert_rows, data_dir, plan_of, rows_of, sample_rows, values_of
@@ -76,6 +76,26 @@ def test_masks_that_could_miss_an_overlap_are_refused(masks):
         OverlapRule(masks=masks)
 
 
+def test_report_counts_the_short_items_that_a_document_has_whole(spark, tmp_path):
+    items = [(1, "Who wrote it?"), (2, "who WROTE it"), (3, "a b c d e f g"), (None, "zebra"), (5, "?"), (6, QUESTION)]
+    rows = [(1, "So: who\nwrote it, who wrote it", 1), (2, "Zebra a b c d e f g", 2), (None, "zebra", 1), (4, None, 0)]
+    rows += [(5, "who wrote its zebras a b c d e f", 0), (6, QUESTION, 0), (None, "zebra", 1)]
+    docs = literal_rows(spark, [row[:2] for row in rows], "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    literal_rows(spark, items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = queries.benchmark_contamination(spark, tmp_path).select("doc_id", "contaminated", "n_short_quotes")
+    assert_rows(report, [(doc_id, text == QUESTION, n_quotes) for doc_id, text, n_quotes in rows])
+    assert not runs_python(plan_of(report))
+
+
+def test_documents_with_short_items_are_counted_or_dropped(spark):
+    docs = documents(spark, [(1, "But who wrote it?"), (2, f"Who wrote it? {QUESTION}"), (3, "Who wrote that?")])
+    items = benchmark(spark, [(1, "Who wrote it"), (2, QUESTION)])
+    with pytest.warns(UserWarning, match="short benchmark item: 1$"):
+        assert_rows(decontamination.without_benchmark(docs, items).select("doc_id"), [(1,), (3,)])
+    assert_rows(decontamination.without_benchmark(docs, items, drop_short_quotes=True).select("doc_id"), [(3,)])
+
+
 def test_report_flags_the_sample_documents_that_quote_an_item(spark):
     def tokens(row):
         return re.findall(r"[^\W_]+", row["text"].lower())
