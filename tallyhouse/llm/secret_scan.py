@@ -68,7 +68,8 @@ RULES = (
     *BASE_RULES,
     Rule("upper_hex", r"\b[0-9A-F]{32,}\b"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:-?[\w+/=:,\s\\])*(?:-----END [A-Z ]{0,31}-----)?"),
-    Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
+    # A header without the other two segments is matched and dropped, so that its run is not searched again.
+    Rule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{16,})?", group=1),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
     Rule("url_password", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
     Rule("service_token", r"\b(?:gh[opsur]_\w{36,}|xox[abprs]-[\w-]{10,}|[rs]k_live_\w{16,}|AIza[\w-]{35})"),

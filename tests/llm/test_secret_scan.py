@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from dataclasses import replace
 
 import pytest
@@ -93,6 +94,23 @@ def test_a_long_list_of_checksums_is_redacted_whole(spark, table):
     assert_rows(SecretLedger(table()).redact(docs, marker="*").select("text"), [("é *\n" * 100_000,)])
 
 
+def test_a_web_token_is_redacted_however_long_its_header(spark, table):
+    headers = ["eyJ" + "x" * length for length in (1_000, 1_001, 100_000)]
+    redactions = {f"a {header}.eyJ0ZXN0IjoxfQ.{'x' * 16} b {header}": f"a * b {header}" for header in headers}
+    redacted = SecretLedger(table()).redact(documents(spark, list(enumerate(redactions))), marker="*")
+    assert_rows(redacted.select("doc_id", "text"), enumerate(redactions.values()))
+
+
+def test_web_tokens_are_those_of_a_plain_search_but_take_linear_time():
+    (rule,), chance = (rule for rule in RULES if rule.kind == "web_token"), random.Random(0)
+    plain = Rule("plain", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}")
+    for _ in range(5_000):
+        text = "".join(chance.choices(["eyJ", ".eyJ", ".", "-", " ", "x" * 8, "x" * 600], k=20))
+        assert list(rule.spans(text)) == list(plain.spans(text))
+    began = time.process_time()
+    assert not list(rule.spans("eyJ-" * 100_000)) and time.process_time() - began < 2
+
+
 def test_an_empty_table_needs_no_scan(spark, table):
     ledger, docs = SecretLedger(table()), documents(spark, [])
     assert ledger.scan(docs) == Scan(0, 0)
