@@ -10,6 +10,7 @@ A lexicon may be written by hand, or be extended and calibrated from labelled do
 import math
 import re
 import unicodedata
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,7 +25,7 @@ from tallyhouse.llm.arrays import in_slices
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side, texts
 from tallyhouse.llm.simhash import shingle_hashes
 
-MAX_EXAMPLES, MAX_LEARNED_TERMS = 50_000, 20_000
+MAX_EXAMPLES = 50_000
 
 PRIOR_WORDS = 100
 """Added to every length, so that one doubtful word does not condemn a short text."""
@@ -237,12 +238,14 @@ def learn_lexicon(
     start: Lexicon = STARTER_LEXICON,
     min_lift: float = 0.3,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_LEARNED_TERMS,
+    max_terms: int | None = None,
 ) -> Lexicon:
     """Extend and calibrate a lexicon from at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``).
 
     A word's or stem's lift is how far it assuredly raises the share of toxic documents, from their general share
-    (0) to all (1). The ``max_terms`` best that reach ``min_lift`` are added, weighted by the square of their lift.
+    (0) to all (1). All that reach ``min_lift`` are added, weighted by the square of their lift; the sample's
+    vocabulary bounds their number. If ``max_terms`` is given, only the best are, and a warning counts the rest.
+
     Labels that are null or have no document are ignored, and a document with conflicting labels is toxic. Unless
     there are both toxic and clean examples, ``start`` is returned as it is.
     """
@@ -252,5 +255,8 @@ def learn_lexicon(
         return start
     share = _assured_share(F.col("toxic"), F.col("toxic") + F.col("clean"))
     terms = _term_votes(examples).select("term", ((share - general_share) / (1 - general_share)).alias("lift"))
-    best = terms.where(F.col("lift") >= min_lift).orderBy(F.desc("lift"), "term").limit(max_terms).collect()
-    return _calibrated(replace(start, weights={**start.weights, **{term: lift**2 for term, lift in best}}), examples)
+    best = terms.where(F.col("lift") >= min_lift).toArrow().sort_by([("lift", "descending"), ("term", "ascending")])
+    if max_terms is not None and len(best) > max_terms:
+        warnings.warn(f"max_terms leaves out {len(best) - max_terms} of {len(best)} learned terms", stacklevel=2)
+    learned = {term: lift**2 for term, lift in zip(*best[:max_terms].to_pydict().values(), strict=True)}
+    return _calibrated(replace(start, weights={**start.weights, **learned}), examples)

@@ -4,6 +4,8 @@ import math
 import random
 import zlib
 
+import pytest
+
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.llm import queries
 from tallyhouse.llm.toxicity import PRIOR_WORDS, STARTER_LEXICON, Lexicon, learn_lexicon, score_toxicity
@@ -61,6 +63,19 @@ def test_unknown_insults_are_learned_despite_a_mass_of_near_copies(spark):
     assert_rows(held_out, list(is_toxic.items())[300:])
 
 
+def test_every_term_of_a_large_vocabulary_is_learned(spark):
+    pick = random.Random(0)
+    insults = ["".join(pick.choices("bcdfghjkmnp", k=10)) for _ in range(5_000)]
+    toxic = [(n, " ".join([*pick.sample(insults, len(insults)), "wubq" * (n < 15)])) for n in range(20)]
+    docs = documents(spark, [*toxic, *((n, prose(n, 50)) for n in range(20, 100))])
+    known = labels(spark, [(n, int(n < 20)) for n in range(100)])
+    lexicon = learn_lexicon(docs, known, start=Lexicon({}))
+    assert_rows(score_toxicity(documents(spark, [(1, "wubq")]), lexicon).select("n_matches"), [(1,)])
+    assert len(lexicon.weights) > 20_000 and lexicon.weights.keys() >= set(insults)
+    with pytest.warns(UserWarning, match=f"leaves out {len(lexicon.weights) - 10} of"):
+        assert len(learn_lexicon(docs, known, start=Lexicon({}), max_terms=10).weights) == 10
+
+
 def test_without_both_kinds_of_example_the_lexicon_stays(spark):
     docs = documents(spark, [(1, "a text"), (2, "another")])
     assert learn_lexicon(documents(spark, []), labels(spark, [])) == STARTER_LEXICON
