@@ -9,17 +9,21 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.alignment import CorpusAlignment
 from tallyhouse.llm.bpe import BytePairCodec, encode_documents
 from tallyhouse.llm.decontamination import find_overlaps, find_short_quotes, flag_contaminated
 from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.language_model import score_documents, train_language_model
 from tallyhouse.llm.quality import assess_quality, fit_log_ratios_by_id
 from tallyhouse.llm.secret_scan import BASE_RULES, SecretLedger
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.token_files import Layout, TokenDataset
 from tallyhouse.llm.token_ids import tokenizer_file
+from tallyhouse.llm.token_pairs import TokenizerFiles
 from tallyhouse.llm.toxicity import learn_lexicon, score_toxicity
 from tallyhouse.llm.warc import WebArchive
+from tallyhouse.llm.whitening import fit_whitening, whiten
 from tallyhouse.sources.raw_tables import table_path
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.workspace import scratch_path
@@ -32,6 +36,7 @@ SCHEMAS = {
 }
 
 RANK_FILE, TOKENIZER_FILE, END_ID = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", 2
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -185,3 +190,30 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(t, '[\x20\x09-\x0D]'
     coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct shingles, and the least id that links of 0.8 or more lead to from it."""
+    return JaccardJoin(read_corpus(spark, data_dir)).groups().select("doc_id", "n_shingles", "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each usable embedding and each of the four leading components, with the figures of the fit."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    model = fit_whitening(embeddings)
+    coordinates = whiten(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, and how usual their links are."""
+    files = TokenizerFiles.read(tokenizer_file(TOKENIZER_FILE), tokenizer_file(PIECE_FILE))
+    return CorpusAlignment(read_corpus(spark, data_dir), files).measures()
