@@ -51,14 +51,17 @@ def _one_pass(first_level: DataFrame, hop: Hop, hops_so_far: int) -> DataFrame:
     return _union([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, hops_so_far + 1)])
 
 
-def _walk(frontier: DataFrame, hop: Hop, shortest_only: bool) -> DataFrame:
-    columns, pieces, hops = frontier.columns, [], 0
+def shortest_walks(first_hop: DataFrame, hop: Hop) -> DataFrame:
+    """Every row that hopping on from ``first_hop`` reaches, with its least number of ``hops``.
+
+    The rows must have no nulls. Cycles are harmless.
+    """
+    frontier, columns, pieces, hops = first_hop, first_hop.columns, [], 0
     while True:
         reached, hops = _one_pass(frontier, hop, hops), hops + HOPS_PER_PASS
-        if shortest_only:
-            reached = reached.groupBy(*columns).agg(F.min("hops").alias("hops"))
-            if pieces:
-                reached = reached.join(_union(pieces), columns, "left_anti")
+        reached = reached.groupBy(*columns).agg(F.min("hops").alias("hops"))
+        if pieces:
+            reached = reached.join(_union(pieces), columns, "left_anti")
         is_open = F.col("hops") == hops
         reached, open_ends = pin_and_measure(reached, F.count_if(is_open))
         pieces = _add_piece(pieces, reached)
@@ -67,19 +70,6 @@ def _walk(frontier: DataFrame, hop: Hop, shortest_only: bool) -> DataFrame:
         frontier = hop(reached.where(is_open).drop("hops"))
 
 
-def shortest_walks(first_hop: DataFrame, hop: Hop) -> DataFrame:
-    """Every row that hopping on from ``first_hop`` reaches, with its least number of ``hops``.
-
-    The rows must have no nulls. Cycles are harmless.
-    """
-    return _walk(first_hop, hop, shortest_only=True)
-
-
-def all_walks(first_hop: DataFrame, hop: Hop) -> DataFrame:
-    """Every reached row once for each number of ``hops`` that leads to it. No cycle may be in reach."""
-    return _walk(first_hop, hop, shortest_only=False)
-
-
 def _nodes_behind_cycles(edges: DataFrame) -> DataFrame:
     """Each ``node`` at the end of walks of every length: what is left when hopping on loses no more nodes."""
     hop, alive, count = along(edges), edges.selectExpr("dst AS node").distinct(), None
@@ -97,25 +87,6 @@ def edges_reaching_cycles(edges: DataFrame) -> DataFrame:
     return with_match(edges, _nodes_behind_cycles(edges.selectExpr("dst AS src", "src AS dst")).toDF("dst"), ["dst"])
 
 
-def longest_walks(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that an edge leads to, the most ``hops`` of any walk there; null behind a cycle.
-
-    The nodes at the end of a walk of n hops can only become fewer as n grows. A node's last n is its answer,
-    and those that are left when a whole pass loses none are on or behind a cycle.
-    """
-    hop, alive, pieces, hops = along(edges), edges.selectExpr("dst AS node"), [], 0
-    while True:
-        levels, hops = _one_pass(alive, hop, hops), hops + HOPS_PER_PASS
-        is_open = F.col("hops") == hops
-        deepest = levels.groupBy("node").agg(F.max("hops").alias("hops"))
-        deepest, open_ends, settled = pin_and_measure(deepest, F.count_if(is_open), F.count_if(~is_open))
-        pieces = _add_piece(pieces, deepest)
-        if not open_ends or not settled:
-            longest = _union(pieces).groupBy("node").agg(F.max("hops").alias("hops"))
-            return longest.withColumn("hops", F.when(~is_open, F.col("hops")))
-        alive = hop(deepest.where(is_open).drop("hops"))
-
-
 def _least_connected(edges: DataFrame) -> DataFrame:
     """Per ``node``, the least node that reaches it (``above``) and the least that it reaches (``below``)."""
     arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, dst)")

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import graphs
+from tallyhouse.operators import chains, graphs
 from tallyhouse.operators.catalog import TABLE_KINDS, VIEW_KINDS, definition_text, of_kinds
-from tallyhouse.operators.joins import look_up, with_match, without_match
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.workspace import pin
@@ -62,10 +62,7 @@ def downstream_views(export: DataFrame, depends: DataFrame) -> DataFrame:
 
     A root on or above a cycle has endless depths. It gets a single row marked ``cyclic`` instead.
     """
-    links = view_links(export, depends)
-    cyclic = graphs.edges_reaching_cycles(links).select("src").distinct()
-    finite = pin(without_match(links, cyclic, ["src"]))
-    walks = graphs.all_walks(finite.selectExpr("src AS root_oid", "dst AS view_oid"), graphs.along(finite, "view_oid"))
+    walks = chains.all_chains(view_links(export, depends)).toDF("root_oid", "view_oid", "hops")
     described = walks.join(_view_names(export, "view_oid"), "view_oid").selectExpr(
         "root_oid",
         "view_oid",
@@ -76,7 +73,8 @@ def downstream_views(export: DataFrame, depends: DataFrame) -> DataFrame:
         "relkind = 'm' AS materialized",
         "false AS cyclic",
     )
-    return described.unionByName(cyclic.selectExpr("src AS root_oid", "true AS cyclic"), allowMissingColumns=True)
+    cyclic = walks.where("hops IS NULL").selectExpr("root_oid", "true AS cyclic")
+    return described.unionByName(cyclic, allowMissingColumns=True)
 
 
 def views_in_cycles(export: DataFrame, depends: DataFrame) -> DataFrame:
@@ -96,15 +94,10 @@ def rebuild_order(export: DataFrame, depends: DataFrame, root: RelationName) ->
     Steps follow the longest chain from the root: by the shortest, a view could come before one that it
     reads. Views on or behind a cycle have neither ``max_level`` nor ``step``.
     """
-    links = view_links(export, depends)
     named = export.where(F.struct(*root._fields) == F.struct(*map(F.lit, root)))
-    from_root = pin(links.where(F.col("src") == named.select(F.max("rel_oid")).scalar()))
-    reached = graphs.shortest_walks(from_root.selectExpr("dst AS node"), graphs.along(links))
-    others = reached.join(from_root.selectExpr("src AS node").distinct(), "node", "left_anti")
-    downstream = with_match(links, others.selectExpr("node AS src"), ["src"]).unionByName(from_root)
-    levels = others.withColumnRenamed("hops", "min_level").join(
-        graphs.longest_walks(pin(downstream)).withColumnRenamed("hops", "max_level"), "node"
-    )
+    start = named.agg(F.max("rel_oid").alias("node")).dropna()
+    reached = chains.chain_lengths(start, view_links(export, depends))
+    levels = reached.where("shortest > 0").toDF("node", "min_level", "max_level")
     numbered = with_row_number(levels, [], [F.asc_nulls_last("max_level"), "node"], "step")
     return numbered.join(of_kinds(export, *VIEW_KINDS), F.col("node") == F.col("rel_oid")).select(
         "rel_oid",

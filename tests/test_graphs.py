@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal_rows
-from tallyhouse.operators import graphs
+from tallyhouse.operators import chains, graphs
 from tallyhouse.operators.ordering import latest_per_key, with_row_number
 from tests.support import assert_rows
 
@@ -56,16 +56,29 @@ def test_all_walks_of_the_roots_that_reach_no_cycle(graph):
     levels = {root: frontiers(edges, [root]) for root in nodes}
     endless = graphs.edges_reaching_cycles(frame).select("src").distinct()
     assert_rows(endless, [(root,) for root in nodes if levels[root][-1]])
-    walks = graphs.all_walks(frame.join(endless, "src", "left_anti").toDF("root", "node"), graphs.along(frame))
     finite = [(root, *level) for root, found in levels.items() if not found[-1] for level in enumerate(found, 1)]
-    assert_rows(walks, [(root, node, hops) for root, hops, level in finite for node in level])
+    expected = [(root, node, hops) for root, hops, level in finite for node in level]
+    assert_rows(chains.all_chains(frame), expected + [(root, None, None) for root in nodes if levels[root][-1]])
 
 
-def test_longest_walks(graph):
+def test_shortest_and_longest_chains(spark, graph):
     edges, frame, nodes = graph
-    levels = frontiers(edges, nodes)
-    longest = {node: hops for hops, level in enumerate(levels, 1) for node in level} | dict.fromkeys(levels[-1])
-    assert_rows(graphs.longest_walks(frame), longest.items())
+    for starts in ({1}, {0, 60}, nodes):
+        levels = list(enumerate([starts, *frontiers(edges, starts, 140)]))
+        endless = {node: None for _, level in levels[70:] for node in level}
+        longest = {node: hops for hops, level in levels for node in level} | endless
+        shortest = {node: hops for hops, level in reversed(levels) for node in level}
+        found = chains.chain_lengths(literal_rows(spark, zip(starts), "node bigint"), frame)
+        assert_rows(found, [(node, shortest[node], longest[node]) for node in shortest])
+
+
+def test_passes_grow_with_the_logarithm_of_the_depth(spark, monkeypatch):
+    passes, store = [], chains.pin_and_measure
+    monkeypatch.setattr(chains, "pin_and_measure", lambda *arguments: passes.append(1) or store(*arguments))
+    chain = spark.range(250, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst")
+    assert chains.all_chains(chain).where("hops = dst - src").count() == 250 * 251 // 2
+    assert_rows(chains.chain_lengths(spark.range(1).toDF("node"), chain), [(node,) * 3 for node in range(251)])
+    assert len(passes) == 8 + 9
 
 
 def test_cycle_groups(graph):
