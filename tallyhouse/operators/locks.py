@@ -12,8 +12,6 @@ from tallyhouse.workspace import pin
 
 SESSION = ["snapshot_id", "pid"]
 
-WAITERS_PER_TASK = 64
-
 _RESOURCE = ["snapshot_id", "is_transaction", "resource_id", "resource_type"]
 
 
@@ -55,18 +53,19 @@ def lock_waits(locks: DataFrame, sessions: DataFrame, export: DataFrame, databas
     in_database, resource = sessions.where(F.col("datname") == database), [*_RESOURCE, "datid"]
     waiters = sessions.select(*SESSION, "datid", F.col("query_text").alias("blocked_query"), waiting_ms)
     renamed = {"pid": "blocked_pid", "lock_mode": "blocked_mode", "transactionid": "blocked_transaction"}
-    blocked = _claims(locks.where("NOT is_granted")).join(waiters, SESSION).withColumnsRenamed(renamed)
-    blocked = pin(blocked.select(*resource, *renamed.values(), "blocked_query", "waiting_ms"))
-    shares = blocked.groupBy(*resource).agg(F.ceil(F.count("*") / WAITERS_PER_TASK).alias("shares"))
-    blocked = look_up(blocked, shares, resource).withColumn("share", F.pmod(F.xxhash64("blocked_pid"), "shares"))
+    tasks = int(locks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    awaited = _claims(locks.where("NOT is_granted")).withColumn("share", F.pmod(F.xxhash64("pid"), F.lit(tasks)))
+    blocked = awaited.join(waiters, SESSION).withColumnsRenamed(renamed)
+    blocked = blocked.select(*resource, "share", *renamed.values(), "blocked_query", "waiting_ms")
 
+    # A lock goes only to the shares in which somebody waits for its resource: to none for most, to all for a busy one.
     names = export.selectExpr("rel_oid AS relation_oid", "concat(schema_name, '.', rel_name) AS relation_name")
     blocking = _claims(locks).join(in_database.select(*SESSION, "datid", "query_text"), SESSION)
-    blocking = look_up(look_up(blocking, shares, resource, "inner"), names, ["relation_oid"])
-    blocking = blocking.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    blocking = blocking.join(awaited.select(*_RESOURCE, "share").distinct(), _RESOURCE)
+    blocking = look_up(blocking, names, ["relation_oid"])
 
     # Adaptive execution sizes tasks by their input, and would put the shares of a busy resource together again.
-    key, tasks = [*resource, "share"], int(locks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = [*resource, "share"]
     return (
         blocking.repartition(tasks, *key)
         .join(blocked.repartition(tasks, *key), key)
