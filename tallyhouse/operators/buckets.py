@@ -1,11 +1,13 @@
-"""Bringing one bucket up to date with another, which may lie in another store."""
+"""Taking stock of a bucket, and bringing one up to date with another, which may lie in another store."""
 
 import shutil
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.sources.key_ranges import PAGE_SIZE
 from tallyhouse.sources.objects import Bucket, Listing
 from tallyhouse.workspace import pin
 
@@ -47,3 +49,30 @@ def sync_bucket(spark: SparkSession, source: str | Bucket, target: str | Bucket,
 
     sizes = ours.files.join(theirs.files.withColumnRenamed("size_bytes", "target_bytes"), "object_key", "full")
     return pin(sizes.repartition(ours.tasks).mapInArrow(sync, "object_key string, action string"))
+
+
+def take_inventory(
+    spark: SparkSession, bucket: str | Bucket, prefix: str = "", page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The objects and bytes under every folder of a bucket, or of its keys with a prefix, from the listing alone.
+
+    A folder is a ``prefix`` that is blank or ends in a slash, and its ``depth`` is its number of slashes. Objects are
+    added up per folder first, and only those totals go to the folders above.
+    """
+    files = Listing(spark, bucket, prefix, page_size=page_size).files
+    folders = files.groupBy(F.regexp_extract("object_key", "(?s)^.*/", 0).alias("folder")).agg(
+        F.count("*").alias("objects"), F.sum("size_bytes").alias("bytes"), F.max("size_bytes").alias("largest")
+    )
+    depths = F.explode(F.sequence(F.lit(0), F.regexp_count("folder", F.lit("/")))).alias("depth")
+    above = F.expr("if(depth = 0, '', concat(substring_index(folder, '/', depth), '/'))")
+    return (
+        folders.select("*", depths)
+        .withColumn("prefix", above)
+        .groupBy("prefix", "depth")
+        .agg(
+            F.sum("objects").alias("objects"),
+            F.sum(F.expr("if(folder = prefix, objects, 0)")).alias("direct_objects"),
+            F.sum("bytes").alias("total_bytes"),
+            F.max("largest").alias("largest_bytes"),
+        )
+    )

@@ -4,6 +4,7 @@ Spark's ``binaryFile`` source silently skips empty files and names that start wi
 keeps the whole listing in one process. Here tasks list, fetch and write the files themselves.
 """
 
+import importlib.util
 import io
 import math
 import os
@@ -13,8 +14,9 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import Location
+from tallyhouse.sources.key_ranges import PAGE_SIZE, Entry, Page, list_range
 from tallyhouse.workspace import pin_and_measure
 
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_BATCH = 16 * 2**20
 
-FOLDERS_PER_WALK, ENTRIES_PER_BATCH = 64, 10_000
+FOLDERS_PER_WALK = 64
 
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST = 64 * 2**10
@@ -79,7 +82,8 @@ class Bucket:
             return folder
         scheme, _, rest = str(folder).rstrip("/").partition("://")
         if scheme in ("s3", "s3a") and rest:
-            return cls(f"{scheme}://{rest}", _s3_options(spark, rest.partition("/")[0]))
+            kind = PagedBucket if importlib.util.find_spec("boto3") else cls
+            return kind(f"{scheme}://{rest}", _s3_options(spark, rest.partition("/")[0]))
         return cls(Location(spark, folder).uri)
 
     def __getstate__(self) -> dict:
@@ -109,6 +113,10 @@ class Bucket:
             for entry in os.scandir(path):
                 yield posixpath.join(folder, entry.name), entry.stat().st_size if entry.is_file() else None
 
+    def list_part(self, part: Entry, prefix: str, page_size: int) -> Iterator[Entry]:
+        """Some of the files in a part of the bucket, and the parts that remain of it. The blank part is all of it."""
+        return _walk(self, part.object_key, prefix)
+
     def random_access(self, key: str) -> pa.NativeFile:
         """A file for reads of byte ranges; mapped into memory where it lies on a mounted disk."""
         filesystem, path = self._locate(key)
@@ -134,52 +142,104 @@ class Bucket:
         filesystem.move(draft, path)
 
 
-def _walk(bucket: Bucket, top: str, prefix: str) -> _Entries:
+def _walk(bucket: Bucket, top: str, prefix: str) -> Iterator[Entry]:
     """The files in the first few folders under ``top``, and then the folders that are left for other tasks."""
-    pending = deque([top])
+    pending = deque([top or posixpath.dirname(prefix)])
     for _ in range(FOLDERS_PER_WALK):
         for key, size in bucket.entries(pending.popleft()):
-            if not key.startswith(prefix) or _DRAFT.search(key):
+            if not key.startswith(prefix):
                 continue
             if size is None and len(pending) < FOLDERS_PER_WALK:
                 pending.append(key)
             else:
-                yield key, size
+                yield Entry(key, size)
         if not pending:
             return
-    yield from ((key, None) for key in pending)
+    yield from map(Entry, pending)
+
+
+class PagedBucket(Bucket):
+    """A bucket of an S3 store, which is listed in pages and by ranges of keys, however many lie in one folder.
+
+    Arrow's client gives a folder only as one list, so the pages come from ``boto3``, or from whatever ``connect``
+    returns with the same ``list_objects_v2``.
+    """
+
+    def __init__(self, uri: str, options: Mapping[str, str] | None = None, connect: Callable[[], Any] | None = None):
+        super().__init__(uri, options)
+        self._new_lister, self._lister = connect or partial(_s3_client, self._options), None
+
+    def __getstate__(self) -> dict:
+        return super().__getstate__() | {"_lister": None}
+
+    def list_part(self, part: Entry, prefix: str, page_size: int) -> Iterator[Entry]:
+        self._lister = self._lister or self._new_lister()
+        name, _, root = self.uri.partition("://")[2].partition("/")
+        root = root and root.rstrip("/") + "/"
+
+        def page_after(key: str) -> Page:
+            start = {"StartAfter": root + key} if root + key else {}
+            page = self._lister.list_objects_v2(Bucket=name, Prefix=root + prefix, MaxKeys=page_size, **start)
+            objects = [(own["Key"].removeprefix(root), own["Size"]) for own in page.get("Contents", [])]
+            return Page(objects, page["IsTruncated"])
+
+        entries = list_range(page_after, prefix, part.object_key, part.until)
+        # A key that ends in a slash only marks a folder.
+        return (entry for entry in entries if entry.size_bytes is None or not entry.object_key.endswith("/"))
+
+
+def _s3_client(options: Mapping[str, str]) -> Any:
+    endpoint = options.get("endpoint_override")
+    if endpoint and "://" not in endpoint:
+        endpoint = f"{options.get('scheme', 'https')}://{endpoint}"
+    return importlib.import_module("boto3").client(
+        "s3",
+        endpoint_url=endpoint,
+        region_name=options.get("region"),
+        aws_access_key_id=options.get("access_key"),
+        aws_secret_access_key=options.get("secret_key"),
+        aws_session_token=options.get("session_token"),
+    )
 
 
 class Listing:
     """The files under a key prefix at one moment, so that every pass over them sees the same ones.
 
-    The prefix is plain text, not a folder: ``inbox`` also matches ``inbox_old/a.csv``. The tree is listed in
-    passes. A task opens only a few folders below each one that it is given, and those that it has not reached
-    are shared out again for the next pass. Files whose ``object_key`` occurs in ``skip`` are left out.
+    The prefix is plain text, not a folder: ``inbox`` also matches ``inbox_old/a.csv``. The bucket is listed in
+    passes. A task opens only a few folders or pages of each part that it is given, and what it has not reached is
+    shared out again for the next pass. Files whose ``object_key`` occurs in ``skip`` are left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | Bucket, prefix: str = "", skip: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | Bucket,
+        prefix: str = "",
+        skip: DataFrame | None = None,
+        page_size: int = PAGE_SIZE,
+    ):
         self.bucket = bucket = Bucket.at(spark, folder)
         cores, size = spark.sparkContext.defaultParallelism, F.col("size_bytes")
 
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            layout = pa.struct([("object_key", pa.string()), ("size_bytes", pa.int64())])
-            tops = (top for batch in batches for top in batch["object_key"].to_pylist())
-            entries = (entry for top in tops for entry in _walk(bucket, top, prefix))
-            while some := list(islice(entries, ENTRIES_PER_BATCH)):
-                yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
+        def open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            layout = pa.struct([("object_key", pa.string()), ("size_bytes", pa.int64()), ("until", pa.string())])
+            parts = (Entry(**part) for batch in batches for part in batch.to_pylist())
+            found = (entry for part in parts for entry in bucket.list_part(part, prefix, page_size))
+            entries = (entry for entry in found if entry.size_bytes is None or not _DRAFT.search(entry.object_key))
+            while page := list(islice(entries, page_size)):
+                yield pa.RecordBatch.from_struct_array(pa.array(page, layout))
 
-        folders = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(prefix)).alias("object_key"))
+        folders = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
         passes, self.largest_bytes, total_cost, unopened = [], 0, 0, 1
         while unopened:
-            found = folders.mapInArrow(open_folders, _LISTING)
+            found = folders.mapInArrow(open_parts, f"{_LISTING}, until string")
             if skip is not None:
                 known = skip.select(F.col("object_key").alias("known")).distinct()
                 found = found.join(known, (F.col("object_key") == F.col("known")) & size.isNotNull(), "left_anti")
             measures = F.count_if(size.isNull()), F.max(size), F.sum(size + _OPEN_COST)
             found, unopened, largest, cost = pin_and_measure(found, *measures)
             self.largest_bytes, total_cost = max(self.largest_bytes, largest or 0), total_cost + (cost or 0)
-            passes.append(found.where(size.isNotNull()))
+            passes.append(found.where(size.isNotNull()).drop("until"))
             folders = found.where(size.isNull()).repartition(cores)
         self.files = reduce(DataFrame.union, passes)
         self.tasks = max(cores, math.ceil(total_cost / BYTES_PER_TASK))
