@@ -18,7 +18,7 @@ class UnreadableTableError(TallyhouseError):
 
 
 class ReadOnlyTableError(TallyhouseError):
-    """A table is derived from a log that only its own stream may change."""
+    """A name stands for something that cannot be changed in this way, such as a view."""
 
 
 class SchemaMismatchError(TallyhouseError):

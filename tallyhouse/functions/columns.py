@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a string literal of Spark SQL, for the clauses that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def column(value: Column | str) -> Column:
     """The column with exactly this name, or the expression itself."""
     return F.col(quoted(value)) if isinstance(value, str) else value
@@ -24,6 +29,17 @@ def data_type(declared: DataType | str) -> DataType:
     return DataType.fromDDL(declared) if isinstance(declared, str) else declared
 
 
+def in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, by name, in its order and with its types."""
+    given = rows.schema.toNullable()
+    return rows.select(
+        *(
+            quoted(f.name) if given[f.name].dataType == f.dataType else column(f.name).cast(f.dataType)
+            for f in schema.toNullable()
+        )
+    )
+
+
 def or_empty(array: Column | str) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(array, F.array())

@@ -22,6 +22,7 @@ from tallyhouse.functions.columns import column, literal_rows
 from tallyhouse.functions.times import instant, midnight, months_before, today
 from tallyhouse.operators.conform import align_columns, cast_columns, fill_defaults, normalize_binary_columns
 from tallyhouse.sources.database import Database, DatabaseTable, Values
+from tallyhouse.sources.named_tables import NamedTable
 from tallyhouse.sources.tables import ReadableTable, StoredTable, Version, WritableTable
 
 
@@ -92,7 +93,7 @@ def reload_table(target: WritableTable, batch: DataFrame, by: Literal["name", "p
 
 
 def create_and_load(
-    target: StoredTable, batch: DataFrame, sort_by: Sequence[str] = (), partition_by: str | None = None
+    target: StoredTable | NamedTable, batch: DataFrame, sort_by: Sequence[str] = (), partition_by: str | None = None
 ) -> int:
     """Append a batch, first creating the table from the batch's own schema if it is absent.
 

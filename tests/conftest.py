@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 
 from tallyhouse.session import build_session
@@ -5,8 +7,9 @@ from tallyhouse.sources.tables import StoredTable
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -26,6 +29,12 @@ def table(spark, tmp_path):
     return lambda name="table": StoredTable(spark, tmp_path / name)
 
 
+@pytest.fixture
+def schema():
+    """The name of a schema that no other test uses."""
+    return f"test_{uuid.uuid4().hex[:12]}"
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keeps small shuffles in separate partitions, as large ones would be."""
