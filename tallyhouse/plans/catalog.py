@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse.operators.catalog import (
     VIEW_KINDS,
     audit_status,
@@ -17,9 +19,12 @@ from tallyhouse.operators.catalog import (
     select_views,
     total_database_sizes,
 )
+from tallyhouse.operators.drift import log_catalog_drift
 from tallyhouse.operators.history import freshness
-from tallyhouse.plans.settings import new_table, read_latest_export
+from tallyhouse.plans.settings import AS_OF, new_table, read_latest_export
+from tallyhouse.sources.baselines import Baseline
 from tallyhouse.sources.raw_tables import read_table
+from tallyhouse.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -195,3 +200,32 @@ WITH {_SIZES_CTE}
 SELECT *, {_size_sql("total_bytes")} AS total_size
 FROM (SELECT database_name, exported_at, sum(data + indexes)::BIGINT AS total_bytes FROM sizes GROUP BY ALL)
 """
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the exports one after another with a stored baseline, and return the log of changed relations."""
+    relations, log = read_table(spark, data_dir, "catalog_relations"), new_table(spark, "catalog-changes")
+    baseline = Baseline(spark, scratch_path(spark, "catalog-baseline"))
+    for moment in sorted(relations.select("exported_at").distinct().toArrow()[0].to_pylist()) or [AS_OF]:
+        changes = log_catalog_drift(relations.where(F.col("exported_at") == instant(moment)), moment, baseline, log)
+        logger.info("export of %s: %s changes", moment, changes)
+    return log.read()
+
+
+CATALOG_DRIFT_SQL = """
+WITH relations AS (
+    SELECT exported_at, database_name, schema_name, rel_name, rel_oid,
+           to_json([relkind, owner_name, view_text, rel_comment]) AS definition
+    FROM catalog_relations
+    QUALIFY row_number() OVER (PARTITION BY exported_at, database_name, schema_name, rel_name ORDER BY rel_oid DESC) = 1),
+exports AS (
+    SELECT exported_at, lead(exported_at) OVER (ORDER BY exported_at) AS successor FROM relations GROUP BY exported_at),
+old AS (SELECT * REPLACE (successor AS exported_at) FROM relations JOIN exports USING (exported_at))
+SELECT exported_at, database_name, schema_name, rel_name,
+       CASE WHEN old.rel_oid IS NULL THEN 'created' WHEN new.rel_oid IS NULL THEN 'dropped'
+            WHEN old.rel_oid <> new.rel_oid THEN 'recreated' WHEN old.definition <> new.definition THEN 'altered'
+       END AS change_kind,
+       old.rel_oid AS old_oid, new.rel_oid AS new_oid
+FROM old FULL JOIN relations new USING (exported_at, database_name, schema_name, rel_name)
+WHERE change_kind IS NOT NULL AND exported_at IN (SELECT successor FROM exports)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import midnight
+from tallyhouse.operators.drift import change_set, log_changes
 from tallyhouse.operators.history import audit_snapshot, seed_history
 from tallyhouse.operators.messages import MessageLayout, to_messages
 from tallyhouse.operators.ordering import latest_per_key
@@ -18,7 +19,9 @@ from tallyhouse.plans.settings import (
     new_table,
     price_snapshots,
 )
+from tallyhouse.sources.baselines import Baseline
 from tallyhouse.sources.topics import TableSink
+from tallyhouse.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -171,3 +174,17 @@ SELECT product_id, store_code, price, is_active,
        if(last_action = 'kept', old_changed_at, changed_at) AS changed_at, last_action
 FROM compared
 """
+
+
+def baseline_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily change set of the prices, computed against a baseline that is stored in buckets and never shuffled."""
+    baseline, log = Baseline(spark, scratch_path(spark, "price-baseline")), new_table(spark, "price-changes")
+    for day, prices in zip((OLD_SNAPSHOT, NEW_SNAPSHOT), price_snapshots(spark, data_dir), strict=True):
+        log_changes(prices.select(*KEY, *VALUES), midnight(day), KEY, change_set(VALUES), baseline, log)
+    return log.read()
+
+
+BASELINE_DIFF_SQL = f"""{_DIFFERENCES}
+SELECT TIMESTAMPTZ '2024-05-31 00:00:00+00' AS taken_at, product_id, store_code, price, is_active, note, operation
+FROM changes
+"""
