@@ -1,61 +1,79 @@
-"""Merging the loads of a stored table, so that neither its files nor its list of folders grow with every append."""
+"""Rewriting the files of a stored table without changing its rows: into fewer files, or under a new sort key."""
 
+import dataclasses
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import reduce
 
-from tallyhouse.functions.columns import quoted
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.errors import SchemaMismatchError
+from tallyhouse.functions.columns import column, quoted
 from tallyhouse.sources.tables import StoredTable, Version
 
 TARGET_BYTES = 128 * 2**20
 
-FAN_IN = 16
-"""Loads of large files are merged once there are this many of a size, so a row is rewritten only a few times."""
-
-
-class _Merge(NamedTuple):
-    folders: list[str]
-    files: int
+MIN_LOADS = 16
+"""Jobs that append often compact a partition once it has this many loads of small files."""
 
 
-def _merge_in(table: StoredTable, folders: Sequence[str], min_loads: int, target_bytes: int) -> _Merge | None:
-    """Of one partition's folders, those with small files if they would make fewer, or else a full tier of others."""
-    tiers = defaultdict(dict)
-    for folder in folders:
-        sizes = table.file_sizes(folder)
-        is_small = 2 * sum(sizes) <= target_bytes * len(sizes)
-        tiers[0 if is_small else 1 + int(math.log(2 * sum(sizes) / target_bytes, FAN_IN))][folder] = sizes
-    for tier, sizes in sorted(tiers.items()):
-        files = max(1, sum(map(sum, sizes.values())) // target_bytes)
-        saves_files = not tier and len(sizes) >= min_loads and sum(map(len, sizes.values())) > files
-        if saves_files or len(sizes) >= FAN_IN:
-            return _Merge(list(sizes), files)
-    return None
-
-
-def _merges(table: StoredTable, base: Version, min_loads: int, target_bytes: int) -> Iterator[_Merge]:
-    partitions = defaultdict(list)
+def _small_loads(table: StoredTable, base: Version, min_loads: int, target_bytes: int) -> list[tuple[list[str], int]]:
+    """For each partition whose small files would make fewer, their folders and the number of files to make."""
+    partitions, found = defaultdict(list), []
     for folder in base.folders:
         partitions[base.partition_of(folder)].append(folder)
-    crowded = (folders for folders in partitions.values() if len(folders) >= min_loads)
-    return filter(None, (_merge_in(table, folders, min_loads, target_bytes) for folders in crowded))
+    for folders in (own for own in partitions.values() if len(own) >= min_loads):
+        sizes = {folder: table.file_sizes(folder) for folder in folders}
+        small = {folder: own for folder, own in sizes.items() if 2 * sum(own) <= target_bytes * len(own)}
+        files = max(1, sum(map(sum, small.values())) // target_bytes)
+        if len(small) >= min_loads and sum(map(len, small.values())) > files:
+            found.append((list(small), files))
+    return found
 
 
 def compact(table: StoredTable, min_loads: int = 1, target_bytes: int = TARGET_BYTES) -> int:
     """Rewrite small files into ones of about ``target_bytes``, and return how many rows were rewritten.
 
-    Only partitions with at least ``min_loads`` loads are looked at, and those that are compact keep their files.
-    Every step is atomic and keeps the table's layout and the positions of its streams, which may go on meanwhile.
+    Only partitions with at least ``min_loads`` loads of small files are touched, all in one job, and their new files
+    hold disjoint ranges of the sort key. That is atomic and keeps the positions of the table's streams, which may go on
+    meanwhile. It is repeated only if the rows then take less than half the room.
     """
     rewritten = 0
-    while merges := list(_merges(table, base := table.version(), min_loads, target_bytes)):
-        to_one_file = base.with_folders(folder for merge in merges if merge.files == 1 for folder in merge.folders)
+    while loads := _small_loads(table, base := table.version(), min_loads, target_bytes):
+        to_one_file = base.with_folders(folder for folders, files in loads if files == 1 for folder in folders)
+        pieces = [base.in_ranges(table.read(base.with_folders(own)), files) for own, files in loads if files > 1]
         if to_one_file.folders:
-            rows = table.read(to_one_file).repartition(quoted(base.partition_by) if base.partition_by else 1)
-            rewritten += table.rewrite(to_one_file, rows)
-        for folders, files in merges:
-            if files > 1:
-                part = base.with_folders(folders)
-                rewritten += table.rewrite(part, table.read(part).repartition(files))
+            pieces.append(table.read(to_one_file).repartition(quoted(base.partition_by) if base.partition_by else 1))
+        small = base.with_folders(folder for folders, _ in loads for folder in folders)
+        rewritten += table.rewrite(small, reduce(DataFrame.union, pieces))
     return rewritten
+
+
+def cluster(
+    table: StoredTable, sort_by: Sequence[str], files: int | None = None, target_bytes: int = TARGET_BYTES
+) -> int:
+    """Rewrite a table under a new sort key, in ``files`` files or in files of about ``target_bytes``.
+
+    Within a partition the files then hold disjoint ranges of the key, so Parquet's statistics let a lookup skip all but
+    one. A range that spans partitions makes a file in each. Equal keys share a file; add a second column to the key to
+    split a very frequent one. The old version stays live until the new one is complete, and a table that has changed
+    meanwhile is refused.
+    """
+    base = table.version()
+    if not sort_by or not set(sort_by) <= set(base.schema.names):
+        raise SchemaMismatchError(f"{table.name} cannot be sorted by {list(sort_by)}")
+    files = files or math.ceil(sum(sum(table.file_sizes(folder)) for folder in base.folders) / target_bytes) or 1
+    layout = dataclasses.replace(base, sort_by=list(sort_by))
+    return table.publish(table.stage(layout.in_ranges(table.read(base), files), layout))
+
+
+def file_ranges(table: StoredTable, key: str) -> DataFrame:
+    """Each data ``file`` that has rows, with its partition, ``first_key``, ``last_key`` and ``file_rows``."""
+    version = table.version()
+    partitioning = [quoted(version.partition_by)] if version.partition_by else []
+    keys = table.read(version).select(F.input_file_name().alias("file"), *partitioning, column(key).alias("_key"))
+    return keys.groupBy("file", *partitioning).agg(
+        F.min("_key").alias("first_key"), F.max("_key").alias("last_key"), F.count("*").alias("file_rows")
+    )

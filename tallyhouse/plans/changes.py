@@ -17,7 +17,7 @@ from tallyhouse.operators.conform import Target
 from tallyhouse.plans.keys import guid_sql
 from tallyhouse.plans.messages import DOCUMENTS_CTE, string_sql
 from tallyhouse.plans.settings import CHANGE_TOPIC, LOADER_ACCOUNT, new_table, price_snapshots, topics
-from tallyhouse.streaming.changes import keep_audit_trail, keep_replica, land_changes
+from tallyhouse.streaming.changes import keep_audit_trail, keep_replica, land_changes, replica
 
 STOCK_COLUMNS = ("id", "product", "store", "qty", "cost", "counted_on")
 STOCK_MAPPING = (
@@ -97,9 +97,9 @@ WHERE source_table = 'stock' AND image IS NOT NULL AND source_user IS DISTINCT F
 
 def stream_cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change stream to a replica of all source tables, and return the rows that exist at its end."""
-    replica = new_table(spark, "replica")
-    keep_replica(topics(spark, data_dir), CHANGE_TOPIC, replica, new_table(spark, "unusable-changes"))
-    return replica.read()
+    events = new_table(spark, "replica")
+    keep_replica(topics(spark, data_dir), CHANGE_TOPIC, events, new_table(spark, "unusable-changes"))
+    return replica(events).read()
 
 
 STREAM_CDC_UPSERT_SQL = f"""{_CHANGES}

@@ -19,7 +19,7 @@ from tallyhouse.operators.statements import run_statement
 from tallyhouse.plans.settings import BUSINESS_ZONE, LOADER_ACCOUNT, REPORT_DAY, new_table
 from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.raw_tables import SCHEMAS, read_table, table_path
-from tallyhouse.streaming.query_log import keep_daily_usage, keep_query_outcomes
+from tallyhouse.streaming.query_log import keep_daily_usage, keep_query_outcomes, query_outcomes
 
 REPORT_TIME = "TIMESTAMPTZ '2024-05-31 14:00:00+00'"
 
@@ -151,9 +151,9 @@ FROM query_log GROUP BY ALL
 
 def stream_query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log as a stream, and return whether each query finished, failed or never ended."""
-    queries = new_table(spark, "query-outcomes")
-    keep_query_outcomes(_log_stream(spark, data_dir), queries)
-    return queries.read()
+    sightings = new_table(spark, "query-outcomes")
+    keep_query_outcomes(_log_stream(spark, data_dir), sightings)
+    return query_outcomes(sightings).read()
 
 
 STREAM_QUERY_OUTCOMES_SQL = """

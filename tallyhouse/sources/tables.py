@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import ConcurrentWriteError, MissingTableError, ReadOnlyTableError, SchemaMismatchError
-from tallyhouse.functions.columns import column, data_type, quoted
+from tallyhouse.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from tallyhouse.functions.columns import column, data_type, in_shape, quoted
 from tallyhouse.sources.folders import Location, VersionLog
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -90,8 +90,8 @@ class Mark(NamedTuple):
 class Version:
     """A table's definition and content at one time.
 
-    ``previous`` is the number of the version that was live when all content was last exchanged. A table with a
-    ``merge`` statement has no folders of its own; see :meth:`StoredTable.create_merged`.
+    ``previous`` is the number of the version that was live when all content was last exchanged. The
+    ``folders`` are in the order in which their rows arrived.
     """
 
     schema: StructType
@@ -101,7 +101,6 @@ class Version:
     marks: Mapping[str, int] = field(default_factory=dict)
     number: int = 0
     previous: int = 0
-    merge: str | None = None
 
     def has(self, mark: Mark | None) -> bool:
         return mark is not None and mark.writer in self.marks and mark.position <= self.marks[mark.writer]
@@ -125,6 +124,11 @@ class Version:
         """Gather scattered rows by partition, to be written in few files. A hot partition is split again."""
         return rows.hint("rebalance", quoted(self.partition_by)) if self.partition_by else rows
 
+    def in_ranges(self, rows: DataFrame, count: int) -> DataFrame:
+        """Deal rows out in ``count`` ranges of the partition column and the sort key, or evenly without a key."""
+        order = [*filter(None, [self.partition_by]), *self.sort_by]
+        return rows.repartitionByRange(count, *map(quoted, order)) if self.sort_by else rows.repartition(count)
+
 
 class Load(NamedTuple):
     """Rows that are written but not yet published. ``table.read(load.content)`` gives them."""
@@ -133,17 +137,6 @@ class Load(NamedTuple):
     row_count: int
 
 
-def _in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, by name, in its order and with its types."""
-    given = rows.schema.toNullable()
-    return rows.select(
-        *(
-            quoted(f.name) if given[f.name].dataType == f.dataType else column(f.name).cast(f.dataType)
-            for f in schema
-        )
-    )
-
-
 class StoredTable:
     """A Parquet table with an optional partition column, an optional sort key and atomic changes."""
 
@@ -168,7 +161,8 @@ class StoredTable:
         if not number:
             raise MissingTableError(f"{self.name} {otherwise}")
         record = self._log.read(number)
-        return Version(**{**record, "schema": StructType.fromJson(record["schema"])})
+        known = {own.name: record[own.name] for own in dataclasses.fields(Version) if own.name in record}
+        return Version(**{**known, "schema": StructType.fromJson(record["schema"])})
 
     @property
     def schema(self) -> StructType:
@@ -181,14 +175,20 @@ class StoredTable:
     def read(self, part: Version | None = None) -> DataFrame:
         """The live rows, or those of a given version or part of one. Later changes do not affect them."""
         part = part or self.version()
-        if part.merge:
-            return self.spark.sql(part.merge, log=self._merged_log().read())
         if not part.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in part.schema))
         reader = self.spark.read.schema(part.schema).option("basePath", f"{self.name}/data")
         rows = reader.parquet(*(f"{self.name}/data/{folder}" for folder in part.folders))
         return rows.select(*map(quoted, part.schema.names))
 
+    def as_sql(self) -> str:
+        """The live rows of an unpartitioned table as a subquery, which a view in Spark's catalog can keep."""
+        version = self.version()
+        if not version.folders:
+            return f"(SELECT inline(cast(array() AS array<struct<{version.schema.toDDL()}>>)))"
+        files = quoted(f"{self.name}/data/{{{','.join(version.folders)}}}")
+        return f"(SELECT {', '.join(map(quoted, version.schema.names))} FROM parquet.{files})"
+
     def create(
         self, schema: StructType | str, partition_by: str | None = None, sort_by: Sequence[str] = ()
     ) -> "StoredTable":
@@ -200,36 +200,16 @@ class StoredTable:
             self._record(Version(schema, partition_by, list(sort_by)))
         return self
 
-    def create_merged(self, log_schema: StructType, sort_by: Sequence[str], merge: str) -> "StoredTable":
-        """Define the table as a SQL statement over a ``{log}`` of changes, unless it exists, and return that log.
-
-        A stream can then append cheaply to the log, while every reader of the table gets the merged state.
-        """
-        if self.exists() and not self.version().merge:
-            raise SchemaMismatchError(f"{self.name} exists and is not merged from a log")
-        log = self._merged_log().create(log_schema, sort_by=sort_by)
-        if not self.exists():
-            self._record(Version(self.spark.sql(merge, log=log.read()).schema, merge=merge))
-        return log
-
-    def _merged_log(self) -> "StoredTable":
-        return StoredTable(self.spark, f"{self.name}/log")
-
-    def _writable(self, version: Version) -> Version:
-        if version.merge:
-            raise ReadOnlyTableError(f"{self.name} is kept by a stream; copy it to change it")
-        return version
-
     def file_sizes(self, folder: str) -> list[int]:
         """The bytes of each file in one of a version's folders."""
         return self._location.file_sizes(f"data/{folder}")
 
     def stage(self, rows: DataFrame, base: Version | None = None) -> Load:
         """Write rows in the table's layout, without a shuffle, where no reader sees them."""
-        base = self._writable(base or self.version())
+        base = base or self.version()
         if sorted(rows.columns) != sorted(base.schema.names):
             raise SchemaMismatchError(f"{self.name} has the columns {base.schema.names}, not {rows.columns}")
-        typed = _in_shape(rows, base.schema.toNullable())
+        typed = in_shape(rows, base.schema)
         partitioning = [base.partition_by] if base.partition_by else []
         if order := [*partitioning, *base.sort_by]:
             typed = typed.sortWithinPartitions(*map(quoted, order))
@@ -258,7 +238,7 @@ class StoredTable:
 
     def rewrite(self, part: Version, rows: DataFrame | None = None, mark: Mark | None = None) -> int:
         """Replace a part of the table by ``rows`` in one step, leaving all other files alone."""
-        if self._writable(part).has(mark):
+        if part.has(mark):
             return 0
         added, row_count = (part.with_folders([]), 0) if rows is None else self.stage(rows, part)
         if part.folders or added.folders or mark:
@@ -284,7 +264,7 @@ class StoredTable:
         return self.publish(self.stage(rows, definition))
 
     def truncate(self) -> None:
-        self.publish(Load(self._writable(self.version()).with_folders([]), 0))
+        self.publish(Load(self.version().with_folders([]), 0))
 
     def swap_back(self) -> None:
         """Exchange the live version with the previous one. Doing so again undoes it, so no row is lost."""
@@ -303,9 +283,7 @@ class StoredTable:
             record = self._log.read(number)
             previous = previous if age else record.get("previous")
             (needed if age < keep_versions or number == previous else seen).update(record["folders"])
-        log = self._merged_log()
-        of_log = log.retired_folders(keep_versions) if log.exists() else []
-        return [*(f"{self.name}/data/{folder}" for folder in sorted(seen - needed)), *of_log]
+        return [f"{self.name}/data/{folder}" for folder in sorted(seen - needed)]
 
     def _exchange(self, part: Version, added: Sequence[str], mark: Mark | None) -> None:
         """Swap folders in whatever version is live by now, as long as that still has the ones to go."""
@@ -315,9 +293,10 @@ class StoredTable:
             is_alike = (live.schema, live.partition_by) == (part.schema, part.partition_by)
             if live.has(mark) or not is_alike or not retired <= set(live.folders):
                 raise ConcurrentWriteError(f"another job has changed the same part of {self.name}")
-            kept = (folder for folder in live.folders if folder not in retired)
+            end = max((at + 1 for at, own in enumerate(live.folders) if own in retired), default=len(live.folders))
+            earlier = (folder for folder in live.folders[:end] if folder not in retired)
             with suppress(ConcurrentWriteError):
-                self._record(live.with_folders([*kept, *added]), mark)
+                self._record(live.with_folders([*earlier, *added, *live.folders[end:]]), mark)
                 return
 
     def _record(self, content: Version, mark: Mark | None = None) -> None:

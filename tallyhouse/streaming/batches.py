@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentWriteError
-from tallyhouse.operators.compaction import FAN_IN, compact
+from tallyhouse.operators.compaction import MIN_LOADS, compact
 from tallyhouse.operators.joins import without_match
 from tallyhouse.sources.tables import Mark, Partition, StoredTable
 
@@ -28,12 +28,14 @@ def run_stream(
     apply: Callable[[DataFrame, Mark], object],
     every: str | None = None,
     appended: Sequence[StoredTable] | None = None,
+    afterwards: Callable[[], object] = lambda: None,
 ) -> None:
     """Feed a stream's micro-batches to ``apply`` until the source is idle, or for ever at an interval.
 
     The position is kept under ``name`` in the table's own folder, so that the two are never separated.
     After a stop Spark repeats the last batch with the same mark, which the table then recognises. Loads that
-    have piled up in the tables that are ``appended`` to, by default just that one, are merged between batches.
+    have piled up in the tables that are ``appended`` to, by default just that one, are merged between batches, and
+    then ``afterwards`` is called.
     """
 
     def apply_and_compact(batch: DataFrame, number: int) -> None:
@@ -41,7 +43,8 @@ def run_stream(
         for written in [table] if appended is None else appended:
             # Retention or another stream may have taken the same loads; the next batch looks again.
             with suppress(ConcurrentWriteError):
-                compact(written, min_loads=FAN_IN)
+                compact(written, MIN_LOADS)
+        afterwards()
 
     writer = stream.writeStream.option("checkpointLocation", f"{table.name}/_streams/{quote(name, safe='')}")
     writer = writer.foreachBatch(apply_and_compact)
@@ -91,22 +94,9 @@ def append_unseen(
 
 def merge_into_partitions(table: StoredTable, batch: DataFrame, reduction: Reduction, mark: Mark) -> None:
     """Merge a batch by rewriting the partitions that it touches. This suits keys that include a time."""
-    base = table.version()
+    base, tasks = table.version(), int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with cached(reduction(batch)) as reduced:
-        touched = base.only({partition for (partition,) in reduced.select(base.partition_text()).distinct().collect()})
+        partitions = reduced.select(base.partition_text()).distinct().collect() if base.folders else []
+        touched = base.only({partition for (partition,) in partitions})
         merged = reduction(table.read(touched).unionByName(reduced)) if touched.folders else reduced
-        table.rewrite(touched, base.clustered(merged), mark)
-
-
-def merge_by_key(table: StoredTable, batch: DataFrame, reduction: Reduction, mark: Mark, fan_in: int = 16) -> None:
-    """Merge a batch whose keys are spread over the whole table. Readers apply ``reduction`` once more.
-
-    Rewriting the table for every batch would cost its whole size each time. The reduced batch is appended
-    instead, and every ``fan_in`` loads of similar size are folded into one, like digits that carry. A row
-    is thus rewritten only a logarithmic number of times.
-    """
-    base, batches, carries = table.version(), mark.position + 1, 0
-    while batches % fan_in == 0:
-        batches, carries = batches // fan_in, carries + 1
-    newest = base.with_folders(base.folders[::-1][: carries * (fan_in - 1)])
-    table.rewrite(newest, reduction(table.read(newest).unionByName(batch)), mark)
+        table.rewrite(touched, base.in_ranges(merged, tasks), mark)

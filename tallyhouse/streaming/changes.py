@@ -16,9 +16,11 @@ from tallyhouse.operators.changes import (
     with_event_problem,
 )
 from tallyhouse.operators.history import audit_rows_from_changes
+from tallyhouse.sources.named_tables import NamedTable
 from tallyhouse.sources.tables import Mark, StoredTable
 from tallyhouse.sources.topics import POSITION, TopicSource
-from tallyhouse.streaming.batches import append_unseen, cached, merge_by_key, run_stream
+from tallyhouse.streaming.batches import append_unseen, cached, run_stream
+from tallyhouse.streaming.states import LoggedState
 
 
 def land_changes(source: TopicSource, topic: str, target: StoredTable, every: str | None = None) -> None:
@@ -60,12 +62,21 @@ def keep_audit_trail(
     run_stream(stream, history.create(audit_rows(stream).schema, "history_day", position), topic, store, every)
 
 
+def replica(events: StoredTable) -> LoggedState:
+    """The rows that exist after some stored events: ``source_table``, ``row_id``, ``changed_at`` and ``image``."""
+    return LoggedState(events, latest_events, LIVE_ROWS)
+
+
 def keep_replica(
-    source: TopicSource, topic: str, replica: StoredTable, quarantine: StoredTable, every: str | None = None
+    source: TopicSource,
+    topic: str,
+    events: StoredTable,
+    quarantine: StoredTable,
+    every: str | None = None,
+    view: NamedTable | None = None,
 ) -> None:
-    """Apply a topic's changes to a replica of its source tables.
+    """Apply a topic's changes to the :func:`replica` of its source tables, which SQL finds under the name ``view``.
 
-    Its readers get the rows that exist now: ``source_table``, ``row_id``, ``changed_at`` and ``image``.
     The newest event of a row wins, in whatever order they arrive. Messages that are no events go to
     ``quarantine`` with the reason, except for null values, which are the broker's own tombstones.
     """
@@ -81,10 +92,11 @@ def keep_replica(
     def apply(batch: DataFrame, mark: Mark) -> None:
         with cached(checked(batch)) as changes:
             quarantine.append(rejects(changes), mark)
-            merge_by_key(events, row_events(changes), latest_events, mark)
+            events.append(latest_events(row_events(changes)), mark)
 
     stream = source.stream(topic)
     layout = checked(stream)
     quarantine.create(rejects(layout).schema)
-    events = replica.create_merged(row_events(layout).schema, ROW_KEY, LIVE_ROWS)
-    run_stream(stream, events, topic, apply, every, appended=[quarantine])
+    state = replica(events.create(row_events(layout).schema, sort_by=ROW_KEY))
+    state.show_as(view)
+    run_stream(stream, events, topic, apply, every, [events, quarantine], lambda: state.show_as(view))

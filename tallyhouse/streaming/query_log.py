@@ -15,9 +15,11 @@ from tallyhouse.operators.query_log import (
     usage_increments,
 )
 from tallyhouse.sources.file_streams import stream_parquet
+from tallyhouse.sources.named_tables import NamedTable
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import Mark, StoredTable
-from tallyhouse.streaming.batches import merge_by_key, merge_into_partitions, run_stream
+from tallyhouse.streaming.batches import merge_into_partitions, run_stream
+from tallyhouse.streaming.states import LoggedState
 
 
 def stream_node_logs(spark: SparkSession, sources: str) -> DataFrame:
@@ -72,16 +74,20 @@ def keep_daily_usage(log: DataFrame, zone: str, usage: StoredTable, every: str |
     run_stream(increments, usage.create(increments.schema, "local_date", ["user_name"]), "daily-usage", merge, every)
 
 
-def keep_query_outcomes(log: DataFrame, queries: StoredTable, every: str | None = None) -> None:
-    """Match query starts with their ends, whichever comes first.
+def query_outcomes(sightings: StoredTable) -> LoggedState:
+    """Each query with its start, its end and its ``outcome``: finished, rejected, failed or still open."""
+    return LoggedState(sightings, latest_sightings, OUTCOMES)
 
-    Readers of the table get each query with its start, its end and its ``outcome``: finished, rejected, failed or
-    still open.
-    """
-    sightings = query_sightings(log)
-    stored = queries.create_merged(sightings.schema, QUERY, OUTCOMES)
 
-    def merge(batch: DataFrame, mark: Mark) -> None:
-        merge_by_key(stored, batch, latest_sightings, mark)
+def keep_query_outcomes(
+    log: DataFrame, sightings: StoredTable, every: str | None = None, view: NamedTable | None = None
+) -> None:
+    """Match query starts with their ends, whichever comes first. SQL finds the :func:`query_outcomes` as ``view``."""
+
+    def store(batch: DataFrame, mark: Mark) -> None:
+        sightings.append(latest_sightings(batch), mark)
 
-    run_stream(sightings, stored, "outcomes", merge, every, appended=[])
+    stream = query_sightings(log)
+    state = query_outcomes(sightings.create(stream.schema, sort_by=QUERY))
+    state.show_as(view)
+    run_stream(stream, sightings, "outcomes", store, every, afterwards=lambda: state.show_as(view))

@@ -101,6 +101,12 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the scan of a plan without shuffles takes from its files to compute it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same frame, except that computing it raises an error inside a task."""
     return rows.repartition(2).where("assert_true(rand() > rand() + 1) IS NULL")

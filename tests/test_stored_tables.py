@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,11 +21,11 @@ from tallyhouse.errors import (
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.functions.times import local_date, month_key
 from tallyhouse.operators import loading
-from tallyhouse.operators.compaction import FAN_IN, compact
+from tallyhouse.operators.compaction import cluster, compact, file_ranges
 from tallyhouse.operators.conform import with_defaults
 from tallyhouse.operators.retention import expire_rows, guarded_delete
-from tallyhouse.sources.tables import Mark, ParquetTable
-from tests.support import assert_rows, failing, files_of, plan_of, utc
+from tallyhouse.sources.tables import Mark, ParquetTable, Version
+from tests.support import assert_rows, failing, files_of, plan_of, rows_of, scanned_rows, utc
 
 SCHEMA = "id int, part string"
 
@@ -262,12 +263,45 @@ def test_a_status_report_tells_empty_from_missing_and_names_a_damaged_table(spar
         loading.status_report(spark, tables)
 
 
-def test_compaction_aims_at_its_file_size_and_merges_large_loads_only_when_they_are_many(spark, table):
-    stored, batch = table().create("n bigint"), spark.range(8_000, numPartitions=16).selectExpr("xxhash64(id) AS n")
+def test_compaction_aims_at_its_file_size_cuts_by_the_sort_key_and_leaves_large_files_alone(spark, table):
+    stored = table().create("n bigint", sort_by=["n"])
+    batch = spark.range(8_000, numPartitions=16).selectExpr("xxhash64(id) AS n")
     stored.append(batch)
     assert [compact(stored, target_bytes=30_000) for _ in range(2)] == [8_000, 0]
-    assert len(files_of(stored.read())) == 2
-    for loads in range(2, FAN_IN + 1):
-        stored.append(batch.selectExpr(f"xxhash64(n, {loads}) AS n").coalesce(1))
-        assert compact(stored, target_bytes=30_000) == (8_000 * FAN_IN if loads == FAN_IN else 0)
-    assert len(stored.version().folders) == 1
+    low, high = sorted(rows_of(file_ranges(stored, "n").select("first_key", "last_key")))
+    assert low[1] < high[0]
+    stored.append(batch.selectExpr("xxhash64(n) AS n").coalesce(1))
+    large = files_of(stored.read())
+    for _ in range(2):
+        stored.append(batch.limit(5))
+    assert compact(stored, target_bytes=30_000) == 10
+    assert len(set(files_of(stored.read())) - set(large)) == 1 and len(files_of(stored.read())) == 4
+
+
+def test_after_clustering_a_lookup_reads_one_file_of_a_large_partition(spark, table):
+    batch = spark.range(20_000).selectExpr("id", "string(hash(id % 9000)) AS code", "int(id % 10 = 0) AS part")
+    stored = table().create(batch.schema, "part", ["id"])
+    stored.append(batch, Mark("stream", 7))
+    lookup = f"part = 0 AND code = '{batch.where('id = 1').first().code}'"
+    assert scanned_rows(stored.read().where(lookup)) > 9_000
+
+    assert cluster(stored, ["code"], files=20) == 20_000
+    version = stored.version()
+    assert (version.partition_by, version.sort_by, version.marks) == ("part", ["code"], {"stream": 7})
+    assert_rows(stored.read(), rows_of(batch))
+    ranges = sorted(rows_of(file_ranges(stored, "code").select("part", "first_key", "last_key")))
+    assert len(ranges) <= 21 and all((a[0], a[2]) < (b[0], b[1]) for a, b in pairwise(ranges))
+    assert 0 < scanned_rows(stored.read().where(lookup)) < 2_000
+
+
+def test_a_failed_or_refused_clustering_leaves_the_table_as_it_was(table, rows, monkeypatch):
+    stored = table().create(SCHEMA)
+    assert cluster(stored, ["part"]) == 0
+    stored.append(rows((1, "a"), (None, None)))
+    before = stored.version()
+    with pytest.raises(SchemaMismatchError):
+        cluster(stored, ["unknown"])
+    monkeypatch.setattr(Version, "in_ranges", lambda version, frame, count: failing(frame))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        cluster(stored, ["id"])
+    assert stored.version() == before

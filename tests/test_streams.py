@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import commands
 from tallyhouse.errors import ReadOnlyTableError
 from tallyhouse.functions.columns import literal_rows
-from tallyhouse.operators.compaction import FAN_IN
+from tallyhouse.operators.compaction import MIN_LOADS
 from tallyhouse.operators.exports import read_export
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.retention import expire_rows
@@ -26,10 +26,12 @@ from tallyhouse.plans import query_log as log_plans
 from tallyhouse.plans.settings import BUSINESS_ZONE, CHANGE_TOPIC, LOADER_ACCOUNT, RUN_TOPIC
 from tallyhouse.sources.file_streams import stream_parquet
 from tallyhouse.sources.folders import VersionLog
+from tallyhouse.sources.named_tables import Catalog
 from tallyhouse.sources.raw_tables import SCHEMAS, read_table, table_path
 from tallyhouse.sources.tables import Mark
 from tallyhouse.sources.topics import FileTopics
-from tallyhouse.streaming import batches, changes, metrics, query_log, topics
+from tallyhouse.streaming import changes, metrics, query_log, topics
+from tallyhouse.streaming.states import LoggedState
 from tests.support import arrow_table, assert_matches_sql, assert_rows, data_dir, files_of, rows_of, utc, values_of
 
 ONE_FILE = 1
@@ -143,7 +145,7 @@ def test_audit_trail(spark, table, inbox, deliver):
 def test_replica(spark, table, inbox, deliver):
     source = FileTopics(spark, inbox, ONE_FILE)
     deliver("topic_messages", lambda: changes.keep_replica(source, CHANGE_TOPIC, table(), table("bad")))
-    assert_matches_sql(table().read(), change_plans.STREAM_CDC_UPSERT_SQL, data_dir())
+    assert_matches_sql(changes.replica(table()).read(), change_plans.STREAM_CDC_UPSERT_SQL, data_dir())
     changes.keep_replica(FileTopics(spark, inbox), CHANGE_TOPIC, table("at once"), table("bad at once"))
     assert_rows(table("bad").read(), rows_of(table("bad at once").read()))
     assert {"not a JSON object", "no source table"} <= set(values_of(table("bad").read().select("problem")))
@@ -155,10 +157,10 @@ def test_daily_usage(spark, table, inbox, deliver):
     assert_matches_sql(table().read(), log_plans.STREAM_DAILY_USAGE_SQL, data_dir())
 
 
-def test_query_outcomes(spark, table, inbox, deliver):
-    log = stream_parquet(spark, inbox, SCHEMAS["query_log"], ONE_FILE)
-    deliver("query_log", lambda: query_log.keep_query_outcomes(log, table()))
-    assert_matches_sql(table().read(), log_plans.STREAM_QUERY_OUTCOMES_SQL, data_dir())
+def test_query_outcomes(spark, table, inbox, deliver, schema):
+    log, view = stream_parquet(spark, inbox, SCHEMAS["query_log"], ONE_FILE), Catalog(spark).table("outcomes", schema)
+    deliver("query_log", lambda: query_log.keep_query_outcomes(log, table(), view=view))
+    assert_matches_sql(view.read(), log_plans.STREAM_QUERY_OUTCOMES_SQL, data_dir())
 
 
 def test_memory_periods(spark, table, inbox, deliver):
@@ -190,12 +192,13 @@ def test_piled_up_loads_are_folded(spark, table):
     def newest(rows):
         return latest_per_key(rows, ["id"], ["at"])
 
-    stored, loads = table().create("id int, at int"), []
+    state = LoggedState(table().create("id int, at int"), newest, "SELECT id, max(at) FROM {log} GROUP BY id")
     for number, batch in enumerate([[(1, 5), (1, 6)], [(1, 2), (2, 1)], [(2, 3)], [(3, 1)], [(3, 0)], [(4, 1)]]):
-        batches.merge_by_key(stored, literal_rows(spark, batch, stored.schema), newest, Mark("s", number), fan_in=2)
-        loads.append((len(stored.version().folders), stored.read().count()))
-    assert loads == [(1, 1), (1, 2), (2, 3), (1, 3), (2, 4), (2, 5)]
-    assert_rows(newest(stored.read()), [(1, 6), (2, 3), (3, 1), (4, 1)])
+        state.log.append(literal_rows(spark, batch, state.log.schema), Mark("s", number))
+    before = state.read()
+    assert (state.fold(), len(state.log.version().folders), state.log.version().marks) == (4, 1, {"s": 5})
+    for rows in (before, state.read(), state.log.read()):
+        assert_rows(rows, [(1, 6), (2, 3), (3, 1), (4, 1)])
 
 
 def test_dozens_of_batches_leave_a_bounded_number_of_folders(spark, table, inbox, tmp_path):
@@ -203,7 +206,7 @@ def test_dozens_of_batches_leave_a_bounded_number_of_folders(spark, table, inbox
         pq.write_table(arrow_table("topic_messages", [{"msg_offset": number}], topic="t"), inbox / f"{number}.parquet")
     topics.drain_topic(FileTopics(spark, inbox, ONE_FILE), "t", "group", [], table())
     versions = [json.loads(path.read_text()) for path in (tmp_path / "table" / "_versions").glob("*.json")]
-    assert max(len(version["folders"]) for version in versions) <= FAN_IN
+    assert max(len(version["folders"]) for version in versions) <= MIN_LOADS
     assert table().version().marks == {"group@t": 35}
     assert sorted(values_of(table().read().select("msg_offset"))) == list(range(36))
 
@@ -215,17 +218,18 @@ def test_a_time_beyond_the_calendar_does_not_stop_the_landing(spark, table, inbo
     assert_rows(table().read().selectExpr("year(source_time)", "source_day"), [(294_247, None)])
 
 
-def test_every_reader_of_a_replica_gets_the_merged_state(spark, table, inbox, tmp_path):
+def test_every_reader_of_a_replica_gets_the_merged_state(spark, table, inbox, tmp_path, schema):
     for number, (image, row_id) in enumerate([("after", "kept"), ("after", "deleted"), ("before", "deleted")]):
         value = json.dumps({"source": {"table": "stock"}, "ts_ms": number, image: {"id": row_id}}).encode()
         message = {"topic": "t", "partition_id": 0, "msg_offset": number, "msg_value": value}
         pq.write_table(arrow_table("topic_messages", [message]), inbox / f"{number}.parquet")
-    changes.keep_replica(FileTopics(spark, inbox, ONE_FILE), "t", table(), table("bad"))
-    assert values_of(commands.sql(spark, "SELECT row_id FROM replica", [f"replica={table().name}"])) == ["kept"]
-    commands.export(spark, table().name, tmp_path / "out", "csv")
+    view = Catalog(spark).table("replica", schema)
+    changes.keep_replica(FileTopics(spark, inbox, ONE_FILE), "t", table(), table("bad"), view=view)
+    assert values_of(commands.sql(spark, f"SELECT row_id FROM {view.name}")) == ["kept"]
+    commands.export(spark, view.name, tmp_path / "out", "csv")
     assert values_of(read_export(spark, tmp_path / "out").select("row_id")) == ["kept"]
     with pytest.raises(ReadOnlyTableError):
-        table().truncate()
+        view.truncate()
 
 
 def test_daily_usage_rewrites_only_the_days_of_a_batch(spark, table, inbox):
