@@ -1,29 +1,44 @@
 """Asking a caller's language model about every row of a table, with limits, a usage log and resumption.
 
-Calls cost money and Spark recomputes freely, so answers are written to a table straight away and
-everything else is derived from that table.
+Calls cost money and Spark recomputes freely, so tasks write every chunk of answers to a journal at once, and
+everything else is derived from the table that takes it. A lost task or a stopped run repeats at most the one chunk that
+each task had under way.
 """
 
 import asyncio
 import math
-from collections.abc import Awaitable, Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Awaitable, Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.functions.columns import data_type
 from tallyhouse.functions.times import local_date, month_start
-from tallyhouse.operators.compaction import FAN_IN, compact
+from tallyhouse.operators.compaction import MIN_LOADS, compact
+from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.sources.journals import Journal, JournalPages
 from tallyhouse.sources.tables import StoredTable
-from tallyhouse.workspace import pin_and_measure, scratch_path
-
-CALL_SCHEMA = """
-    text_id bigint, caller_id string, prompt string, called_at timestamp, system_prompt string,
-    model_name string, response string, input_tokens int, output_tokens int, error string"""
+from tallyhouse.workspace import pin_and_measure
+
+CALL_SCHEMA = pa.schema(
+    {
+        "text_id": pa.int64(),
+        "caller_id": pa.string(),
+        "prompt": pa.string(),
+        "called_at": pa.timestamp("us", "UTC"),
+        "system_prompt": pa.string(),
+        "model_name": pa.string(),
+        "response": pa.string(),
+        "input_tokens": pa.int32(),
+        "output_tokens": pa.int32(),
+        "error": pa.string(),
+    }
+)
 
 Completion = Callable[[str, str], Awaitable[str]]
 """``await complete(system_prompt, prompt)`` gives the model's answer."""
@@ -31,7 +46,7 @@ Completion = Callable[[str, str], Awaitable[str]]
 
 @dataclass(frozen=True)
 class Model:
-    """The caller's model. ``connect`` runs once in every task, so keys never enter a plan or a table."""
+    """The caller's model. ``connect`` runs inside the tasks, so keys never enter a plan or a table."""
 
     name: str
     connect: Callable[[], Completion]
@@ -42,8 +57,7 @@ class Model:
 class Limits:
     """The service's limits. At most ``tasks * concurrent_calls`` calls are under way in the cluster.
 
-    Texts are asked in waves, in which each task gets about ``texts_per_task``. Answers are stored after every
-    wave, so a lost task repeats that many calls, whose first attempts are not logged, and a stop repeats one wave.
+    A task works through shares of about ``texts_per_share`` texts, and holds no more than one in memory.
     """
 
     max_characters: int = 4000
@@ -51,7 +65,7 @@ class Limits:
     concurrent_calls: int = 4
     timeout_seconds: float = 10
     tasks: int | None = None
-    texts_per_task: int = 250
+    texts_per_share: int = 5_000
 
 
 def refusal(limits: Limits) -> Column:
@@ -76,54 +90,69 @@ def check_requests(texts: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
 
 
-def _call_model(texts: DataFrame, model: Model, system_prompt: str, limits: Limits) -> DataFrame:
-    layout = to_arrow_schema(data_type(CALL_SCHEMA))
-
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        complete, slots = model.connect(), asyncio.Semaphore(limits.concurrent_calls)
-        system_tokens = model.count_tokens(system_prompt)
-
-        async def outcome(prompt: str) -> dict:
-            try:
-                async with asyncio.timeout(limits.timeout_seconds):
-                    response = await complete(system_prompt, prompt)
-                return {
-                    "response": response.encode(errors="replace"),
-                    "input_tokens": model.count_tokens(prompt) + system_tokens,
-                    "output_tokens": model.count_tokens(response),
-                }
-            except Exception as error:
-                # A client's message may quote its key, so only the kind of error is kept.
-                return {"error": type(error).__name__}
-
-        async def ask(text: dict) -> dict:
-            async with slots:
-                call = {"called_at": datetime.now(UTC), "system_prompt": system_prompt, "model_name": model.name}
-                return text | call | await outcome(text["prompt"])
-
-        async def ask_in_chunks(texts: list[dict]) -> list[dict]:
-            calls = []
-            for first in range(0, len(texts), limits.texts_per_chunk):
-                calls += await asyncio.gather(*map(ask, texts[first : first + limits.texts_per_chunk]))
-            return calls
-
-        with asyncio.Runner() as runner:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist(runner.run(ask_in_chunks(batch.to_pylist())), layout)
+class _Caller:
+    """One connection to the model, within its limits."""
+
+    def __init__(self, model: Model, system_prompt: str, limits: Limits):
+        self._model, self._system_prompt, self._timeout = model, system_prompt, limits.timeout_seconds
+        self._complete, self._slots = model.connect(), asyncio.Semaphore(limits.concurrent_calls)
+        self._system_tokens = model.count_tokens(system_prompt)
+
+    async def ask_all(self, texts: list[dict]) -> list[dict]:
+        """Each text with the log of its call."""
+        return await asyncio.gather(*map(self._ask, texts))
+
+    async def _ask(self, text: dict) -> dict:
+        async with self._slots:
+            call = dict(called_at=datetime.now(UTC), system_prompt=self._system_prompt, model_name=self._model.name)
+            return text | call | await self._outcome(text["prompt"])
+
+    async def _outcome(self, prompt: str) -> dict:
+        try:
+            async with asyncio.timeout(self._timeout):
+                response = await self._complete(self._system_prompt, prompt)
+            return {
+                "response": response.encode(errors="replace"),
+                "input_tokens": self._model.count_tokens(prompt) + self._system_tokens,
+                "output_tokens": self._model.count_tokens(response),
+            }
+        except Exception as error:
+            # A client's message may quote its key, so only the kind of error is kept.
+            return {"error": type(error).__name__}
+
+
+def answer_share(
+    share: int, texts: Iterable[dict], journal: JournalPages, model: Model, system_prompt: str, limits: Limits
+) -> Iterator[pa.RecordBatch]:
+    """The calls for one share of the texts: those that earlier attempts made, and then the rest, chunk by chunk."""
+    asked = set()
+    for calls in journal.read(share):
+        asked.update(zip(calls["text_id"].to_pylist(), calls["prompt"].to_pylist(), strict=True))
+        yield calls
+    unasked = (text for text in texts if (text["text_id"], text["prompt"]) not in asked)
+    caller = _Caller(model, system_prompt, limits)
+    with asyncio.Runner() as runner:
+        while chunk := list(islice(unasked, limits.texts_per_chunk)):
+            calls = pa.RecordBatch.from_pylist(runner.run(caller.ask_all(chunk)), CALL_SCHEMA)
+            journal.write(share, calls)
+            yield calls
+
+
+def _call_model(
+    texts: DataFrame, count: int, journal: JournalPages, model: Model, system_prompt: str, limits: Limits
+) -> DataFrame:
+    """All calls, from one job. A text's share depends on its id alone, so every attempt of a task has the same ones."""
 
-    return texts.repartition(limits.tasks, "text_id").mapInArrow(ask_all, CALL_SCHEMA)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for share, own in groupby(rows, itemgetter("share")):
+            yield from answer_share(share, own, journal, model, system_prompt, limits)
 
-
-def _waves(pending: DataFrame, limits: Limits) -> Iterator[DataFrame]:
-    pending, count = pin_and_measure(pending, F.count("*"))
-    waves = math.ceil(count / (limits.tasks * limits.texts_per_task))
-    if waves == 1:
-        yield pending
-    elif waves:
-        spark, numbered = pending.sparkSession, pending.withColumn("wave", F.pmod(F.xxhash64("text_id"), waves))
-        queue = StoredTable(spark, scratch_path(spark, "pending-texts")).create(numbered.schema, "wave")
-        queue.append(queue.version().clustered(numbered))
-        yield from (queue.read(queue.version().only([wave])).drop("wave") for wave in queue.partitions())
+    tasks = limits.tasks or texts.sparkSession.sparkContext.defaultParallelism
+    shares = tasks * math.ceil(count / (tasks * limits.texts_per_share))
+    shared = texts.withColumn("share", F.pmod(F.xxhash64("text_id"), F.lit(shares)))
+    dealt = shared.repartitionById(tasks, (F.col("share") % tasks).cast("int")).sortWithinPartitions("share")
+    return dealt.mapInArrow(answer, from_arrow_schema(CALL_SCHEMA))
 
 
 def complete_texts(
@@ -140,18 +169,21 @@ def complete_texts(
 
     def answers() -> DataFrame:
         logged = calls.read().where((F.col("model_name") == model.name) & (F.col("system_prompt") == system_prompt))
-        return logged.where("error IS NULL").select("text_id", digest, *outputs)
+        return logged.where("error IS NULL").select("text_id", digest, "called_at", *outputs)
 
-    calls.create(CALL_SCHEMA, sort_by=["text_id"])
-    limits = replace(limits, tasks=limits.tasks or texts.sparkSession.sparkContext.defaultParallelism)
+    journal = Journal.open(calls.create(from_arrow_schema(CALL_SCHEMA), sort_by=["text_id"]))
     admitted = texts.where(refusal(limits).isNull()).select("text_id", "caller_id", "prompt", digest)
-    for wave in _waves(admitted.join(answers(), question, "left_anti").drop("prompt_digest"), limits):
-        calls.append(_call_model(wave, model, system_prompt, limits))
-        compact(calls, min_loads=FAN_IN)
+    pending = admitted.join(answers(), question, "left_anti").drop("prompt_digest")
+    pending, count = pin_and_measure(pending, F.count("*"))
+    if count:
+        journal.close(_call_model(pending, count, journal.pages, model, system_prompt, limits))
+        compact(calls, MIN_LOADS)
 
     status = F.coalesce("refusal", F.when(F.col("response").isNull(), "failed").otherwise("ok"))
     checked = texts.select("text_id", "caller_id", digest, refusal(limits).alias("refusal"))
-    return checked.join(answers(), question, "left").select("text_id", "caller_id", status.alias("status"), *outputs)
+    # Two attempts of a task that ran side by side may both have got an answer.
+    latest = latest_per_key(answers(), question, ["called_at"])
+    return checked.join(latest, question, "left").select("text_id", "caller_id", status.alias("status"), *outputs)
 
 
 def monthly_usage(requests: DataFrame) -> DataFrame:

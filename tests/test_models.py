@@ -2,6 +2,7 @@
 
 import asyncio
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -10,7 +11,8 @@ from tallyhouse.operators import prompts, review_models, reviews
 from tallyhouse.operators.prompts import Limits, Model
 from tallyhouse.plans import reviews as review_plans
 from tallyhouse.plans.stand_ins import ECHO_MODEL
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.journals import JournalPages, closed_journals
+from tallyhouse.sources.objects import Bucket
 from tests.support import assert_rows, data_dir, raw_frame, rows_of, sample_rows, values_of
 
 
@@ -68,20 +70,35 @@ def test_no_more_calls_than_allowed_are_under_way(spark, table):
     assert max(map(int, values_of(answers.select("response")))) == 4
 
 
-def test_a_stop_keeps_the_waves_that_were_paid_for(spark, table, monkeypatch):
-    append, batch, limits = StoredTable.append, texts(spark, *["a"] * 30), Limits(tasks=2, texts_per_task=5)
+def test_a_killed_task_costs_at_most_one_chunk(spark, table, tmp_path):
+    paid, alive = tmp_path / "paid", tmp_path / "alive"
 
-    def append_one_wave(stored, rows):
-        if stored.name == table().name and stored.version().folders:
-            raise ConnectionError
-        return append(stored, rows)
+    async def die_once(system_prompt, prompt):
+        with paid.open("a") as bill:
+            bill.write("x")
+        if paid.stat().st_size == 47 and not alive.exists():
+            os._exit(1)
+        return prompt
+
+    job = texts(spark, *map(str, range(100))), table(), Model("m", lambda: die_once, len), "", Limits(tasks=1)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        prompts.complete_texts(*job)
+    alive.touch()
+    assert_rows(prompts.complete_texts(*job).select("text_id", "response"), [(n, str(n)) for n in range(100)])
+    assert sorted(values_of(table().read().select("text_id"))) == list(range(100))
+    assert paid.stat().st_size == 100 + 47 - 40
+    assert len(closed_journals(table())) == 2
+
+
+def test_a_second_attempt_at_a_task_takes_over_the_first_ones_answers(tmp_path):
+    journal, rows = JournalPages(Bucket(f"file:{tmp_path}")), [{"text_id": n, "prompt": "a"} for n in range(50)]
+
+    def attempt(name):
+        return prompts.answer_share(3, rows, journal, Model(name, ECHO_MODEL.connect, len), "", Limits())
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(StoredTable, "append", append_one_wave)
-        prompts.complete_texts(batch, table(), ECHO_MODEL, "", limits)
-    assert 0 < table().read().count() < 30
-    prompts.complete_texts(batch, table(), ECHO_MODEL, "", limits)
-    assert sorted(values_of(table().read().select("text_id"))) == list(range(30))
+    next(attempt("first"))
+    calls = [(call["text_id"], call["model_name"]) for chunk in attempt("second") for call in chunk.to_pylist()]
+    assert calls == [(n, "first" if n < 20 else "second") for n in range(50)]
 
 
 def test_the_callers_taxonomy_reaches_the_model(spark, table):
@@ -113,7 +130,7 @@ def test_an_edited_text_is_asked_again(spark, table):
     assert table().read().count() == 3
 
 
-def test_a_task_makes_only_about_its_share_of_calls(spark, table):
+def test_one_job_asks_all_texts_share_by_share(spark, table):
     def connect():
         calls = []
 
@@ -123,9 +140,10 @@ def test_a_task_makes_only_about_its_share_of_calls(spark, table):
 
         return count_calls
 
-    limits = Limits(tasks=2, texts_per_task=50)
+    limits = Limits(tasks=2, texts_per_share=50)
     answers = prompts.complete_texts(texts(spark, *["a"] * 400), table(), Model("counter", connect, len), "", limits)
     assert max(map(int, values_of(answers.select("response")))) <= 75
+    assert len(table().version().folders) == 1 and table().read().count() == 400
 
 
 def test_misshapen_answers_are_not_repaired(spark):
