@@ -3,12 +3,14 @@
 Spark's JSON functions ignore whatever follows the first value, turn numbers into strings on request and
 respell fractions. The helpers here close those gaps without leaving the JVM.
 
-Where an object repeats a member name, the last value counts. A well-formed object that is beyond the limits of
-Spark's parser fails the job with ``BEYOND_LIMITS``, since calling it malformed would lose it unnoticed.
+Where an object repeats a member name, the last value counts. A text beyond the limits of Spark's parser reads as
+null here; :func:`json_reading.with_json` applies these helpers so that such a text is read too.
 """
 
 import json
 import secrets
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,6 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.columns import column, evaluate_once
 
-# Spark's parser allows 1,000 levels, of which the enclosures below use up to two.
-MAX_DEPTH = 998
-
-BEYOND_LIMITS = (
-    f"a JSON object is beyond the parser's limits: {MAX_DEPTH} levels of nesting, 20,000,000 characters in a string, "
-    "50,000 in a name, 1,000 digits in a number, or 128 MiB in all"
-)
-
 # A Unicode noncharacter. These are reserved for use inside a program, so data does not contain them.
 _MARK = "\ufdd0"
 
@@ -31,7 +25,6 @@ _MARK = "\ufdd0"
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 # The numbers that Spark would respell: those with a fraction or an exponent, and minus zero.
 _FRACTION = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE]))(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -44,30 +37,9 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(column(value).cast("string"))
 
 
-def _parse_whole(text: Column) -> Column:
-    def first_element(elements: Column) -> Column:
-        is_complete = F.try_variant_get(elements, "$[1]", "string") == _SEAL
-        return F.when(is_complete, F.try_variant_get(elements, "$[0]", "variant"))
-
-    # Parsed as the first of two array elements, the text cannot hide anything after its value.
-    return evaluate_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), first_element)
-
-
-def _is_beyond_limits(text: Column) -> Column:
-    """Whether a text that did not parse does so with short strings and numbers, or is balanced but too deep."""
-
-    def deeper(so_far: Column, bracket: Column) -> Column:
-        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(depth, F.greatest(depth, so_far[1]))
-
-    def judge(outline: Column) -> Column:
-        brackets = F.regexp_extract_all(outline, F.lit(r"[\[\]{}]"), 0)
-        is_too_deep = F.aggregate(brackets, F.lit([0, 0]), deeper, lambda end: (end[0] == 0) & (end[1] > MAX_DEPTH))
-        return _parse_whole(outline).isNotNull() | is_too_deep
-
-    without_strings = F.regexp_replace(text, rf'\G([^"]*+){_STRICT_STRING}', '$1""')
-    outline = F.regexp_replace(without_strings, r"(\d\d)\d++", "$1")
-    return text.rlike(r"^\s*+\{") & evaluate_once(outline, judge)
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Turn on the setting without which Spark rejects an object that repeats a member name."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: Column | str) -> Column:
@@ -75,9 +47,20 @@ def parse_document(text: Column | str) -> Column:
 
     Spark takes repeated member names only by a setting, which this turns on in the active session.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    refusal = F.when(_is_beyond_limits(column(text)), F.raise_error(BEYOND_LIMITS).cast("string"))
-    return F.coalesce(_parse_whole(column(text)), F.parse_json(refusal))
+
+    def first_element(elements: Column) -> Column:
+        is_complete = F.try_variant_get(elements, "$[1]", "string") == _SEAL
+        return F.when(is_complete, F.try_variant_get(elements, "$[0]", "variant"))
+
+    allow_repeated_members(SparkSession.active())
+    # Parsed as the first of two array elements, the text cannot hide anything after its value.
+    return evaluate_once(F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_SEAL}"]'))), first_element)
+
+
+@lru_cache(maxsize=32)
+def from_document(read: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Turn a reading of variants into one of texts, which gives null for a text that is not JSON."""
+    return lambda text: evaluate_once(parse_document(text), lambda found: F.when(found.isNotNull(), read(found)))
 
 
 def is_object(document: Column | str, path: str = "$") -> Column:
@@ -153,9 +136,8 @@ def parse_shaped(text: Column | str, shape: T.StructType, lenient: bool = False)
 
     def first_document(parsed: Column) -> Column:
         fits = F.get(parsed[_SEAL], 1)[_SEAL] & parsed["misfit"].isNull()
-        # Any other text is parsed again, which also tells a misfit from an object beyond the limits.
-        misfit = F.when(is_object(parse_document(text)), text if lenient else F.lit(""))
-        return F.when(fits, F.get(parsed[_SEAL], 0).dropFields(_SEAL)).otherwise(F.from_json(misfit, shape))
+        fitting = F.when(fits, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
+        return fitting.when(is_object(parse_document(text)), F.from_json(text, shape)) if lenient else fitting
 
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
     document = evaluate_once(F.from_json(enclosed, enclosure, options), first_document)
@@ -171,6 +153,13 @@ def if_string(leaf: Column, text: Column | str, path: str) -> Column:
     return F.when(is_ambiguous, string_at(parse_document(text), path)).otherwise(leaf)
 
 
+def is_huge_integer(text: Column | str, name: str) -> Column:
+    """Whether a member of an object is an integer of 19 digits or more, which may not fit in 64 bits."""
+    as_text = F.from_json(column(text), T.StructType().add(name, T.StringType()))[name]
+    is_number = string_at(parse_document(text), f"$['{name}']").isNull()
+    return column(text).rlike(r"\d{19}") & as_text.rlike(r"^\d{19,}\z") & is_number
+
+
 def last_values(members: Column) -> Column:
     """A parsed map with each key once, in its first place and with its last value."""
     keys, distinct = F.map_keys(members), F.array_distinct(F.map_keys(members))

@@ -11,8 +11,8 @@ from tallyhouse.functions.columns import column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# An instant is 64 bits of microseconds, which reach the year 294247. Two days are left for time zones.
-FURTHEST_MILLISECOND = 2**63 // 1000 - 2 * 86_400_000
+# An instant is 64 bits of microseconds, which reach the year 294247.
+FURTHEST_MILLISECOND = 2**63 // 1000
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 

@@ -4,13 +4,22 @@ An insert has only an ``after`` image, a delete only a ``before`` image and an u
 untyped maps of text, since the source tables change their columns over time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import data_type, evaluate_once, or_empty, with_column_once
-from tallyhouse.functions.json_text import if_string, last_values, parse_shaped, sorted_entries, utf8_text
+from tallyhouse.functions.columns import data_type, evaluate_once, or_empty
+from tallyhouse.functions.json_reading import with_json
+from tallyhouse.functions.json_text import (
+    if_string,
+    is_huge_integer,
+    last_values,
+    parse_shaped,
+    sorted_entries,
+    utf8_text,
+)
 from tallyhouse.functions.times import EPOCH, FURTHEST_MILLISECOND, from_epoch_millis, instant
 from tallyhouse.operators.conform import Target, conform
 from tallyhouse.operators.joins import look_up
@@ -25,38 +34,42 @@ _ENVELOPE = """
     before map<string,string>, after map<string,string>, source struct<table: string, user: string>, ts_ms bigint"""
 
 
+def _read_envelope(text: Column, id_member: str) -> Column:
+    def without_repeats(found: Column) -> Column:
+        return found.withField("before", last_values(found.before)).withField("after", last_values(found.after))
+
+    def parts(found: Column) -> Column:
+        images = {"before": found.before, "after": found.after}
+        ids = {name: if_string(image[id_member], text, f"$.{name}['{id_member}']") for name, image in images.items()}
+        members = {
+            "source_table": if_string(found.source.table, text, "$.source.table"),
+            "row_id": F.when(found.after.isNotNull(), ids["after"]).otherwise(ids["before"]),
+            "source_user": found.source.user,
+            "ts_ms": F.coalesce(found.ts_ms, F.when(is_huge_integer(text, "ts_ms"), 2**63 - 1)),
+        }
+        return F.when(found.isNotNull(), F.struct(*(value.alias(name) for name, value in (members | images).items())))
+
+    return evaluate_once(evaluate_once(parse_shaped(text, data_type(_ENVELOPE), lenient=True), without_repeats), parts)
+
+
+@cache
+def _envelope_reader(id_member: str) -> Callable[[Column], Column]:
+    return partial(_read_envelope, id_member=id_member)
+
+
 def parse_changes(messages: DataFrame, source_table: str | None = None, id_member: str = "id") -> DataFrame:
     """Add the parts of the envelope to every message, or to those of one table.
 
     They are ``is_object``, ``source_table``, ``source_user``, ``ts_ms``, the maps ``before`` and ``after``,
-    and ``row_id``, the string ``id_member`` of the newest image. What is absent or of another kind is null.
+    and ``row_id``, the string ``id_member`` of the newest image. What is absent or of another kind is null, and a
+    ``ts_ms`` above 64 bits is the greatest that fits.
     """
-    text = F.col("msg_value").cast("string")
     if source_table is not None:
         # The name stands in the text as it is, unless it is escaped, so most other messages need no parsing.
+        text = F.col("msg_value").cast("string")
         messages = messages.where(text.contains(f'"{source_table}"') | text.contains("\\"))
-    envelope = evaluate_once(
-        parse_shaped(utf8_text("msg_value"), data_type(_ENVELOPE), lenient=True),
-        lambda found: found.withField("before", last_values(found.before)).withField("after", last_values(found.after)),
-    )
-
-    def id_in(image: str) -> Column:
-        return if_string(F.col(f"envelope.{image}")[id_member], text, f"$.{image}['{id_member}']")
-
-    names = F.struct(
-        if_string(F.col("envelope.source.table"), text, "$.source.table").alias("source_table"),
-        F.when(F.col("envelope.after").isNotNull(), id_in("after")).otherwise(id_in("before")).alias("row_id"),
-    )
-    parsed = with_column_once(messages, "envelope", envelope)
-    changes = with_column_once(parsed, "names", names).select(
-        *messages.columns,
-        F.col("envelope").isNotNull().alias("is_object"),
-        "names.*",
-        F.col("envelope.source.user").alias("source_user"),
-        "envelope.ts_ms",
-        "envelope.before",
-        "envelope.after",
-    )
+    parsed = with_json(messages, "envelope", utf8_text("msg_value"), _envelope_reader(id_member))
+    changes = parsed.select(*messages.columns, F.col("envelope").isNotNull().alias("is_object"), "envelope.*")
     return changes if source_table is None else changes.where(F.col("source_table") == source_table)
 
 

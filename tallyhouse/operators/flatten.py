@@ -7,23 +7,26 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.errors import SchemaMismatchError
-from tallyhouse.functions.columns import column, data_type, quoted, with_column_once
+from tallyhouse.functions.columns import column, data_type, evaluate_once, quoted
+from tallyhouse.functions.json_reading import with_json
 from tallyhouse.functions.json_text import is_object, parse_document, parse_shaped, utf8_text
+from tallyhouse.functions.json_tokens import read_value
 from tallyhouse.workspace import pin
 
 _RECORDS_PER_BATCH = 5_000
 
-_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
 class Flattened(NamedTuple):
@@ -79,16 +82,22 @@ def flatten_documents(
     Set ``parse_once`` where both results are used: the documents are then read and parsed right away, and both
     results come from a copy in the shared folder.
     """
-    present = documents.where(column(value).isNotNull())
-    parsed = with_column_once(present, "_document", parse_shaped(utf8_text(value), data_type(shape)))
-    fits, kept = F.col("_document").isNotNull(), list(map(quoted, keep))
-    parsed = parsed.select(*kept, "_document", F.when(~fits, column(value)).alias("_misfit"))
+
+    def read(text: Column) -> Column:
+        def judged(document: Column) -> Column:
+            is_readable = document.isNotNull() | is_object(parse_document(text))
+            return F.when(is_readable, F.struct(document.alias("document")))
+
+        return evaluate_once(parse_shaped(text, data_type(shape)), judged)
+
+    parsed = with_json(documents.where(column(value).isNotNull()), "_object", utf8_text(value), read)
+    fits, kept = F.col("_object.document").isNotNull(), list(map(quoted, keep))
+    parsed = parsed.select(*kept, "_object", F.when(~fits, column(value)).alias("_misfit"))
     if parse_once:
         parsed = pin(parsed)
-    is_readable = is_object(parse_document(utf8_text("_misfit")))
-    problem = F.when(is_readable, "does not fit the shape").otherwise("not a JSON object")
+    problem = F.when(F.col("_object").isNull(), "not a JSON object").otherwise("does not fit the shape")
     return Flattened(
-        flatten_columns(parsed.where(fits).select(*kept, "_document.*"), separator),
+        flatten_columns(parsed.where(fits).select(*kept, "_object.document.*"), separator),
         parsed.where(~fits).select(*kept, F.col("_misfit").alias(value), problem.alias("problem")),
     )
 
@@ -115,19 +124,20 @@ def _records(document: dict, separator: str) -> Iterator[list[tuple[str, str | N
         yield sorted(fields, key=itemgetter(0))
 
 
+def _read_value(text: str) -> object:
+    """Python's own decoder is faster, but it recurses, and it lets half a surrogate pair through."""
+    if not _SURROGATE.search(text):
+        with suppress(RecursionError):
+            return json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+    return read_value(text)
+
+
 def _read_object(text: str | None) -> dict | None:
     """A JSON object with its numbers as text; None for anything else, which includes NaN and Infinity."""
-    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int).decode
     try:
-        document = decode(text or "")
-        if re.search(r"\\u[dD][89a-fA-F]", text):
-            document = decode(_LONE_SURROGATE.sub("\ufffd", json.dumps(document, ensure_ascii=False)))
+        document = _read_value(text or "")
     except ValueError:
         return None
-    except RecursionError:
-        if text.rstrip().endswith("}") and text.lstrip().startswith("{"):
-            raise RecursionError("a JSON object is nested deeper than Python's recursion limit allows") from None
-        return None
     return document if isinstance(document, dict) else None
 
 

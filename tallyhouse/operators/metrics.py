@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import Numbers, strict_cast
-from tallyhouse.functions.columns import with_column_once
-from tallyhouse.functions.json_text import is_object, parse_document, utf8_text
+from tallyhouse.functions.json_reading import with_json
+from tallyhouse.functions.json_text import from_document, is_object, utf8_text
 from tallyhouse.functions.times import EPOCH, from_epoch_millis, instant, micros
 
 SERIES = ("host", "metric_name", "cpu", "cpu_mode")
@@ -201,9 +201,16 @@ def least_loaded_nodes(
     )
 
 
+def _read_answer(document: Column) -> Column:
+    texts = (F.try_variant_get(document, f"$.{name}", "string").alias(name) for name in ("status", "error"))
+    series = F.try_variant_get(document, "$.data.result", _SERIES_SHAPE).alias("all_series")
+    return F.when(is_object(document), F.struct(*texts, series))
+
+
 def _parse_answers(objects: DataFrame) -> DataFrame:
-    answers = with_column_once(objects, "answer", parse_document(utf8_text("content")))
-    return answers.withColumn("all_series", F.try_variant_get("answer", "$.data.result", _SERIES_SHAPE))
+    """Each ``object_key``, whether its content ``is_object``, and that object's members."""
+    answers = with_json(objects, "answer", utf8_text("content"), from_document(_read_answer))
+    return answers.select("object_key", F.col("answer").isNotNull().alias("is_object"), "answer.*")
 
 
 def answer_points(objects: DataFrame) -> DataFrame:
@@ -223,10 +230,9 @@ def answer_points(objects: DataFrame) -> DataFrame:
 def answer_problems(objects: DataFrame) -> DataFrame:
     """The stored answers that are ``unreadable``, ``failed`` or ``empty``, with the server's ``error``."""
     problem = (
-        F.when(~is_object("answer"), "unreadable")
-        .when(F.try_variant_get("answer", "$.status", "string") != "success", "failed")
+        F.when(~F.col("is_object"), "unreadable")
+        .when(F.col("status") != "success", "failed")
         .when(F.coalesce(F.array_size("all_series"), F.lit(0)) == 0, "empty")
     )
-    error = F.try_variant_get("answer", "$.error", "string")
-    problems = _parse_answers(objects).select("object_key", problem.alias("problem"), error.alias("error"))
+    problems = _parse_answers(objects).select("object_key", problem.alias("problem"), "error")
     return problems.where(F.col("problem").isNotNull())

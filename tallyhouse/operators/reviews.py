@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import or_empty, with_column_once
-from tallyhouse.functions.json_text import parse_document, string_at
+from tallyhouse.functions.columns import or_empty
+from tallyhouse.functions.json_reading import with_json
+from tallyhouse.functions.json_text import from_document, string_at
 from tallyhouse.functions.times import local_date, month_start
 from tallyhouse.operators.prompts import Limits, Model, complete_texts
 from tallyhouse.sources.tables import StoredTable
@@ -45,15 +46,17 @@ class Taxonomy:
         )
 
 
-def _with_parts(rows: DataFrame) -> DataFrame:
-    """Add each ``response`` as the ``_document``, and as an ``_answer`` with whatever parts can be read."""
-
+def _read_answer(document: Column) -> Column:
     def tag(element: Column) -> Column:
         return F.struct(*(string_at(element, f"$.{name}").alias(name) for name in ("attribute", "tonality")))
 
-    tags = F.transform(F.try_variant_get("_document", "$.attributes", "array<variant>"), tag)
-    answer = F.struct(string_at("_document", "$.classify").alias("classify"), tags.alias("tags"))
-    return with_column_once(with_column_once(rows, "_document", parse_document("response")), "_answer", answer)
+    tags = F.transform(F.try_variant_get(document, "$.attributes", "array<variant>"), tag)
+    return F.struct(string_at(document, "$.classify").alias("classify"), tags.alias("tags"))
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """Add each ``response`` as an ``_answer`` with whatever parts can be read; it is null unless that is JSON."""
+    return with_json(rows, "_answer", "response", from_document(_read_answer))
 
 
 def with_answer(rows: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def label_reviews(
     answer is ``ok`` and keeps the labels that it has; what it lacks is null or empty.
     """
     answers = _with_parts(complete_texts(reviews, calls, model, taxonomy.system_prompt(), limits))
-    status = F.when((F.col("status") == "ok") & F.col("_document").isNull(), "bad_response").otherwise(F.col("status"))
+    status = F.when((F.col("status") == "ok") & F.col("_answer").isNull(), "bad_response").otherwise(F.col("status"))
     attributes = or_empty("_answer.tags").alias("attributes")
     labels.recreate(answers.select("text_id", status.alias("status"), "_answer.classify", attributes))
     return labels.read()

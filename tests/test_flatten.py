@@ -144,5 +144,6 @@ def test_no_valid_open_document_is_lost(spark):
 
 def test_a_shaped_document_beyond_the_parsers_limits_is_not_called_a_misfit(spark):
     deep = '{"other":' + "[" * 1_100 + "]" * 1_100 + "}"
-    with pytest.raises(Exception, match="beyond the parser's limits"):
-        flatten_documents(texts(spark, deep), "body", "a string").rows.collect()
+    rows, misfits = flatten_documents(texts(spark, deep), "body", "a string")
+    assert_rows(rows, [(None,)])
+    assert_rows(misfits, [])
