@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from tallyhouse.errors import DeliveryError
 from tallyhouse.functions.casts import strict_cast
-from tallyhouse.functions.columns import column, data_type, literal_rows, with_column_once
-from tallyhouse.functions.json_text import integer_at, is_object, parse_document, string_at, utf8_text
+from tallyhouse.functions.columns import column, data_type, literal_rows, quoted
+from tallyhouse.functions.json_reading import with_json
+from tallyhouse.functions.json_text import from_document, integer_at, is_object, string_at, utf8_text
 from tallyhouse.functions.times import instant, local_time_text, parse_instant, utc_time_text, wall_clock
 from tallyhouse.sources.tables import StoredTable
-from tallyhouse.sources.topics import POSITION, TopicSink
+from tallyhouse.sources.topics import POSITION, SEND_ORDER, SeekableTopics, TopicSink
 
 # How a message key is put together from several columns.
 KEY_SEPARATOR = ";"
@@ -36,7 +37,8 @@ class MessageLayout:
 
     ``value`` and ``headers`` map column names to member and header names. Without ``key`` columns every
     message gets a random UUID. ``topic`` is a fixed name or an expression that routes each row.
-    ``whole_seconds`` is for consumers that want the instants in a value without decimals and offset.
+    ``whole_seconds`` is for consumers that want the instants in a value without decimals and offset. The messages
+    of each key reach the sink in ascending order of the ``order`` columns, with nulls first.
     """
 
     topic: str | Column
@@ -44,6 +46,7 @@ class MessageLayout:
     key: Sequence[str] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
     whole_seconds: bool = False
+    order: Sequence[str] = ()
 
 
 class Member(NamedTuple):
@@ -90,6 +93,7 @@ def to_messages(rows: DataFrame, layout: MessageLayout) -> DataFrame:
         (F.concat_ws(KEY_SEPARATOR, *key_parts) if key_parts else F.uuid()).cast("binary").alias("msg_key"),
         F.to_json(members, {"ignoreNullFields": "false", "timeZone": "UTC"}).cast("binary").alias("msg_value"),
         F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
+        *([F.struct(*map(quoted, layout.order)).alias(SEND_ORDER)] if layout.order else []),
     )
 
 
@@ -105,7 +109,7 @@ def publish(
     problem = F.when(~F.col("topic").rlike(_TOPIC_NAME).eqNullSafe(True), "invalid topic name")
     if max_bytes:
         problem = problem.when(F.length("msg_value") > max_bytes, f"value above {max_bytes} bytes")
-    refused, failed = messages.withColumn("problem", problem).where(problem.isNotNull()), 0
+    refused, failed = messages.drop(SEND_ORDER).withColumn("problem", problem).where(problem.isNotNull()), 0
     if not refused.isEmpty():
         if undelivered is None:
             raise DeliveryError(f"{refused.count()} messages cannot be delivered: {refused.first().problem}")
@@ -142,23 +146,18 @@ def publish_new_rows(
         raise DeliveryError(f"{error} (the run started from {start.isoformat()})") from error
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``, the value parsed as strict UTF-8 JSON, or null."""
-    return with_column_once(messages, "document", parse_document(utf8_text("msg_value")))
-
-
-def _member_value(member: Member) -> Column:
+def _member_value(document: Column, member: Member) -> Column:
     match kind := data_type(member.kind):
         case T.StringType():
-            return string_at("document", member.path)
+            return string_at(document, member.path)
         case T.TimestampType():
-            return parse_instant(string_at("document", member.path))
+            return parse_instant(string_at(document, member.path))
         case T.IntegralType():
-            return integer_at("document", member.path).try_cast(kind)
+            return integer_at(document, member.path).try_cast(kind)
         case T.ArrayType() | T.MapType() | T.StructType() | T.VariantType():
-            return F.try_variant_get("document", member.path, kind.simpleString())
+            return F.try_variant_get(document, member.path, kind.simpleString())
         case _:
-            return strict_cast(F.try_variant_get("document", member.path, "string"), kind)
+            return strict_cast(F.try_variant_get(document, member.path, "string"), kind)
 
 
 def parse_values(messages: DataFrame, members: Sequence[Member]) -> DataFrame:
@@ -167,20 +166,29 @@ def parse_values(messages: DataFrame, members: Sequence[Member]) -> DataFrame:
     The status is ``empty`` for a null value, ``malformed`` for anything but a JSON object, else ``ok``. A
     member that is absent or of another kind is null.
     """
-    status = F.when(F.col("msg_value").isNull(), "empty").when(is_object("document"), "ok").otherwise("malformed")
-    values = (_member_value(member).alias(member.name) for member in members)
-    return with_document(messages).select(*POSITION, status.alias("status"), *values)
+
+    def read(document: Column) -> Column:
+        values = (_member_value(document, member).alias(member.name) for member in members)
+        return F.when(is_object(document), F.struct(F.lit("ok").alias("status"), *values))
+
+    parsed = with_json(messages, "members", utf8_text("msg_value"), from_document(read))
+    status = F.coalesce("members.status", F.when(F.col("msg_value").isNull(), "empty").otherwise("malformed"))
+    return parsed.select(*POSITION, status.alias("status"), *(f"members.{quoted(member.name)}" for member in members))
 
 
 def latest_message_times(
-    messages: DataFrame, as_of: datetime, expected_topics: Sequence[str] = (), fallback: timedelta = timedelta(days=2)
+    topics: SeekableTopics,
+    as_of: datetime,
+    expected_topics: Sequence[str] = (),
+    fallback: timedelta = timedelta(days=2),
 ) -> DataFrame:
     """Per topic, where an incremental load should resume: the newest of its partitions' last messages.
 
-    An expected topic without messages gets ``as_of`` minus ``fallback`` and is marked ``is_fallback``.
+    Only the ends of the partitions are read. An expected topic without messages gets ``as_of`` minus ``fallback`` and
+    is marked ``is_fallback``.
     """
-    last = messages.groupBy("topic", "partition_id").agg(F.max_by("broker_time", "msg_offset").alias("last_time"))
-    expected = literal_rows(messages.sparkSession, [(topic,) for topic in expected_topics], "topic string")
+    last = topics.ends()
+    expected = literal_rows(last.sparkSession, [(topic,) for topic in expected_topics], "topic string")
     latest = F.max("last_time")
     return (
         last.unionByName(expected, allowMissingColumns=True)

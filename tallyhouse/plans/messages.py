@@ -14,10 +14,12 @@ from tallyhouse.operators.messages import (
     publish_new_rows,
     to_messages,
 )
+from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.query_log import FAILED, REJECTED, is_event
 from tallyhouse.operators.runs import RUN_MEMBERS, last_runs, parse_runs
 from tallyhouse.plans.settings import AS_OF, PRICE_TOPIC, RUN_TOPIC, new_table, topics
 from tallyhouse.sources.raw_tables import read_table
+from tallyhouse.sources.stored_topics import StoredTopics
 from tallyhouse.sources.topics import POSITION, TableSink
 from tallyhouse.streaming.topics import archive_messages, drain_topic
 
@@ -135,9 +137,37 @@ WHERE sample_time > TIMESTAMPTZ '2024-05-29 23:56:00+00'
 """
 
 
+def ordered_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the log in two runs, each user's rows in time order, and number each user's messages by their offsets."""
+    members = {"event_time": "happened", "query_id": "id", "event_type": "phase"}
+    layout = MessageLayout("queries.activity", members, ["user_name"], whole_seconds=True, order=list(members))
+    log, sink = read_table(spark, data_dir, "query_log"), StoredTopics(new_table(spark, "topics"))
+    is_early = F.expr("event_time < timestamp'2024-05-01 00:00:00Z'")
+    for run in (is_early, ~is_early):
+        delivery = publish(to_messages(log.where(run), layout), sink, new_table(spark, "undelivered"))
+        logger.info("query activity: %s", delivery)
+    messages = sink.read(layout.topic).selectExpr(
+        "string(msg_key) AS msg_key",
+        "partition_id",
+        "msg_offset",
+        "inline(array(from_json(string(msg_value), 'happened string, id string, phase int')))",
+    )
+    numbered = with_row_number(messages, ["msg_key"], ["msg_offset"], "key_position")
+    return numbered.select("msg_key", "key_position", *messages.columns[1:])
+
+
+ACTIVITY_WITHOUT_OFFSETS_SQL = """
+SELECT user_name AS msg_key,
+       row_number() OVER (PARTITION BY user_name ORDER BY event_time, query_id, event_type) AS key_position,
+       strftime(timezone('UTC', event_time), '%Y-%m-%d %H:%M:%S') AS happened, query_id AS id,
+       event_type::INTEGER AS phase
+FROM query_log
+"""
+
+
 def topic_latest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from which the next incremental load of each topic should start."""
-    return latest_message_times(topics(spark, data_dir).read(), AS_OF, [PRICE_TOPIC])
+    return latest_message_times(topics(spark, data_dir), AS_OF, [PRICE_TOPIC])
 
 
 TOPIC_LATEST_TIME_SQL = """

@@ -1,12 +1,19 @@
 """Opening tables and topics by the addresses that a scheduler passes as text."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.database import Database, DatabaseTable
+from tallyhouse.sources.kafka import KafkaTopics
+from tallyhouse.sources.named_tables import Catalog, NamedTable
+from tallyhouse.sources.stored_topics import StoredTopics
 from tallyhouse.sources.tables import ParquetTable, ReadableTable, StoredTable
-from tallyhouse.sources.topics import FileTopics, KafkaTopics, TableSink, TopicSink, TopicSource
+from tallyhouse.sources.topics import FileTopics, SeekableTopics, TableSink, TopicSink, TopicSource
+
+_KAFKA, _STORED_TOPICS = "kafka://", "topics:"
 
-_KAFKA = "kafka://"
+_TABLE_NAME = re.compile(r"\w+\.(?!parquet$)\w+", re.ASCII)
 
 
 def _settings(spark: SparkSession, prefix: str) -> dict[str, str]:
@@ -18,8 +25,10 @@ def database(spark: SparkSession, url: str) -> Database:
     return Database(spark, url, _settings(spark, "spark.tallyhouse.jdbc."))
 
 
-def writable_table(spark: SparkSession, address: str) -> StoredTable | DatabaseTable:
-    """``<jdbc url>#<table>[#<column to split reads by>]``, or the path of a stored table."""
+def writable_table(spark: SparkSession, address: str) -> StoredTable | NamedTable | DatabaseTable:
+    """``<schema>.<table>``, ``<jdbc url>#<table>[#<column to split reads by>]``, or the path of a stored table."""
+    if _TABLE_NAME.fullmatch(address):
+        return Catalog(spark).table(address)
     if not address.startswith("jdbc:"):
         return StoredTable(spark, address)
     url, *table = address.split("#")
@@ -44,6 +53,17 @@ def topic_source(spark: SparkSession, address: str) -> TopicSource:
     return _kafka(spark, address) if address.startswith(_KAFKA) else FileTopics(spark, address)
 
 
+def _with_offsets(spark: SparkSession, address: str) -> KafkaTopics | StoredTopics | None:
+    if address.startswith(_STORED_TOPICS):
+        return StoredTopics(StoredTable(spark, address.removeprefix(_STORED_TOPICS)))
+    return _kafka(spark, address) if address.startswith(_KAFKA) else None
+
+
+def seekable_topics(spark: SparkSession, address: str, index: str | None = None) -> SeekableTopics:
+    """``kafka://<servers>``, ``topics:<path>``, or the path of Parquet files of messages with that of their index."""
+    return _with_offsets(spark, address) or FileTopics(spark, address, index=index and StoredTable(spark, index))
+
+
 def topic_sink(spark: SparkSession, address: str) -> TopicSink:
-    """``kafka://<servers>``, or the path of an outbox table."""
-    return _kafka(spark, address) if address.startswith(_KAFKA) else TableSink(StoredTable(spark, address))
+    """``kafka://<servers>``, ``topics:<path>`` for partitioned topics in a table, or the path of an outbox table."""
+    return _with_offsets(spark, address) or TableSink(StoredTable(spark, address))

@@ -1,24 +1,30 @@
-"""Message topics, either on a Kafka cluster or kept as Parquet files.
+"""Message topics: what the jobs need from them, topics that arrive as Parquet files, and an outbox table.
 
-Both are read with the columns ``topic``, ``partition_id``, ``msg_offset``, ``broker_time``, ``msg_key``,
+Topics are read with the columns ``topic``, ``partition_id``, ``msg_offset``, ``broker_time``, ``msg_key``,
 ``msg_value`` and ``headers``; the first three are a message's position. Sinks take ``topic``, ``msg_key``,
-``msg_value`` and ``headers``, and a ``broker_time`` if that is not to be the present.
+``msg_value`` and ``headers``, a ``broker_time`` if that is not to be the present, and a ``SEND_ORDER`` if the messages
+of a key must keep one.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DeliveryError
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.sources.file_streams import stream_parquet
+from tallyhouse.sources.offset_index import OffsetIndex
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
+from tallyhouse.workspace import scratch_path
 
 POSITION = ("topic", "partition_id", "msg_offset")
+SEND_ORDER = "send_order"
 OUTGOING_SCHEMA = """topic string, msg_key binary, msg_value binary, headers array<struct<key:string,value:binary>>,
     broker_time timestamp"""
 
@@ -33,6 +39,16 @@ class TopicSource(Protocol):
         """The same from the beginning, as a stream of bounded chunks."""
 
 
+class SeekableTopics(Protocol):
+    """Topics in which a message can be reached without reading those before it."""
+
+    def ends(self, topic: str | None = None) -> DataFrame:
+        """Each partition that has messages, with its ``first_offset``, ``last_offset`` and ``last_time``."""
+
+    def seek(self, wanted: DataFrame) -> DataFrame:
+        """The ``msg_offset`` and ``broker_time`` of the first message, if any, from a partition's ``next_offset`` on."""
+
+
 class TopicSink(Protocol):
     """Where messages are sent to."""
 
@@ -43,93 +59,68 @@ class TopicSink(Protocol):
         """The broker time of a topic's last message, if it has any."""
 
 
-def _newest(messages: DataFrame) -> datetime | None:
-    (micros,) = messages.agg(F.unix_micros(F.max("broker_time"))).first()
+def newest_time(rows: DataFrame, name: str) -> datetime | None:
+    """The greatest instant of a column."""
+    (micros,) = rows.agg(F.unix_micros(F.max(name))).first()
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
-def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
-    return messages if topic is None else messages.where(F.col("topic") == topic)
+def of_topic(rows: DataFrame, topic: str | None) -> DataFrame:
+    """The rows of one topic, or of all."""
+    return rows if topic is None else rows.where(F.col("topic") == topic)
+
+
+def with_broker_time(messages: DataFrame) -> DataFrame:
+    """Outgoing messages, stamped with the present unless they bear a time."""
+    return messages if "broker_time" in messages.columns else messages.withColumn("broker_time", F.current_timestamp())
 
 
 @dataclass(frozen=True)
 class FileTopics:
-    """Messages kept as Parquet files; new deliveries arrive as new files."""
+    """Messages kept as Parquet files; new deliveries arrive as new files, and no file is changed.
+
+    With a table to keep their ``index`` in, each run opens only the files that have come since the last.
+    """
 
     spark: SparkSession
     path: str
     chunk_bytes: int | None = None
+    index: StoredTable | None = None
 
     def read(self, topic: str | None = None) -> DataFrame:
-        return _of_topic(self.spark.read.schema(SCHEMAS["topic_messages"]).parquet(str(self.path)), topic)
+        return of_topic(self._scan([str(self.path)]), topic)
 
     def stream(self, topic: str | None = None) -> DataFrame:
-        return _of_topic(stream_parquet(self.spark, self.path, SCHEMAS["topic_messages"], self.chunk_bytes), topic)
-
-
-@dataclass(frozen=True)
-class TableSink:
-    """An outbox table that takes each batch of messages whole or not at all."""
-
-    table: StoredTable
-
-    def send(self, messages: DataFrame) -> int:
-        if "broker_time" not in messages.columns:
-            messages = messages.withColumn("broker_time", F.current_timestamp())
-        return self.table.create(OUTGOING_SCHEMA, partition_by="topic").append(messages)
-
-    def last_time(self, topic: str) -> datetime | None:
-        return _newest(self.table.read(self.table.version().only([topic]))) if self.table.exists() else None
+        return of_topic(stream_parquet(self.spark, self.path, SCHEMAS["topic_messages"], self.chunk_bytes), topic)
 
+    def ends(self, topic: str | None = None) -> DataFrame:
+        return of_topic(OffsetIndex(self._index_table, self.read(), self._scan).ends(), topic)
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The Kafka connector's rows under this package's column names."""
-    return records.selectExpr(
-        "topic",
-        "bigint(partition) AS partition_id",
-        "offset AS msg_offset",
-        "timestamp AS broker_time",
-        "key AS msg_key",
-        "value AS msg_value",
-        "headers",
-    )
+    def seek(self, wanted: DataFrame) -> DataFrame:
+        return OffsetIndex(self._index_table, self.read(), self._scan).seek(wanted)
 
+    @cached_property
+    def _index_table(self) -> StoredTable:
+        return self.index or StoredTable(self.spark, scratch_path(self.spark, "offsets"))
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Outgoing messages under the column names that the Kafka connector expects."""
-    time = ["broker_time AS timestamp"] if "broker_time" in messages.columns else []
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", "headers", *time)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS["topic_messages"]).parquet(*paths)
 
 
 @dataclass(frozen=True)
-class KafkaTopics:
-    """A Kafka cluster as source and sink. It needs the ``spark-sql-kafka`` connector on the class path."""
-
-    spark: SparkSession
-    bootstrap_servers: str
-    chunk_messages: int = 10_000_000
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def read(self, topic: str | None = None) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self._reading(topic)).load())
+class TableSink:
+    """An outbox table that takes each batch of messages whole or not at all."""
 
-    def stream(self, topic: str | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.chunk_messages)
-        return from_kafka_records(reader.options(**self._reading(topic)).load())
+    table: StoredTable
 
     def send(self, messages: DataFrame) -> int:
-        sent = Observation()
-        writer = to_kafka_records(messages).observe(sent, F.count("*").alias("messages")).write.format("kafka")
-        writer.options(**self._connection({"kafka.enable.idempotence": "true", "kafka.acks": "all"})).save()
-        return sent.get["messages"]
+        if SEND_ORDER in messages.columns:
+            raise DeliveryError(f"the outbox {self.table.name} has no offsets, and cannot keep an order")
+        return self.table.create(OUTGOING_SCHEMA, partition_by="topic").append(with_broker_time(messages))
 
     def last_time(self, topic: str) -> datetime | None:
-        last = F.max_by("broker_time", "msg_offset").alias("broker_time")
-        return _newest(self.read(topic).groupBy("partition_id").agg(last))
-
-    def _reading(self, topic: str | None) -> dict[str, str]:
-        subscription = {"subscribePattern": ".*"} if topic is None else {"subscribe": topic}
-        return self._connection({**subscription, "startingOffsets": "earliest", "includeHeaders": "true"})
-
-    def _connection(self, defaults: Mapping[str, str]) -> dict[str, str]:
-        return {**defaults, **self.options, "kafka.bootstrap.servers": self.bootstrap_servers}
+        """Only the topic's last batch is read."""
+        if not self.table.exists():
+            return None
+        batches = self.table.version().only([topic])
+        return newest_time(self.table.read(batches.with_folders(batches.folders[-1:])), "broker_time")

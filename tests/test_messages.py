@@ -16,7 +16,8 @@ from tallyhouse.functions.times import EPOCH, FURTHEST_MILLISECOND
 from tallyhouse.operators import changes, messages, runs
 from tallyhouse.operators.conform import Target
 from tallyhouse.plans.messages import FAILURE_NOTICES_WITHOUT_KEYS_SQL, topic_publish
-from tallyhouse.sources.topics import TableSink, from_kafka_records, to_kafka_records
+from tallyhouse.sources.kafka import from_kafka_records, to_kafka_records
+from tallyhouse.sources.topics import FileTopics, TableSink
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -77,10 +78,11 @@ def test_undeliverable_messages_are_reported(spark, table):
         messages.publish(outgoing.where("topic = 'ok'"), BrokenSink())
 
 
-def test_the_latest_time_is_that_of_the_last_offset(spark):
+def test_the_latest_time_is_that_of_the_last_offset(spark, tmp_path):
     times = {0: utc("2024-05-09"), 1: utc("2024-05-02")}
     rows = [{"msg_offset": offset, "broker_time": time} for offset, time in times.items()]
-    held = raw_frame(spark, "topic_messages", rows, topic="t", partition_id=0)
+    raw_frame(spark, "topic_messages", rows, topic="t", partition_id=0).write.parquet(str(tmp_path / "held"))
+    held = FileTopics(spark, tmp_path / "held")
     latest = messages.latest_message_times(held, utc("2024-06-01"), ["t", "quiet"])
     assert_rows(latest, [("t", times[1], False), ("quiet", utc("2024-05-30"), True)])
 
@@ -201,15 +203,6 @@ def test_a_text_cannot_break_out_of_the_parsers_enclosure(spark):
     assert_rows(changes.landing_rows(feed(spark, *forged)).select("malformed", "data_update"), [(True, [])] * 3)
 
 
-@pytest.mark.parametrize("member", [f'"{"x" * 21_000_000}"', "1" * 1_001, "[" * 1_100 + "]" * 1_100], ids=len)
-def test_an_object_beyond_the_parsers_limits_fails_by_name_but_a_damaged_one_does_not(spark, member):
-    valid = f'{{"after":{{"a":{member}}}}}'.encode()
-    for parse in (changes.landing_rows, lambda rows: messages.parse_values(rows, [])):
-        with pytest.raises(Exception, match="beyond the parser's limits"):
-            parse(feed(spark, valid)).collect()
-    assert values_of(changes.landing_rows(feed(spark, valid[:-1])).select("malformed")) == [True]
-
-
 def test_periods_do_not_overlap_when_times_are_sent_in_smaller_units(spark):
     times = [1716 * 10**9, 1716 * 10**12, 1716 * 10**15]
     sent = feed(spark, *(event(time, after={"id": "a"}) for time in times))

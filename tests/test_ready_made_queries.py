@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "flatten_json",
     "flatten_json_open",
     "misfit_orders",
+    "ordered_publish",
     "review_aspect_model",
     "review_tonality_model",
     "topic_publish",
