@@ -1,8 +1,8 @@
 """Jobs for the daily running of a data warehouse.
 
-A table is a path, or <jdbc url>#<table>[#<column to split reads by>]. Topics are kafka://<servers>, or a
-path. Dates and times are ISO 8601, in UTC unless they carry an offset. Streams end when their source is
-idle, unless --every gives an interval such as '2 minutes'.
+A table is a path, <schema>.<table>, or <jdbc url>#<table>[#<column to split reads by>]. Topics are
+kafka://<servers>, topics:<path>, or a path. Dates and times are ISO 8601, in UTC unless they carry an offset.
+Streams end when their source is idle, unless --every gives an interval such as '2 minutes'.
 """
 
 import pkgutil
@@ -23,6 +23,7 @@ from tallyhouse.operators import (
     catalog,
     compaction,
     directory,
+    drift,
     exports,
     folder_loads,
     history,
@@ -31,15 +32,27 @@ from tallyhouse.operators import (
     messages,
     metrics,
     prompts,
+    readers,
     retention,
     reviews,
     snapshots,
+    views,
 )
 from tallyhouse.operators.flatten import flatten_documents, flatten_open_documents
 from tallyhouse.operators.statements import run_statement
 from tallyhouse.plans import ready_made_queries
-from tallyhouse.sources.addresses import database, readable_table, topic_sink, topic_source, writable_table
+from tallyhouse.sources.addresses import (
+    database,
+    readable_table,
+    seekable_topics,
+    topic_sink,
+    topic_source,
+    writable_table,
+)
+from tallyhouse.sources.baselines import Baseline
 from tallyhouse.sources.file_streams import stream_parquet
+from tallyhouse.sources.journals import closed_journals
+from tallyhouse.sources.named_tables import Catalog, exchange_names
 from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming import changes as change_streams
@@ -114,8 +127,8 @@ def transfer(
 def create_and_load(
     spark: SparkSession, source: str, target: str, sort_by: Sequence[str] = (), partition_by: str | None = None
 ):
-    """Append a batch to a stored table, creating it from the batch's schema if it is absent."""
-    return loading.create_and_load(StoredTable(spark, target), _read(spark, source), sort_by, partition_by)
+    """Append a batch to a stored or named table, creating it from the batch's schema if it is absent."""
+    return loading.create_and_load(writable_table(spark, target), _read(spark, source), sort_by, partition_by)
 
 
 def append(
@@ -152,6 +165,33 @@ def swap_back(spark: SparkSession, table: str):
     StoredTable(spark, table).swap_back()
 
 
+def exchange(
+    spark: SparkSession, first: str, second: str, first_schema: str | None = None, second_schema: str | None = None
+):
+    """Exchange the names of two tables, each given as <schema>.<table> or with its schema apart."""
+    exchange_names(Catalog(spark).table(first, first_schema), Catalog(spark).table(second, second_schema))
+
+
+def create_view(spark: SparkSession, name: str, query: str, comment: str | None = None, materialized: bool = False):
+    """Create the view <schema>.<name>. A materialized one stores its rows."""
+    views.create_view(Catalog(spark), name, query, comment, materialized)
+
+
+def redefine_view(spark: SparkSession, name: str, query: str | None = None):
+    """Give a view a new query, or just refresh it, and recreate all views that depend on it, or else none."""
+    return "\n".join(views.redefine_view(Catalog(spark), name, query))
+
+
+def settle(spark: SparkSession, finish: bool):
+    """Finish or undo an exchange or a redefinition whose process was lost half way."""
+    return "\n".join(Catalog(spark).settle(finish))
+
+
+def retired_tables(spark: SparkSession):
+    """List the catalog's tables of rows that no name points to any more, and that the clean-up may take."""
+    return "\n".join(Catalog(spark).retired_tables())
+
+
 def copy_partitions(spark: SparkSession, source: str, target: str, truncate: bool = True):
     """Copy all partitions of one stored table into another."""
     return loading.copy_partitions(StoredTable(spark, source), StoredTable(spark, target), truncate)
@@ -174,9 +214,21 @@ def compact(spark: SparkSession, table: str, min_loads: int = 1, target_bytes: i
     return compaction.compact(StoredTable(spark, table), min_loads, target_bytes)
 
 
+def cluster(
+    spark: SparkSession,
+    table: str,
+    sort_by: Sequence[str],
+    files: int | None = None,
+    target_bytes: int = compaction.TARGET_BYTES,
+):
+    """Rewrite a stored table under a new sort key, into files that hold disjoint ranges of it."""
+    return compaction.cluster(StoredTable(spark, table), sort_by, files, target_bytes)
+
+
 def retired_folders(spark: SparkSession, table: str, keep_versions: int = 2):
     """List the folders of a stored table that the storage clean-up may take."""
-    return "\n".join(StoredTable(spark, table).retired_folders(keep_versions))
+    stored = StoredTable(spark, table)
+    return "\n".join([*stored.retired_folders(keep_versions), *closed_journals(stored)])
 
 
 def extract(
@@ -218,6 +270,11 @@ def sync_bucket(spark: SparkSession, source: str, target: str, prefix: str = "")
     return buckets.sync_bucket(spark, source, target, prefix)
 
 
+def inventory(spark: SparkSession, bucket: str, prefix: str = "", page_size: int = buckets.PAGE_SIZE) -> DataFrame:
+    """Count the objects and bytes under every folder of a bucket, without fetching any."""
+    return buckets.take_inventory(spark, bucket, prefix, page_size)
+
+
 def flatten(
     spark: SparkSession,
     table: str,
@@ -242,6 +299,25 @@ def diff(spark: SparkSession, current: str, new: str, key: Sequence[str], compar
     return snapshots.diff_snapshots(_read(spark, current), _read(spark, new), key, compared)
 
 
+def log_changes(
+    spark: SparkSession,
+    snapshot: str,
+    taken_at: datetime,
+    baseline: str,
+    key: Sequence[str],
+    compared: Sequence[str],
+    log: str,
+    identity: str | None = None,
+):
+    """Log what a snapshot has changed since the stored baseline, which it then replaces.
+
+    The log gets deletes and upserts or, with an identity column, the keys created, dropped, recreated and altered.
+    """
+    compare = drift.lifecycle(identity, compared) if identity else drift.change_set(compared)
+    stored = Baseline(spark, baseline), StoredTable(spark, log)
+    return drift.log_changes(_read(spark, snapshot), taken_at, key, compare, *stored)
+
+
 def merge(spark: SparkSession, changes: str, target: str, key: Sequence[str], action_column: str | None = None):
     """Apply a change set to a stored table."""
     return snapshots.merge_changes(StoredTable(spark, target), _read(spark, changes), key, action_column)
@@ -272,9 +348,10 @@ def publish(
     members: Sequence[str],
     key: Sequence[str] = (),
     headers: Sequence[str] = (),
+    order: Sequence[str] = (),
 ):
-    """Publish a table's rows as JSON messages; members and headers are column=name pairs."""
-    layout = messages.MessageLayout(topic, _pairs(members), key, _pairs(headers))
+    """Publish a table's rows as JSON messages, each key's in a given order; members and headers are column=name."""
+    layout = messages.MessageLayout(topic, _pairs(members), key, _pairs(headers), order=order)
     return messages.publish(messages.to_messages(_read(spark, table), layout), topic_sink(spark, sink))
 
 
@@ -294,6 +371,28 @@ def publish_new(
     return messages.publish_new_rows(rows, time, layout, topic_sink(spark, sink), as_of or datetime.now(UTC), since)
 
 
+def latest_times(spark: SparkSession, source: str, expected: Sequence[str] = (), index: str | None = None) -> DataFrame:
+    """Find the time of each topic's last message. With an index table, no file of messages is read a second time."""
+    return messages.latest_message_times(seekable_topics(spark, source, index), datetime.now(UTC), expected)
+
+
+def commit_positions(spark: SparkSession, positions: str, group: str, read: str):
+    """Record that a reader group has read through the messages of a table, such as the one that it drains into."""
+    return readers.commit_positions(StoredTable(spark, positions), group, _read(spark, read))
+
+
+def lag(
+    spark: SparkSession,
+    source: str,
+    positions: str,
+    groups: Sequence[str],
+    topics: Sequence[str] = (),
+    index: str | None = None,
+) -> DataFrame:
+    """Show how far reader groups are behind the end of every topic partition."""
+    return readers.reader_lag(seekable_topics(spark, source, index), _read(spark, positions), groups, topics)
+
+
 def audit_snapshots(
     spark: SparkSession,
     old: str,
@@ -344,12 +443,24 @@ def audit_changes(
 
 
 def replicate(
-    spark: SparkSession, source: str, topic: str, target: str, quarantine: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    target: str,
+    quarantine: str,
+    every: str | None = None,
+    view: str | None = None,
 ) -> DataFrame:
-    """Keep a replica of a change topic's source tables, and give its current rows."""
-    replica = StoredTable(spark, target)
-    change_streams.keep_replica(topic_source(spark, source), topic, replica, StoredTable(spark, quarantine), every)
-    return replica.read()
+    """Log a change topic's events, and give the current rows of its source tables, also as a named view."""
+    events, name = StoredTable(spark, target), view and Catalog(spark).table(view)
+    change_streams.keep_replica(topic_source(spark, source), topic, events, StoredTable(spark, quarantine), every, name)
+    return change_streams.replica(events).read()
+
+
+def fold(spark: SparkSession, table: str, of: Literal["replicate", "query-outcomes"]):
+    """Rewrite the log that one of these streams keeps to one row per key."""
+    state = change_streams.replica if of == "replicate" else log_streams.query_outcomes
+    return state(StoredTable(spark, table)).fold()
 
 
 def consolidate_logs(spark: SparkSession, sources: str, cutoff: datetime, target: str, every: str | None = None):
@@ -362,11 +473,13 @@ def daily_usage(spark: SparkSession, sources: str, target: str, zone: str = "UTC
     log_streams.keep_daily_usage(log_streams.stream_node_logs(spark, sources), zone, StoredTable(spark, target), every)
 
 
-def query_outcomes(spark: SparkSession, sources: str, target: str, every: str | None = None) -> DataFrame:
-    """Match query starts with their ends from the nodes' logs, and give every query's outcome."""
-    queries = StoredTable(spark, target)
-    log_streams.keep_query_outcomes(log_streams.stream_node_logs(spark, sources), queries, every)
-    return queries.read()
+def query_outcomes(
+    spark: SparkSession, sources: str, target: str, every: str | None = None, view: str | None = None
+) -> DataFrame:
+    """Log query starts and ends from the nodes' logs, and give every query's outcome, also as a named view."""
+    sightings, name = StoredTable(spark, target), view and Catalog(spark).table(view)
+    log_streams.keep_query_outcomes(log_streams.stream_node_logs(spark, sources), sightings, every, name)
+    return log_streams.query_outcomes(sightings).read()
 
 
 def host_memory(spark: SparkSession, source: str, seen: str, target: str, every: str | None = None):

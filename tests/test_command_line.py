@@ -115,3 +115,28 @@ def test_migrating_syncing_and_publishing_new_rows(run):
     assert run("append --source {metric_samples} --target {tmp}/new/samples --columns host") != "0"
     publish = "publish-new --table {metric_samples} --time sample_time --sink {tmp}/out --topic t --members host"
     assert ["sent=0" in run(f"{publish} --as-of 2024-06-01T00:00Z") for _ in range(2)] == [False, True]
+
+
+def test_named_tables_and_views(run, schema):
+    run(f"sql --statement 'SELECT id FROM range(4)' --output {schema}.a")
+    assert run(f"create-and-load --source {schema}.a --target {schema}.b --sort-by id") == "4"
+    assert run(f"append --source {schema}.a --target {schema}.b") == "4"
+    run(f"create-view --name {schema}.total --query 'SELECT count(*) AS n FROM a' --materialized")
+    run(f"exchange --first {schema}.a --second b --second-schema {schema}")
+    assert f"{schema}.c" in run(f"exchange --first {schema}.a --second {schema}.c", status=1)
+    assert run(f"redefine-view --name {schema}.total") == f"{schema}.total"
+    assert "8|" in run(f"sql --statement 'SELECT n FROM {schema}.total'")
+    assert run("settle --no-finish") == "" and "rows_" in run("retired-tables")
+
+
+def test_ordered_topics_baselines_clustering_and_inventories(run):
+    for day in (1, 2):
+        run(f"sql --statement 'SELECT id, 1 AS n FROM range({day}, 4)' --output {{tmp}}/rows")
+        stored = "--baseline {tmp}/baseline --key id --compared n --log {tmp}/log"
+        assert run(f"log-changes --snapshot {{tmp}}/rows --taken-at 2024-05-0{day} {stored}") == str(day - 1)
+    assert "sent=2" in run("publish --table {tmp}/rows --sink topics:{tmp}/t --topic t --members id --key n --order id")
+    assert run("commit-positions --positions {tmp}/positions --group g --read {tmp}/t") == "1"
+    assert run("lag --source topics:{tmp}/t --positions {tmp}/positions --groups g h --output {tmp}/lag")[0] == "2"
+    assert "erp.cdc" in run("latest-times --source {topic_messages} --index {tmp}/index")
+    assert run("cluster --table {tmp}/rows --sort-by id") == "2"
+    assert "rows/data/" in run("inventory --bucket {tmp} --prefix rows/d")
