@@ -4,12 +4,14 @@ A spaced seed hashes only the tokens that a mask selects, so it survives a subst
 Documents and benchmark items are joined on their seeds. Each hit proposes an alignment of the two texts, which is
 then verified token by token. The masks are lossless: no overlap that the rule accepts escapes all of them.
 
-Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing.
+Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing. Null and empty
+texts overlap nothing, and neither does anything in an empty table.
 """
 
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,53 +20,73 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import evaluate_once, with_column_once
 from tallyhouse.llm.documents import BROADCAST_BYTES, KEY, join_verdicts, keyed_texts, lookup_side, text_of
 from tallyhouse.operators.joins import look_up
-from tallyhouse.workspace import pin
+from tallyhouse.workspace import pin, pin_and_measure
 
 # Kana and ideographs are written without spaces, so each is a token of its own.
 _UNSPACED = r"\x{3040}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]++|[{_UNSPACED}]"
 
+# What a seed takes in a broadcast hash table.
+_SEED_BYTES = 88
+
+FILTER_WORDS = 2**20
+"""The size, in 64-bit words, of the Bloom filter that stands in for the seeds of a benchmark too large to broadcast."""
+
+
+def _offsets(mask: str) -> list[int]:
+    return [at for at, bit in enumerate(mask) if bit == "1"]
+
 
 @dataclass(frozen=True)
 class OverlapRule:
     """Two texts overlap if ``window`` aligned positions differ in at most ``substitutions`` tokens.
 
-    Positions beyond either text count as different. An item too short for that must occur whole, and one of fewer
-    than ``min_item_tokens`` tokens may be a common phrase, so :func:`find_short_quotes` reports it apart. In a mask,
-    1 selects a position.
+    Positions beyond either text count as different. A shorter item is one window, with as many substitutions for its
+    length, rounded down. It is seeded with the ``short_masks``, or whole if it may have none. In a mask, 1 selects a
+    position.
+
+    An item of fewer than ``phrase_tokens`` tokens is an everyday phrase, and contaminates nothing, if the corpus shows
+    that: more than ``common_texts`` different texts overlap it, and more than ``common_share`` of all rows.
     """
 
     window: int = 14
     substitutions: int = 3
     masks: Sequence[str] = ("1111011", "10011111", "1110100011", "110100100011")
-    min_item_tokens: int = 8
+    short_masks: Sequence[str] = ("1111", "10111", "11011", "11101")
+    phrase_tokens: int = 8
+    common_texts: int = 20
+    common_share: float = 1e-4
 
     def __post_init__(self):
-        if any(set(mask) - {"0", "1"} or mask != mask.strip("0") or not mask for mask in self.masks):
+        if any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in (*self.masks, *self.short_masks)):
             raise ValueError("a mask is made of 0 and 1, and starts and ends with 1")
-        if min(map(len, self.masks)) > self.min_item_tokens:
-            raise ValueError("no mask fits into the shortest item")
-        placements = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - offsets[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"every mask misses an overlap with substitutions at {replaced}")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        """The positions that each mask selects."""
-        return [[at for at, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+        for length in range(1, self.window + 1):
+            placements = [
+                {start + offset for offset in _offsets(mask)}
+                for mask in self.masks_for(length)
+                for start in range(length - len(mask) + 1)
+            ]
+            for replaced in combinations(range(length), self.substitutions_for(length)):
+                if not any(placement.isdisjoint(replaced) for placement in placements):
+                    raise ValueError(f"every mask misses {length} tokens with substitutions at {replaced}")
+
+    def substitutions_for(self, length: int) -> int:
+        """How many tokens may differ in a window of at most the full length."""
+        return length * self.substitutions // self.window
+
+    def masks_for(self, length: int) -> Sequence[str]:
+        """The masks that find every overlap of such a window."""
+        if length == self.window:
+            return self.masks
+        return self.short_masks if self.substitutions_for(length) else ["1" * length]
 
 
 def _token_hashes(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0), lambda token: F.xxhash64(token))
 
 
-def _seeds(rows: DataFrame, key: Sequence[str], token_hashes: Column, rule: OverlapRule) -> DataFrame:
-    """The ``key``, the token position ``at`` and the ``seed`` for every place where a mask fits."""
+def _seeds(rows: DataFrame, key: Sequence[str], token_hashes: Column, masks: Sequence[str]) -> DataFrame:
+    """The ``key``, the ``mask``'s number, the token position ``at`` and the ``seed`` wherever a mask fits."""
 
     def of_mask(tokens: Column, number: int, offsets: list[int]) -> Column:
         def seed(first: Column, at: Column) -> Column:
@@ -73,22 +95,45 @@ def _seeds(rows: DataFrame, key: Sequence[str], token_hashes: Column, rule: Over
         return F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - offsets[-1], F.lit(0))), seed)
 
     def by_mask(tokens: Column) -> Column:
-        return F.array([of_mask(tokens, number, offsets) for number, offsets in enumerate(rule.offsets)])
+        return F.array([of_mask(tokens, number, _offsets(mask)) for number, mask in enumerate(masks)])
 
-    seeds = rows.select(*key, F.explode(evaluate_once(token_hashes, by_mask)).alias("seeds"))
-    return seeds.select(*key, F.posexplode("seeds").alias("at", "seed"))
+    seeds = rows.select(*key, F.posexplode(evaluate_once(token_hashes, by_mask)).alias("mask", "seeds"))
+    return seeds.select(*key, "mask", F.posexplode("seeds").alias("at", "seed"))
 
 
-def _distinct_items(benchmark: DataFrame, is_wanted: Column) -> DataFrame:
+def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, list[int]]:
+    """The items that have tokens, each with the length of its ``window``, and the lengths that occur."""
     items = with_column_once(benchmark.select("item_id", "text"), "item_tokens", _token_hashes(text_of()))
-    items = items.where(is_wanted).groupBy("item_tokens")
-    return pin(items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.monotonically_increasing_id()))
-
-
-def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule, broadcast_bytes: int) -> DataFrame:
+    items = items.where(F.size("item_tokens") > 0).groupBy("item_tokens").agg(F.min("item_id").alias("item_id"))
+    added = {"item": F.monotonically_increasing_id(), "window": F.least(F.size("item_tokens"), F.lit(rule.window))}
+    items, lengths = pin_and_measure(items.withColumns(added), F.array_join(F.collect_set("window"), " "))
+    return items, sorted(map(int, (lengths or "").split())) or [rule.window]
+
+
+def _likely_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The seeds that pass a Bloom filter of the items' seeds, which has at most ``FILTER_WORDS`` rows."""
+    word = F.pmod("seed", F.lit(FILTER_WORDS))
+    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int((seed >> {shift}) & 63))") for shift in (40, 46, 52)))
+    words = item_seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return seeds.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _hits(docs: DataFrame, items: DataFrame, lengths: list[int], rule: OverlapRule, broadcast_bytes: int) -> DataFrame:
+    """The places where a document and an item have the same seed, under the masks that some item needs."""
+    masks = sorted({mask for length in lengths for mask in rule.masks_for(length)})
+    suiting = [length * len(masks) + masks.index(mask) for length in lengths for mask in rule.masks_for(length)]
+    item_seeds = _seeds(items, ["item", "window"], F.col("item_tokens"), masks)
+    item_seeds = item_seeds.where((F.col("window") * len(masks) + F.col("mask")).isin(suiting))
+    item_seeds, count = pin_and_measure(item_seeds.selectExpr("item", "at AS item_at", "seed"), F.count("*"))
+    seeds = _seeds(docs, KEY, _token_hashes("text"), masks).drop("mask")
+    if count * _SEED_BYTES <= broadcast_bytes:
+        return seeds.join(F.broadcast(item_seeds), "seed")
+    return _likely_hits(seeds, item_seeds).join(item_seeds, "seed")
+
+
+def _alignments(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each shift at which a document and an item share seeds, the stretch of both around those hits."""
-    item_seeds = _seeds(items, ["item"], F.col("item_tokens"), rule).withColumnRenamed("at", "item_at")
-    hits = _seeds(docs, KEY, _token_hashes("text"), rule).join(lookup_side(item_seeds, 24, broadcast_bytes), "seed")
     shift = F.col("shift")
     item_start = F.greatest(F.min("item_at") - rule.window, -shift, F.lit(0))
     return hits.withColumn("shift", F.col("at") - F.col("item_at")).groupBy(*KEY, "item", shift).agg(
@@ -100,7 +145,7 @@ def _alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule, broadcast_
 
 def _verified_overlap(rule: OverlapRule) -> Column:
     """The extent of the windows of an alignment that pass the rule; its fields are null if none does."""
-    needed = F.least(F.size("item_tokens"), F.lit(rule.window - rule.substitutions))
+    needed = F.expr(f"int(`window` - `window` * {rule.substitutions} DIV {rule.window})")
 
     def extent(agreeing: Column) -> Column:
         def if_window_passes(at: Column, rank: Column) -> Column:
@@ -120,6 +165,16 @@ def _verified_overlap(rule: OverlapRule) -> Column:
     return evaluate_once(F.array_compact(F.transform("stretch", position_if_equal)), extent)
 
 
+def _without_common_phrases(overlaps: DataFrame, docs: DataFrame, rule: OverlapRule) -> DataFrame:
+    overlaps, limit = pin(overlaps), max(rule.common_texts, rule.common_share * docs.count())
+    short = overlaps.where(F.col("window") < rule.phrase_tokens).groupBy("item")
+    common = short.agg(F.count_distinct("text_hash").alias("texts")).where(F.col("texts") > limit)
+    common, count = pin_and_measure(common, F.count("*"))
+    if count:
+        warnings.warn(f"benchmark items that are everyday phrases, and so ignored: {count}", stacklevel=3)
+    return overlaps.join(common, "item", "left_anti")
+
+
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -127,64 +182,38 @@ def find_overlaps(
 
     It has the document's ``KEY``, the ``item_id``, the document's tokens from ``first_token`` up to ``end_token``,
     and how many of them are ``matched_tokens``. Items with the same tokens count as the one with the least id, and
-    repeated documents as one. Null and empty texts overlap nothing.
+    repeated documents as one. A warning counts the items that are excused as everyday phrases.
 
-    While the benchmark's seeds fit in ``broadcast_bytes``, only documents with a hit are shuffled. Beyond that the
-    seeds of all documents are, so give a large benchmark as much room as the executors have.
+    The benchmark's seeds are broadcast while they fit in ``broadcast_bytes``. Beyond that a Bloom filter of fixed
+    size is, and only those seeds of the documents that pass it are shuffled.
     """
-    docs, items = keyed_texts(docs), _distinct_items(benchmark, F.size("item_tokens") >= rule.min_item_tokens)
-    alignments = pin(_alignments(docs, items, rule, broadcast_bytes))
+    docs, (items, lengths) = keyed_texts(docs), _distinct_items(benchmark, rule)
+    alignments = pin(_alignments(_hits(docs, items, lengths, rule, broadcast_bytes), rule))
     suspects = join_verdicts(docs, lookup_side(alignments.select(*KEY).distinct(), 16, broadcast_bytes), "left_semi")
     suspects = suspects.dropDuplicates(KEY).select(*KEY, _token_hashes("text").alias("tokens"))
     stretch = F.slice("tokens", F.col("start") + 1, F.col("length"))
     stretches = look_up(alignments, suspects, KEY, "inner").withColumn("stretch", stretch).drop("tokens")
-    verified = stretches.join(items, "item").select(*KEY, "item_id", F.inline(F.array(_verified_overlap(rule))))
-    return verified.where(F.col("matched_tokens").isNotNull())
+    extent = F.inline(F.array(_verified_overlap(rule)))
+    verified = stretches.join(items, "item").select("item", "window", *KEY, "item_id", extent)
+    verified = verified.where(F.col("matched_tokens").isNotNull())
+    if lengths[0] < rule.phrase_tokens:
+        verified = _without_common_phrases(verified, docs, rule)
+    return verified.drop("item", "window")
 
 
-def find_short_quotes(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """A document's ``KEY`` and the ``item_id`` for each item too short for :func:`find_overlaps` that it has whole.
-
-    Items are joined to the documents' runs of tokens of their own length; without such items no document is read.
-    Copies count as one, as they do for overlaps, and an item without tokens is quoted nowhere.
-    """
-    items = _distinct_items(benchmark, F.size("item_tokens").between(1, rule.min_item_tokens - 1))
-    lengths = sorted(items.agg(F.collect_set(F.size("item_tokens"))).first()[0])
-    docs, items = keyed_texts(docs), items.select("item_id", "item_tokens")
-    if not lengths:
-        return docs.limit(0).crossJoin(items).select(*KEY, "item_id")
-
-    def of_length(tokens: Column, length: int) -> Column:
-        starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - length + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: F.slice(tokens, at + 1, length))
-
-    by_length = evaluate_once(_token_hashes("text"), lambda tokens: F.array([of_length(tokens, n) for n in lengths]))
-    runs = docs.select(*KEY, F.explode(by_length).alias("runs")).select(*KEY, F.explode("runs").alias("item_tokens"))
-    items = lookup_side(items, 48 + 16 * F.size("item_tokens"), broadcast_bytes)
-    return runs.join(items, "item_tokens").select(*KEY, "item_id", "item_tokens").distinct().drop("item_tokens")
-
-
-def flag_contaminated(docs: DataFrame, overlaps: DataFrame, short_quotes: DataFrame | None = None) -> DataFrame:
+def flag_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, whether it is ``contaminated``, and by how many of the :func:`find_overlaps`.
 
-    ``matched_tokens`` and ``item_id`` describe its longest overlap, the greatest id winning a tie. Given the
-    result of :func:`find_short_quotes`, ``n_short_quotes`` tells how many short items it has besides.
+    ``matched_tokens`` and ``item_id`` describe its longest overlap, the greatest id winning a tie.
     """
     longest = F.max(F.struct("matched_tokens", "item_id")).alias("longest")
     per_document = overlaps.groupBy(*KEY).agg(F.count("*").alias("n_overlaps"), longest)
-    flagged, quoted = look_up(keyed_texts(docs).select(*KEY), per_document, KEY), []
-    if short_quotes is not None:
-        flagged = look_up(flagged, short_quotes.groupBy(*KEY).agg(F.count("*").alias("n_short_quotes")), KEY)
-        quoted = [F.coalesce("n_short_quotes", F.lit(0)).alias("n_short_quotes")]
-    return flagged.select(
+    return look_up(keyed_texts(docs).select(*KEY), per_document, KEY).select(
         "doc_id",
         F.col("n_overlaps").isNotNull().alias("contaminated"),
         F.coalesce("n_overlaps", F.lit(0)).alias("n_overlaps"),
         F.coalesce("longest.matched_tokens", F.lit(0)).alias("matched_tokens"),
         "longest.item_id",
-        *quoted,
     )
 
 
@@ -193,16 +222,6 @@ def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     return join_verdicts(docs, lookup_side(overlaps.select(*KEY).distinct(), 16), "left_anti")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, drop_short_quotes: bool = False) -> DataFrame:
-    """The rows, unchanged, that overlap no item of ``benchmark``.
-
-    A short item such as "yes" can be in most of a corpus, so documents that only quote short items stay, and a
-    warning counts them, unless ``drop_short_quotes`` is set.
-    """
-    kept = drop_contaminated(docs, find_overlaps(docs, benchmark))
-    quotes = find_short_quotes(kept, benchmark)
-    if drop_short_quotes:
-        return drop_contaminated(kept, quotes)
-    if n_quoting := quotes.select(*KEY).distinct().count():
-        warnings.warn(f"documents kept although they quote a short benchmark item: {n_quoting}", stacklevel=2)
-    return kept
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The rows, unchanged, that overlap no item of ``benchmark``."""
+    return drop_contaminated(docs, find_overlaps(docs, benchmark, rule))

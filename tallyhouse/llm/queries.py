@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import CorpusAlignment
 from tallyhouse.llm.bpe import BytePairCodec, encode_documents
-from tallyhouse.llm.decontamination import find_overlaps, find_short_quotes, flag_contaminated
+from tallyhouse.llm.decontamination import find_overlaps, flag_contaminated
 from tallyhouse.llm.extraction import extract_main_text
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.language_model import score_documents, train_language_model
@@ -67,9 +67,9 @@ def encoded_and_decoded(docs: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it has a passage of the benchmark, of which item, and how many short items."""
+    """For every document, whether it has a passage of the benchmark, and of which item."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
-    return flag_contaminated(docs, find_overlaps(docs, benchmark), find_short_quotes(docs, benchmark))
+    return flag_contaminated(docs, find_overlaps(docs, benchmark))
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ def benchmark(spark, rows):
 
 def overlap_plainly(text, item):
     doc, item = (re.findall(r"[^\W_]+", (own or "").lower()) for own in (text, item))
-    needed = min(11, len(item))
+    window = min(14, len(item))
+    needed = window - window * 3 // 14
     for shift in range(-len(item), len(doc)):
         agreeing = [at for at, token in enumerate(item) if 0 <= at + shift < len(doc) and doc[at + shift] == token]
-        if len(item) >= 8 and any(last - first < 14 for first, last in zip(agreeing, agreeing[needed - 1 :])):
+        if any(last - first < 14 for first, last in zip(agreeing, agreeing[needed - 1 :])):
             return True
     return False
 
@@ -31,7 +32,7 @@ def overlap_plainly(text, item):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**24])
 def test_exactly_the_overlaps_of_a_plain_search_are_found(spark, broadcast_bytes):
     pick = random.Random(0)
-    items = [(number, prose(1_000 + number, length)) for number, length in enumerate([5, 8, 10, 11, 14, 20, 40, 60])]
+    items = [(number, prose(1_000 + number, length)) for number, length in enumerate([*range(1, 16), 20, 40, 60])]
     rows = []
     for number in range(300):
         words, noise = pick.choice(items)[1].split(), pick.choice([0, 0.1, 0.25, 0.4])
@@ -39,8 +40,10 @@ def test_exactly_the_overlaps_of_a_plain_search_are_found(spark, broadcast_bytes
         before, after = (prose(pick.random(), pick.choice([0, 2, 25])) for _ in range(2))
         rows.append((number, " ".join([before, *passage, after])))
     expected = {(doc_id, item_id) for doc_id, text in rows for item_id, item in items if overlap_plainly(text, item)}
-    overlaps = find_overlaps(documents(spark, rows), benchmark(spark, items), broadcast_bytes=broadcast_bytes)
-    assert set(rows_of(overlaps.select("doc_id", "item_id"))) == expected and 50 < len(expected) < 250
+    rule = OverlapRule(phrase_tokens=0)
+    overlaps = find_overlaps(documents(spark, rows), benchmark(spark, items), rule, broadcast_bytes)
+    assert set(rows_of(overlaps.select("doc_id", "item_id"))) == expected
+    assert 50 < len({doc_id for doc_id, _ in expected}) < 250 and {item for _, item in expected} == set(dict(items))
     assert not runs_python(plan_of(overlaps))
 
 
@@ -56,7 +59,7 @@ def test_odd_rows_are_flagged_and_dropped_by_their_own_text(spark):
     clean = odd_rows()
     leaked = [(13, QUESTION), (None, QUESTION), (60, QUESTION), (60, QUESTION), (61, f"{prose(5, 40_000)} {QUESTION}")]
     docs = documents(spark, [*clean, *leaked])
-    overlaps = find_overlaps(docs, benchmark(spark, [(None, QUESTION), (1, None), (2, ""), (3, "one")]))
+    overlaps = find_overlaps(docs, benchmark(spark, [(None, QUESTION), (1, None), (2, ""), (3, "?")]))
     expected = [(doc_id, False, 0, 0, None) for doc_id, _ in clean] + [(i, True, 1, 18, None) for i, _ in leaked]
     assert_rows(flag_contaminated(docs, overlaps), expected)
     kept = drop_contaminated(docs, overlaps)
@@ -70,30 +73,32 @@ def test_empty_tables_overlap_nothing(spark, rows, items):
     assert_rows(drop_contaminated(docs, find_overlaps(docs, benchmark(spark, items))).select("doc_id", "text"), rows)
 
 
-@pytest.mark.parametrize("masks", [("111111",), OverlapRule.masks[:-1], ("0110",), ("1x1",), ("1000000001",)])
+@pytest.mark.parametrize("masks", [("111111",), OverlapRule.masks[:-1], ("0110",), ("1x1",)])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError):
         OverlapRule(masks=masks)
 
 
-def test_report_counts_the_short_items_that_a_document_has_whole(spark, tmp_path):
-    items = [(1, "Who wrote it?"), (2, "who WROTE it"), (3, "a b c d e f g"), (None, "zebra"), (5, "?"), (6, QUESTION)]
-    rows = [(1, "So: who\nwrote it, who wrote it", 1), (2, "Zebra a b c d e f g", 2), (None, "zebra", 1), (4, None, 0)]
-    rows += [(5, "who wrote its zebras a b c d e f", 0), (6, QUESTION, 0), (None, "zebra", 1)]
-    docs = literal_rows(spark, [row[:2] for row in rows], "doc_id bigint, text string")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    literal_rows(spark, items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    report = queries.benchmark_contamination(spark, tmp_path).select("doc_id", "contaminated", "n_short_quotes")
-    assert_rows(report, [(doc_id, text == QUESTION, n_quotes) for doc_id, text, n_quotes in rows])
-    assert not runs_python(plan_of(report))
-
-
-def test_documents_with_short_items_are_counted_or_dropped(spark):
-    docs = documents(spark, [(1, "But who wrote it?"), (2, f"Who wrote it? {QUESTION}"), (3, "Who wrote that?")])
-    items = benchmark(spark, [(1, "Who wrote it"), (2, QUESTION)])
-    with pytest.warns(UserWarning, match="short benchmark item: 1$"):
-        assert_rows(decontamination.without_benchmark(docs, items).select("doc_id"), [(1,), (3,)])
-    assert_rows(decontamination.without_benchmark(docs, items, drop_short_quotes=True).select("doc_id"), [(3,)])
+@pytest.mark.parametrize("masks", [("1000000001",), OverlapRule.short_masks[:-1]])
+def test_masks_that_could_miss_a_short_item_are_refused(masks):
+    with pytest.raises(ValueError):
+        OverlapRule(short_masks=masks)
+
+
+def test_short_items_contaminate_unless_the_corpus_shows_them_to_be_everyday_phrases(spark):
+    eleven, six = " ".join(QUESTION.split()[:11]), "Who wrote the Lusiads and when"
+    leaked = [eleven.replace("rivers", "lakes"), f"So: {six}?", six.replace("wrote", "read"), *["A zebra."] * 30]
+    clean = list(enumerate([*(f"Yes, {prose(seed, 9)}" for seed in range(21)), "Who read the Iliad and when", "zebras"]))
+    items = benchmark(spark, enumerate([eleven, six, "zebra", "yes"]))
+    with pytest.warns(UserWarning, match="ignored: 1$"):
+        kept = decontamination.without_benchmark(documents(spark, [*clean, *enumerate(leaked, 100)]), items)
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_of_a_benchmark_too_large_to_broadcast_only_likely_hits_are_shuffled(spark):
+    items, seeds = (spark.range(*ids).selectExpr("xxhash64(id) AS seed") for ids in ((0, 10**6), (999_000, 1_200_000)))
+    likely = decontamination._likely_hits(seeds, items)
+    assert likely.join(items, "seed").count() == 1_000 and likely.count() < 1_000 + 0.005 * 200_000
 
 
 def test_report_flags_the_sample_documents_that_quote_an_item(spark):
