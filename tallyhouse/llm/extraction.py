@@ -47,7 +47,11 @@ class RepeatRule:
     A block goes if ``covered_share`` of it is covered by passages that ``page_share`` of the pages have. It also
     goes if its slot in the template is that much covered by passages that any two pages have, as rotating adverts
     are. Authors repeat themselves too, so a block that the markup puts inside an article goes only if
-    ``article_page_share`` of the pages, and at least ``min_article_pages``, have it.
+    ``article_page_share`` of the pages, and at least ``min_article_pages``, have it, and only if most of
+    the article stays.
+
+    Near copies repeat their story just as a template repeats its frame. A page is taken for one, and loses nothing to
+    repeats, if these would leave it no headline and less than ``own_share`` of its tokens.
     """
 
     min_tokens: int = 6
@@ -55,6 +59,7 @@ class RepeatRule:
     page_share: float = 0.5
     article_page_share: float = 0.7
     min_article_pages: int = 5
+    own_share: float = 0.15
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,9 +175,16 @@ class _Shard:
         def is_on(pages: float) -> np.ndarray:
             return sums(repeating >= pages, self._offsets) >= rule.covered_share * self._lengths
 
+        def of_page(is_counted: np.ndarray | bool) -> np.ndarray:
+            """For each block, the tokens of the counted blocks on its page."""
+            return sums(self._lengths * is_counted, self._first_blocks)[owners(self._first_blocks)]
+
         in_template = np.isin(slot, template_slots) | is_on(max(2, rule.page_share * n_pages))
         is_everywhere = is_on(max(rule.min_article_pages, rule.article_page_share * n_pages))
         is_kept, text_of_page = ~np.where(self.in_article | (slot == article_slot), is_everywhere, in_template), {}
+        is_kept |= self.in_article & (2 * of_page(self.in_article & is_kept) < of_page(self.in_article))
+        has_headline = of_page(is_kept & [block.is_headline for block in self._blocks]) > 0
+        is_kept |= ~has_headline & (of_page(is_kept) < rule.own_share * of_page(True))
         for blocks, (start, end) in zip(self._distinct, pairwise(self._first_blocks), strict=True):
             kept = compress(blocks, _around_headline(blocks, is_kept[start:end]))
             text_of_page[blocks] = " ".join(block.text for block in kept)
@@ -371,7 +383,9 @@ def extract_main_text(
 
     The text is the kept blocks in page order, joined by one space; it is empty for a null or empty page. Pages
     whose URL is null or has no host form one host. Repeated rows are all returned, and do not make each other
-    boilerplate. A page that is alone on its host loses only what its markup gives away. Other columns are ignored.
+    boilerplate. A page that is alone on its host loses only what its markup gives away. Of slots with equally much text
+    of their own, the one with the least hash holds the articles. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     pages = pages.select(
         F.col("page_id").cast("bigint"), "url", url_host("url").alias("host"), text_of("html").alias("html")

@@ -2,9 +2,10 @@
 
 import re
 import zlib
-from collections import Counter
-from collections.abc import Set
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Set
 from html.parser import HTMLParser
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 # HTML elements: those without content, those that do not break a line, and those that are never main text.
@@ -33,12 +34,20 @@ _FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe""".split()
 )
 
-# Names such as has-sidebar or tag-social say something about an element, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
+# Words that only say where or how a part of a page is laid out. A name with any other word, such as related-work or
+# has-sidebar, does not declare furniture; whether it is some is left to the repeats across its host.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container content form global icons inner item items left link
+    links list main media page panel post posts primary reader right secondary section side site slot top unit user
+    widget wrap wrapper""".split()
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 
+# More text than a byline, a notice or the labels of a form have.
+_STORY_CHARACTERS = 140
+
 _Position = tuple[int, int]
 """The line and column of a start tag."""
 
@@ -71,20 +80,25 @@ class _Element(NamedTuple):
     position: _Position = (0, 0)
 
 
-def _is_declared_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _names_furniture(name: str) -> bool:
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS
+
+
+def _is_declared_furniture(tag: str, attributes: dict[str, str], in_code: bool) -> bool:
     if tag in _FURNITURE or not attributes or tag in ("html", "body"):
         return tag in _FURNITURE
-    names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '') * (tag not in _HEADINGS)}")
+    names = f"{attributes.get('class', '')} {attributes.get('id', '') * (tag not in _HEADINGS)}"
     return (
         "hidden" in attributes
         or attributes.get("role") in _FURNITURE_ROLES
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or any(word.lower() in _FURNITURE_WORDS for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
+        or (not in_code and any(map(_names_furniture, names.split())))
     )
 
 
 class _BlockParser(HTMLParser):
-    """Gathers the ``blocks``, and the elements ``around_hidden_story``: the first hidden article with a headline.
+    """Gathers the ``blocks``, and the elements around the first hidden headline and the longest hidden text.
 
     The elements at ``wrappers`` are not taken for furniture on their own account.
     """
@@ -92,12 +106,20 @@ class _BlockParser(HTMLParser):
     def __init__(self, wrappers: Set[_Position]):
         super().__init__()
         self.blocks: list[tuple[Block, _Element]] = []
-        self.around_hidden_story: Set[_Position] = frozenset()
+        self.around_hidden_headline: Set[_Position] = frozenset()
+        self.around_hidden_text: Set[_Position] = frozenset()
+        self._hidden_length = 0
         self._wrappers, self._open, self._open_tags = wrappers, [_Element()], Counter()
         self._pieces, self._linked, self._holder, self._shallowest = [], 0, None, 0
 
     def _opens_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        return _is_declared_furniture(tag, attributes) and self.getpos() not in self._wrappers
+        in_code = bool(self._open_tags["pre"] or self._open_tags["code"])
+        return _is_declared_furniture(tag, attributes, in_code) and self.getpos() not in self._wrappers
+
+    def _possible_wrappers(self) -> Set[_Position]:
+        """The open elements, unless one of them is furniture beyond doubt."""
+        is_certain = any(self._open_tags[tag] for tag in _NEVER_WRAPPERS & self._open_tags.keys())
+        return frozenset() if is_certain else {outer.position for outer in self._open}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -113,8 +135,11 @@ class _BlockParser(HTMLParser):
         # An article within an article is a comment on it. No wrapper, such as a form, can hide the main element.
         is_comment = tag == "article" and parent.zone == _ARTICLE
         is_furniture = not is_main and (parent.is_furniture or is_comment or self._opens_furniture(tag, attributes))
-        if tag == "h1" and parent.is_furniture and parent.zone == _ARTICLE and not self.around_hidden_story:
-            self.around_hidden_story = {outer.position for outer in self._open if outer.tag not in _NEVER_WRAPPERS}
+        if tag == "h1" and parent.is_furniture and not self.around_hidden_headline:
+            self.around_hidden_headline = self._possible_wrappers()
+        # A heading in a header that the menu follows is the name of the site.
+        while tag == "nav" and self.blocks and self.blocks[-1][1].in_header and not self.blocks[-1][1].zone:
+            self.blocks.pop()
         step = "" if tag in _INLINE else re.sub(r"\d+", "", attributes.get("class", "")) + f"<{tag}>"
         self._open_tags[tag] += 1
         self._open.append(
@@ -142,7 +167,9 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if element.is_furniture or (element.in_header and not (element.heading and element.zone)):
+        if element.is_furniture and len(data.strip()) > self._hidden_length and (wrappers := self._possible_wrappers()):
+            self.around_hidden_text, self._hidden_length = wrappers, len(data.strip())
+        if element.is_furniture or (element.in_header and not (element.heading or element.zone)):
             return
         if self._holder is None and data.strip():
             self._holder, self._shallowest = (element, len(self._open), self._shallowest), len(self._open)
@@ -164,29 +191,59 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-def _read(html: str, wrappers: Set[_Position] = frozenset()) -> tuple[list[Block], Set[_Position]]:
+def _length(found: Iterable[tuple[Block, _Element]]) -> int:
+    return sum(len(block.text) for block, _ in found)
+
+
+def _story(found: list[tuple[Block, _Element]]) -> list[tuple[Block, _Element]]:
+    """Choose between a page's articles and the text around them; beside a story they are teasers or comments."""
+    articles = defaultdict(list)
+    for block, element in found:
+        if block.in_article:
+            articles[element.article].append((block, element))
+    if with_headline := [own for own in articles.values() if any(block.is_headline for block, _ in own)]:
+        return list(chain.from_iterable(with_headline))
+
+    zone = max((element.zone for block, element in found if not block.in_article), default=_UNMARKED)
+    headlines = [(block, element) for block, element in found if block.is_headline]
+    headline = max(reversed(headlines), key=lambda own: own[1].zone, default=None)
+    around = [own for own in found if own[1].zone == zone or own == headline]
+    after_headline = found[found.index(headline) + 1 :] if headline else []
+    opens_story = _length(takewhile(lambda own: not own[0].in_article, after_headline)) >= _STORY_CHARACTERS
+    if opens_story or _length(around) >= max(map(_length, articles.values()), default=0):
+        return around
+    return [own for own in found if own[0].in_article or own == headline]
+
+
+def _parse(html: str, wrappers: Set[_Position] = frozenset()) -> _BlockParser:
     parser = _BlockParser(wrappers)
     # Python refuses to read a number of thousands of digits; any reference beyond Unicode means U+FFFD anyway.
     parser.feed(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     parser.close()
     parser.end_block()
-    zone = max((element.zone for _, element in parser.blocks), default=_UNMARKED)
-    found = [(block, element.article) for block, element in parser.blocks if element.zone == zone]
-    with_headline = {article for block, article in found if block.is_headline}
-    blocks = [block for block, article in found if article in with_headline or not with_headline]
-    return blocks, parser.around_hidden_story
+    return parser
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks that may be main text, with character references decoded and white space made single spaces.
 
-    If a page has text in ``article`` elements, these are its articles with a headline, or else all of them. If it
-    has text in a ``main`` element, they are that. Outside articles, blocks that are mostly links are menus.
+    These are a page's ``article`` elements with a headline. Without such, they are its headline and either its articles
+    or the text around them, or only that in ``main``: the latter if it is longer than any article, or if it follows the
+    headline with more than a few lines. Outside articles, blocks that are mostly links are menus.
 
-    A form around the whole page, or a class such as ``content-sidebar-wrap``, only looks like furniture. It is
-    known by holding an article with the page's only headline and with more text than is found without it.
+    A form around the whole page, or a class such as ``content-sidebar-wrap``, only looks like furniture. It is known
+    by holding the page's only headline and more text than is found without it, or by being all that has a story's
+    length.
     """
-    blocks, wrappers = _read(html)
-    if not wrappers or any(block.is_headline for block in blocks):
-        return blocks
-    return max(blocks, _read(html, wrappers)[0], key=lambda found: sum(len(block.text) for block in found))
+    parser = _parse(html)
+    found = _story(parser.blocks)
+    if not any(block.is_headline for block, _ in found):
+        if parser.around_hidden_headline:
+            unwrapped = _story(_parse(html, parser.around_hidden_headline).blocks)
+            body = [own for own in unwrapped if own[0].in_article or not own[0].is_headline]
+            found = unwrapped if _length(body) > _length(found) else found
+        elif parser.around_hidden_text and _length(found) < _STORY_CHARACTERS:
+            unwrapped = _story(_parse(html, parser.around_hidden_text).blocks)
+            is_marked = any(element.zone for _, element in found)
+            found = unwrapped if _length(unwrapped) >= _STORY_CHARACTERS + _length(found) and not is_marked else found
+    return [block for block, _ in found]

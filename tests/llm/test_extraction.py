@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import offsets_of
-from tallyhouse.llm.extraction import extract_main_text, main_texts, pages_repeating, suffix_array
+from tallyhouse.llm.extraction import RepeatRule, extract_main_text, main_texts, pages_repeating, suffix_array
 from tallyhouse.llm.html_blocks import page_blocks
 from tests.llm.corpus import pages, prose
 from tests.support import assert_rows, data_dir, rows_of, sample_rows
@@ -65,7 +66,7 @@ def test_the_suffix_array_counts_the_pages_of_every_repeat(streams, length):
         ("<title>t</title><p>un<b>bro</b>ken\n\t line<br>two<p>caf&eacute;&nbsp;&#x41;", "unbroken line two café A"),
         ('<p>a <script>x("</p>")</script>b<style>p{}</style><!-- <p>c --><![if x]><noscript>d</noscript>', "a b"),
         ("<header><h1>Site</h1></header><nav>m</nav><p>text<aside>s</aside><form>f</form><footer>f", "text"),
-        ("<p>out<article><header><h1>Title</h1><p>By me</header><p>in <a href=x>link</a></article>", "Title in link"),
+        ("<p>out<article><header><h1>Title</h1><p>Lead</header><p>in <a href=x>it</a></article>", "Title Lead in it"),
         ("<article><p>text<article>a reply</article><div id=userComments><p>more</div>end</article>", "text end"),
         ("<article><h2>Also</h2></article><article><h1>Story</h1>text</article><article>Other</article>", "Story text"),
         ("<form><p>top<main><p>text<ul><li><a href=a>Next</a></ul></main></form>", "text"),
@@ -98,6 +99,76 @@ def test_an_article_loses_only_what_nearly_every_page_has():
     assert found == [body.replace("<p>", " ").strip() for body in bodies]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div><p>{story}</div><article><h2>Also</h2>a teaser</article>", "{story}"),
+        ("<main><h1>Title</h1><p>{story}<article>{story} and more, says a reader</article></main>", "Title {story}"),
+        ("<form><nav>menu</nav><div><p>{story}</div><p class=ad>buy</form>", "{story}"),
+        ("<p>top<div class=content-sidebar-wrap><p>{story}<div class=sidebar>side</div></div>", "top {story}"),
+        ("<div class=content-sidebar-wrap><h1>Title</h1><p>{story}</div>", "Title {story}"),
+        ("<article><section id=related-work>a</section><section id=social-history>b</section></article>", "a b"),
+        ("<article><span class=hljs-comment>a</span> <code><span class='token comment'>b</span></code>", "a b"),
+        ("<header><h1>Title</h1></header><div><p>{story}</div>", "Title {story}"),
+        ("<header><h1>Title</h1></header><p>By me<article><p>{story}</article>", "Title {story}"),
+        ("<header><h1>Site</h1><nav>menu</nav></header><div class=banner><h1>Sale</h1></div><p>{story}", "{story}"),
+        ("<article>Short.</article><div id=comments><p>{story}</div>", "Short."),
+        ("<form><p>Your name<input></form>", ""),
+    ],
+    ids=lambda value: value[:24],
+)
+def test_markup_never_costs_a_page_its_story(page, text):
+    assert texts_of(page.format(story=line(1, 60))) == [text.format(story=line(1, 60))]
+
+
+@pytest.mark.parametrize("copies", [2, 4, 5, 40])
+@pytest.mark.parametrize("frame", ["<article><h1>{}</h1><p>{}<p>{}</article>", "<h1>{}</h1><p>{}<div>{}</div>"])
+def test_any_number_of_near_copies_keep_their_story(copies, frame):
+    blocks = [(line(1, 6), line(2, 150), f"Viewed {number} times") for number in range(copies)]
+    assert texts_of(*(frame.format(*own) for own in blocks)) == list(map(" ".join, blocks))
+
+
+def plainly_cleaned(host, rule):
+    """The removal rule on pages without a headline, by searching every page for every window."""
+    distinct, n = list(dict.fromkeys(host)), rule.min_tokens
+    streams = {page: [token for b in page for token in (b.slot, *b.text.split(), None)] for page in distinct}
+    windows = {page: [own[at : at + n] for at in range(len(own) - n + 1)] for page, own in streams.items()}
+    covers, tokens, repeated = {}, Counter(), Counter()
+    for page in distinct:
+        counts = [sum(window in other for other in windows.values()) for window in windows[page]]
+        of_token = iter([max(counts[max(at - n + 1, 0) : at + 1], default=0) for at in range(len(streams[page]))])
+        covers[page] = [(block, [next(of_token) for _ in range(len(block.text.split()) + 2)]) for block in page]
+        for block, own in covers[page]:
+            tokens[block.slot] += len(own)
+            repeated[block.slot] += sum(count >= 2 for count in own)
+    article_slot = min(tokens, key=lambda slot: (repeated[slot] - tokens[slot], slot))
+
+    def goes(block, own):
+        is_story = block.in_article or block.slot == article_slot
+        least, share = (rule.min_article_pages, rule.article_page_share) if is_story else (2, rule.page_share)
+        is_covered = sum(count >= max(least, share * len(distinct)) for count in own) >= rule.covered_share * len(own)
+        return is_covered or (not is_story and repeated[block.slot] >= rule.covered_share * tokens[block.slot])
+
+    for page in host:
+        kept = [(block, own) for block, own in covers[page] if not goes(block, own)]
+        least_share = 0.5 if page[0].in_article else rule.own_share
+        is_copy = sum(len(own) for _, own in kept) < least_share * len(streams[page])
+        yield " ".join(block.text for block, _ in (covers[page] if is_copy else kept))
+
+
+def test_a_plain_search_removes_the_same_blocks():
+    changed = 0
+    for seed in range(60):
+        pick, host = random.Random(seed), []
+        for _ in range(pick.randrange(1, 14)):
+            seeds = [pick.choice([1, 1, 2, 3, pick.random(), pick.random()]) for _ in range(pick.randrange(1, 7))]
+            body = "".join(f"<p class={pick.choice('aab')}>{line(own, 5 + int(own * 7) % 9)}" for own in seeds)
+            host.append(tuple(page_blocks(f"<article>{body}" if seed % 3 == 0 else body)))
+        assert (texts := main_texts(host)) == list(plainly_cleaned(host, RepeatRule()))
+        changed += texts != [" ".join(block.text for block in page) for page in host]
+    assert changed > 30
+
+
 def test_copies_and_near_copies_do_not_erase_each_other():
     page, text = unmarked_page(0)
     others = [unmarked_page(number)[0] for number in range(1, 12)]
@@ -136,12 +207,14 @@ def test_shards_agree_with_the_whole_host_on_copies_and_at_the_share_limits(spar
     assert_rows(extract_main_text(pages(spark, made), shard_pages=shard_pages), expected)
 
 
-def test_odd_rows_each_get_a_text(spark):
+@pytest.mark.parametrize("shard_pages", [1, 500])
+def test_odd_rows_each_get_a_text(spark, shard_pages):
     long_text = line(1, 200_000)
     made = [(1, None, None, ""), (2, "", "", ""), (None, "::", "<p>a", "a")]
     made += [(4, "http://h/", f"<p>{long_text}", long_text)]
     made += [(5, "http://h/x", f"<p>{line(2)}", line(2))] * 2
-    assert_rows(extract_main_text(pages(spark, [row[:3] for row in made])), [(*row[:2], row[3]) for row in made])
+    found = extract_main_text(pages(spark, [row[:3] for row in made]), shard_pages=shard_pages)
+    assert_rows(found, [(*row[:2], row[3]) for row in made])
     assert_rows(extract_main_text(pages(spark, [])), [])
 
 
