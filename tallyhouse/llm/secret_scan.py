@@ -63,11 +63,15 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key reaches to its end line. One that is cut off has only its header fields and its lines of base64.
+_UP_TO_END_LINE = r"(?:-?[\w+/=:,\s\\])*-----END [A-Z ]{0,31}-----"
+_KEY_LINE = r"(?:\s|\\[nr])+(?:(?:Proc-Type|DEK-Info): [\w,-]+|[A-Za-z0-9+/]{32,}=*|[A-Za-z0-9+/]+=+)"
+
 # The base rules, and the published shapes of common keys and tokens.
 RULES = (
     *BASE_RULES,
     Rule("upper_hex", r"\b[0-9A-F]{32,}\b"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:-?[\w+/=:,\s\\])*(?:-----END [A-Z ]{0,31}-----)?"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_UP_TO_END_LINE}|(?:{_KEY_LINE})*)"),
     # A header without the other two segments is matched and dropped, so that its run is not searched again.
     Rule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{16,})?", group=1),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
@@ -191,7 +195,7 @@ class SecretLedger:
         """Scan what is new, and return every row's ``key`` columns and ``findings``, which may be none.
 
         A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are sorted by their
-        start and then in the order of the rules.
+        start and then in the order of the rules. An empty table gives an empty result.
         """
         self.scan(versions, key)
         rows = versions.select(F.struct(*map(quoted, key)).alias("key"), _blob_id(text_of()).alias("blob_id"))

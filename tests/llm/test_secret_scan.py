@@ -26,6 +26,8 @@ CASES = [
     (f"{HEX[:23]} {HEX[:24]} {ACCESS[:19]} {ACCESS}", [("hex", 24, 48), ("access", 69, 89)]),
     (f"({HEX.upper()})", [("upper_hex", 1, 33)]),
     ("-----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA==\n-----END RSA PRIVATE KEY----- after", [("private_key", 0, 74)]),
+    ("-----BEGIN PRIVATE KEY-----\nis how such a file starts, they say", [("private_key", 0, 27)]),
+    (f"-----BEGIN PRIVATE KEY-----\n{'TWFk' * 16}\nZQ==\nand prose after it", [("private_key", 0, 97)]),
     ("see db://user:madeup@host.example/x", [("url_password", 6, 21)]),
     ("Bearer eyJtYWRlIjoidXAifQ.eyJ0ZXN0IjoxfQ." + "x" * 16, [("bearer", 0, 57), ("web_token", 7, 57)]),
     ("ghp_" + "x" * 36, [("service_token", 0, 40)]),
@@ -47,6 +49,23 @@ def test_findings_reach_every_row_with_the_content(spark, table, broadcast_bytes
     assert_rows(findings, [(doc_id, found) for doc_id, _, found in expected])
 
 
+def test_spans_match_a_scan_from_every_position(spark, table):
+    def plain_spans(text):
+        assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+        for kind, pattern, least in (("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)):
+            at = 0
+            while at < len(text):
+                match = re.compile(pattern, re.ASCII).match(text, at)
+                yield from [(kind, *match.span())] if match and len(match[1]) >= least else []
+                at = match.end() if match else at + 1
+
+    pick, pieces = random.Random(0), ["Token", "api_key", "=", ": '", " ", "é😀", "abc", HEX[:13], ACCESS[:9], ACCESS[4:]]
+    texts = ["".join(pick.choices(pieces, k=40)) for _ in range(300)]
+    expected = [sorted(plain_spans(text), key=lambda span: span[1]) for text in texts]
+    assert_rows(SecretLedger(table(), BASE_RULES).findings(documents(spark, enumerate(texts))), enumerate(expected))
+    assert {kind for spans in expected for kind, _, _ in spans} == {"assign", "access", "hex"}
+
+
 def test_only_unseen_pairs_of_content_and_rule_are_scanned(spark, table):
     key, first = ["path", "version"], [("a", 1, f"pin 4711 {HEX}"), ("b", 1, f"pin 4711 {HEX}"), ("a", 2, "removed")]
     later = history(spark, [*first, ("moved", 3, first[0][2]), ("c", 3, ACCESS)])
