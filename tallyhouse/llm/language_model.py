@@ -1,8 +1,10 @@
 """Training a self-attention language model on a corpus, and scoring documents with it and with word counts.
 
 Both see a text as its words, with A-Z in lower case, followed by an end. The network reads those words as subword
-ids. Every training token is counted and is part of exactly one gradient step: each task trains its own copy of the
-network on its partition, and the copies are averaged after each of a few growing portions of the corpus.
+ids. Every training token is counted and is part of exactly one gradient step: the texts are dealt into shards by their
+hash, each shard trains its own copy of the network, and the copies are averaged after each of a few growing portions of
+the corpus. Shards and the order within them depend on the texts alone, so the model does not depend on how the input is
+partitioned or on the size of the cluster.
 """
 
 import math
@@ -27,6 +29,9 @@ from tallyhouse.workspace import pin, pin_and_measure
 PORTIONS = (1, 7, 56)
 """Relative sizes of the portions. Small first ones let the copies agree on a direction before most of the work."""
 
+SHARD_WORDS = 4_000_000
+"""About how many words one copy of the network learns from. Copies that see far fewer average to a poor model."""
+
 FREQUENT_WORDS, _LONGEST_FREQUENT_WORD = 500_000, 64
 
 SMOOTHING = 0.5
@@ -133,7 +138,11 @@ def _trained_on(
 
 
 def train_language_model(
-    docs: DataFrame, codec: BytePairCodec, portions: Sequence[int] = PORTIONS, learning_rate: float = 0.2
+    docs: DataFrame,
+    codec: BytePairCodec,
+    portions: Sequence[int] = PORTIONS,
+    learning_rate: float = 0.2,
+    shard_words: int = SHARD_WORDS,
 ) -> LanguageModel:
     """Learn from all whole texts, in one epoch. Repeated rows count as often as they occur.
 
@@ -145,7 +154,10 @@ def train_language_model(
     network = AttentionModel.untrained(_subword_counts(words, codec), spelling_order)
     lot, all_pairs = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(sum(portions))), 0
     for number, (first, end) in enumerate(pairwise(accumulate(portions, initial=0)), 1):
-        network, pairs = _trained_on(docs.where(lot.between(first, end - 1)), network, codec, learning_rate / number)
+        shards = math.ceil(words.total * (end - first) / sum(portions) / shard_words) or 1
+        portion = docs.where(lot.between(first, end - 1)).select("text", F.xxhash64("doc_id", "text").alias("place"))
+        dealt = portion.repartitionById(shards, F.pmod("place", F.lit(shards)).cast("int"))
+        network, pairs = _trained_on(dealt.sortWithinPartitions("place"), network, codec, learning_rate / number)
         all_pairs += pairs
     return LanguageModel(codec, words, network._replace(classes=network.classes.with_pairs(all_pairs)))
 

@@ -156,6 +156,13 @@ def test_held_out_text_is_likelier_than_its_shuffled_words(spark, codec):
     assert all(scores[at] > scores[at + 1] / 1.5 for at in range(0, 40, 2))
 
 
+def test_the_model_does_not_depend_on_how_the_input_is_partitioned(spark, codec):
+    docs = documents(spark, [(number, prose(number, 200)) for number in range(300)])
+    one, many = (train_language_model(docs.repartition(n), codec, shard_words=20_000).network for n in (1, 32))
+    assert np.allclose(one.weights, many.weights, atol=1e-5)
+    assert np.array_equal(one.classes.group_share, many.classes.group_share)
+
+
 def test_held_out_sample_documents_are_likelier_than_by_word_counts(spark):
     held_out = queries.language_model_scores(spark, data_dir("sf0.1")).where("held_out")
     score, base_score = held_out.selectExpr("sum(score)", "sum(base_score)").first()
