@@ -31,7 +31,11 @@ _TOKEN = r"[\p{L}\p{N}]++|[^\s\p{L}\p{N}]++"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet. The last limit is in nats per n-gram; ordinary raw text scores about zero."""
+    """What a document must meet. The last limit is in nats per n-gram; ordinary raw text scores about zero.
+
+    The ratio knows junk only by n-grams that the raw corpus has more of than the trusted texts. A kind of junk that
+    makes up less than about one in a hundred documents moves those counts too little, and may pass.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50

@@ -1,10 +1,12 @@
 """Quality figures against plain counting, and verdicts on held-out documents."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
 
+from tallyhouse.functions.columns import literal_rows
 from tallyhouse.llm import queries
 from tallyhouse.llm.quality import (
     SMOOTHING,
@@ -50,8 +52,22 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert_rows(scores, [(1, good), (2, bad)])
 
 
+def test_log_ratios_match_plain_counts_of_hashed_ngrams(spark):
+    texts, buckets = [prose(seed, 10 * seed).replace(" ", " | ", seed % 3 * 9) for seed in range(1, 25)], 97
+    tokens = [re.findall(r"[a-z]+|[^\sa-z]+", text) for text in texts]
+    bigrams = [list(zip(own, [*own[1:], ""], strict=True)) for own in tokens]
+    hashed = literal_rows(spark, set(sum(bigrams, [])), "a string, b string").selectExpr("*", "hash(a)", "hash(a, b)")
+    hashes = {(a, b): both for a, b, *both in rows_of(hashed)}
+    of_text = [[value % buckets for bigram in own for value in hashes[bigram]] for own in bigrams]
+    trusted, raw = Counter(sum(of_text[:8], [])), Counter(sum(of_text, []))
+    ratio = {b: math.log((trusted[b] + SMOOTHING) / (raw[b] * trusted.total() / raw.total() + SMOOTHING)) for b in raw}
+    docs = documents(spark, enumerate(texts))
+    scores = assess_quality(docs, fit_log_ratios(docs.where("doc_id < 8"), docs, buckets))
+    assert_rows(scores.select("doc_id", "log_ratio"), enumerate(sum(map(ratio.get, own)) / len(own) for own in of_text))
+
+
 @pytest.mark.parametrize("n_junk", [0, 20])
-def test_clean_documents_stay_and_junk_goes_whatever_its_share(spark, n_junk):
+def test_clean_documents_stay_and_frequent_junk_goes(spark, n_junk):
     clean = [(number, prose(number, 150)) for number in range(60)]
     junk = [(number, prose(number, 150).replace(" ", " | ")) for number in range(100, 100 + n_junk)]
     docs = documents(spark, [*clean, *junk, (200, None), (201, "too short")])
