@@ -1,10 +1,12 @@
 """Jobs that turn a crawl into training data for language models.
 
 ``warc`` and ``capture_index`` archive pages and ``extraction`` takes their main text. ``quality``, ``simhash``,
-``decontamination``, ``secret_scan``, ``toxicity`` and ``language_model`` judge and clean documents. ``bpe`` and
-``token_files`` turn them into token ids. ``queries`` binds each job to a folder of corpus tables, and ``commands``
-offers each on the command line.
+``jaccard``, ``decontamination``, ``secret_scan``, ``toxicity`` and ``language_model`` judge and clean documents.
+``bpe`` and ``token_files`` turn them into token ids, ``alignment`` lines up those of two tokenizers, and ``whitening``
+decorrelates embeddings. ``queries`` binds each job to a folder of corpus tables, and ``commands`` offers each on the
+command line.
 
 Documents are frames with a ``doc_id`` and a ``text``. Other columns are never read, whatever their names, and
-filters hand them on unchanged. A null text counts as an empty one, and no text is ever cut short.
+filters hand them on unchanged. A null text counts as an empty one, and no text is ever cut short. Every job
+accepts an empty table, and gives no rows for it.
 """

@@ -5,14 +5,19 @@ Tables are paths. Documents have a doc_id and a text; pages have a page_id, a ur
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from fractions import Fraction
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal_rows
-from tallyhouse.llm import bpe, decontamination, extraction, language_model, quality, simhash, toxicity
+from tallyhouse.llm import bpe, decontamination, extraction, language_model, quality, simhash, toxicity, whitening
+from tallyhouse.llm.alignment import CorpusAlignment
+from tallyhouse.llm.jaccard import JaccardJoin, JoinRule
 from tallyhouse.llm.secret_scan import SecretLedger
 from tallyhouse.llm.token_files import Layout, TokenDataset
+from tallyhouse.llm.token_pairs import TokenizerFiles
 from tallyhouse.llm.warc import WebArchive
 from tallyhouse.sources.addresses import readable_table
 from tallyhouse.sources.tables import StoredTable
@@ -55,10 +60,20 @@ def deduplicate(spark: SparkSession, documents: str, max_distance: int = simhash
     return simhash.drop_near_duplicates(docs, simhash.near_duplicate_groups(docs, max_distance=max_distance))
 
 
+def join_similar(
+    spark: SparkSession,
+    documents: str,
+    threshold: Fraction = JoinRule.threshold,
+    shingle_words: int = JoinRule.shingle_words,
+    report: Literal["groups", "link_counts", "links", "membership"] = "groups",
+) -> DataFrame:
+    """Find all documents whose sets of word shingles reach a Jaccard similarity."""
+    return getattr(JaccardJoin(_read(spark, documents), JoinRule(shingle_words, threshold)), report)()
+
+
 def decontaminate(spark: SparkSession, documents: str, benchmark: str) -> DataFrame:
     """Drop documents that have a passage of a benchmark table, which has an item_id and a text."""
-    docs = _read(spark, documents)
-    return decontamination.drop_contaminated(docs, decontamination.find_overlaps(docs, _read(spark, benchmark)))
+    return decontamination.without_benchmark(_read(spark, documents), _read(spark, benchmark))
 
 
 def find_secrets(spark: SparkSession, documents: str, ledger: str, key: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -107,3 +122,21 @@ def write_tokens(
     dataset = TokenDataset(spark, folder)
     dataset.write(_read(spark, documents), tokenizer_file, Layout(end_id, sequence_length))
     return dataset.manifest().agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+
+
+def align_tokenizers(
+    spark: SparkSession,
+    documents: str,
+    byte_level_file: str,
+    piece_file: str,
+    report: Literal["measures", "pair_counts", "groups"] = "measures",
+) -> DataFrame:
+    """Line up the tokens of a byte-level tokenizer with those of a SentencePiece model."""
+    files = TokenizerFiles.read(byte_level_file, piece_file)
+    return getattr(CorpusAlignment(_read(spark, documents), files, keep_groups=report == "groups"), report)()
+
+
+def whiten(spark: SparkSession, embeddings: str, components: int = whitening.COMPONENTS) -> DataFrame:
+    """Project a table of vec_id and embedding on its leading components, each scaled to unit variance."""
+    vectors = _read(spark, embeddings)
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors, components))

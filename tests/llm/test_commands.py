@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.llm import commands
-from tallyhouse.llm.queries import RANK_FILE, SCHEMAS, TOKENIZER_FILE
+from tallyhouse.llm.queries import PIECE_FILE, RANK_FILE, SCHEMAS, TOKENIZER_FILE
 from tallyhouse.llm.token_ids import tokenizer_file
 from tests.llm.corpus import documents, pages, prose
 from tests.support import assert_rows, rows_of
@@ -61,3 +61,14 @@ def test_documents_are_scored_and_tokenized(spark, run, table):
     assert_rows(table("decoded").read().selectExpr("doc_id", "string(decoded)"), rows)
     written = run("write-tokens --documents {tmp}/docs --tokenizer-file {tokenizer} --folder {tmp}/tokens --end-id 2")
     assert int(written) == sum(count + 1 for (count,) in rows_of(table("ids").read().select("n_tokens")))
+
+
+def test_documents_are_joined_and_aligned_and_embeddings_whitened(spark, run, table):
+    table("docs").recreate(documents(spark, [(1, "a b c"), (2, "a b d"), (3, "e")]))
+    run("join-similar --documents {tmp}/docs --threshold 0.5 --shingle-words 1 --output {tmp}/groups")
+    assert_rows(table("groups").read().select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3)])
+    files = f"--byte-level-file {{tokenizer}} --piece-file {tokenizer_file(PIECE_FILE)}"
+    assert run(f"align-tokenizers --documents {{tmp}}/docs {files} --report pair_counts --output {{tmp}}/p")[0] == "5"
+    table("vectors").recreate(spark.range(2).selectExpr("id AS vec_id", "array(double(id)) AS embedding"))
+    run("whiten --embeddings {tmp}/vectors --output {tmp}/white")
+    assert_rows(table("white").read().drop("deviation"), [(0, [-1.0]), (1, [1.0])])
