@@ -30,6 +30,9 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _ALIGNED = """digest binary, copies bigint, n_a bigint, n_b bigint, links array<bigint>, uses array<bigint>,
     groups_sha256 string, groups string"""
 
+# Ids, links and spelled groups take about forty times the room of their text.
+_BYTES_AT_ONCE = 2**20
+
 
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
@@ -65,13 +68,15 @@ class CorpusAlignment:
 
     def __init__(self, docs: DataFrame, files: TokenizerFiles, keep_groups: bool = False):
         spark = docs.sparkSession
-        shared, path = spark.sparkContext.broadcast(tuple(files)), scratch_path(spark, "alignment")
+        shared, path = spark.sparkContext.broadcast({"files": tuple(files)}), scratch_path(spark, "alignment")
 
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pair = None
-            for batch in in_slices(batches):
-                pair = pair or TokenizerPair(TokenizerFiles(*shared.value))
-                yield _align_batch(batch, pair, keep_groups)
+            for batch in in_slices(batches, limit=_BYTES_AT_ONCE):
+                # A worker keeps its copy of a broadcast from task to task, and with it the tokenizers and their memo.
+                if "pair" not in shared.value:
+                    shared.value["pair"] = TokenizerPair(TokenizerFiles(*shared.value["files"]))
+                yield _align_batch(batch, shared.value["pair"], keep_groups)
+                pa.default_memory_pool().release_unused()
 
         distinct = texts(docs).where("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
         distinct.select("*", _digest()).mapInArrow(align, _ALIGNED).write.parquet(path)

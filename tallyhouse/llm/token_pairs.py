@@ -4,7 +4,6 @@ A encodes a space and the text, since B adds that space itself. Byte offsets at
 sequences into groups, and the two tokens that end there are linked.
 """
 
-import json
 import re
 from collections.abc import Sequence
 from itertools import chain
@@ -15,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyhouse.llm.arrays import SPACE, binary_array, flat_bytes, flat_lists, list_array, offsets_of
 
-MEMO_BYTES = 48 * 2**20
+MEMO_BYTES = 16 * 2**20
+
+_CHUNKS_PER_CALL = 1024
 
 ID_BITS = 32
 """A link is one integer: the id of A's token, followed by this many bits with the id of B's."""
@@ -71,9 +72,8 @@ class TokenizerPair:
         self._a.no_padding()
         entries = _byte_level_entries(self._a), _piece_entries(self._b)
         self._entries = [pa.array(own, pa.binary()) for own in entries]
-        settings = json.loads(files.byte_level)
-        splitter = settings["pre_tokenizer"] or {}
-        splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        splitter = self._a.pre_tokenizer
+        splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
         self._words_are_independent = splits_words and not any(re.search(rb"[^ ] ", piece) for piece in entries[1])
         self._chunks = pa.array([], pa.binary())
         self._aligned = self._align(self._chunks)
@@ -112,11 +112,15 @@ class TokenizerPair:
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
     def _encode(self, chunks: pa.BinaryArray) -> tuple[pa.ListArray, pa.ListArray]:
-        strings = chunks.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = (self._a.encode_batch_fast(some, add_special_tokens=False) for some in _in_lots(strings))
-        of_a = [encoding.ids for encoding in chain.from_iterable(encoded)]
-        of_b = self._b.encode([string[1:] for string in strings], num_threads=1) if strings else []
-        return _id_lists(of_a), _id_lists(of_b)
+        """Both libraries keep far more than the ids of what they encode, so they get a few chunks at a time."""
+        strings, of_a, of_b = chunks.view(pa.string()), [_id_lists([])], [_id_lists([])]
+        for first in range(0, len(strings), _CHUNKS_PER_CALL):
+            some = strings.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encoding = self._a.encode(some, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            of_a.append(list_array(np.array(encoding.ids, np.int64), offsets))
+            of_b.append(_id_lists(self._b.encode([string[1:] for string in some], num_threads=1)))
+        return pa.concat_arrays(of_a), pa.concat_arrays(of_b)
 
     def _align(self, chunks: pa.BinaryArray) -> pa.StructArray:
         sides, is_faithful = self._encode(chunks), np.ones(len(chunks), bool)
@@ -136,7 +140,3 @@ class TokenizerPair:
 
 def _joined(strings: pa.StringArray, offsets: np.ndarray, separator: str) -> pa.StringArray:
     return pc.binary_join(list_array(strings, offsets), separator)
-
-
-def _in_lots(strings: list[str], size: int = 4096) -> list[list[str]]:
-    return [strings[first : first + size] for first in range(0, len(strings), size)]
