@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted lexicon, matched by one Aho-Corasick pass over each whole text.
 
-Texts and terms are first folded, so that look-alike letters, invisible characters, and digits or symbols
+Texts and terms are first folded, so that look-alike letters, accents, invisible characters, and digits or symbols
 in place of letters hide nothing. Matches inside an exception phrase do not count. The weights that remain are
 divided by the text's length, and a logistic curve turns that density into a probability.
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import in_slices
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side, texts
 from tallyhouse.llm.simhash import shingle_hashes
+from tallyhouse.workspace import pin
 
 MAX_EXAMPLES = 50_000
 
@@ -55,10 +56,14 @@ _LOOK_ALIKES = {
     "x": "хχ",
     "y": "у",
 }
-_SYMBOL_LETTERS = {"@": "a", "$": "s", "!": "i"}
+# Greek capitals that look like another Latin letter than their lower case does.
+_CAPITAL_LOOK_ALIKES = str.maketrans("ΖΗΝΥ", "zhny")
+_SYMBOL_LETTERS = str.maketrans("@$!", "asi")
 
-# A whole number is no word. A lone symbol is a letter if one follows it; an exclamation mark must also follow one.
-_NUMBER_OR_SYMBOL = re.compile(r"[0-9@$!](?:(?<=\b[0-9])[0-9]*+(?![\w@$])|(?<=[@$])(?<![@$].)(?=\w)|(?<=\w!)(?=[a-z]))")
+# A whole number is no word. Symbols are letters if a letter follows them; an exclamation mark must also follow one.
+_NUMBER_OR_SYMBOL = re.compile(
+    r"[0-9@$!](?:(?<=\b[0-9])[0-9]*+(?![\w@$])|(?<=[@$])(?<![@$].)[@$]*+(?=\w)|(?<=\w!)(?=[a-z]))"
+)
 
 _STEM_LENGTHS, _LONGEST_TERM = range(3, 9), 40
 
@@ -75,15 +80,15 @@ class _Folding(dict):
     _LATIN = str.maketrans({alike: letter for letter, alikes in _LOOK_ALIKES.items() for alike in alikes})
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKC", chr(code)).lower().translate(self._LATIN)
+        parts = unicodedata.normalize("NFKD", chr(code)).translate(_CAPITAL_LOOK_ALIKES).lower().translate(self._LATIN)
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
         self[code] = "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in visible)
         return self[code]
 
     def words(self, text: str) -> list[str]:
-        """The folded words of a text. An accent stays where it makes a letter of some alphabet."""
-        spelled = _NUMBER_OR_SYMBOL.sub(lambda match: _SYMBOL_LETTERS.get(match[0], " "), text)
-        return unicodedata.normalize("NFC", spelled).translate(self).split()
+        """The folded words of a text."""
+        spelled = _NUMBER_OR_SYMBOL.sub(lambda at: " " if at[0].isdigit() else at[0].translate(_SYMBOL_LETTERS), text)
+        return spelled.translate(self).split()
 
 
 @dataclass(frozen=True)
@@ -155,7 +160,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
     """Every row's ``doc_id``, ``score`` from 0 to 1, ``n_matches`` and ``density``, without a shuffle.
 
     A null or empty text gets the score of any text without matches. The score depends on the text alone, so
-    repeated rows get the same one, and a null id stays null.
+    repeated rows get the same one, and a null id stays null. An empty table gives an empty result.
     """
     odds = F.exp(-lexicon.intercept - lexicon.slope * F.sqrt(F.greatest("density", F.lit(0.0))))
     return _measured(texts(docs), lexicon).select("doc_id", (1 / (1 + odds)).alias("score"), "n_matches", "density")
@@ -185,7 +190,8 @@ def _independent_examples(docs: DataFrame, labels: DataFrame, max_examples: int)
     signed = examples.mapInArrow(sign, schema)
     for name in min_hashes:
         signed = signed.groupBy(name, "toxic").agg(F.min(F.struct("*")).alias("first")).select("first.*")
-    return join_verdicts(docs, lookup_side(signed.select(*KEY, "toxic"), 24), "inner").select("toxic", "text")
+    chosen = join_verdicts(docs, lookup_side(signed.select(*KEY, "toxic"), 24), "inner")
+    return pin(chosen.select("toxic", "text").distinct())
 
 
 def _term_votes(examples: DataFrame) -> DataFrame:

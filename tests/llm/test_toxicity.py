@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 
 import pytest
@@ -41,6 +42,38 @@ def test_disguised_terms_match_and_exceptions_do_not(spark):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_doubled_symbols_greek_capitals_and_accents_hide_nothing(spark):
+    disguised = ["a$$hole", "@$$hole", "MOROΝ", "SΗUT UP", "KILL ΥOURSELF", "idíot", "moro\u0301n"]
+    scored = score_toxicity(documents(spark, enumerate([*disguised, "US$ 5, $$$ and more"])))
+    assert_rows(scored.select("doc_id", "n_matches"), enumerate([1] * len(disguised) + [0]))
+
+
+def test_the_automaton_agrees_with_trying_every_term_at_every_word(spark):
+    def length_if_at(term, words):
+        is_there = re.match(re.escape(term).replace(r"\*", r"\w*") + r"\b", " ".join(words))
+        return len(term.split()) if is_there else 0
+
+    def plain_weights(words):
+        excused = [(at, at + length_if_at(own, words[at:])) for at in range(len(words)) for own in LEXICON.exceptions]
+        for at in range(len(words)):
+            ends = {term: at + n for term in LEXICON.weights if (n := length_if_at(term, words[at:]))}
+            counted = [term for term, end in ends.items() if not any(a <= at and end <= b for a, b in excused)]
+            yield from sorted(map(LEXICON.weights.get, counted))[-1:]
+
+    pick, vocabulary = random.Random(0), "idiot idiots loser losers ass class trash talk can cans the".split()
+    texts = [pick.choices(vocabulary, k=pick.randrange(30)) for _ in range(300)]
+    weights = [list(plain_weights(words)) for words in texts]
+    expected = [(n, len(weights[n]), sum(weights[n]) / (len(words) + PRIOR_WORDS)) for n, words in enumerate(texts)]
+    assert_rows(score_toxicity(documents(spark, enumerate(map(" ".join, texts))), LEXICON).drop("score"), expected)
+
+
+def test_a_repeated_row_votes_once(spark):
+    rows = [(n, f"{prose(n, 60)} {'grxx' * (n < 10)} {'harmless' * (n == 0)}") for n in range(60)]
+    known = labels(spark, [(n, int(n < 10)) for n in range(60)])
+    learned = learn_lexicon(documents(spark, rows + rows[:1] * 50), known, start=Lexicon({})).weights
+    assert "grxx" in learned and not any(term.startswith("harm") for term in learned)
+
+
 def test_odd_rows_are_scored_whole_and_by_length(spark):
     rows = [*odd_rows(), (70, f"{prose(3, 60_000)} idiot"), (71, "idiot")]
     verdicts = score_toxicity(documents(spark, rows), LEXICON).selectExpr("doc_id", "n_matches", "score >= 0.5")
