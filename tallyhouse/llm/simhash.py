@@ -16,7 +16,7 @@ from tallyhouse.llm.arrays import flat_bytes, in_slices, offsets_of, owners, spa
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side
 from tallyhouse.llm.vantage import close_pairs
-from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.joins import look_up, without_match
 from tallyhouse.workspace import pin, pin_and_measure
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
@@ -69,7 +69,8 @@ def near_duplicate_groups(
     """Every row's ``KEY`` and ``fingerprint``, its group's least fingerprint ``root``, and its ``component_id``.
 
     That is the least id in the group, or null if all of its ids are. Null, empty and blank texts have the
-    fingerprint zero, which links like any other. Repeated rows are all returned, in the same group.
+    fingerprint zero, which links like any other. Repeated rows are all returned, in the same group. An empty table
+    gives an empty result.
     """
     rows = pin(fingerprint_documents(docs, shingle_words))
     classes = pin(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
@@ -87,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "doc_id")
     leaders = leaders.agg(F.min("text_hash").alias("text_hash"), (F.count("*") > 1).alias("is_tied"))
     leaders, ties = pin_and_measure(leaders, F.count_if("is_tied"))
-    kept = join_verdicts(docs, leaders.where("NOT is_tied").select(*KEY).hint("shuffle_hash"), "left_semi")
+    losers = without_match(groups.select(*KEY).distinct(), leaders.where("NOT is_tied"), KEY)
+    kept = join_verdicts(docs, lookup_side(losers, 16), "left_anti")
     if not ties:
         return kept
     tied = join_verdicts(docs, lookup_side(leaders.where("is_tied"), 32), "inner")

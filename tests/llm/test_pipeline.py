@@ -1,5 +1,7 @@
 """The stages together. The documents, the benchmark and the password are made up for the tests."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ import corpus_pipeline
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.llm.queries import SCHEMAS
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 CLEAN = [(number, prose(number, 200)) for number in range(100, 160)]
 
@@ -50,4 +52,12 @@ def test_a_stage_hands_on_odd_rows_with_all_their_columns(spark, tmp_path, name,
     result = stage(spark, docs, write_tables(spark, tmp_path, []))
     rows = rows_of(result)
     assert result.dtypes == docs.dtypes and set(rows) <= set(rows_of(docs))
-    assert {row[:2] for row in rows} >= set(CLEAN)
+    gone = {"quality_rules": range(11), "simhash_near_dedup": (1, 2)}.get(name, ())
+    staying = [row for row in [*CLEAN, *odd_rows(2_000)] if row[0] not in gone]
+    assert_rows(result.select("doc_id", "text"), set(staying) if name == "simhash_near_dedup" else staying)
+
+
+def test_the_last_stage_encodes_every_odd_row(spark):
+    encoded = corpus_pipeline.encode(spark, documents(spark, odd_rows(2_000)), "")
+    expected = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in odd_rows(2_000)]
+    assert_rows(encoded.select("doc_id", "decoded_sha256"), expected)
