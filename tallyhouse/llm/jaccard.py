@@ -26,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_array, flat_bytes, in_slices, list_array
+from tallyhouse.llm.arrays import binary_array, flat_bytes, in_slices, list_array, offsets_of
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side, texts
 from tallyhouse.llm.shingle_sets import differing_bits, folded, overlap, scramble, set_ids, shingle_sets, signature
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import pin, pin_and_measure
 
-_POSTING = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("band", "<u2")])
+_POSTING = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("band", "<u2"), ("leads", "?")])
 
 _SEATS = "cell bigint, set_id bigint"
 
@@ -60,6 +60,10 @@ class JoinRule:
         """How many of a set's shingles, in any order that all sets share, hold one of every linked set's."""
         return size - math.ceil(self.threshold * size) + 1
 
+    def leading_length(self, size: int) -> int:
+        """How many of them are enough for the linked sets that are at least as large."""
+        return size - math.ceil(2 * self.threshold / (1 + self.threshold) * size) + 1
+
     @cached_property
     def band_starts(self) -> np.ndarray:
         """The least size of each band. Linked sets lie in the same band or in neighbouring ones."""
@@ -127,26 +131,28 @@ def _prefix(shingles: np.ndarray, length: int, common: np.ndarray, counts: np.nd
 def _in_two_bands(postings: np.ndarray) -> pa.Table:
     """Each posting's seat in the cell of its shingle and band, and in that of the next band."""
     cells = [scramble(postings["shingle"] + scramble(postings["band"] + np.uint64(step))) for step in (0, 1)]
-    return pa.table({"cell": np.concatenate(cells).view(np.int64), "set_id": np.tile(postings["set_id"], 2)})
+    twice = {name: np.tile(postings[name], 2) for name in ("set_id", "leads")}
+    return pa.table({"cell": np.concatenate(cells).view(np.int64), **twice})
 
 
 def _shared_seats(shard: pa.Table) -> pa.Table:
-    """The seats of one shard of postings, without those of a rare shingle that only one set has.
+    """The seats of one shard of postings, without the cells of a rare shingle that has one set or leads in none.
 
     The cell of a rare shingle is whole here. It is named after its sets, so that near copies share one cell and not
     one for each shingle.
     """
     postings = flat_bytes(shard["postings"].combine_chunks())[0].view(_POSTING)
     if shard["is_common"][0].as_py():
-        return _in_two_bands(postings)
+        return _in_two_bands(postings).drop_columns("leads")
     order = np.argsort(np.ascontiguousarray(postings["shingle"]))
     is_tied = np.diff(postings["shingle"][order]) == 0
     repeated = postings[order[np.append(is_tied, False) | np.append(False, is_tied)]]
-    seats = _in_two_bands(repeated).group_by(["cell", "set_id"], use_threads=False).aggregate([])
+    seats = _in_two_bands(repeated).group_by(["cell", "set_id"], use_threads=False).aggregate([("leads", "any")])
     _, cell, sizes = np.unique(seats["cell"].to_numpy(), return_inverse=True, return_counts=True)
     sets, names = seats["set_id"].to_numpy(), np.zeros(len(sizes), np.int64)
     np.add.at(names, cell, sets)
-    return pa.table({"cell": names[cell], "set_id": sets}).filter(sizes[cell] > 1)
+    is_needed = (sizes > 1) & (np.bincount(cell, seats["leads_any"].to_numpy()) > 0)
+    return pa.table({"cell": names[cell], "set_id": sets}).filter(is_needed[cell])
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], rule: JoinRule) -> Iterator[_Tile]:
@@ -251,6 +257,8 @@ class JaccardJoin:
                 postings["shingle"] = posted = np.concatenate(prefixes)
                 postings["set_id"] = posters = np.repeat(list(sets), lengths)
                 postings["band"] = np.repeat(np.searchsorted(rule.band_starts, sizes, "right"), lengths)
+                leading_ends = offsets_of(lengths)[:-1] + list(map(rule.leading_length, sizes))
+                postings["leads"] = np.arange(len(postings)) < np.repeat(leading_ends, lengths)
                 is_common = np.append(common, np.uint64(0))[np.searchsorted(common, posted)] == posted
                 key = (np.where(is_common, posters, scramble(posted).view(np.int64)) % shards) * 2 + is_common
                 by_key = np.argsort(key, kind="stable")
@@ -322,8 +330,8 @@ class JaccardJoin:
             for sets in filter(None, (_distinct_sets(batch, rule) for batch in in_slices(batches))):
                 yield pa.record_batch({"set_id": list(sets), "shingles": [own.tobytes() for own in sets.values()]})
 
-        holders = self._rows.join(wanted.select("set_id"), "set_id", "left_semi").groupBy("set_id")
-        holders = holders.agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
+        holders = self._rows.groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("first"))
+        holders = holders.join(wanted.select("set_id").distinct(), "set_id").select("first.*")
         held = texts(join_verdicts(self._docs, lookup_side(holders, 16), "left_semi")).select("text")
         return pin(held.mapInArrow(shingle, "set_id bigint, shingles binary")).dropDuplicates(["set_id"])
 
