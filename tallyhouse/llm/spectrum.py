@@ -42,7 +42,9 @@ def count_above(matrix: np.ndarray, shift: float) -> int:
         # A pivot of two rows always has one eigenvalue of each sign.
         positive += int(size == 2 or block[0, 0] > 0)
         if below.any():
-            rest -= below @ np.linalg.solve(block, below.T)
+            # The choice of pivots relies on symmetry, which rounding would not keep.
+            update = below @ np.linalg.solve(block, below.T)
+            rest -= (update + update.T) / 2
     return positive
 
 

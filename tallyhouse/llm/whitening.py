@@ -168,7 +168,11 @@ def _moments(points: DataFrame, width: int, view: Callable[[np.ndarray], np.ndar
 
 
 def fit_whitening(
-    embeddings: DataFrame, components: int = COMPONENTS, grid: int = GRID, key: str = "vec_id", vector: str = "embedding"
+    embeddings: DataFrame,
+    components: int = COMPONENTS,
+    grid: int = GRID,
+    key: str = "vec_id",
+    vector: str = "embedding",
 ) -> Whitening:
     """Fit the leading components to the distinct points ``floor(grid * vector)``. Ties get orthogonal components."""
     points, width = _distinct_points(_vectors(embeddings, key, vector), grid)

@@ -88,7 +88,8 @@ def test_masks_that_could_miss_a_short_item_are_refused(masks):
 def test_short_items_contaminate_unless_the_corpus_shows_them_to_be_everyday_phrases(spark):
     eleven, six = " ".join(QUESTION.split()[:11]), "Who wrote the Lusiads and when"
     leaked = [eleven.replace("rivers", "lakes"), f"So: {six}?", six.replace("wrote", "read"), *["A zebra."] * 30]
-    clean = list(enumerate([*(f"Yes, {prose(seed, 9)}" for seed in range(21)), "Who read the Iliad and when", "zebras"]))
+    agreeing = [f"Yes, {prose(seed, 9)}" for seed in range(21)]
+    clean = list(enumerate([*agreeing, "Who read the Iliad and when", "zebras"]))
     items = benchmark(spark, enumerate([eleven, six, "zebra", "yes"]))
     with pytest.warns(UserWarning, match="ignored: 1$"):
         kept = decontamination.without_benchmark(documents(spark, [*clean, *enumerate(leaked, 100)]), items)

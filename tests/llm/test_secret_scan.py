@@ -52,14 +52,16 @@ def test_findings_reach_every_row_with_the_content(spark, table, broadcast_bytes
 def test_spans_match_a_scan_from_every_position(spark, table):
     def plain_spans(text):
         assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-        for kind, pattern, least in (("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)):
+        rules = ("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)
+        for kind, pattern, least in rules:
             at = 0
             while at < len(text):
                 match = re.compile(pattern, re.ASCII).match(text, at)
                 yield from [(kind, *match.span())] if match and len(match[1]) >= least else []
                 at = match.end() if match else at + 1
 
-    pick, pieces = random.Random(0), ["Token", "api_key", "=", ": '", " ", "é😀", "abc", HEX[:13], ACCESS[:9], ACCESS[4:]]
+    pick = random.Random(0)
+    pieces = ["Token", "api_key", "=", ": '", " ", "é😀", "abc", HEX[:13], ACCESS[:9], ACCESS[4:]]
     texts = ["".join(pick.choices(pieces, k=40)) for _ in range(300)]
     expected = [sorted(plain_spans(text), key=lambda span: span[1]) for text in texts]
     assert_rows(SecretLedger(table(), BASE_RULES).findings(documents(spark, enumerate(texts))), enumerate(expected))

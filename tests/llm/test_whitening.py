@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.functions.columns import literal_rows
@@ -33,6 +33,7 @@ def test_inertia_counts_match_the_spectrum(entries, shift):
 
 
 @settings(deadline=None, max_examples=300)
+@example([0.0, 0.0, 1e-9], 14)
 @given(
     st.lists(st.sampled_from([0.0, 1e-9, 0.5, 1.0, 1 + 1e-13, 1 + 1e-7, 2.0, 1e6]), min_size=1, max_size=9),
     st.integers(0, 50),
