@@ -106,6 +106,11 @@ def describe(spark: SparkSession, table: str) -> DataFrame:
     return loading.describe_table(StoredTable(spark, table))
 
 
+def profile(spark: SparkSession, table: str) -> DataFrame:
+    """Show any table's columns with their types and numbers of nulls, such as those that a load has inferred."""
+    return loading.profile_columns(_read(spark, table))
+
+
 def migrate(spark: SparkSession, source: str, destination: str, tables: Sequence[str]) -> DataFrame:
     """Recreate stored tables in another folder, each with its rows and its whole definition."""
     return loading.migrate_tables(spark, source, destination, tables)

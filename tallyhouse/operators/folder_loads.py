@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.functions.casts import Numbers
 from tallyhouse.functions.columns import data_type
 from tallyhouse.operators.conform import Target, conform
-from tallyhouse.operators.inference import column_names, infer_schema
+from tallyhouse.operators.inference import column_names, infer_schema, without_markers
 from tallyhouse.operators.joins import without_match
 from tallyhouse.sources import csv_files, workbooks
 from tallyhouse.sources.objects import Listing
@@ -85,7 +85,7 @@ def _with_inferred_types(listing: Listing, kind: _Format, min_share: float) -> D
     names = column_names(listing.headers(kind.suffix, kind.header_of))
     records = pin(kind.records(listing, StructType([StructField(name, StringType()) for name in names])))
     schema = infer_schema(records, names, [*kind.origin, "unconverted"], min_share)
-    return _typed(records, schema, Numbers.EXACT).drop("cells")
+    return _typed(without_markers(records, schema), schema, Numbers.EXACT).drop("cells")
 
 
 def _rejects(records: DataFrame, listing: Listing) -> DataFrame:

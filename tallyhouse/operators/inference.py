@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import EmptyDataError, SchemaMismatchError
 from tallyhouse.functions.casts import strict_cast
@@ -16,6 +16,9 @@ from tallyhouse.functions.columns import data_type
 
 MAX_COLUMNS = 16_384
 
+# What exporters write for a missing value. Only in a column of text is it taken as it stands.
+MISSING_MARKERS = ("NA", "N/A", "NULL", "NaN", "None")
+
 _PLAIN_NUMBER = r"^[+-]?(0|[1-9]\d*)(?:\.(\d+))?\z"
 
 
@@ -72,7 +75,8 @@ def infer_schema(
 
     A ``min_share`` below 1 settles for a type that holds that share of them, so a few slips do not make it text.
     """
-    cells = records.select(F.posexplode("cells").alias("position", "cell")).where(F.col("cell").isNotNull())
+    cells = records.select(F.posexplode("cells").alias("position", "cell"))
+    cells = cells.where(~F.col("cell").isin(*MISSING_MARKERS))
     digits, scale = (F.max(F.length(F.regexp_extract("cell", _PLAIN_NUMBER, part))) for part in (1, 2))
     kinds = cells.groupBy("position", _kind_of(F.col("cell")).alias("kind"))
     profiles = defaultdict(list)
@@ -80,3 +84,13 @@ def infer_schema(
         profiles[profile.position].append(profile)
     types = (data_type(_choose_type(profiles[position], min_share)) for position in range(len(names)))
     return StructType(list(map(StructField, _distinguishable(names, reserved), types)))
+
+
+def without_markers(records: DataFrame, schema: StructType) -> DataFrame:
+    """The records with null in place of the ``MISSING_MARKERS`` in all ``cells`` whose field is not text."""
+    is_typed = F.lit([not isinstance(field.dataType, StringType) for field in schema])
+
+    def cleared(cell: Column, at: Column) -> Column:
+        return F.when(~(F.get(is_typed, at) & cell.isin(*MISSING_MARKERS)), cell)
+
+    return records.withColumn("cells", F.transform("cells", cleared))

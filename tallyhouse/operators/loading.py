@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from enum import StrEnum
+from itertools import starmap
 from typing import Literal, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -200,6 +201,17 @@ def describe_table(table: StoredTable) -> DataFrame:
     return table.read(version).agg(F.array(*map(described, version.schema)).alias("all")).select(F.inline("all"))
 
 
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Each column's place, name and type, and its numbers of rows and nulls, from one pass."""
+
+    def profiled(place: int, field: StructField) -> Column:
+        facts = {"column_no": place, "column_name": field.name, "column_type": field.dataType.simpleString()}
+        counts = F.count("*").alias("row_count"), F.count_if(column(field.name).isNull()).alias("null_count")
+        return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()), *counts)
+
+    return rows.agg(F.array(*starmap(profiled, enumerate(rows.schema, 1))).alias("all")).select(F.inline("all"))
+
+
 def extract_and_load(
     database: Database, query: str, values: Values, target: StoredTable, split_by: str | None = None
 ) -> int:

@@ -217,7 +217,8 @@ WITH relations AS (
     SELECT exported_at, database_name, schema_name, rel_name, rel_oid,
            to_json([relkind, owner_name, view_text, rel_comment]) AS definition
     FROM catalog_relations
-    QUALIFY row_number() OVER (PARTITION BY exported_at, database_name, schema_name, rel_name ORDER BY rel_oid DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY exported_at, database_name, schema_name, rel_name ORDER BY rel_oid DESC) = 1),
 exports AS (
     SELECT exported_at, lead(exported_at) OVER (ORDER BY exported_at) AS successor FROM relations GROUP BY exported_at),
 old AS (SELECT * REPLACE (successor AS exported_at) FROM relations JOIN exports USING (exported_at))

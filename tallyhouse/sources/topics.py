@@ -46,7 +46,7 @@ class SeekableTopics(Protocol):
         """Each partition that has messages, with its ``first_offset``, ``last_offset`` and ``last_time``."""
 
     def seek(self, wanted: DataFrame) -> DataFrame:
-        """The ``msg_offset`` and ``broker_time`` of the first message, if any, from a partition's ``next_offset`` on."""
+        """The ``msg_offset`` and ``broker_time`` of the first message, if any, from each ``next_offset`` on."""
 
 
 class TopicSink(Protocol):

@@ -110,6 +110,7 @@ def test_migrating_syncing_and_publishing_new_rows(run):
     run("create-and-load --source {metric_samples} --target {tmp}/old/samples --sort-by host")
     assert "the source" in run("migrate --source {tmp}/old --destination {tmp}/new --tables samples absent")
     assert "sample_value" in run("describe --table {tmp}/new/samples")
+    assert "double" in run("profile --table {metric_samples}")
     assert "missing" in run("statuses --tables {tmp}/new/samples {tmp}/new/absent")
     assert "added" in run("sync-bucket --source {tmp}/new --target {tmp}/copy")
     assert run("append --source {metric_samples} --target {tmp}/new/samples --columns host") != "0"

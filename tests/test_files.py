@@ -372,3 +372,9 @@ def test_a_sync_writes_only_new_and_changed_objects(spark, tmp_path):
     assert (target / "d/same").stat().st_ino == untouched
     again = sync_bucket(spark, Bucket(f"file:{source}"), target, "d/")
     assert_rows(again, [*((key, "unchanged") for key in actions), ("d/old", "target_only")])
+
+
+def test_markers_of_missing_values_do_not_turn_a_column_into_text(table, tmp_path):
+    folder = lay_out(tmp_path / "in", {"a.csv": b"n,day,country\n1,N/A,NA\nNULL,2024-05-01,DE\n"})
+    load_csv_folder(folder, "", None, table(), table("bad"))
+    assert_rows(table().read().drop("object_key"), [(1, None, "NA", None), (None, date(2024, 5, 1), "DE", None)])

@@ -54,5 +54,6 @@ def test_an_inventory_counts_every_object_under_each_of_its_folders(spark):
     bucket = stand_in(["top", "a/b/one", "a/b/two ё", "a//c", "a/marker/"])
     expected = [("", 0, 4, 1, 23, 9), ("a/", 1, 3, 0, 20, 9), ("a/b/", 2, 2, 2, 16, 9), ("a//", 2, 1, 1, 4, 4)]
     assert_rows(take_inventory(spark, bucket, page_size=2), expected)
-    assert_rows(take_inventory(spark, bucket, "a/b/o"), [("", 0, 1, 0, 7, 7), ("a/", 1, 1, 0, 7, 7), ("a/b/", 2, 1, 1, 7, 7)])
+    only_one = [("", 0, 1, 0, 7, 7), ("a/", 1, 1, 0, 7, 7), ("a/b/", 2, 1, 1, 7, 7)]
+    assert_rows(take_inventory(spark, bucket, "a/b/o"), only_one)
     assert_rows(take_inventory(spark, bucket, "nothing"), [])

@@ -124,8 +124,8 @@ def test_a_change_recreates_its_dependents_in_order_and_nothing_else(spark, cata
 
 def test_a_refused_or_stopped_change_leaves_everything_as_it_was(catalog, schema, stack, monkeypatch):
     before = stack()
-    impossible = {"SELECT 1 AS other": "stored", "SELECT 5 AS id": "a_top", "SELECT id FROM stored": "itself", "(": "base"}
-    for query, reason in impossible.items():
+    impossible = {"SELECT 1 AS other": "stored", "SELECT 5 AS id": "a_top", "SELECT id FROM stored": "itself"}
+    for query, reason in [*impossible.items(), ("(", "base")]:
         with pytest.raises(RejectedVersionError, match=reason):
             redefine_view(catalog, f"{schema}.base", query)
     stop_at_step(monkeypatch, 3, for_good=False)

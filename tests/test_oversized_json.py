@@ -50,7 +50,7 @@ def test_the_second_parser_agrees_with_the_standard_one(pieces):
         assert outcome(json_tokens.read_value, text) == expected
 
 
-@pytest.mark.parametrize("number", ["9" * 1_001, "-0." + "0" * 900 + "25e903", "0." + "0" * 999, "1e" + "0" * 999 + "2"])
+@pytest.mark.parametrize("number", ["9" * 1_001, f"-0.{25:0902}e903", "0." + "0" * 999, f"1e{2:01000}"])
 def test_a_shortened_number_is_the_same_double(number):
     shortened, parts = json_tokens.within_limits(number, "4" * 31)
     assert len(shortened) < 500 and float(shortened) == float(number)
@@ -99,7 +99,8 @@ def test_model_and_metric_answers(spark):
     members = '"classify":"neutral","attributes":[],"status":"success","data":{"result":[{"values":[[1,"2"]]}]}'
     texts = [f'{{"other":{OVERSIZED[1]},{members}}}', DAMAGED[0]]
     responses = raw_frame(spark, "model_requests", [{"text_id": n, "response": text} for n, text in enumerate(texts)])
-    assert_rows(reviews.answer_tags(responses).select("status", "classify"), [("ok", "neutral"), ("bad_response", None)])
+    tags = reviews.answer_tags(responses).select("status", "classify")
+    assert_rows(tags, [("ok", "neutral"), ("bad_response", None)])
     files = [{"object_key": str(n), "content": text.encode()} for n, text in enumerate(texts)]
     objects = raw_frame(spark, "bucket_objects", files)
     assert_rows(metrics.answer_points(objects).select("object_key", "metric"), [("0", 2.0)])

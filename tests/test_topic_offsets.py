@@ -98,7 +98,8 @@ def test_the_cost_of_an_end_or_an_offset_does_not_grow_with_the_history(spark, t
     folder.mkdir()
     assert rows_of(FileTopics(spark, folder, index=table()).ends()) == []
     for number in range(6):
-        pq.write_table(arrow_table("topic_messages", held(range(100 * number, 100 * number + 50, 2))), folder / str(number))
+        offsets = range(100 * number, 100 * number + 50, 2)
+        pq.write_table(arrow_table("topic_messages", held(offsets)), folder / str(number))
     FileTopics(spark, folder, index=table()).ends()
     spoil(path for path in folder.iterdir() if path.name != "3")
     pq.write_table(arrow_table("topic_messages", held([700, 700, 690])), folder / "new")
@@ -108,7 +109,7 @@ def test_the_cost_of_an_end_or_an_offset_does_not_grow_with_the_history(spark, t
     lag = reader_lag(FileTopics(spark, folder, index=table()), positions, [*dict(reached), "new"])
     expected = [("inside", 311, 390, at(312)), ("in a gap", 161, 540, at(200)), ("new", 0, 701, at(0))]
     expected += [("done", 701, 0, None), ("ahead", 801, 0, None)]
-    assert_rows(lag, [(group, "t", 0, offset, 701, behind, at(700), since) for group, offset, behind, since in expected])
+    assert_rows(lag, [(group, "t", 0, offset, 701, left, at(700), since) for group, offset, left, since in expected])
 
 
 def test_an_outbox_reads_only_its_last_batch_for_the_last_time(spark, table):
