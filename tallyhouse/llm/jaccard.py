@@ -31,12 +31,14 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side, texts
 from tallyhouse.llm.shingle_sets import differing_bits, folded, overlap, scramble, set_ids, shingle_sets, signature
 from tallyhouse.operators.joins import look_up
-from tallyhouse.workspace import pin, pin_and_measure
+from tallyhouse.workspace import pin_and_measure
 
 _POSTING = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("band", "<u2"), ("leads", "?")])
 
 _SEATS = "cell bigint, set_id bigint"
 
+_SETS_PER_TASK, _ARRAYS_PER_TASK, _PAIRS_PER_TASK = 2**15, 2**12, 2**18
+
 
 @dataclass(frozen=True)
 class JoinRule:
@@ -81,6 +83,15 @@ class _Tile(NamedTuple):
     bound: np.ndarray
 
 
+def _in_tasks(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+    return rows.coalesce(math.ceil(count / rows_per_task) or 1)
+
+
+def _stored(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Store a result that is read several times, and often far smaller than its input, for as few tasks as it needs."""
+    return _in_tasks(*pin_and_measure(rows, F.count("*")), rows_per_task)
+
+
 def _distinct_sets(batch: pa.RecordBatch, rule: JoinRule) -> dict[int, np.ndarray]:
     sets = shingle_sets(batch["text"], rule.shingle_words)
     return {name: own for name, own in zip(set_ids(sets).tolist(), sets, strict=True) if len(own)}
@@ -183,17 +194,25 @@ def _in_batches(pieces: Iterator[dict[str, np.ndarray]], rows: int = 2**16) -> I
         yield pa.concat_batches(held)
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """Each linked ``set_id`` with the least of its group as its ``root``; that one itself has no row."""
+    links, count = pin_and_measure(links.select("src", "dst"), F.count("*"))
+    roots = connected_components(_in_tasks(links, count, _PAIRS_PER_TASK))
+    return _in_tasks(roots, count, _PAIRS_PER_TASK).toDF("set_id", "root")
+
+
 class JaccardJoin:
     """The self-join of a table of documents. Building it reads the texts twice, to describe and to seat their sets."""
 
     def __init__(self, docs: DataFrame, rule: JoinRule = JoinRule()):
         self._docs, self._rule = docs, rule
-        described, shingles = pin_and_measure(_describe(docs, rule), F.sum("size"))
+        described, count, shingles = pin_and_measure(_describe(docs, rule), F.count("*"), F.sum("size"))
+        described = _in_tasks(described, count, _SETS_PER_TASK)
         self._rows = described.drop("recurring")
         self._sets = self._rows.where("size > 0").select("set_id", "size", "signature").distinct()
-        seats = self._seat(_commonest(described, rule), shingles or 0).distinct()
+        seats = _stored(self._seat(_commonest(described, rule), shingles or 0).distinct(), _PAIRS_PER_TASK)
         cells = seats.groupBy("cell").agg(F.count("*").alias("cell_sets")).where("cell_sets > 1")
-        self._seats = pin(look_up(seats, cells, ["cell"], "inner"))
+        self._seats = _stored(look_up(seats, cells, ["cell"], "inner"), _PAIRS_PER_TASK)
 
     def membership(self) -> DataFrame:
         """Every row's ``doc_id``, the ``set_id`` that all documents with its shingles share, and ``n_shingles``."""
@@ -204,7 +223,7 @@ class JaccardJoin:
 
         Many near copies of one text have quadratically many links; :meth:`groups` does without most of them.
         """
-        candidates = pin(self._candidates(self._seats.withColumn("root", F.col("set_id"))))
+        candidates = _stored(self._candidates(self._seats.withColumn("root", F.col("set_id"))), _PAIRS_PER_TASK)
         return self._verified(candidates, self._arrays(candidates.selectExpr("explode(array(src, dst)) AS set_id")))
 
     def link_counts(self) -> DataFrame:
@@ -221,16 +240,17 @@ class JaccardJoin:
         At first each set is verified against its likeliest partner alone, which joins most near copies in linear time.
         Then all pairs are compared that are not yet in one group, so a mass of near copies is never paired off.
         """
-        likeliest = pin(self._likeliest())
+        likeliest = _stored(self._likeliest(), _PAIRS_PER_TASK)
         arrays = self._arrays(likeliest)
         first_pairs = likeliest.where("partner IS NOT NULL").selectExpr("partner AS src", "set_id AS dst")
-        roots = connected_components(self._verified(first_pairs, arrays)).toDF("set_id", "root")
+        roots = _roots(self._verified(first_pairs, arrays))
 
         hopeful = likeliest.join(roots, "set_id", "left").selectExpr("set_id", "coalesce(root, set_id) AS root")
-        other_pairs = self._candidates(self._seats.join(hopeful, "set_id"))
-        other_links, count = pin_and_measure(self._verified(other_pairs, arrays).select("src", "dst"), F.count("*"))
+        other_pairs = self._candidates(_stored(self._seats.join(hopeful, "set_id"), _PAIRS_PER_TASK))
+        other_pairs, count = pin_and_measure(other_pairs, F.count("*"))
         if count:
-            roots = connected_components(other_links.union(roots)).toDF("set_id", "root")
+            other_links = self._verified(_in_tasks(other_pairs, count, _PAIRS_PER_TASK), arrays)
+            roots = _roots(other_links.select("src", "dst").union(roots))
 
         rows = look_up(self._rows.drop("signature"), roots, ["set_id"]).withColumn("root", F.coalesce("root", "set_id"))
         least = rows.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("least_id"))
@@ -333,7 +353,8 @@ class JaccardJoin:
         holders = self._rows.groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("first"))
         holders = holders.join(wanted.select("set_id").distinct(), "set_id").select("first.*")
         held = texts(join_verdicts(self._docs, lookup_side(holders, 16), "left_semi")).select("text")
-        return pin(held.mapInArrow(shingle, "set_id bigint, shingles binary")).dropDuplicates(["set_id"])
+        arrays = held.mapInArrow(shingle, "set_id bigint, shingles binary")
+        return _stored(arrays, _ARRAYS_PER_TASK).dropDuplicates(["set_id"])
 
     def _verified(self, pairs: DataFrame, arrays: DataFrame) -> DataFrame:
         """The pairs whose exact overlap reaches the threshold."""
