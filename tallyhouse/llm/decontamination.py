@@ -11,14 +11,21 @@ texts overlap nothing, and neither does anything in an empty table.
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluate_once, with_column_once
-from tallyhouse.llm.documents import BROADCAST_BYTES, KEY, join_verdicts, keyed_texts, lookup_side, text_of
+from tallyhouse.llm.documents import (
+    BROADCAST_BYTES,
+    KEY,
+    join_verdicts,
+    keyed_texts,
+    likely_members,
+    lookup_side,
+    text_of,
+)
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import pin, pin_and_measure
 
@@ -26,11 +33,8 @@ from tallyhouse.workspace import pin, pin_and_measure
 _UNSPACED = r"\x{3040}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]++|[{_UNSPACED}]"
 
-# What a seed takes in a broadcast hash table.
-_SEED_BYTES = 88
-
-FILTER_WORDS = 2**20
-"""The size, in 64-bit words, of the Bloom filter that stands in for the seeds of a benchmark too large to broadcast."""
+# What a run of seeds takes in a broadcast hash table.
+_RUN_BYTES = 104
 
 
 def _offsets(mask: str) -> list[int]:
@@ -110,36 +114,56 @@ def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame,
     return items, sorted(map(int, (lengths or "").split())) or [rule.window]
 
 
-def _likely_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The seeds that pass a Bloom filter of the items' seeds, which has at most ``FILTER_WORDS`` rows."""
-    word = F.pmod("seed", F.lit(FILTER_WORDS))
-    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int((seed >> {shift}) & 63))") for shift in (40, 46, 52)))
-    words = item_seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(words), is_set, "left_semi")
+def _runs(item_seeds: DataFrame) -> DataFrame:
+    """Each item's seeds as runs, which start at ``item_at`` and recur every ``stride`` tokens over a ``span``.
+
+    A seed that does not recur has the span zero. A periodic passage, such as a row of zeros, is one run for each seed.
+    """
+    same_seed = Window.partitionBy("item", "seed")
+    in_order, at = same_seed.orderBy("at"), F.col("at")
+    placed = item_seeds.withColumns({"gap": at - F.lag(at).over(in_order), "rank": F.row_number().over(in_order)})
+    placed = placed.withColumn("stride", F.coalesce(F.min("gap").over(same_seed), F.lit(1)))
+    runs = placed.groupBy("item", "seed", "stride", (at - F.col("rank") * F.col("stride")).alias("run"))
+    return runs.agg(F.min(at).alias("item_at"), (F.max(at) - F.min(at)).alias("span")).drop("run")
 
 
 def _hits(docs: DataFrame, items: DataFrame, lengths: list[int], rule: OverlapRule, broadcast_bytes: int) -> DataFrame:
-    """The places where a document and an item have the same seed, under the masks that some item needs."""
+    """The places where a document has the seed of one of an item's runs, under the masks that some item needs."""
     masks = sorted({mask for length in lengths for mask in rule.masks_for(length)})
     suiting = [length * len(masks) + masks.index(mask) for length in lengths for mask in rule.masks_for(length)]
     item_seeds = _seeds(items, ["item", "window"], F.col("item_tokens"), masks)
     item_seeds = item_seeds.where((F.col("window") * len(masks) + F.col("mask")).isin(suiting))
-    item_seeds, count = pin_and_measure(item_seeds.selectExpr("item", "at AS item_at", "seed"), F.count("*"))
+    runs, count = pin_and_measure(_runs(item_seeds), F.count("*"))
     seeds = _seeds(docs, KEY, _token_hashes("text"), masks).drop("mask")
-    if count * _SEED_BYTES <= broadcast_bytes:
-        return seeds.join(F.broadcast(item_seeds), "seed")
-    return _likely_hits(seeds, item_seeds).join(item_seeds, "seed")
+    if count * _RUN_BYTES <= broadcast_bytes:
+        return seeds.join(F.broadcast(runs), "seed")
+    return likely_members(seeds, runs, "seed").join(runs, "seed")
+
+
+def _shifts(hits: DataFrame) -> DataFrame:
+    """Each ``shift`` that the hits propose, with the ``first`` and ``last`` place in the item that may be hit there.
+
+    A hit proposes one shift for each place of its run. Hits less than a span apart propose nearly the same ones, so
+    they are merged into one range first. The work thus grows with the sum of two periodic passages, not their product.
+    """
+    shift, span, stride = F.col("at") - F.col("item_at"), F.col("span"), F.col("stride")
+    ranges = hits.groupBy(*KEY, "item", span, stride, F.pmod(shift, stride), F.floor(shift / (span + 1))).agg(
+        (F.min(shift) - span).alias("least"),
+        F.max(shift).alias("greatest"),
+        F.min("item_at").alias("first"),
+        (F.max("item_at") + span).alias("last"),
+    )
+    return ranges.withColumn("shift", F.explode(F.sequence("least", "greatest", stride)))
 
 
 def _alignments(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """For each shift at which a document and an item share seeds, the stretch of both around those hits."""
+    """For each shift at which a document and an item may share seeds, the stretch of both around those hits."""
     shift = F.col("shift")
-    item_start = F.greatest(F.min("item_at") - rule.window, -shift, F.lit(0))
-    return hits.withColumn("shift", F.col("at") - F.col("item_at")).groupBy(*KEY, "item", shift).agg(
+    item_start = F.greatest(F.min("first") - rule.window, -shift, F.lit(0))
+    return _shifts(hits).groupBy(*KEY, "item", shift).agg(
         item_start.alias("item_start"),
         (item_start + shift).alias("start"),
-        (F.max("item_at") + rule.window - item_start).alias("length"),
+        (F.max("last") + rule.window - item_start).alias("length"),
     )
 
 

@@ -1,5 +1,7 @@
 """How the corpus jobs read documents, tell them apart, and join their verdicts back to them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ KEY = ["doc_id", "text_hash"]
 
 BROADCAST_BYTES = 64 * 2**20
 
-# What a row takes in a broadcast hash table besides its values.
-_ROW_OVERHEAD = 64
+ROW_OVERHEAD = 64
+"""What a row takes in a broadcast hash table besides its values."""
+
+FILTER_WORDS = 2**20
+"""The size, in 64-bit words, of the Bloom filter that stands in for keys that are too many to broadcast."""
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -41,5 +46,18 @@ def lookup_side(rows: DataFrame, bytes_per_row: Column | int, limit: int = BROAD
 
     Either way it is the side that is hashed, so the texts on the other side are never sorted.
     """
-    stored, size = pin_and_measure(rows, F.sum(F.lit(_ROW_OVERHEAD).cast("bigint") + bytes_per_row))
+    stored, size = pin_and_measure(rows, F.sum(F.lit(ROW_OVERHEAD).cast("bigint") + bytes_per_row))
     return F.broadcast(stored) if (size or 0) <= limit else stored.hint("shuffle_hash")
+
+
+def likely_members(rows: DataFrame, members: DataFrame, hashed: str) -> DataFrame:
+    """All rows that share a 64-bit hash with one of ``members``, and a few others, without shuffling any.
+
+    ``hashed`` is the SQL for that hash on either side. The members are broadcast as a Bloom filter, which has at most
+    ``FILTER_WORDS`` rows. With a million members it lets under 0.5 percent of the other rows through.
+    """
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(({hashed} >> {at}) & 63))") for at in (40, 46, 52)))
+    words = members.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.functions.columns import literal_rows
 from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
+from tallyhouse.llm.documents import BROADCAST_BYTES, keyed_texts, likely_members
 from tests.llm.corpus import documents, odd_rows, prose, runs_python, with_clashing_columns
 from tests.support import assert_rows, data_dir, plan_of, rows_of, sample_rows, values_of
 
@@ -47,6 +48,39 @@ def test_exactly_the_overlaps_of_a_plain_search_are_found(spark, broadcast_bytes
     assert not runs_python(plan_of(overlaps))
 
 
+def plain_extents(doc, item):
+    for shift in range(-len(item), len(doc)):
+        agreeing = [at for at, token in enumerate(item, shift) if 0 <= at < len(doc) and doc[at] == token]
+        if passing := [rank for rank, (first, last) in enumerate(zip(agreeing, agreeing[10:])) if last - first < 14]:
+            yield agreeing[passing[0]], agreeing[passing[-1] + 10] + 1, passing[-1] + 11 - passing[0]
+
+
+def test_periodic_passages_give_every_alignment_of_a_plain_search(spark):
+    pick, periods = random.Random(2), ["0", "01", "001", "0123456", "0000000001"]
+
+    def noisy(period, length, noise):
+        return [token if pick.random() > noise else pick.choice("01x") for token in (period * length)[:length]]
+
+    items = [noisy(period, 45, noise) for period in periods for noise in (0, 0.1)]
+    docs = [noisy(period, 70, noise) + noisy(period, 19, 0) for period in periods for noise in (0, 0.1, 0.3)]
+    expected = [
+        (doc_id, item_id, *extent)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        for extent in plain_extents(doc, item)
+    ]
+    docs, items = (list(enumerate(map(" ".join, texts))) for texts in (docs, items))
+    assert_rows(find_overlaps(documents(spark, docs), benchmark(spark, items)).drop("text_hash"), expected)
+
+
+def test_a_repeated_seed_does_not_pair_all_its_places(spark):
+    rule, docs = OverlapRule(), keyed_texts(documents(spark, [(1, "0 " * 40_000), (2, "1 2 " * 20_000)]))
+    items, lengths = decontamination._distinct_items(benchmark(spark, [(1, "0 " * 200), (2, "1 2 " * 100)]), rule)
+    hits = decontamination._hits(docs, items, lengths, rule, BROADCAST_BYTES)
+    seeds = 80_000 * len(rule.masks)
+    assert hits.count() <= seeds and decontamination._shifts(hits).count() < 2.1 * seeds
+
+
 def test_an_overlap_is_located_despite_case_punctuation_and_substitutions(spark):
     changed = QUESTION.upper().replace("RIVERS", "streams,").replace(" MILL ", "\nbridge -- ")
     ideographs = "春眠不覚暁処処聞啼鳥夜来風雨声"
@@ -98,7 +132,7 @@ def test_short_items_contaminate_unless_the_corpus_shows_them_to_be_everyday_phr
 
 def test_of_a_benchmark_too_large_to_broadcast_only_likely_hits_are_shuffled(spark):
     items, seeds = (spark.range(*ids).selectExpr("xxhash64(id) AS seed") for ids in ((0, 10**6), (999_000, 1_200_000)))
-    likely = decontamination._likely_hits(seeds, items)
+    likely = likely_members(seeds, items, "seed")
     assert likely.join(items, "seed").count() == 1_000 and likely.count() < 1_000 + 0.005 * 200_000
 
 
