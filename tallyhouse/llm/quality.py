@@ -2,7 +2,7 @@
 
 Unigrams and bigrams are hashed into a fixed number of buckets, and the buckets are counted once over trusted texts
 and once over the raw corpus. A text's score is the mean, over its n-grams, of how much likelier the trusted
-multinomial finds the bucket than the raw one does. Only bucket counts are ever shuffled.
+multinomial finds the bucket than the raw one does. Of the raw corpus, only bucket counts are shuffled.
 """
 
 import json
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluate_once
-from tallyhouse.llm.documents import lookup_side, text_of, texts
+from tallyhouse.llm.documents import BROADCAST_BYTES, ROW_OVERHEAD, likely_members, text_of, texts
+from tallyhouse.workspace import pin_and_measure
 
 BUCKETS = 10_000
 
@@ -81,13 +82,24 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -
     return _fit(marked.union(raw.selectExpr("text", "false", "true")), buckets)
 
 
-def fit_log_ratios_by_id(trusted_ids: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Like :func:`fit_log_ratios`, in one pass, where the trusted texts are those of ``raw`` with a given ``doc_id``.
+def _texts_among(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents with any of very many ids. Only those that pass a Bloom filter of the ids are shuffled."""
+    return likely_members(docs, ids, "xxhash64(doc_id)").join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
 
-    An id that is given twice counts once, and a null id names no text.
+
+def fit_log_ratios_by_id(
+    trusted_ids: DataFrame, raw: DataFrame, buckets: int = BUCKETS, broadcast_bytes: int = BROADCAST_BYTES
+) -> list[float]:
+    """Like :func:`fit_log_ratios`, where the trusted texts are those of ``raw`` with a given ``doc_id``.
+
+    An id that is given twice counts once, and a null id names no text. While the ids fit in ``broadcast_bytes``, one
+    pass counts both sides. Beyond that the raw side is counted without a join, and the trusted texts are read again.
     """
-    trusted = lookup_side(trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)), 8)
-    marked = raw.select("doc_id", "text").join(trusted, "doc_id", "left")
+    ids, count = pin_and_measure(trusted_ids.selectExpr("bigint(doc_id) AS doc_id").distinct(), F.count("*"))
+    raw = raw.selectExpr("bigint(doc_id) AS doc_id", "text")
+    if count * (ROW_OVERHEAD + 8) > broadcast_bytes:
+        return fit_log_ratios(_texts_among(ids, raw), raw, buckets)
+    marked = raw.join(F.broadcast(ids.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
     return _fit(marked.withColumn("is_raw", F.lit(True)), buckets)
 
 

@@ -90,6 +90,12 @@ def test_naming_the_trusted_texts_by_id_gives_the_same_ratios(spark):
     assert fit_log_ratios_by_id(documents(spark, []), docs, 7) == NEUTRAL
 
 
+def test_ids_too_many_to_broadcast_give_the_same_ratios(spark):
+    docs, ids = documents(spark, odd_rows(500)), literal_rows(spark, zip([12, 12, 13, 0, None, 999]), "doc_id int")
+    ratios = fit_log_ratios_by_id(ids, docs, broadcast_bytes=0)
+    assert any(ratios) and ratios == fit_log_ratios_by_id(ids, docs)
+
+
 def test_verdicts_agree_with_held_out_labels(spark):
     docs, labels = (queries.read_corpus(spark, data_dir(), name) for name in ("documents", "labels"))
     trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
