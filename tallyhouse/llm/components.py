@@ -42,6 +42,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(pa.Table.from_batches(held))
 
 
+def spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer edges ``src``, ``dst`` with the same components: of each million, at most one for each of their nodes."""
+    return (stars.rename_columns(["src", "dst"]) for stars in _contract(batches))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``src``, ``dst`` with its component's least node, the ``root``.
 

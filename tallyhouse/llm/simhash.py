@@ -1,7 +1,8 @@
 """Near-duplicate documents: those whose SimHash fingerprints differ in a few bits, directly or through a chain.
 
 Each text is read once. Equal fingerprints are reduced to one before the search, so a mass of copies costs no more
-than one document, and only 64-bit values are shuffled until the duplicates are removed.
+than one document, and only 64-bit values are shuffled until the duplicates are removed. Close pairs are contracted
+in the task that finds them, so those of a dense cloud of near copies are never stored.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.arrays import flat_bytes, in_slices, offsets_of, owners, spaced_words
-from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.components import connected_components, spanning_edges
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side
 from tallyhouse.llm.vantage import close_pairs
 from tallyhouse.operators.joins import look_up, without_match
@@ -74,7 +75,8 @@ def near_duplicate_groups(
     """
     rows = pin(fingerprint_documents(docs, shingle_words))
     classes = pin(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(pin(close_pairs(classes, max_distance))).withColumnRenamed("node", "fingerprint")
+    links = pin(close_pairs(classes, max_distance, thin_out=spanning_edges))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     classes = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
     return look_up(rows, look_up(classes.drop("least_id"), groups, ["root"]), ["fingerprint"])

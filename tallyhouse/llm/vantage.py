@@ -9,7 +9,7 @@ shards. The sample decides only how even the shards are, never which pairs are f
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -117,11 +117,17 @@ def _shard_tree(fingerprints: DataFrame, shard_size: int) -> VantageTree:
     return VantageTree(sample, max(1, math.ceil(len(sample) / shards)))
 
 
-def close_pairs(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame,
+    radius: int,
+    shard_size: int = SHARD_SIZE,
+    thin_out: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
     """Each pair ``src``, ``dst`` that differs in at most ``radius`` bits, once.
 
     The column ``fingerprint`` must be distinct, without nulls, and cheap to read three times. A task holds one
-    shard of about ``shard_size`` fingerprints at most, and streams its visitors past it.
+    shard of about ``shard_size`` fingerprints at most, and streams its visitors past it. Its pairs pass through
+    ``thin_out`` before they leave it.
     """
     fingerprints = fingerprints.select("fingerprint")
     top = _shard_tree(fingerprints, shard_size)
@@ -151,4 +157,5 @@ def close_pairs(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SI
     routed = fingerprints.mapInArrow(to_shards, "shard bigint, visiting boolean, points array<bigint>")
     # An explicit number keeps these few bytes, which are much work, from being coalesced into a handful of tasks.
     shards = routed.where("size(points) > 0").repartition(len(top.leaves), "shard")
-    return shards.sortWithinPartitions("shard", "visiting").mapInArrow(to_pairs, "src bigint, dst bigint")
+    shards = shards.sortWithinPartitions("shard", "visiting")
+    return shards.mapInArrow(lambda batches: thin_out(to_pairs(batches)), "src bigint, dst bigint")
