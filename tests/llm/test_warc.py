@@ -15,7 +15,7 @@ from tallyhouse.llm.capture_index import CaptureIndex, of_domain, of_url
 from tallyhouse.llm.urls import url_key
 from tallyhouse.llm.warc import WebArchive
 from tests.llm.corpus import pages, prose, sql_rows
-from tests.support import assert_rows, data_dir, rows_of, utc, values_of
+from tests.support import assert_rows, data_dir, rows_of, sample_rows, utc, values_of
 
 CAPTURED = utc("2024-05-01 12:30:00")
 
@@ -67,6 +67,19 @@ def test_odd_pages_come_back_by_their_urls(spark, many_tasks, tmp_path):
         assert fields["WARC-Date"] == "2024-05-01T12:30:00Z" and len(fields.get_all("WARC-Type")) == 1
 
 
+def test_a_plain_reader_gets_every_sample_page_back_from_the_files(spark, tmp_path):
+    rows = [(page["page_id"], page["url"], page["html"]) for page in sample_rows(data_dir(), "pages")]
+    mirrored = [(-1 - page_id, f"http://mirror.example/{page_id}", html) for page_id, _, html in rows[::3]]
+    WebArchive(spark, tmp_path).write(pages(spark, rows + mirrored), CAPTURED)
+    records = [record for path in tmp_path.glob("*.warc.gz") for record in list(plain_records(path))[1:]]
+    responses = {fields["WARC-Record-ID"]: block for fields, block in records if fields["WARC-Type"] == "response"}
+    blocks = [(own["WARC-Target-URI"], responses[own["WARC-Refers-To"] or own["WARC-Record-ID"]]) for own, _ in records]
+    expected = sorted((url, (html or "").encode()) for _, url, html in rows + mirrored)
+    assert sorted((url, block.partition(b"\r\n\r\n")[2]) for url, block in blocks) == expected
+    large = [payload for _, payload in expected if len(payload) >= 1000]
+    assert len(records) - len(responses) == len(large) - len(set(large)) > 0
+
+
 def test_an_empty_archive_finds_nothing(spark, tmp_path):
     assert_rows(WebArchive(spark, tmp_path).write(pages(spark, []), CAPTURED).fetch(pages(spark, ROWS[:2])), [])
 
