@@ -27,6 +27,7 @@ from tallyhouse.llm.arrays import in_slices, list_array, offsets_of, owners, sum
 from tallyhouse.llm.documents import lookup_side, text_of
 from tallyhouse.llm.html_blocks import Block, page_blocks
 from tallyhouse.llm.urls import url_host
+from tallyhouse.operators.joins import look_up
 
 SHARD_PAGES, SHARD_BYTES = 500, 32 * 2**20
 
@@ -295,7 +296,7 @@ def _wanted_windows(shards: DataFrame, copies: DataFrame, rule: RepeatRule) -> D
     wants_all = F.bool_or(F.isnull("window")) | (F.count("*") > _LISTED_WINDOWS)
     hosts = proposed.groupBy("host").agg(wants_all.alias("wants_all"))
     wanted = F.collect_list(F.when(~F.col("wants_all"), F.col("window"))).alias("wanted")
-    return proposed.join(hosts, "host").groupBy("host", "wants_all").agg(wanted)
+    return look_up(proposed, hosts, ["host"], "inner").groupBy("host", "wants_all").agg(wanted)
 
 
 def _host_repeats(shards: DataFrame, copies: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -338,16 +339,16 @@ def _host_slots(shards: DataFrame, repeats: DataFrame, rule: RepeatRule) -> Data
         return [shard.slots, *shard.slot_totals(shard.host_counts(facts["repeats"][0])), pages_once]
 
     slots = _per_shard(shards, repeats, total, "slot bigint, tokens bigint, repeated bigint, pages bigint")
-    totals, host = (F.sum(name).alias(name) for name in ("tokens", "repeated", "pages")), Window.partitionBy("host")
-    slots = slots.groupBy("host", "slot").agg(*totals, F.collect_list("shard").alias("shards")).select(
-        "host",
-        "shards",
-        F.sum("pages").over(host).alias("n_pages"),
-        F.min_by("slot", F.struct(F.col("repeated") - F.col("tokens"), "slot")).over(host).alias("article_slot"),
-        F.when(F.col("repeated") >= rule.covered_share * F.col("tokens"), F.col("slot")).alias("template_slot"),
+    # Both uses need every column of this aggregate, so they share its shuffle and the shards are counted once.
+    totals, shares = (F.sum(name).alias(name) for name in ("tokens", "repeated")), F.struct("shard", "pages")
+    slots = slots.groupBy("host", "slot").agg(*totals, F.collect_list(shares).alias("shares"))
+    slots = slots.select("host", "slot", "tokens", "repeated", F.inline("shares"))
+    hosts = slots.groupBy("host").agg(
+        F.sum("pages").alias("n_pages"),
+        F.min_by("slot", F.struct(F.col("repeated") - F.col("tokens"), "slot")).alias("article_slot"),
     )
-    slots = slots.withColumn("shard", F.explode("shards")).groupBy(*_SHARD, "n_pages", "article_slot")
-    return slots.agg(F.collect_list("template_slot").alias("template_slots"))
+    template_slot = F.when(F.col("repeated") >= rule.covered_share * F.col("tokens"), F.col("slot"))
+    return look_up(slots.groupBy(*_SHARD).agg(F.collect_list(template_slot).alias("template_slots")), hosts, ["host"])
 
 
 def _texts_of_large_hosts(pages: DataFrame, rule: RepeatRule) -> DataFrame:

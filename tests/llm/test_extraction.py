@@ -15,7 +15,7 @@ from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.extraction import RepeatRule, extract_main_text, main_texts, pages_repeating, suffix_array
 from tallyhouse.llm.html_blocks import page_blocks
 from tests.llm.corpus import pages, prose
-from tests.support import assert_rows, data_dir, rows_of, sample_rows
+from tests.support import assert_rows, data_dir, plan_of, rows_of, sample_rows
 
 SOUP = [*"<>/!-[]&#;=\"' x", "<p>", "</p>", "<h1>", "<article>", "<script>", "<![", "<a href"]
 
@@ -218,6 +218,15 @@ def test_odd_rows_each_get_a_text(spark, shard_pages):
     assert_rows(extract_main_text(pages(spark, [])), [])
 
 
+def test_a_host_never_meets_in_one_window_and_each_pass_over_its_shards_runs_once(spark):
+    rows = [(n, f"http://a.example/{n}", f"<p>{prose(0, 20)}</p><div>{prose(n, 90)}</div>") for n in range(1, 13)]
+    extracted = extract_main_text(pages(spark, rows), shard_pages=4)
+    assert len(extracted.collect()) == len(rows)
+    plan = plan_of(extracted)
+    assert not re.search(r"windowspecdefinition\(host#\d+, specifiedwindowframe", plan)
+    assert plan.partition("== Initial Plan ==")[0].count("FlatMapCoGroupsInArrow") == 4
+
+
 def test_report_has_the_articles_of_the_sample_pages(spark):
     rows = sample_rows(data_dir(), "pages")
     expected = [(page["page_id"], page["url"], text := article_of(page["html"]), len(text)) for page in rows]
