@@ -3,7 +3,7 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ConcurrentWriteError
 
@@ -80,6 +80,11 @@ class VersionLog:
     def read(self, number: int) -> dict:
         return json.loads(self._location.read_text(f"_versions/{number}.json"))
 
+    def scan(self, spark: SparkSession, fields: str) -> DataFrame:
+        """Some fields of all records of a log that has any. A damaged record is an error."""
+        reader = spark.read.schema(fields).options(pathGlobFilter="*.json", mode="FAILFAST")
+        return reader.json(f"{self._location.uri}/_versions")
+
     def write(self, number: int, record: dict) -> None:
         if not self._location.create_text(f"_versions/{number}.json", json.dumps(record)):
             raise ConcurrentWriteError(f"version {number} of {self._location.uri} was written by another job")

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
@@ -273,17 +274,20 @@ class StoredTable:
         self._record(dataclasses.replace(previous, number=live.number, previous=live.number))
 
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
-        """Rejected loads, and the folders that neither the newest ``keep_versions`` nor the previous version needs."""
+        """Rejected loads, and the folders that neither the newest ``keep_versions`` nor the previous version needs.
+
+        A stream leaves a record with every batch, so Spark reads and reduces them.
+        """
         if keep_versions < 1:
             raise ValueError("the live version is always kept")
-        rejected, needed, seen, previous = self._rejected_log(), set(), set(), 0
-        for number in range(rejected.latest(), 0, -1):
-            seen.update(rejected.read(number)["folders"])
-        for age, number in enumerate(range(self._log.latest(), 0, -1)):
-            record = self._log.read(number)
-            previous = previous if age else record.get("previous")
-            (needed if age < keep_versions or number == previous else seen).update(record["folders"])
-        return [f"{self.name}/data/{folder}" for folder in sorted(seen - needed)]
+        if not self.exists():
+            return []
+        live, fields, number = self.version(), "number bigint, folders array<string>", F.col("number")
+        logs = (log.scan(self.spark, fields) for log in (self._log, self._rejected_log()) if log.latest())
+        uses = reduce(DataFrame.union, logs).select(number, F.explode("folders").alias("folder"))
+        is_needed = F.count_if((number > live.number - keep_versions) | (number == live.previous)) > 0
+        retired = uses.groupBy("folder").agg(is_needed.alias("is_needed")).where("NOT is_needed")
+        return sorted(f"{self.name}/data/{row.folder}" for row in retired.collect())
 
     def _exchange(self, part: Version, added: Sequence[str], mark: Mark | None) -> None:
         """Swap folders in whatever version is live by now, as long as that still has the ones to go."""

@@ -24,6 +24,7 @@ from tallyhouse.operators import loading
 from tallyhouse.operators.compaction import cluster, compact, file_ranges
 from tallyhouse.operators.conform import with_defaults
 from tallyhouse.operators.retention import expire_rows, guarded_delete
+from tallyhouse.sources.folders import VersionLog
 from tallyhouse.sources.tables import Mark, ParquetTable, Version
 from tests.support import assert_rows, failing, files_of, plan_of, rows_of, scanned_rows, utc
 
@@ -92,6 +93,17 @@ def test_retired_folders_are_listed_but_left_in_place(table, rows):
     assert all(folder.exists() for folder in folders)
 
 
+def test_a_long_history_is_read_by_tasks(table, rows, monkeypatch):
+    stored, opened, read = table().create(SCHEMA), [], VersionLog.read
+    stored.append(rows((1, "x")))
+    (folder,) = stored.version().folders
+    for _ in range(20):
+        stored.truncate()
+    monkeypatch.setattr(VersionLog, "read", lambda log, number: opened.append(number) or read(log, number))
+    assert stored.retired_folders(keep_versions=20) == [f"{stored.name}/data/{folder}"] and opened == [22]
+    assert stored.retired_folders(keep_versions=21) == table("absent").retired_folders() == []
+
+
 def test_append_fills_defaults_by_position_and_by_name(spark, table):
     schema = "id int, store string, price decimal(5,2), tags array<string>"
     target = table().create(with_defaults(schema, {"store": "'ALL'"}))
