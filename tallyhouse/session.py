@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # On a file system, a job with a task per folder takes longer than listing a year of days in turn.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
