@@ -68,7 +68,7 @@ def lock_waits(locks: DataFrame, sessions: DataFrame, export: DataFrame, databas
     key = [*resource, "share"]
     return (
         blocking.repartition(tasks, *key)
-        .join(blocked.repartition(tasks, *key), key)
+        .join(blocked.repartition(tasks, *key).hint("merge"), key)
         .where("pid <> blocked_pid AND (is_transaction OR (transactionid = blocked_transaction) IS NOT TRUE)")
         .selectExpr(
             "snapshot_id",
