@@ -33,6 +33,7 @@ from tallyhouse.operators import (
     metrics,
     prompts,
     readers,
+    reconciliation,
     retention,
     reviews,
     snapshots,
@@ -123,10 +124,16 @@ def transfer(
     depth_column: str | None = None,
     depth_months: int = 3,
     as_of: date | None = None,
+    verify: bool = False,
 ):
-    """Recreate a table elsewhere, whole or with the last months of a depth column."""
+    """Recreate a table elsewhere, whole or with the last months of a depth column, and check the copy if asked."""
     depth = loading.Depth(depth_column, depth_months) if depth_column else None
-    return loading.transfer_table(readable_table(spark, source), writable_table(spark, target), depth, as_of)
+    return loading.transfer_table(readable_table(spark, source), writable_table(spark, target), depth, as_of, verify)
+
+
+def reconcile(spark: SparkSession, source: str, copy: str) -> DataFrame:
+    """List the rows that a table and its copy hold unequally often."""
+    return reconciliation.unmatched_rows(_read(spark, source), _read(spark, copy))
 
 
 def create_and_load(

@@ -33,6 +33,10 @@ class RejectedVersionError(TallyhouseError):
     """A candidate version failed a check and was not published."""
 
 
+class CopyMismatchError(TallyhouseError):
+    """A copy does not hold exactly the rows of its source."""
+
+
 class UnsupportedFileTypeError(TallyhouseError):
     """The file type is none of those that can be read and written."""
 

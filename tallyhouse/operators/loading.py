@@ -22,6 +22,7 @@ from tallyhouse.errors import (
 from tallyhouse.functions.columns import column, literal_rows
 from tallyhouse.functions.times import instant, midnight, months_before, today
 from tallyhouse.operators.conform import align_columns, cast_columns, fill_defaults, normalize_binary_columns
+from tallyhouse.operators.reconciliation import verify_copy
 from tallyhouse.sources.database import Database, DatabaseTable, Values
 from tallyhouse.sources.named_tables import NamedTable
 from tallyhouse.sources.tables import ReadableTable, StoredTable, Version, WritableTable
@@ -146,13 +147,19 @@ def trailing_months(rows: DataFrame, depth: Depth, as_of: date) -> DataFrame:
 
 
 def transfer_table(
-    source: ReadableTable, target: WritableTable, depth: Depth | None = None, as_of: date | None = None
+    source: ReadableTable,
+    target: WritableTable,
+    depth: Depth | None = None,
+    as_of: date | None = None,
+    verify: bool = False,
 ) -> Transfer:
     """Recreate a table elsewhere with all its rows, or with those of the last months.
 
     A missing or empty source is refused, and emptiness is tested before the date filter. The old target
     stays readable until the copy is complete. Between stored tables, the whole definition is copied too: types,
     partitioning, sort key, defaults and comments.
+
+    With ``verify``, the published copy is read back, and an error says so if the target has lost or altered any row.
     """
     status = table_status(source)
     if status is TableStatus.MISSING:
@@ -163,6 +170,8 @@ def transfer_table(
     rows = trailing_months(source.read(), depth, as_of or today()) if depth else source.read()
     is_stored = isinstance(source, StoredTable) and isinstance(target, StoredTable)
     copied = target.recreate(rows, like=source.version()) if is_stored else target.recreate(rows)
+    if verify:
+        verify_copy(rows, target.read())
     return Transfer(status, before, TableStatus.FILLED if copied else TableStatus.EMPTY, copied)
 
 

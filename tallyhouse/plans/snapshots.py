@@ -10,6 +10,7 @@ from tallyhouse.operators.drift import change_set, log_changes
 from tallyhouse.operators.history import audit_snapshot, seed_history
 from tallyhouse.operators.messages import MessageLayout, to_messages
 from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.operators.reconciliation import unmatched_rows
 from tallyhouse.operators.snapshots import changed_rows, deleted_rows, diff_snapshots, merge_changes, publish_diff
 from tallyhouse.plans.settings import (
     LOADER_ACCOUNT,
@@ -188,3 +189,17 @@ BASELINE_DIFF_SQL = f"""{_DIFFERENCES}
 SELECT TIMESTAMPTZ '2024-05-31 00:00:00+00' AS taken_at, product_id, store_code, price, is_active, note, operation
 FROM changes
 """
+
+
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price rows that the two extracts hold unequally often. Unlike a change set, it sees lost or added repeats."""
+    unmatched = unmatched_rows(*_price_lists(spark, data_dir))
+    return unmatched.selectExpr("row.*", "source_rows AS old_rows", "copy_rows AS new_rows")
+
+
+EXTRACT_RECONCILIATION_SQL = """
+SELECT product_id, store_code, price, is_active, note, changed_at, changed_by,
+       count(*) FILTER (snapshot_date = '2024-05-30') AS old_rows,
+       count(*) FILTER (snapshot_date = '2024-05-31') AS new_rows
+FROM price_snapshots GROUP BY ALL HAVING old_rows <> new_rows
+"""

@@ -30,6 +30,7 @@ def test_table_maintenance(run, table):
     assert run("create-and-load --source {tmp}/a --target {tmp}/b --sort-by id --partition-by day") == "4"
     assert run("append --source {tmp}/a --target {tmp}/b --by position") == "4"
     assert run("compact --table {tmp}/b --min-loads 2") == "8"
+    assert run("reconcile --source {tmp}/a --copy {tmp}/b --output {tmp}/unmatched") == "4 rows written"
     assert run("copy-partitions --source {tmp}/b --target {tmp}/c --no-truncate") == "8"
     assert "8 rows" in run("delete --table {tmp}/c --where 'id >= 0'", status=1)
     assert "expired_rows" in run("expire --table {tmp}/c --since day --days 7 --as-of 2024-05-09T00:00Z")
@@ -47,7 +48,7 @@ def test_databases_and_files(spark, run):
     url = embedded_database(spark).url
     count = run(f"write-back --source {{customer}} --url {url} --table customer")
     assert run(f"extract --url {url} --query 'SELECT * FROM customer' --target {{tmp}}/a") == count
-    assert f"copied_rows={count}" in run(f"transfer --source {url}#customer#c_custkey --target {{tmp}}/b")
+    assert f"copied_rows={count}" in run(f"transfer --source {url}#customer#c_custkey --target {{tmp}}/b --verify")
     for file_type, schema in (("csv", ""), ("xlsx", "--schema 'c_custkey bigint'")):
         load = f"load-files --file-type {file_type} {schema}"
         folder = run(f"export --table {{tmp}}/b --folder {{tmp}}/files --file-type {file_type}")
