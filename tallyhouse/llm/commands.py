@@ -136,7 +136,18 @@ def align_tokenizers(
     return getattr(CorpusAlignment(_read(spark, documents), files, keep_groups=report == "groups"), report)()
 
 
-def whiten(spark: SparkSession, embeddings: str, components: int = whitening.COMPONENTS) -> DataFrame:
-    """Project a table of vec_id and embedding on its leading components, each scaled to unit variance."""
+def whiten(
+    spark: SparkSession, embeddings: str, components: int = whitening.COMPONENTS, model: str | None = None
+) -> DataFrame:
+    """Project a table of vec_id and embedding on its leading components, or on those of a model from fit-whitening."""
     vectors = _read(spark, embeddings)
+    if model:
+        return whitening.whiten(vectors, whitening.Whitening.load(StoredTable(spark, model)))
     return whitening.whiten(vectors, whitening.fit_whitening(vectors, components))
+
+
+def fit_whitening(spark: SparkSession, embeddings: str, model: str, components: int = whitening.COMPONENTS):
+    """Store the leading components of a table of embeddings, and show the share of the variance that each explains."""
+    fitted = whitening.fit_whitening(_read(spark, embeddings), components)
+    fitted.save(StoredTable(spark, model))
+    return fitted.explained.tolist()

@@ -198,7 +198,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each usable embedding and each of the four leading components, with the figures of the fit."""
+    """One row for each usable embedding and each of the four leading components, with the figures of the fit.
+
+    ``deviation`` is null where it exceeds 64 bits, as it does for many millions of rows; ``wide_deviation`` has it.
+    """
     embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
     model = fit_whitening(embeddings)
     coordinates = whiten(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened"))
@@ -206,10 +209,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.moments.count).cast("bigint").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

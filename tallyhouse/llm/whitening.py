@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import column, literal_rows
 from tallyhouse.llm.arrays import flat_lists, list_array, owners
 from tallyhouse.llm.spectrum import leading_eigenpairs
+from tallyhouse.sources.tables import StoredTable
 from tallyhouse.workspace import pin_and_measure
 
 COMPONENTS, GRID = 4, 256
@@ -34,6 +35,13 @@ _ENTRIES_AT_ONCE = 2**20
 
 _LARGEST_POINT = math.nextafter(2.0**63, 0)
 
+_DEVIATION = pa.decimal128(38, 0)
+
+_WHITENED = "key bigint, whitened array<double>, deviation decimal(38, 0)"
+
+_MODEL = """grid bigint, count bigint, total array<string>, scatter array<double>, eigenvalues array<double>,
+    components array<double>, identity_error double"""
+
 
 class Moments(NamedTuple):
     """The number of some vectors, their sum, and the sum of the outer products of their distances from their mean.
@@ -91,17 +99,38 @@ class Whitening:
         spread = np.where(self.eigenvalues > 0, np.sqrt(self.eigenvalues), np.inf)
         return (points - self.moments.mean) @ self.components / spread
 
-    def deviations(self, points: np.ndarray) -> pa.Int64Array:
-        """Each point's squared distance from the mean, times the squared count: an integer, null beyond 64 bits."""
-        count, total = self.moments.count, self.moments.total
-        # Wrapping arithmetic is exact wherever the true result fits, which the estimate in floats shows.
-        gaps = points * count - (total % 2**64).astype(np.uint64).view(np.int64)
-        slack = np.abs(points - self.moments.mean) + np.abs(self.moments.mean) * 2.0**-50
-        exact, is_large = (gaps * gaps).sum(axis=1), ((slack * count) ** 2).sum(axis=1) >= 2.0**62
-        for row in np.flatnonzero(is_large):
-            if (value := ((points[row].astype(object) * count - total) ** 2).sum()) < 2**63:
-                exact[row], is_large[row] = value, False
-        return pa.array(exact, mask=is_large)
+    def deviations(self, points: np.ndarray) -> pa.Decimal128Array:
+        """Each point's squared distance from the mean, times the squared count: an integer, null beyond 38 digits.
+
+        Measured from the grid point below the mean, the sums over dimensions fit in 64 bits for all but far outliers.
+        Only their weighted total needs Python's integers.
+        """
+        count, total = max(self.moments.count, 1), self.moments.total
+        origin, rest = total // count, total % count
+        reach = np.abs(points - self.moments.mean) + np.abs(self.moments.mean) * 2.0**-50 + 1
+        is_far = (reach * np.maximum(reach, count)).sum(axis=1) >= 2.0**62
+        exact = np.zeros(len(points), object)
+        for rows, kind in ((~is_far, np.int64), (is_far, object)):
+            steps = points[rows].astype(kind) - origin.astype(kind)
+            squares, products = (steps * steps).sum(axis=1), (steps * rest.astype(kind)).sum(axis=1)
+            exact[rows] = count**2 * squares.astype(object) - 2 * count * products.astype(object) + sum(rest * rest)
+        return pa.array(np.where(exact < 10**_DEVIATION.precision, exact, None).tolist(), _DEVIATION)
+
+    def save(self, table: StoredTable) -> None:
+        """Make this model the content of a table, so that later vectors can be whitened into the same space."""
+        count, total, scatter = self.moments
+        matrices = (own.ravel() for own in (scatter, self.eigenvalues, self.components))
+        row = (self.grid, count, list(map(str, total)), *matrices, self.identity_error)
+        table.recreate(literal_rows(table.spark, [row], _MODEL))
+
+    @classmethod
+    def load(cls, table: StoredTable) -> "Whitening":
+        """The model that was last saved in a table, bit for bit."""
+        (row,) = table.read().toArrow().to_pylist()
+        total, eigenvalues = np.array(list(map(int, row["total"])), object), np.array(row["eigenvalues"])
+        moments = Moments(row["count"], total, np.reshape(row["scatter"], (len(total), len(total))))
+        components = np.reshape(row["components"], (len(total), len(eigenvalues)))
+        return cls(row["grid"], moments, eigenvalues, components, row["identity_error"])
 
 
 def _vectors(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
@@ -200,5 +229,4 @@ def whiten(embeddings: DataFrame, model: Whitening, key: str = "vec_id", vector:
             lists = list_array(whitened.ravel(), np.arange(len(points) + 1) * whitened.shape[1])
             yield pa.record_batch({"key": keys, "whitened": lists, "deviation": fitted.deviations(points)})
 
-    rows = _vectors(embeddings, key, vector).mapInArrow(project, "key bigint, whitened array<double>, deviation bigint")
-    return rows.toDF(key, "whitened", "deviation")
+    return _vectors(embeddings, key, vector).mapInArrow(project, _WHITENED).toDF(key, "whitened", "deviation")

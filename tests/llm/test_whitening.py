@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import literal_rows
 from tallyhouse.llm import whitening
 from tallyhouse.llm.queries import whitened_embeddings
 from tallyhouse.llm.spectrum import count_above, leading_eigenpairs
-from tallyhouse.llm.whitening import fit_whitening, whiten
+from tallyhouse.llm.whitening import Moments, Whitening, fit_whitening, whiten
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, data_dir, plan_of, rows_of, sample_rows
 
@@ -84,9 +84,31 @@ def test_odd_rows(spark):
 
 
 def test_deviations_are_exact_up_to_the_end_of_their_range(spark):
-    rows = embeddings(spark, [(1, [0.0]), (2, [3037000499.0]), (3, [3037000500.0]), (4, [1e300])])
-    model = fit_whitening(rows.where("vec_id = 1"), grid=1)
-    assert_rows(whiten(rows, model).drop("whitened"), [(1, 0), (2, 3037000499**2), (3, None), (4, None)])
+    vectors = [(1, [0.0, 0.0]), (2, [3037000499.0]), (3, [3037000500.0]), (4, [1e300]), (5, [1e300] * 2)]
+    model = fit_whitening(embeddings(spark, vectors[:1]), grid=1)
+    expected = [0, 3037000499**2, 3037000500**2, (2**63 - 1024) ** 2, None]
+    assert_rows(whiten(embeddings(spark, vectors), model).drop("whitened"), enumerate(expected, 1))
+
+
+@given(
+    st.lists(st.integers(-300, 300) | st.integers(-(2**63), 2**63 - 1), min_size=9, max_size=9),
+    st.integers(1, 10**13),
+    st.integers(0, 10**13),
+)
+def test_deviations_are_exact_for_any_number_of_rows(entries, count, remainder):
+    total, points = np.array(entries[:3], object) * count + remainder % count, np.reshape(entries[3:], (2, 3))
+    model = Whitening(1, Moments(count, total, np.eye(3)), np.ones(3), np.eye(3))
+    expected = ((points.astype(object) * count - total) ** 2).sum(axis=1)
+    assert model.deviations(points).to_pylist() == [own if own < 10**38 else None for own in expected]
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_a_stored_model_whitens_later_vectors_alike(spark, table, count):
+    vectors = list(enumerate(np.random.default_rng(2).standard_normal((60, 6)).tolist()))
+    model, later = fit_whitening(embeddings(spark, vectors[:count])), embeddings(spark, vectors[50:])
+    model.save(table())
+    assert Whitening.load(table()).explained.tolist() == model.explained.tolist()
+    assert rows_of(whiten(later, Whitening.load(table()))) == rows_of(whiten(later, model))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
