@@ -36,6 +36,7 @@ from tallyhouse.operators import (
     reconciliation,
     retention,
     reviews,
+    shapes,
     snapshots,
     views,
 )
@@ -295,8 +296,11 @@ def flatten(
     shape: str | None = None,
     separator: str = ".",
     quarantine: str | None = None,
+    infer: bool = False,
 ) -> DataFrame:
-    """Flatten a column of JSON documents: into columns by a declared shape, else into paths and values."""
+    """Flatten a column of JSON documents: into columns by a declared or inferred shape, else into paths and values."""
+    if shape is None and infer:
+        shape = shapes.infer_shape(_read(spark, table), column)
     if shape is None:
         flattened = flatten_open_documents(_read(spark, table), column, keep, separator)
     else:
@@ -306,6 +310,11 @@ def flatten(
     return flattened.rows
 
 
+def profile_json(spark: SparkSession, table: str, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count the paths of a column of JSON documents, and the kinds of value at each."""
+    return shapes.profile_paths(_read(spark, table), column, by)
+
+
 def diff(spark: SparkSession, current: str, new: str, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Compute the change set between two snapshots."""
     return snapshots.diff_snapshots(_read(spark, current), _read(spark, new), key, compared)

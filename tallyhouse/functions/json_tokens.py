@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 KEPT_DEPTH, KEPT_CHARACTERS, KEPT_DIGITS = 200, 10_000, 400
@@ -16,6 +17,7 @@ _TOKEN = re.compile(
 )
 _NUMBER = re.compile(r"(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?)0*(\d+))?")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_ESCAPED_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 _CLOSER = {"[": "]", "{": "}"}
 _VALUE_STARTS = '[{"tfn-0123456789'
@@ -59,7 +61,7 @@ def decoded(string: str) -> str:
     return _LONE_SURROGATE.sub("�", json.loads(string))
 
 
-def read_value(text: str) -> dict | list | str | bool | None:
+def read_value(text: str, number: Callable[[str], str] = str) -> dict | list | str | bool | None:
     """A strict JSON text as Python values, with numbers as they are written. The last of repeated members counts."""
     containers, name = [[]], None
     for token in tokens(text):
@@ -67,7 +69,7 @@ def read_value(text: str) -> dict | list | str | bool | None:
             containers.pop()
         elif token not in (",", ":"):
             constants = {"[": [], "{": {}, "true": True, "false": False, "null": None}
-            value = decoded(token) if token[0] == '"' else constants.get(token, token)
+            value = decoded(token) if token[0] == '"' else constants.get(token, number(token))
             if isinstance(containers[-1], list):
                 containers[-1].append(value)
             elif name is None:
@@ -79,6 +81,14 @@ def read_value(text: str) -> dict | list | str | bool | None:
     return containers[0][0]
 
 
+def read_json(text: str, number: Callable[[str], str] = str) -> dict | list | str | bool | None:
+    """The same, by Python's faster decoder unless that would recurse too far or let half a surrogate pair through."""
+    if not _ESCAPED_SURROGATE.search(text):
+        with suppress(RecursionError):
+            return json.loads(text, parse_int=number, parse_float=number, parse_constant=int)
+    return read_value(text, number)
+
+
 def _short_number(number: str, label: str) -> str:
     """A number of the same kind that rounds to the same double, with ``label`` as its last digits."""
     sign, whole, fraction, power_sign, power = _NUMBER.fullmatch(number).groups("")

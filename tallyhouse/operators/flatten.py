@@ -4,10 +4,8 @@ Sibling arrays multiply, and an empty array keeps its row.
 """
 
 import json
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from itertools import islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,13 +19,11 @@ from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.functions.columns import column, data_type, evaluate_once, quoted
 from tallyhouse.functions.json_reading import with_json
 from tallyhouse.functions.json_text import is_object, parse_document, parse_shaped, utf8_text
-from tallyhouse.functions.json_tokens import read_value
+from tallyhouse.functions.json_tokens import read_json
 from tallyhouse.workspace import pin
 
 _RECORDS_PER_BATCH = 5_000
 
-_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
-
 
 class Flattened(NamedTuple):
     """The flat rows, and the documents that did not fit the shape."""
@@ -46,24 +42,25 @@ def _leaf_paths(kind: T.DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[
         yield path
 
 
+def _opened(value: Column, kind: T.DataType) -> list[Column]:
+    if not isinstance(kind, T.StructType):
+        return [value]
+    return [member for field in kind for member in _opened(value[field.name], field.dataType)]
+
+
 def flatten_columns(rows: DataFrame, separator: str = ".") -> DataFrame:
     """Flatten all struct and array columns, naming each leaf by its path. Colliding names are refused."""
     names = [separator.join(path) for path in _leaf_paths(rows.schema)]
     if collisions := sorted(name for name, uses in Counter(map(str.lower, names)).items() if uses > 1):
         raise SchemaMismatchError(f"flattening with {separator!r} gives these names twice: {collisions}")
-    pending = [(column(field.name), field.dataType) for field in rows.schema]
-    leaves = []
-    while pending:
-        value, kind = pending.pop(0)
-        if isinstance(kind, T.StructType):
-            pending[:0] = [(value[field.name], field.dataType) for field in kind]
-        elif isinstance(kind, T.ArrayType):
-            element = f"_element_{len(rows.columns)}"
-            rows = rows.withColumn(element, F.explode_outer(value))
-            pending.insert(0, (F.col(element), kind.elementType))
-        else:
-            leaves.append(value)
-    return rows.select(*(leaf.alias(name) for leaf, name in zip(leaves, names, strict=True)))
+    # Structs are opened before each array, since the optimizer can lose deep fields that it moves past a generator.
+    while True:
+        members = [member for field in rows.schema for member in _opened(column(field.name), field.dataType)]
+        rows = rows.select(*(member.alias(f"_{place}") for place, member in enumerate(members)))
+        arrays = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
+        if not arrays:
+            return rows.toDF(*names)
+        rows = rows.withColumn(arrays[0], F.explode_outer(arrays[0]))
 
 
 def flatten_documents(
@@ -124,18 +121,10 @@ def _records(document: dict, separator: str) -> Iterator[list[tuple[str, str | N
         yield sorted(fields, key=itemgetter(0))
 
 
-def _read_value(text: str) -> object:
-    """Python's own decoder is faster, but it recurses, and it lets half a surrogate pair through."""
-    if not _SURROGATE.search(text):
-        with suppress(RecursionError):
-            return json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
-    return read_value(text)
-
-
 def _read_object(text: str | None) -> dict | None:
     """A JSON object with its numbers as text; None for anything else, which includes NaN and Infinity."""
     try:
-        document = _read_value(text or "")
+        document = read_json(text or "")
     except ValueError:
         return None
     return document if isinstance(document, dict) else None

@@ -17,6 +17,7 @@ from tallyhouse.operators.messages import (
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.query_log import FAILED, REJECTED, is_event
 from tallyhouse.operators.runs import RUN_MEMBERS, last_runs, parse_runs
+from tallyhouse.operators.shapes import profile_paths
 from tallyhouse.plans.settings import AS_OF, PRICE_TOPIC, RUN_TOPIC, new_table, topics
 from tallyhouse.sources.raw_tables import read_table
 from tallyhouse.sources.stored_topics import StoredTopics
@@ -210,3 +211,23 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_MESSAGE_DEDUP_SQL = """
 SELECT DISTINCT topic, partition_id, msg_offset, broker_time, msg_key, msg_value FROM topic_messages
 """
+
+
+def message_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path of every topic with the kinds of value that were delivered there, which shows odd producers."""
+    return profile_paths(topics(spark, data_dir).read(), "msg_value", ["topic"]).drop("steps")
+
+
+MESSAGE_SHAPES_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS delivery, topic, try(decode(msg_value)) AS body,
+           CASE WHEN json_valid(body) THEN body END AS doc
+    FROM topic_messages WHERE msg_value IS NOT NULL),
+found AS (
+    SELECT delivery, topic, regexp_replace(replace(node.fullkey, '"', ''), '\[\d+\]', '[]', 'g') AS path,
+           CASE node.type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'fraction' WHEN 'BIGINT' THEN 'integer'
+                          WHEN 'UBIGINT' THEN 'integer' ELSE lower(node.type) END AS kind
+    FROM texts, json_tree(doc) AS node
+    UNION ALL SELECT delivery, topic, '$', 'malformed' FROM texts WHERE doc IS NULL)
+SELECT topic, path, kind, count(DISTINCT delivery) AS documents, count(*) AS occurrences FROM found GROUP BY ALL
+"""

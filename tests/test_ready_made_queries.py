@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_query_latency",
     "approx_table_audience",
     "flatten_json",
+    "flatten_json_inferred",
     "flatten_json_open",
     "misfit_orders",
     "ordered_publish",
