@@ -414,6 +414,33 @@ def lag(
     return readers.reader_lag(seekable_topics(spark, source, index), _read(spark, positions), groups, topics)
 
 
+def move_group(
+    spark: SparkSession,
+    source: str,
+    positions: str,
+    group: str,
+    to: datetime,
+    topic: str | None = None,
+    index: str | None = None,
+):
+    """Set a reader group back or forward to a time, for its next catch-up."""
+    readers.move_group(seekable_topics(spark, source, index), StoredTable(spark, positions), group, to, topic)
+
+
+def catch_up(
+    spark: SparkSession,
+    source: str,
+    positions: str,
+    group: str,
+    target: str,
+    topic: str | None = None,
+    index: str | None = None,
+):
+    """Append the messages that a reader group has not read to a table, and record them as read."""
+    store = StoredTable(spark, target).create(SCHEMAS["topic_messages"]).append
+    return readers.catch_up(seekable_topics(spark, source, index), StoredTable(spark, positions), group, store, topic)
+
+
 def audit_snapshots(
     spark: SparkSession,
     old: str,

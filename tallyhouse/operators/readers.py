@@ -1,6 +1,8 @@
-"""How far reader groups have come in their topics, and how far they are behind."""
+"""How far reader groups have come in their topics, how far they are behind, and reading on from there or from a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from tallyhouse.workspace import pin
 
 POSITIONS_SCHEMA = "reader_group string, topic string, partition_id bigint, read_offset bigint"
 
+Outcome = TypeVar("Outcome")
+
 
 def commit_positions(positions: StoredTable, group: str, read: DataFrame) -> int:
     """Record that a group has read through the greatest ``msg_offset`` that ``read`` has of each partition.
 
-    ``read`` may be the table that the group drains its topic into. A position never moves back.
+    ``read`` may be the table that the group drains its topic into. This never moves a position back.
     """
     reached = read.groupBy(*PARTITION).agg(F.max("msg_offset").alias("read_offset"))
     return positions.create(POSITIONS_SCHEMA).append(reached.withColumn("reader_group", F.lit(group)))
@@ -44,3 +48,45 @@ def reader_lag(
         "last_time",
         "broker_time AS waiting_since",
     )
+
+
+def replay(topics: SeekableTopics, since: datetime, topic: str | None = None) -> DataFrame:
+    """Each partition's messages from its first one of ``since`` or later. Older times behind that one are included."""
+    return topics.read_from(topics.offsets_at(since, topic))
+
+
+def move_group(
+    topics: SeekableTopics, positions: StoredTable, group: str, to: datetime, topic: str | None = None
+) -> None:
+    """Set a group back or forward, in one topic or all, so that it next reads the :func:`replay` from a time.
+
+    In a partition that has only older messages it stands at the end. The move is atomic, and is refused if any group
+    commits meanwhile.
+    """
+    places = topics.ends(topic).join(topics.offsets_at(to, topic), PARTITION, "left")
+    read_offset = F.coalesce(F.col("next_offset") - 1, "last_offset").alias("read_offset")
+    moved = places.select(F.lit(group).alias("reader_group"), *PARTITION, read_offset, F.lit(True).alias("is_moved"))
+    known = positions.create(POSITIONS_SCHEMA).version()
+    both = positions.read(known).withColumn("is_moved", F.lit(False)).union(moved).groupBy("reader_group", *PARTITION)
+    standing = both.agg(F.max(F.struct("is_moved", "read_offset"))["read_offset"].alias("read_offset"))
+    positions.publish(positions.stage(standing, known))
+
+
+def catch_up(
+    topics: SeekableTopics,
+    positions: StoredTable,
+    group: str,
+    handle: Callable[[DataFrame], Outcome],
+    topic: str | None = None,
+) -> Outcome:
+    """Give ``handle`` the messages that a group has not read, of one topic or all, and then record them as read.
+
+    A run that stops in between hands the same messages over again, so each is handled at least once.
+    """
+    own = positions.create(POSITIONS_SCHEMA).read().where(F.col("reader_group") == group)
+    reached = own.groupBy(*PARTITION).agg(F.max("read_offset").alias("read_offset"))
+    standing = topics.ends(topic).join(reached, PARTITION, "left")
+    unread = topics.read_from(standing.withColumn("next_offset", F.coalesce(F.col("read_offset") + 1, "first_offset")))
+    outcome = handle(unread)
+    commit_positions(positions, group, unread)
+    return outcome

@@ -16,6 +16,7 @@ from tallyhouse.operators.messages import (
 )
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.query_log import FAILED, REJECTED, is_event
+from tallyhouse.operators.readers import replay
 from tallyhouse.operators.runs import RUN_MEMBERS, last_runs, parse_runs
 from tallyhouse.operators.shapes import profile_paths
 from tallyhouse.plans.settings import AS_OF, PRICE_TOPIC, RUN_TOPIC, new_table, topics
@@ -181,6 +182,18 @@ WHERE 'prices.changes' NOT IN (SELECT topic FROM topic_messages)
 """
 
 
+def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader gets that is set back by one day: every partition from its first message of that day on."""
+    return replay(topics(spark, data_dir), AS_OF - timedelta(days=1)).drop("headers")
+
+
+TOPIC_REPLAY_SQL = """
+SELECT topic, partition_id, msg_offset, broker_time, msg_key, msg_value FROM topic_messages
+QUALIFY max(broker_time) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset)
+    >= TIMESTAMPTZ '2024-05-31 00:00:00+00'
+"""
+
+
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered, empty and out-of-order messages of every topic partition."""
     return partition_health(topics(spark, data_dir).read())

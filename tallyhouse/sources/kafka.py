@@ -2,7 +2,8 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal_rows
+from tallyhouse.functions.times import micros
 from tallyhouse.sources.offset_index import PARTITION
+from tallyhouse.sources.raw_tables import SCHEMAS
 from tallyhouse.sources.topics import SEND_ORDER, newest_time
 
 _Ranges = Mapping[tuple[str, int], range]
@@ -90,6 +93,20 @@ class KafkaTopics:
         columns = "topic string, partition_id bigint, next_offset bigint, msg_offset bigint, broker_time timestamp"
         return literal_rows(self.spark, rows, columns)
 
+    def offsets_at(self, since: datetime, topic: str | None = None) -> DataFrame:
+        rows = [(*partition, offset) for partition, offset in self._offsets_since(since, topic).items()]
+        return literal_rows(self.spark, rows, "topic string, partition_id bigint, next_offset bigint")
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """An offset that the brokers have dropped stands for the first that they still hold."""
+        held, ranges = self._held_offsets(None), {}
+        for topic, partition, offset in starts.select(*PARTITION, "next_offset").collect():
+            if (offsets := held.get((topic, partition))) and offset < offsets.stop:
+                ranges[topic, partition] = range(max(offset, offsets.start), offsets.stop)
+        if not ranges:
+            return literal_rows(self.spark, [], SCHEMAS["topic_messages"])
+        return self._load(self._connection({}) | range_options(ranges))
+
     def send(self, messages: DataFrame) -> int:
         sent = Observation()
         writer = to_kafka_records(messages).observe(sent, F.count("*").alias("messages")).write.format("kafka")
@@ -112,7 +129,20 @@ class KafkaTopics:
         return found
 
     def _held_offsets(self, topic: str | None) -> _Ranges:
-        """Ask the brokers where each partition begins and ends. No group is joined, so no position moves."""
+        """Ask the brokers where each partition begins and ends."""
+        with self._consumer(topic) as (consumer, partitions):
+            first, end = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+            return {(own.topic(), own.partition()): range(first[own], end[own]) for own in partitions}
+
+    def _offsets_since(self, since: datetime, topic: str | None) -> dict[tuple[str, int], int]:
+        """Ask the brokers' own index of times, which counts in milliseconds."""
+        with self._consumer(topic) as (consumer, partitions):
+            found = consumer.offsetsForTimes(dict.fromkeys(partitions, -(-micros(since) // 1000)))
+            return {(own.topic(), own.partition()): at.offset() for own, at in found.items() if at is not None}
+
+    @contextmanager
+    def _consumer(self, topic: str | None) -> Iterator[tuple]:
+        """A client in the JVM, and the partitions of one topic or all. No group is joined, so no position moves."""
         jvm = self.spark._jvm
         kafka, settings = jvm.org.apache.kafka, jvm.java.util.Properties()
         for name, value in self._connection({}).items():
@@ -127,8 +157,7 @@ class KafkaTopics:
                 if name == topic or (topic is None and not name.startswith("__"))
                 for partition in own
             ]
-            first, end = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
-            return {(own.topic(), own.partition()): range(first[own], end[own]) for own in partitions}
+            yield consumer, partitions
         finally:
             consumer.close()
 

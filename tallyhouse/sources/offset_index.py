@@ -1,23 +1,30 @@
 """Finding messages in Parquet files by their offsets, without reading a topic's history.
 
 The index has one row for each file and topic partition, with the first and the last message there. Files never change,
-so each is read for it once. The ends of the partitions come from the index alone, and a given offset costs one file.
+so each is read for it once. The ends of the partitions come from the index alone, a given offset or time costs one file,
+and reading on from there opens no file that lies wholly before it.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal_rows
+from tallyhouse.functions.times import instant
 from tallyhouse.operators.compaction import MIN_LOADS, compact
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.tables import StoredTable
+from tallyhouse.workspace import pin_and_measure
 
 PARTITION = ["topic", "partition_id"]
 
 _SPANS = """file string, topic string, partition_id bigint, first_offset bigint, first_time timestamp,
-    last_offset bigint, last_time timestamp"""
+    last_offset bigint, last_time timestamp, newest_time timestamp"""
+
+_BROADCAST_PARTITIONS = 100_000
 
 
 def _plain_path(uri: Column | str) -> Column:
@@ -32,7 +39,7 @@ class OffsetIndex:
     """
 
     def __init__(self, table: StoredTable, messages: DataFrame, read_files: Callable[[Sequence[str]], DataFrame]):
-        self._scan = lambda uris: read_files(list(map(unquote, uris)))
+        self._scan = lambda uris: read_files(list(map(unquote, uris))) if uris else messages.limit(0)
         unseen = messages.inputFiles()
         files = literal_rows(table.spark, zip(unseen), "file string").select(_plain_path("file").alias("file"))
         if table.create(_SPANS, sort_by=PARTITION).version().folders:
@@ -49,6 +56,7 @@ class OffsetIndex:
             F.min_by("broker_time", "msg_offset").alias("first_time"),
             F.max("msg_offset").alias("last_offset"),
             F.max_by("broker_time", "msg_offset").alias("last_time"),
+            F.max("broker_time").alias("newest_time"),
         )
 
     def ends(self) -> DataFrame:
@@ -75,3 +83,24 @@ class OffsetIndex:
         return found.groupBy(*place).agg(
             F.min("msg_offset").alias("msg_offset"), F.min_by("broker_time", "msg_offset").alias("broker_time")
         )
+
+    def offsets_at(self, since: datetime, topic: str | None = None) -> DataFrame:
+        """Each partition's ``next_offset``: the least whose message is from ``since`` or later, if there is one."""
+        is_wanted = F.lit(True) if topic is None else F.col("topic") == topic
+        reaching = self._spans.where(is_wanted & (F.col("newest_time") >= instant(since)))
+        # Such a file has a message of that time at its last offset or before, so those that begin later do not matter.
+        at_the_latest = F.when(F.col("first_time") >= instant(since), F.col("first_offset"))
+        bounds = reaching.groupBy(*PARTITION).agg(F.min(F.coalesce(at_the_latest, "last_offset")).alias("msg_offset"))
+        (files,) = reaching.join(bounds, PARTITION).where("first_offset < msg_offset").agg(F.collect_set("file")).first()
+        inside = self._scan(files).where(is_wanted & (F.col("broker_time") >= instant(since))).select(*bounds.columns)
+        return bounds.union(inside).groupBy(*PARTITION).agg(F.min("msg_offset").alias("next_offset"))
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """The messages of the partitions in ``starts``, each of which has one row there, from its ``next_offset`` on."""
+        starts, count = pin_and_measure(starts.select(*PARTITION, "next_offset"), F.count("*"))
+        if count <= _BROADCAST_PARTITIONS:
+            starts = F.broadcast(starts)
+        ahead = self._spans.join(starts, PARTITION).where("next_offset <= last_offset")
+        files, least = ahead.agg(F.collect_set("file"), F.min("next_offset")).first()
+        messages = look_up(self._scan(files).where(F.col("msg_offset") >= least), starts, PARTITION, "inner")
+        return messages.where("msg_offset >= next_offset").drop("next_offset")

@@ -39,6 +39,12 @@ class StoredTopics:
     def seek(self, wanted: DataFrame) -> DataFrame:
         return self._index(self.table.version()).seek(wanted)
 
+    def offsets_at(self, since: datetime, topic: str | None = None) -> DataFrame:
+        return self._index(self.table.version()).offsets_at(since, topic)
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        return self._index(self.table.version()).read_from(starts).select(*self.table.schema.names)
+
     def last_time(self, topic: str) -> datetime | None:
         return newest_time(self.ends(topic), "last_time")
 

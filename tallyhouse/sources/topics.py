@@ -48,6 +48,12 @@ class SeekableTopics(Protocol):
     def seek(self, wanted: DataFrame) -> DataFrame:
         """The ``msg_offset`` and ``broker_time`` of the first message, if any, from each ``next_offset`` on."""
 
+    def offsets_at(self, since: datetime, topic: str | None = None) -> DataFrame:
+        """Each partition that has a message from ``since`` or later, with the first such as its ``next_offset``."""
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """The messages from each partition's one ``next_offset`` to its present end. Later ones never join them."""
+
 
 class TopicSink(Protocol):
     """Where messages are sent to."""
@@ -94,10 +100,19 @@ class FileTopics:
         return of_topic(stream_parquet(self.spark, self.path, SCHEMAS["topic_messages"], self.chunk_bytes), topic)
 
     def ends(self, topic: str | None = None) -> DataFrame:
-        return of_topic(OffsetIndex(self._index_table, self.read(), self._scan).ends(), topic)
+        return of_topic(self._offsets().ends(), topic)
 
     def seek(self, wanted: DataFrame) -> DataFrame:
-        return OffsetIndex(self._index_table, self.read(), self._scan).seek(wanted)
+        return self._offsets().seek(wanted)
+
+    def offsets_at(self, since: datetime, topic: str | None = None) -> DataFrame:
+        return self._offsets().offsets_at(since, topic)
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        return self._offsets().read_from(starts)
+
+    def _offsets(self) -> OffsetIndex:
+        return OffsetIndex(self._index_table, self.read(), self._scan)
 
     @cached_property
     def _index_table(self) -> StoredTable:
