@@ -586,10 +586,20 @@ def rebuild_plan(spark: SparkSession, relations: str, depends: str, database: st
     return lineage.write_rebuild_plan(export, _read(spark, depends), root, StoredTable(spark, target))
 
 
-def prompt(spark: SparkSession, texts: str, calls: str, model: str, system_prompt: str) -> DataFrame:
+def prompt(
+    spark: SparkSession,
+    texts: str,
+    calls: str,
+    model: str,
+    system_prompt: str,
+    attempts: int = prompts.Limits.attempts,
+    calls_per_minute: float = prompts.Limits.calls_per_minute,
+    give_up_after: int | None = None,
+) -> DataFrame:
     """Get one completion per text from the Model that a module:attribute name refers to."""
     client = pkgutil.resolve_name(model)
-    return prompts.complete_texts(_read(spark, texts), StoredTable(spark, calls), client, system_prompt)
+    limits = prompts.Limits(attempts=attempts, calls_per_minute=calls_per_minute, give_up_after=give_up_after)
+    return prompts.complete_texts(_read(spark, texts), StoredTable(spark, calls), client, system_prompt, limits)
 
 
 def classify(

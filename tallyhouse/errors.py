@@ -56,3 +56,7 @@ class DeleteRefusedError(TallyhouseError):
         super().__init__(f"refusing to delete {matched_rows} rows from {table}: it would be left empty")
         self.table = table
         self.matched_rows = matched_rows
+
+
+class ModelUnavailableError(TallyhouseError):
+    """A model has failed on so many texts in a row that asking it about the rest would be in vain."""

@@ -7,10 +7,12 @@ each task had under way.
 
 import asyncio
 import math
+import random
+import time
 from collections.abc import Awaitable, Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.errors import ModelUnavailableError
 from tallyhouse.functions.times import local_date, month_start
 from tallyhouse.operators.compaction import MIN_LOADS, compact
 from tallyhouse.operators.ordering import latest_per_key
@@ -58,6 +61,10 @@ class Limits:
     """The service's limits. At most ``tasks * concurrent_calls`` calls are under way in the cluster.
 
     A task works through shares of about ``texts_per_share`` texts, and holds no more than one in memory.
+
+    A text gets up to ``attempts`` calls, all of them logged, with pauses that double from about ``backoff_seconds``.
+    The tasks divide ``calls_per_minute`` evenly, so they need not talk to each other. When ``give_up_after`` texts of a
+    share go unanswered in a row, its task fails instead of trying all others on a dead service; no answer is lost.
     """
 
     max_characters: int = 4000
@@ -66,6 +73,10 @@ class Limits:
     timeout_seconds: float = 10
     tasks: int | None = None
     texts_per_share: int = 5_000
+    attempts: int = 1
+    backoff_seconds: float = 1
+    calls_per_minute: float = math.inf
+    give_up_after: int | None = None
 
 
 def refusal(limits: Limits) -> Column:
@@ -94,22 +105,38 @@ class _Caller:
     """One connection to the model, within its limits."""
 
     def __init__(self, model: Model, system_prompt: str, limits: Limits):
-        self._model, self._system_prompt, self._timeout = model, system_prompt, limits.timeout_seconds
+        self._model, self._system_prompt, self._limits = model, system_prompt, limits
         self._complete, self._slots = model.connect(), asyncio.Semaphore(limits.concurrent_calls)
         self._system_tokens = model.count_tokens(system_prompt)
+        self._last_turn, self.unanswered_in_a_row = time.monotonic(), 0
 
     async def ask_all(self, texts: list[dict]) -> list[dict]:
-        """Each text with the log of its call."""
-        return await asyncio.gather(*map(self._ask, texts))
-
-    async def _ask(self, text: dict) -> dict:
+        """Each text with the log of each of its calls."""
+        return list(chain.from_iterable(await asyncio.gather(*map(self._ask, texts))))
+
+    async def _ask(self, text: dict) -> list[dict]:
+        calls = [await self._call(text)]
+        while "error" in calls[-1] and len(calls) < self._limits.attempts:
+            await asyncio.sleep(self._limits.backoff_seconds * 2 ** (len(calls) - 1) * random.uniform(0.5, 1.5))
+            calls.append(await self._call(text))
+        self.unanswered_in_a_row = self.unanswered_in_a_row + 1 if "error" in calls[-1] else 0
+        return calls
+
+    async def _wait_for_turn(self) -> None:
+        now = time.monotonic()
+        self._last_turn = max(self._last_turn + 60 * (self._limits.tasks or 1) / self._limits.calls_per_minute, now)
+        if self._last_turn > now:
+            await asyncio.sleep(self._last_turn - now)
+
+    async def _call(self, text: dict) -> dict:
         async with self._slots:
+            await self._wait_for_turn()
             call = dict(called_at=datetime.now(UTC), system_prompt=self._system_prompt, model_name=self._model.name)
             return text | call | await self._outcome(text["prompt"])
 
     async def _outcome(self, prompt: str) -> dict:
         try:
-            async with asyncio.timeout(self._timeout):
+            async with asyncio.timeout(self._limits.timeout_seconds):
                 response = await self._complete(self._system_prompt, prompt)
             return {
                 "response": response.encode(errors="replace"),
@@ -135,6 +162,8 @@ def answer_share(
         while chunk := list(islice(unasked, limits.texts_per_chunk)):
             calls = pa.RecordBatch.from_pylist(runner.run(caller.ask_all(chunk)), CALL_SCHEMA)
             journal.write(share, calls)
+            if caller.unanswered_in_a_row >= (limits.give_up_after or math.inf):
+                raise ModelUnavailableError(f"{model.name} left {caller.unanswered_in_a_row} texts in a row unanswered")
             yield calls
 
 
@@ -146,7 +175,7 @@ def _call_model(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for share, own in groupby(rows, itemgetter("share")):
-            yield from answer_share(share, own, journal, model, system_prompt, limits)
+            yield from answer_share(share, own, journal, model, system_prompt, replace(limits, tasks=tasks))
 
     tasks = limits.tasks or texts.sparkSession.sparkContext.defaultParallelism
     shares = tasks * math.ceil(count / (tasks * limits.texts_per_share))
@@ -162,7 +191,7 @@ def complete_texts(
 
     Only texts without a stored answer of this model to these very prompts are asked, so a repeated run resumes a
     stopped one, retries failed calls and asks again about edited texts. Every text comes back with a ``status``:
-    ``ok``, ``missing``, ``too_long``, or ``failed`` where its own call raised or timed out.
+    ``ok``, ``missing``, ``too_long``, or ``failed`` where its own calls all raised or timed out.
     """
     outputs, question = ["model_name", "response", "input_tokens", "output_tokens"], ["text_id", "prompt_digest"]
     digest = F.unhex(F.sha2("prompt", 256)).alias("prompt_digest")

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.prompts import complete_texts, check_requests, monthly_usage
+from tallyhouse.operators.prompts import Limits, check_requests, complete_texts, monthly_usage
 from tallyhouse.operators.review_models import learn_aspects, learn_tonality
 from tallyhouse.operators.reviews import answer_tags, label_reviews, monthly_aspect_counts
 from tallyhouse.plans.messages import string_sql
 from tallyhouse.plans.settings import new_table
-from tallyhouse.plans.stand_ins import ECHO_MODEL, KEYWORD_MODEL
+from tallyhouse.plans.stand_ins import BUSY_MODEL, ECHO_MODEL, KEYWORD_MODEL
 from tallyhouse.sources.raw_tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -89,6 +89,21 @@ FROM ({PROMPT_BATCH_SQL}) JOIN (SELECT text_id, prompt FROM model_requests) USIN
 """
 
 
+def prompt_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the free prompts through a busy service with up to three calls each, and count what each one took."""
+    calls, limits = new_table(spark, "calls"), Limits(attempts=3, backoff_seconds=0.001)
+    answers = complete_texts(_texts(spark, data_dir, "prompt"), calls, BUSY_MODEL, SYSTEM_PROMPT, limits)
+    effort = calls.read().groupBy("text_id").agg(F.count("*").alias("calls"), F.count("error").alias("failed_calls"))
+    return answers.select("text_id", "status", "response").join(effort, "text_id", "left").fillna(0, effort.columns[1:])
+
+
+PROMPT_RETRIES_SQL = f"""
+SELECT text_id, if(refusals = 3, 'failed', status) AS status, if(refusals < 3, response, NULL) AS response,
+       if(refusals IS NULL, 0, least(refusals + 1, 3)) AS calls, coalesce(refusals, 0) AS failed_calls
+FROM (SELECT *, (input_tokens::BIGINT - 2) % 4 AS refusals FROM ({PROMPT_BATCH_SQL}))
+"""
+
+
 def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's tonality and aspects according to the stand-in model, with each call logged."""
     calls, labels = new_table(spark, "calls"), new_table(spark, "review-labels")

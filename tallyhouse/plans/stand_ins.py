@@ -1,9 +1,11 @@
 """Deterministic stand-ins for a language model, for running the model jobs without a paid service."""
 
+import asyncio
 import json
 import re
+from collections import Counter
 
-from tallyhouse.operators.prompts import Model
+from tallyhouse.operators.prompts import Completion, Model
 from tallyhouse.operators.reviews import Taxonomy
 
 _WORD = re.compile(r"[^ \t\r\n]+")
@@ -28,5 +30,19 @@ async def label_by_keywords(system_prompt: str, prompt: str) -> str:
     return json.dumps({"classify": tonality, "attributes": tags})
 
 
+def connect_to_busy_service() -> Completion:
+    """Turn each asker away as often as its prompt's number of words, modulo four, before repeating the last words."""
+    tries = Counter()
+
+    async def complete(system_prompt: str, prompt: str) -> str:
+        tries[asker := asyncio.current_task()] += 1
+        if tries[asker] <= count_words(prompt) % 4:
+            raise ConnectionRefusedError
+        return await repeat_last_words(system_prompt, prompt)
+
+    return complete
+
+
+BUSY_MODEL = Model("stand-in", connect_to_busy_service, count_words)
 ECHO_MODEL = Model("stand-in", lambda: repeat_last_words, count_words)
 KEYWORD_MODEL = Model("stand-in", lambda: label_by_keywords, count_words)

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.operators import prompts, review_models, reviews
 from tallyhouse.operators.prompts import Limits, Model
 from tallyhouse.plans import reviews as review_plans
-from tallyhouse.plans.stand_ins import ECHO_MODEL
+from tallyhouse.plans.stand_ins import BUSY_MODEL, ECHO_MODEL
 from tallyhouse.sources.journals import JournalPages, closed_journals
 from tallyhouse.sources.objects import Bucket
 from tests.support import assert_rows, data_dir, raw_frame, rows_of, sample_rows, values_of
@@ -101,6 +101,28 @@ def test_a_second_attempt_at_a_task_takes_over_the_first_ones_answers(tmp_path):
     assert calls == [(n, "first" if n < 20 else "second") for n in range(50)]
 
 
+def test_all_tasks_together_keep_to_the_rate_also_with_retries(spark, table):
+    limits = Limits(tasks=4, attempts=2, backoff_seconds=0, calls_per_minute=1_200)
+    answers = prompts.complete_texts(texts(spark, *["once"] * 20), table(), BUSY_MODEL, "", limits)
+    assert values_of(answers.select("status")) == ["ok"] * 20
+    times = sorted(values_of(table().read().select("called_at")))
+    assert len(times) == 40 and (times[-1] - times[0]).total_seconds() >= 0.9 * (40 - 4) / 20
+
+
+def test_a_dead_service_stops_the_run_and_a_later_one_keeps_what_was_answered(spark, table):
+    async def expire(system_prompt, prompt):
+        if int(prompt) >= 30:
+            raise PermissionError
+        return "early"
+
+    batch, limits = texts(spark, *map(str, range(200))).coalesce(1), Limits(tasks=1, give_up_after=25)
+    with pytest.raises(Exception, match="30 texts in a row unanswered"):
+        prompts.complete_texts(batch, table(), Model(ECHO_MODEL.name, lambda: expire, len), "", limits)
+    answers = prompts.complete_texts(batch, table(), ECHO_MODEL, "", limits).select("text_id", "response")
+    assert_rows(answers, [(n, "early" if n < 30 else str(n)) for n in range(200)])
+    assert table().read().count() == 230
+
+
 def test_the_callers_taxonomy_reaches_the_model(spark, table):
     async def answer(system_prompt, prompt):
         known = all(label in system_prompt for label in ("glad", "cross", "parking"))
