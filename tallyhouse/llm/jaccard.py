@@ -39,6 +39,8 @@ _SEATS = "cell bigint, set_id bigint"
 
 _SETS_PER_TASK, _ARRAYS_PER_TASK, _PAIRS_PER_TASK = 2**15, 2**12, 2**18
 
+_PARTNERS_PER_SHARE = 32
+
 
 @dataclass(frozen=True)
 class JoinRule:
@@ -194,6 +196,25 @@ def _in_batches(pieces: Iterator[dict[str, np.ndarray]], rows: int = 2**16) -> I
         yield pa.concat_batches(held)
 
 
+def _with_arrays(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Each pair with the ``left`` and the ``right`` array of its ends.
+
+    The pairs of a set with many partners are dealt out in shares, and each share gets a copy of that set's array.
+    """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = pairs.selectExpr("explode(array(src, dst)) AS set_id").groupBy("set_id")
+    needed = F.least(F.ceil(F.count("*") / _PARTNERS_PER_SHARE), F.lit(tasks))
+    busy, shares = lookup_side(ends.agg(needed.alias("shares")).where("shares > 1"), 16), F.coalesce("shares", F.lit(1))
+    copies = look_up(arrays, busy, ["set_id"]).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    copies = copies.select("set_id", "share", "shingles").dropDuplicates(["set_id", "share"])
+    for end in ("src", "dst"):
+        pairs = look_up(pairs, busy.toDF(end, "shares"), [end])
+        pairs = pairs.withColumn(f"{end}_share", F.pmod(F.hash("src", "dst"), shares)).drop("shares")
+    for end, side in (("src", "left"), ("dst", "right")):
+        pairs = pairs.join(copies.toDF(end, f"{end}_share", side), [end, f"{end}_share"])
+    return pairs.select("src", "dst", "left", "right")
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """Each linked ``set_id`` with the least of its group as its ``root``; that one itself has no row."""
     links, count = pin_and_measure(links.select("src", "dst"), F.count("*"))
@@ -343,7 +364,7 @@ class JaccardJoin:
         return candidates.distinct()
 
     def _arrays(self, wanted: DataFrame) -> DataFrame:
-        """The sorted ``shingles`` of some sets. They are larger than their texts, so they are made anew from those."""
+        """The sorted ``shingles`` of some sets, at least once each. Being larger than the texts, they are made anew."""
         rule = self._rule
 
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,7 +375,7 @@ class JaccardJoin:
         holders = holders.join(wanted.select("set_id").distinct(), "set_id").select("first.*")
         held = texts(join_verdicts(self._docs, lookup_side(holders, 16), "left_semi")).select("text")
         arrays = held.mapInArrow(shingle, "set_id bigint, shingles binary")
-        return _stored(arrays, _ARRAYS_PER_TASK).dropDuplicates(["set_id"])
+        return _stored(arrays, _ARRAYS_PER_TASK)
 
     def _verified(self, pairs: DataFrame, arrays: DataFrame) -> DataFrame:
         """The pairs whose exact overlap reaches the threshold."""
@@ -365,8 +386,7 @@ class JaccardJoin:
                 shared = pa.array(map(overlap, *sides), pa.int64())
                 yield batch.select(["src", "dst", "both"]).append_column("overlap", shared)
 
-        joined = pairs.join(arrays.toDF("src", "left"), "src").join(arrays.toDF("dst", "right"), "dst")
-        joined = joined.withColumn("both", F.expr("(bigint(length(left)) + length(right)) DIV 8"))
+        joined = _with_arrays(pairs, arrays).withColumn("both", F.expr("(bigint(length(left)) + length(right)) DIV 8"))
         measured = joined.mapInArrow(intersect, "src bigint, dst bigint, both bigint, overlap bigint")
         links = measured.where(self._rule.is_reached(F.col("overlap"), F.col("both")))
         return links.selectExpr("src", "dst", "overlap", "overlap / (`both` - overlap) AS similarity")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm.jaccard import JaccardJoin, JoinRule
+from tallyhouse.llm.jaccard import JaccardJoin, JoinRule, _with_arrays
 from tallyhouse.llm.queries import similar_documents
 from tallyhouse.llm.shingle_sets import differing_bits, folded, overlap, shingle_sets, signature
 from tests.llm.corpus import documents, odd_rows, plain_words, prose
@@ -90,6 +91,22 @@ def test_a_mass_of_near_copies_is_not_paired_off(spark, monkeypatch):
     assert sum(verified) < 2 * len(rows)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("ends", [("0L AS src", "id AS dst"), ("id AS src", "0L AS dst")])
+def test_the_pairs_of_a_set_with_many_partners_fill_no_single_task(spark, many_tasks, no_automatic_broadcasts, ends):
+    pairs = spark.range(1, 2001).selectExpr(*ends)
+    arrays = spark.range(4002).selectExpr("id DIV 2 AS set_id", "binary(string(id DIV 2)) AS shingles")
+    joined = rows_of(_with_arrays(pairs, arrays).selectExpr("*", "spark_partition_id()"))
+    assert sorted(row[:4] for row in joined) == [(src, dst, b"%d" % src, b"%d" % dst) for src, dst in rows_of(pairs)]
+    assert max(Counter(task for *_, task in joined).values()) < len(joined) / 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_shingles(spark, rows):
     assert_rows(JaccardJoin(documents(spark, rows)).groups().drop("text_hash"), plain_groups(rows))
