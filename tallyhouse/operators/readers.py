@@ -1,4 +1,4 @@
-"""How far reader groups have come in their topics, how far they are behind, and reading on from there or from a time."""
+"""Where reader groups stand in their topics, how far they are behind, and reading on from there or from a time."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime

@@ -1,8 +1,8 @@
 """Finding messages in Parquet files by their offsets, without reading a topic's history.
 
 The index has one row for each file and topic partition, with the first and the last message there. Files never change,
-so each is read for it once. The ends of the partitions come from the index alone, a given offset or time costs one file,
-and reading on from there opens no file that lies wholly before it.
+so each is read for it once. The ends of the partitions come from the index alone, a given offset or time costs one
+file, and reading on from there opens no file that lies wholly before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -91,12 +91,13 @@ class OffsetIndex:
         # Such a file has a message of that time at its last offset or before, so those that begin later do not matter.
         at_the_latest = F.when(F.col("first_time") >= instant(since), F.col("first_offset"))
         bounds = reaching.groupBy(*PARTITION).agg(F.min(F.coalesce(at_the_latest, "last_offset")).alias("msg_offset"))
-        (files,) = reaching.join(bounds, PARTITION).where("first_offset < msg_offset").agg(F.collect_set("file")).first()
+        around = reaching.join(bounds, PARTITION).where("first_offset < msg_offset")
+        (files,) = around.agg(F.collect_set("file")).first()
         inside = self._scan(files).where(is_wanted & (F.col("broker_time") >= instant(since))).select(*bounds.columns)
         return bounds.union(inside).groupBy(*PARTITION).agg(F.min("msg_offset").alias("next_offset"))
 
     def read_from(self, starts: DataFrame) -> DataFrame:
-        """The messages of the partitions in ``starts``, each of which has one row there, from its ``next_offset`` on."""
+        """The messages from each ``next_offset`` on. ``starts`` has at most one row for a partition."""
         starts, count = pin_and_measure(starts.select(*PARTITION, "next_offset"), F.count("*"))
         if count <= _BROADCAST_PARTITIONS:
             starts = F.broadcast(starts)

@@ -47,7 +47,7 @@ def test_earlier_files_are_not_opened_and_messages_are_not_shuffled(spark, table
     FileTopics(spark, folder, index=table()).ends()
     spoil(folder / str(start) for start in (0, 10, 20))
     replayed = replay(FileTopics(spark, folder, index=table()), at(35))
-    assert "hashpartitioning" not in plan_of(replayed).replace("coalescedhashpartitioning", "")
+    assert "Exchange" not in plan_of(replayed).replace("BroadcastExchange", "")
     assert_rows(replayed.select("msg_offset"), zip(range(35, 50)))
 
 
