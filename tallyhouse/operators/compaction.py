@@ -3,51 +3,122 @@
 import dataclasses
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.functions.columns import column, quoted
-from tallyhouse.sources.tables import StoredTable, Version
+from tallyhouse.sources.tables import Load, StoredTable, Version
 
 TARGET_BYTES = 128 * 2**20
 
 MIN_LOADS = 16
 """Jobs that append often compact a partition once it has this many loads of small files."""
 
+SORT_BYTES = 8 * 2**20
+"""How many stored bytes of a partition one task sorts. In memory, rows take many times the room they do in Parquet."""
 
-def _small_loads(table: StoredTable, base: Version, min_loads: int, target_bytes: int) -> list[tuple[list[str], int]]:
-    """For each partition whose small files would make fewer, their folders and the number of files to make."""
+SORT_ROWS = 2**17
+"""How many rows of a large file one task sorts, however well they compress."""
+
+
+class _Merge(NamedTuple):
+    """The folders of one partition's small files, their size, and the number of files to make of them."""
+
+    folders: list[str]
+    size: int
+    files: int
+
+
+def _small_loads(table: StoredTable, base: Version, min_loads: int, target_bytes: int) -> list[_Merge]:
+    """A merge for each partition whose small files would make fewer."""
     partitions, found = defaultdict(list), []
     for folder in base.folders:
         partitions[base.partition_of(folder)].append(folder)
     for folders in (own for own in partitions.values() if len(own) >= min_loads):
         sizes = {folder: table.file_sizes(folder) for folder in folders}
         small = {folder: own for folder, own in sizes.items() if 2 * sum(own) <= target_bytes * len(own)}
-        files = max(1, sum(map(sum, small.values())) // target_bytes)
+        size = sum(map(sum, small.values()))
+        files = max(1, size // target_bytes)
         if len(small) >= min_loads and sum(map(len, small.values())) > files:
-            found.append((list(small), files))
+            found.append(_Merge(list(small), size, files))
     return found
 
 
-def compact(table: StoredTable, min_loads: int = 1, target_bytes: int = TARGET_BYTES) -> int:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for position, batch in enumerate(batches):
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, batch.schema, options=options) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch(
+            {"run": [TaskContext.get().partitionId()], "position": [position], "batch": [bytes(packed.getvalue())]}
+        )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["batch"]:
+            yield from pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _sorted_in_runs(rows: DataFrame, layout: Version, runs: int, files: int) -> DataFrame:
+    """The rows in ``files`` sorted ranges, none of which is ever held in memory uncompressed.
+
+    They are sorted in ``runs`` narrow ranges. These travel on in compressed batches, which only need to be lined up.
+    """
+    ordered = layout.in_ranges(rows, runs).sortWithinPartitions(*map(quoted, layout.sort_by))
+    numbered = ordered.toDF(*(f"column_{at}" for at in range(len(rows.columns))))
+    packed = numbered.mapInArrow(_pack, "run bigint, position bigint, batch binary")
+    lined_up = packed.repartitionByRange(files, "run").sortWithinPartitions("run", "position")
+    return lined_up.mapInArrow(_unpack, numbered.schema).toDF(*rows.columns)
+
+
+def _stage_large(table: StoredTable, base: Version, merge: _Merge, sort_bytes: int) -> Load:
+    rows = table.read(part := base.with_folders(merge.folders))
+    if not base.sort_by:
+        return table.stage_in_order(rows.repartition(merge.files), part)
+    runs = merge.files * math.ceil(max(merge.size / sort_bytes, rows.count() / SORT_ROWS) / merge.files)
+    return table.stage_in_order(_sorted_in_runs(rows, base, runs, merge.files), part)
+
+
+def _stage_together(table: StoredTable, base: Version, merges: Sequence[_Merge]) -> Load:
+    to_one_file = base.with_folders(folder for merge in merges if merge.files == 1 for folder in merge.folders)
+    pieces = [base.in_ranges(table.read(base.with_folders(own)), files) for own, _, files in merges if files > 1]
+    if to_one_file.folders:
+        pieces.append(table.read(to_one_file).repartition(quoted(base.partition_by) if base.partition_by else 1))
+    return table.stage(reduce(DataFrame.union, pieces), base)
+
+
+def compact(
+    table: StoredTable, min_loads: int = 1, target_bytes: int = TARGET_BYTES, sort_bytes: int = SORT_BYTES
+) -> int:
     """Rewrite small files into ones of about ``target_bytes``, and return how many rows were rewritten.
 
-    Only partitions with at least ``min_loads`` loads of small files are touched, all in one job, and their new files
-    hold disjoint ranges of the sort key. That is atomic and keeps the positions of the table's streams, which may go on
-    meanwhile. It is repeated only if the rows then take less than half the room.
+    Only partitions with at least ``min_loads`` loads of small files are touched, and their new files hold disjoint
+    ranges of the sort key. That is atomic and keeps the positions of the table's streams, which may go on meanwhile.
+    It is repeated only if the rows then take less than half the room.
+
+    A file of more than ``sort_bytes`` is sorted by several tasks, in a job for its partition. All others share one job.
     """
     rewritten = 0
-    while loads := _small_loads(table, base := table.version(), min_loads, target_bytes):
-        to_one_file = base.with_folders(folder for folders, files in loads if files == 1 for folder in folders)
-        pieces = [base.in_ranges(table.read(base.with_folders(own)), files) for own, files in loads if files > 1]
-        if to_one_file.folders:
-            pieces.append(table.read(to_one_file).repartition(quoted(base.partition_by) if base.partition_by else 1))
-        small = base.with_folders(folder for folders, _ in loads for folder in folders)
-        rewritten += table.rewrite(small, reduce(DataFrame.union, pieces))
+    while merges := _small_loads(table, base := table.version(), min_loads, target_bytes):
+        large = (merge for merge in merges if merge.size > merge.files * sort_bytes)
+        jobs = [partial(_stage_large, table, base, merge, sort_bytes) for merge in large]
+        if others := [merge for merge in merges if merge.size <= merge.files * sort_bytes]:
+            jobs.append(partial(_stage_together, table, base, others))
+        with ThreadPoolExecutor(table.spark.sparkContext.defaultParallelism) as pool:
+            started = [pool.submit(inheritable_thread_target(table.spark)(job)) for job in jobs[:-1]]
+            last = jobs[-1]()
+            loads = [*(job.result() for job in started), last]
+        rewritten += table.substitute(base.with_folders(folder for merge in merges for folder in merge.folders), loads)
     return rewritten
 
 

@@ -138,6 +138,10 @@ class Load(NamedTuple):
     row_count: int
 
 
+def _new_load(base: Version) -> str:
+    return f"_load=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+
+
 class StoredTable:
     """A Parquet table with an optional partition column, an optional sort key and atomic changes."""
 
@@ -214,21 +218,40 @@ class StoredTable:
         partitioning = [base.partition_by] if base.partition_by else []
         if order := [*partitioning, *base.sort_by]:
             typed = typed.sortWithinPartitions(*map(quoted, order))
-        load, written = f"_load=v{base.number + 1}-{uuid.uuid4().hex[:12]}", Observation()
-        writer = typed.observe(written, F.count("*").alias("rows")).write.partitionBy(partitioning)
-        writer.parquet(f"{self.name}/data/{load}")
-        row_count = written.get["rows"]
+        load = _new_load(base)
+        row_count = self._write(typed, load, partitioning)
         if partitioning:
             folders = [f"{load}/{name}" for name in self._location.subfolders(f"data/{load}") if "=" in name]
         else:
             folders = [load] if row_count else []
         return Load(base.with_folders(folders), row_count)
 
+    def stage_in_order(self, rows: DataFrame, part: Version) -> Load:
+        """Like :meth:`stage`, for the sorted rows of a ``part`` that lies in one partition.
+
+        They go straight to that partition's folder, because a partitioned write would sort them once more.
+        """
+        folder = "/".join([_new_load(part), *part.folders[0].split("/")[1:]])
+        stored = (quoted(name) for name in part.schema.names if name != part.partition_by)
+        row_count = self._write(in_shape(rows, part.schema).select(*stored), folder, [])
+        return Load(part.with_folders([folder] if row_count else []), row_count)
+
+    def _write(self, rows: DataFrame, folder: str, partitioning: list[str]) -> int:
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partitioning)
+        writer.parquet(f"{self.name}/data/{folder}")
+        return written.get["rows"]
+
     def publish(self, load: Load, mark: Mark | None = None) -> int:
         """Make a staged load the whole content, unless the table has changed since it was staged."""
         self._record(dataclasses.replace(load.content, previous=load.content.number), mark)
         return load.row_count
 
+    def substitute(self, part: Version, loads: Sequence[Load]) -> int:
+        """Replace a part of the table by staged loads in one step, leaving all other files alone."""
+        self._exchange(part, [folder for load in loads for folder in load.content.folders], None)
+        return sum(load.row_count for load in loads)
+
     def discard(self, load: Load) -> None:
         """Give up a staged load, so that it is listed among the :meth:`retired_folders`."""
         rejected = self._rejected_log()

@@ -290,6 +290,53 @@ def test_compaction_aims_at_its_file_size_cuts_by_the_sort_key_and_leaves_large_
     assert len(set(files_of(stored.read())) - set(large)) == 1 and len(files_of(stored.read())) == 4
 
 
+def peak_task_memory(spark, job_group):
+    """The most bytes that one task of some finished jobs took to sort or aggregate."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = (stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds)
+    tasks = (context.statusStore().taskList(stage, 0, 1_000) for stage in stages)
+    return max(own.apply(at).taskMetrics().get().peakExecutionMemory() for own in tasks for at in range(own.size()))
+
+
+def test_compaction_does_not_hold_the_rows_of_a_whole_file_in_memory(spark, table):
+    count, width = 200_000, 2_000
+    batch = spark.range(count, numPartitions=8).selectExpr("xxhash64(id) AS n", "1 AS part", f"space({width}) AS text")
+    stored = table().create(batch.schema, "part", ["n"])
+    stored.append(batch.selectExpr("n", "part", "overlay(text, sha2(string(n), 512), 1) AS text"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", stored.name)
+    try:
+        assert compact(stored) == count
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert peak_task_memory(spark, stored.name) < count * width / 2
+    (file,) = files_of(stored.read())
+    assert pq.ParquetFile(file).read(["n"])["n"].to_pylist() == sorted(n for (n,) in rows_of(batch.select("n")))
+
+
+@pytest.mark.parametrize("partition_by, sort_by", [("part", ["a.key"]), (None, ["a.key"]), ("part", [])])
+def test_files_that_several_tasks_sort_keep_their_rows_order_and_partitions(spark, table, partition_by, sort_by):
+    batch = spark.range(30_000, numPartitions=16).selectExpr(
+        "xxhash64(id % 20000) AS `a.key`",
+        "CASE WHEN id % 1000 = 0 THEN 'calm' WHEN id % 2 = 0 THEN 'a/b=c %' END AS part",
+        "if(id % 3 = 0, NULL, map('at', array(timestamp_micros(id), NULL))) AS times",
+        "struct(cast(id / 8 AS decimal(20, 3)) AS price, X'FF00' AS ref, date'1500-02-28' AS day) AS item",
+    )
+    stored = table().create(batch.schema, partition_by, sort_by)
+    stored.append(batch, Mark("stream", 7))
+    stored.append(batch)
+    before = stored.version()
+    assert compact(stored, target_bytes=150_000, sort_bytes=70_000) >= 60_000
+    assert compact(stored, target_bytes=150_000, sort_bytes=70_000) == 0
+    assert_rows(stored.read(), rows_of(batch) * 2)
+    assert stored.version().marks == before.marks and not set(stored.version().folders) & set(before.folders)
+    for key in sort_by:
+        for folder in stored.version().folders:
+            files = files_of(stored.read(before.with_folders([folder])))
+            keys = [pq.ParquetFile(file).read()[key].to_pylist() for file in files]
+            assert all(own == sorted(own) for own in keys) and all(a[-1] < b[0] for a, b in pairwise(keys))
+
+
 def test_after_clustering_a_lookup_reads_one_file_of_a_large_partition(spark, table):
     batch = spark.range(20_000).selectExpr("id", "string(hash(id % 9000)) AS code", "int(id % 10 = 0) AS part")
     stored = table().create(batch.schema, "part", ["id"])
