@@ -8,6 +8,10 @@ Tiling a whole band would take quadratic time. A band is therefore cut into cell
 sets have among their rarest. Similar sets always share such a shingle (Chaudhuri et al., "A primitive operator for
 similarity joins", 2006), so no link is lost. Equal sets take part once, however many documents have them.
 
+The later the first shared shingle comes in a set, the smaller a partner must be to link with it (Xiao et al.,
+"Efficient similarity joins for near duplicate detection", 2008). Copies that were edited too much to link therefore
+meet none of the others. Only sets that pass this test and still find no partner are compared with a whole cell.
+
 Shingles and sets are told apart by 64-bit hashes. Words are what lies between ASCII white space, with A-Z in lower
 case. Null, empty and blank texts have an empty set and link with nothing. Every row comes back, also a repeated one
 and one with a null id, and an empty table gives an empty result.
@@ -23,19 +27,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_array, flat_bytes, in_slices, list_array, offsets_of
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.documents import KEY, join_verdicts, keyed_texts, lookup_side, texts
 from tallyhouse.llm.shingle_sets import differing_bits, folded, overlap, scramble, set_ids, shingle_sets, signature
-from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.joins import look_up, with_match
 from tallyhouse.workspace import pin_and_measure
 
-_POSTING = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("band", "<u2"), ("leads", "?")])
+_POSTING = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("band", "<u2"), ("leads", "?"), ("place", "<i4")])
 
-_SEATS = "cell bigint, set_id bigint"
+_SEATS = "cell bigint, set_id bigint, place int"
 
 _SETS_PER_TASK, _ARRAYS_PER_TASK, _PAIRS_PER_TASK = 2**15, 2**12, 2**18
 
@@ -68,6 +72,11 @@ class JoinRule:
         """How many of them are enough for the linked sets that are at least as large."""
         return size - math.ceil(2 * self.threshold / (1 + self.threshold) * size) + 1
 
+    def largest_partner(self, size: Column, place: Column) -> Column:
+        """The greatest size of a set that links with one of ``size`` but has none of its first ``place`` shingles."""
+        above, below = self.threshold.as_integer_ratio()
+        return F.call_function("div", (size - place) * (above + below), F.lit(above)) - size
+
     @cached_property
     def band_starts(self) -> np.ndarray:
         """The least size of each band. Linked sets lie in the same band or in neighbouring ones."""
@@ -83,6 +92,8 @@ class _Tile(NamedTuple):
     left: np.ndarray
     right: np.ndarray
     bound: np.ndarray
+    left_roots: np.ndarray
+    right_roots: np.ndarray
 
 
 def _in_tasks(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
@@ -144,7 +155,7 @@ def _prefix(shingles: np.ndarray, length: int, common: np.ndarray, counts: np.nd
 def _in_two_bands(postings: np.ndarray) -> pa.Table:
     """Each posting's seat in the cell of its shingle and band, and in that of the next band."""
     cells = [scramble(postings["shingle"] + scramble(postings["band"] + np.uint64(step))) for step in (0, 1)]
-    twice = {name: np.tile(postings[name], 2) for name in ("set_id", "leads")}
+    twice = {name: np.tile(postings[name], 2) for name in ("set_id", "leads", "place")}
     return pa.table({"cell": np.concatenate(cells).view(np.int64), **twice})
 
 
@@ -160,12 +171,13 @@ def _shared_seats(shard: pa.Table) -> pa.Table:
     order = np.argsort(np.ascontiguousarray(postings["shingle"]))
     is_tied = np.diff(postings["shingle"][order]) == 0
     repeated = postings[order[np.append(is_tied, False) | np.append(False, is_tied)]]
-    seats = _in_two_bands(repeated).group_by(["cell", "set_id"], use_threads=False).aggregate([("leads", "any")])
+    seats = _in_two_bands(repeated).group_by(["cell", "set_id"], use_threads=False)
+    seats = seats.aggregate([("leads", "any"), ("place", "min")])
     _, cell, sizes = np.unique(seats["cell"].to_numpy(), return_inverse=True, return_counts=True)
     sets, names = seats["set_id"].to_numpy(), np.zeros(len(sizes), np.int64)
     np.add.at(names, cell, sets)
     is_needed = (sizes > 1) & (np.bincount(cell, seats["leads_any"].to_numpy()) > 0)
-    return pa.table({"cell": names[cell], "set_id": sets}).filter(is_needed[cell])
+    return pa.table({"cell": names[cell], "set_id": sets, "place": seats["place_min"]}).filter(is_needed[cell])
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], rule: JoinRule) -> Iterator[_Tile]:
@@ -182,7 +194,7 @@ def _tiles(batches: Iterator[pa.RecordBatch], rule: JoinRule) -> Iterator[_Tile]
             most = np.minimum(most, np.minimum(sizes[left, None], sizes[right]))
             may_link = rule.is_reached(most, both) & (roots[left, None] != roots[right])
             if may_link.any():
-                yield _Tile(names[left], names[right], may_link * most / (both - most))
+                yield _Tile(names[left], names[right], may_link * most / (both - most), roots[left], roots[right])
 
 
 def _in_batches(pieces: Iterator[dict[str, np.ndarray]], rows: int = 2**16) -> Iterator[pa.RecordBatch]:
@@ -222,6 +234,10 @@ def _roots(links: DataFrame) -> DataFrame:
     return _in_tasks(roots, count, _PAIRS_PER_TASK).toDF("set_id", "root")
 
 
+def _partner_pairs(likeliest: DataFrame) -> DataFrame:
+    return likeliest.where("partner IS NOT NULL").selectExpr("partner AS src", "set_id AS dst")
+
+
 class JaccardJoin:
     """The self-join of a table of documents. Building it reads the texts twice, to describe and to seat their sets."""
 
@@ -231,7 +247,8 @@ class JaccardJoin:
         described = _in_tasks(described, count, _SETS_PER_TASK)
         self._rows = described.drop("recurring")
         self._sets = self._rows.where("size > 0").select("set_id", "size", "signature").distinct()
-        seats = _stored(self._seat(_commonest(described, rule), shingles or 0).distinct(), _PAIRS_PER_TASK)
+        seats = self._seat(_commonest(described, rule), shingles or 0).groupBy("cell", "set_id")
+        seats = _stored(seats.agg(F.min("place").alias("place")), _PAIRS_PER_TASK)
         cells = seats.groupBy("cell").agg(F.count("*").alias("cell_sets")).where("cell_sets > 1")
         self._seats = _stored(look_up(seats, cells, ["cell"], "inner"), _PAIRS_PER_TASK)
 
@@ -244,7 +261,8 @@ class JaccardJoin:
 
         Many near copies of one text have quadratically many links; :meth:`groups` does without most of them.
         """
-        candidates = _stored(self._candidates(self._seats.withColumn("root", F.col("set_id"))), _PAIRS_PER_TASK)
+        placed = self._placed(_stored(self._sized(self._seats.withColumn("root", F.col("set_id"))), _PAIRS_PER_TASK))
+        candidates = _stored(self._candidates(placed), _PAIRS_PER_TASK)
         return self._verified(candidates, self._arrays(candidates.selectExpr("explode(array(src, dst)) AS set_id")))
 
     def link_counts(self) -> DataFrame:
@@ -259,15 +277,26 @@ class JaccardJoin:
         """Every row's ``KEY``, ``n_shingles`` and ``component_id``, the least id that links lead to from it.
 
         At first each set is verified against its likeliest partner alone, which joins most near copies in linear time.
-        Then all pairs are compared that are not yet in one group, so a mass of near copies is never paired off.
+        Crowded cells draw new partners for as long as that saves more than it costs. Then all pairs are compared that
+        may link and are not yet in one group, so a mass of near copies is never paired off.
         """
-        likeliest = _stored(self._likeliest(), _PAIRS_PER_TASK)
+        likeliest = _stored(self._likeliest(self._seats.withColumn("root", F.col("set_id")), 0), _PAIRS_PER_TASK)
         arrays = self._arrays(likeliest)
-        first_pairs = likeliest.where("partner IS NOT NULL").selectExpr("partner AS src", "set_id AS dst")
-        roots = _roots(self._verified(first_pairs, arrays))
-
-        hopeful = likeliest.join(roots, "set_id", "left").selectExpr("set_id", "coalesce(root, set_id) AS root")
-        other_pairs = self._candidates(_stored(self._seats.join(hopeful, "set_id"), _PAIRS_PER_TASK))
+        roots = _roots(self._verified(_partner_pairs(likeliest), arrays))
+
+        draw, earlier_copies = 0, math.inf
+        while True:
+            hopeful = likeliest.join(roots, "set_id", "left").selectExpr("set_id", "coalesce(root, set_id) AS root")
+            seats = _stored(self._seats.join(self._sized(hopeful), "set_id"), _PAIRS_PER_TASK)
+            placed, count, copies = pin_and_measure(self._placed(seats), F.count("*"), F.sum(F.col("meets") - 1))
+            if not copies or min(copies, earlier_copies - copies) <= count:
+                break
+            draw, earlier_copies = draw + 1, copies
+            crowded = with_match(seats.drop("size"), placed.where("meets > 1"), ["cell"])
+            drawn = _partner_pairs(self._likeliest(crowded, draw))
+            roots = _roots(self._verified(_stored(drawn, _PAIRS_PER_TASK), arrays).select("src", "dst").union(roots))
+
+        other_pairs = self._candidates(_in_tasks(placed, count, _PAIRS_PER_TASK))
         other_pairs, count = pin_and_measure(other_pairs, F.count("*"))
         if count:
             other_links = self._verified(_in_tasks(other_pairs, count, _PAIRS_PER_TASK), arrays)
@@ -298,8 +327,8 @@ class JaccardJoin:
                 postings["shingle"] = posted = np.concatenate(prefixes)
                 postings["set_id"] = posters = np.repeat(list(sets), lengths)
                 postings["band"] = np.repeat(np.searchsorted(rule.band_starts, sizes, "right"), lengths)
-                leading_ends = offsets_of(lengths)[:-1] + list(map(rule.leading_length, sizes))
-                postings["leads"] = np.arange(len(postings)) < np.repeat(leading_ends, lengths)
+                postings["place"] = np.arange(len(postings)) - np.repeat(offsets_of(lengths)[:-1], lengths)
+                postings["leads"] = postings["place"] < np.repeat(list(map(rule.leading_length, sizes)), lengths)
                 is_common = np.append(common, np.uint64(0))[np.searchsorted(common, posted)] == posted
                 key = (np.where(is_common, posters, scramble(posted).view(np.int64)) % shards) * 2 + is_common
                 by_key = np.argsort(key, kind="stable")
@@ -320,26 +349,61 @@ class JaccardJoin:
         members = F.collect_list(F.struct("set_id", "root", "size", "block", "signature"))
         return signed.groupBy(*tile).agg(members.alias("members"))
 
-    def _likeliest(self) -> DataFrame:
-        """The sets that may have a link, each with the most promising lesser ``partner`` in any of its own blocks."""
+    def _likeliest(self, seats: DataFrame, draw: int) -> DataFrame:
+        """The sets that may have a link, each with the most promising ``partner`` of a lesser root in its own blocks.
+
+        Every ``draw`` cuts the cells into other blocks.
+        """
         rule, blocks = self._rule, self._blocks(F.col("cell_sets"))
 
         def best(tile: _Tile) -> dict[str, np.ndarray]:
             hopeful = tile.bound.any(axis=1)
-            lesser = (tile.bound * (tile.right < tile.left[:, None]))[hopeful]
+            lesser = (tile.bound * (tile.right_roots < tile.left_roots[:, None]))[hopeful]
             return {"set_id": tile.left[hopeful], "partner": tile.right[lesser.argmax(1)], "bound": lesser.max(1)}
 
-        placed = self._seats.withColumns({"root": F.col("set_id"), "block": F.pmod(F.hash("cell", "set_id"), blocks)})
+        placed = seats.withColumn("block", F.pmod(F.hash("cell", "set_id", F.lit(draw)), blocks))
         partners = self._gathered(placed, F.array("block")).mapInArrow(
             lambda batches: _in_batches(map(best, _tiles(batches, rule))), "set_id bigint, partner bigint, bound double"
         )
         # A set in a cell of several blocks has not met all others, and may have a link with any of those.
-        hopeful = partners.unionByName(self._seats.where(blocks > 1).select("set_id"), allowMissingColumns=True)
+        hopeful = partners.unionByName(seats.where(blocks > 1).select("set_id"), allowMissingColumns=True)
         ranking = F.when(F.col("bound") > 0, F.col("bound"))
         return hopeful.groupBy("set_id").agg(F.max_by("partner", ranking).alias("partner"))
 
-    def _candidates(self, seats: DataFrame) -> DataFrame:
-        """The pairs with different roots that pass the bound. The blocks of a cell's largest group never meet."""
+    def _sized(self, sets: DataFrame) -> DataFrame:
+        return sets.join(self._rows.select("set_id", "size").distinct(), "set_id")
+
+    def _placed(self, seats: DataFrame) -> DataFrame:
+        """Each seat's ``block`` on either side of its cell, and how many blocks of the other side it ``meets``.
+
+        Of two sets with different roots, one lies outside the cell's largest group. Those sets seek a partner, and all
+        sets are on offer. Offers fill the blocks 0, 1, ... from the smallest set up, and seekers the blocks -1, -2, ...
+        from the largest possible partner down, so each needs only the first blocks of the other side, or none.
+        """
+        groups = seats.groupBy("cell", "root").count().groupBy("cell")
+        cells = groups.agg(F.max(F.struct("count", "root"))["root"].alias("main_root"), F.count("*").alias("roots"))
+        seats = look_up(seats, cells.where("roots > 1"), ["cell"], "inner")
+        seeks, largest = F.col("seeks"), self._rule.largest_partner(F.col("size"), F.col("place"))
+        sides = seats.withColumn("seeks", F.expr("explode(if(root = main_root, array(false), array(false, true)))"))
+        sides = sides.withColumn("level", F.when(seeks, largest).otherwise(F.col("size")))
+
+        levels = sides.groupBy("cell", "level")
+        levels = levels.agg(F.count_if(seeks).alias("seekers"), F.count_if(~seeks).alias("offers"))
+        down, up = (Window.partitionBy("cell").orderBy(order("level")) for order in (F.desc, F.asc))
+        ends = {"seekers_end": F.sum("seekers").over(down), "offers_end": F.sum("offers").over(up)}
+        levels = levels.withColumns(ends).where("seekers_end > 0 AND offers_end > 0")
+        return look_up(sides, levels, ["cell", "level"], "inner").select(
+            "cell",
+            "set_id",
+            "root",
+            F.when(seeks, -self._blocks(F.expr("seekers_end - pmod(hash(cell, set_id), seekers)")))
+            .otherwise(self._blocks(F.expr("offers_end - pmod(hash(cell, set_id), offers)")) - 1)
+            .alias("block"),
+            self._blocks(F.expr("if(seeks, offers_end, seekers_end)")).alias("meets"),
+        )
+
+    def _candidates(self, placed: DataFrame) -> DataFrame:
+        """The pairs of a seeker and an offer that have different roots and pass the bound."""
         rule = self._rule
 
         def pairs(tile: _Tile) -> dict[str, np.ndarray]:
@@ -347,18 +411,8 @@ class JaccardJoin:
             ends = tile.left[left], tile.right[right]
             return {"src": np.minimum(*ends), "dst": np.maximum(*ends)}
 
-        cells = seats.groupBy("cell", "root").count().groupBy("cell")
-        cells = cells.agg(
-            F.max(F.struct("count", "root"))["root"].alias("main_root"),
-            self._blocks(F.max("count")).alias("main_blocks"),
-            self._blocks(F.sum("count") - F.max("count")).alias("open_blocks"),
-        )
-        is_main, spread = F.col("root") == F.col("main_root"), F.hash("cell", "set_id")
-        main_blocks, open_blocks = F.col("main_blocks"), F.col("open_blocks")
-        block = F.when(is_main, open_blocks + F.pmod(spread, main_blocks)).otherwise(F.pmod(spread, open_blocks))
-        reach = F.when(is_main, open_blocks).otherwise(open_blocks + main_blocks)
-        placed = look_up(seats, cells.where("open_blocks > 0"), ["cell"], "inner").withColumn("block", block)
-        candidates = self._gathered(placed, F.sequence(F.lit(0), reach - 1)).mapInArrow(
+        other_blocks = F.expr("if(block < 0, sequence(0, meets - 1), sequence(-meets, -1))")
+        candidates = self._gathered(placed, other_blocks).mapInArrow(
             lambda batches: _in_batches(map(pairs, _tiles(batches, rule))), "src bigint, dst bigint"
         )
         return candidates.distinct()

@@ -91,6 +91,29 @@ def test_a_mass_of_near_copies_is_not_paired_off(spark, monkeypatch):
     assert sum(verified) < 2 * len(rows)
 
 
+def test_copies_on_both_sides_of_the_threshold_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    compared, gather = Counter(), JaccardJoin._gathered
+
+    def counting(self, placed, other_blocks):
+        tiles = gather(self, placed, other_blocks)
+        compared[self] += tiles.selectExpr("explode(members)").count()
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_gathered", counting)
+    pick, words = random.Random(1), prose(1, 100).split()
+
+    def copy(number):
+        replaced = pick.sample(range(5, len(words) - 5, 5), 1 + number % 3)
+        return " ".join(f"w{number}" if at in replaced else word for at, word in enumerate(words))
+
+    for count in (300, 1200):
+        rows = [*enumerate(map(copy, range(count))), (count, " ".join(words[:-8]))]
+        groups = JaccardJoin(documents(spark, rows), JoinRule(block_sets=16)).groups()
+        assert_rows(groups.drop("text_hash"), plain_groups(rows))
+    few, many = compared.values()
+    assert many < 6 * few
+
+
 @pytest.fixture
 def no_automatic_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
